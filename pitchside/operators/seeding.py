@@ -1,0 +1,51 @@
+"""Starting centers for k-means from a few weighted candidates, by greedy k-means++ (Arthur and Vassilvitskii, 2007).
+
+Points are the columns of an array; centers are its rows.
+"""
+
+import numpy as np
+
+_RESTARTS = 8
+_TRIALS = 4
+_POLISH_STEPS = 40
+
+
+def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """From every center to every point. A center of NaN is infinitely far away."""
+    reachable = np.where(np.isnan(centers), np.inf, centers)
+    squares = np.zeros((len(centers), points.shape[1]))
+    for coordinates, at in zip(points, reachable.T):
+        gap = coordinates - at[:, None]
+        squares += np.square(gap, out=gap)
+    return squares
+
+
+def add_center(points: np.ndarray, weights: np.ndarray, centers: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """``centers`` and one more: the best of a few points drawn by their weighted squared distance."""
+    nearest = squared_distances(points, centers).min(axis=0)
+    odds = weights * nearest if nearest.any() else weights
+    trials = points.T[random.choice(len(weights), _TRIALS, p=odds / odds.sum())]
+    costs = np.minimum(nearest, squared_distances(points, trials)) @ weights
+    return np.vstack([centers, trials[costs.argmin()]])
+
+
+def _polish(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    for _ in range(_POLISH_STEPS):
+        labels = squared_distances(points, centers).argmin(axis=0)
+        sizes, *sums = (np.bincount(labels, weights * term, len(centers)) for term in (1.0, *points))
+        if not sizes.all() or np.array_equal(means := (sums / sizes).T, centers):
+            break
+        centers = means
+    return centers
+
+
+def starting_centers(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The best ``k`` centers for the candidates out of several seeded attempts."""
+    random = np.random.default_rng([seed, k])
+    attempts = []
+    for _ in range(_RESTARTS):
+        centers = points.T[random.choice(len(weights), 1, p=weights / weights.sum())]
+        while len(centers) < k:
+            centers = add_center(points, weights, centers, random)
+        attempts.append(_polish(points, weights, centers))
+    return min(attempts, key=lambda centers: float(f"{squared_distances(points, centers).min(axis=0) @ weights:.9e}"))
