@@ -45,7 +45,7 @@ def _landed_records(spark: SparkSession, data_dir: str, out_dir: str | None, fee
 def read_country_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A row per record of every delivered country CSV file."""
     folder = land_feed(spark, data_dir, output_folder(spark, out_dir, "read_countries"), "countries")
-    rows = documents.scan_country_csv(spark, folder, file_id=schemas.LONG)
+    rows = documents.scan_country_csv(spark, folder, landed=True)
     return rows.select("file_id", "country_id", strip_to_null("country_name").alias("country_name"))
 
 

@@ -87,7 +87,7 @@ def choose_cluster_count(spark: SparkSession, data_dir: str, *, clusters: int =
     teams = materialize(_complete(spark, data_dir, *MEMBER_NAMES))
     moments = fit_moments(teams, TEAM_METRICS)
     divisions = clustering.fit_kmeans(teams, moments, range(1, clusters + 1), seed)
-    inertia = {k: division.inertia for k, division in divisions.items()} or {1: 0.0}
+    inertia = {k: divisions[k].inertia if k in divisions else 0.0 for k in range(1, clusters + 1)}
     k = clustering.elbow_of(inertia)
     explained = 1 - F.try_divide(F.lit(inertia[k]), F.lit(inertia[1]))
     clustered = clustering.label_clusters(teams, moments, divisions.get(k), "total_market")

@@ -48,16 +48,26 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
     present.write.partitionBy("file_id").mode("overwrite").text(folder)
 
 
+def _scan_landed(spark: SparkSession, folder: str, file_format: str, schema: T.StructType, **options: str) -> DataFrame:
+    with_id = T.StructType([*schema, T.StructField("file_id", schemas.LONG)])
+    if not exists(spark, f"{folder}/file_id=*"):
+        return no_rows(spark, with_id)
+    return spark.read.load(folder, file_format, with_id, **options)
+
+
 def scan_landed_texts(spark: SparkSession, folder: str) -> DataFrame:
     """``file_text`` and ``file_id`` of each file that ``land_files`` left in ``folder``."""
-    schema = schemas.record(file_text=schemas.TEXT, file_id=schemas.LONG)
-    return scan_or_empty(spark, folder, "text", schema, wholetext="true")
+    files = _scan_landed(spark, folder, "text", schemas.record(file_text=schemas.TEXT), wholetext="true")
+    without_added_line_end = F.left("file_text", F.length("file_text") - 1)
+    return files.withColumn("file_text", without_added_line_end)
 
 
-def scan_country_csv(spark: SparkSession, path: str, **partitions: T.DataType) -> DataFrame:
-    """Country rows from CSV files. The id is read as text first, so that a bad one loses neither row nor file."""
-    schema = T.StructType([*schemas.COUNTRY_FILE, *schemas.record(**partitions)])
-    rows = scan_or_empty(spark, path, "csv", schema, **_CSV_OPTIONS)
+def scan_country_csv(spark: SparkSession, path: str, landed: bool = False) -> DataFrame:
+    """Country rows from CSV files, with their ``file_id`` if the files were ``landed``.
+
+    The id is read as text first, so that a bad one loses neither the row nor the file.
+    """
+    rows = (_scan_landed if landed else scan_or_empty)(spark, path, "csv", schemas.COUNTRY_FILE, **_CSV_OPTIONS)
     return rows.withColumn("country_id", to_whole_number("country_id", "bigint"))
 
 

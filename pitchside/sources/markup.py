@@ -5,6 +5,7 @@ repeat the same few tags thousands of times, so each distinct tag is read only o
 """
 
 import re
+from collections import defaultdict
 from html import unescape
 
 _ATTRIBUTE_TEXT = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+"""
@@ -20,6 +21,7 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 CELLS = frozenset({"td", "th"})
 _SECTIONS = frozenset({"thead", "tbody", "tfoot", "caption", "colgroup"})
+_SIBLING_ENDED = frozenset({"li", "p"})
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # For each part of a table, the open elements that may hold it. Whatever was opened inside those ends first.
@@ -67,24 +69,23 @@ def parse_page(html: str) -> Element:
     """The root of the page's tree. Scripts, styles and comments leave no trace."""
     elements, texts = page = [], []
     stack = [Element("", {}, frozenset(), page)]
-    known = {}
+    open_depths = defaultdict(list)
+    tables = open_depths["table"]
 
     def close_top() -> None:
         element = stack.pop()
+        open_depths[element.tag].pop()
         element.end, element.text_end = len(elements), len(texts)
 
     def close(name: str) -> None:
-        """End the innermost open ``name``, unless a table lies between."""
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag == name:
-                while len(stack) > depth:
-                    close_top()
-            if len(stack) == depth or stack[depth].tag == "table":
-                return
+        """End the innermost open ``name``, unless a table was opened inside it."""
+        if (depths := open_depths[name]) and not (tables and tables[-1] > depths[-1]):
+            for _ in range(len(stack) - depths[-1]):
+                close_top()
 
     def start(name: str, attrs: dict[str, str], classes: frozenset[str] = frozenset()) -> None:
         if holders := _HOLDERS.get(name):
-            if stack[-1].tag not in holders and all(element.tag != "table" for element in stack):
+            if not tables:
                 return
             while stack[-1].tag not in holders:
                 close_top()
@@ -92,20 +93,24 @@ def parse_page(html: str) -> Element:
                 start("tbody", {})
             elif name in CELLS and stack[-1].tag != "tr":
                 start("tr", {})
-        elif name == "a" or name == stack[-1].tag in ("li", "p"):
+        elif name == "a" or (name in _SIBLING_ENDED and stack[-1].tag == name):
             close(name)
         element = Element(name, attrs, classes, page)
         stack[-1].children.append(element)
+        open_depths[name].append(len(stack))
         stack.append(element)
         if name in _VOID:
             close_top()
 
+    known = {}
     pieces = _MARKUP.split(html)
     for token, hidden, text in zip(pieces[1::3], pieces[2::3], pieces[3::3]):
         if not hidden:
             is_end, name, attrs, classes = known.get(token) or known.setdefault(token, _read_tag(token))
-            if is_end:
-                close_top() if stack[-1].tag == name else close(name)
+            if is_end and stack[-1].tag == name:
+                close_top()
+            elif is_end:
+                close(name)
             elif name:
                 start(name, attrs, classes)
         if text:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,9 @@ class MergedTable:
     snapshot_every: int = SNAPSHOT_EVERY
 
     @classmethod
-    def keyed(cls, changes: DataFrame, folder: str, key: Sequence[str]) -> "MergedTable":
+    def keyed(cls, changes: DataFrame, folder: str, key: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY) -> Self:
         """The table of a streaming aggregation, in which the latest batch's row for each ``key`` is current."""
-        return cls(changes, folder, lambda rows: dedup_latest(rows, key, ["batch_id"]))
+        return cls(changes, folder, lambda rows: dedup_latest(rows, key, ["batch_id"]), snapshot_every)
 
     def _stored(self, spark: SparkSession, before: float = float("inf")) -> DataFrame:
         schema = T.StructType([*self.changes.schema, T.StructField("batch_id", T.LongType())])
