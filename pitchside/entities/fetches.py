@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.operators.dedup import dedup_first, dedup_latest
-from pitchside.operators.joins import lookup
+from pitchside.operators.joins import join_large, lookup
 from pitchside.operators.ordering import assign_ids
 from pitchside.sources.layouts import Layout
 from pitchside.sources.pages import parse_pages
@@ -24,13 +24,13 @@ def once_per_fetch(fetches: DataFrame) -> DataFrame:
     return dedup_first(fetches, ["fetch_id"], ["url"])
 
 
-def current_pages(pages: DataFrame, where: Column | None = None, **layouts: Layout) -> DataFrame:
+def current_pages(pages: DataFrame, kind: str | None = None, **layouts: Layout) -> DataFrame:
     """``url``, ``fetched_at`` and what ``layouts`` find on each URL's latest successful fetch.
 
-    With ``where``, only the URLs whose latest fetch meets it are returned, and only such fetches are parsed.
-    The others still take part in deciding which fetch is the latest.
+    With ``kind``, only the URLs whose latest fetch is of that kind are returned, and only such fetches are
+    parsed. The others still take part in deciding which fetch is the latest.
     """
-    wanted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    wanted = F.lit(True) if kind is None else F.col("kind").eqNullSafe(kind)
     answered = pages.filter(is_ok())
     parsed = parse_pages(answered.filter(wanted).select("url", *FETCH_ORDER, "html"), **layouts)
     others = answered.filter(~wanted).select("url", *FETCH_ORDER)
@@ -63,4 +63,4 @@ def fetch_history(pages: DataFrame) -> DataFrame:
 
 def with_history(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """Distinct ``requests`` with the ``fetch_history`` of their ``url``, also if it was never tried."""
-    return requests.join(fetch_history(pages), "url", "left").fillna({"attempts": 0, "fetched": False})
+    return join_large(requests, fetch_history(pages), "url", "left").fillna({"attempts": 0, "fetched": False})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.numbers import parse_metric
 from pitchside.functions.text import strip_text
+from pitchside.operators.joins import join_large
 from pitchside.operators.reshape import evaluate_once, nest_children
 from pitchside.operators.screening import accepted
 from pitchside.schemas import LEAGUE_METRICS, TEAM_METRICS
@@ -14,9 +15,9 @@ from pitchside.schemas import LEAGUE_METRICS, TEAM_METRICS
 _NAMES = ("country_name", "league_name", "team_name", "player_name", "player_position")
 
 
-def strip_names(df: DataFrame) -> DataFrame:
-    """Strip whichever names of country, league, team, player and position ``df`` has."""
-    return df.withColumns({name: strip_text(name) for name in _NAMES if name in df.columns})
+def strip_names(df: DataFrame, among: Sequence[str] | None = None) -> DataFrame:
+    """Strip whichever names of country, league, team, player and position are ``among`` the columns of ``df``."""
+    return df.withColumns({name: strip_text(name) for name in _NAMES if name in (df.columns if among is None else among)})
 
 
 def read_metrics(df: DataFrame) -> DataFrame:
@@ -27,4 +28,4 @@ def read_metrics(df: DataFrame) -> DataFrame:
 def with_accepted_entries(docs: DataFrame, screened: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
     """``docs`` with the list ``column`` rebuilt from the accepted entries, in their order; empty if there is none."""
     lists = nest_children(accepted(screened), ["doc_id"], "pos", column, fields)
-    return docs.drop(column).join(lists, "doc_id", "left").withColumn(column, F.coalesce(column, F.array()))
+    return join_large(docs.drop(column), lists, "doc_id", "left").withColumn(column, F.coalesce(column, F.array()))

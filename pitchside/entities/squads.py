@@ -10,7 +10,8 @@ from pitchside.functions import numbers
 from pitchside.functions.arrays import compact_strings, stride_slice
 from pitchside.functions.dates import birth_date_text, mark_unknown_date
 from pitchside.functions.text import UNKNOWN_TEXT, has_text, join_nationalities, strip_text, strip_to_null
-from pitchside.operators.dedup import dedup_last, latest_version_rows
+from pitchside.operators.dedup import dedup_first, dedup_last, latest_version_rows
+from pitchside.operators.joins import join_large
 from pitchside.operators.reshape import flatten, zip_by_position
 from pitchside.schemas import COUNTERS, SEASON_FIGURES
 
@@ -22,9 +23,14 @@ CELLS_PER_PLAYER = 13
 FIGURE_CELLS = {"age": 1, **{name: 3 + place for place, name in enumerate(COUNTERS)}, "ppg": 12}
 
 
+def once_per_row(rows: DataFrame) -> DataFrame:
+    """Squad rows of one visit and place are copies; keep one."""
+    return dedup_first(rows, ["visit_id", "row_pos"], ["fetched_at"])
+
+
 def current_squads(rows: DataFrame) -> DataFrame:
     """The rows of each team's latest visit, repeated rows once."""
-    return latest_version_rows(rows, ["team_url"], VISIT_ORDER).distinct()
+    return once_per_row(latest_version_rows(rows, ["team_url"], VISIT_ORDER))
 
 
 def squad_members(rows: DataFrame, *fields: str) -> DataFrame:
@@ -93,4 +99,5 @@ def attach_stats(squads: DataFrame, stats: DataFrame, team: Sequence[str] = ("te
     """
     key = [*team, "player_name"]
     figures = dedup_last(stats.select(*key, "row_pos", F.lit(True).alias("matched"), *SEASON_FIGURES), key, "row_pos")
-    return dedup_last(squads, key, "row_pos").join(figures.drop("row_pos"), key, "left").fillna({"matched": False})
+    players = join_large(dedup_last(squads, key, "row_pos"), figures.drop("row_pos"), key, "left")
+    return players.fillna({"matched": False})

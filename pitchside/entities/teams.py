@@ -20,7 +20,7 @@ def team_entries(docs: DataFrame, fields: Sequence[str] | None = None) -> DataFr
 
 def typed_teams(docs: DataFrame, texts: Sequence[str] = (), metrics: Sequence[str] = TEAM_METRICS) -> DataFrame:
     """Every entry with ``metrics`` as numbers and the fields ``texts``, names stripped."""
-    return strip_names(read_metrics(team_entries(docs, [*texts, *metrics])))
+    return strip_names(read_metrics(team_entries(strip_names(docs), [*texts, *metrics])), texts)
 
 
 def complete_teams(docs: DataFrame, texts: Sequence[str] = ()) -> DataFrame:

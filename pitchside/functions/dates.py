@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchside.functions.text import UNKNOWN_DATE, ColumnOrName, strip_text
+from pitchside.functions.text import UNKNOWN_DATE, ColumnOrName, read_notation, strip_text
 
 # The site's date notation, as in "Mar 5, 1998".
 SITE_DATE_FORMAT = "MMM d, yyyy"
-_SITE_DATE = r"\A[A-Z][a-z]{2} [0-9]{1,2}, (?!0000)[0-9]{4}\z"
+_SITE_DATE = r"[A-Z][a-z]{2} [0-9]{1,2}, (?!0000)[0-9]{4}"
 
 
 def parse_date(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
@@ -17,9 +17,8 @@ def parse_date(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
 
     Placeholders and impossible dates are null.
     """
-    bare = strip_text(text)
-    on_site = F.when(bare.rlike(_SITE_DATE), F.try_to_date(bare, SITE_DATE_FORMAT))
-    return F.coalesce(on_site, *[F.try_to_date(bare, other) for other in formats])
+    on_site = read_notation(text, _SITE_DATE, lambda date: F.try_to_date(date, SITE_DATE_FORMAT))
+    return F.coalesce(on_site, *[F.try_to_date(strip_text(text), other) for other in formats])
 
 
 def birth_date_text(text: ColumnOrName) -> Column:
@@ -29,7 +28,7 @@ def birth_date_text(text: ColumnOrName) -> Column:
 
 def parse_birth_date(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
     """The date in a birth cell."""
-    return parse_date(F.substring_index(text, "(", 1), formats)
+    return parse_date(F.rtrim(F.substring_index(text, "(", 1)), formats)
 
 
 def mark_unknown_date(text: ColumnOrName) -> Column:

@@ -3,16 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchside.functions.text import ColumnOrName, as_column, strip_text
+from pitchside.functions.text import ColumnOrName, as_column, read_notation, strip_text
 from pitchside.schemas import MONEY_METRICS
 
 # Suffixes of money text and the power of ten that each stands for.
 MONEY_EXPONENTS = {"k": 3, "m": 6, "bn": 9}
 
 # A cast alone would also accept "1d", "1e5" and "nan". The digit limits keep every match finite as a double.
-_NUMBER = r"\A[+-]?0*[0-9]{1,308}(?:\.[0-9]+)?\z"
-_MONEY = rf"\A[+-]?0*[0-9]{{1,299}}(?:\.[0-9]+)?(?:{'|'.join(MONEY_EXPONENTS)})?\z"
-_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+_NUMBER = r"[+-]?0*[0-9]{1,308}(?:\.[0-9]+)?"
+_MONEY = rf"[+-]?0*[0-9]{{1,299}}(?:\.[0-9]+)?(?:{'|'.join(MONEY_EXPONENTS)})?"
+_WHOLE_NUMBER = r"[+-]?[0-9]+"
 
 
 def _without(text: ColumnOrName, *marks: str) -> Column:
@@ -27,20 +27,17 @@ def _has_digit(text: ColumnOrName) -> Column:
 
 def to_number(text: ColumnOrName) -> Column:
     """``"25.9"`` as a double; null for anything but a sign, digits and one decimal point."""
-    bare = strip_text(text)
-    return F.when(bare.rlike(_NUMBER), bare.try_cast("double"))
+    return read_notation(text, _NUMBER, lambda number: number.try_cast("double"))
 
 
 def to_int(text: ColumnOrName) -> Column:
     """Number text cut toward zero: ``"25.9"`` gives 25. Null if unreadable or too large."""
-    bare = strip_text(text)
-    return F.when(bare.rlike(_NUMBER), F.substring_index(bare, ".", 1).try_cast("int"))
+    return read_notation(text, _NUMBER, lambda number: F.substring_index(number, ".", 1).try_cast("int"))
 
 
 def to_whole_number(text: ColumnOrName, dtype: str = "int") -> Column:
     """Number text that has no decimal point; null otherwise."""
-    bare = strip_text(text)
-    return F.when(bare.rlike(_WHOLE_NUMBER), bare.try_cast(dtype))
+    return read_notation(text, _WHOLE_NUMBER, lambda number: number.try_cast(dtype))
 
 
 def parse_money(text: ColumnOrName) -> Column:
@@ -49,10 +46,13 @@ def parse_money(text: ColumnOrName) -> Column:
     The suffix becomes an exponent before the text is read. That gives exactly 8200000,
     where multiplying 8.2 by a million would not.
     """
-    amount = scientific = strip_text(_without(text, "€"))
-    for suffix, exponent in MONEY_EXPONENTS.items():
-        scientific = F.replace(scientific, F.lit(suffix), F.lit(f"E{exponent}"))
-    return F.when(amount.rlike(_MONEY), scientific.try_cast("double"))
+
+    def in_euros(amount: Column) -> Column:
+        for suffix, exponent in MONEY_EXPONENTS.items():
+            amount = F.replace(amount, F.lit(suffix), F.lit(f"E{exponent}"))
+        return amount.try_cast("double")
+
+    return read_notation(_without(text, "€"), _MONEY, in_euros)
 
 
 def parse_player_value(text: ColumnOrName, missing: float | None = 0.0) -> Column:
@@ -77,7 +77,7 @@ def parse_height_cm(text: ColumnOrName, missing: int | None = 0) -> Column:
 
 def parse_minutes(text: ColumnOrName) -> Column:
     """``"3.060'"`` gives 3060 and a dash gives 0; other text is null."""
-    return F.when(strip_text(text) == "-", 0).otherwise(to_whole_number(_without(text, "'", ".")))
+    return F.coalesce(to_whole_number(_without(text, "'", ".")), F.when(strip_text(text) == "-", 0))
 
 
 def parse_metric(name: str) -> Column:

@@ -10,10 +10,15 @@ from pitchside.operators.joins import lookup
 TOP_K_SALTS = 256
 
 
+def _sort_friendly(df: DataFrame, key: Sequence[str]) -> list[Column | str]:
+    """``key``, led by its hash if it begins with text. A sort compares eight bytes first, and URLs all share those."""
+    return [F.xxhash64(*key).alias("_hash"), *key] if dict(df.dtypes)[key[0]] == "string" else list(key)
+
+
 def _leading(df: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int, place: str) -> DataFrame:
     """Spark applies a limit on ``row_number`` before the shuffle too, so a task sends at most ``k`` rows per key."""
-    numbered = df.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    return numbered.filter(F.col(place) <= k)
+    window = Window.partitionBy(*_sort_friendly(df, key)).orderBy(*order)
+    return df.withColumn(place, F.row_number().over(window)).filter(F.col(place) <= k)
 
 
 def dedup_first(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -29,13 +34,14 @@ def dedup_latest(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> D
 def dedup_last(df: DataFrame, key: Sequence[str], pos: str) -> DataFrame:
     """One row per ``key``, with the values of its last row and the ``pos`` of its first."""
     values = [name for name in df.columns if name not in (*key, pos)]
-    merged = df.groupBy(*key).agg(F.min(pos).alias(pos), F.max_by(F.struct(*values), pos).alias("_last"))
+    last = F.max_by(F.struct(*values), pos).alias("_last")
+    merged = df.groupBy(*key).agg(F.min(pos).alias(pos), last)
     return merged.select(*key, pos, "_last.*")
 
 
 def latest_version_rows(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """All rows that carry the greatest ``version`` of their ``key``."""
-    newest = df.groupBy(*key).agg(F.max(F.struct(*version)).alias("_newest")).select(*key, "_newest.*")
+    newest = dedup_latest(df.select(*key, *version).distinct(), key, version)
     return lookup(df, newest, [*key, *version], "left_semi")
 
 

@@ -1,25 +1,70 @@
-"""Joins in which one key may hold most of the rows."""
+"""Joins that hold at any size, also when one key has most of the rows.
 
+Spark's size estimates go by compressed bytes and ignore ``explode``, so nothing here is broadcast on
+an estimate.
+"""
+
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SALTS = 8
+from pitchside.workspace import materialize
+
+BROADCAST_BYTES_SETTING = "spark.pitchside.lookup.broadcastBytes"
+BROADCAST_BYTES = 32 * 1024 * 1024
+SALTS = 32
+
+
+def join_large(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A sort-merge join of two tables that both grow with the data, on a key that few rows share."""
+    return left.join(right.hint("merge"), on if isinstance(on, str) else list(on), how)
+
+
+def _measured_bytes(table: DataFrame) -> int:
+    """The size of a table of flat columns as Spark holds it in memory."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, dtype in table.dtypes if dtype == "string"]
+    return table.agg(F.sum(reduce(operator.add, texts, F.lit(8 * len(table.columns) + 8)))).first()[0] or 0
+
+
+def _splits_skewed_joins(spark: SparkSession) -> bool:
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(spark.conf.get(name).lower() == "true" for name in switches)
+
+
+def skew_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A shuffled join of ``rows``, in which a key may be hot, to a ``table`` that has one row per key.
+
+    Adaptive execution splits the task of a hot key, but only if both sides come straight from a shuffle and
+    no later step relies on their partitioning. Joining on a hash of the key as well ensures both, and makes
+    the sort cheaper. In a session without that feature the key is salted.
+    """
+    left_salt, right_salt = F.lit(0), F.lit(0)
+    if not _splits_skewed_joins(rows.sparkSession):
+        left_salt, right_salt = F.spark_partition_id() % SALTS, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    left, right = (
+        side.withColumn("_salt", salt).withColumn("_hash", F.xxhash64(*on).bitwiseXOR(F.col("_salt"))).drop("_salt")
+        for side, salt in ((rows, left_salt), (table, right_salt))
+    )
+    return _in_order_of(rows, join_large(left, right, ["_hash", *on], how).drop("_hash"))
+
+
+def _in_order_of(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", salts: int = SALTS) -> DataFrame:
-    """Join many ``rows`` to a narrow ``table`` that has one row per key. Null keys match nothing.
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``table`` of flat columns that has one row per key. Null keys match nothing.
 
-    The rows of each key are dealt over ``salts`` tasks and the table is repeated for each. The
-    salt also brings both sides to the join straight from a shuffle, which adaptive execution
-    needs in order to split a task that is still too large: it cannot when a side comes directly
-    out of an aggregation. Whether the table is small enough to broadcast is left to Spark.
+    The table is computed and measured first. If it is small it is broadcast, and ``rows`` are not shuffled
+    at all; otherwise this is a ``skew_join``.
     """
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    joined = dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
-    return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])
+    stored = materialize(table)
+    if _measured_bytes(stored) > int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES))):
+        return skew_join(rows, stored, on, how)
+    return _in_order_of(rows, rows.join(F.broadcast(stored), list(on), how))
 
 
 def resolve_parent(children: DataFrame, parents: DataFrame, on: Sequence[str], parent_id: str) -> DataFrame:
@@ -54,7 +99,7 @@ def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: S
         .when(F.col("new_version") > F.col("old_version"), "replaced")
         .otherwise("kept")
     )
-    both = packed(stored, "old").join(packed(updates, "new"), list(key), "full")
+    both = join_large(packed(stored, "old"), packed(updates, "new"), key, "full")
     survivor = F.when(action == "kept", F.col("old")).otherwise(F.col("new"))
     return both.select(*key, action.alias("action"), survivor.alias("row")).select(*key, "action", "row.*")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.operators.joins import lookup
+from pitchside.operators.joins import skew_join
 from pitchside.workspace import materialize
 
 
@@ -16,7 +16,7 @@ def follow_links(links: DataFrame, source: str, target: str, max_hops: int) -> D
     for _ in range(max_hops.bit_length()):
         paths = materialize(paths)
         onward = paths.toDF(target, "_next", "_more")
-        paths = lookup(paths, onward, [target]).select(
+        paths = skew_join(paths, onward, [target]).select(
             source,
             F.coalesce("_next", target).alias(target),
             (F.col("hops") + F.coalesce("_more", F.lit(0))).alias("hops"),

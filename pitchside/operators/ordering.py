@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.operators.joins import lookup
+from pitchside.operators.joins import join_large, lookup
 from pitchside.operators.reshape import melt
 from pitchside.workspace import materialize
 
@@ -53,22 +53,22 @@ def running_total(
     sums = {"total": F.col(weight), **(sums or {})}
     in_order = df.repartitionByRange(*by, *order)
     sliced = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_run", F.struct(*by, "_slice"))
 
-    # A run is the part of one group in one slice, so this window sees one row per slice at most.
+    # A run is the part of one group in one slice. As a struct it can be joined on even if a key is null.
+    run = {"_hash": F.xxhash64(*by, "_slice"), "_run": F.struct(*by, "_slice")}
     runs = sliced.groupBy(*by, "_slice").agg(*[F.sum(term).alias(f"_{name}") for name, term in sums.items()])
-    group = Window.partitionBy(*by).orderBy("_slice")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = runs.select(
-        F.struct(*by, "_slice").alias("_run"),
-        (F.sum("_total").over(group) - F.col("_total")).alias("_offset"),
-        *[F.sum(f"_{name}").over(whole_group).alias(name) for name in sums],
+    runs_so_far = Window.partitionBy(*by).orderBy("_slice")
+    all_runs = runs_so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = runs.withColumns(run).select(
+        *run,
+        (F.sum("_total").over(runs_so_far) - F.col("_total")).alias("_offset"),
+        *[F.sum(f"_{name}").over(all_runs).alias(name) for name in sums],
     )
 
-    run = Window.partitionBy("_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumn("before", F.sum(weight).over(run) - F.col(weight))
-    joined = local.join(offsets, "_run").withColumn("before", F.col("before") + F.col("_offset"))
-    return joined.drop("_run", "_slice", "_offset")
+    rows_so_far = Window.partitionBy(*run).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = sliced.withColumns(run).withColumn("before", F.sum(weight).over(rows_so_far) - F.col(weight))
+    joined = join_large(local, offsets, run).withColumn("before", F.col("before") + F.col("_offset"))
+    return joined.drop(*run, "_slice", "_offset")
 
 
 def place_in_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.operators.dedup import top_k
+from pitchside.operators.joins import join_large
 from pitchside.operators.ordering import number_rows
 
 SEED = 42
@@ -38,4 +39,4 @@ def sample_per_group(df: DataFrame, by: Sequence[str], key: Sequence[str], size:
     """``size`` rows of each group of non-null keys, or all of a smaller one. Each stands for ``weight`` rows."""
     drawn = top_k(df.withColumn("_draw", random_key(key, seed)), by, ["_draw", *key], size, "_place")
     weights = df.groupBy(*by).agg((F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight"))
-    return drawn.join(weights, list(by)).select(*df.columns, "weight")
+    return join_large(drawn, weights, by).select(*df.columns, "weight")

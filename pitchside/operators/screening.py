@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.operators.dedup import dedup_first
+from pitchside.operators.joins import join_large
 
 
 def first_failure(rules: Mapping[str, Column]) -> Column:
@@ -36,6 +37,6 @@ def reject_repeats(
     """
     competes = F.col("reason").isNull() if exempt is None else F.col("reason").isNull() & ~exempt
     winners = dedup_first(screened.filter(competes), [key], order).select(*order, F.lit(True).alias("_first"))
-    marked = screened.join(winners, list(order), "left")
+    marked = join_large(screened, winners, order, "left")
     verdict = F.when(competes & F.col("_first").isNull(), reason).otherwise(F.col("reason"))
     return marked.withColumn("reason", verdict).select(*screened.columns)

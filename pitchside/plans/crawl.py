@@ -5,7 +5,7 @@ Each stage exports its records as JSON Lines under the name of the table that th
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.entities.details import TEAMS_PER_RECORD
@@ -16,7 +16,7 @@ from pitchside.entities.squads import attach_stats, page_figures, page_profiles
 from pitchside.entities.teams import clean_teams, distinct_teams, team_entries
 from pitchside.functions import urls
 from pitchside.functions.text import has_text, strip_text
-from pitchside.operators.joins import expand_seasons
+from pitchside.operators.joins import expand_seasons, join_large, skew_join
 from pitchside.operators.ordering import assign_ids
 from pitchside.operators.reshape import flatten, nest_children
 from pitchside.operators.screening import accepted, screen
@@ -80,16 +80,18 @@ def export_details(team_docs: DataFrame, pages: DataFrame, out_dir: str, root: s
     """
     parsed = materialize(current_pages(pages, header=layouts.TEAM_HEADER, squad=layouts.SQUAD_LIST, stats=layouts.STATS_LIST))
     headers = parsed.select(F.col("url").alias("team_url"), "fetched_at", "header.*")
-    wanted = distinct_teams(team_docs).drop("saved_at").join(headers, "team_url", "left")
+    wanted = join_large(distinct_teams(team_docs).drop("saved_at"), headers, "team_url", "left")
     screened = screen(wanted.withColumn("team_name", strip_text("team_name")), {"no_page": F.col("fetched_at").isNull()})
     screened = assign_ids(screened, [F.col("reason").isNotNull(), *FILE_ORDER], "place")
     teams = accepted(screened)
 
-    squad_pages = teams.select("team_url", urls.absolute_url("squad_link", root).alias("url")).join(parsed, "url")
-    stats_pages = teams.select("team_url", urls.stats_url("team_url").alias("url")).join(parsed, "url")
-    players = attach_stats(page_profiles(squad_pages, "team_url"), page_figures(stats_pages, "team_url"))
+    def linked_pages(url: Column, content: str) -> DataFrame:
+        return skew_join(teams.select("team_url", url.alias("url")), parsed.select("url", content), ["url"], "inner")
+
+    profiles = page_profiles(linked_pages(urls.absolute_url("squad_link", root), "squad"), "team_url")
+    players = attach_stats(profiles, page_figures(linked_pages(urls.stats_url("team_url"), "stats"), "team_url"))
     squads = nest_children(players, ["team_url"], "row_pos", "players", PLAYER_FIELDS)
-    filled = teams.join(squads, "team_url", "left").withColumn("players", F.coalesce("players", F.array()))
+    filled = join_large(teams, squads, "team_url", "left").withColumn("players", F.coalesce("players", F.array()))
 
     parts = filled.withColumns({"listing": F.col("doc_id"), "part": F.floor(F.col("place") / TEAMS_PER_RECORD)})
     saves = [F.min("place").alias("doc_id"), F.max("fetched_at").alias("saved_at")]

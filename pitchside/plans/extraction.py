@@ -17,7 +17,7 @@ from pitchside.workspace import materialize
 
 
 def _current(spark: SparkSession, data_dir: str, kind: str, layout: layouts.Layout) -> DataFrame:
-    return current_pages(read_table(spark, data_dir, "site_pages"), F.col("kind") == kind, **{kind: layout})
+    return current_pages(read_table(spark, data_dir, "site_pages"), kind, **{kind: layout})
 
 
 def extract_team_headers(spark: SparkSession, data_dir: str, *, root: str = SITE_ROOT) -> DataFrame:

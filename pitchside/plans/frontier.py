@@ -6,13 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.entities.fetches import FETCH_ORDER, OK, REDIRECTS, current_pages, is_ok, with_history
+from pitchside.entities.fetches import FETCH_ORDER, REDIRECTS, current_pages, is_ok, with_history
 from pitchside.entities.leagues import STATED_SEASON, league_entries
 from pitchside.entities.teams import team_entries
 from pitchside.functions import urls
 from pitchside.functions.text import has_text
 from pitchside.operators.dedup import dedup_latest
-from pitchside.operators.joins import expand_seasons, lookup
+from pitchside.operators.joins import expand_seasons, join_large, skew_join
 from pitchside.operators.links import follow_links
 from pitchside.sources import layouts
 from pitchside.sources.exports import write_table
@@ -60,7 +60,7 @@ def crawl_frontier(
         _requests(read_table(spark, data_dir, "country_list"), country=urls.country_url("country_id", root)),
         _requests(leagues.filter(F.col("league_url").startswith(f"{root}/")), league=urls.season_url("league_url", F.lit(season))),
         _requests(
-            teams.join(headers, "page", "left"),
+            join_large(teams, headers, "page", "left"),
             team=F.col("page"),
             squad=urls.absolute_url("squad_link", root),
             stats=F.when(F.col("fetched_at").isNotNull(), urls.stats_url("page")),
@@ -76,9 +76,7 @@ def resolve_redirects(spark: SparkSession, data_dir: str, *, max_hops: int = MAX
     fetches = read_table(spark, data_dir, "site_pages").select("url", *FETCH_ORDER, "status", "redirect_to")
     latest = materialize(dedup_latest(fetches, ["url"], FETCH_ORDER).drop(*FETCH_ORDER))
     links = latest.filter(F.col("status").isin(*REDIRECTS)).select("url", F.col("redirect_to").alias("final_url")).dropna()
-    chains = materialize(follow_links(links, "url", "final_url", max_hops))
-
-    answers = latest.select(F.col("url").alias("final_url"), F.when(F.col("status") == OK, "ok").otherwise("failed").alias("outcome"))
-    ends = answers.join(chains.select("final_url").distinct(), "final_url", "left_semi")
+    chains = follow_links(links, "url", "final_url", max_hops)
+    answers = latest.select(F.col("url").alias("final_url"), F.when(is_ok(), "ok").otherwise("failed").alias("outcome"))
     outcome = F.when(F.col("final_url").isNull(), "too_many").otherwise(F.coalesce("outcome", F.lit("unfetched")))
-    return lookup(chains, ends, ["final_url"]).withColumn("outcome", outcome)
+    return skew_join(chains, answers, ["final_url"]).withColumn("outcome", outcome)

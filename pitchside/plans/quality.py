@@ -15,7 +15,7 @@ from pitchside.functions.arrays import list_length
 from pitchside.functions.numbers import parse_player_value, total_of
 from pitchside.functions.text import UNKNOWN_DATE, UNKNOWN_TEXT, strip_text
 from pitchside.operators.constraints import column_violations, key_violations
-from pitchside.operators.joins import lookup, orphans
+from pitchside.operators.joins import join_large, lookup, orphans
 from pitchside.operators.profile import null_counts
 from pitchside.operators.reshape import flatten
 from pitchside.schemas import (
@@ -134,7 +134,7 @@ def reconcile_squad_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("players_found"), total_of(parse_player_value("value_text")).alias("value_found")
     )
     teams = read_metrics(distinct_teams(read_table(spark, data_dir, "team_docs"), ["squad_size", "total_market"]))
-    return found.join(teams, "team_url", "left").select(
+    return join_large(found, teams, "team_url", "left").select(
         "team_url",
         F.col("doc_id").isNotNull().alias("listed"),
         "squad_size",

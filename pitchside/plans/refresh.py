@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pitchside.entities import relations
 from pitchside.entities.relations import LEAGUES, PLAYERS, TEAMS
 from pitchside.functions.urls import SITE_ROOT
+from pitchside.operators.joins import join_large
 from pitchside.operators.reshape import flatten
 from pitchside.plans import crawl
 from pitchside.plans.reports import write_league_report, write_team_report
@@ -27,10 +28,10 @@ def league_totals(warehouse: Warehouse) -> DataFrame:
     """Each stored league with the number and the value of its stored teams and players."""
     squads = warehouse.read(PLAYERS).groupBy("team_id").agg(F.count("*").alias("players"), F.sum("market_value").alias("value"))
     sums = {"teams": F.count("*"), "players": F.sum("players"), "team_value": F.sum("total_market"), "player_value": F.sum("value")}
-    teams = warehouse.read(TEAMS).join(squads, "team_id", "left")
+    teams = join_large(warehouse.read(TEAMS), squads, "team_id", "left")
     totals = teams.groupBy("league_id").agg(*[value.alias(name) for name, value in sums.items()])
     leagues = warehouse.read(LEAGUES).select("league_id", "league_url", "league_name", "country_id")
-    return leagues.join(totals, "league_id", "left").fillna(0, list(sums))
+    return join_large(leagues, totals, "league_id", "left").fillna(0, list(sums))
 
 
 def refresh_from_pages(

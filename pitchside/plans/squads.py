@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from pitchside.entities.details import TEAMS_PER_RECORD
 from pitchside.entities.records import strip_names
-from pitchside.entities.squads import VISIT_ORDER, attach_stats, profile_columns, squad_members, unpack_stats
+from pitchside.entities.squads import VISIT_ORDER, attach_stats, once_per_row, profile_columns, squad_members, unpack_stats
 from pitchside.entities.teams import distinct_teams
 from pitchside.functions.dates import parse_birth_date, parse_date
 from pitchside.functions.numbers import parse_player_value
 from pitchside.functions.text import league_key, strip_to_null
 from pitchside.operators.dedup import dedup_first, dedup_latest
+from pitchside.operators.joins import join_large
 from pitchside.operators.ordering import place_in_group
 from pitchside.operators.reshape import nest_children
 from pitchside.schemas import FILE_ORDER, LEAGUE_SEASON, PROFILE_FIELDS, SEASON_FIGURES
@@ -21,7 +22,7 @@ from pitchside.workspace import materialize, output_folder
 
 def parse_squad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed profile of every squad row of every visit. No bad cell drops a row."""
-    rows = read_table(spark, data_dir, "squad_rows").drop("fetched_at", *LEAGUE_SEASON).distinct()
+    rows = once_per_row(read_table(spark, data_dir, "squad_rows"))
     typed = profile_columns() | {
         "date_of_birth": parse_birth_date("birth_text"),
         "foot": strip_to_null("foot"),
@@ -53,7 +54,7 @@ def nest_squads(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     keyed = placed.drop("saved_at").withColumn("league_key", league_key("league_name", "country_name", "season"))
     members = squad_members(read_table(spark, data_dir, "squad_rows"), "player_name").filter(F.col("player_name") != "")
     squads = nest_children(members, ["team_url"], "row_pos", "players", ["player_name"])
-    filled = place_in_group(keyed, ["league_key"], FILE_ORDER, "team_pos").join(squads, "team_url", "left")
+    filled = join_large(place_in_group(keyed, ["league_key"], FILE_ORDER, "team_pos"), squads, "team_url", "left")
     filled = materialize(filled.withColumn("players", F.coalesce("players", F.array())))
 
     parts = filled.withColumn("part", F.floor(F.col("team_pos") / TEAMS_PER_RECORD))

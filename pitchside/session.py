@@ -13,6 +13,11 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
         "spark.ui.showConsoleProgress": "false",
         # Every sort and hash table takes at least one page, and the default for a large heap is 64 MB.
         "spark.buffer.pageSize": "2m",
+        # Recording the Python call site of every column expression takes a dozen calls into the JVM each time.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Jobs share most of their generated code, so it is worth keeping, and under one class loader.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("pitchside")
