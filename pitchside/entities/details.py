@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.entities.records import strip_names
-from pitchside.functions.numbers import nan_to_null
+from pitchside.functions.numbers import nan_to_null, parse_money, to_int
 from pitchside.operators.dedup import dedup_latest
-from pitchside.operators.reshape import flatten
+from pitchside.operators.reshape import flatten, normalize_names
 from pitchside.operators.screening import accepted, screen
 from pitchside.schemas import TEAM_IDENTITY
 from pitchside.sources.tables import read_table
@@ -38,9 +38,15 @@ def current_teams(docs: DataFrame) -> DataFrame:
     return latest_saves(detail_entries(docs))
 
 
+def header_facts() -> list[Column]:
+    """The figures in a team's header as numbers; the transfer record is in euros, with its sign."""
+    counts = [to_int(name).alias(name) for name in ("table_position", "national_players_num")]
+    return [*counts, parse_money("current_transfer_record").alias("transfer_record")]
+
+
 def players_of(teams: DataFrame) -> DataFrame:
     """A row per player, with the team's columns and the player's place ``player_pos``."""
-    players = flatten(teams, "players", pos="player_pos")
+    players = normalize_names(flatten(teams, "players", pos="player_pos"))
     return players.withColumns({name: nan_to_null(name) for name in ("market_value", "ppg") if name in players.columns})
 
 

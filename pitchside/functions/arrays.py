@@ -1,5 +1,8 @@
 """Lists inside one row."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +10,11 @@ from pitchside.functions.numbers import nan_to_null
 from pitchside.functions.text import ColumnOrName, strip_text
 
 
+def number_list(numbers: Sequence, item_type: str) -> Column:
+    """A constant list, built with one call to the JVM where ``lit`` needs several per item."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{item_type}>")
+
+
 def compact_strings(items: ColumnOrName) -> Column:
     """The items stripped, without those that are null or blank."""
     return F.filter(F.transform(items, strip_text), lambda item: item != "")

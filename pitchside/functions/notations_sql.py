@@ -2,8 +2,6 @@
 
 from collections.abc import Callable, Iterable
 
-ROOT = "https://www.football.example"
-
 _SPACE = r"[\t-\r\x{85}\pZ]"
 _NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
 

@@ -130,15 +130,13 @@ def _seed_candidates(points: DataFrame, moments: Moments, seed: int) -> tuple[np
 
 
 def fit_kmeans(df: DataFrame, moments: Moments, ks: Sequence[int], seed: int = SEED) -> dict[int, Division]:
-    """A division of the z-scores of ``df`` for each k up to the number of distinct points. Inertia never rises with k."""
+    """A division of the z-scores of ``df`` for each k, capped at the distinct points. Inertia never rises with k."""
     if moments.n == 0:
         return {}
     distinct = df.groupBy(*moments.cols).agg(F.count("*").cast("double").alias("weight"))
     points = standardize(materialize(distinct), moments)
     candidates, weights = _seed_candidates(points, moments, seed)
-    ks = sorted(k for k in ks if k <= len(weights))
-    if not ks:
-        return {}
+    ks = sorted({min(k, len(weights)) for k in ks})
     with _cached_blocks(points.select(*moments.z_names, "weight")) as blocks:
         divisions = dict(zip(ks, _settle(blocks, [starting_centers(candidates, weights, k, seed) for k in ks])))
         for smaller, k in zip(ks, ks[1:]):
@@ -174,10 +172,8 @@ def label_clusters(df: DataFrame, moments: Moments, division: Division | None, o
 
 def kmeans_assign(df: DataFrame, moments: Moments, k: int, order_by: str, seed: int = SEED) -> DataFrame:
     """Add ``cluster`` from a division into ``k`` clusters, or fewer if there are fewer distinct points."""
-    for clusters in range(k, 1, -1):
-        if divisions := fit_kmeans(df, moments, [clusters], seed):
-            return label_clusters(df, moments, divisions[clusters], order_by)
-    return label_clusters(df, moments, None, order_by)
+    divisions = fit_kmeans(df, moments, [k], seed)
+    return label_clusters(df, moments, next(iter(divisions.values()), None), order_by)
 
 
 def elbow_of(inertia: dict[int, float]) -> int:

@@ -6,6 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.functions.arrays import number_list
 from pitchside.functions.distributions import correlation_p_value
 from pitchside.operators.ordering import average_ranks
 from pitchside.operators.reshape import constant_rows
@@ -17,9 +18,9 @@ PAIR_NAMES = ("x_metric", "y_metric")
 def pair_values(df: DataFrame, pairs: Sequence[Pair], ids: Sequence[str] = ()) -> DataFrame:
     """Long rows of ``ids``, ``pair`` (a place in ``pairs``), ``x`` and ``y``, where both are present."""
     cols = list(dict.fromkeys(name for pair in pairs for name in pair))
-    places = str([[cols.index(x), cols.index(y)] for x, y in pairs])
+    places = number_list([[cols.index(x), cols.index(y)] for x, y in pairs], "array<int>")
     packed = df.select(*ids, F.array(*[F.col(name).cast("double") for name in cols]).alias("_values"))
-    long = packed.select("*", F.posexplode(F.from_json(F.lit(places), "array<array<int>>")).alias("pair", "_at"))
+    long = packed.select("*", F.posexplode(places).alias("pair", "_at"))
     x, y = (F.col("_values")[F.col("_at")[side]] for side in (0, 1))
     return long.select(*ids, "pair", x.alias("x"), y.alias("y")).dropna(subset=["x", "y"])
 

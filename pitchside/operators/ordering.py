@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.functions.arrays import number_list
 from pitchside.operators.joins import join_large, lookup
 from pitchside.operators.reshape import melt
 from pitchside.workspace import materialize
@@ -19,24 +20,33 @@ from pitchside.workspace import materialize
 _PLACE_BITS = 33
 
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
-    """``df`` with ``name`` counting from 0 without gaps under the total ``order``, and its number of rows.
-
-    The result is stored, so it can be read repeatedly at no further cost.
-    """
-    in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+def number_sliced_rows(
+    sliced: DataFrame, order: Sequence[Column | str], name: str, counted: Column | None = None
+) -> tuple[DataFrame, int]:
+    """``number_rows`` without its shuffle, for rows that are already range-partitioned by the start of ``order``."""
+    counted = F.lit(True) if counted is None else counted
+    serial = sliced.sortWithinPartitions(~counted, *order).withColumn(name, F.monotonically_increasing_id())
+    stored = materialize(serial)
     slice_number = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(sliced.groupBy(slice_number).count().collect())
+    sizes = dict(stored.filter(counted).groupBy(slice_number).count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
-    start = F.from_json(F.lit(str(starts)), "array<bigint>")[slice_number]
-    return sliced.withColumn(name, start + F.col(name) % (1 << _PLACE_BITS)), starts[-1]
+    start = F.get(number_list(starts, "bigint"), slice_number)
+    return stored.withColumn(name, F.when(counted, start + F.col(name) % (1 << _PLACE_BITS))), starts[-1]
+
+
+def number_rows(
+    df: DataFrame, order: Sequence[Column | str], name: str, counted: Column | None = None
+) -> tuple[DataFrame, int]:
+    """``df`` with ``name`` counting from 0 without gaps under the total ``order``, and how many rows were counted.
+
+    With ``counted``, the rows that fail it get null. The result is stored, so reading it again repeats no work.
+    """
+    return number_sliced_rows(df.repartitionByRange(*order), order, name, counted)
 
 
-def assign_ids(df: DataFrame, order: Sequence[Column | str], name: str, first: int = 0) -> DataFrame:
-    """Dense surrogate keys from ``first`` under the total ``order``."""
-    numbered, _ = number_rows(df, order, name)
-    return numbered.withColumn(name, F.col(name) + first)
+def assign_ids(df: DataFrame, order: Sequence[Column | str], name: str, counted: Column | None = None) -> DataFrame:
+    """The table of ``number_rows``: dense surrogate keys from 0."""
+    return number_rows(df, order, name, counted)[0]
 
 
 def running_total(

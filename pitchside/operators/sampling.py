@@ -4,15 +4,18 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitchside.operators.dedup import top_k
 from pitchside.operators.joins import join_large
-from pitchside.operators.ordering import number_rows
+from pitchside.workspace import materialize
 
 SEED = 42
 
+_BUCKET_BITS = 8
+_SORTED_ROWS = 10_000
+
 
 def random_key(key: Sequence[str], seed: int = SEED) -> Column:
     """A pseudo-random 64-bit number that is fixed by ``key`` and ``seed``."""
@@ -24,15 +27,38 @@ def random_fraction(key: Sequence[str], seed: int = SEED) -> Column:
     return (F.shiftrightunsigned(random_key(key, seed), 12) + 0.5) / float(1 << 52)
 
 
+def _last_of_share(rows: DataFrame, order: Sequence[str], share: Fraction) -> Row | None:
+    """The last row among the first ``share`` of ``rows``, rounded up, where ``order`` begins with a uniform hash.
+
+    Counting the rows by the leading bits of the hash shows in which bucket that row lies. This is repeated
+    on the next bits until the bucket is small enough to sort.
+    """
+    place = None
+    for shift in range(64 - _BUCKET_BITS, -1, -_BUCKET_BITS):
+        bucket = F.shiftright(order[0], shift)
+        if not (sizes := sorted(rows.groupBy(bucket).count().collect())):
+            return None
+        place = place or math.ceil(share * sum(size for _, size in sizes))
+        for number, size in sizes:
+            if place <= size:
+                rows = rows.filter(bucket == number)
+                break
+            place -= size
+        if place <= _SORTED_ROWS:
+            break
+    return rows.orderBy(*order).limit(place).agg(F.max(F.struct(*order))).first()[0]
+
+
 def train_test_split(df: DataFrame, key: Sequence[str], test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``test`` for exactly ``test_share`` of the rows, rounded up, and ``train`` for the rest.
 
-    ``key`` must identify a row. The result is stored, so fitting and scoring do not read the source again.
+    ``key`` must identify a row. The rows are stored but not shuffled, so fitting and scoring do not read the
+    source again.
     """
-    shuffled, rows = number_rows(df.withColumn("_draw", random_key(key, seed)), ["_draw", *key], "_place")
-    test_rows = math.ceil(rows * Fraction(str(test_share)))
-    split = F.when(F.col("_place") < test_rows, "test").otherwise("train")
-    return shuffled.withColumn("split", split).drop("_draw", "_place")
+    stored, order = materialize(df).withColumn("_draw", random_key(key, seed)), ["_draw", *key]
+    last = _last_of_share(stored.select(*order), order, Fraction(str(test_share)))
+    bound = [F.lit(last and last[name]).cast(stored.schema[name].dataType).alias(name) for name in order]
+    return stored.withColumn("split", F.when(F.struct(*order) <= F.struct(*bound), "test").otherwise("train")).drop("_draw")
 
 
 def sample_per_group(df: DataFrame, by: Sequence[str], key: Sequence[str], size: int, seed: int = SEED) -> DataFrame:

@@ -19,12 +19,16 @@ def screen(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return df.withColumn("reason", first_failure(rules))
 
 
+def is_accepted() -> Column:
+    return F.col("reason").isNull()
+
+
 def accepted(screened: DataFrame) -> DataFrame:
-    return screened.filter(F.col("reason").isNull()).drop("reason")
+    return screened.filter(is_accepted()).drop("reason")
 
 
 def rejected(screened: DataFrame) -> DataFrame:
-    return screened.filter(F.col("reason").isNotNull())
+    return screened.filter(~is_accepted())
 
 
 def reject_repeats(
@@ -35,7 +39,7 @@ def reject_repeats(
     ``order`` must identify a row. The winners are joined back on it rather than on the key, so the
     copies of a key never meet in one task. Rows for which ``exempt`` holds all stay.
     """
-    competes = F.col("reason").isNull() if exempt is None else F.col("reason").isNull() & ~exempt
+    competes = is_accepted() if exempt is None else is_accepted() & ~exempt
     winners = dedup_first(screened.filter(competes), [key], order).select(*order, F.lit(True).alias("_first"))
     marked = join_large(screened, winners, order, "left")
     verdict = F.when(competes & F.col("_first").isNull(), reason).otherwise(F.col("reason"))

@@ -30,12 +30,16 @@ def add_center(points: np.ndarray, weights: np.ndarray, centers: np.ndarray, ran
 
 
 def _polish(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Move the centers to the means of their points, as long as that changes them and empties no cluster."""
+    proposed = centers
     for _ in range(_POLISH_STEPS):
-        labels = squared_distances(points, centers).argmin(axis=0)
+        labels = squared_distances(points, proposed).argmin(axis=0)
         sizes, *sums = (np.bincount(labels, weights * term, len(centers)) for term in (1.0, *points))
-        if not sizes.all() or np.array_equal(means := (sums / sizes).T, centers):
+        if not sizes.all():
+            break
+        centers, proposed = proposed, (sums / sizes).T
+        if np.array_equal(centers, proposed):
             break
-        centers = means
     return centers
 
 

@@ -4,7 +4,7 @@ from itertools import combinations, product
 
 from pitchside.entities.entities_sql import COMPLETE_TEAMS, DISTINCT_LEAGUES, TYPED_LEAGUES, TYPED_TEAMS, long, paired
 from pitchside.functions.notations_sql import bare, each, exact
-from pitchside.operators.statistics_sql import QUARTILES, STD, fenced
+from pitchside.operators.statistics_sql import PEARSON_R, QUARTILES, STD, fenced
 from pitchside.schemas import LEAGUE_METRICS, TEAM_METRICS
 
 _PAIRS = list(product(TEAM_METRICS[:3], TEAM_METRICS[3:]))
@@ -107,6 +107,17 @@ grid AS (
 SELECT x_metric, y_metric, point, x, fitted, fitted - margin AS band_low, fitted + margin AS band_high FROM grid
 """
 
+HEAT_MAPS = f"WITH leagues AS {TYPED_LEAGUES}, teams AS {TYPED_TEAMS} " + " UNION ALL ".join(
+    f"""SELECT '{dataset}' AS dataset, x_metric, y_metric, count(x) AS n, {PEARSON_R} AS r
+        FROM {paired(dataset, list(product(metrics, repeat=2)))} GROUP BY x_metric, y_metric"""
+    for dataset, metrics in {"leagues": LEAGUE_METRICS, "teams": TEAM_METRICS}.items()
+)
+
+PAIR_GRID_POINTS = f"WITH teams AS {TYPED_TEAMS} " + " UNION ALL ".join(
+    f"SELECT '{x}' AS x_metric, '{y}' AS y_metric, doc_id, pos, {x} AS x, {y} AS y FROM teams WHERE x + y IS NOT NULL"
+    for x, y in combinations(TEAM_METRICS, 2)
+)
+
 _GRID_BINS = each(TEAM_METRICS, lambda name: _bin(name, f"min({name}) OVER ()", f"max({name}) OVER ()", 50))
 
 PAIR_GRID_COUNTS = f"""

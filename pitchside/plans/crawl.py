@@ -19,7 +19,7 @@ from pitchside.functions.text import has_text, strip_text
 from pitchside.operators.joins import expand_seasons, join_large, skew_join
 from pitchside.operators.ordering import assign_ids
 from pitchside.operators.reshape import flatten, nest_children
-from pitchside.operators.screening import accepted, screen
+from pitchside.operators.screening import accepted, is_accepted, screen
 from pitchside.schemas import (
     FILE_ORDER,
     HEADER_FIELDS,
@@ -82,7 +82,7 @@ def export_details(team_docs: DataFrame, pages: DataFrame, out_dir: str, root: s
     headers = parsed.select(F.col("url").alias("team_url"), "fetched_at", "header.*")
     wanted = join_large(distinct_teams(team_docs).drop("saved_at"), headers, "team_url", "left")
     screened = screen(wanted.withColumn("team_name", strip_text("team_name")), {"no_page": F.col("fetched_at").isNull()})
-    screened = assign_ids(screened, [F.col("reason").isNotNull(), *FILE_ORDER], "place")
+    screened = assign_ids(screened, FILE_ORDER, "place", is_accepted())
     teams = accepted(screened)
 
     def linked_pages(url: Column, content: str) -> DataFrame:

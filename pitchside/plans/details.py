@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.entities.details import SAVE_ORDER, current_teams, detail_entries, latest_saves, read_current_teams
+from pitchside.entities.details import SAVE_ORDER, current_teams, detail_entries, header_facts, latest_saves, read_current_teams
 from pitchside.functions.arrays import count_present, list_length, sum_present
 from pitchside.operators.joins import upsert
 from pitchside.operators.reshape import flatten, nest_children
@@ -30,6 +30,11 @@ def team_stats_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("has_stats", F.col("players_with_age") > 0)
 
 
+def type_team_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table position, national players and transfer balance of each current team, which no warehouse table holds."""
+    return read_current_teams(spark, data_dir, *HEADER_FIELDS).select(*TEAM_IDENTITY, *header_facts())
+
+
 def export_team_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current teams as the keyed JSON document, and describe each league-season as read back from it."""
     path = f"{output_folder(spark, out_dir, 'export_team_details')}/detail_docs.jsonl"

@@ -1,6 +1,7 @@
 """The results of the jobs on team details, stated in DuckDB SQL."""
 
 from pitchside.entities.entities_sql import CURRENT_TEAMS, DETAIL_ENTRIES, HAS_IDENTITY, IDENTITY, SQUAD_VALUE
+from pitchside.functions.notations_sql import money, number
 
 _PLAYERS = "coalesce(len(players), 0)::INTEGER"
 _WITH_AGE = "coalesce(len([p FOR p IN players IF p.age IS NOT NULL]), 0)::INTEGER"
@@ -10,6 +11,13 @@ SELECT {IDENTITY}, {_PLAYERS} AS players, {_WITH_AGE} AS players_with_age, playe
 FROM {CURRENT_TEAMS}
 """
 
+TYPED_HEADERS = f"""
+SELECT {IDENTITY}, try_cast(trunc({number("table_position")}) AS INTEGER) AS table_position,
+       try_cast(trunc({number("national_players_num")}) AS INTEGER) AS national_players_num,
+       {money("current_transfer_record")} AS transfer_record
+FROM {CURRENT_TEAMS}
+"""
+
 EXPORTED_LEAGUE_SEASONS = f"""
 SELECT country_name, league_name, season, concat_ws('_', league_name, country_name, season) AS league_key,
        count(*) AS teams, sum({_PLAYERS})::BIGINT AS players, sum({_WITH_AGE})::BIGINT AS players_with_age,

@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.entities.details import header_facts
 from pitchside.entities.fetches import current_pages, is_ok
 from pitchside.entities.squads import page_figures, page_profiles
-from pitchside.functions.numbers import parse_money, to_int
 from pitchside.functions.text import strip_to_null
 from pitchside.functions.urls import SITE_ROOT, absolute_url
 from pitchside.sources import layouts
@@ -22,14 +22,9 @@ def _current(spark: SparkSession, data_dir: str, kind: str, layout: layouts.Layo
 
 def extract_team_headers(spark: SparkSession, data_dir: str, *, root: str = SITE_ROOT) -> DataFrame:
     """The header facts and the squad link of every current team page."""
-    return _current(spark, data_dir, "team", layouts.TEAM_HEADER).select(
-        "url",
-        strip_to_null("team.team_name").alias("team_name"),
-        to_int("team.table_position").alias("table_position"),
-        to_int("team.national_players_num").alias("national_players_num"),
-        parse_money("team.current_transfer_record").alias("transfer_record"),
-        absolute_url("team.squad_link", root).alias("squad_url"),
-    )
+    headers = _current(spark, data_dir, "team", layouts.TEAM_HEADER).select("url", "team.*")
+    name, squad_url = strip_to_null("team_name"), absolute_url("squad_link", root)
+    return headers.select("url", name.alias("team_name"), *header_facts(), squad_url.alias("squad_url"))
 
 
 def extract_squads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Delivered hand-over files: landing them in a folder, auditing them and reading them into rows."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +11,20 @@ from pitchside.entities.details import players_of
 from pitchside.entities.records import read_metrics
 from pitchside.functions.arrays import list_length
 from pitchside.functions.text import strip_to_null
-from pitchside.operators.reshape import flatten, normalize_names, spread
+from pitchside.operators.reshape import flatten, spread
 from pitchside.schemas import HEADER_FIELDS, LEAGUE_FIELDS, LEAGUE_SEASON, PLAYER_FIELDS, TEAM_FIELDS
+from pitchside.plans.warehouse import prepare_loads, refresh_warehouse
 from pitchside.sources import documents
 from pitchside.sources.documents import DETAIL_FEED, JSON_FEEDS, LEAGUE_FEED, TEAM_FEED, Feed
-from pitchside.sources.exports import with_table_spelling
-from pitchside.sources.tables import read_table
-from pitchside.workspace import materialize, output_folder
+from pitchside.sources.tables import as_saved_records, read_table
+from pitchside.workspace import materialize, output_folder, run_together
 
 
 def _deliveries(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "feed_files").filter(F.col("feed") == feed))
 
 
-def land_feed(spark: SparkSession, data_dir: str, out_dir: str, feed: str) -> str:
+def _land_feed(spark: SparkSession, data_dir: str, out_dir: str, feed: str) -> str:
     """Unpack the deliveries of one feed into files, and return their folder."""
     folder = f"{out_dir}/landing/{feed}"
     documents.land_files(_deliveries(spark, data_dir, feed), folder)
@@ -34,7 +34,7 @@ def land_feed(spark: SparkSession, data_dir: str, out_dir: str, feed: str) -> st
 def _landed_records(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed) -> DataFrame:
     """Land a JSON feed, set its malformed files aside and return the records of the sound ones."""
     out_dir = output_folder(spark, out_dir, f"read_{feed.name}")
-    files = documents.scan_landed_texts(spark, land_feed(spark, data_dir, out_dir, feed.name))
+    files = documents.scan_landed_texts(spark, _land_feed(spark, data_dir, out_dir, feed.name))
     malformed = F.col("state") == "malformed"
     checked = documents.check_documents(files, feed).withColumn("file_text", F.when(malformed, F.col("file_text")))
     checked = materialize(checked)
@@ -44,7 +44,7 @@ def _landed_records(spark: SparkSession, data_dir: str, out_dir: str | None, fee
 
 def read_country_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A row per record of every delivered country CSV file."""
-    folder = land_feed(spark, data_dir, output_folder(spark, out_dir, "read_countries"), "countries")
+    folder = _land_feed(spark, data_dir, output_folder(spark, out_dir, "read_countries"), "countries")
     rows = documents.scan_country_csv(spark, folder, landed=True)
     return rows.select("file_id", "country_id", strip_to_null("country_name").alias("country_name"))
 
@@ -63,9 +63,25 @@ def read_team_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def read_detail_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A row per player of every sound details file, with the fields of team and league-season."""
-    players = players_of(flatten(with_table_spelling(_landed_records(spark, data_dir, out_dir, DETAIL_FEED)), "teams"))
+    players = players_of(flatten(_landed_records(spark, data_dir, out_dir, DETAIL_FEED), "teams"))
     place = ["file_id", "league_key", "pos", "player_pos"]
-    return normalize_names(players).select(*place, *LEAGUE_SEASON, *HEADER_FIELDS, *PLAYER_FIELDS)
+    return players.select(*place, *LEAGUE_SEASON, *HEADER_FIELDS, *PLAYER_FIELDS)
+
+
+def load_delivered_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the warehouse from the sound deliveries, taken in the order of their ids, and account for their rows."""
+    out_dir = output_folder(spark, out_dir, "load_delivered_files")
+
+    def countries() -> DataFrame:
+        return documents.scan_country_csv(spark, _land_feed(spark, data_dir, out_dir, "countries"), landed=True)
+
+    def records(feed: Feed) -> DataFrame:
+        files = _deliveries(spark, data_dir, feed.name).withColumn("saved_at", F.lit(None).cast("timestamp"))
+        return as_saved_records(files, feed, "file_id")
+
+    readers = {"country_list": countries, **{feed.table: partial(records, feed) for feed in JSON_FEEDS}}
+    inputs = dict(zip(readers, run_together(spark, *readers.values())))
+    return refresh_warehouse(spark, out_dir, prepare_loads(inputs.get))
 
 
 def audit_documents(files: DataFrame, feed: Feed) -> DataFrame:

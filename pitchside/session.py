@@ -11,6 +11,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Every sort and hash table takes at least one page, and the default for a large heap is 64 MB.
         "spark.buffer.pageSize": "2m",
         # Recording the Python call site of every column expression takes a dozen calls into the JVM each time.

@@ -3,28 +3,30 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators.constraints import ColumnSpec, TableSpec
 from pitchside.sources.catalog import DEFAULT_SCHEMA
+from pitchside.workspace import run_together
 
 SETTING_PREFIX = "spark.pitchside.jdbc."
 
-_EMBEDDED_PREFIX = "jdbc:derby:"
+_DERBY_PREFIX = "jdbc:derby:"
 _SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION", "date": "DATE"}
 
 
 @dataclass(frozen=True)
 class Database:
-    """Where to publish. A database server needs ``user`` and ``password``; an embedded one does not."""
+    """Where to publish, with at most ``connections`` per table. Only an embedded database needs no login."""
 
     url: str | None
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     schema: str = DEFAULT_SCHEMA
-    connections: int = 16
+    connections: int = 8
     batch_rows: int = 10_000
 
     def __post_init__(self) -> None:
@@ -46,11 +48,15 @@ class Database:
         directory = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath()
         spark._jvm.java.io.File(directory).mkdirs()
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{directory}/derby.log")
-        return cls(f"{_EMBEDDED_PREFIX}{directory}/database;create=true")
+        return cls(f"{_DERBY_PREFIX}{directory}/database;create=true", connections=2)
+
+    @property
+    def is_derby(self) -> bool:
+        return (self.url or "").startswith(_DERBY_PREFIX)
 
     @property
     def is_embedded(self) -> bool:
-        return bool(self.url) and self.url.startswith(_EMBEDDED_PREFIX) and "://" not in self.url
+        return self.is_derby and "://" not in self.url
 
     @property
     def login(self) -> dict[str, str]:
@@ -64,9 +70,12 @@ class Database:
             sql_type = _SQL_TYPES[column.dtype.simpleString()]
         else:
             # Derby measures text in UTF-16 units, of which one character may take two.
-            sql_type = f"VARCHAR({column.length * (2 if self.url.startswith(_EMBEDDED_PREFIX) else 1)})"
+            sql_type = f"VARCHAR({column.length * (2 if self.is_derby else 1)})"
         return f"{column.name} {sql_type}{' NOT NULL' if column.required else ''}"
 
+    def rename_statement(self, table: str, new_name: str) -> str:
+        return f"RENAME TABLE {table} TO {new_name}" if self.is_derby else f"ALTER TABLE {table} RENAME TO {new_name}"
+
     def key_definitions(self, spec: TableSpec) -> list[str]:
         keys = [f"PRIMARY KEY ({spec.key})"]
         if spec.parent:
@@ -88,6 +97,12 @@ class _Transaction:
         with closing(self._connection.createStatement()) as statement:
             statement.execute(sql)
 
+    def count(self, table: str) -> int:
+        with closing(self._connection.createStatement()) as statement:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
     def ensure_schema(self, schema: str) -> None:
         with closing(self._metadata.getSchemas(None, self._stored(schema))) as found:
             present = found.next()
@@ -120,8 +135,9 @@ def transaction(spark: SparkSession, database: Database) -> Iterator[_Transactio
 def publish(spark: SparkSession, database: Database, specs: Sequence[TableSpec], tables: Mapping[str, DataFrame]) -> None:
     """Recreate the tables of ``specs``, given parents first, with their rows and constraints.
 
-    Executors write to staging tables without keys, because a task that is retried after its commit writes
-    its rows twice. One transaction then swaps in the distinct rows, so readers see the old tables or the new.
+    Executors write to staging tables without keys, because a task that is retried after its commit writes its
+    rows twice. One transaction then drops any such copies and swaps the tables in, so readers see either all
+    the old tables or all the new.
     """
     staging = {spec.name: f"{database.table(spec)}_staging" for spec in specs}
     columns = {spec.name: ", ".join(map(database.column_definition, spec.columns)) for spec in specs}
@@ -131,20 +147,26 @@ def publish(spark: SparkSession, database: Database, specs: Sequence[TableSpec],
             sql.drop_if_present(staging[spec.name])
             sql.execute(f"CREATE TABLE {staging[spec.name]} ({columns[spec.name]})")
 
-    for spec in specs:
-        writer = tables[spec.name].to(spec.schema).write
-        writer = writer.options(batchsize=database.batch_rows, numPartitions=database.connections)
+    def stage(spec: TableSpec) -> int:
+        rows = tables[spec.name].to(spec.schema)
+        writer = rows.write.options(batchsize=database.batch_rows, numPartitions=database.connections)
         writer.jdbc(database.url, staging[spec.name], "append", database.login)
+        return rows.select(spec.key).distinct().count()
 
+    expected_rows = run_together(spark, *[partial(stage, spec) for spec in specs])
     with transaction(spark, database) as sql:
         for spec in reversed(specs):
             sql.drop_if_present(database.table(spec))
-        for spec in specs:
-            sql.execute(f"CREATE TABLE {database.table(spec)} ({columns[spec.name]})")
-            sql.execute(f"INSERT INTO {database.table(spec)} SELECT DISTINCT * FROM {staging[spec.name]}")
+        for spec, expected in zip(specs, expected_rows):
+            table, staged = database.table(spec), staging[spec.name]
+            if sql.count(staged) == expected:
+                sql.execute(database.rename_statement(staged, spec.name))
+            else:
+                sql.execute(f"CREATE TABLE {table} ({columns[spec.name]})")
+                sql.execute(f"INSERT INTO {table} SELECT DISTINCT * FROM {staged}")
+                sql.execute(f"DROP TABLE {staged}")
             for key in database.key_definitions(spec):
-                sql.execute(f"ALTER TABLE {database.table(spec)} ADD {key}")
-            sql.execute(f"DROP TABLE {staging[spec.name]}")
+                sql.execute(f"ALTER TABLE {table} ADD {key}")
 
 
 def read_published(spark: SparkSession, database: Database, spec: TableSpec) -> DataFrame:

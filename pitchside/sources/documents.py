@@ -13,7 +13,7 @@ from pitchside.operators.reshape import evaluate_once, explode_with_position
 from pitchside.sources.storage import exists
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
-_CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "encoding": "UTF-8"}
+_CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "true"}
 
 
 @dataclass(frozen=True)
@@ -21,14 +21,15 @@ class Feed:
     """A kind of JSON hand-over: an array of records or, if ``keyed``, an object whose values are the records."""
 
     name: str
+    table: str
     record: T.StructType
     entries: str
     keyed: bool = False
 
 
-LEAGUE_FEED = Feed("leagues", schemas.LEAGUE_RECORD, "leagues")
-TEAM_FEED = Feed("teams", schemas.TEAM_RECORD, "teams")
-DETAIL_FEED = Feed("details", schemas.DETAIL_RECORD, "teams", keyed=True)
+LEAGUE_FEED = Feed("leagues", "league_docs", schemas.LEAGUE_RECORD, "leagues")
+TEAM_FEED = Feed("teams", "team_docs", schemas.TEAM_RECORD, "teams")
+DETAIL_FEED = Feed("details", "detail_docs", schemas.DETAIL_RECORD, "teams", keyed=True)
 JSON_FEEDS = (LEAGUE_FEED, TEAM_FEED, DETAIL_FEED)
 
 

@@ -20,19 +20,24 @@ from pitchside.sources.exports import read_json_export, with_table_spelling
 from pitchside.sources.storage import exists, matching_paths
 
 _FORMS = ("parquet", "jsonl", "json", "csv")
-_FEEDS = {"league_docs": documents.LEAGUE_FEED, "team_docs": documents.TEAM_FEED, "detail_docs": documents.DETAIL_FEED}
+_FEEDS = {feed.table: feed for feed in documents.JSON_FEEDS}
+
+
+def as_saved_records(files: DataFrame, feed: documents.Feed, file_order: str) -> DataFrame:
+    """The records of whole JSON documents as a table of records, numbered by ``file_order`` and their place."""
+    found = documents.document_records(documents.check_documents(files, feed), feed)
+    numbered = assign_ids(found, [file_order, "record_pos"], "doc_id").select(*schemas.saved(feed.record).names)
+    return with_table_spelling(numbered) if feed.keyed else numbered
 
 
 def read_json_documents(spark: SparkSession, path: str, feed: documents.Feed) -> DataFrame:
-    """The records of whole JSON documents, numbered by file name and place, and dated by their file."""
+    """The records of the JSON files at ``path``, ordered by file name and dated by their file."""
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("saved_at"),
         F.col("value").alias("file_text"),
     )
-    found = documents.document_records(documents.check_documents(files, feed), feed)
-    numbered = assign_ids(found, ["file_path", "record_pos"], "doc_id").select(*schemas.saved(feed.record).names)
-    return with_table_spelling(numbered) if feed.keyed else numbered
+    return as_saved_records(files, feed, "file_path")
 
 
 def _locate(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -1,6 +1,6 @@
 """Jobs that follow a running crawl.
 
 Each reads its table as a stream of files, catches up with what has arrived and returns its result as
-stored. Run it again with the same ``out_dir`` to go on from there. No job sets a watermark, since a row
-may arrive any time late and must still count. Results do not depend on batches, order or restarts.
+stored. Run it again with the same ``out_dir`` to go on from there. Results do not depend on batches, order
+of arrival or restarts: a row counts however late it comes, unless a job is given a ``lateness``.
 """

@@ -1,0 +1,26 @@
+"""Taking each row of a stream once, however often it is delivered."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_deliveries(stream: DataFrame, key: Sequence[str], lateness: str | None = None) -> DataFrame:
+    """The rows of ``stream`` once each, where rows that agree in ``key`` are copies.
+
+    A streaming ``dropDuplicates`` sends all copies of a row to one task, so each task drops its own first.
+    Keys are remembered for good unless ``lateness``, such as ``"3 days"``, says how far behind the newest
+    ``fetched_at`` a row can be. Spark then forgets older keys, here and in later steps, and drops later rows.
+    """
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table({**{name: batch.column(name) for name in key}, "_place": np.arange(len(batch))})
+            firsts = places.group_by(list(key), use_threads=False).aggregate([("_place", "min")])["_place_min"]
+            yield batch.take(firsts.combine_chunks())
+
+    thinned = stream.mapInArrow(without_local_copies, stream.schema)
+    timed = thinned if lateness is None else thinned.withWatermark("fetched_at", lateness)
+    return timed.dropDuplicates([*key, "fetched_at"])

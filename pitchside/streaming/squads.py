@@ -7,6 +7,7 @@ from pitchside.entities.records import strip_names
 from pitchside.entities.squads import current_squads, full_names, unpack_stats
 from pitchside.functions.numbers import parse_player_value
 from pitchside.sources.tables import stream_table
+from pitchside.streaming.deliveries import first_deliveries
 from pitchside.streaming.sinks import AppendedTable, MergedTable, catch_up
 from pitchside.workspace import output_folder
 
@@ -41,18 +42,18 @@ def _last_of_each_name(names: Column) -> Column:
 
 
 def stream_squad_stats_join(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, lateness: str | None = None
 ) -> DataFrame:
     """Append each squad row to a table once the stats page of its visit has named its player."""
     key = ["visit_id", "player_name"]
-    players = _arriving_players(spark, data_dir, files_per_batch).drop("player_position").filter(F.col("player_name") != "")
-    pages = stream_table(spark, data_dir, "stats_lists", files_per_batch).drop("team_url").dropDuplicates(["visit_id"])
+    named = _arriving_players(spark, data_dir, files_per_batch).drop("player_position").filter(F.col("player_name") != "")
+    players = first_deliveries(named, ["visit_id", "row_pos"], lateness)
+    pages = first_deliveries(stream_table(spark, data_dir, "stats_lists", files_per_batch).drop("team_url"), ["visit_id"], lateness)
     figures = unpack_stats(pages.withColumn("name_texts", full_names()), _last_of_each_name(F.col("name_texts")))
     figures = figures.select(*key, F.col("fetched_at").alias("stats_at"), *PAIRED_FIGURES)
 
-    latest = F.col("fetched_at") + F.make_dt_interval(mins=F.lit(PAIRING_MINUTES))
-    paired = players.dropDuplicates(["visit_id", "row_pos"]).join(figures, key)
-    matches = paired.filter(F.col("stats_at").between(F.col("fetched_at"), latest))
+    in_time = f"stats_at >= fetched_at AND stats_at <= fetched_at + INTERVAL {PAIRING_MINUTES} MINUTES"
+    matches = players.join(figures, key).filter(in_time)
     rows = matches.select("visit_id", "row_pos", "team_url", "player_name", "market_value", *PAIRED_FIGURES)
     table = AppendedTable(rows, f"{output_folder(spark, out_dir, 'stream_squad_stats_join')}/matches")
     catch_up(table)

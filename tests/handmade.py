@@ -294,6 +294,10 @@ def _feed_files(leagues, teams, details) -> list[dict]:
             '\N{ZERO WIDTH NO-BREAK SPACE}country_id,country_name\r\n1,"A, b"\r\n\r\n x ,"""B"""\r\n2.0,"\n C \r\n"\r\n,\r\n',
             "country_id,country_name\n\n 7 ,a\\b\n7,\n99999999999999999999,Big\n+8,Last",
             "country_id,country_name",
+            "\N{ZERO WIDTH NO-BREAK SPACE}\r\n\r\ncountry_id,country_name\r\n3,Open end",
+            'country_id,country_name\n4,"Mixed"\r\n\r\n5,Ends\n#6,Hash\n7\n8,More,fields\n"",""\n9,"Cut, off',
+            'country_id,country_name\r\n4,Mixed\n\n5,"Ends"\n6,In "side"\r\n',
+            " \n\t\n\xa0\n",
             *damaged[:2],
             "\n",
         ],

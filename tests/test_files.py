@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,8 +13,9 @@ from pitchside import cli, workspace
 from pitchside.entities.details import current_teams, detail_entries, latest_saves
 from pitchside.jobs import JOBS
 from pitchside.operators.reshape import flatten
-from pitchside.plans import cleaning, details, feeds, feeds_sql, squads
+from pitchside.plans import cleaning, details, feeds, feeds_sql, squads, warehouse_sql
 from pitchside.schemas import HEADER_FIELDS, LEAGUE_SEASON, TEAM_FIELDS
+from pitchside.sources.documents import JSON_FEEDS
 from pitchside.sources.tables import read_table
 from tests import handmade, plain
 from tests.compare import assert_same_rows, json_lines, read_rows, rows_of, run_sql
@@ -22,12 +24,25 @@ from tests.compare import assert_same_rows, json_lines, read_rows, rows_of, run_
 def test_country_files(spark, any_data):
     expected = []
     for file in read_rows(any_data, "feed_files"):
-        if file["feed"] == "countries":
-            records = [record for record in csv.reader(io.StringIO(file["file_text"] or "", newline="")) if record]
-            expected += [(file["file_id"], plain.whole(number), name.strip() or None) for number, name in records[1:]]
+        if file["feed"] == "countries" and plain.strip(file["file_text"]):
+            lines = io.StringIO(file["file_text"].removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"), newline="")
+            records = [[*record, ""] for record in csv.reader(lines) if record]
+            expected += [(file["file_id"], plain.whole(number), name.strip() or None) for number, name, *_ in records[1:]]
     assert_same_rows(feeds.read_country_files(spark, any_data), expected)
 
 
+def test_deliveries_load_like_the_tables_of_their_records(spark, odd_data, tmp_path):
+    def records(feed):
+        statement = f"SELECT file_text FROM ({feeds_sql.FILE_STATES}) JOIN feed_files USING (file_id, feed)"
+        for (text,) in rows_of(run_sql(f"{statement} WHERE feed = '{feed.name}' AND state = 'ok' ORDER BY file_id", odd_data)):
+            document = json.loads(text, object_hook=lambda fields: {name.lower(): value for name, value in fields.items()})
+            yield from document.values() if feed.keyed else document
+
+    tables = {feed.table: [{"doc_id": n, **(record or {})} for n, record in enumerate(records(feed))] for feed in JSON_FEEDS}
+    as_tables = handmade.write_tables(tmp_path, country_list=feeds.read_country_files(spark, odd_data).toArrow().to_pylist(), **tables)
+    assert_same_rows(feeds.load_delivered_files(spark, odd_data), rows_of(run_sql(warehouse_sql.LOAD_ACCOUNTS, as_tables)))
+
+
 def test_malformed_files_are_set_aside(spark, odd_data, out_dir):
     feeds.read_team_files(spark, odd_data, out_dir)
     statement = f"SELECT file_id, file_text FROM ({feeds_sql.FILE_STATES}) JOIN feed_files USING (file_id, feed)"

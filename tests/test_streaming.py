@@ -77,6 +77,13 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, odd_data,
     assert_same_rows(job(spark, data_dir, out_dir), expected(odd_data))
 
 
+@pytest.mark.parametrize("job", [fetches.stream_team_counter, fetches.stream_crawl_health, squads.stream_squad_stats_join])
+def test_a_lateness_that_holds_changes_nothing(spark, odd_data, tmp_path, job):
+    tables, expected = STREAMS[job]
+    data_dir = deliver(odd_data, tmp_path / "in", tables, range(4))
+    assert_same_rows(job(spark, data_dir, files_per_batch=2, lateness="1 day"), expected(odd_data))
+
+
 def test_every_league_entry_is_counted_or_set_aside(spark, odd_data, out_dir):
     counted = records.stream_league_intake(spark, odd_data, out_dir).agg(F.sum("times_seen")).first()[0]
     invalid = spark.read.parquet(f"{out_dir}/invalid_leagues/rows").dropna(subset=["reason"]).count()

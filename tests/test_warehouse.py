@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from pitchside.operators.constraints import ConstraintError
 from pitchside.plans import warehouse, warehouse_sql
 from pitchside.sources.catalog import Warehouse
 from pitchside.sources.database import Database, publish, read_published, transaction
+from pitchside.sources.tables import read_table
 from tests import handmade
 from tests.compare import assert_same_rows, assert_same_table, rows_of, run_sql
 
@@ -26,7 +28,7 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def loads(spark, odd_data):
-    return warehouse.prepare_loads(spark, odd_data)
+    return warehouse.prepare_loads(partial(read_table, spark, odd_data))
 
 
 def test_a_rerun_replaces_tables_and_rejected_rows(spark, small_data, odd_data, out_dir):
@@ -65,6 +67,29 @@ def test_one_violation_stops_all_writes(spark, loads, out_dir, column, value, me
     assert not Path(out_dir).exists()
 
 
+def test_the_dry_run_gives_each_rejected_row_its_first_reason(spark, tmp_path):
+    good = {"league_name": "North", "league_url": "u", "club_num": "2", "player_num": "3", "total_value": "€1m"}
+    faults = [{"league_name": "N" * 31, "club_num": "-"}, {"league_name": " "}, {"club_num": "3000000000"}, {}, {}, {}]
+    league_docs = [
+        {"doc_id": 1, "country_name": "Nowhere", "leagues": [good]},
+        {"doc_id": 2, "country_name": "Aland", "leagues": [good | fault for fault in faults]},
+    ]
+    data_dir = handmade.write_tables(
+        tmp_path,
+        country_list=[{"country_id": 1, "country_name": "Aland"}, {"country_name": "Nowhere"}],
+        league_docs=league_docs,
+        team_docs=handmade.team_docs_of([(1, 2, 3, 4, 5), (1, "nan", 3, 4, 5)]),
+        detail_docs=[],
+    )
+    expected = [
+        ("countries", "not_null:country_id", 1),
+        *[("leagues", reason, 1) for reason in ("orphan:country_id", "too_long:league_name", "blank:league_name", "not_null:club_num")],
+        ("leagues", "duplicate_url", 2),
+        ("teams", "not_null:avg_age", 1),
+    ]
+    assert_same_rows(warehouse.load_rejections(spark, data_dir), expected)
+
+
 def test_an_append_leaves_stored_files_alone(spark, odd_data, loads, out_dir):
     stored_rows = warehouse.append_new_season(spark, odd_data, out_dir).count()
     tables = Warehouse(spark, f"{out_dir}/warehouse")
