@@ -32,7 +32,9 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable[...,
             command.add_argument("--out", dest="out_dir", required=True, help="folder for what the job writes")
         elif parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTIONS:
             flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_OPTIONS[parameter.annotation])
+            command.add_argument(
+                flag, default=parameter.default, help="default: %(default)s", **_OPTIONS[parameter.annotation]
+            )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -79,7 +79,8 @@ def _if_listed(place: int, figure: str) -> str:
 _COUNTERS = ", ".join(f"{_if_listed(at, count(_cell(at)))} AS {name}" for at, name in enumerate(COUNTERS, 3))
 STATS_PLAYERS = f"""(
     WITH pages AS (
-        SELECT *, [{strip("t")} FOR t IN name_texts IF {filled("t")}] AS names FROM (SELECT DISTINCT * FROM stats_lists)),
+        SELECT *, [{strip("t")} FOR t IN name_texts IF {filled("t")}] AS names
+        FROM (SELECT DISTINCT * FROM stats_lists)),
     places AS (SELECT *, unnest(range((len(names) + 1) // 2))::INTEGER AS player_pos FROM pages)
     SELECT visit_id, player_pos, team_url, names[2 * player_pos + 1] AS player_name, {whole(_cell(1))} AS age,
            {_COUNTERS}, {_if_listed(12, f"coalesce({number(_cell(12))}, 0)")} AS ppg,

@@ -55,7 +55,11 @@ def profile_columns() -> dict[str, Column]:
 
 
 def _figure_columns(minutes_text: Column) -> dict[str, Column]:
-    readers = {"age": numbers.to_whole_number, **dict.fromkeys(COUNTERS, numbers.int_or_zero), "ppg": numbers.float_or_zero}
+    readers = {
+        "age": numbers.to_whole_number,
+        **dict.fromkeys(COUNTERS, numbers.int_or_zero),
+        "ppg": numbers.float_or_zero,
+    }
     figures = {name: readers[name](F.get("cell_texts", cell)) for name, cell in FIGURE_CELLS.items()}
     return figures | {"minutes_played": numbers.parse_minutes(minutes_text)}
 
@@ -86,7 +90,9 @@ def unpack_stats(lists: DataFrame, names: Column | None = None) -> DataFrame:
     """A row of season figures per player, from a page's flat lists. Where a list ends early the figure is null."""
     kept = [name for name in lists.columns if name not in ("name_texts", "cell_texts", "minute_texts")]
     pages = lists.select(*kept, (full_names() if names is None else names).alias("names"), "cell_texts", "minute_texts")
-    rows = zip_by_position(pages, "names", "player_name", "player_pos", {"cell_texts": CELLS_PER_PLAYER, "minute_texts": 1})
+    rows = zip_by_position(
+        pages, "names", "player_name", "player_pos", {"cell_texts": CELLS_PER_PLAYER, "minute_texts": 1}
+    )
     figures = _figure_columns(F.get("minute_texts", 0))
     figures |= {name: F.when(F.array_size("cell_texts") > cell, figures[name]) for name, cell in FIGURE_CELLS.items()}
     return rows.select(*kept, "player_pos", "player_name", *_named(figures))

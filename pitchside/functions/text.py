@@ -32,7 +32,7 @@ def strip_text(text: ColumnOrName) -> Column:
 
 
 def read_notation(text: ColumnOrName, pattern: str, convert: Callable[[Column], Column]) -> Column:
-    """``convert`` of the stripped text if all of it fits ``pattern``, else null. Only padded cells pay for stripping."""
+    """``convert`` of the stripped text if it fits ``pattern``, else null. Only padded cells pay for stripping."""
     text, whole = as_column(text), rf"\A(?:{pattern})\z"
     bare = F.btrim(text, F.lit(WHITE_SPACE))
     return F.when(text.rlike(whole), convert(text)).when(bare.rlike(whole), convert(bare))

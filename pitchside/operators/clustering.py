@@ -183,7 +183,9 @@ def elbow_of(inertia: dict[int, float]) -> int:
     return max(sorted(inertia), key=lambda k: inertia[first] + slope * (k - first) - inertia[k])
 
 
-def refine_clusters(scored: DataFrame, cols: Sequence[str], start: str, k: int, max_passes: int = MAX_PASSES) -> DataFrame:
+def refine_clusters(
+    scored: DataFrame, cols: Sequence[str], start: str, k: int, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Lloyd's algorithm from the labels in ``start`` until no row moves; adds ``cluster`` and ``distance``."""
     centers, previous = np.full((k, len(cols)), np.nan), None
     for label, *mean in scored.groupBy(start).avg(*cols).collect():

@@ -20,7 +20,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def distribution(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A row per group and distinct value: its ``count``, the count ``before`` it, and the group's ``total`` and ``sum``.
+    """Per group and distinct value: its ``count``, the count ``before`` it, and the group's ``total`` and ``sum``.
 
     A null value counts for nothing, but keeps its group in the result.
     """
@@ -146,7 +146,9 @@ def box_stats(values: DataFrame, by: Sequence[str], reach: float = 1.5) -> DataF
     )
 
 
-def iqr_outliers(df: DataFrame, cols: Sequence[str], quartiles: DataFrame | None = None, reach: float = 1.5) -> DataFrame:
+def iqr_outliers(
+    df: DataFrame, cols: Sequence[str], quartiles: DataFrame | None = None, reach: float = 1.5
+) -> DataFrame:
     """Whole rows, once per ``metric`` whose ``value`` lies strictly outside that column's fences.
 
     Pass the result of ``describe`` as ``quartiles`` if it is at hand. The fences, one row per

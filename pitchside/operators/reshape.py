@@ -62,7 +62,9 @@ def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     through a generator.
     """
     computed = F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))
-    return df.withColumn("_once", F.explode(computed)).withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")
+    return df.withColumn("_once", F.explode(computed)).withColumns(
+        {name: F.col("_once")[name] for name in columns}
+    ).drop("_once")
 
 
 def melt(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (), keep_nulls: bool = False) -> DataFrame:
@@ -83,6 +85,6 @@ def constant_rows(spark: SparkSession, **columns: Sequence) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Use every core for costly per-row work on a scan that has fewer splits than that. Large scans stay as they are."""
+    """Use every core for costly per-row work on a scan of few splits. Large scans stay as they are."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df if df.isStreaming or df.rdd.getNumPartitions() >= cores else df.repartition(cores)

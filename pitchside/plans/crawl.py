@@ -39,7 +39,9 @@ CRAWL_SEASONS = range(STATED_SEASON, STATED_SEASON + 1)
 def export_leagues(countries: DataFrame, pages: DataFrame, out_dir: str, root: str = urls.SITE_ROOT) -> DataFrame:
     """Write a record per fetch of a listed country's page, with the leagues that it adds. Returns those leagues."""
     named = strip_names(countries).filter(F.col("country_id").isNotNull() & (F.col("country_name") != ""))
-    requests = named.groupBy(urls.country_url("country_id", root).alias("url")).agg(F.min("country_name").alias("country_name"))
+    requests = named.groupBy(
+        urls.country_url("country_id", root).alias("url")
+    ).agg(F.min("country_name").alias("country_name"))
     candidates = pages.filter(F.col("url").startswith(root + urls.COUNTRY_PATH))
     docs = answered_requests(requests, candidates, leagues=layouts.LEAGUE_LIST)
     entries = league_entries(docs).withColumn("league_url", urls.absolute_url("league_url", root))
@@ -54,12 +56,16 @@ def export_leagues(countries: DataFrame, pages: DataFrame, out_dir: str, root: s
 
 
 def export_teams(
-    league_docs: DataFrame, pages: DataFrame, out_dir: str, seasons: Sequence[int] = CRAWL_SEASONS, root: str = urls.SITE_ROOT
+    league_docs: DataFrame, pages: DataFrame, out_dir: str, seasons: Sequence[
+        int
+    ] = CRAWL_SEASONS, root: str = urls.SITE_ROOT
 ) -> DataFrame:
     """Write a record per fetch of a known league's page that adds teams. Returns those teams."""
     listed = league_entries(league_docs, ["league_name", "league_url"])
     leagues = strip_names(distinct_leagues(listed.filter(has_text("country_name") & has_text("league_name"))))
-    requests = expand_seasons(leagues, seasons).select(urls.season_url("league_url", "season").alias("url"), *LEAGUE_SEASON)
+    requests = expand_seasons(leagues, seasons).select(
+        urls.season_url("league_url", "season").alias("url"), *LEAGUE_SEASON
+    )
     docs = answered_requests(requests, pages.filter(F.col("url").contains(urls.SEASON_QUERY)), teams=layouts.TEAM_LIST)
     entries = team_entries(docs).withColumn("team_url", urls.absolute_url("team_url", root))
     screened = materialize(clean_teams(entries, require_url=True))
@@ -78,10 +84,14 @@ def export_details(team_docs: DataFrame, pages: DataFrame, out_dir: str, root: s
     A page's role follows from the URL that leads to it, which is known only after a join. So each page is
     parsed once for all three roles, and the joins move what was found instead of HTML.
     """
-    parsed = materialize(current_pages(pages, header=layouts.TEAM_HEADER, squad=layouts.SQUAD_LIST, stats=layouts.STATS_LIST))
+    parsed = materialize(
+        current_pages(pages, header=layouts.TEAM_HEADER, squad=layouts.SQUAD_LIST, stats=layouts.STATS_LIST)
+    )
     headers = parsed.select(F.col("url").alias("team_url"), "fetched_at", "header.*")
     wanted = join_large(distinct_teams(team_docs).drop("saved_at"), headers, "team_url", "left")
-    screened = screen(wanted.withColumn("team_name", strip_text("team_name")), {"no_page": F.col("fetched_at").isNull()})
+    screened = screen(
+        wanted.withColumn("team_name", strip_text("team_name")), {"no_page": F.col("fetched_at").isNull()}
+    )
     screened = assign_ids(screened, FILE_ORDER, "place", is_accepted())
     teams = accepted(screened)
 
@@ -106,7 +116,9 @@ def export_details(team_docs: DataFrame, pages: DataFrame, out_dir: str, root: s
     return records
 
 
-def crawl_leagues(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, root: str = urls.SITE_ROOT) -> DataFrame:
+def crawl_leagues(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, root: str = urls.SITE_ROOT
+) -> DataFrame:
     """Turn the stored pages of the listed countries into valid leagues, each URL once."""
     countries, pages = (read_table(spark, data_dir, name) for name in ("country_list", "site_pages"))
     return export_leagues(countries, pages, output_folder(spark, out_dir, "crawl_leagues"), root)
@@ -128,7 +140,12 @@ def crawl_teams(
 
 
 def crawl_team_details(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, teams: str | None = None, root: str = urls.SITE_ROOT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    teams: str | None = None,
+    root: str = urls.SITE_ROOT,
 ) -> DataFrame:
     """Combine each team's header, squad and stats pages: a row per player, or one for a team without any."""
     team_docs = read_table(spark, data_dir, "team_docs", teams, missing_ok=True)

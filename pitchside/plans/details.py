@@ -5,7 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.entities.details import SAVE_ORDER, current_teams, detail_entries, header_facts, latest_saves, read_current_teams
+from pitchside.entities.details import (
+    SAVE_ORDER,
+    current_teams,
+    detail_entries,
+    header_facts,
+    latest_saves,
+    read_current_teams,
+)
 from pitchside.functions.arrays import count_present, list_length, sum_present
 from pitchside.operators.joins import upsert
 from pitchside.operators.reshape import flatten, nest_children
@@ -26,7 +33,9 @@ def _squad_value() -> Column:
 def team_stats_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which current teams have season figures, and which still need their squad or stats page."""
     teams = read_current_teams(spark, data_dir, "age")
-    counted = teams.select(*TEAM_IDENTITY, list_length("players").alias("players"), count_present("players.age").alias("players_with_age"))
+    counted = teams.select(
+        *TEAM_IDENTITY, list_length("players").alias("players"), count_present("players.age").alias("players_with_age")
+    )
     return counted.withColumn("has_stats", F.col("players_with_age") > 0)
 
 
@@ -40,7 +49,9 @@ def export_team_details(spark: SparkSession, data_dir: str, out_dir: str | None
     path = f"{output_folder(spark, out_dir, 'export_team_details')}/detail_docs.jsonl"
     teams = current_teams(read_table(spark, data_dir, "detail_docs"))
     as_saved = teams.withColumns({"team_name": F.col("saved_name"), "players": F.coalesce("players", F.array())})
-    records = nest_children(as_saved, ["doc_id", "saved_at", *LEAGUE_SEASON], "pos", "teams", [*HEADER_FIELDS, "players"])
+    records = nest_children(
+        as_saved, ["doc_id", "saved_at", *LEAGUE_SEASON], "pos", "teams", [*HEADER_FIELDS, "players"]
+    )
     write_keyed_details(materialize(records), path)
 
     read_back = flatten(read_json_export(spark, path, DETAIL_FEED), "teams")
@@ -63,7 +74,9 @@ def merge_team_details(updates: DataFrame, table: str) -> DataFrame:
     """
     spark = updates.sparkSession
     versions = committed_versions(spark, table)
-    stored = spark.read.schema(updates.schema).parquet(version_folder(table, versions[-1])) if versions else updates.limit(0)
+    stored = spark.read.schema(updates.schema).parquet(
+        version_folder(table, versions[-1])
+    ) if versions else updates.limit(0)
     return write_table(upsert(stored, updates, TEAM_IDENTITY, SAVE_ORDER), _next_version(spark, table))
 
 

@@ -29,7 +29,8 @@ MERGED_TEAMS = f"""
 WITH saves AS (
     SELECT *, saved_at >= TIMESTAMPTZ '2024-03-15 00:00:00+00' AS is_update FROM {DETAIL_ENTRIES} WHERE {HAS_IDENTITY})
 SELECT {IDENTITY},
-       CASE WHEN NOT is_update THEN 'kept' WHEN bool_and(is_update) OVER team THEN 'inserted' ELSE 'replaced' END AS action,
+       CASE WHEN NOT is_update THEN 'kept' WHEN bool_and(is_update) OVER team THEN 'inserted'
+            ELSE 'replaced' END AS action,
        doc_id, saved_at, table_position, {_PLAYERS} AS players, coalesce({SQUAD_VALUE}, 0) AS market_value
 FROM saves WINDOW team AS (PARTITION BY {IDENTITY})
 QUALIFY row_number() OVER (PARTITION BY {IDENTITY} ORDER BY saved_at DESC, doc_id DESC, pos DESC) = 1

@@ -44,6 +44,8 @@ def extraction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_pages(pages.select("fetch_id", "url", kind, "html"), **layouts.LINKS_PER_ROW)
     rows = reduce(F.coalesce, [F.when(kind == name, F.col(name)) for name in layouts.LINKS_PER_ROW])
     links = F.aggregate(rows, F.lit(0), lambda total, in_row: total + in_row)
-    counts = materialize(parsed.select("fetch_id", "url", kind, F.size(rows).alias("list_rows"), links.alias("links")).distinct())
+    counts = materialize(
+        parsed.select("fetch_id", "url", kind, F.size(rows).alias("list_rows"), links.alias("links")).distinct()
+    )
     one_row_per_kind = counts.groupBy(kind).agg(F.sum("list_rows").alias("kind_rows"))
     return counts.join(F.broadcast(one_row_per_kind), "kind").select(*counts.columns, "kind_rows")

@@ -89,7 +89,9 @@ def audit_documents(files: DataFrame, feed: Feed) -> DataFrame:
     texts = F.map_values("record_texts") if feed.keyed else F.col("record_texts")
     entry_list = schemas.record(**{feed.entries: T.ArrayType(schemas.TEXT)})
     entries = F.aggregate(
-        texts, F.lit(0).cast("bigint"), lambda total, text: total + list_length(F.from_json(text, entry_list)[feed.entries])
+        texts, F.lit(0).cast("bigint"), lambda total, text: total + list_length(
+            F.from_json(text, entry_list)[feed.entries]
+        )
     )
     counts = {"records": F.array_size(texts).cast("bigint"), "entries": entries}
     return documents.check_documents(files, feed).withColumns(counts).drop("file_text", "record_texts")

@@ -38,7 +38,9 @@ def _records(feed: str, shape: dict) -> str:
 
 _LEAGUES = _records("leagues", {"country_name": "string", "leagues": [dict.fromkeys(LEAGUE_FIELDS, "string")]})
 _TEAMS = _records("teams", _LEAGUE_SEASON | {"teams": [dict.fromkeys(TEAM_FIELDS, "string")]})
-_DETAILS = _records("details", _LEAGUE_SEASON | {"teams": [dict.fromkeys(HEADER_FIELDS, "string") | {"players": [_PLAYER]}]})
+_DETAILS = _records(
+    "details", _LEAGUE_SEASON | {"teams": [dict.fromkeys(HEADER_FIELDS, "string") | {"players": [_PLAYER]}]}
+)
 
 FILE_STATES = f"""
 SELECT file_id, feed, state, len(record_texts) AS records,

@@ -31,7 +31,9 @@ def screen_fetches(spark: SparkSession, data_dir: str, *, host: str = urls.SITE_
     return located.select("fetch_id", "url", "host", "status", verdict.alias("verdict"))
 
 
-def season_backfill_requests(spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = BACKFILL_SEASONS) -> DataFrame:
+def season_backfill_requests(
+    spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = BACKFILL_SEASONS
+) -> DataFrame:
     """The page of every known league in every one of ``seasons``, and how often it has been tried."""
     entries = league_entries(read_table(spark, data_dir, "league_docs"), ["league_url"])
     leagues = entries.filter(has_text("league_url")).select("league_url").distinct()
@@ -45,7 +47,12 @@ def _requests(source: DataFrame, **url_of_kind: Column) -> DataFrame:
 
 
 def crawl_frontier(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, season: int = STATED_SEASON, root: str = urls.SITE_ROOT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    season: int = STATED_SEASON,
+    root: str = urls.SITE_ROOT,
 ) -> DataFrame:
     """Every wanted URL that has no good page yet, to restart a stopped crawl from. Written by kind."""
     pages = read_table(spark, data_dir, "site_pages")
@@ -55,10 +62,15 @@ def crawl_frontier(
 
     # Only a page that has a tab bar can link to a squad, so no other is parsed.
     tabbed = pages.withColumn("html", F.when(F.col("html").contains(layouts.TAB_BAR), F.col("html")))
-    headers = current_pages(tabbed, header=layouts.TEAM_HEADER).select(F.col("url").alias("page"), "fetched_at", "header.squad_link")
+    headers = current_pages(tabbed, header=layouts.TEAM_HEADER).select(
+        F.col("url").alias("page"), "fetched_at", "header.squad_link"
+    )
     wanted = [
         _requests(read_table(spark, data_dir, "country_list"), country=urls.country_url("country_id", root)),
-        _requests(leagues.filter(F.col("league_url").startswith(f"{root}/")), league=urls.season_url("league_url", F.lit(season))),
+        _requests(
+            leagues.filter(F.col("league_url").startswith(f"{root}/")),
+            league=urls.season_url("league_url", F.lit(season)),
+        ),
         _requests(
             join_large(teams, headers, "page", "left"),
             team=F.col("page"),
@@ -75,7 +87,9 @@ def resolve_redirects(spark: SparkSession, data_dir: str, *, max_hops: int = MAX
     """Where each redirecting URL ends, going by every URL's latest fetch. Loops end as ``too_many``."""
     fetches = read_table(spark, data_dir, "site_pages").select("url", *FETCH_ORDER, "status", "redirect_to")
     latest = materialize(dedup_latest(fetches, ["url"], FETCH_ORDER).drop(*FETCH_ORDER))
-    links = latest.filter(F.col("status").isin(*REDIRECTS)).select("url", F.col("redirect_to").alias("final_url")).dropna()
+    links = latest.filter(F.col("status").isin(*REDIRECTS)).select(
+        "url", F.col("redirect_to").alias("final_url")
+    ).dropna()
     chains = follow_links(links, "url", "final_url", max_hops)
     answers = latest.select(F.col("url").alias("final_url"), F.when(is_ok(), "ok").otherwise("failed").alias("outcome"))
     outcome = F.when(F.col("final_url").isNull(), "too_many").otherwise(F.coalesce("outcome", F.lit("unfetched")))

@@ -33,7 +33,9 @@ def _members(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 def value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams, players and market value per league-season, league and country, and in all."""
-    teams = strip_names(read_metrics(distinct_teams(read_table(spark, data_dir, "team_docs"), ["squad_size", "total_market"])))
+    teams = strip_names(
+        read_metrics(distinct_teams(read_table(spark, data_dir, "team_docs"), ["squad_size", "total_market"]))
+    )
     seasons = teams.groupBy(*LEAGUE_SEASON).agg(
         F.count("*").alias("teams"), F.sum("squad_size").alias("players"), F.sum("total_market").alias("total_market")
     )
@@ -47,7 +49,9 @@ def value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             *[total_of(name).alias(name) for name in ("players", "total_market")],
         )
     )
-    return levels.filter("teams > 0 OR level = 'all'").select("level", *LEAGUE_SEASON, "teams", "players", "total_market")
+    return levels.filter("teams > 0 OR level = 'all'").select(
+        "level", *LEAGUE_SEASON, "teams", "players", "total_market"
+    )
 
 
 def top_players_by_league(spark: SparkSession, data_dir: str, *, size: int = TOP_PLAYERS) -> DataFrame:
@@ -65,14 +69,18 @@ def team_value_change(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = read_metrics(teams.filter(F.col("team_url").endswith(F.concat(F.lit("/"), F.col("season").cast("string")))))
     history = Window.partitionBy("club_url").orderBy("season")
     previous = F.when(F.lag("season").over(history) + 1 == F.col("season"), F.lag("total_market").over(history))
-    seasons = dated.select(club_url("team_url").alias("club_url"), "season", "total_market").withColumn("previous_market", previous)
+    seasons = dated.select(
+        club_url("team_url").alias("club_url"), "season", "total_market"
+    ).withColumn("previous_market", previous)
     change = F.col("total_market") - F.col("previous_market")
     return seasons.withColumns({"value_change": change, "change_pct": F.try_divide(100 * change, "previous_market")})
 
 
 def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which clubs supplied each league with players who joined during their season, and what those are worth."""
-    members = _members(spark, data_dir, *LEAGUE_SEASON, "joined_text", "signed_from", "value_text").filter(_IN_NAMED_LEAGUE)
+    members = _members(
+        spark, data_dir, *LEAGUE_SEASON, "joined_text", "signed_from", "value_text"
+    ).filter(_IN_NAMED_LEAGUE)
     dated = evaluate_once(members, {"joined": parse_date("joined_text"), "signed_from": strip_to_null("signed_from")})
     season_joined = F.year("joined") - (F.month("joined") < SEASON_FIRST_MONTH).cast("int")
     signings = dated.filter((season_joined == F.col("season")) & F.col("signed_from").isNotNull())
@@ -91,7 +99,11 @@ def nationality_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = materialize(
         explode_with_position(flagged, "flags", "place", "nationality")
         .groupBy(*LEAGUE_NAMES, "nationality")
-        .agg(F.count("*").alias("players"), F.sum(1 / F.size("flags")).alias("weight"), F.count_if(F.col("place") == 0).alias("firsts"))
+        .agg(
+            F.count("*").alias("players"),
+            F.sum(1 / F.size("flags")).alias("weight"),
+            F.count_if(F.col("place") == 0).alias("firsts"),
+        )
     )
     leagues = counts.groupBy(*LEAGUE_NAMES).agg(F.sum("firsts").alias("members"))
     figures = {"share": F.col("weight") / F.col("members"), "is_foreign": F.col("nationality") != F.col("country_name")}

@@ -29,7 +29,8 @@ WITH seasons AS (
     FROM {DISTINCT_TEAMS} WHERE ends_with(team_url, '/' || season))
 SELECT this.*, earlier.total_market AS previous_market, this.total_market - previous_market AS value_change,
        100 * value_change / nullif(previous_market, 0) AS change_pct
-FROM seasons AS this LEFT JOIN seasons AS earlier ON earlier.club_url = this.club_url AND earlier.season = this.season - 1
+FROM seasons AS this
+LEFT JOIN seasons AS earlier ON earlier.club_url = this.club_url AND earlier.season = this.season - 1
 """
 
 SIGNINGS_BY_SOURCE = f"""

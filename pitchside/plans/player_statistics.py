@@ -51,8 +51,12 @@ def approx_player_quartiles(spark: SparkSession, data_dir: str, *, error: float
     """Approximate quartiles of the known values and heights per position."""
     members = squad_members(read_table(spark, data_dir, "squad_rows"), "player_position", "value_text", "height_text")
     metrics = {"market_value": parse_player_value("value_text"), "height_cm": parse_height_cm("height_text")}
-    values = melt(members.filter(F.col("player_position") != "").withColumns(metrics), list(metrics), ["player_position"])
-    return profile.approx_quantiles(values.filter(F.col("value") > 0), ["player_position", "metric"], profile.QUARTILES, error)
+    values = melt(
+        members.filter(F.col("player_position") != "").withColumns(metrics), list(metrics), ["player_position"]
+    )
+    return profile.approx_quantiles(
+        values.filter(F.col("value") > 0), ["player_position", "metric"], profile.QUARTILES, error
+    )
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +69,9 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     sketch = F.theta_sketch_agg("player", _SKETCH_BITS).alias("sketch")
     countries = materialize(sightings.groupBy("country_name").agg(F.count("*").alias("sightings"), sketch))
     overall = countries.agg(
-        F.coalesce(F.sum("sightings"), F.lit(0)).alias("sightings"), F.theta_union_agg("sketch", _SKETCH_BITS).alias("sketch")
+        F.coalesce(
+            F.sum("sightings"), F.lit(0)
+        ).alias("sightings"), F.theta_union_agg("sketch", _SKETCH_BITS).alias("sketch")
     )
     both = countries.unionByName(overall, allowMissingColumns=True)
     return both.select("country_name", "sightings", F.theta_sketch_estimate("sketch").alias("players"))

@@ -11,7 +11,8 @@ SELECT metric AS field, * EXCLUDE (metric) FROM {profile(long("players", PLAYER_
 """
 
 PLAYER_CORRELATION_MATRIX = f"""
-WITH players AS (SELECT *, row_number() OVER () AS player FROM ({CURRENT_PLAYERS} UNION ALL BY NAME SELECT NULL AS age)),
+WITH players AS (
+    SELECT *, row_number() OVER () AS player FROM ({CURRENT_PLAYERS} UNION ALL BY NAME SELECT NULL AS age)),
 cells AS MATERIALIZED (SELECT player, metric, v FROM players UNPIVOT INCLUDE NULLS (v FOR metric IN {PLAYER_NUMBERS}))
 SELECT x_field, y_field, count(x) AS n, {PEARSON_R} AS r
 FROM (SELECT a.metric AS x_field, b.metric AS y_field, a.v + 0 * b.v AS x, b.v + 0 * a.v AS y

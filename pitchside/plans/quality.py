@@ -48,8 +48,12 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = [*FILE_ORDER, "player_pos"]
     return _labelled(
         "table_name",
-        leagues=column_violations(leagues.withColumns({"league_url": strip_text("league_url"), **no_player}), LEAGUES.payload, ids),
-        teams=column_violations(teams.withColumns({"team_url": strip_text("team_url"), **no_player}), TEAMS.payload, ids),
+        leagues=column_violations(
+            leagues.withColumns({"league_url": strip_text("league_url"), **no_player}), LEAGUES.payload, ids
+        ),
+        teams=column_violations(
+            teams.withColumns({"team_url": strip_text("team_url"), **no_player}), TEAMS.payload, ids
+        ),
         players=column_violations(players.withColumns(stored_values(players, profile)), profile, ids),
     )
 
@@ -78,7 +82,9 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     details = strip_names(flatten(read_table(spark, data_dir, "detail_docs"), "teams", ["team_name"]))
 
     def without_parent(children: DataFrame, parents: DataFrame, *on: str) -> DataFrame:
-        return orphans(children.select(*FILE_ORDER, *on), parents, on).select(*FILE_ORDER, F.col(on[-1]).alias("parent_name"))
+        return orphans(children.select(*FILE_ORDER, *on), parents, on).select(
+            *FILE_ORDER, F.col(on[-1]).alias("parent_name")
+        )
 
     return _labelled(
         "source",
@@ -109,7 +115,9 @@ def name_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per player field, counting the placeholders that a null count does not see."""
     placeholders = {
-        name: strip_text(name).isin(*PLACEHOLDERS) if kind == TEXT else F.col(name) == 0 for name, kind in PROFILE_TYPES.items()
+        name: strip_text(name).isin(
+            *PLACEHOLDERS
+        ) if kind == TEXT else F.col(name) == 0 for name, kind in PROFILE_TYPES.items()
     }
     counts = null_counts(read_current_players(spark, data_dir, *PLAYER_FIELDS), PLAYER_FIELDS, placeholders)
     share = F.try_divide(F.col("null_count") + F.col("placeholder_count"), "rows")
@@ -124,7 +132,9 @@ def reconcile_league_totals(spark: SparkSession, data_dir: str, *, season: int =
     of_season = strip_names(read_metrics(teams.filter(F.col("season") == season)))
     found = of_season.groupBy(*LEAGUE_NAMES).agg(*[value.alias(name) for name, value in sums.items()])
     compared = lookup(leagues, found, LEAGUE_NAMES).fillna(0, list(sums))
-    return compared.select("league_url", *LEAGUE_METRICS, *sums, (F.col("value_found") - F.col("total_value")).alias("value_gap"))
+    return compared.select(
+        "league_url", *LEAGUE_METRICS, *sums, (F.col("value_found") - F.col("total_value")).alias("value_gap")
+    )
 
 
 def reconcile_squad_totals(spark: SparkSession, data_dir: str) -> DataFrame:

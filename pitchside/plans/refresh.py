@@ -26,8 +26,15 @@ log = logging.getLogger(__name__)
 
 def league_totals(warehouse: Warehouse) -> DataFrame:
     """Each stored league with the number and the value of its stored teams and players."""
-    squads = warehouse.read(PLAYERS).groupBy("team_id").agg(F.count("*").alias("players"), F.sum("market_value").alias("value"))
-    sums = {"teams": F.count("*"), "players": F.sum("players"), "team_value": F.sum("total_market"), "player_value": F.sum("value")}
+    squads = warehouse.read(PLAYERS).groupBy("team_id").agg(
+        F.count("*").alias("players"), F.sum("market_value").alias("value")
+    )
+    sums = {
+        "teams": F.count("*"),
+        "players": F.sum("players"),
+        "team_value": F.sum("total_market"),
+        "player_value": F.sum("value"),
+    }
     teams = join_large(warehouse.read(TEAMS), squads, "team_id", "left")
     totals = teams.groupBy("league_id").agg(*[value.alias(name) for name, value in sums.items()])
     leagues = warehouse.read(LEAGUES).select("league_id", "league_url", "league_name", "country_id")
@@ -68,7 +75,9 @@ def refresh_from_pages(
         leagues = relations.prepare_leagues(league_docs, countries)
         teams = relations.prepare_teams(team_docs, leagues)
         squads = flatten(read_json_export(spark, f"{out_dir}/detail_docs.jsonl", DETAIL_FEED), "teams")
-        store_loads(spark, out_dir, [countries, leagues, teams, relations.prepare_players(squads, teams, on=["team_url"])])
+        store_loads(
+            spark, out_dir, [countries, leagues, teams, relations.prepare_players(squads, teams, on=["team_url"])]
+        )
 
     def details_then_load() -> None:
         stage("details", lambda: crawl.export_details(team_docs, pages, out_dir, root))

@@ -24,7 +24,16 @@ from pitchside.workspace import materialize, output_folder, run_together
 REPORT_COLUMNS = ("section", "item", "measure", "figure")
 
 # The sections drawn from a profile: each measure, and the profile's column that holds it.
-_DESCRIBE = {"count": "n", "mean": "mean", "std": "std", "min": "minimum", "q1": "q1", "median": "median", "q3": "q3", "max": "maximum"}
+_DESCRIBE = {
+    "count": "n",
+    "mean": "mean",
+    "std": "std",
+    "min": "minimum",
+    "q1": "q1",
+    "median": "median",
+    "q3": "q3",
+    "max": "maximum",
+}
 _SKEWNESS = {"skew": "skewness"}
 _RANGE = {"min": "minimum", "max": "maximum", "range": "value_range"}
 _SUMMARY = {name: name for name in ("mean", "median", "mode", "std")}
@@ -75,7 +84,9 @@ def write_league_report(league_docs: DataFrame, out_dir: str) -> DataFrame:
         _correlation(leagues, LEAGUE_METRICS),
         section("range", profile, "metric", _RANGE),
         section("summary", profile, "metric", _SUMMARY).withColumn("text", format_metric("figure")),
-        iqr_outliers(leagues, LEAGUE_METRICS, profile).select(*_row("outliers", "metric", _entry_id(), "value"), *whole),
+        iqr_outliers(leagues, LEAGUE_METRICS, profile).select(
+            *_row("outliers", "metric", _entry_id(), "value"), *whole
+        ),
     ]
     return write_report(sections, f"{out_dir}/reports/leagues")
 
@@ -115,7 +126,9 @@ def _cluster_sections(complete: DataFrame) -> list[DataFrame]:
 
 
 def _regression_sections(complete: DataFrame) -> list[DataFrame]:
-    return [section("regression", score_held_out(predict_held_out(complete)), F.lit(TARGET), {"mse": "mse", "r2": "r2"})]
+    return [
+        section("regression", score_held_out(predict_held_out(complete)), F.lit(TARGET), {"mse": "mse", "r2": "r2"})
+    ]
 
 
 def write_team_report(team_docs: DataFrame, out_dir: str) -> DataFrame:
@@ -134,13 +147,19 @@ def write_team_report(team_docs: DataFrame, out_dir: str) -> DataFrame:
     return write_report([rows for part in parts for rows in part], f"{out_dir}/reports/teams")
 
 
-def league_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, leagues: str | None = None) -> DataFrame:
+def league_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, leagues: str | None = None
+) -> DataFrame:
     """The whole league analysis: profile, missing values, skewness, correlations, ranges and outliers."""
     docs = read_table(spark, data_dir, "league_docs", leagues)
     return write_league_report(docs, output_folder(spark, out_dir, "league_report")).select(*REPORT_COLUMNS)
 
 
-def team_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, teams: str | None = None) -> DataFrame:
+def team_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, teams: str | None = None
+) -> DataFrame:
     """The whole team analysis. Returns profile and tests; league statistics, clusters and model scores are written."""
-    report = write_team_report(read_table(spark, data_dir, "team_docs", teams), output_folder(spark, out_dir, "team_report"))
+    report = write_team_report(
+        read_table(spark, data_dir, "team_docs", teams), output_folder(spark, out_dir, "team_report")
+    )
     return report.filter(F.col("section").isin(*_TEAM_OVERVIEW)).select(*REPORT_COLUMNS)

@@ -43,7 +43,9 @@ def with_clusters(teams: DataFrame, moments: Moments, clusters: int = CLUSTERS,
 
 def profile_clusters(clustered: DataFrame) -> DataFrame:
     """Size and mean metrics of each cluster, and its place by size. The places are found in one row of k items."""
-    profiles = clustered.groupBy("cluster").agg(F.count("*").alias("teams"), *[F.avg(name).alias(name) for name in TEAM_METRICS])
+    profiles = clustered.groupBy("cluster").agg(
+        F.count("*").alias("teams"), *[F.avg(name).alias(name) for name in TEAM_METRICS]
+    )
     by_size = profiles.agg(F.sort_array(F.collect_list(F.struct(-F.col("teams"), "*"))).alias("profiles"))
     return by_size.select(F.posexplode("profiles")).select(
         "col.cluster", "col.teams", (F.col("pos") + 1).alias("size_order"), *[f"col.{name}" for name in TEAM_METRICS]
@@ -79,11 +81,15 @@ def elbow_curve(spark: SparkSession, data_dir: str, *, clusters: int = MAX_CLUST
     moments = fit_moments(teams, TEAM_METRICS)
     divisions = clustering.fit_kmeans(teams, moments, range(1, clusters + 1), seed)
     curve = constant_rows(spark, k=divisions.keys(), inertia=[division.inertia for division in divisions.values()])
-    return curve.select(F.col("k").cast("int"), F.lit(moments.n).cast("bigint").alias("n"), F.col("inertia").cast("double"))
+    return curve.select(
+        F.col("k").cast("int"), F.lit(moments.n).cast("bigint").alias("n"), F.col("inertia").cast("double")
+    )
 
 
-def choose_cluster_count(spark: SparkSession, data_dir: str, *, clusters: int = MAX_CLUSTERS, seed: int = SEED) -> DataFrame:
-    """Every team's cluster under the ``k`` at which the elbow curve bends most, and the variance that ``k`` explains."""
+def choose_cluster_count(
+    spark: SparkSession, data_dir: str, *, clusters: int = MAX_CLUSTERS, seed: int = SEED
+) -> DataFrame:
+    """Every team's cluster under the ``k`` at which the elbow curve bends most, and the variance it explains."""
     teams = materialize(_complete(spark, data_dir, *MEMBER_NAMES))
     moments = fit_moments(teams, TEAM_METRICS)
     divisions = clustering.fit_kmeans(teams, moments, range(1, clusters + 1), seed)
@@ -98,6 +104,8 @@ def refine_value_tiers(spark: SparkSession, data_dir: str, *, clusters: int = CL
     """Clusters that need no seed: start from equal tiers of total market value, and iterate until no team moves."""
     ordered, n = number_rows(_complete(spark, data_dir), ["total_market", *FILE_ORDER], "place")
     moments = fit_moments(ordered, TEAM_METRICS)
-    tiers = standardize(ordered, moments).withColumn("start_cluster", F.expr(f"int({clusters:d} * place div {max(n, 1)})"))
+    tiers = standardize(ordered, moments).withColumn(
+        "start_cluster", F.expr(f"int({clusters:d} * place div {max(n, 1)})")
+    )
     refined = clustering.refine_clusters(tiers, moments.z_names, "start_cluster", clusters)
     return refined.select(*FILE_ORDER, "start_cluster", "cluster", "distance")

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from pitchside.entities.details import TEAMS_PER_RECORD
 from pitchside.entities.records import strip_names
-from pitchside.entities.squads import VISIT_ORDER, attach_stats, once_per_row, profile_columns, squad_members, unpack_stats
+from pitchside.entities.squads import (
+    VISIT_ORDER,
+    attach_stats,
+    once_per_row,
+    profile_columns,
+    squad_members,
+    unpack_stats,
+)
 from pitchside.entities.teams import distinct_teams
 from pitchside.functions.dates import parse_birth_date, parse_date
 from pitchside.functions.numbers import parse_player_value
@@ -61,4 +68,6 @@ def nest_squads(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     fields = ["team_pos", "team_name", "team_url", "players"]
     records = nest_children(parts, ["league_key", "part", *LEAGUE_SEASON], "team_pos", "teams", fields)
     write_json_records(records, f"{output_folder(spark, out_dir, 'nest_squads')}/squads.jsonl")
-    return filled.select("team_url", "league_key", "team_pos", "team_name", F.col("players.player_name").alias("player_names"))
+    return filled.select(
+        "team_url", "league_key", "team_pos", "team_name", F.col("players.player_name").alias("player_names")
+    )

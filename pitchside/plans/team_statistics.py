@@ -34,7 +34,9 @@ def team_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams that lie outside the interquartile fences of a metric."""
     teams = typed_teams(read_table(spark, data_dir, "team_docs"), ["team_name"])
     return iqr_outliers(teams, TEAM_METRICS).select(
-        "metric", *FILE_ORDER, "team_name", "league_name", F.col("value").alias("figure"), "lower_fence", "upper_fence", "side"
+        "metric", *FILE_ORDER, "team_name", "league_name", F.col("value").alias(
+            "figure"
+        ), "lower_fence", "upper_fence", "side"
     )
 
 

@@ -26,7 +26,9 @@ _CAREER_AGES = (16, 21, 25, 29, 33, 42)
 
 def split_teams(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """Divide the complete teams, repeatably, into four fifths for training and one for testing."""
-    return train_test_split(complete_teams(read_table(spark, data_dir, "team_docs")).select(*FILE_ORDER), FILE_ORDER, seed=seed)
+    return train_test_split(
+        complete_teams(read_table(spark, data_dir, "team_docs")).select(*FILE_ORDER), FILE_ORDER, seed=seed
+    )
 
 
 def fit_market_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def fit_market_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_held_out(teams: DataFrame, seed: int = SEED) -> DataFrame:
-    """Split complete ``teams``, fit on the training part, and give every team its ``actual`` and ``predicted`` value."""
+    """Split complete ``teams``, fit on the training part, and give each its ``actual`` and ``predicted`` value."""
     parts = train_test_split(teams.select(*FILE_ORDER, *TEAM_METRICS), FILE_ORDER, seed=seed)
     model = fit_linear(parts.filter(_IS_TRAIN), FEATURES, TARGET, unique=False)
     return parts.select(*FILE_ORDER, "split", F.col(TARGET).alias("actual"), model.predict().alias("predicted"))
@@ -46,7 +48,9 @@ def score_held_out(predictions: DataFrame) -> DataFrame:
     return regression_metrics(predictions.filter(_IS_TEST), "actual", "predicted")
 
 
-def evaluate_market_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED) -> DataFrame:
+def evaluate_market_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED
+) -> DataFrame:
     """Train on four fifths of the teams and score the rest. Writes the scores, and actual against predicted."""
     out_dir = output_folder(spark, out_dir, "evaluate_market_model")
     predictions = predict_held_out(complete_teams(read_table(spark, data_dir, "team_docs")), seed)
@@ -55,7 +59,9 @@ def evaluate_market_model(spark: SparkSession, data_dir: str, out_dir: str | Non
         {name: F.lit(value).cast("double") for name, value in row.asDict().items()}
         for row in run_together(spark, score_held_out(predictions).first, ends.first)
     )
-    rounded = spark.range(1, numPartitions=1).select(*[format_metric(value).alias(name) for name, value in scores.items()])
+    rounded = spark.range(1, numPartitions=1).select(
+        *[format_metric(value).alias(name) for name, value in scores.items()]
+    )
     chart = predictions.filter(_IS_TEST).drop("split").withColumns(ends)
     run_together(
         spark,
@@ -66,7 +72,7 @@ def evaluate_market_model(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def score_latest_season(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """How far each team of the latest season lies above or below a model that was fitted to the earlier ones and saved."""
+    """How far each team of the latest season lies above or below a saved model of the earlier seasons."""
     path = f"{output_folder(spark, out_dir, 'score_latest_season')}/market_model"
     docs = read_table(spark, data_dir, "team_docs").dropna(subset=["season"])
     teams = materialize(complete_teams(docs, ["team_name"]).select(*FILE_ORDER, "season", "team_name", *TEAM_METRICS))

@@ -132,7 +132,9 @@ def transaction(spark: SparkSession, database: Database) -> Iterator[_Transactio
             raise
 
 
-def publish(spark: SparkSession, database: Database, specs: Sequence[TableSpec], tables: Mapping[str, DataFrame]) -> None:
+def publish(
+    spark: SparkSession, database: Database, specs: Sequence[TableSpec], tables: Mapping[str, DataFrame]
+) -> None:
     """Recreate the tables of ``specs``, given parents first, with their rows and constraints.
 
     Executors write to staging tables without keys, because a task that is retried after its commit writes its
@@ -174,5 +176,10 @@ def read_published(spark: SparkSession, database: Database, spec: TableSpec) ->
     table = database.table(spec)
     ends = f"(SELECT MIN({spec.key}) AS low_key, MAX({spec.key}) AS high_key FROM {table}) key_range"
     low, high = spark.read.jdbc(database.url, ends, properties=database.login).first()
-    ranges = {"column": spec.key, "lowerBound": low or 0, "upperBound": high or 0, "numPartitions": database.connections}
+    ranges = {
+        "column": spec.key,
+        "lowerBound": low or 0,
+        "upperBound": high or 0,
+        "numPartitions": database.connections,
+    }
     return spark.read.jdbc(database.url, table, properties=database.login, **ranges).toDF(*spec.names)

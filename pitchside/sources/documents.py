@@ -13,7 +13,16 @@ from pitchside.operators.reshape import evaluate_once, explode_with_position
 from pitchside.sources.storage import exists
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
-_CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "true"}
+
+# Every line ends at LF, and a CR before it goes as white space, so one file may mix both line ends.
+_CSV_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "true",
+    "ignoreTrailingWhiteSpace": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -44,7 +53,7 @@ def scan_or_empty(spark: SparkSession, path: str, file_format: str, schema: T.St
 
 
 def land_files(deliveries: DataFrame, folder: str) -> None:
-    """Unpack ``file_id`` and ``file_text`` into a file each, under ``folder/file_id=<id>``. A null text leaves no file."""
+    """Unpack each ``file_text`` into a file of its own under ``folder/file_id=<id>``. A null text leaves no file."""
     present = deliveries.select("file_id", "file_text").dropna()
     present.write.partitionBy("file_id").mode("overwrite").text(folder)
 

@@ -28,8 +28,12 @@ def stream_team_counter(
     """
     pages = stream_table(spark, data_dir, "site_pages", files_per_batch).filter(is_ok() & (F.col("kind") == "league"))
     fetch = ["fetch_id", "fetched_at", "url"]
-    parsed = first_deliveries(parse_pages(pages.select(*fetch, "html"), teams=layouts.TEAM_LIST), ["fetch_id"], lateness)
-    listed = parsed.select(*fetch, F.posexplode_outer("teams").alias("row_pos", "team")).select(*fetch, "row_pos", "team.*")
+    parsed = first_deliveries(
+        parse_pages(pages.select(*fetch, "html"), teams=layouts.TEAM_LIST), ["fetch_id"], lateness
+    )
+    listed = parsed.select(
+        *fetch, F.posexplode_outer("teams").alias("row_pos", "team")
+    ).select(*fetch, "row_pos", "team.*")
     rows = listed.withColumn("team_url", absolute_url("team_url", root))
     table = AppendedTable(rows, f"{output_folder(spark, out_dir, 'stream_team_counter')}/team_rows")
     catch_up(table)
@@ -46,7 +50,12 @@ def stream_team_counter(
 
 
 def stream_crawl_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, lateness: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Keep counts of fetches, redirects and failures per UTC hour and kind of page."""
     pages = stream_table(spark, data_dir, "site_pages", files_per_batch)
@@ -54,9 +63,13 @@ def stream_crawl_health(
     ok, redirects = F.count_if(is_ok()), F.count_if(F.col("status").between(300, 399))
     hours = fetches.fillna({"kind": "other"}).groupBy(F.window("fetched_at", "1 hour"), "kind")
     counts = hours.agg(
-        F.count("*").alias("fetches"), ok.alias("ok"), redirects.alias("redirects"), (F.count("*") - ok - redirects).alias("failures")
+        F.count("*").alias("fetches"), ok.alias("ok"), redirects.alias("redirects"), (
+            F.count("*") - ok - redirects
+        ).alias("failures")
     )
     counts = counts.select(F.col("window.start").alias("hour_start"), *counts.columns[1:])
-    table = MergedTable.keyed(counts, f"{output_folder(spark, out_dir, 'stream_crawl_health')}/crawl_health", ["hour_start", "kind"])
+    table = MergedTable.keyed(
+        counts, f"{output_folder(spark, out_dir, 'stream_crawl_health')}/crawl_health", ["hour_start", "kind"]
+    )
     catch_up(table)
     return table.read()

@@ -38,17 +38,28 @@ def stream_squad_upsert(
 
 def _last_of_each_name(names: Column) -> Column:
     """``names`` with null in place of each name that comes again later."""
-    return F.transform(names, lambda name, place: F.when(~F.array_contains(F.slice(names, place + 2, F.size(names)), name), name))
+    return F.transform(
+        names, lambda name, place: F.when(~F.array_contains(F.slice(names, place + 2, F.size(names)), name), name)
+    )
 
 
 def stream_squad_stats_join(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, lateness: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Append each squad row to a table once the stats page of its visit has named its player."""
     key = ["visit_id", "player_name"]
-    named = _arriving_players(spark, data_dir, files_per_batch).drop("player_position").filter(F.col("player_name") != "")
+    named = _arriving_players(
+        spark, data_dir, files_per_batch
+    ).drop("player_position").filter(F.col("player_name") != "")
     players = first_deliveries(named, ["visit_id", "row_pos"], lateness)
-    pages = first_deliveries(stream_table(spark, data_dir, "stats_lists", files_per_batch).drop("team_url"), ["visit_id"], lateness)
+    pages = first_deliveries(
+        stream_table(spark, data_dir, "stats_lists", files_per_batch).drop("team_url"), ["visit_id"], lateness
+    )
     figures = unpack_stats(pages.withColumn("name_texts", full_names()), _last_of_each_name(F.col("name_texts")))
     figures = figures.select(*key, F.col("fetched_at").alias("stats_at"), *PAIRED_FIGURES)
 

@@ -9,7 +9,9 @@ from tests import handmade
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    folders = {name: str(tmp_path_factory.mktemp("spark")) for name in ("spark.checkpoint.dir", "spark.sql.warehouse.dir")}
+    folders = {
+        name: str(tmp_path_factory.mktemp("spark")) for name in ("spark.checkpoint.dir", "spark.sql.warehouse.dir")
+    }
     session = local_session(cores=4, memory="4g", settings=folders)
     yield session
     session.stop()

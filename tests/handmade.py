@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pitchside.schemas import COUNTERS, JSON_SPELLINGS, LEAGUE_FIELDS, TABLES, TEAM_FIELDS
 
 ROOT = "https://www.football.example"
+BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 COUNTRIES = {1: "Aland", 2: "Bérnia", 3: "Corvia"}
 LEAGUES = {number: (COUNTRIES[number % 3 + 1], f"League {number % 4}") for number in range(6)}
 PLAYER_NAMES = ["Ann Vale", "Bo Ød", "Cy O'Hara", "Di 𝔘rs", "Éd Pi", "E\N{COMBINING ACUTE ACCENT}d Pi", "ann vale"]
@@ -42,7 +43,9 @@ def team_docs_of(metrics, league="North", season=2022) -> list[dict]:
 
 def fetch(fetch_id, url, html=None, kind="other", status=200, minute=None, redirect_to=None) -> dict:
     fetched_at = at(fetch_id if minute is None else minute)
-    return dict(fetch_id=fetch_id, fetched_at=fetched_at, url=url, kind=kind, status=status, redirect_to=redirect_to, html=html)
+    return dict(
+        fetch_id=fetch_id, fetched_at=fetched_at, url=url, kind=kind, status=status, redirect_to=redirect_to, html=html
+    )
 
 
 def league_path(number: int) -> str:
@@ -71,11 +74,13 @@ def list_page(rows) -> str:
     body = "\n".join(f"<tr>{row}</tr>" for row in rows)
     decoy = '<table class="items"><tbody><tr><td>decoy</td></tr></tbody></table>'
     table = f'<table class="items"><thead><tr><th>#</th></tr></thead><tbody>{body}</tbody></table>'
-    return f'<html><head><script>x = `{decoy}`</script></head><body><!-- {decoy} --><div id="yw1">{table}</div></body></html>'
+    head = f"<head><script>x = `{decoy}`</script></head>"
+    return f'<html>{head}<body><!-- {decoy} --><div id="yw1">{table}</div></body></html>'
 
 
 def league_row(league: dict) -> str:
-    title = f'<table class="inline-table"><tr><td></td><td>{_link(league["league_name"], league["league_url"])}</td></tr></table>'
+    link = _link(league["league_name"], league["league_url"])
+    title = f'<table class="inline-table"><tr><td></td><td>{link}</td></tr></table>'
     counts = _td("A", "zentriert tier") + _td(league["club_num"]) + _td(league["player_num"])
     return f"<td>{title}</td>{counts}{_td(league['total_value'], 'rechts hauptlink')}"
 
@@ -95,7 +100,8 @@ def squad_row(row: dict) -> str:
 
 
 def stats_row(name, cells, minutes) -> str:
-    title = f'<td><table class="inline-table"><tr><td class="hauptlink">{_link(name)}{_link("X.")}</td></tr></table></td>'
+    links = _link(name) + _link("X.")
+    title = f'<td><table class="inline-table"><tr><td class="hauptlink">{links}</td></tr></table></td>'
     return _td(cells[0]) + title + "".join(map(_td, cells[1:])) + _td(minutes, "rechts")
 
 
@@ -104,11 +110,12 @@ def team_page(header: dict, squad_url: str | None) -> str:
         return "".join(f'<span class="data-header__content">{content}</span>' for content in contents)
 
     record = f"<span>{_link(header['current_transfer_record'])}</span>"
+    squad_facts = facts("1", "2", _link("3"), _link(header["national_players_num"]), record)
     tab = f'<a class="tm-tab" href="{escape(squad_url.removeprefix(ROOT))}">All</a>' if squad_url else ""
     return (
         f'<h1 class="x data-header__headline-wrapper--oswald">{escape(header["team_name"] or "")}</h1>'
         f'<div class="data-header__club-info">{facts(_link("Tier"), _link(header["table_position"]))}</div>'
-        f'<div class="data-header__info-box">{facts("1", "2", _link("3"), _link(header["national_players_num"]), record)}</div>'
+        f'<div class="data-header__info-box">{squad_facts}</div>'
         f'<div class="tm-tabs"><a class="tm-tab" href="#">Short</a>{tab}</div>'
     )
 
@@ -134,14 +141,20 @@ class _OddWorld:
 
     def number(self, low, high, tenths=False):
         value = self.random.randint(low, high)
-        return self.text(str(value / 10 if tenths else value), "nan", "1d", "2,5", "1e3", ".5", "-3", "+4", "3000000000")
+        return self.text(
+            str(value / 10 if tenths else value), "nan", "1d", "2,5", "1e3", ".5", "-3", "+4", "3000000000"
+        )
 
     def money(self):
-        amount = self.pick("€8.20m", "€750k", "€0.07m", "€1.25bn", f"€{self.random.randint(1, 60) / 10}m", "€4.10m", "12")
+        amount = self.pick(
+            "€8.20m", "€750k", "€0.07m", "€1.25bn", f"€{self.random.randint(1, 60) / 10}m", "€4.10m", "12"
+        )
         return self.text(amount, "€", "€5M", "€1,5m", "€-3.00m", "+€750k", "€0")
 
     def date(self):
-        return self.text(self.pick("Mar 5, 1998", "Jul 1, 2022", "Jun 30, 2022", "Feb 29, 2000"), "Feb 30, 1999", "\xa0", "1999")
+        return self.text(
+            self.pick("Mar 5, 1998", "Jul 1, 2022", "Jun 30, 2022", "Feb 29, 2000"), "Feb 30, 1999", "\xa0", "1999"
+        )
 
     def context(self, league):
         country, name = LEAGUES[league]
@@ -160,7 +173,13 @@ class _OddWorld:
     def team(self, league, season):
         club = league * 10 + self.random.randrange(6)
         url = self.spoil(ROOT + team_path(club, season or 2022), "", " ", "empty string", ROOT + "/short")
-        figures = [self.number(18, 28), self.number(230, 280, tenths=True), self.number(0, 5), self.money(), self.money()]
+        figures = [
+            self.number(18, 28),
+            self.number(230, 280, tenths=True),
+            self.number(0, 5),
+            self.money(),
+            self.money(),
+        ]
         return dict(zip(TEAM_FIELDS, [self.text(f"Club {club % 20}", "𝔘" * 30, "C" * 31), url, *figures]))
 
     def header(self, club):
@@ -173,7 +192,11 @@ class _OddWorld:
 
     def player(self):
         figures = {name: self.spoil(self.random.randrange(4)) for name in COUNTERS}
-        figures |= {"age": self.random.randint(17, 36), "ppg": self.spoil(1.75, float("nan")), "minutes_played": self.pick(0, 90, 900)}
+        figures |= {
+            "age": self.random.randint(17, 36),
+            "ppg": self.spoil(1.75, float("nan")),
+            "minutes_played": self.pick(0, 90, 900),
+        }
         return {
             "player_name": self.text(self.pick(*PLAYER_NAMES), "N" * 51),
             "player_position": self.text(self.pick("Goalkeeper", "Winger"), "P" * 21),
@@ -219,14 +242,22 @@ class _OddWorld:
 
     def detail_doc(self, doc_id):
         league = self.pick(0, 0, 0, *LEAGUES)
-        teams = self.several(lambda: self.header(league * 10 + self.random.randrange(6)) | {"players": self.several(self.player, 6)}, 6)
+        teams = self.several(
+            lambda: self.header(league * 10 + self.random.randrange(6)) | {"players": self.several(self.player, 6)}, 6
+        )
         return {**self.saved(doc_id), **self.context(league), "teams": teams}
 
     def visit(self, visit_id):
         league, minute = self.pick(0, 0, 1), self.pick(0, 30, 60)
         context = self.context(league)
-        visit = {"visit_id": visit_id, "team_url": ROOT + team_path(league * 10 + self.random.randrange(4), context["season"] or 2022)}
-        rows = [{**visit, "row_pos": pos, "fetched_at": at(minute), **context, **self.squad_cells()} for pos in range(self.pick(2, 6, 9))]
+        visit = {
+            "visit_id": visit_id,
+            "team_url": ROOT + team_path(league * 10 + self.random.randrange(4), context["season"] or 2022),
+        }
+        rows = [
+            {**visit, "row_pos": pos, "fetched_at": at(minute), **context, **self.squad_cells()}
+            for pos in range(self.pick(2, 6, 9))
+        ]
         names = [self.text(self.pick(*PLAYER_NAMES)) for _ in range(6)]
         cells = [cell for _ in names for cell in self.stats_cells()]
         lists = {
@@ -239,7 +270,9 @@ class _OddWorld:
     def pages(self):
         listed = []
         for country_id in (1, 1, 2, 3, 3, 9):
-            leagues = [self.league(number) for number, (country, _) in LEAGUES.items() if country == COUNTRIES.get(country_id)]
+            leagues = [
+                self.league(number) for number, (country, _) in LEAGUES.items() if country == COUNTRIES.get(country_id)
+            ]
             rows = ["<td>Tier</td>", *map(league_row, [*leagues, self.league()])]
             listed.append((f"{ROOT}/wettbewerbe/national/wettbewerbe/{country_id}", list_page(rows), "country"))
         for league in (0, 0, *LEAGUES):
@@ -247,7 +280,12 @@ class _OddWorld:
             listed.append((f"{ROOT}{league_path(league)}/plus/?saison_id=2022", list_page(rows), "league"))
         for club in (0, 0, 1, 2, 3, 4, 5, 10, 11, 12, 20, 21, 22, 30, 31):
             squad_url = f"{ROOT}/c{club % 30}/kader?a=1&b=2"
-            stats = [stats_row(self.text(self.pick(*PLAYER_NAMES)), self.stats_cells()[: self.pick(13, 13, 5)], self.minutes()) for _ in range(6)]
+            stats = [
+                stats_row(
+                    self.text(self.pick(*PLAYER_NAMES)), self.stats_cells()[: self.pick(13, 13, 5)], self.minutes()
+                )
+                for _ in range(6)
+            ]
             listed += [
                 (ROOT + team_path(club, 2022), team_page(self.header(club), None if club == 2 else squad_url), "team"),
                 (squad_url, list_page(squad_row(self.squad_cells()) for _ in range(6)), "squad"),
@@ -255,14 +293,47 @@ class _OddWorld:
             ]
         pages = []
         for url, html, kind in listed:
-            html = self.pick(html, html.replace("</td>", "").replace("</tr>", ""), html.replace('"', "'").replace("<td", "<TD"))
+            html = self.pick(
+                html, html.replace("</td>", "").replace("</tr>", ""), html.replace('"', "'").replace("<td", "<TD")
+            )
             status = self.spoil(200, 500, 404)
-            pages.append(fetch(len(pages), url, self.spoil(html, ""), self.spoil(kind, "other"), status, self.pick(0, 59.99, 60, 200)))
-        hosts = ["HTTP://User:pw@WWW.Football.Example:81/a", "https://img.www.football.example", "https://notwww.football.example/"]
-        hosts += [f"{ROOT}@login.test/", f"{ROOT}.mirror.test/", "https://x.test/?www.football.example", "/news", "https:///a", "ftp://a/"]
+            pages.append(
+                fetch(
+                    len(pages),
+                    url,
+                    self.spoil(html, ""),
+                    self.spoil(kind, "other"),
+                    status,
+                    self.pick(0, 59.99, 60, 200),
+                )
+            )
+        hosts = [
+            "HTTP://User:pw@WWW.Football.Example:81/a",
+            "https://img.www.football.example",
+            "https://notwww.football.example/",
+        ]
+        hosts += [
+            f"{ROOT}@login.test/",
+            f"{ROOT}.mirror.test/",
+            "https://x.test/?www.football.example",
+            "/news",
+            "https:///a",
+            "ftp://a/",
+        ]
         pages += [fetch(100 + n, url) for n, url in enumerate(hosts)]
-        hops = {**{f"h{n}": f"h{n + 1}" for n in range(22)}, "h22": "/news", "self": "self", "a": "b", "b": "a", "c": "gone", "d": "e", "e": None}
-        pages += [fetch(200 + n, url, status=self.pick(301, 308), redirect_to=to) for n, (url, to) in enumerate(hops.items())]
+        hops = {
+            **{f"h{n}": f"h{n + 1}" for n in range(22)},
+            "h22": "/news",
+            "self": "self",
+            "a": "b",
+            "b": "a",
+            "c": "gone",
+            "d": "e",
+            "e": None,
+        }
+        pages += [
+            fetch(200 + n, url, status=self.pick(301, 308), redirect_to=to) for n, (url, to) in enumerate(hops.items())
+        ]
         return pages + pages[::7]
 
 
@@ -285,16 +356,45 @@ def write_crawler_files(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 
 def _feed_files(leagues, teams, details) -> list[dict]:
-    damaged = [None, "", " \n\xa0", "[]", "{}", "null", "[] []", "[]]", "[],[]", "{},{}", "{} x", "[{'country_name': 'A'}]", "[1 2]"]
+    damaged = [
+        None,
+        "",
+        " \n\xa0",
+        "[]",
+        "{}",
+        "null",
+        "[] []",
+        "[]]",
+        "[],[]",
+        "{},{}",
+        "{} x",
+        "[{'country_name': 'A'}]",
+        "[1 2]",
+    ]
     texts = {
-        "leagues": [_as_json(leagues, indent=2), _as_json(leagues[:3], ensure_ascii=False), _as_json(leagues)[:-1], *damaged],
-        "teams": [_as_json(teams[:9]), _as_json(teams)[:999], '[null, {"x": 1}, {"teams": [{"team_name": "A", "y": []}]}]', *damaged],
-        "details": [_as_json(details[:6], keyed=True, indent=1), _as_json(details[:2], keyed=True)[:-1], _as_json(details[:2]), *damaged],
+        "leagues": [
+            _as_json(leagues, indent=2),
+            _as_json(leagues[:3], ensure_ascii=False),
+            _as_json(leagues)[:-1],
+            *damaged,
+        ],
+        "teams": [
+            _as_json(teams[:9]),
+            _as_json(teams)[:999],
+            '[null, {"x": 1}, {"teams": [{"team_name": "A", "y": []}]}]',
+            *damaged,
+        ],
+        "details": [
+            _as_json(details[:6], keyed=True, indent=1),
+            _as_json(details[:2], keyed=True)[:-1],
+            _as_json(details[:2]),
+            *damaged,
+        ],
         "countries": [
-            '\N{ZERO WIDTH NO-BREAK SPACE}country_id,country_name\r\n1,"A, b"\r\n\r\n x ,"""B"""\r\n2.0,"\n C \r\n"\r\n,\r\n',
+            BOM + 'country_id,country_name\r\n1,"A, b"\r\n\r\n x ,"""B"""\r\n2.0,"\n C \r\n"\r\n,\r\n',
             "country_id,country_name\n\n 7 ,a\\b\n7,\n99999999999999999999,Big\n+8,Last",
             "country_id,country_name",
-            "\N{ZERO WIDTH NO-BREAK SPACE}\r\n\r\ncountry_id,country_name\r\n3,Open end",
+            BOM + "\r\n\r\ncountry_id,country_name\r\n3,Open end",
             'country_id,country_name\n4,"Mixed"\r\n\r\n5,Ends\n#6,Hash\n7\n8,More,fields\n"",""\n9,"Cut, off',
             'country_id,country_name\r\n4,Mixed\n\n5,"Ends"\n6,In "side"\r\n',
             " \n\t\n\xa0\n",
@@ -314,11 +414,22 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     details = [world.detail_doc(n) for n in range(50)]
     visits = [world.visit(n) for n in range(40)]
     squad_rows, stats = [row for rows, _ in visits[:37] for row in rows], [lists for _, lists in visits[3:]]
-    countries = [*COUNTRIES.items(), (1, "Aland"), (1, "Zland"), (7, " Corvia\xa0"), (None, "Nowhere"), (8, " "), (9, "C" * 51), (10, None)]
+    countries = [
+        *COUNTRIES.items(),
+        (1, "Aland"),
+        (1, "Zland"),
+        (7, " Corvia\xa0"),
+        (None, "Nowhere"),
+        (8, " "),
+        (9, "C" * 51),
+        (10, None),
+    ]
     labels = [(0, " Zed "), (0, "Top"), (0, "Top"), (1, " "), (2, None), (99, "Unknown")]
     return {
         "country_list": [{"country_id": number, "country_name": name} for number, name in countries],
-        "league_labels": [{"league_url": ROOT + league_path(n), "display_name": name} for n, name in labels] + [{"display_name": "A"}],
+        "league_labels": [
+            {"league_url": ROOT + league_path(n), "display_name": name} for n, name in labels
+        ] + [{"display_name": "A"}],
         "league_docs": leagues,
         "team_docs": teams,
         "detail_docs": details,

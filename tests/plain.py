@@ -129,12 +129,19 @@ def profiles_on(html):
     for row_pos, row in enumerate(list_rows(html, "squad")):
         cells = [*select(row, "td.zentriert"), *[None] * 8]
         birth, height, foot, joined = (text(cells[place]) for place in (1, 4, 5, 6))
-        club, origin = (nth([image.get("alt") for image in select(cells[place], "img")]) or "empty string" for place in (3, 7))
+        club, origin = (
+            nth([image.get("alt") for image in select(cells[place], "img")]) or "empty string" for place in (3, 7)
+        )
         flags = ", ".join(flag.get("alt") for flag in select(cells[2], "img.flaggenrahmen"))
         value = text_at(row, "td.rechts a")
         if name := strip(text_at(row, "td.posrela td.hauptlink a")):
             yield (
-                *(row_pos, name, strip(text_at(row, "td.posrela tr", 1)) or None, birth and birth.split("(")[0].strip()),
+                *(
+                    row_pos,
+                    name,
+                    strip(text_at(row, "td.posrela tr", 1)) or None,
+                    birth and birth.split("(")[0].strip(),
+                ),
                 *(flags or None, club, count(re.sub("[m,]", "", height or "")), foot),
                 *(joined and joined.replace("\xa0", "00-00-0000"), origin),
                 money(value) if re.search("[0-9]", value or "") else 0.0,
@@ -151,7 +158,9 @@ def figures_on(html):
 
 
 def in_order(pages):
-    return sorted({page["fetch_id"]: page for page in pages}.values(), key=lambda page: (page["fetched_at"], page["fetch_id"]))
+    return sorted(
+        {page["fetch_id"]: page for page in pages}.values(), key=lambda page: (page["fetched_at"], page["fetch_id"])
+    )
 
 
 def answered(pages):
@@ -172,7 +181,14 @@ def stats_url(team_url):
 
 
 def crawl_leagues(country_list, pages):
-    names = sorted(((strip(row["country_name"]), row["country_id"]) for row in country_list if strip(row["country_name"]) and row["country_id"]), reverse=True)
+    names = sorted(
+        (
+            (strip(row["country_name"]), row["country_id"])
+            for row in country_list
+            if strip(row["country_name"]) and row["country_id"]
+        ),
+        reverse=True,
+    )
     wanted = {f"{ROOT}/wettbewerbe/national/wettbewerbe/{country_id}": name for name, country_id in names}
     kept = {}
     for page in answered(pages):

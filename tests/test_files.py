@@ -25,41 +25,62 @@ def test_country_files(spark, any_data):
     expected = []
     for file in read_rows(any_data, "feed_files"):
         if file["feed"] == "countries" and plain.strip(file["file_text"]):
-            lines = io.StringIO(file["file_text"].removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"), newline="")
+            lines = io.StringIO(file["file_text"].removeprefix(handmade.BOM), newline="")
             records = [[*record, ""] for record in csv.reader(lines) if record]
-            expected += [(file["file_id"], plain.whole(number), name.strip() or None) for number, name, *_ in records[1:]]
+            expected += [
+                (file["file_id"], plain.whole(number), name.strip() or None) for number, name, *_ in records[1:]
+            ]
     assert_same_rows(feeds.read_country_files(spark, any_data), expected)
 
 
 def test_deliveries_load_like_the_tables_of_their_records(spark, odd_data, tmp_path):
     def records(feed):
         statement = f"SELECT file_text FROM ({feeds_sql.FILE_STATES}) JOIN feed_files USING (file_id, feed)"
-        for (text,) in rows_of(run_sql(f"{statement} WHERE feed = '{feed.name}' AND state = 'ok' ORDER BY file_id", odd_data)):
-            document = json.loads(text, object_hook=lambda fields: {name.lower(): value for name, value in fields.items()})
+        for (text,) in rows_of(
+            run_sql(f"{statement} WHERE feed = '{feed.name}' AND state = 'ok' ORDER BY file_id", odd_data)
+        ):
+            document = json.loads(
+                text, object_hook=lambda fields: {name.lower(): value for name, value in fields.items()}
+            )
             yield from document.values() if feed.keyed else document
 
-    tables = {feed.table: [{"doc_id": n, **(record or {})} for n, record in enumerate(records(feed))] for feed in JSON_FEEDS}
-    as_tables = handmade.write_tables(tmp_path, country_list=feeds.read_country_files(spark, odd_data).toArrow().to_pylist(), **tables)
-    assert_same_rows(feeds.load_delivered_files(spark, odd_data), rows_of(run_sql(warehouse_sql.LOAD_ACCOUNTS, as_tables)))
+    tables = {
+        feed.table: [{"doc_id": n, **(record or {})} for n, record in enumerate(records(feed))] for feed in JSON_FEEDS
+    }
+    as_tables = handmade.write_tables(
+        tmp_path, country_list=feeds.read_country_files(spark, odd_data).toArrow().to_pylist(), **tables
+    )
+    assert_same_rows(
+        feeds.load_delivered_files(spark, odd_data), rows_of(run_sql(warehouse_sql.LOAD_ACCOUNTS, as_tables))
+    )
 
 
 def test_malformed_files_are_set_aside(spark, odd_data, out_dir):
     feeds.read_team_files(spark, odd_data, out_dir)
     statement = f"SELECT file_id, file_text FROM ({feeds_sql.FILE_STATES}) JOIN feed_files USING (file_id, feed)"
     malformed = rows_of(run_sql(f"{statement} WHERE feed = 'teams' AND state = 'malformed'", odd_data))
-    set_aside = {path.parent.name: path.read_text("utf-8") for path in Path(out_dir, "malformed/teams").glob("*/part-*")}
+    set_aside = {
+        path.parent.name: path.read_text("utf-8") for path in Path(out_dir, "malformed/teams").glob("*/part-*")
+    }
     assert set_aside == {f"file_id={file_id}": f"{text}\n" for file_id, text in malformed}
 
 
 def test_exported_details_read_back_whole(spark, odd_data, out_dir):
     details.export_team_details(spark, odd_data, out_dir)
     columns = [*LEAGUE_SEASON, "saved_at", "saved_name", *HEADER_FIELDS, F.to_json(F.coalesce("players", F.array()))]
-    before, after = (current_teams(read_table(spark, folder, "detail_docs")).select(*columns) for folder in (odd_data, out_dir))
+    before, after = (
+        current_teams(read_table(spark, folder, "detail_docs")).select(*columns) for folder in (odd_data, out_dir)
+    )
     assert_same_rows(after, rows_of(before))
     for line in json_lines(f"{out_dir}/detail_docs.jsonl"):
         [(key, record)] = line.items()
         assert key == "{league_name}_{country_name}_{season}".format(**record)
-        assert all(len(player) == 22 and {"height_CM", "PPG"} < set(player) for team in record["teams"] for player in team["players"] if player)
+        assert all(
+            len(player) == 22 and {"height_CM", "PPG"} < set(player)
+            for team in record["teams"]
+            for player in team["players"]
+            if player
+        )
 
 
 def test_no_teams_leave_no_document(spark, odd_data, no_data, out_dir):
@@ -73,34 +94,54 @@ def test_no_teams_leave_no_document(spark, odd_data, no_data, out_dir):
 def test_merging_the_same_updates_again_changes_nothing(spark, odd_data, out_dir):
     details.upsert_team_details(spark, odd_data, out_dir)
     entries = detail_entries(read_table(spark, odd_data, "detail_docs"))
-    again = details.merge_team_details(latest_saves(entries.filter(F.col("saved_at") >= details.UPDATES_SINCE)), f"{out_dir}/team_details")
+    again = details.merge_team_details(
+        latest_saves(entries.filter(F.col("saved_at") >= details.UPDATES_SINCE)), f"{out_dir}/team_details"
+    )
     whole = F.to_json(F.struct(*latest_saves(entries).columns))
     assert_same_rows(again.select(whole, "action"), rows_of(latest_saves(entries).select(whole, F.lit("kept"))))
-    assert spark.read.parquet(f"{out_dir}/rejected/team_details").count() == entries.filter("reason IS NOT NULL").count() > 0
+    assert spark.read.parquet(
+        f"{out_dir}/rejected/team_details"
+    ).count() == entries.filter("reason IS NOT NULL").count() > 0
 
 
 def test_validated_leagues_are_written_under_their_records(spark, odd_data, out_dir):
     verdicts = sorted(cleaning.validate_league_docs(spark, odd_data, out_dir).collect())
-    whole = [doc["doc_id"] for doc in read_rows(odd_data, "league_docs") if None not in (doc["country_name"], doc["leagues"])]
-    expected = {doc_id: [row.league_url for row in verdicts if row.doc_id == doc_id and row.verdict == "kept"] for doc_id in whole}
+    whole = [
+        doc["doc_id"] for doc in read_rows(odd_data, "league_docs") if None not in (doc["country_name"], doc["leagues"])
+    ]
+    expected = {
+        doc_id: [row.league_url for row in verdicts if row.doc_id == doc_id and row.verdict == "kept"]
+        for doc_id in whole
+    }
     written = json_lines(f"{out_dir}/league_docs.jsonl")
     assert {doc["doc_id"]: [league["league_url"] for league in doc["leagues"]] for doc in written} == expected
-    assert spark.read.parquet(f"{out_dir}/rejected/league_entries").count() == sum(row.verdict != "kept" for row in verdicts)
+    assert spark.read.parquet(f"{out_dir}/rejected/league_entries").count() == sum(
+        row.verdict != "kept" for row in verdicts
+    )
 
 
 def test_cleaned_teams_are_written_and_the_rest_accounted_for(spark, odd_data, out_dir):
     kept = cleaning.clean_team_docs(spark, odd_data, out_dir)
     docs, written = (read_table(spark, folder, "team_docs") for folder in (odd_data, out_dir))
-    assert_same_rows(flatten(written, "teams").select("doc_id", "pos", *TEAM_FIELDS), rows_of(kept.select("doc_id", "new_pos", *TEAM_FIELDS)))
+    assert_same_rows(
+        flatten(written, "teams").select("doc_id", "pos", *TEAM_FIELDS),
+        rows_of(kept.select("doc_id", "new_pos", *TEAM_FIELDS)),
+    )
     assert written.filter(F.size("teams") == 0).isEmpty()
     assert written.count() + spark.read.parquet(f"{out_dir}/rejected/team_records").count() == docs.count()
-    assert kept.count() + spark.read.parquet(f"{out_dir}/rejected/team_entries").count() == flatten(docs, "teams").count()
+    assert kept.count() + spark.read.parquet(
+        f"{out_dir}/rejected/team_entries"
+    ).count() == flatten(docs, "teams").count()
 
 
 def test_each_kind_of_record_gets_its_own_folder(spark, odd_data, tmp_path, out_dir):
     tables = {name: read_rows(odd_data, name) for name in ("league_docs", "team_docs")}
     accounts = cleaning.route_records(spark, handmade.write_tables(tmp_path, **tables, detail_docs=[]), out_dir)
-    written = [(kind, doc["doc_id"], len(doc[kind])) for kind in ("leagues", "teams") for doc in json_lines(f"{out_dir}/routed/{kind}")]
+    written = [
+        (kind, doc["doc_id"], len(doc[kind]))
+        for kind in ("leagues", "teams")
+        for doc in json_lines(f"{out_dir}/routed/{kind}")
+    ]
     assert_same_rows(accounts.filter("passed").select("kind", "doc_id", "entries_out"), written)
     assert not Path(out_dir, "routed/details").exists()
 
@@ -110,7 +151,9 @@ def test_a_large_league_season_spans_several_records(spark, tmp_path, out_dir):
     squads.nest_squads(spark, data_dir, out_dir)
     parts = sorted(json_lines(f"{out_dir}/squads.jsonl"), key=lambda record: record["part"])
     assert [len(part["teams"]) for part in parts] == [64, 64, 22]
-    assert [(team["team_name"], team["players"]) for part in parts for team in part["teams"]] == [(f"T{n}", []) for n in range(150)]
+    assert [
+        (team["team_name"], team["players"]) for part in parts for team in part["teams"]
+    ] == [(f"T{n}", []) for n in range(150)]
 
 
 def test_a_missing_table_is_an_error(spark, tmp_path):

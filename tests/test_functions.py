@@ -16,11 +16,32 @@ TEXT_CASES = {
     text.strip_to_null: {" a": "a", "\xa0": None},
     text.has_text: {None: False, " ": False, "-": True},
     text.fill_missing: {None: "empty string", "": "empty string", "  ": "  "},
-    numbers.to_number: {"25.9": 25.9, " +3\n": 3.0, "007": 7.0, **dict.fromkeys(["-", "1d", "nan", "1e3", ".5", "5.", "٣", "9" * 400])},
-    numbers.to_int: {"25.9": 25, "-25.9": -25, "-0.5": 0, " 3 ": 3, "2147483647.9": 2147483647, "2147483648": None, "-": None},
+    numbers.to_number: {
+        "25.9": 25.9,
+        " +3\n": 3.0,
+        "007": 7.0,
+        **dict.fromkeys(["-", "1d", "nan", "1e3", ".5", "5.", "٣", "9" * 400]),
+    },
+    numbers.to_int: {
+        "25.9": 25,
+        "-25.9": -25,
+        "-0.5": 0,
+        " 3 ": 3,
+        "2147483647.9": 2147483647,
+        "2147483648": None,
+        "-": None,
+    },
     numbers.to_whole_number: {"17": 17, "+4": 4, "1.0": None, "99999999999": None},
     numbers.parse_money: {
-        **{"€1.25bn": 1.25e9, "€750k": 750e3, "€12": 12.0, "12": 12.0, "€8.20m": 8200000.0, "+€4.10m": 4100000.0, "€-3.00m": -3e6},
+        **{
+            "€1.25bn": 1.25e9,
+            "€750k": 750e3,
+            "€12": 12.0,
+            "12": 12.0,
+            "€8.20m": 8200000.0,
+            "+€4.10m": 4100000.0,
+            "€-3.00m": -3e6,
+        },
         **dict.fromkeys(["-", "empty string", None, "€", "€5M", "€1,5m", "+-0", "1km", "€5Th."]),
     },
     numbers.parse_player_value: {None: 0.0, "-": 0.0, "unknown": 0.0, "€750k": 750e3, "€5M": None},
@@ -30,15 +51,25 @@ TEXT_CASES = {
     numbers.parse_minutes: {"3.060'": 3060, "90'": 90, " - ": 0, "Minutes": None, None: None},
     dates.parse_date: {
         **{"Jul 1, 2019": date(2019, 7, 1), " Feb 29, 2000 ": date(2000, 2, 29), "Mar 05, 1998": date(1998, 3, 5)},
-        **dict.fromkeys(["Feb 29, 1900", "March 5, 1998", "Mar 5, 98", "Foo 1, 2000", "Jan 1, 0000", "\xa0", "00-00-0000"]),
+        **dict.fromkeys(
+            ["Feb 29, 1900", "March 5, 1998", "Mar 5, 98", "Foo 1, 2000", "Jan 1, 0000", "\xa0", "00-00-0000"]
+        ),
     },
     dates.parse_birth_date: {"Mar 5, 1998 (24)": date(1998, 3, 5), "Mar 5, 1998": date(1998, 3, 5), "- (24)": None},
     dates.birth_date_text: {" N/A (24) (x)": "N/A", "(24)": ""},
     dates.mark_unknown_date: {"\xa0": "00-00-0000", "-": "-"},
     urls.absolute_url: {"/a": "https://www.football.example/a", None: None},
-    urls.stats_url: {TEAM_URL: "https://a.test/alder/leistungsdaten/verein/7/reldata/%262022/plus/1", "https://a.test/b": None},
+    urls.stats_url: {
+        TEAM_URL: "https://a.test/alder/leistungsdaten/verein/7/reldata/%262022/plus/1",
+        "https://a.test/b": None,
+    },
     urls.club_url: {TEAM_URL: TEAM_URL.removesuffix("/2022"), "plain": "plain"},
-    urls.url_host: {"HTTPS://u:p@A.Test:80/x@y": "a.test", "http://[::1]:8/": "[::1]", "http://a.test?b@c": "a.test", "//a.test": None},
+    urls.url_host: {
+        "HTTPS://u:p@A.Test:80/x@y": "a.test",
+        "http://[::1]:8/": "[::1]",
+        "http://a.test?b@c": "a.test",
+        "//a.test": None,
+    },
 }
 
 LIST_CASES = {
@@ -49,7 +80,10 @@ LIST_CASES = {
 
 
 def applied(spark, function, inputs, dtype="string"):
-    return [value for (value,) in rows_of(spark.createDataFrame([(item,) for item in inputs], f"v {dtype}").select(function("v")))]
+    return [
+        value
+        for (value,) in rows_of(spark.createDataFrame([(item,) for item in inputs], f"v {dtype}").select(function("v")))
+    ]
 
 
 @pytest.mark.parametrize("function", TEXT_CASES, ids=lambda function: function.__name__)
@@ -65,11 +99,15 @@ def test_lists(spark, function):
 
 
 def test_stride_slice(spark):
-    assert applied(spark, lambda items: arrays.stride_slice(items, 4, 3), [list(range(11)), []], "array<int>") == [[4, 7, 10], []]
+    assert applied(
+        spark, lambda items: arrays.stride_slice(items, 4, 3), [list(range(11)), []], "array<int>"
+    ) == [[4, 7, 10], []]
 
 
 def test_sum_present_skips_null_and_nan(spark):
-    assert applied(spark, arrays.sum_present, [[1.0, None, float("nan"), 2.0], [None], None], "array<double>") == [3.0, None, None]
+    assert applied(
+        spark, arrays.sum_present, [[1.0, None, float("nan"), 2.0], [None], None], "array<double>"
+    ) == [3.0, None, None]
 
 
 def test_placeholders_can_be_null_instead(spark):

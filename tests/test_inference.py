@@ -29,7 +29,9 @@ def beta_tail(x, a, b):
     while term > 1e-17 * total:
         term *= (a + b + n) / (a + 1 + n) * x
         total, n = total + term, n + 1
-    tail = math.exp(a * math.log(x) + b * math.log1p(-x) + math.lgamma(a + b) - math.lgamma(a + 1) - math.lgamma(b)) * total
+    tail = math.exp(
+        a * math.log(x) + b * math.log1p(-x) + math.lgamma(a + b) - math.lgamma(a + 1) - math.lgamma(b)
+    ) * total
     return tail if tail >= 1e-300 else 0.0
 
 
@@ -47,7 +49,9 @@ def plain_anova(teams, metric):
     n, groups, means = len(rows), rows.league_name.nunique(), rows.groupby("league_name")[metric].transform("mean")
     between, within = float(((means - rows[metric].mean()) ** 2).sum()), float(((rows[metric] - means) ** 2).sum())
     statistic = between / (groups - 1) / (within / (n - groups))
-    return n, groups, between, within, statistic, beta_tail(within / (between + within), (n - groups) / 2, (groups - 1) / 2)
+    return n, groups, between, within, statistic, beta_tail(
+        within / (between + within), (n - groups) / 2, (groups - 1) / 2
+    )
 
 
 def market_values(teams):
@@ -56,7 +60,9 @@ def market_values(teams):
 
 def test_anova(spark, any_data):
     teams = typed_teams(any_data)
-    assert_same_rows(team_statistics.league_anova(spark, any_data), [(name, *plain_anova(teams, name)) for name in TEAM_METRICS])
+    assert_same_rows(
+        team_statistics.league_anova(spark, any_data), [(name, *plain_anova(teams, name)) for name in TEAM_METRICS]
+    )
 
 
 def test_pearson(spark, any_data):
@@ -84,7 +90,11 @@ def test_team_report(spark, any_data, out_dir):
         *[("nulls", item, "count", teams[item].isna().sum()) for item in (*LEAGUE_SEASON, *TEAM_FIELDS)],
         *[("skewness", item, "skew", figure) for item, figure in metrics.skew().items()],
         *[("correlation", item, other, figure) for item in metrics for other, figure in metrics.corr()[item].items()],
-        *[(section, "avg_market", measure, figure) for section, figures in tests.items() for measure, figure in figures],
+        *[
+            (section, "avg_market", measure, figure)
+            for section, figures in tests.items()
+            for measure, figure in figures
+        ],
     ]
     expected = [(*key, None if pd.isna(figure) else float(figure)) for *key, figure in expected]
     assert_same_rows(reports.team_report(spark, any_data, out_dir), expected)
@@ -100,15 +110,22 @@ def test_a_league_report_replaces_the_one_before(spark, medium_data, no_data, ou
     reports.league_report(spark, medium_data, out_dir)
     written = spark.read.parquet(f"{out_dir}/reports/leagues")
     assert written.filter("section = 'outliers' AND league_url IS NOT NULL AND total_value IS NOT NULL").count() > 0
-    assert all(float(row.text) == pytest.approx(row.figure, abs=0.005) and row.text[-3] == "." for row in written.filter("section = 'summary'").collect())
+    assert all(
+        float(row.text) == pytest.approx(row.figure, abs=0.005) and row.text[-3] == "."
+        for row in written.filter("section = 'summary'").collect()
+    )
     reports.league_report(spark, no_data, out_dir)
     assert not Path(out_dir, "reports/leagues/section=outliers").exists()
 
 
 def test_approximate_quartiles_are_within_their_error(spark, any_data):
     metrics = f"{notation.value('value_text')} AS market_value, {notation.height('height_text')} AS height_cm"
-    members = run_sql(f"SELECT player_position, {metrics} FROM {SQUAD_MEMBERS} WHERE player_position <> ''", any_data).to_pandas()
-    groups = dict(list(members.melt("player_position").query("value > 0").groupby(["player_position", "variable"]).value))
+    members = run_sql(
+        f"SELECT player_position, {metrics} FROM {SQUAD_MEMBERS} WHERE player_position <> ''", any_data
+    ).to_pandas()
+    groups = dict(
+        list(members.melt("player_position").query("value > 0").groupby(["player_position", "variable"]).value)
+    )
     found = rows_of(player_statistics.approx_player_quartiles(spark, any_data))
     assert {row[:3] for row in found} == {(*key, len(values)) for key, values in groups.items()}
     for position, metric, _, *quartiles in found:
@@ -127,12 +144,20 @@ def test_distinct_players_are_exact_while_they_fit_the_sketch(spark, any_data):
 
 
 def test_a_large_estimate_is_close_and_ignores_repeats(spark, tmp_path):
-    rows = [{"country_name": "AB"[n % 2], "player_name": f"P{n // 2 + n % 2 * 20_000}", "birth_text": "Mar 5, 1998"} for n in range(80_000)]
+    rows = [
+        {"country_name": "AB"[n % 2], "player_name": f"P{n // 2 + n % 2 * 20_000}", "birth_text": "Mar 5, 1998"}
+        for n in range(80_000)
+    ]
     estimates = []
     for name, parts in {"once": [rows], "repeated": [rows[::-1], rows[:30_000], rows[::7]]}.items():
         for number, part in enumerate(parts):
             handmade.write_rows(tmp_path / name / "squad_rows.parquet" / f"{number}.parquet", "squad_rows", part)
-        estimates.append({row.country_name: row.players for row in player_statistics.approx_distinct_players(spark, str(tmp_path / name)).collect()})
+        estimates.append(
+            {
+                row.country_name: row.players
+                for row in player_statistics.approx_distinct_players(spark, str(tmp_path / name)).collect()
+            }
+        )
     assert estimates[0] == estimates[1] == pytest.approx({"A": 40_000, "B": 40_000, None: 60_000}, rel=0.03)
 
 
@@ -145,16 +170,22 @@ def test_bootstrap_bands_agree_with_resampling_rows(spark, request, data):
     for pair, band in bands.groupby(["x_metric", "y_metric"]):
         x, y = teams[list(pair)].dropna().to_numpy().T
         grid = np.linspace(x.min(), x.max(), 100)
-        lines = [np.polyval(np.polyfit(x[rows], y[rows], 1), grid) for rows in draw.integers(len(x), size=(4000, len(x)))]
+        lines = [
+            np.polyval(np.polyfit(x[rows], y[rows], 1), grid) for rows in draw.integers(len(x), size=(4000, len(x)))
+        ]
         low, high = np.percentile(lines, [2.5, 97.5], axis=0)
         np.testing.assert_allclose(band.x, grid)
         np.testing.assert_allclose(band.fitted, np.polyval(np.polyfit(x, y, 1), grid))
-        assert max(np.max(np.abs(band.band_low - low) / (high - low)), np.max(np.abs(band.band_high - high) / (high - low))) < 0.15
+        assert max(
+            np.max(np.abs(band.band_low - low) / (high - low)), np.max(np.abs(band.band_high - high) / (high - low))
+        ) < 0.15
 
 
 def test_bootstrap_needs_three_rows_and_a_varying_x(spark, tmp_path):
     metrics = [(20, 25, 1, 5, 50), (20, 26, 2, 6, 70), (20, 28, "-", 9, 80)]
-    bands = chart_data.bootstrap_trend_bands(spark, handmade.write_tables(tmp_path, team_docs=handmade.team_docs_of(metrics)))
+    bands = chart_data.bootstrap_trend_bands(
+        spark, handmade.write_tables(tmp_path, team_docs=handmade.team_docs_of(metrics))
+    )
     assert_same_rows(bands.dropna().groupBy("x_metric").count(), [("avg_age", 200)])
 
 
@@ -163,10 +194,14 @@ def test_scatter_sample_is_fair(spark, medium_data):
     sample = chart_data.sample_scatter_points(spark, medium_data).toPandas()
     for season, teams in seasons:
         drawn = sample[sample.season == season]
-        assert len(drawn.merge(teams, on=["doc_id", "pos", *TEAM_METRICS]).drop_duplicates(["doc_id", "pos"])) == min(500, len(teams))
+        assert len(
+            drawn.merge(teams, on=["doc_id", "pos", *TEAM_METRICS]).drop_duplicates(["doc_id", "pos"])
+        ) == min(500, len(teams))
         assert drawn.weight.sum() == pytest.approx(len(teams))
         for name in TEAM_METRICS:
-            assert max(abs((drawn[name] <= value).mean() - (teams[name] <= value).mean()) for value in drawn[name]) <= 0.12
+            assert max(
+                abs((drawn[name] <= value).mean() - (teams[name] <= value).mean()) for value in drawn[name]
+            ) <= 0.12
 
 
 @pytest.mark.parametrize("job", [chart_data.sample_scatter_points, chart_data.bootstrap_trend_bands])

@@ -57,7 +57,9 @@ def test_only_the_team_list_counts_on_a_league_page():
     assert layouts.LINKS_PER_ROW["country"].read(page) == []
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "<b></i>", "<span><a>", "<div><td>", "&"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "<b></i>", "<span><a>", "<div><td>", "&"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
     parse_page(piece * 50_000)
@@ -65,8 +67,29 @@ def test_hostile_pages_take_linear_time(piece):
 
 
 PIECES = [
-    *('<table class="items">', '<table class="inline-table">', '<div id="yw1">', '<td class="posrela zentriert hauptlink rechts">'),
-    *("<tr>", "<tbody>", "<a>", "<img>", "</table>", "</td>", "</tr>", "</div>", "<!--", "<script>", "<", ">", '"', "x", "</>"),
+    *(
+        '<table class="items">',
+        '<table class="inline-table">',
+        '<div id="yw1">',
+        '<td class="posrela zentriert hauptlink rechts">',
+    ),
+    *(
+        "<tr>",
+        "<tbody>",
+        "<a>",
+        "<img>",
+        "</table>",
+        "</td>",
+        "</tr>",
+        "</div>",
+        "<!--",
+        "<script>",
+        "<",
+        ">",
+        '"',
+        "x",
+        "</>",
+    ),
 ]
 
 

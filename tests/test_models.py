@@ -31,7 +31,9 @@ def complete_teams(data_dir):
 
 
 def in_file_order(result):
-    return result.toPandas().sort_values([name for name in ("doc_id", "pos", "player_pos") if name in result.columns], ignore_index=True)
+    return result.toPandas().sort_values(
+        [name for name in ("doc_id", "pos", "player_pos") if name in result.columns], ignore_index=True
+    )
 
 
 def z_scores(teams):
@@ -93,7 +95,9 @@ def test_principal_components(spark, data):
     axes *= np.sign([axis[np.abs(axis).argmax()] for axis in axes])[:, None]
     found = in_file_order(segments.team_pca(spark, data))
     np.testing.assert_allclose(found[["pc1", "pc2"]], points @ axes[:2].T, atol=1e-8)
-    np.testing.assert_allclose(found[["pc1_share", "pc2_share"]].drop_duplicates(), [(singular**2 / (singular**2).sum())[:2]])
+    np.testing.assert_allclose(
+        found[["pc1_share", "pc2_share"]].drop_duplicates(), [(singular**2 / (singular**2).sum())[:2]]
+    )
 
 
 def test_clusters_and_their_profiles(spark, data, out_dir):
@@ -108,7 +112,9 @@ def test_clusters_and_their_profiles(spark, data, out_dir):
     by_size = clusters.size().rank(method="first", ascending=False).astype(int)
     expected = [(label, len(rows), int(by_size[label]), *rows.mean()) for label, rows in clusters]
     assert_same_rows(segments.cluster_profiles(spark, data), expected)
-    assert list(in_file_order(spark.read.parquet(f"{out_dir}/charts/cluster_plane").dropna(subset=["pc1", "pc2"])).cluster) == list(labels)
+    assert list(
+        in_file_order(spark.read.parquet(f"{out_dir}/charts/cluster_plane").dropna(subset=["pc1", "pc2"])).cluster
+    ) == list(labels)
 
 
 def test_elbow_curve(spark, data):
@@ -124,12 +130,16 @@ def test_planted_clusters_are_counted_and_found(spark, tmp_path):
     draw = np.random.default_rng(5)
     planted = np.repeat(np.arange(4), [150, 90, 40, 20])
     metrics = (100 * np.eye(5)[planted] + np.outer(planted, [0, 0, 0, 0, 50]) + draw.normal(20, 2, (300, 5))).round(1)
-    found = in_file_order(segments.choose_cluster_count(spark, handmade.write_tables(tmp_path, team_docs=handmade.team_docs_of(metrics))))
+    found = in_file_order(
+        segments.choose_cluster_count(spark, handmade.write_tables(tmp_path, team_docs=handmade.team_docs_of(metrics)))
+    )
     assert set(found.k) == {4} and list(found.cluster) == list(planted) and found.explained_share.min() > 0.95
 
 
 def test_the_curve_stops_at_the_number_of_distinct_teams(spark, tmp_path):
-    data_dir = handmade.write_tables(tmp_path, team_docs=handmade.team_docs_of([(20, 25, 3, 7, 140), (20, 25, 3, 9, 100)] * 3))
+    data_dir = handmade.write_tables(
+        tmp_path, team_docs=handmade.team_docs_of([(20, 25, 3, 7, 140), (20, 25, 3, 9, 100)] * 3)
+    )
     assert_same_rows(segments.elbow_curve(spark, data_dir), [(1, 6, 12.0), (2, 6, 0.0)])
     assert list(in_file_order(segments.cluster_teams(spark, data_dir)).cluster) == [1, 0] * 3
     assert set(segments.choose_cluster_count(spark, data_dir).toPandas().k) == {2}
@@ -151,11 +161,15 @@ def test_value_tiers(spark, data):
 
 def test_an_emptied_tier_stays_empty(spark, tmp_path):
     metrics = [(20, 25, 3, 7, value) for value in (1, 1, 1, 9, 9, 9)]
-    found = in_file_order(segments.refine_value_tiers(spark, handmade.write_tables(tmp_path, team_docs=handmade.team_docs_of(metrics))))
+    found = in_file_order(
+        segments.refine_value_tiers(spark, handmade.write_tables(tmp_path, team_docs=handmade.team_docs_of(metrics)))
+    )
     assert list(found.start_cluster) == [0, 0, 1, 1, 2, 2] and list(found.cluster) == [0, 0, 0, 2, 2, 2]
 
 
-@pytest.mark.parametrize("job", [segments.cluster_teams, segments.elbow_curve, valuation.split_teams], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job", [segments.cluster_teams, segments.elbow_curve, valuation.split_teams], ids=lambda job: job.__name__
+)
 def test_results_ignore_order_and_partitioning(spark, medium_data, tmp_path, settings, job):
     expected = rows_of(job(spark, medium_data))
     docs = read_rows(medium_data, "team_docs")[::-1]
@@ -169,14 +183,18 @@ def test_market_model(spark, data):
     teams = complete_teams(data)
     r2 = float(1 - ((teams.total_market - predictions(teams, teams)) ** 2).mean() / teams.total_market.var(ddof=0))
     terms = zip(["intercept", *FEATURES], least_squares(teams, FEATURES, "total_market").tolist())
-    assert_same_rows(valuation.fit_market_model(spark, data), [(*term, len(teams), r2) for term in terms], tolerance=1e-7)
+    assert_same_rows(
+        valuation.fit_market_model(spark, data), [(*term, len(teams), r2) for term in terms], tolerance=1e-7
+    )
 
 
 def test_an_exact_fit_and_one_that_is_not_unique(spark, tmp_path):
     draws = np.random.default_rng(1).integers(1, 40, (12, 4)).tolist()
     exact = handmade.team_docs_of([(a, b, c, d, 3 + 2 * a - b) for a, b, c, d in draws])
     expected = [(term, float(value), 12, 1.0) for term, value in zip(["intercept", *FEATURES], (3, 2, -1, 0, 0))]
-    assert_same_rows(valuation.fit_market_model(spark, handmade.write_tables(tmp_path / "exact", team_docs=exact)), expected)
+    assert_same_rows(
+        valuation.fit_market_model(spark, handmade.write_tables(tmp_path / "exact", team_docs=exact)), expected
+    )
 
     dependent = handmade.team_docs_of([(a, b, a + b, d, c) for a, b, c, d in draws])
     found = valuation.fit_market_model(spark, handmade.write_tables(tmp_path / "dependent", team_docs=dependent))
@@ -236,6 +254,8 @@ def test_held_out_values_influence_no_prediction(spark, odd_data, tmp_path):
     docs = {doc["doc_id"]: doc for doc in read_rows(odd_data, "detail_docs")}
     for doc_id, pos, player_pos in held_out:
         docs[doc_id]["teams"][pos]["players"][player_pos]["market_value"] *= 1000
-    after = in_file_order(valuation.player_value_model(spark, handmade.write_tables(tmp_path, detail_docs=docs.values())))
+    after = in_file_order(
+        valuation.player_value_model(spark, handmade.write_tables(tmp_path, detail_docs=docs.values()))
+    )
     assert held_out and before.predicted.notna().all()
     np.testing.assert_allclose(after.predicted, before.predicted)

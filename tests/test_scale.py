@@ -82,7 +82,9 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, hot_rows,
 def test_a_hot_key_is_salted_without_adaptive_execution(spark, hot_rows, settings, how):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"})
     joined = joins.skew_join(hot_rows, doubled_keys(spark), ["key"], how)
-    assert sorted(rows_of(joined)) == sorted(rows_of(hot_rows.join(doubled_keys(spark), "key", how).select(*joined.columns)))
+    assert sorted(rows_of(joined)) == sorted(
+        rows_of(hot_rows.join(doubled_keys(spark), "key", how).select(*joined.columns))
+    )
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60_000 / 8
 
 
@@ -94,7 +96,9 @@ def test_copies_are_dropped_before_the_shuffle(hot_rows):
 
 def test_only_the_needed_nested_fields_are_read(spark, small_data):
     read = re.findall(r"(?:teams|leagues):array<struct<(.*)", plan_of(quality.name_join_fanout(spark, small_data)))
-    assert {tuple(re.findall(r"(\w+):", fields)) for fields in read} == {("team_name",), ("team_name", "players", "age")}
+    assert {
+        tuple(re.findall(r"(\w+):", fields)) for fields in read
+    } == {("team_name",), ("team_name", "players", "age")}
     assert "html" not in plan_of(frontier.season_backfill_requests(spark, small_data))
 
 

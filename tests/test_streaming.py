@@ -77,7 +77,9 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, odd_data,
     assert_same_rows(job(spark, data_dir, out_dir), expected(odd_data))
 
 
-@pytest.mark.parametrize("job", [fetches.stream_team_counter, fetches.stream_crawl_health, squads.stream_squad_stats_join])
+@pytest.mark.parametrize(
+    "job", [fetches.stream_team_counter, fetches.stream_crawl_health, squads.stream_squad_stats_join]
+)
 def test_a_lateness_that_holds_changes_nothing(spark, odd_data, tmp_path, job):
     tables, expected = STREAMS[job]
     data_dir = deliver(odd_data, tmp_path / "in", tables, range(4))

@@ -83,7 +83,10 @@ def test_the_dry_run_gives_each_rejected_row_its_first_reason(spark, tmp_path):
     )
     expected = [
         ("countries", "not_null:country_id", 1),
-        *[("leagues", reason, 1) for reason in ("orphan:country_id", "too_long:league_name", "blank:league_name", "not_null:club_num")],
+        *[
+            ("leagues", reason, 1)
+            for reason in ("orphan:country_id", "too_long:league_name", "blank:league_name", "not_null:club_num")
+        ],
         ("leagues", "duplicate_url", 2),
         ("teams", "not_null:avg_age", 1),
     ]
@@ -103,14 +106,20 @@ def test_an_append_leaves_stored_files_alone(spark, odd_data, loads, out_dir):
 
 def test_published_rows_and_keys(spark, loads, out_dir):
     database, tables = Database.embedded(spark, out_dir), {load.spec.name: load.rows for load in loads}
-    tables["players"] = tables["players"].withColumn("date_of_birth", F.when(F.col("player_id") == 0, date(1200, 2, 3)).otherwise(F.col("date_of_birth")))
+    tables["players"] = tables["players"].withColumn(
+        "date_of_birth", F.when(F.col("player_id") == 0, date(1200, 2, 3)).otherwise(F.col("date_of_birth"))
+    )
     publish(spark, database, WAREHOUSE_TABLES, tables)
     as_after_task_retries = {name: rows.union(rows) for name, rows in tables.items()}
     publish(spark, database, WAREHOUSE_TABLES, as_after_task_retries)
     for spec in WAREHOUSE_TABLES:
         assert_same_rows(read_published(spark, database, spec), rows_of(tables[spec.name]))
 
-    for forbidden in ("INSERT INTO football.countries VALUES (1, 'Again')", "DELETE FROM football.teams", "UPDATE football.teams SET season = NULL"):
+    for forbidden in (
+        "INSERT INTO football.countries VALUES (1, 'Again')",
+        "DELETE FROM football.teams",
+        "UPDATE football.teams SET season = NULL",
+    ):
         with pytest.raises(Py4JJavaError, match="constraint|NULL"), transaction(spark, database) as sql:
             sql.execute(forbidden)
 
@@ -122,7 +131,11 @@ def test_published_rows_and_keys(spark, loads, out_dir):
 @pytest.mark.parametrize(
     ("given", "missing"),
     # The address and the user are made up; nothing connects to them.
-    [((None,), "url"), (("jdbc:postgresql://db.invalid/football",), "user, password"), (("jdbc:derby://db.invalid/x", "u"), "password")],
+    [
+        ((None,), "url"),
+        (("jdbc:postgresql://db.invalid/football",), "user, password"),
+        (("jdbc:derby://db.invalid/x", "u"), "password"),
+    ],
 )
 def test_missing_settings_fail_at_once(given, missing):
     with pytest.raises(ValueError, match=f"settings: {missing}"):
