@@ -12,6 +12,7 @@ from pitchside.jobs import JOBS
 
 # How the keyword parameters of a job are read from the command line, by their annotation.
 _OPTIONS = {
+    bool: {"action": "store_true"},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},

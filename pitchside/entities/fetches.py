@@ -1,5 +1,7 @@
 """Stored fetches: which are usable, which are current, and what became of a wanted URL."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +26,21 @@ def once_per_fetch(fetches: DataFrame) -> DataFrame:
     return dedup_first(fetches, ["fetch_id"], ["url"])
 
 
-def current_pages(pages: DataFrame, kind: str | None = None, **layouts: Layout) -> DataFrame:
-    """``url``, ``fetched_at`` and what ``layouts`` find on each URL's latest successful fetch.
+def current_pages(pages: DataFrame, only_if: Mapping[str, Column] | None = None, **layouts: Layout) -> DataFrame:
+    """``url``, ``fetched_at`` and what ``parse_pages`` finds on each URL's latest successful fetch."""
+    parsed = parse_pages(pages.filter(is_ok()).select("url", *FETCH_ORDER, "html"), only_if, **layouts)
+    return dedup_latest(parsed, ["url"], FETCH_ORDER).drop("fetch_id")
+
+
+def current_pages_of_kind(pages: DataFrame, kind: str, layout: Layout) -> DataFrame:
+    """The URLs whose latest successful fetch is of ``kind``, with what ``layout`` finds in a column of that name.
 
-    With ``kind``, only the URLs whose latest fetch is of that kind are returned, and only such fetches are
-    parsed. The others still take part in deciding which fetch is the latest.
+    Fetches of other kinds take part in deciding which is the latest, but their HTML is not read.
     """
-    wanted = F.lit(True) if kind is None else F.col("kind").eqNullSafe(kind)
-    answered = pages.filter(is_ok())
-    parsed = parse_pages(answered.filter(wanted).select("url", *FETCH_ORDER, "html"), **layouts)
-    others = answered.filter(~wanted).select("url", *FETCH_ORDER)
-    fetches = parsed.withColumn("_wanted", F.lit(True)).unionByName(others, allowMissingColumns=True)
-    return dedup_latest(fetches, ["url"], FETCH_ORDER).filter("_wanted").drop("_wanted", "fetch_id")
+    answered, of_kind = pages.filter(is_ok()), F.col("kind").eqNullSafe(kind)
+    parsed = parse_pages(answered.filter(of_kind).select("url", *FETCH_ORDER, "html"), **{kind: layout})
+    fetches = parsed.unionByName(answered.filter(~of_kind).select("url", *FETCH_ORDER), allowMissingColumns=True)
+    return dedup_latest(fetches, ["url"], FETCH_ORDER).filter(F.col(kind).isNotNull()).select("url", kind)
 
 
 def answered_requests(requests: DataFrame, pages: DataFrame, **layouts: Layout) -> DataFrame:

@@ -11,7 +11,8 @@ SITE_ROOT = f"https://{SITE_HOST}"
 # The site's paths: a country's league list, the season switch of a league, and a team's stats page.
 COUNTRY_PATH = "/wettbewerbe/national/wettbewerbe/"
 SEASON_QUERY = "/plus/?saison_id="
-STATS_URL_FORMAT = "%s/leistungsdaten/%s/reldata/%%26%s/plus/1"
+STATS_PATH = "/leistungsdaten/"
+STATS_URL_FORMAT = f"%s{STATS_PATH}%s/reldata/%%26%s/plus/1"
 
 _HOST = r"\A(?i:https?)://(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)"
 

@@ -84,24 +84,18 @@ def relabel(df: DataFrame, labels: DataFrame, key: str, label: str, fallback: st
 
 
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Merge two tables that each have one row per ``key``, and say in ``action`` what became of each key.
+    """One row per ``key`` of either table, with an ``action`` that says what became of it.
 
-    An update replaces the stored row whole, unless that row's ``version`` is the same or newer.
-    So applying an update twice, or an old one late, changes nothing.
+    The latest update replaces the stored row whole, unless that row's ``version`` is the same or newer. So
+    applying an update twice, or an old one late, changes nothing. Both tables are shuffled once, after each
+    task has reduced its own rows to one per key.
     """
     values = [name for name in stored.columns if name not in key]
-
-    def packed(side: DataFrame, name: str) -> DataFrame:
-        return side.select(*key, F.struct(*values).alias(name), F.struct(*version).alias(f"{name}_version"))
-
-    action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new_version") > F.col("old_version"), "replaced")
-        .otherwise("kept")
-    )
-    both = join_large(packed(stored, "old"), packed(updates, "new"), key, "full")
-    survivor = F.when(action == "kept", F.col("old")).otherwise(F.col("new"))
-    return both.select(*key, action.alias("action"), survivor.alias("row")).select(*key, "action", "row.*")
+    both = stored.withColumn("_stored", F.lit(True)).unionByName(updates.withColumn("_stored", F.lit(False)))
+    survivor = F.max_by(F.struct("_stored", *values), F.struct(*version, "_stored")).alias("row")
+    merged = both.groupBy(*key).agg(survivor, F.bool_or("_stored").alias("_known"))
+    action = F.when(F.col("row._stored"), "kept").when(F.col("_known"), "replaced").otherwise("inserted")
+    return merged.select(*key, action.alias("action"), "row.*").drop("_stored")
 
 
 def expand_seasons(df: DataFrame, seasons: Sequence[int]) -> DataFrame:

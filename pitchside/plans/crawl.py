@@ -15,7 +15,7 @@ from pitchside.entities.records import strip_names, with_accepted_entries
 from pitchside.entities.squads import attach_stats, page_figures, page_profiles
 from pitchside.entities.teams import clean_teams, distinct_teams, team_entries
 from pitchside.functions import urls
-from pitchside.functions.text import has_text, strip_text
+from pitchside.functions.text import has_text
 from pitchside.operators.joins import expand_seasons, join_large, skew_join
 from pitchside.operators.ordering import assign_ids
 from pitchside.operators.reshape import flatten, nest_children
@@ -29,8 +29,8 @@ from pitchside.schemas import (
     TEAM_FIELDS,
 )
 from pitchside.sources import layouts
-from pitchside.sources.exports import write_json_records, write_keyed_details, write_rejected
-from pitchside.sources.tables import read_table
+from pitchside.sources.exports import write_json_records, write_keyed_details, write_rejected, write_table
+from pitchside.sources.tables import read_countries_to_crawl, read_table
 from pitchside.workspace import materialize, output_folder, run_together
 
 CRAWL_SEASONS = range(STATED_SEASON, STATED_SEASON + 1)
@@ -78,49 +78,59 @@ def export_teams(
     return accepted(screened).select(*LEAGUE_SEASON, *TEAM_FIELDS)
 
 
-def export_details(team_docs: DataFrame, pages: DataFrame, out_dir: str, root: str = urls.SITE_ROOT) -> DataFrame:
-    """Write the keyed document of every team that has a page. Returns its records.
+def _pages_in_every_role(pages: DataFrame) -> DataFrame:
+    """Each current page as a team's header, as a squad and, if its URL allows, as a stats page.
 
-    A page's role follows from the URL that leads to it, which is known only after a join. So each page is
-    parsed once for all three roles, and the joins move what was found instead of HTML.
+    A page's role follows from the link that leads to it, which is known only after a join. Parsing first lets the
+    joins move what was found instead of HTML, and Parquet lets each of them read only its own role.
     """
-    parsed = materialize(
-        current_pages(pages, header=layouts.TEAM_HEADER, squad=layouts.SQUAD_LIST, stats=layouts.STATS_LIST)
-    )
-    headers = parsed.select(F.col("url").alias("team_url"), "fetched_at", "header.*")
-    wanted = join_large(distinct_teams(team_docs).drop("saved_at"), headers, "team_url", "left")
-    screened = screen(
-        wanted.withColumn("team_name", strip_text("team_name")), {"no_page": F.col("fetched_at").isNull()}
-    )
-    screened = assign_ids(screened, FILE_ORDER, "place", is_accepted())
-    teams = accepted(screened)
+    roles = {"header": layouts.TEAM_HEADER, "squad": layouts.SQUAD_LIST, "stats": layouts.STATS_LIST}
+    parsed = current_pages(pages, {"stats": F.col("url").contains(urls.STATS_PATH)}, **roles)
+    return write_table(parsed, output_folder(pages.sparkSession, None, "parsed_pages"))
 
-    def linked_pages(url: Column, content: str) -> DataFrame:
-        return skew_join(teams.select("team_url", url.alias("url")), parsed.select("url", content), ["url"], "inner")
+
+def _with_players(teams: DataFrame, parsed: DataFrame, root: str) -> DataFrame:
+    """``teams`` with the list of their ``players``, from the linked squad page and the team's own stats page."""
+
+    def linked_pages(url: Column, role: str) -> DataFrame:
+        return skew_join(teams.select("team_url", url.alias("url")), parsed.select("url", role), ["url"], "inner")
 
     profiles = page_profiles(linked_pages(urls.absolute_url("squad_link", root), "squad"), "team_url")
-    players = attach_stats(profiles, page_figures(linked_pages(urls.stats_url("team_url"), "stats"), "team_url"))
-    squads = nest_children(players, ["team_url"], "row_pos", "players", PLAYER_FIELDS)
-    filled = join_large(teams, squads, "team_url", "left").withColumn("players", F.coalesce("players", F.array()))
+    figures = page_figures(linked_pages(urls.stats_url("team_url"), "stats"), "team_url")
+    squads = nest_children(attach_stats(profiles, figures), ["team_url"], "row_pos", "players", PLAYER_FIELDS)
+    return join_large(teams, squads, "team_url", "left").withColumn("players", F.coalesce("players", F.array()))
 
-    parts = filled.withColumns({"listing": F.col("doc_id"), "part": F.floor(F.col("place") / TEAMS_PER_RECORD)})
-    saves = [F.min("place").alias("doc_id"), F.max("fetched_at").alias("saved_at")]
+
+def _as_records(teams: DataFrame) -> DataFrame:
+    """The teams of each listing in records of bounded size, numbered by the ``place`` of their first team."""
+    parts = teams.withColumns({"listing": F.col("doc_id"), "part": F.floor(F.col("place") / TEAMS_PER_RECORD)})
+    save = [F.min("place").alias("doc_id"), F.max("fetched_at").alias("saved_at")]
     fields = [*HEADER_FIELDS, "team_url", "players"]
-    nested = nest_children(parts, ["listing", "part", *LEAGUE_SEASON], "place", "teams", fields, *saves)
-    records = materialize(nested.select("doc_id", "saved_at", *LEAGUE_SEASON, "teams"))
-    run_together(
-        pages.sparkSession,
-        lambda: write_keyed_details(records, f"{out_dir}/detail_docs.jsonl"),
-        lambda: write_rejected(screened.select("team_url", *LEAGUE_SEASON, "reason"), out_dir, "crawled_details"),
-    )
-    return records
+    nested = nest_children(parts, ["listing", "part", *LEAGUE_SEASON], "place", "teams", fields, *save)
+    return nested.select("doc_id", "saved_at", *LEAGUE_SEASON, "teams")
+
+
+def export_details(team_docs: DataFrame, pages: DataFrame, out_dir: str, root: str = urls.SITE_ROOT) -> DataFrame:
+    """Write the keyed document of every team that has a page. Returns its records."""
+    parsed = _pages_in_every_role(pages)
+    headers = strip_names(parsed.select(F.col("url").alias("team_url"), "fetched_at", "header.*"))
+    wanted = join_large(distinct_teams(team_docs).drop("saved_at"), headers, "team_url", "left")
+    screened = assign_ids(screen(wanted, {"no_page": F.col("fetched_at").isNull()}), FILE_ORDER, "place", is_accepted())
+
+    def export() -> DataFrame:
+        records = materialize(_as_records(_with_players(accepted(screened), parsed, root)))
+        write_keyed_details(records, f"{out_dir}/detail_docs.jsonl")
+        return records
+
+    unseen = screened.select("team_url", *LEAGUE_SEASON, "reason")
+    return run_together(pages.sparkSession, export, lambda: write_rejected(unseen, out_dir, "crawled_details"))[0]
 
 
 def crawl_leagues(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, root: str = urls.SITE_ROOT
 ) -> DataFrame:
     """Turn the stored pages of the listed countries into valid leagues, each URL once."""
-    countries, pages = (read_table(spark, data_dir, name) for name in ("country_list", "site_pages"))
+    countries, pages = read_countries_to_crawl(spark, data_dir), read_table(spark, data_dir, "site_pages")
     return export_leagues(countries, pages, output_folder(spark, out_dir, "crawl_leagues"), root)
 
 

@@ -16,6 +16,7 @@ from pitchside.entities.details import (
 from pitchside.functions.arrays import count_present, list_length, sum_present
 from pitchside.operators.joins import upsert
 from pitchside.operators.reshape import flatten, nest_children
+from pitchside.operators.screening import accepted
 from pitchside.schemas import HEADER_FIELDS, LEAGUE_SEASON, TEAM_IDENTITY
 from pitchside.sources.documents import DETAIL_FEED
 from pitchside.sources.exports import read_json_export, write_keyed_details, write_rejected, write_table
@@ -68,7 +69,7 @@ def _next_version(spark: SparkSession, table: str) -> str:
 
 
 def merge_team_details(updates: DataFrame, table: str) -> DataFrame:
-    """Merge ``updates``, one row per team, into the latest version of ``table`` and store that as its next version.
+    """Merge the saved teams ``updates`` into the latest version of ``table`` and store that as its next version.
 
     The version that is read is never written to, so a stop at any point loses nothing.
     """
@@ -93,7 +94,7 @@ def upsert_team_details(
         lambda: write_table(latest_saves(entries.filter(~is_update)), _next_version(spark, table)),
         lambda: write_rejected(entries, out_dir, "team_details"),
     )
-    return merge_team_details(latest_saves(entries.filter(is_update)), table).select(
+    return merge_team_details(accepted(entries).filter(is_update), table).select(
         *TEAM_IDENTITY,
         "action",
         "doc_id",

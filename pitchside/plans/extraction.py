@@ -1,12 +1,10 @@
 """Typed rows from one kind of page at a time."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.entities.details import header_facts
-from pitchside.entities.fetches import current_pages, is_ok
+from pitchside.entities.fetches import current_pages_of_kind, is_ok
 from pitchside.entities.squads import page_figures, page_profiles
 from pitchside.functions.text import strip_to_null
 from pitchside.functions.urls import SITE_ROOT, absolute_url
@@ -17,7 +15,7 @@ from pitchside.workspace import materialize
 
 
 def _current(spark: SparkSession, data_dir: str, kind: str, layout: layouts.Layout) -> DataFrame:
-    return current_pages(read_table(spark, data_dir, "site_pages"), kind, **{kind: layout})
+    return current_pages_of_kind(read_table(spark, data_dir, "site_pages"), kind, layout)
 
 
 def extract_team_headers(spark: SparkSession, data_dir: str, *, root: str = SITE_ROOT) -> DataFrame:
@@ -41,8 +39,9 @@ def extraction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List rows and links found by each successful fetch. Zeros point to blocked pages and changed layouts."""
     kind = F.col("kind")
     pages = read_table(spark, data_dir, "site_pages").filter(is_ok() & kind.isin(*layouts.LINKS_PER_ROW))
-    parsed = parse_pages(pages.select("fetch_id", "url", kind, "html"), **layouts.LINKS_PER_ROW)
-    rows = reduce(F.coalesce, [F.when(kind == name, F.col(name)) for name in layouts.LINKS_PER_ROW])
+    own_layout = {name: kind == name for name in layouts.LINKS_PER_ROW}
+    parsed = parse_pages(pages.select("fetch_id", "url", kind, "html"), own_layout, **layouts.LINKS_PER_ROW)
+    rows = F.coalesce(*layouts.LINKS_PER_ROW)
     links = F.aggregate(rows, F.lit(0), lambda total, in_row: total + in_row)
     counts = materialize(
         parsed.select("fetch_id", "url", kind, F.size(rows).alias("list_rows"), links.alias("links")).distinct()

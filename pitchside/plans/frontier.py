@@ -16,7 +16,7 @@ from pitchside.operators.joins import expand_seasons, join_large, skew_join
 from pitchside.operators.links import follow_links
 from pitchside.sources import layouts
 from pitchside.sources.exports import write_table
-from pitchside.sources.tables import read_table
+from pitchside.sources.tables import read_countries_to_crawl, read_table
 from pitchside.workspace import materialize, output_folder
 
 BACKFILL_SEASONS = range(2018, 2024)
@@ -46,6 +46,23 @@ def _requests(source: DataFrame, **url_of_kind: Column) -> DataFrame:
     return source.unpivot([], [url.alias(kind) for kind, url in url_of_kind.items()], "kind", "url").dropna()
 
 
+def _on_site(entries: DataFrame, url: str, root: str) -> DataFrame:
+    return entries.filter(F.col(url).startswith(f"{root}/")).select(url).distinct()
+
+
+def _team_requests(teams: DataFrame, pages: DataFrame, root: str) -> DataFrame:
+    """Each team's own page and, once that has been fetched, its squad and stats pages."""
+    has_tabs = F.col("html").contains(layouts.TAB_BAR)
+    headers = current_pages(pages, {"header": has_tabs}, header=layouts.TEAM_HEADER)
+    links = headers.select(F.col("url").alias("team_url"), "fetched_at", "header.squad_link")
+    return _requests(
+        join_large(teams, links, "team_url", "left"),
+        team=F.col("team_url"),
+        squad=urls.absolute_url("squad_link", root),
+        stats=F.when(F.col("fetched_at").isNotNull(), urls.stats_url("team_url")),
+    )
+
+
 def crawl_frontier(
     spark: SparkSession,
     data_dir: str,
@@ -58,25 +75,10 @@ def crawl_frontier(
     pages = read_table(spark, data_dir, "site_pages")
     leagues = league_entries(read_table(spark, data_dir, "league_docs"), ["league_url"])
     teams = team_entries(read_table(spark, data_dir, "team_docs"), ["team_url"])
-    teams = teams.filter(F.col("team_url").startswith(f"{root}/")).select(F.col("team_url").alias("page")).distinct()
-
-    # Only a page that has a tab bar can link to a squad, so no other is parsed.
-    tabbed = pages.withColumn("html", F.when(F.col("html").contains(layouts.TAB_BAR), F.col("html")))
-    headers = current_pages(tabbed, header=layouts.TEAM_HEADER).select(
-        F.col("url").alias("page"), "fetched_at", "header.squad_link"
-    )
     wanted = [
-        _requests(read_table(spark, data_dir, "country_list"), country=urls.country_url("country_id", root)),
-        _requests(
-            leagues.filter(F.col("league_url").startswith(f"{root}/")),
-            league=urls.season_url("league_url", F.lit(season)),
-        ),
-        _requests(
-            join_large(teams, headers, "page", "left"),
-            team=F.col("page"),
-            squad=urls.absolute_url("squad_link", root),
-            stats=F.when(F.col("fetched_at").isNotNull(), urls.stats_url("page")),
-        ),
+        _requests(read_countries_to_crawl(spark, data_dir), country=urls.country_url("country_id", root)),
+        _requests(_on_site(leagues, "league_url", root), league=urls.season_url("league_url", F.lit(season))),
+        _team_requests(_on_site(teams, "team_url", root), pages, root),
     ]
     tried = with_history(reduce(DataFrame.unionByName, wanted).distinct(), pages)
     still_open = tried.filter(~F.col("fetched")).select("kind", "url", "attempts", "last_status", "last_fetched_at")

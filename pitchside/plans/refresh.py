@@ -18,7 +18,7 @@ from pitchside.sources.catalog import Warehouse
 from pitchside.sources.documents import DETAIL_FEED, LEAGUE_FEED, TEAM_FEED
 from pitchside.sources.exports import read_json_export
 from pitchside.sources.storage import exists, touch
-from pitchside.sources.tables import read_table
+from pitchside.sources.tables import read_countries_to_crawl, read_table
 from pitchside.workspace import output_folder, run_together
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def refresh_from_pages(
     ``out_dir`` skips the marked stages; new pages need a new ``out_dir``.
     """
     out_dir = output_folder(spark, out_dir, "refresh_from_pages")
-    country_list, pages = (read_table(spark, data_dir, name) for name in ("country_list", "site_pages"))
+    country_list, pages = read_countries_to_crawl(spark, data_dir), read_table(spark, data_dir, "site_pages")
 
     def stage(name: str, work: Callable[[], object]) -> None:
         mark = f"{out_dir}/finished/{name}"

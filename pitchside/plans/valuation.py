@@ -20,8 +20,9 @@ TARGET = "total_market"
 _IS_TEST = "split = 'test'"
 _IS_TRAIN = "split = 'train'"
 
-# Market value rises and falls over a career. These ages anchor the pieces of that curve.
-_CAREER_AGES = (16, 21, 25, 29, 33, 42)
+# Market value rises to a peak age and falls after it; ages farther from it than the reach count as that far.
+_PEAK_AGE = 26
+_CAREER_REACH = 16
 
 
 def split_teams(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
@@ -89,12 +90,11 @@ def _can_be_valued(player: Column) -> Column:
 
 def _player_features() -> dict[str, Column]:
     """Bounded or slowly growing terms, so that an absurd age or count cannot run away with a prediction."""
-    stages = {
-        f"years_from_{start}": F.least(F.greatest(F.col("age"), F.lit(start)), F.lit(end)) - start
-        for start, end in zip(_CAREER_AGES, _CAREER_AGES[1:])
+    from_peak = F.least(F.abs(F.col("age").cast("double") - _PEAK_AGE), F.lit(_CAREER_REACH))
+    return {
+        "age_curve": from_peak * from_peak,
+        "log_national_players": F.log1p(F.greatest("national_players_num", F.lit(0))),
     }
-    counts = ("minutes_played", "national_players_num")
-    return stages | {f"log_{name}": F.log1p(F.greatest(F.col(name), F.lit(0))) for name in counts}
 
 
 def player_value_model(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:

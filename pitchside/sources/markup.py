@@ -10,11 +10,13 @@ from html import unescape
 
 _ATTRIBUTE_TEXT = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+"""
 _MARKUP = re.compile(
-    r"(<(?:!--(?:-?>|.*?(?:-->|\Z))"
-    r"|(script|style|title|textarea|template|noscript)(?=[\s/>])(?:[^<]++|<(?!/\2[\s/>]))*+(?:<[^>]*+>?)?"
-    rf"|/?[a-z](?:{_ATTRIBUTE_TEXT}>|.*)"
-    r"|[!?/][^>]*+>?))",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
+    rf"""(<(?:
+        (script|style|title|textarea|template|noscript)(?=[\s/>])(?:[^<]++|<(?!/\2[\s/>]))*+(?:<[^>]*+>?)?  # unshown
+      | /?[a-z][^>=]*+(?:>|="[^"]*+">|{_ATTRIBUTE_TEXT}>|.*)  # a tag, the simplest forms first and a cut-off one last
+      | !--(?:-?>|.*?(?:-->|\Z))  # a comment
+      | [!?/][^>]*+>?  # a doctype, or something that browsers skip like one
+    ))""",
+    re.IGNORECASE | re.DOTALL | re.ASCII | re.VERBOSE,
 )
 _TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_ATTRIBUTE_TEXT})>", re.IGNORECASE | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -48,6 +50,10 @@ class Element:
         """All text inside, unstripped, or None if there is none."""
         return "".join(self.page[1][self.text_start : self.text_end]) or None
 
+    def release(self) -> None:
+        """Free the whole page now. Its elements refer to each other, which would leave it to the garbage collector."""
+        self.page[0].clear()
+
     def find_all(self, tag: str | None = None, css_class: str | None = None) -> list["Element"]:
         """The descendants with that tag and class, in page order."""
         return [
@@ -97,10 +103,11 @@ def parse_page(html: str) -> Element:
             close(name)
         element = Element(name, attrs, classes, page)
         stack[-1].children.append(element)
-        open_depths[name].append(len(stack))
-        stack.append(element)
         if name in _VOID:
-            close_top()
+            element.end, element.text_end = element.start, element.text_start
+        else:
+            open_depths[name].append(len(stack))
+            stack.append(element)
 
     known = {}
     pieces = _MARKUP.split(html)
@@ -115,4 +122,5 @@ def parse_page(html: str) -> Element:
                 start(name, attrs, classes)
         if text:
             texts.append(unescape(text) if "&" in text else text)
-    return stack[0]
+    stack.clear()
+    return elements[0]

@@ -4,10 +4,11 @@ Jobs parse before they deduplicate or join. What a layout finds is a small fract
 so the HTML itself is never shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -16,22 +17,32 @@ from pitchside.sources.layouts import Layout
 from pitchside.sources.markup import parse_page
 
 
-def parse_pages(pages: DataFrame, **layouts: Layout) -> DataFrame:
+def _read_page(html: str | None, layouts: Iterable[Layout], wanted: Iterable[bool]) -> list:
+    page = parse_page(html or "")
+    found = [layout.read(page) if applies else None for layout, applies in zip(layouts, wanted)]
+    page.release()
+    return found
+
+
+def parse_pages(pages: DataFrame, only_if: Mapping[str, Column] | None = None, **layouts: Layout) -> DataFrame:
     """Replace ``html`` by one column for each of ``layouts``. A page is parsed once, however many there are.
 
-    Filter and select first: Spark pushes neither through a Python step.
+    A layout that has a condition in ``only_if`` gives null where that fails, and a page that no layout
+    wants never leaves the JVM. Filter and select first: Spark pushes neither through a Python step.
     """
-    kept = [field for field in pages.schema if field.name != "html"]
+    kept = pages.drop("html").schema
     schema = T.StructType([*kept, *[T.StructField(name, layout.dtype) for name, layout in layouts.items()]])
-    readers = [(name, layout.read, to_arrow_type(layout.dtype)) for name, layout in layouts.items()]
+    arrow_types = [to_arrow_type(layout.dtype) for layout in layouts.values()]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trees = (parse_page(html.as_py() or "") for html in batch.column("html"))
-            found = [[read(tree) for _, read, _ in readers] for tree in trees]
-            batch = batch.drop_columns("html")
-            for place, (name, _, arrow_type) in enumerate(readers):
-                batch = batch.append_column(name, pa.array([page[place] for page in found], arrow_type))
+            texts, wishes = batch.column("html"), batch.column("_wanted").to_pylist()
+            found = [_read_page(html.as_py(), layouts.values(), wanted) for html, wanted in zip(texts, wishes)]
+            batch = batch.select(kept.names)
+            for place, name in enumerate(layouts):
+                batch = batch.append_column(name, pa.array([page[place] for page in found], arrow_types[place]))
             yield batch
 
-    return spread(pages).mapInArrow(parse, schema)
+    wanted = F.array(*[(only_if or {}).get(name, F.lit(True)) for name in layouts])
+    marked = pages.withColumns({"_wanted": wanted, "html": F.when(F.array_contains(wanted, True), F.col("html"))})
+    return spread(marked).mapInArrow(parse, schema)

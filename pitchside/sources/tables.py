@@ -8,6 +8,7 @@ A data folder holds each table under its name, as a file or a folder of files:
 - ``country_list.csv``.
 """
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,16 @@ from pyspark.sql import functions as F
 
 from pitchside import schemas
 from pitchside.operators.ordering import assign_ids
+from pitchside.operators.reshape import constant_rows
 from pitchside.sources import documents
 from pitchside.sources.exports import read_json_export, with_table_spelling
 from pitchside.sources.storage import exists, matching_paths
 
+log = logging.getLogger(__name__)
+
+# The site's numbers for the countries of the five big European leagues.
+DEFAULT_COUNTRIES = {189: "England", 50: "France", 40: "Germany", 75: "Italy", 157: "Spain"}
+
 _FORMS = ("parquet", "jsonl", "json", "csv")
 _FEEDS = {feed.table: feed for feed in documents.JSON_FEEDS}
 
@@ -74,6 +81,15 @@ def read_table(
     return spark.read.schema(schema).parquet(location)
 
 
+def read_countries_to_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country list of ``data_dir`` or, if it has none, the five default countries."""
+    if exists(spark, _locate(spark, data_dir, "country_list")):
+        return read_table(spark, data_dir, "country_list")
+    log.info("No country list in %s: taking %s", data_dir, ", ".join(DEFAULT_COUNTRIES.values()))
+    rows = constant_rows(spark, country_id=DEFAULT_COUNTRIES.keys(), country_name=DEFAULT_COUNTRIES.values())
+    return rows.to(schemas.TABLES["country_list"])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet table ``name`` as a stream of its present and future files."""
     reader = spark.readStream.schema(schemas.TABLES[name])

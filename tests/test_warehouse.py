@@ -67,6 +67,12 @@ def test_one_violation_stops_all_writes(spark, loads, out_dir, column, value, me
     assert not Path(out_dir).exists()
 
 
+def test_a_strict_load_writes_nothing_if_a_row_is_rejected(spark, odd_data, out_dir):
+    with pytest.raises(ConstraintError, match="^countries: "):
+        warehouse.load_warehouse(spark, odd_data, out_dir, strict=True)
+    assert not Path(out_dir).exists()
+
+
 def test_the_dry_run_gives_each_rejected_row_its_first_reason(spark, tmp_path):
     good = {"league_name": "North", "league_url": "u", "club_num": "2", "player_num": "3", "total_value": "€1m"}
     faults = [{"league_name": "N" * 31, "club_num": "-"}, {"league_name": " "}, {"club_num": "3000000000"}, {}, {}, {}]
