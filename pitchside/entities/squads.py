@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchside.entities.records import strip_names
 from pitchside.functions import numbers
 from pitchside.functions.arrays import compact_strings, stride_slice
+from pitchside.functions.columns import aliased
 from pitchside.functions.dates import birth_date_text, mark_unknown_date
 from pitchside.functions.text import UNKNOWN_TEXT, has_text, join_nationalities, strip_text, strip_to_null
 from pitchside.operators.dedup import dedup_first, dedup_last, latest_version_rows
@@ -64,21 +65,17 @@ def _figure_columns(minutes_text: Column) -> dict[str, Column]:
     return figures | {"minutes_played": numbers.parse_minutes(minutes_text)}
 
 
-def _named(columns: dict[str, Column]) -> list[Column]:
-    return [value.alias(name) for name, value in columns.items()]
-
-
 def page_profiles(pages: DataFrame, key: str) -> DataFrame:
     """``key``, ``row_pos`` and the profile of each named player in the parsed lists ``squad``."""
     rows = flatten(pages.select(key, "squad"), "squad", pos="row_pos").filter(has_text("player_name"))
-    return rows.select(key, "row_pos", *_named(profile_columns()))
+    return rows.select(key, "row_pos", *aliased(profile_columns()))
 
 
 def page_figures(pages: DataFrame, key: str) -> DataFrame:
     """``key``, ``row_pos``, the name and the season figures of each named player in the parsed lists ``stats``."""
     rows = flatten(pages.select(key, "stats"), "stats", pos="row_pos").filter(has_text("player_name"))
     columns = {"player_name": strip_text("player_name"), **_figure_columns(F.col("minutes_text"))}
-    return rows.select(key, "row_pos", *_named(columns))
+    return rows.select(key, "row_pos", *aliased(columns))
 
 
 def full_names(name_texts: str = "name_texts") -> Column:
@@ -95,7 +92,7 @@ def unpack_stats(lists: DataFrame, names: Column | None = None) -> DataFrame:
     )
     figures = _figure_columns(F.get("minute_texts", 0))
     figures |= {name: F.when(F.array_size("cell_texts") > cell, figures[name]) for name, cell in FIGURE_CELLS.items()}
-    return rows.select(*kept, "player_pos", "player_name", *_named(figures))
+    return rows.select(*kept, "player_pos", "player_name", *aliased(figures))
 
 
 def attach_stats(squads: DataFrame, stats: DataFrame, team: Sequence[str] = ("team_url",)) -> DataFrame:

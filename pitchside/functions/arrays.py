@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchside.functions.columns import ColumnOrName
 from pitchside.functions.numbers import nan_to_null
-from pitchside.functions.text import ColumnOrName, strip_text
+from pitchside.functions.text import strip_text
 
 
 def number_list(numbers: Sequence, item_type: str) -> Column:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchside.functions.text import UNKNOWN_DATE, ColumnOrName, read_notation, strip_text
+from pitchside.functions.columns import ColumnOrName
+from pitchside.functions.text import UNKNOWN_DATE, read_notation, strip_text
 
 # The site's date notation, as in "Mar 5, 1998".
 SITE_DATE_FORMAT = "MMM d, yyyy"

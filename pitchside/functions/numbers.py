@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchside.functions.text import ColumnOrName, as_column, read_notation, strip_text
+from pitchside.functions.columns import ColumnOrName, as_column
+from pitchside.functions.text import read_notation, strip_text
 from pitchside.schemas import MONEY_METRICS
 
 # Suffixes of money text and the power of ten that each stands for.

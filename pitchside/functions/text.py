@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchside.functions.columns import ColumnOrName, as_column
+
 # The characters with the Unicode property White_Space. SQL's own trim removes only the plain space.
 _SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "".join(map(chr, _SPACES))
@@ -13,12 +15,6 @@ WHITE_SPACE = "".join(map(chr, _SPACES))
 UNKNOWN_TEXT = "empty string"
 UNKNOWN_DATE = "00-00-0000"
 
-ColumnOrName = Column | str
-
-
-def as_column(column: ColumnOrName) -> Column:
-    return F.col(column) if isinstance(column, str) else column
-
 
 def strip_text(text: ColumnOrName) -> Column:
     """``text`` without Unicode white space at either end.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchside.functions.text import ColumnOrName, as_column
+from pitchside.functions.columns import ColumnOrName, as_column
 
 SITE_HOST = "www.football.example"
 SITE_ROOT = f"https://{SITE_HOST}"

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.boundaries import interpolate, tukey_fences
+from pitchside.functions.columns import aliased
 from pitchside.operators.joins import lookup
 from pitchside.operators.ordering import place_in_group, running_total
 from pitchside.operators.reshape import constant_rows, melt
@@ -39,7 +40,7 @@ def _summarize(counted: DataFrame, by: Sequence[str], shares: Mapping[str, float
         neighbours[f"_{name}_high"] = F.min(F.when((reached - 1) * parts >= position, F.col("value")))
         between = F.pmod((F.col("n") - 1) * part, parts)
         quantile[name] = interpolate(F.col(f"_{name}_low"), F.col(f"_{name}_high"), between, parts)
-    found = [value.alias(name) for name, value in neighbours.items()]
+    found = aliased(neighbours)
     return counted.groupBy(*by).agg(F.sum("count").alias("n"), *found, *others).withColumns(quantile).drop(*neighbours)
 
 

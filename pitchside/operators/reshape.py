@@ -1,10 +1,13 @@
 """Between nested and flat, and between wide and long."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.functions.columns import aliased
+
 
 def explode_with_position(df: DataFrame, items: Column | str, pos: str, item: str) -> DataFrame:
     """A row per item of the list ``items``, with its place from 0.
@@ -61,10 +64,9 @@ def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Spark would copy them into the filter and evaluate them again for the result. It does not look
     through a generator.
     """
-    computed = F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))
-    return df.withColumn("_once", F.explode(computed)).withColumns(
-        {name: F.col("_once")[name] for name in columns}
-    ).drop("_once")
+    computed = F.array(F.struct(*aliased(columns)))
+    unpacked = {name: F.col("_once")[name] for name in columns}
+    return df.withColumn("_once", F.explode(computed)).withColumns(unpacked).drop("_once")
 
 
 def melt(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (), keep_nulls: bool = False) -> DataFrame:
@@ -78,6 +80,11 @@ def normalize_names(df: DataFrame, renames: Mapping[str, str] | None = None) ->
     return df.toDF(*[(renames or {}).get(name, name).lower() for name in df.columns])
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``tables``, matched by column name; a column that one of them lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
 def constant_rows(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """A table of a few literal rows, given column by column, that needs no Python worker."""
     lists = [F.lit(list(values)).alias(name) for name, values in columns.items()]

@@ -58,9 +58,8 @@ def train_test_split(df: DataFrame, key: Sequence[str], test_share: float = 0.2,
     stored, order = materialize(df).withColumn("_draw", random_key(key, seed)), ["_draw", *key]
     last = _last_of_share(stored.select(*order), order, Fraction(str(test_share)))
     bound = [F.lit(last and last[name]).cast(stored.schema[name].dataType).alias(name) for name in order]
-    return stored.withColumn(
-        "split", F.when(F.struct(*order) <= F.struct(*bound), "test").otherwise("train")
-    ).drop("_draw")
+    split = F.when(F.struct(*order) <= F.struct(*bound), "test").otherwise("train")
+    return stored.withColumn("split", split).drop("_draw")
 
 
 def sample_per_group(df: DataFrame, by: Sequence[str], key: Sequence[str], size: int, seed: int = SEED) -> DataFrame:

@@ -9,6 +9,7 @@ from pitchside.entities.leagues import is_whole_record, league_entries, validate
 from pitchside.entities.records import with_accepted_entries
 from pitchside.entities.teams import clean_teams, has_context, team_entries, typed_teams
 from pitchside.functions.arrays import list_length
+from pitchside.operators.reshape import union_all
 from pitchside.operators.screening import accepted, screen
 from pitchside.schemas import FILE_ORDER, LEAGUE_FIELDS, LEAGUE_SEASON, TEAM_FIELDS, TEAM_METRICS
 from pitchside.sources.exports import write_json_records, write_json_records_if_any, write_rejected
@@ -89,4 +90,4 @@ def route_records(spark: SparkSession, data_dir: str, out_dir: str | None = None
         partial(deliver, "teams", _routed_teams(read_table(spark, data_dir, "team_docs")), changed=True),
         partial(deliver, "details", _routed_details(read_table(spark, data_dir, "detail_docs")), changed=False),
     )
-    return reduce(DataFrame.unionByName, accounts)
+    return union_all(accounts)

@@ -20,14 +20,7 @@ from pitchside.operators.joins import expand_seasons, join_large, skew_join
 from pitchside.operators.ordering import assign_ids
 from pitchside.operators.reshape import flatten, nest_children
 from pitchside.operators.screening import accepted, is_accepted, screen
-from pitchside.schemas import (
-    FILE_ORDER,
-    HEADER_FIELDS,
-    LEAGUE_FIELDS,
-    LEAGUE_SEASON,
-    PLAYER_FIELDS,
-    TEAM_FIELDS,
-)
+from pitchside.schemas import FILE_ORDER, HEADER_FIELDS, LEAGUE_FIELDS, LEAGUE_SEASON, PLAYER_FIELDS, TEAM_FIELDS
 from pitchside.sources import layouts
 from pitchside.sources.exports import write_json_records, write_keyed_details, write_rejected, write_table
 from pitchside.sources.tables import read_countries_to_crawl, read_table
@@ -39,9 +32,8 @@ CRAWL_SEASONS = range(STATED_SEASON, STATED_SEASON + 1)
 def export_leagues(countries: DataFrame, pages: DataFrame, out_dir: str, root: str = urls.SITE_ROOT) -> DataFrame:
     """Write a record per fetch of a listed country's page, with the leagues that it adds. Returns those leagues."""
     named = strip_names(countries).filter(F.col("country_id").isNotNull() & (F.col("country_name") != ""))
-    requests = named.groupBy(
-        urls.country_url("country_id", root).alias("url")
-    ).agg(F.min("country_name").alias("country_name"))
+    wanted = named.withColumn("url", urls.country_url("country_id", root))
+    requests = wanted.groupBy("url").agg(F.min("country_name").alias("country_name"))
     candidates = pages.filter(F.col("url").startswith(root + urls.COUNTRY_PATH))
     docs = answered_requests(requests, candidates, leagues=layouts.LEAGUE_LIST)
     entries = league_entries(docs).withColumn("league_url", urls.absolute_url("league_url", root))
@@ -56,9 +48,11 @@ def export_leagues(countries: DataFrame, pages: DataFrame, out_dir: str, root: s
 
 
 def export_teams(
-    league_docs: DataFrame, pages: DataFrame, out_dir: str, seasons: Sequence[
-        int
-    ] = CRAWL_SEASONS, root: str = urls.SITE_ROOT
+    league_docs: DataFrame,
+    pages: DataFrame,
+    out_dir: str,
+    seasons: Sequence[int] = CRAWL_SEASONS,
+    root: str = urls.SITE_ROOT,
 ) -> DataFrame:
     """Write a record per fetch of a known league's page that adds teams. Returns those teams."""
     listed = league_entries(league_docs, ["league_name", "league_url"])

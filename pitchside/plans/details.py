@@ -18,7 +18,7 @@ from pitchside.operators.joins import upsert
 from pitchside.operators.reshape import flatten, nest_children
 from pitchside.operators.screening import accepted
 from pitchside.schemas import HEADER_FIELDS, LEAGUE_SEASON, TEAM_IDENTITY
-from pitchside.sources.documents import DETAIL_FEED
+from pitchside.sources.documents import DETAIL_FEED, scan_or_empty
 from pitchside.sources.exports import read_json_export, write_keyed_details, write_rejected, write_table
 from pitchside.sources.storage import committed_versions, version_folder
 from pitchside.sources.tables import read_table
@@ -74,10 +74,8 @@ def merge_team_details(updates: DataFrame, table: str) -> DataFrame:
     The version that is read is never written to, so a stop at any point loses nothing.
     """
     spark = updates.sparkSession
-    versions = committed_versions(spark, table)
-    stored = spark.read.schema(updates.schema).parquet(
-        version_folder(table, versions[-1])
-    ) if versions else updates.limit(0)
+    latest = version_folder(table, max(committed_versions(spark, table), default=-1))
+    stored = scan_or_empty(spark, latest, "parquet", updates.schema)
     return write_table(upsert(stored, updates, TEAM_IDENTITY, SAVE_ORDER), _next_version(spark, table))
 
 

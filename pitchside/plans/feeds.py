@@ -1,6 +1,6 @@
 """Delivered hand-over files: landing them in a folder, auditing them and reading them into rows."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from pitchside.entities.details import players_of
 from pitchside.entities.records import read_metrics
 from pitchside.functions.arrays import list_length
 from pitchside.functions.text import strip_to_null
-from pitchside.operators.reshape import flatten, spread
-from pitchside.schemas import HEADER_FIELDS, LEAGUE_FIELDS, LEAGUE_SEASON, PLAYER_FIELDS, TEAM_FIELDS
+from pitchside.operators.reshape import flatten, spread, union_all
 from pitchside.plans.warehouse import prepare_loads, refresh_warehouse
+from pitchside.schemas import HEADER_FIELDS, LEAGUE_FIELDS, LEAGUE_SEASON, PLAYER_FIELDS, TEAM_FIELDS
 from pitchside.sources import documents
 from pitchside.sources.documents import DETAIL_FEED, JSON_FEEDS, LEAGUE_FEED, TEAM_FEED, Feed
 from pitchside.sources.tables import as_saved_records, read_table
@@ -100,4 +100,4 @@ def audit_documents(files: DataFrame, feed: Feed) -> DataFrame:
 def audit_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the JSON hand-overs that are missing, empty or cut off, before a load relies on them."""
     audits = [audit_documents(_deliveries(spark, data_dir, feed.name), feed) for feed in JSON_FEEDS]
-    return reduce(DataFrame.unionByName, audits)
+    return union_all(audits)

@@ -1,7 +1,6 @@
 """Steering a crawl: which fetches are usable, where redirects end, and what is still to be fetched."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +9,12 @@ from pitchside.entities.fetches import FETCH_ORDER, REDIRECTS, current_pages, is
 from pitchside.entities.leagues import STATED_SEASON, league_entries
 from pitchside.entities.teams import team_entries
 from pitchside.functions import urls
+from pitchside.functions.columns import aliased
 from pitchside.functions.text import has_text
 from pitchside.operators.dedup import dedup_latest
 from pitchside.operators.joins import expand_seasons, join_large, skew_join
 from pitchside.operators.links import follow_links
+from pitchside.operators.reshape import union_all
 from pitchside.sources import layouts
 from pitchside.sources.exports import write_table
 from pitchside.sources.tables import read_countries_to_crawl, read_table
@@ -43,7 +44,7 @@ def season_backfill_requests(
 
 
 def _requests(source: DataFrame, **url_of_kind: Column) -> DataFrame:
-    return source.unpivot([], [url.alias(kind) for kind, url in url_of_kind.items()], "kind", "url").dropna()
+    return source.unpivot([], aliased(url_of_kind), "kind", "url").dropna()
 
 
 def _on_site(entries: DataFrame, url: str, root: str) -> DataFrame:
@@ -80,7 +81,7 @@ def crawl_frontier(
         _requests(_on_site(leagues, "league_url", root), league=urls.season_url("league_url", F.lit(season))),
         _team_requests(_on_site(teams, "team_url", root), pages, root),
     ]
-    tried = with_history(reduce(DataFrame.unionByName, wanted).distinct(), pages)
+    tried = with_history(union_all(wanted).distinct(), pages)
     still_open = tried.filter(~F.col("fetched")).select("kind", "url", "attempts", "last_status", "last_fetched_at")
     return write_table(still_open, f"{output_folder(spark, out_dir, 'crawl_frontier')}/open_requests", ["kind"])
 
@@ -89,9 +90,8 @@ def resolve_redirects(spark: SparkSession, data_dir: str, *, max_hops: int = MAX
     """Where each redirecting URL ends, going by every URL's latest fetch. Loops end as ``too_many``."""
     fetches = read_table(spark, data_dir, "site_pages").select("url", *FETCH_ORDER, "status", "redirect_to")
     latest = materialize(dedup_latest(fetches, ["url"], FETCH_ORDER).drop(*FETCH_ORDER))
-    links = latest.filter(F.col("status").isin(*REDIRECTS)).select(
-        "url", F.col("redirect_to").alias("final_url")
-    ).dropna()
+    redirecting = latest.filter(F.col("status").isin(*REDIRECTS) & F.col("redirect_to").isNotNull())
+    links = redirecting.select("url", F.col("redirect_to").alias("final_url"))
     chains = follow_links(links, "url", "final_url", max_hops)
     answers = latest.select(F.col("url").alias("final_url"), F.when(is_ok(), "ok").otherwise("failed").alias("outcome"))
     outcome = F.when(F.col("final_url").isNull(), "too_many").otherwise(F.coalesce("outcome", F.lit("unfetched")))

@@ -69,18 +69,16 @@ def team_value_change(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = read_metrics(teams.filter(F.col("team_url").endswith(F.concat(F.lit("/"), F.col("season").cast("string")))))
     history = Window.partitionBy("club_url").orderBy("season")
     previous = F.when(F.lag("season").over(history) + 1 == F.col("season"), F.lag("total_market").over(history))
-    seasons = dated.select(
-        club_url("team_url").alias("club_url"), "season", "total_market"
-    ).withColumn("previous_market", previous)
+    clubs = dated.select(club_url("team_url").alias("club_url"), "season", "total_market")
+    seasons = clubs.withColumn("previous_market", previous)
     change = F.col("total_market") - F.col("previous_market")
     return seasons.withColumns({"value_change": change, "change_pct": F.try_divide(100 * change, "previous_market")})
 
 
 def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which clubs supplied each league with players who joined during their season, and what those are worth."""
-    members = _members(
-        spark, data_dir, *LEAGUE_SEASON, "joined_text", "signed_from", "value_text"
-    ).filter(_IN_NAMED_LEAGUE)
+    fields = [*LEAGUE_SEASON, "joined_text", "signed_from", "value_text"]
+    members = _members(spark, data_dir, *fields).filter(_IN_NAMED_LEAGUE)
     dated = evaluate_once(members, {"joined": parse_date("joined_text"), "signed_from": strip_to_null("signed_from")})
     season_joined = F.year("joined") - (F.month("joined") < SEASON_FIRST_MONTH).cast("int")
     signings = dated.filter((season_joined == F.col("season")) & F.col("signed_from").isNotNull())

@@ -69,9 +69,8 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     sketch = F.theta_sketch_agg("player", _SKETCH_BITS).alias("sketch")
     countries = materialize(sightings.groupBy("country_name").agg(F.count("*").alias("sightings"), sketch))
     overall = countries.agg(
-        F.coalesce(
-            F.sum("sightings"), F.lit(0)
-        ).alias("sightings"), F.theta_union_agg("sketch", _SKETCH_BITS).alias("sketch")
+        F.coalesce(F.sum("sightings"), F.lit(0)).alias("sightings"),
+        F.theta_union_agg("sketch", _SKETCH_BITS).alias("sketch"),
     )
     both = countries.unionByName(overall, allowMissingColumns=True)
     return both.select("country_name", "sightings", F.theta_sketch_estimate("sketch").alias("players"))

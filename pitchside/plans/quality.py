@@ -1,7 +1,5 @@
 """Checks of the raw data: broken columns and keys, orphans, missing values, and stated against counted totals."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +10,13 @@ from pitchside.entities.relations import LEAGUES, PLAYERS, TEAMS, stored_values
 from pitchside.entities.squads import squad_members
 from pitchside.entities.teams import distinct_teams, team_entries, typed_teams
 from pitchside.functions.arrays import list_length
+from pitchside.functions.columns import aliased
 from pitchside.functions.numbers import parse_player_value, total_of
 from pitchside.functions.text import UNKNOWN_DATE, UNKNOWN_TEXT, strip_text
 from pitchside.operators.constraints import column_violations, key_violations
 from pitchside.operators.joins import join_large, lookup, orphans
 from pitchside.operators.profile import null_counts
-from pitchside.operators.reshape import flatten
+from pitchside.operators.reshape import flatten, union_all
 from pitchside.schemas import (
     FILE_ORDER,
     LEAGUE_METRICS,
@@ -35,7 +34,7 @@ PLACEHOLDERS = ("", "-", UNKNOWN_TEXT, UNKNOWN_DATE)
 
 def _labelled(label: str, **parts: DataFrame) -> DataFrame:
     """The parts as one table, with each part's name in a first column ``label``."""
-    return reduce(DataFrame.unionByName, [part.select(F.lit(name).alias(label), "*") for name, part in parts.items()])
+    return union_all([part.select(F.lit(name).alias(label), "*") for name, part in parts.items()])
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +114,8 @@ def name_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per player field, counting the placeholders that a null count does not see."""
     placeholders = {
-        name: strip_text(name).isin(
-            *PLACEHOLDERS
-        ) if kind == TEXT else F.col(name) == 0 for name, kind in PROFILE_TYPES.items()
+        name: strip_text(name).isin(*PLACEHOLDERS) if kind == TEXT else F.col(name) == 0
+        for name, kind in PROFILE_TYPES.items()
     }
     counts = null_counts(read_current_players(spark, data_dir, *PLAYER_FIELDS), PLAYER_FIELDS, placeholders)
     share = F.try_divide(F.col("null_count") + F.col("placeholder_count"), "rows")
@@ -130,7 +128,7 @@ def reconcile_league_totals(spark: SparkSession, data_dir: str, *, season: int =
     teams = distinct_teams(read_table(spark, data_dir, "team_docs"), ["squad_size", "total_market"])
     sums = {"teams_found": F.count("*"), "players_found": F.sum("squad_size"), "value_found": F.sum("total_market")}
     of_season = strip_names(read_metrics(teams.filter(F.col("season") == season)))
-    found = of_season.groupBy(*LEAGUE_NAMES).agg(*[value.alias(name) for name, value in sums.items()])
+    found = of_season.groupBy(*LEAGUE_NAMES).agg(*aliased(sums))
     compared = lookup(leagues, found, LEAGUE_NAMES).fillna(0, list(sums))
     return compared.select(
         "league_url", *LEAGUE_METRICS, *sums, (F.col("value_found") - F.col("total_value")).alias("value_gap")

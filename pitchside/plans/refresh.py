@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchside.entities import relations
 from pitchside.entities.relations import LEAGUES, PLAYERS, TEAMS
+from pitchside.functions.columns import aliased
 from pitchside.functions.urls import SITE_ROOT
 from pitchside.operators.joins import join_large
 from pitchside.operators.reshape import flatten
@@ -36,7 +37,7 @@ def league_totals(warehouse: Warehouse) -> DataFrame:
         "player_value": F.sum("value"),
     }
     teams = join_large(warehouse.read(TEAMS), squads, "team_id", "left")
-    totals = teams.groupBy("league_id").agg(*[value.alias(name) for name, value in sums.items()])
+    totals = teams.groupBy("league_id").agg(*aliased(sums))
     leagues = warehouse.read(LEAGUES).select("league_id", "league_url", "league_name", "country_id")
     return join_large(leagues, totals, "league_id", "left").fillna(0, list(sums))
 

@@ -1,18 +1,19 @@
 """The league and the team report: every analysis as rows of ``section``, ``item``, ``measure`` and ``figure``."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.entities.leagues import typed_leagues
 from pitchside.entities.teams import typed_teams
-from pitchside.functions.text import as_column, format_metric
+from pitchside.functions.columns import as_column
+from pitchside.functions.text import format_metric
 from pitchside.operators.anova import anova
 from pitchside.operators.correlation import corr_matrix, pearson_test, spearman_test
 from pitchside.operators.features import fit_moments
 from pitchside.operators.profile import describe, iqr_outliers, null_counts
+from pitchside.operators.reshape import union_all
 from pitchside.plans.segments import MEMBER_NAMES, profile_clusters, with_clusters
 from pitchside.plans.team_statistics import MARKET_VALUES, compare_leagues
 from pitchside.plans.valuation import TARGET, predict_held_out, score_held_out
@@ -56,8 +57,7 @@ def section(name: str, table: DataFrame, item: Column | str, measures: Mapping[s
 
 def write_report(sections: Sequence[DataFrame], path: str) -> DataFrame:
     """Replace the report at ``path``, a folder per section. A section may have further columns of its own."""
-    report = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), sections)
-    return write_table(report, path, ["section"])
+    return write_table(union_all(sections), path, ["section"])
 
 
 def _entry_id() -> Column:

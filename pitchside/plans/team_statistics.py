@@ -3,7 +3,6 @@
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchside.entities.teams import typed_teams
 from pitchside.operators import correlation
@@ -33,11 +32,9 @@ def league_squad_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams that lie outside the interquartile fences of a metric."""
     teams = typed_teams(read_table(spark, data_dir, "team_docs"), ["team_name"])
-    return iqr_outliers(teams, TEAM_METRICS).select(
-        "metric", *FILE_ORDER, "team_name", "league_name", F.col("value").alias(
-            "figure"
-        ), "lower_fence", "upper_fence", "side"
-    )
+    outliers = iqr_outliers(teams, TEAM_METRICS).withColumnRenamed("value", "figure")
+    findings = ["figure", "lower_fence", "upper_fence", "side"]
+    return outliers.select("metric", *FILE_ORDER, "team_name", "league_name", *findings)
 
 
 def league_anova(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,13 +28,10 @@ def stream_team_counter(
     """
     pages = stream_table(spark, data_dir, "site_pages", files_per_batch).filter(is_ok() & (F.col("kind") == "league"))
     fetch = ["fetch_id", "fetched_at", "url"]
-    parsed = first_deliveries(
-        parse_pages(pages.select(*fetch, "html"), teams=layouts.TEAM_LIST), ["fetch_id"], lateness
-    )
-    listed = parsed.select(
-        *fetch, F.posexplode_outer("teams").alias("row_pos", "team")
-    ).select(*fetch, "row_pos", "team.*")
-    rows = listed.withColumn("team_url", absolute_url("team_url", root))
+    parsed = parse_pages(pages.select(*fetch, "html"), teams=layouts.TEAM_LIST)
+    once = first_deliveries(parsed, ["fetch_id"], lateness)
+    listed = once.select(*fetch, F.posexplode_outer("teams").alias("row_pos", "team"))
+    rows = listed.select(*fetch, "row_pos", "team.*").withColumn("team_url", absolute_url("team_url", root))
     table = AppendedTable(rows, f"{output_folder(spark, out_dir, 'stream_team_counter')}/team_rows")
     catch_up(table)
 
@@ -63,13 +60,13 @@ def stream_crawl_health(
     ok, redirects = F.count_if(is_ok()), F.count_if(F.col("status").between(300, 399))
     hours = fetches.fillna({"kind": "other"}).groupBy(F.window("fetched_at", "1 hour"), "kind")
     counts = hours.agg(
-        F.count("*").alias("fetches"), ok.alias("ok"), redirects.alias("redirects"), (
-            F.count("*") - ok - redirects
-        ).alias("failures")
-    )
-    counts = counts.select(F.col("window.start").alias("hour_start"), *counts.columns[1:])
-    table = MergedTable.keyed(
-        counts, f"{output_folder(spark, out_dir, 'stream_crawl_health')}/crawl_health", ["hour_start", "kind"]
+        F.count("*").alias("fetches"),
+        ok.alias("ok"),
+        redirects.alias("redirects"),
+        (F.count("*") - ok - redirects).alias("failures"),
     )
+    changes = counts.select(F.col("window.start").alias("hour_start"), *counts.columns[1:])
+    folder = f"{output_folder(spark, out_dir, 'stream_crawl_health')}/crawl_health"
+    table = MergedTable.keyed(changes, folder, ["hour_start", "kind"])
     catch_up(table)
     return table.read()

@@ -62,9 +62,8 @@ class MergedTable:
         number = F.lit(batch_id).cast("bigint")
         rows = batch.withColumn("batch_id", number)
         if batch_id % self.snapshot_every == 0:
-            rows = self.merge(
-                self._stored(batch.sparkSession, batch_id).unionByName(rows)
-            ).withColumn("batch_id", number)
+            earlier = self._stored(batch.sparkSession, before=batch_id)
+            rows = self.merge(earlier.unionByName(rows)).withColumn("batch_id", number)
         rows.write.parquet(version_folder(self.folder, batch_id), "overwrite")
 
     def writer(self) -> DataStreamWriter:

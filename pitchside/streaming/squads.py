@@ -53,9 +53,8 @@ def stream_squad_stats_join(
 ) -> DataFrame:
     """Append each squad row to a table once the stats page of its visit has named its player."""
     key = ["visit_id", "player_name"]
-    named = _arriving_players(
-        spark, data_dir, files_per_batch
-    ).drop("player_position").filter(F.col("player_name") != "")
+    arriving = _arriving_players(spark, data_dir, files_per_batch)
+    named = arriving.drop("player_position").filter(F.col("player_name") != "")
     players = first_deliveries(named, ["visit_id", "row_pos"], lateness)
     pages = first_deliveries(
         stream_table(spark, data_dir, "stats_lists", files_per_batch).drop("team_url"), ["visit_id"], lateness

@@ -425,11 +425,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         (10, None),
     ]
     labels = [(0, " Zed "), (0, "Top"), (0, "Top"), (1, " "), (2, None), (99, "Unknown")]
+    labelled = [{"league_url": ROOT + league_path(n), "display_name": name} for n, name in labels]
     return {
         "country_list": [{"country_id": number, "country_name": name} for number, name in countries],
-        "league_labels": [
-            {"league_url": ROOT + league_path(n), "display_name": name} for n, name in labels
-        ] + [{"display_name": "A"}],
+        "league_labels": [*labelled, {"display_name": "No URL"}],
         "league_docs": leagues,
         "team_docs": teams,
         "detail_docs": details,

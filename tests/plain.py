@@ -135,17 +135,12 @@ def profiles_on(html):
         flags = ", ".join(flag.get("alt") for flag in select(cells[2], "img.flaggenrahmen"))
         value = text_at(row, "td.rechts a")
         if name := strip(text_at(row, "td.posrela td.hauptlink a")):
-            yield (
-                *(
-                    row_pos,
-                    name,
-                    strip(text_at(row, "td.posrela tr", 1)) or None,
-                    birth and birth.split("(")[0].strip(),
-                ),
-                *(flags or None, club, count(re.sub("[m,]", "", height or "")), foot),
-                *(joined and joined.replace("\xa0", "00-00-0000"), origin),
-                money(value) if re.search("[0-9]", value or "") else 0.0,
-            )
+            position = strip(text_at(row, "td.posrela tr", 1)) or None
+            born = birth and birth.split("(")[0].strip()
+            height_cm = count(re.sub("[m,]", "", height or ""))
+            joined = joined and joined.replace("\xa0", "00-00-0000")
+            worth = money(value) if re.search("[0-9]", value or "") else 0.0
+            yield row_pos, name, position, born, flags or None, club, height_cm, foot, joined, origin, worth
 
 
 def figures_on(html):

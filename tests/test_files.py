@@ -99,9 +99,8 @@ def test_merging_the_same_updates_again_changes_nothing(spark, odd_data, out_dir
     )
     whole = F.to_json(F.struct(*latest_saves(entries).columns))
     assert_same_rows(again.select(whole, "action"), rows_of(latest_saves(entries).select(whole, F.lit("kept"))))
-    assert spark.read.parquet(
-        f"{out_dir}/rejected/team_details"
-    ).count() == entries.filter("reason IS NOT NULL").count() > 0
+    set_aside = spark.read.parquet(f"{out_dir}/rejected/team_details")
+    assert set_aside.count() == entries.filter("reason IS NOT NULL").count() > 0
 
 
 def test_validated_leagues_are_written_under_their_records(spark, odd_data, out_dir):
@@ -129,9 +128,8 @@ def test_cleaned_teams_are_written_and_the_rest_accounted_for(spark, odd_data, o
     )
     assert written.filter(F.size("teams") == 0).isEmpty()
     assert written.count() + spark.read.parquet(f"{out_dir}/rejected/team_records").count() == docs.count()
-    assert kept.count() + spark.read.parquet(
-        f"{out_dir}/rejected/team_entries"
-    ).count() == flatten(docs, "teams").count()
+    dropped = spark.read.parquet(f"{out_dir}/rejected/team_entries")
+    assert kept.count() + dropped.count() == flatten(docs, "teams").count()
 
 
 def test_each_kind_of_record_gets_its_own_folder(spark, odd_data, tmp_path, out_dir):
@@ -151,9 +149,8 @@ def test_a_large_league_season_spans_several_records(spark, tmp_path, out_dir):
     squads.nest_squads(spark, data_dir, out_dir)
     parts = sorted(json_lines(f"{out_dir}/squads.jsonl"), key=lambda record: record["part"])
     assert [len(part["teams"]) for part in parts] == [64, 64, 22]
-    assert [
-        (team["team_name"], team["players"]) for part in parts for team in part["teams"]
-    ] == [(f"T{n}", []) for n in range(150)]
+    teams = [(team["team_name"], team["players"]) for part in parts for team in part["teams"]]
+    assert teams == [(f"T{n}", []) for n in range(150)]
 
 
 def test_a_missing_table_is_an_error(spark, tmp_path):

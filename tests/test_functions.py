@@ -33,15 +33,13 @@ TEXT_CASES = {
     },
     numbers.to_whole_number: {"17": 17, "+4": 4, "1.0": None, "99999999999": None},
     numbers.parse_money: {
-        **{
-            "€1.25bn": 1.25e9,
-            "€750k": 750e3,
-            "€12": 12.0,
-            "12": 12.0,
-            "€8.20m": 8200000.0,
-            "+€4.10m": 4100000.0,
-            "€-3.00m": -3e6,
-        },
+        "€1.25bn": 1.25e9,
+        "€750k": 750e3,
+        "€12": 12.0,
+        "12": 12.0,
+        "€8.20m": 8200000.0,
+        "+€4.10m": 4100000.0,
+        "€-3.00m": -3e6,
         **dict.fromkeys(["-", "empty string", None, "€", "€5M", "€1,5m", "+-0", "1km", "€5Th."]),
     },
     numbers.parse_player_value: {None: 0.0, "-": 0.0, "unknown": 0.0, "€750k": 750e3, "€5M": None},
@@ -99,15 +97,13 @@ def test_lists(spark, function):
 
 
 def test_stride_slice(spark):
-    assert applied(
-        spark, lambda items: arrays.stride_slice(items, 4, 3), [list(range(11)), []], "array<int>"
-    ) == [[4, 7, 10], []]
+    found = applied(spark, lambda items: arrays.stride_slice(items, 4, 3), [list(range(11)), []], "array<int>")
+    assert found == [[4, 7, 10], []]
 
 
 def test_sum_present_skips_null_and_nan(spark):
-    assert applied(
-        spark, arrays.sum_present, [[1.0, None, float("nan"), 2.0], [None], None], "array<double>"
-    ) == [3.0, None, None]
+    found = applied(spark, arrays.sum_present, [[1.0, None, float("nan"), 2.0], [None], None], "array<double>")
+    assert found == [3.0, None, None]
 
 
 def test_placeholders_can_be_null_instead(spark):
@@ -123,7 +119,12 @@ def test_every_two_decimal_amount_is_exact(spark):
 
 def test_halves_are_formatted_away_from_zero(spark):
     assert applied(spark, text.format_percent, [0.25, 0.35, -0.25, -0.01, 100.0, None], "double") == [
-        *("0.3%", "0.4%", "-0.3%", "0.0%", "100.0%", None)
+        "0.3%",
+        "0.4%",
+        "-0.3%",
+        "0.0%",
+        "100.0%",
+        None,
     ]
     assert applied(spark, text.format_metric, [0.125, 1e15, None], "double") == ["0.13", "1000000000000000.00", None]
 

@@ -29,9 +29,8 @@ def beta_tail(x, a, b):
     while term > 1e-17 * total:
         term *= (a + b + n) / (a + 1 + n) * x
         total, n = total + term, n + 1
-    tail = math.exp(
-        a * math.log(x) + b * math.log1p(-x) + math.lgamma(a + b) - math.lgamma(a + 1) - math.lgamma(b)
-    ) * total
+    log_factor = a * math.log(x) + b * math.log1p(-x) + math.lgamma(a + b) - math.lgamma(a + 1) - math.lgamma(b)
+    tail = math.exp(log_factor) * total
     return tail if tail >= 1e-300 else 0.0
 
 
@@ -120,9 +119,8 @@ def test_a_league_report_replaces_the_one_before(spark, medium_data, no_data, ou
 
 def test_approximate_quartiles_are_within_their_error(spark, any_data):
     metrics = f"{notation.value('value_text')} AS market_value, {notation.height('height_text')} AS height_cm"
-    members = run_sql(
-        f"SELECT player_position, {metrics} FROM {SQUAD_MEMBERS} WHERE player_position <> ''", any_data
-    ).to_pandas()
+    statement = f"SELECT player_position, {metrics} FROM {SQUAD_MEMBERS} WHERE player_position <> ''"
+    members = run_sql(statement, any_data).to_pandas()
     groups = dict(
         list(members.melt("player_position").query("value > 0").groupby(["player_position", "variable"]).value)
     )
@@ -176,9 +174,7 @@ def test_bootstrap_bands_agree_with_resampling_rows(spark, request, data):
         low, high = np.percentile(lines, [2.5, 97.5], axis=0)
         np.testing.assert_allclose(band.x, grid)
         np.testing.assert_allclose(band.fitted, np.polyval(np.polyfit(x, y, 1), grid))
-        assert max(
-            np.max(np.abs(band.band_low - low) / (high - low)), np.max(np.abs(band.band_high - high) / (high - low))
-        ) < 0.15
+        assert (np.abs([band.band_low - low, band.band_high - high]) < 0.15 * (high - low)).all()
 
 
 def test_bootstrap_needs_three_rows_and_a_varying_x(spark, tmp_path):
@@ -194,14 +190,12 @@ def test_scatter_sample_is_fair(spark, medium_data):
     sample = chart_data.sample_scatter_points(spark, medium_data).toPandas()
     for season, teams in seasons:
         drawn = sample[sample.season == season]
-        assert len(
-            drawn.merge(teams, on=["doc_id", "pos", *TEAM_METRICS]).drop_duplicates(["doc_id", "pos"])
-        ) == min(500, len(teams))
+        real = drawn.merge(teams, on=["doc_id", "pos", *TEAM_METRICS]).drop_duplicates(["doc_id", "pos"])
+        assert len(real) == min(500, len(teams))
         assert drawn.weight.sum() == pytest.approx(len(teams))
         for name in TEAM_METRICS:
-            assert max(
-                abs((drawn[name] <= value).mean() - (teams[name] <= value).mean()) for value in drawn[name]
-            ) <= 0.12
+            gaps = [(drawn[name] <= value).mean() - (teams[name] <= value).mean() for value in drawn[name]]
+            assert np.abs(gaps).max() <= 0.12
 
 
 @pytest.mark.parametrize("job", [chart_data.sample_scatter_points, chart_data.bootstrap_trend_bands])

@@ -67,29 +67,11 @@ def test_hostile_pages_take_linear_time(piece):
 
 
 PIECES = [
-    *(
-        '<table class="items">',
-        '<table class="inline-table">',
-        '<div id="yw1">',
-        '<td class="posrela zentriert hauptlink rechts">',
-    ),
-    *(
-        "<tr>",
-        "<tbody>",
-        "<a>",
-        "<img>",
-        "</table>",
-        "</td>",
-        "</tr>",
-        "</div>",
-        "<!--",
-        "<script>",
-        "<",
-        ">",
-        '"',
-        "x",
-        "</>",
-    ),
+    '<table class="items">',
+    '<table class="inline-table">',
+    '<div id="yw1">',
+    '<td class="posrela zentriert hauptlink rechts">',
+    *'<tr> <tbody> <a> <img> </table> </td> </tr> </div> <!-- <script> < > " x </>'.split(),
 ]
 
 

@@ -15,9 +15,15 @@ from tests.compare import assert_same_rows, read_rows, rows_of, run_sql
 
 FEATURES = list(valuation.FEATURES)
 TEAM_JOBS = [
-    *(segments.team_pca, segments.cluster_teams, segments.cluster_profiles, segments.elbow_curve),
-    *(segments.choose_cluster_count, segments.refine_value_tiers),
-    *(valuation.split_teams, valuation.evaluate_market_model, valuation.score_latest_season),
+    segments.team_pca,
+    segments.cluster_teams,
+    segments.cluster_profiles,
+    segments.elbow_curve,
+    segments.choose_cluster_count,
+    segments.refine_value_tiers,
+    valuation.split_teams,
+    valuation.evaluate_market_model,
+    valuation.score_latest_season,
 ]
 
 
@@ -112,9 +118,8 @@ def test_clusters_and_their_profiles(spark, data, out_dir):
     by_size = clusters.size().rank(method="first", ascending=False).astype(int)
     expected = [(label, len(rows), int(by_size[label]), *rows.mean()) for label, rows in clusters]
     assert_same_rows(segments.cluster_profiles(spark, data), expected)
-    assert list(
-        in_file_order(spark.read.parquet(f"{out_dir}/charts/cluster_plane").dropna(subset=["pc1", "pc2"])).cluster
-    ) == list(labels)
+    plane = spark.read.parquet(f"{out_dir}/charts/cluster_plane").dropna(subset=["pc1", "pc2"])
+    assert list(in_file_order(plane).cluster) == list(labels)
 
 
 def test_elbow_curve(spark, data):
@@ -233,12 +238,10 @@ def test_the_latest_season_is_scored_by_the_earlier_ones(spark, data):
 
 
 def test_player_values_beat_a_straight_line_on_unseen_teams(spark, medium_data):
-    players = run_sql(
-        f"""SELECT doc_id, pos, player_pos, ln(market_value) AS actual, age, minutes_played,
-                   {number("national_players_num")} AS nationals
-            FROM {CURRENT_PLAYERS} WHERE market_value > 0 ORDER BY ALL""",
-        medium_data,
-    ).to_pandas().dropna(ignore_index=True)
+    statement = f"""SELECT doc_id, pos, player_pos, ln(market_value) AS actual, age, minutes_played,
+                           {number("national_players_num")} AS nationals
+                    FROM {CURRENT_PLAYERS} WHERE market_value > 0 ORDER BY ALL"""
+    players = run_sql(statement, medium_data).to_pandas().dropna(ignore_index=True)
     found = in_file_order(valuation.player_value_model(spark, medium_data))
     np.testing.assert_allclose(found.actual, players.actual)
     teams = found.groupby(["doc_id", "pos"]).split

@@ -8,8 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchside.operators import clustering, dedup, joins
-from pitchside.plans import chart_data, extraction, frontier, market, player_statistics, quality, segments, squads
-from pitchside.plans import team_statistics, warehouse
+from pitchside.plans import (
+    chart_data,
+    extraction,
+    frontier,
+    market,
+    player_statistics,
+    quality,
+    segments,
+    squads,
+    team_statistics,
+    warehouse,
+)
 from tests import handmade
 from tests.compare import assert_same_rows, assert_same_table, read_rows, rows_of, run_sql
 from tests.test_stated_results import STATED
@@ -22,10 +32,19 @@ LARGE_CLUSTER = {
 }
 
 SHUFFLING_JOBS = [
-    *(warehouse.load_players, quality.check_references, quality.reconcile_league_totals, frontier.resolve_redirects),
-    *(team_statistics.league_squad_stats, team_statistics.team_value_ranks, player_statistics.player_category_counts),
-    *(chart_data.league_value_boxes, chart_data.league_shares, squads.nest_squads),
-    *(market.nationality_mix, market.top_players_by_league, market.value_vs_table_position),
+    warehouse.load_players,
+    quality.check_references,
+    quality.reconcile_league_totals,
+    frontier.resolve_redirects,
+    team_statistics.league_squad_stats,
+    team_statistics.team_value_ranks,
+    player_statistics.player_category_counts,
+    chart_data.league_value_boxes,
+    chart_data.league_shares,
+    squads.nest_squads,
+    market.nationality_mix,
+    market.top_players_by_league,
+    market.value_vs_table_position,
 ]
 
 
@@ -96,9 +115,8 @@ def test_copies_are_dropped_before_the_shuffle(hot_rows):
 
 def test_only_the_needed_nested_fields_are_read(spark, small_data):
     read = re.findall(r"(?:teams|leagues):array<struct<(.*)", plan_of(quality.name_join_fanout(spark, small_data)))
-    assert {
-        tuple(re.findall(r"(\w+):", fields)) for fields in read
-    } == {("team_name",), ("team_name", "players", "age")}
+    names = {tuple(re.findall(r"(\w+):", fields)) for fields in read}
+    assert names == {("team_name",), ("team_name", "players", "age")}
     assert "html" not in plan_of(frontier.season_backfill_requests(spark, small_data))
 
 
