@@ -47,6 +47,8 @@ def fit_moments(df: DataFrame, cols: Sequence[str]) -> Moments:
     covariance = np.zeros((size, size))
     if n == 0:
         return Moments(tuple(cols), 0, np.zeros(size), covariance)
+    if not np.isfinite(products).all():
+        raise OverflowError(f"The variance of one of {', '.join(cols)} is too large for a double.")
     covariance[upper] = covariance.T[upper] = products
     return Moments(tuple(cols), n, np.array(mean), covariance * np.outer(varying, varying))
 

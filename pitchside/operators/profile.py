@@ -19,6 +19,9 @@ from pitchside.operators.reshape import constant_rows, melt
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# A share is taken as a fraction of at most this many parts, so that positions are found in whole numbers.
+_SHARE_PARTS = 100_000
+
 
 def distribution(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and distinct value: its ``count``, the count ``before`` it, and the group's ``total`` and ``sum``.
@@ -34,7 +37,7 @@ def _summarize(counted: DataFrame, by: Sequence[str], shares: Mapping[str, float
     reached = F.col("before") + F.col("count")
     neighbours, quantile = {}, {}
     for name, share in shares.items():
-        part, parts = Fraction(str(share)).as_integer_ratio()
+        part, parts = Fraction(share).limit_denominator(_SHARE_PARTS).as_integer_ratio()
         position = (F.col("total") - 1) * part
         neighbours[f"_{name}_low"] = F.min(F.when(reached * parts > position, F.col("value")))
         neighbours[f"_{name}_high"] = F.min(F.when((reached - 1) * parts >= position, F.col("value")))

@@ -96,7 +96,7 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows a join of players to teams gives by bare name, and by full identity.
 
-    The pairs are counted by multiplying group sizes; neither join is carried out.
+    The pairs are counted by multiplying group sizes; neither join is carried out. A count beyond 64 bits is null.
     """
     entries = strip_names(team_entries(read_table(spark, data_dir, "team_docs"), ["team_name"]))
     squads = read_current_teams(spark, data_dir, "age").select(*TEAM_IDENTITY, list_length("players").alias("players"))
@@ -105,10 +105,10 @@ def name_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     names = identities.groupBy("team_name").agg(
         F.sum("entries").alias("team_entries"),
         F.sum("players").alias("players"),
-        (F.sum("entries") * F.sum("players")).alias("rows_by_name"),
+        F.try_multiply(F.sum("entries"), F.sum("players")).alias("rows_by_name"),
         F.coalesce(F.sum(F.col("entries") * F.col("players")), F.lit(0)).alias("rows_by_identity"),
     )
-    return names.dropna(subset=["rows_by_name"])
+    return names.dropna(subset=["team_entries", "players"])
 
 
 def player_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

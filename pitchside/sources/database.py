@@ -118,11 +118,9 @@ class _Transaction:
 
 @contextmanager
 def transaction(spark: SparkSession, database: Database) -> Iterator[_Transaction]:
-    """Statements that take effect together or not at all. The connection is opened the way Spark opens its own."""
-    jdbc = spark._jvm.org.apache.spark.sql
-    settings = spark._jvm.PythonUtils.toScalaMap({"url": database.url, "dbtable": database.schema, **database.login})
-    options = jdbc.execution.datasources.jdbc.JDBCOptions(settings)
-    with closing(jdbc.jdbc.JdbcDialects.get(database.url).createConnectionFactory(options).apply(-1)) as connection:
+    """Statements that take effect together or not at all."""
+    connect = spark._jvm.java.sql.DriverManager.getConnection
+    with closing(connect(database.url, *database.login.values())) as connection:
         connection.setAutoCommit(False)
         try:
             yield _Transaction(connection)

@@ -153,6 +153,12 @@ def test_a_large_league_season_spans_several_records(spark, tmp_path, out_dir):
     assert teams == [(f"T{n}", []) for n in range(150)]
 
 
+def test_zero_byte_files_hold_no_rows(spark, tmp_path):
+    for name in ("country_list.csv", "league_docs.json", "team_docs.jsonl", "detail_docs.json"):
+        (tmp_path / name).touch()
+        assert read_table(spark, str(tmp_path), name.partition(".")[0]).isEmpty()
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="team_docs"):
         cleaning.type_team_metrics(spark, str(tmp_path))
