@@ -123,7 +123,14 @@ def _seed_candidates(points: DataFrame, moments: Moments, seed: int) -> tuple[np
     importance = F.col("weight") * (len(moments.cols) + from_mean)
     priority = importance / random_fraction(moments.cols, seed)
     ranked = points.select(*moments.z_names, "weight", importance, priority.alias("priority"))
-    drawn = np.array(ranked.orderBy(F.desc("priority"), *moments.z_names).take(_SEED_CANDIDATES + 1)).T
+
+    # Importance adds up to at most 2 per row and column, so about four times the wanted number reach the floor. Tasks
+    # then send next to nothing, however many they are. Only if there are few distinct points do too few reach it.
+    for floor in (2 * len(moments.cols) * moments.n / (4 * _SEED_CANDIDATES), 0.0):
+        likely = ranked.filter(F.col("priority") >= floor).orderBy(F.desc("priority"), *moments.z_names)
+        if len(rows := likely.take(_SEED_CANDIDATES + 1)) > _SEED_CANDIDATES:
+            break
+    drawn = np.array(rows).T
     threshold = drawn[-1, -1] if drawn.shape[1] > _SEED_CANDIDATES else 0.0
     *coordinates, weights, importances, _ = drawn[:, :_SEED_CANDIDATES]
     return np.array(coordinates), weights * np.maximum(1.0, threshold / importances)

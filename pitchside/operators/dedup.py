@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.joins import lookup
 
-TOP_K_SALTS = 256
+# How many tasks share the first merge of a group to which every input task contributes.
+MERGE_SALTS = 256
 
 
 def _sort_friendly(df: DataFrame, key: Sequence[str]) -> list[Column | str]:
@@ -51,6 +52,6 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: in
     A group that is present in every input task is narrowed in salted parts first, so that no task
     receives ``k`` rows from each of the others.
     """
-    salted = df.withColumn("_salt", F.spark_partition_id() % TOP_K_SALTS)
+    salted = df.withColumn("_salt", F.spark_partition_id() % MERGE_SALTS)
     shortlist = _leading(salted, [*by, "_salt"], order, k, place).drop("_salt", place)
     return _leading(shortlist, by, order, k, place)

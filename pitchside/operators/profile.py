@@ -1,4 +1,4 @@
-"""Exact descriptive statistics.
+"""Descriptive statistics, exact unless their name says otherwise.
 
 Spark's ``percentile``, ``median`` and ``mode`` gather all distinct values of a group in the memory of
 one task. These operators count the distinct values instead, and read quantiles off a running total
@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.boundaries import interpolate, tukey_fences
 from pitchside.functions.columns import aliased
+from pitchside.operators.dedup import MERGE_SALTS
 from pitchside.operators.joins import lookup
 from pitchside.operators.ordering import place_in_group, running_total
-from pitchside.operators.reshape import constant_rows, melt
+from pitchside.operators.reshape import constant_rows, melt, union_all
+from pitchside.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # A share is taken as a fraction of at most this many parts, so that positions are found in whole numbers.
 _SHARE_PARTS = 100_000
 
+# A sketch of 2 ** 14 hashes is exact below that many items, and has a standard error of 0.8% above.
+_SKETCH_BITS = 14
+
 
 def distribution(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and distinct value: its ``count``, the count ``before`` it, and the group's ``total`` and ``sum``.
@@ -59,6 +64,21 @@ def approx_quantiles(values: DataFrame, by: Sequence[str], shares: Mapping[str,
     return groups.select(*by, "n", *[F.col("_found")[place].alias(name) for place, name in enumerate(shares)])
 
 
+def approx_distinct(df: DataFrame, by: str, item: str) -> DataFrame:
+    """The exact number of ``rows`` and an estimate of the ``distinct`` items, per group and, under null, overall.
+
+    Sketches are merged in salted parts first, so that no task receives one from every other. The estimate
+    depends only on which items occur, not on their order or their repeats.
+    """
+    rows = F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")
+    merged = F.theta_union_agg("sketch", _SKETCH_BITS).alias("sketch")
+    salted = df.withColumn("_salt", F.spark_partition_id() % MERGE_SALTS).groupBy(by, "_salt")
+    parts = salted.agg(F.count("*").alias("rows"), F.theta_sketch_agg(item, _SKETCH_BITS).alias("sketch"))
+    groups = materialize(parts.groupBy(by).agg(rows, merged))
+    sketches = union_all([groups, groups.agg(rows, merged)])
+    return sketches.select(by, "rows", F.theta_sketch_estimate("sketch").alias("distinct"))
+
+
 def sample_std(value: Column | str) -> Column:
     """An aggregate: the sample standard deviation, exactly 0 if all values are equal and null below two."""
     return F.when(F.count(value) > 1, F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_samp(value)))

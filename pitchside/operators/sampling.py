@@ -44,7 +44,7 @@ def _last_of_share(rows: DataFrame, order: Sequence[str], share: Fraction) -> Ro
                 rows = rows.filter(bucket == number)
                 break
             place -= size
-        if place <= _SORTED_ROWS:
+        if size <= _SORTED_ROWS:
             break
     return rows.orderBy(*order).limit(place).agg(F.max(F.struct(*order))).first()[0]
 

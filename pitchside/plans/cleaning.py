@@ -25,7 +25,7 @@ def validate_league_docs(spark: SparkSession, data_dir: str, out_dir: str | None
     records = with_accepted_entries(docs.filter(is_whole_record()), screened, "leagues", LEAGUE_FIELDS)
     run_together(
         spark,
-        lambda: write_json_records(records, f"{out_dir}/league_docs.jsonl"),
+        lambda: write_json_records(records, f"{out_dir}/cleaned/league_docs.jsonl"),
         lambda: write_rejected(screened, out_dir, "league_entries"),
     )
     verdict = F.coalesce("reason", F.lit("kept")).alias("verdict")
@@ -41,7 +41,7 @@ def clean_team_docs(spark: SparkSession, data_dir: str, out_dir: str | None = No
     records = materialize(screen(rebuilt, {"no_context": ~has_context(), "no_teams": F.size("teams") == 0}))
     run_together(
         spark,
-        lambda: write_json_records(accepted(records), f"{out_dir}/team_docs.jsonl"),
+        lambda: write_json_records(accepted(records), f"{out_dir}/cleaned/team_docs.jsonl"),
         lambda: write_rejected(records.drop("teams"), out_dir, "team_records"),
         lambda: write_rejected(screened, out_dir, "team_entries"),
     )

@@ -73,13 +73,19 @@ def export_teams(
 
 
 def _pages_in_every_role(pages: DataFrame) -> DataFrame:
-    """Each current page as a team's header, as a squad and, if its URL allows, as a stats page.
+    """Each current page as a team's header, as a squad and as a stats page, wherever it could be one.
 
     A page's role follows from the link that leads to it, which is known only after a join. Parsing first lets the
     joins move what was found instead of HTML, and Parquet lets each of them read only its own role.
     """
+    html = F.col("html")
+    possible = {
+        "header": html.contains(layouts.HEADER_PREFIX) | html.contains(layouts.TAB_BAR),
+        "squad": html.contains(layouts.NAME_CELL),
+        "stats": F.col("url").contains(urls.STATS_PATH),
+    }
     roles = {"header": layouts.TEAM_HEADER, "squad": layouts.SQUAD_LIST, "stats": layouts.STATS_LIST}
-    parsed = current_pages(pages, {"stats": F.col("url").contains(urls.STATS_PATH)}, **roles)
+    parsed = current_pages(pages, possible, **roles)
     return write_table(parsed, output_folder(pages.sparkSession, None, "parsed_pages"))
 
 

@@ -47,7 +47,7 @@ def type_team_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_team_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current teams as the keyed JSON document, and describe each league-season as read back from it."""
-    path = f"{output_folder(spark, out_dir, 'export_team_details')}/detail_docs.jsonl"
+    path = f"{output_folder(spark, out_dir, 'export_team_details')}/current/detail_docs.jsonl"
     teams = current_teams(read_table(spark, data_dir, "detail_docs"))
     as_saved = teams.withColumns({"team_name": F.col("saved_name"), "players": F.coalesce("players", F.array())})
     records = nest_children(

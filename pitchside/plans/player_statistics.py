@@ -13,14 +13,10 @@ from pitchside.operators.correlation import corr_matrix
 from pitchside.operators.reshape import evaluate_once, melt
 from pitchside.schemas import PLAYER_NUMBERS
 from pitchside.sources.tables import read_table
-from pitchside.workspace import materialize
 
 PLAYER_CATEGORIES = ("player_position", "foot", "nationality", "current_club", "signed_from")
 VALUE_SHARES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
 
-# A sketch of 2 ** 14 hashes is exact below that many players, and has a standard error of 0.8% above.
-_SKETCH_BITS = 14
-
 
 def describe_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre, spread, exact quartiles, range, mode and skewness of every numeric player field."""
@@ -66,11 +62,5 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
         "player": F.concat(parse_birth_date("birth_text").cast("string"), strip_to_null("player_name")),
     }
     sightings = evaluate_once(read_table(spark, data_dir, "squad_rows"), identity).dropna(subset=list(identity))
-    sketch = F.theta_sketch_agg("player", _SKETCH_BITS).alias("sketch")
-    countries = materialize(sightings.groupBy("country_name").agg(F.count("*").alias("sightings"), sketch))
-    overall = countries.agg(
-        F.coalesce(F.sum("sightings"), F.lit(0)).alias("sightings"),
-        F.theta_union_agg("sketch", _SKETCH_BITS).alias("sketch"),
-    )
-    both = countries.unionByName(overall, allowMissingColumns=True)
-    return both.select("country_name", "sightings", F.theta_sketch_estimate("sketch").alias("players"))
+    counts = profile.approx_distinct(sightings, "country_name", "player")
+    return counts.withColumnsRenamed({"rows": "sightings", "distinct": "players"})

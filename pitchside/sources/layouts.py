@@ -8,17 +8,19 @@ from pyspark.sql import types as T
 from pitchside.schemas import HEADER_FIELDS, INT, LEAGUE_FIELDS, TEAM_FIELDS, TEXT, record, records, texts
 from pitchside.sources.markup import CELLS, Element
 
-# The site's class names: centred, right-aligned and main-link cells, a player's name cell, and the two kinds of table.
+# The site's class names for cells, flags and tables, and the id of the box around a league's teams.
 CENTRED = "zentriert"
 RIGHT = "rechts"
 MAIN_LINK = "hauptlink"
 TEAM_LINK = "no-border-links"
 NAME_CELL = "posrela"
+FLAG = "flaggenrahmen"
 LIST_TABLE = "items"
 INNER_TABLE = "inline-table"
 TEAM_LIST_ID = "yw1"
 
 # The class names in the header of a team page.
+HEADER_PREFIX = "data-header__"
 HEADLINE = "data-header__headline-wrapper--oswald"
 CLUB_INFO = "data-header__club-info"
 INFO_BOX = "data-header__info-box"
@@ -105,7 +107,7 @@ def _squad_player(row: Element) -> tuple | None:
     if not (name := _text(_inside(_inside(title, "td", MAIN_LINK), "a"))):
         return None
     cells = _cells(row, CENTRED)
-    flags = [flag.attrs.get("alt") or None for flag in _inside(cells[2:3], "img", "flaggenrahmen")]
+    flags = [flag.attrs.get("alt") or None for flag in _inside(cells[2:3], "img", FLAG)]
     club, origin = (_attribute(_inside(cells[place : place + 1], "img"), "alt") or None for place in (3, 7))
     birth, height, foot, joined = (_text(cells, place) for place in (1, 4, 5, 6))
     value = _text(_inside(_cells(row, RIGHT), "a"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside import schemas
-from pitchside.operators.ordering import assign_ids
+from pitchside.operators.ordering import number_sliced_rows
 from pitchside.operators.reshape import constant_rows
 from pitchside.sources import documents
 from pitchside.sources.exports import read_json_export, with_table_spelling
@@ -32,9 +32,10 @@ _FEEDS = {feed.table: feed for feed in documents.JSON_FEEDS}
 
 def as_saved_records(files: DataFrame, feed: documents.Feed, file_order: str) -> DataFrame:
     """The records of whole JSON documents as a table of records, numbered by ``file_order`` and their place."""
-    found = documents.document_records(documents.check_documents(files, feed), feed)
-    numbered = assign_ids(found, [file_order, "record_pos"], "doc_id").select(*schemas.saved(feed.record).names)
-    return with_table_spelling(numbered) if feed.keyed else numbered
+    checked = documents.check_documents(files.repartitionByRange(file_order), feed)
+    numbered, _ = number_sliced_rows(documents.document_records(checked, feed), [file_order, "record_pos"], "doc_id")
+    records = numbered.select(*schemas.saved(feed.record).names)
+    return with_table_spelling(records) if feed.keyed else records
 
 
 def read_json_documents(spark: SparkSession, path: str, feed: documents.Feed) -> DataFrame:

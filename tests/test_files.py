@@ -68,11 +68,10 @@ def test_malformed_files_are_set_aside(spark, odd_data, out_dir):
 def test_exported_details_read_back_whole(spark, odd_data, out_dir):
     details.export_team_details(spark, odd_data, out_dir)
     columns = [*LEAGUE_SEASON, "saved_at", "saved_name", *HEADER_FIELDS, F.to_json(F.coalesce("players", F.array()))]
-    before, after = (
-        current_teams(read_table(spark, folder, "detail_docs")).select(*columns) for folder in (odd_data, out_dir)
-    )
+    folders = (odd_data, f"{out_dir}/current")
+    before, after = (current_teams(read_table(spark, folder, "detail_docs")).select(*columns) for folder in folders)
     assert_same_rows(after, rows_of(before))
-    for line in json_lines(f"{out_dir}/detail_docs.jsonl"):
+    for line in json_lines(f"{out_dir}/current/detail_docs.jsonl"):
         [(key, record)] = line.items()
         assert key == "{league_name}_{country_name}_{season}".format(**record)
         assert all(
@@ -88,7 +87,7 @@ def test_no_teams_leave_no_document(spark, odd_data, no_data, out_dir):
     assert not Path(out_dir).exists()
     details.export_team_details(spark, odd_data, out_dir)
     assert details.export_team_details(spark, no_data, out_dir).isEmpty()
-    assert json_lines(f"{out_dir}/detail_docs.jsonl") == []
+    assert json_lines(f"{out_dir}/current/detail_docs.jsonl") == []
 
 
 def test_merging_the_same_updates_again_changes_nothing(spark, odd_data, out_dir):
@@ -112,7 +111,7 @@ def test_validated_leagues_are_written_under_their_records(spark, odd_data, out_
         doc_id: [row.league_url for row in verdicts if row.doc_id == doc_id and row.verdict == "kept"]
         for doc_id in whole
     }
-    written = json_lines(f"{out_dir}/league_docs.jsonl")
+    written = json_lines(f"{out_dir}/cleaned/league_docs.jsonl")
     assert {doc["doc_id"]: [league["league_url"] for league in doc["leagues"]] for doc in written} == expected
     assert spark.read.parquet(f"{out_dir}/rejected/league_entries").count() == sum(
         row.verdict != "kept" for row in verdicts
@@ -121,7 +120,7 @@ def test_validated_leagues_are_written_under_their_records(spark, odd_data, out_
 
 def test_cleaned_teams_are_written_and_the_rest_accounted_for(spark, odd_data, out_dir):
     kept = cleaning.clean_team_docs(spark, odd_data, out_dir)
-    docs, written = (read_table(spark, folder, "team_docs") for folder in (odd_data, out_dir))
+    docs, written = (read_table(spark, folder, "team_docs") for folder in (odd_data, f"{out_dir}/cleaned"))
     assert_same_rows(
         flatten(written, "teams").select("doc_id", "pos", *TEAM_FIELDS),
         rows_of(kept.select("doc_id", "new_pos", *TEAM_FIELDS)),
