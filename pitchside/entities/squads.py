@@ -17,6 +17,7 @@ from pitchside.operators.reshape import flatten, zip_by_position
 from pitchside.schemas import COUNTERS, SEASON_FIGURES
 
 VISIT_ORDER = ("fetched_at", "visit_id")
+_ROW_KEYS = ("team_url", "row_pos", *VISIT_ORDER)
 
 # A stats row has two name links and 13 centred cells; these are the cells that hold each figure.
 NAMES_PER_PLAYER = 2
@@ -29,14 +30,14 @@ def once_per_row(rows: DataFrame) -> DataFrame:
     return dedup_first(rows, ["visit_id", "row_pos"], ["fetched_at"])
 
 
-def current_squads(rows: DataFrame) -> DataFrame:
-    """The rows of each team's latest visit, repeated rows once."""
-    return once_per_row(latest_version_rows(rows, ["team_url"], VISIT_ORDER))
+def latest_visit_rows(rows: DataFrame, *fields: str) -> DataFrame:
+    """``fields`` and the keys of each team's latest visit, names stripped. Repeated rows are still there."""
+    return strip_names(latest_version_rows(rows.select(*_ROW_KEYS, *fields), ["team_url"], VISIT_ORDER))
 
 
 def squad_members(rows: DataFrame, *fields: str) -> DataFrame:
-    """The current squads, names stripped. Only ``fields`` and the keys are read and shuffled."""
-    return strip_names(current_squads(rows.select("team_url", "row_pos", *VISIT_ORDER, *fields)))
+    """The same with each row once. That takes one more shuffle, which a job that ignores repeats can spare."""
+    return once_per_row(latest_visit_rows(rows, *fields))
 
 
 def profile_columns() -> dict[str, Column]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchside.entities.details import read_current_teams
 from pitchside.entities.records import read_metrics, strip_names
-from pitchside.entities.squads import squad_members
+from pitchside.entities.squads import latest_visit_rows, squad_members
 from pitchside.entities.teams import distinct_teams
 from pitchside.functions.arrays import compact_strings, sum_present
 from pitchside.functions.dates import parse_birth_date, parse_date
@@ -110,7 +110,8 @@ def nationality_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's seasons, clubs and peak value. The site gives no player id, so name and birth date stand in."""
-    members = _members(spark, data_dir, "season", "player_name", "birth_text", "value_text")
+    rows = read_table(spark, data_dir, "squad_rows")
+    members = latest_visit_rows(rows, "season", "player_name", "birth_text", "value_text")
     named = members.filter((F.col("player_name") != "") & F.col("season").isNotNull())
     known = evaluate_once(named, {"date_of_birth": parse_birth_date("birth_text")}).dropna(subset=["date_of_birth"])
     return known.groupBy("player_name", "date_of_birth").agg(

@@ -8,6 +8,7 @@ from pitchside.entities.records import strip_names
 from pitchside.entities.squads import (
     VISIT_ORDER,
     attach_stats,
+    latest_visit_rows,
     once_per_row,
     profile_columns,
     squad_members,
@@ -46,7 +47,8 @@ def unpack_stats_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's current squad with the figures of its latest stats page, matched by name."""
-    members = squad_members(read_table(spark, data_dir, "squad_rows"), "player_name", "player_position", "value_text")
+    rows = read_table(spark, data_dir, "squad_rows")
+    members = latest_visit_rows(rows, "player_name", "player_position", "value_text")
     squads = members.filter(F.col("player_name") != "").select(
         "team_url", "player_name", "row_pos", "player_position", parse_player_value("value_text").alias("market_value")
     )

@@ -33,7 +33,7 @@ def stream_team_counter(
     listed = once.select(*fetch, F.posexplode_outer("teams").alias("row_pos", "team"))
     rows = listed.select(*fetch, "row_pos", "team.*").withColumn("team_url", absolute_url("team_url", root))
     table = AppendedTable(rows, f"{output_folder(spark, out_dir, 'stream_team_counter')}/team_rows")
-    catch_up(table)
+    catch_up(spark, table)
 
     no_teams = F.col("row_pos").isNull()
     counts = [
@@ -68,5 +68,5 @@ def stream_crawl_health(
     changes = counts.select(F.col("window.start").alias("hour_start"), *counts.columns[1:])
     folder = f"{output_folder(spark, out_dir, 'stream_crawl_health')}/crawl_health"
     table = MergedTable.keyed(changes, folder, ["hour_start", "kind"])
-    catch_up(table)
+    catch_up(spark, table)
     return table.read()

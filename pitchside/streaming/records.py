@@ -26,7 +26,7 @@ def stream_league_intake(
     leagues = MergedTable.keyed(
         seen.select("league_url", "first.*", "times_seen"), f"{out_dir}/leagues", ["league_url"]
     )
-    catch_up(leagues, AppendedTable(rejected(screened), f"{out_dir}/invalid_leagues"))
+    catch_up(spark, leagues, AppendedTable(rejected(screened), f"{out_dir}/invalid_leagues"))
     return leagues.read()
 
 
@@ -48,5 +48,5 @@ def stream_league_stats(
         )
     )
     table = MergedTable.keyed(figures, f"{output_folder(spark, out_dir, 'stream_league_stats')}/league_stats", key)
-    catch_up(table)
+    catch_up(spark, table)
     return table.read()

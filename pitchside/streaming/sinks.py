@@ -16,6 +16,9 @@ from pitchside.sources.storage import committed_versions, version_folder
 
 SNAPSHOT_EVERY = 20
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class AppendedTable:
@@ -74,9 +77,15 @@ class MergedTable:
         return self.merge(self._stored(self.changes.sparkSession)).select(*self.changes.columns)
 
 
-def catch_up(*tables: AppendedTable | MergedTable) -> None:
-    """Run the streams of ``tables`` side by side until each has processed all that has arrived."""
+def catch_up(spark: SparkSession, *tables: AppendedTable | MergedTable) -> None:
+    """Run the streams of ``tables`` side by side until each has processed all that has arrived.
+
+    Their state may outgrow any heap, so it is kept in RocksDB unless the session has chosen a store itself.
+    """
     with ExitStack() as running:
+        if spark.conf.get(_STATE_STORE_SETTING, None) is None:
+            spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
+            running.callback(spark.conf.unset, _STATE_STORE_SETTING)
         queries = []
         for table in tables:
             queries.append(table.writer().trigger(availableNow=True).start())

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.entities.records import strip_names
-from pitchside.entities.squads import current_squads, full_names, unpack_stats
+from pitchside.entities.squads import full_names, squad_members, unpack_stats
 from pitchside.functions.numbers import parse_player_value
 from pitchside.sources.tables import stream_table
 from pitchside.streaming.deliveries import first_deliveries
@@ -15,11 +15,13 @@ from pitchside.workspace import output_folder
 PAIRING_MINUTES = 60
 PAIRED_FIGURES = ("appearance", "goals", "assists", "minutes_played")
 
+_PLAYER_FIELDS = ("player_name", "player_position", "market_value")
+
 
 def _arriving_players(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     rows = strip_names(stream_table(spark, data_dir, "squad_rows", files_per_batch))
-    value = parse_player_value("value_text").alias("market_value")
-    return rows.select("team_url", "row_pos", "visit_id", "fetched_at", "player_name", "player_position", value)
+    valued = rows.withColumn("market_value", parse_player_value("value_text"))
+    return valued.select("team_url", "row_pos", "visit_id", "fetched_at", *_PLAYER_FIELDS)
 
 
 def stream_squad_upsert(
@@ -31,8 +33,8 @@ def stream_squad_upsert(
     """
     folder = f"{output_folder(spark, out_dir, 'stream_squad_upsert')}/squads"
     players = _arriving_players(spark, data_dir, files_per_batch)
-    table = MergedTable(players, folder, lambda rows: current_squads(rows.drop("batch_id")))
-    catch_up(table)
+    table = MergedTable(players, folder, lambda rows: squad_members(rows, *_PLAYER_FIELDS))
+    catch_up(spark, table)
     return table.read()
 
 
@@ -66,5 +68,5 @@ def stream_squad_stats_join(
     matches = players.join(figures, key).filter(in_time)
     rows = matches.select("visit_id", "row_pos", "team_url", "player_name", "market_value", *PAIRED_FIGURES)
     table = AppendedTable(rows, f"{output_folder(spark, out_dir, 'stream_squad_stats_join')}/matches")
-    catch_up(table)
+    catch_up(spark, table)
     return table.read()

@@ -9,10 +9,12 @@ from tests import handmade
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    folders = {
-        name: str(tmp_path_factory.mktemp("spark")) for name in ("spark.checkpoint.dir", "spark.sql.warehouse.dir")
+    options = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.stage.maxConsecutiveAttempts": "1000",
     }
-    session = local_session(cores=4, memory="4g", settings=folders)
+    session = local_session(cores=4, memory="4g", settings=options)
     yield session
     session.stop()
 

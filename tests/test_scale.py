@@ -2,7 +2,9 @@
 
 import contextlib
 import io
+import itertools
 import re
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +80,36 @@ def test_results_without_any_broadcast_and_in_many_partitions(spark, odd_data, s
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|MapInArrow", plan_of(result))
 
 
+@contextlib.contextmanager
+def losing_the_executor(spark):
+    """Keep discarding all shuffle output and cached blocks, at growing intervals so that a job can still end."""
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose():
+        for losses in itertools.count():
+            if done.wait(0.2 + 0.05 * losses):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached, False)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
+@pytest.mark.parametrize("job", [warehouse.load_teams, team_statistics.team_value_ranks, segments.refine_value_tiers])
+def test_results_survive_lost_executors(spark, odd_data, settings, job):
+    expected = rows_of(job(spark, odd_data))
+    settings(LARGE_CLUSTER)
+    with losing_the_executor(spark):
+        assert_same_rows(job(spark, odd_data), expected)
+
+
 def test_only_a_table_of_measured_size_is_broadcast(spark, hot_rows, settings):
     assert "Exchange hashpartitioning" not in plan_of(joins.lookup(hot_rows, doubled_keys(spark), ["key"]))
     settings({joins.BROADCAST_BYTES_SETTING: str(400 * 24 - 1)})
