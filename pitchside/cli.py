@@ -3,12 +3,14 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.jobs import JOBS
+from pitchside.session import local_session
 
 # How the keyword parameters of a job are read from the command line, by their annotation.
 _OPTIONS = {
@@ -38,6 +40,13 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable[...,
             )
 
 
+def _session(job: str) -> SparkSession:
+    """The session that ``spark-submit`` describes or that is already open, and otherwise a local one."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.appName(f"pitchside {job}").config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.getActiveSession() or local_session(os.cpu_count())
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pitchside", description="Run one football data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -48,8 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("pitchside").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"pitchside {name}").config("spark.ui.enabled", "false")
-    result = JOBS[name](SparkSession.getActiveSession() or builder.getOrCreate(), **options)
+    result = JOBS[name](_session(name), **options)
     if save:
         result.write.parquet(save)
     else:

@@ -17,16 +17,14 @@ _NAMES = ("country_name", "league_name", "team_name", "player_name", "player_pos
 
 def strip_names(df: DataFrame, among: Sequence[str] | None = None) -> DataFrame:
     """Strip whichever names of country, league, team, player and position are ``among`` the columns of ``df``."""
-    return df.withColumns(
-        {name: strip_text(name) for name in _NAMES if name in (df.columns if among is None else among)}
-    )
+    present = df.columns if among is None else among
+    return df.withColumns({name: strip_text(name) for name in _NAMES if name in present})
 
 
 def read_metrics(df: DataFrame) -> DataFrame:
     """Turn whichever league and team metrics ``df`` has into doubles, null where unreadable."""
-    return evaluate_once(
-        df, {name: parse_metric(name) for name in (*LEAGUE_METRICS, *TEAM_METRICS) if name in df.columns}
-    )
+    metrics = [name for name in (*LEAGUE_METRICS, *TEAM_METRICS) if name in df.columns]
+    return evaluate_once(df, {name: parse_metric(name) for name in metrics})
 
 
 def with_accepted_entries(docs: DataFrame, screened: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.entities.records import strip_names
 from pitchside.functions import numbers
-from pitchside.functions.arrays import compact_strings, stride_slice
+from pitchside.functions.arrays import compact_strings, null_earlier_repeats, stride_slice
 from pitchside.functions.columns import aliased
 from pitchside.functions.dates import birth_date_text, mark_unknown_date
 from pitchside.functions.text import UNKNOWN_TEXT, has_text, join_nationalities, strip_text, strip_to_null
@@ -79,18 +79,18 @@ def page_figures(pages: DataFrame, key: str) -> DataFrame:
     return rows.select(key, "row_pos", *aliased(columns))
 
 
-def full_names(name_texts: str = "name_texts") -> Column:
-    """A stats page's players: every other non-blank name, since each full name is followed by a short one."""
-    return stride_slice(compact_strings(name_texts), 0, NAMES_PER_PLAYER)
+def unpack_stats(lists: DataFrame, last_only: bool = False) -> DataFrame:
+    """A row of season figures per player, from a page's flat lists. Where a list ends early the figure is null.
 
-
-def unpack_stats(lists: DataFrame, names: Column | None = None) -> DataFrame:
-    """A row of season figures per player, from a page's flat lists. Where a list ends early the figure is null."""
-    kept = [name for name in lists.columns if name not in ("name_texts", "cell_texts", "minute_texts")]
-    pages = lists.select(*kept, (full_names() if names is None else names).alias("names"), "cell_texts", "minute_texts")
-    rows = zip_by_position(
-        pages, "names", "player_name", "player_pos", {"cell_texts": CELLS_PER_PLAYER, "minute_texts": 1}
-    )
+    The players are every other non-blank name, since a short name follows each full one. With ``last_only``,
+    only the last player of each name on a page gets a row.
+    """
+    kept = lists.drop("name_texts", "cell_texts", "minute_texts").columns
+    pages = lists.withColumn("name_texts", stride_slice(compact_strings("name_texts"), 0, NAMES_PER_PLAYER))
+    if last_only:
+        pages = pages.withColumn("name_texts", null_earlier_repeats("name_texts"))
+    strides = {"cell_texts": CELLS_PER_PLAYER, "minute_texts": 1}
+    rows = zip_by_position(pages, "name_texts", "player_name", "player_pos", strides).dropna(subset=["player_name"])
     figures = _figure_columns(F.get("minute_texts", 0))
     figures |= {name: F.when(F.array_size("cell_texts") > cell, figures[name]) for name, cell in FIGURE_CELLS.items()}
     return rows.select(*kept, "player_pos", "player_name", *aliased(figures))

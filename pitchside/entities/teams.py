@@ -37,6 +37,11 @@ def distinct_teams(docs: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     return dedup_first(team_entries(docs, ["team_url", *fields]).filter(has_team_url()), ["team_url"], FILE_ORDER)
 
 
+def stated_totals(docs: DataFrame) -> DataFrame:
+    """The distinct teams with their ``squad_size`` and ``total_market`` as numbers, names stripped."""
+    return strip_names(read_metrics(distinct_teams(docs, ["squad_size", "total_market"])))
+
+
 def has_context() -> Column:
     """Whether a record names its country, league and season. Empty text passes."""
     return F.col("country_name").isNotNull() & F.col("league_name").isNotNull() & F.col("season").isNotNull()

@@ -26,6 +26,15 @@ def stride_slice(items: ColumnOrName, offset: int, step: int) -> Column:
     return F.filter(items, lambda _, place: (place >= offset) & ((place - offset) % step == 0))
 
 
+def null_earlier_repeats(items: ColumnOrName) -> Column:
+    """The list with null in place of each item that comes again later, so that the others keep their places."""
+
+    def unless_repeated(item: Column, place: Column) -> Column:
+        return F.when(~F.array_contains(F.slice(items, place + 2, F.size(items)), item), item)
+
+    return F.transform(items, unless_repeated)
+
+
 def list_length(items: ColumnOrName) -> Column:
     """The number of items, 0 for a null list."""
     return F.coalesce(F.array_size(items), F.lit(0))

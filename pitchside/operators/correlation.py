@@ -59,9 +59,8 @@ def varies(axis: str) -> Column:
 
 def _pearson_r(least_rows: int) -> Column:
     r = F.try_divide("sxy", F.sqrt(F.col("sxx") * F.col("syy")))
-    return F.when(
-        (F.col("n") >= least_rows) & varies("x") & varies("y"), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
-    )
+    defined = (F.col("n") >= least_rows) & varies("x") & varies("y")
+    return F.when(defined, F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
 
 
 def _tested(moments: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -57,9 +57,8 @@ def export_teams(
     """Write a record per fetch of a known league's page that adds teams. Returns those teams."""
     listed = league_entries(league_docs, ["league_name", "league_url"])
     leagues = strip_names(distinct_leagues(listed.filter(has_text("country_name") & has_text("league_name"))))
-    requests = expand_seasons(leagues, seasons).select(
-        urls.season_url("league_url", "season").alias("url"), *LEAGUE_SEASON
-    )
+    url = urls.season_url("league_url", "season")
+    requests = expand_seasons(leagues, seasons).select(url.alias("url"), *LEAGUE_SEASON)
     docs = answered_requests(requests, pages.filter(F.col("url").contains(urls.SEASON_QUERY)), teams=layouts.TEAM_LIST)
     entries = team_entries(docs).withColumn("team_url", urls.absolute_url("team_url", root))
     screened = materialize(clean_teams(entries, require_url=True))

@@ -43,8 +43,7 @@ def extraction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_pages(pages.select("fetch_id", "url", kind, "html"), own_layout, **layouts.LINKS_PER_ROW)
     rows = F.coalesce(*layouts.LINKS_PER_ROW)
     links = F.aggregate(rows, F.lit(0), lambda total, in_row: total + in_row)
-    counts = materialize(
-        parsed.select("fetch_id", "url", kind, F.size(rows).alias("list_rows"), links.alias("links")).distinct()
-    )
+    found = parsed.select("fetch_id", "url", kind, F.size(rows).alias("list_rows"), links.alias("links"))
+    counts = materialize(found.distinct())
     one_row_per_kind = counts.groupBy(kind).agg(F.sum("list_rows").alias("kind_rows"))
     return counts.join(F.broadcast(one_row_per_kind), "kind").select(*counts.columns, "kind_rows")

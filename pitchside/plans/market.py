@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.entities.details import read_current_teams
-from pitchside.entities.records import read_metrics, strip_names
+from pitchside.entities.records import read_metrics
 from pitchside.entities.squads import latest_visit_rows, squad_members
-from pitchside.entities.teams import distinct_teams
+from pitchside.entities.teams import distinct_teams, stated_totals
 from pitchside.functions.arrays import compact_strings, sum_present
 from pitchside.functions.dates import parse_birth_date, parse_date
 from pitchside.functions.numbers import parse_player_value, to_number, total_of
@@ -33,9 +33,7 @@ def _members(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 def value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams, players and market value per league-season, league and country, and in all."""
-    teams = strip_names(
-        read_metrics(distinct_teams(read_table(spark, data_dir, "team_docs"), ["squad_size", "total_market"]))
-    )
+    teams = stated_totals(read_table(spark, data_dir, "team_docs"))
     seasons = teams.groupBy(*LEAGUE_SEASON).agg(
         F.count("*").alias("teams"), F.sum("squad_size").alias("players"), F.sum("total_market").alias("total_market")
     )

@@ -47,12 +47,9 @@ def approx_player_quartiles(spark: SparkSession, data_dir: str, *, error: float
     """Approximate quartiles of the known values and heights per position."""
     members = squad_members(read_table(spark, data_dir, "squad_rows"), "player_position", "value_text", "height_text")
     metrics = {"market_value": parse_player_value("value_text"), "height_cm": parse_height_cm("height_text")}
-    values = melt(
-        members.filter(F.col("player_position") != "").withColumns(metrics), list(metrics), ["player_position"]
-    )
-    return profile.approx_quantiles(
-        values.filter(F.col("value") > 0), ["player_position", "metric"], profile.QUARTILES, error
-    )
+    placed = members.filter(F.col("player_position") != "").withColumns(metrics)
+    known = melt(placed, list(metrics), ["player_position"]).filter(F.col("value") > 0)
+    return profile.approx_quantiles(known, ["player_position", "metric"], profile.QUARTILES, error)
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:

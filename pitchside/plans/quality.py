@@ -8,7 +8,7 @@ from pitchside.entities.leagues import STATED_SEASON, distinct_leagues, league_e
 from pitchside.entities.records import read_metrics, strip_names
 from pitchside.entities.relations import LEAGUES, PLAYERS, TEAMS, stored_values
 from pitchside.entities.squads import squad_members
-from pitchside.entities.teams import distinct_teams, team_entries, typed_teams
+from pitchside.entities.teams import stated_totals, team_entries, typed_teams
 from pitchside.functions.arrays import list_length
 from pitchside.functions.columns import aliased
 from pitchside.functions.numbers import parse_player_value, total_of
@@ -81,9 +81,8 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     details = strip_names(flatten(read_table(spark, data_dir, "detail_docs"), "teams", ["team_name"]))
 
     def without_parent(children: DataFrame, parents: DataFrame, *on: str) -> DataFrame:
-        return orphans(children.select(*FILE_ORDER, *on), parents, on).select(
-            *FILE_ORDER, F.col(on[-1]).alias("parent_name")
-        )
+        found = orphans(children.select(*FILE_ORDER, *on), parents, on)
+        return found.select(*FILE_ORDER, F.col(on[-1]).alias("parent_name"))
 
     return _labelled(
         "source",
@@ -125,10 +124,9 @@ def player_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_league_totals(spark: SparkSession, data_dir: str, *, season: int = STATED_SEASON) -> DataFrame:
     """Each league's stated clubs, players and value, beside what its teams of ``season`` add up to."""
     leagues = strip_names(read_metrics(distinct_leagues(league_entries(read_table(spark, data_dir, "league_docs")))))
-    teams = distinct_teams(read_table(spark, data_dir, "team_docs"), ["squad_size", "total_market"])
+    teams = stated_totals(read_table(spark, data_dir, "team_docs")).filter(F.col("season") == season)
     sums = {"teams_found": F.count("*"), "players_found": F.sum("squad_size"), "value_found": F.sum("total_market")}
-    of_season = strip_names(read_metrics(teams.filter(F.col("season") == season)))
-    found = of_season.groupBy(*LEAGUE_NAMES).agg(*aliased(sums))
+    found = teams.groupBy(*LEAGUE_NAMES).agg(*aliased(sums))
     compared = lookup(leagues, found, LEAGUE_NAMES).fillna(0, list(sums))
     return compared.select(
         "league_url", *LEAGUE_METRICS, *sums, (F.col("value_found") - F.col("total_value")).alias("value_gap")
@@ -141,7 +139,7 @@ def reconcile_squad_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     found = members.groupBy("team_url").agg(
         F.count("*").alias("players_found"), total_of(parse_player_value("value_text")).alias("value_found")
     )
-    teams = read_metrics(distinct_teams(read_table(spark, data_dir, "team_docs"), ["squad_size", "total_market"]))
+    teams = stated_totals(read_table(spark, data_dir, "team_docs"))
     return join_large(found, teams, "team_url", "left").select(
         "team_url",
         F.col("doc_id").isNotNull().alias("listed"),

@@ -76,9 +76,8 @@ def refresh_from_pages(
         leagues = relations.prepare_leagues(league_docs, countries)
         teams = relations.prepare_teams(team_docs, leagues)
         squads = flatten(read_json_export(spark, f"{out_dir}/detail_docs.jsonl", DETAIL_FEED), "teams")
-        store_loads(
-            spark, out_dir, [countries, leagues, teams, relations.prepare_players(squads, teams, on=["team_url"])]
-        )
+        players = relations.prepare_players(squads, teams, on=["team_url"])
+        store_loads(spark, out_dir, [countries, leagues, teams, players])
 
     def details_then_load() -> None:
         stage("details", lambda: crawl.export_details(team_docs, pages, out_dir, root))

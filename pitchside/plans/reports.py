@@ -126,9 +126,8 @@ def _cluster_sections(complete: DataFrame) -> list[DataFrame]:
 
 
 def _regression_sections(complete: DataFrame) -> list[DataFrame]:
-    return [
-        section("regression", score_held_out(predict_held_out(complete)), F.lit(TARGET), {"mse": "mse", "r2": "r2"})
-    ]
+    scores = score_held_out(predict_held_out(complete))
+    return [section("regression", scores, F.lit(TARGET), {"mse": "mse", "r2": "r2"})]
 
 
 def write_team_report(team_docs: DataFrame, out_dir: str) -> DataFrame:
@@ -159,7 +158,6 @@ def team_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, teams: str | None = None
 ) -> DataFrame:
     """The whole team analysis. Returns profile and tests; league statistics, clusters and model scores are written."""
-    report = write_team_report(
-        read_table(spark, data_dir, "team_docs", teams), output_folder(spark, out_dir, "team_report")
-    )
+    docs = read_table(spark, data_dir, "team_docs", teams)
+    report = write_team_report(docs, output_folder(spark, out_dir, "team_report"))
     return report.filter(F.col("section").isin(*_TEAM_OVERVIEW)).select(*REPORT_COLUMNS)

@@ -104,8 +104,7 @@ def refine_value_tiers(spark: SparkSession, data_dir: str, *, clusters: int = CL
     """Clusters that need no seed: start from equal tiers of total market value, and iterate until no team moves."""
     ordered, n = number_rows(_complete(spark, data_dir), ["total_market", *FILE_ORDER], "place")
     moments = fit_moments(ordered, TEAM_METRICS)
-    tiers = standardize(ordered, moments).withColumn(
-        "start_cluster", F.expr(f"int({clusters:d} * place div {max(n, 1)})")
-    )
+    tier = F.expr(f"int({clusters:d} * place div {max(n, 1)})")
+    tiers = standardize(ordered, moments).withColumn("start_cluster", tier)
     refined = clustering.refine_clusters(tiers, moments.z_names, "start_cluster", clusters)
     return refined.select(*FILE_ORDER, "start_cluster", "cluster", "distance")

@@ -27,9 +27,8 @@ _CAREER_REACH = 16
 
 def split_teams(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """Divide the complete teams, repeatably, into four fifths for training and one for testing."""
-    return train_test_split(
-        complete_teams(read_table(spark, data_dir, "team_docs")).select(*FILE_ORDER), FILE_ORDER, seed=seed
-    )
+    teams = complete_teams(read_table(spark, data_dir, "team_docs"))
+    return train_test_split(teams.select(*FILE_ORDER), FILE_ORDER, seed=seed)
 
 
 def fit_market_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,21 +54,17 @@ def evaluate_market_model(
     """Train on four fifths of the teams and score the rest. Writes the scores, and actual against predicted."""
     out_dir = output_folder(spark, out_dir, "evaluate_market_model")
     predictions = predict_held_out(complete_teams(read_table(spark, data_dir, "team_docs")), seed)
-    ends = predictions.agg(F.min("actual").alias("target_min"), F.max("actual").alias("target_max"))
-    scores, ends = (
-        {name: F.lit(value).cast("double") for name, value in row.asDict().items()}
-        for row in run_together(spark, score_held_out(predictions).first, ends.first)
-    )
-    rounded = spark.range(1, numPartitions=1).select(
-        *[format_metric(value).alias(name) for name, value in scores.items()]
-    )
-    chart = predictions.filter(_IS_TEST).drop("split").withColumns(ends)
+    scores = materialize(score_held_out(predictions))
+    rounded = scores.select(*[format_metric(name).alias(name) for name in scores.columns])
+    ends = predictions.agg(F.struct(F.min("actual").alias("target_min"), F.max("actual").alias("target_max")))
+    points = predictions.filter(_IS_TEST).withColumn("ends", ends.scalar())
+    chart = points.select(*FILE_ORDER, "actual", "predicted", "ends.*")
     run_together(
         spark,
         lambda: write_json_records(rounded, f"{out_dir}/model_scores"),
         lambda: write_table(chart, f"{out_dir}/charts/actual_against_predicted"),
     )
-    return predictions.withColumns({f"test_{name}": value for name, value in scores.items()})
+    return predictions.withColumns({f"test_{name}": scores.select(name).scalar() for name in scores.columns})
 
 
 def score_latest_season(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

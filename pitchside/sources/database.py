@@ -65,6 +65,10 @@ class Database:
     def table(self, spec: TableSpec) -> str:
         return f"{self.schema}.{spec.name}"
 
+    def stored_name(self, name: str) -> str:
+        """An unquoted name in the case that the database keeps it in."""
+        return name.upper() if self.is_derby else name.lower()
+
     def column_definition(self, column: ColumnSpec) -> str:
         if column.length is None:
             sql_type = _SQL_TYPES[column.dtype.simpleString()]
@@ -86,12 +90,10 @@ class Database:
 class _Transaction:
     """Statements on one connection. Not every database has ``IF EXISTS``, so existence is asked of the metadata."""
 
-    def __init__(self, connection: JavaObject):
+    def __init__(self, connection: JavaObject, database: Database):
         self._connection = connection
         self._metadata = connection.getMetaData()
-
-    def _stored(self, name: str) -> str:
-        return name.upper() if self._metadata.storesUpperCaseIdentifiers() else name.lower()
+        self._stored = database.stored_name
 
     def execute(self, sql: str) -> None:
         with closing(self._connection.createStatement()) as statement:
@@ -123,7 +125,7 @@ def transaction(spark: SparkSession, database: Database) -> Iterator[_Transactio
     with closing(connect(database.url, *database.login.values())) as connection:
         connection.setAutoCommit(False)
         try:
-            yield _Transaction(connection)
+            yield _Transaction(connection, database)
             connection.commit()
         except BaseException:
             connection.rollback()
@@ -149,7 +151,8 @@ def publish(
 
     def stage(spec: TableSpec) -> int:
         rows = tables[spec.name].to(spec.schema)
-        writer = rows.write.options(batchsize=database.batch_rows, numPartitions=database.connections)
+        as_stored = rows.toDF(*map(database.stored_name, spec.names))
+        writer = as_stored.write.options(batchsize=database.batch_rows, numPartitions=database.connections)
         writer.jdbc(database.url, staging[spec.name], "append", database.login)
         return rows.select(spec.key).distinct().count()
 
@@ -175,7 +178,7 @@ def read_published(spark: SparkSession, database: Database, spec: TableSpec) ->
     ends = f"(SELECT MIN({spec.key}) AS low_key, MAX({spec.key}) AS high_key FROM {table}) key_range"
     low, high = spark.read.jdbc(database.url, ends, properties=database.login).first()
     ranges = {
-        "column": spec.key,
+        "column": database.stored_name(spec.key),
         "lowerBound": low or 0,
         "upperBound": high or 0,
         "numPartitions": database.connections,

@@ -73,6 +73,5 @@ def read_json_export(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
         return scan_or_empty(spark, path, "json", schema, mode="FAILFAST", **_JSON_OPTIONS)
     lines = scan_or_empty(spark, path, "text", schemas.record(value=schemas.TEXT))
     keyed = F.from_json("value", T.MapType(schemas.TEXT, schema), {"mode": "FAILFAST", **_JSON_OPTIONS})
-    return with_table_spelling(
-        lines.select(F.explode(keyed).alias("league_key", "record")).select("league_key", "record.*")
-    )
+    records = lines.select(F.explode(keyed).alias("league_key", "record")).select("league_key", "record.*")
+    return with_table_spelling(records)

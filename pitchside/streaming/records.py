@@ -23,9 +23,8 @@ def stream_league_intake(
     screened = screen_leagues(league_entries(stream_table(spark, data_dir, "league_docs", files_per_batch)))
     first = F.min(F.struct(*FILE_ORDER, *LEAGUE_NAMES, *LEAGUE_METRICS)).alias("first")
     seen = read_metrics(accepted(screened)).groupBy("league_url").agg(first, F.count("*").alias("times_seen"))
-    leagues = MergedTable.keyed(
-        seen.select("league_url", "first.*", "times_seen"), f"{out_dir}/leagues", ["league_url"]
-    )
+    changes = seen.select("league_url", "first.*", "times_seen")
+    leagues = MergedTable.keyed(changes, f"{out_dir}/leagues", ["league_url"])
     catch_up(spark, leagues, AppendedTable(rejected(screened), f"{out_dir}/invalid_leagues"))
     return leagues.read()
 

@@ -1,10 +1,10 @@
 """Squad rows and stats pages as they arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.entities.records import strip_names
-from pitchside.entities.squads import full_names, squad_members, unpack_stats
+from pitchside.entities.squads import squad_members, unpack_stats
 from pitchside.functions.numbers import parse_player_value
 from pitchside.sources.tables import stream_table
 from pitchside.streaming.deliveries import first_deliveries
@@ -38,13 +38,6 @@ def stream_squad_upsert(
     return table.read()
 
 
-def _last_of_each_name(names: Column) -> Column:
-    """``names`` with null in place of each name that comes again later."""
-    return F.transform(
-        names, lambda name, place: F.when(~F.array_contains(F.slice(names, place + 2, F.size(names)), name), name)
-    )
-
-
 def stream_squad_stats_join(
     spark: SparkSession,
     data_dir: str,
@@ -58,11 +51,10 @@ def stream_squad_stats_join(
     arriving = _arriving_players(spark, data_dir, files_per_batch)
     named = arriving.drop("player_position").filter(F.col("player_name") != "")
     players = first_deliveries(named, ["visit_id", "row_pos"], lateness)
-    pages = first_deliveries(
-        stream_table(spark, data_dir, "stats_lists", files_per_batch).drop("team_url"), ["visit_id"], lateness
-    )
-    figures = unpack_stats(pages.withColumn("name_texts", full_names()), _last_of_each_name(F.col("name_texts")))
-    figures = figures.select(*key, F.col("fetched_at").alias("stats_at"), *PAIRED_FIGURES)
+    lists = stream_table(spark, data_dir, "stats_lists", files_per_batch).drop("team_url")
+    pages = first_deliveries(lists, ["visit_id"], lateness)
+    last_of_each_name = unpack_stats(pages, last_only=True)
+    figures = last_of_each_name.select(*key, F.col("fetched_at").alias("stats_at"), *PAIRED_FIGURES)
 
     in_time = f"stats_at >= fetched_at AND stats_at <= fetched_at + INTERVAL {PAIRING_MINUTES} MINUTES"
     matches = players.join(figures, key).filter(in_time)

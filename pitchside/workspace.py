@@ -42,9 +42,12 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
+    """Compute ``df`` once into the shared folder, where it outlives any executor.
+
+    The columns are given anew first, so that Spark can tell them from those of ``df`` when the two are joined.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return df.toDF(*df.columns).checkpoint()
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -86,6 +86,11 @@ def test_a_lateness_that_holds_changes_nothing(spark, odd_data, tmp_path, job):
     assert_same_rows(job(spark, data_dir, files_per_batch=2, lateness="1 day"), expected(odd_data))
 
 
+def test_squads_merge_without_adaptive_execution(spark, odd_data, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"})
+    assert_same_rows(squads.stream_squad_upsert(spark, odd_data), stated(results_sql.CURRENT_SQUADS)(odd_data))
+
+
 def test_every_league_entry_is_counted_or_set_aside(spark, odd_data, out_dir):
     counted = records.stream_league_intake(spark, odd_data, out_dir).agg(F.sum("times_seen")).first()[0]
     invalid = spark.read.parquet(f"{out_dir}/invalid_leagues/rows").dropna(subset=["reason"]).count()

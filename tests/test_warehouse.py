@@ -103,7 +103,7 @@ def test_an_append_leaves_stored_files_alone(spark, odd_data, loads, out_dir):
     stored_rows = warehouse.append_new_season(spark, odd_data, out_dir).count()
     tables = Warehouse(spark, f"{out_dir}/warehouse")
     files = set(tables.read(TEAMS).inputFiles())
-    assert warehouse.append_teams(tables, loads[2].rows) == 0
+    assert set(warehouse.append_new_season(spark, odd_data, out_dir).inputFiles()) == files
     newcomer = loads[2].rows.filter("team_id = 0").withColumns({"team_url": F.lit("new"), "season": F.lit(2024)})
     assert warehouse.append_teams(tables, newcomer) == 1
     assert files < set(tables.read(TEAMS).inputFiles())
