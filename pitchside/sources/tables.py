@@ -92,9 +92,14 @@ def read_countries_to_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet table ``name`` as a stream of its present and future files."""
+    """The Parquet table ``name`` as a stream of its present and future files.
+
+    A batch takes ``files_per_batch`` files or else a gigabyte per core, so a large backlog saves its progress often.
+    """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * 1024**3)
     # By default, files dated a week before the newest are skipped. The braces admit a single file as well as a folder.
     return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}.parquet}}")
