@@ -1,6 +1,6 @@
 """Naming and passing columns."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +15,8 @@ def as_column(column: ColumnOrName) -> Column:
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """The columns under their keys as names, ready for ``select`` or ``agg``."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once. Used inside a lambda, it would be computed anew for every item."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -20,6 +20,18 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, path = _open(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this application has just made, once the application ends."""
+    file_system, path = _open(spark, own_folder)
+    file_system.deleteOnExit(path)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, unless there is one."""
     file_system, path = _open(spark, location)

@@ -3,14 +3,20 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.sources.storage import remove_at_exit
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups keep a reader's batch small when the rows are whole documents.
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 * 1024 * 1024)}
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -50,6 +56,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.toDF(*df.columns).checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like ``materialize`` for large or wide rows: a compressed table, of which a reader scans only what it uses.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    spark = df.sparkSession
+    folder = output_folder(spark, None, "table")
+    df.write.options(**_TABLE_OPTIONS).parquet(folder, mode="errorifexists")
+    remove_at_exit(spark, folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each step as soon as it ends, for steps that store their result."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, and return their results in order.
 
