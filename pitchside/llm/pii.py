@@ -68,11 +68,23 @@ _DIGIT_WORDS = (
 _DIGIT_OF = {word: str(digit) for words in _DIGIT_WORDS for digit, word in enumerate(words.split())}
 
 _DIGIT_WORD = f"(?:{'|'.join(_DIGIT_OF)})\\b"
-_SPELLED_NUMBER = re.compile(rf"\b(?:plus )?(?:{_DIGIT_WORD}|[0-9]++)(?:(?:[ .-]| dot )(?:{_DIGIT_WORD}|[0-9]++))++", re.I)
-_SPELLED_PART = re.compile(rf"(plus) |({_DIGIT_WORD})(?:[ -](?={_DIGIT_WORD}))?", re.I)
+_NUMERAL = f"(?:{_DIGIT_WORD}|[0-9]++)"
+# Its first letters and its length rule out most words before the forty numerals are tried.
+_LIKELY_START = "".join(f"[{''.join(sorted({word[place] for word in ('plus', *_DIGIT_OF)}))}]" for place in range(2))
+_SPELLED_NUMBER = re.compile(
+    rf"\b(?=[0-9]|{_LIKELY_START}\w{{0,4}}+[ .-])(?:plus )?{_NUMERAL}(?:(?:[ .-]| dot ){_NUMERAL})++", re.I
+)
+_SPELLED_PART = re.compile(rf"(plus) | (dot) |({_DIGIT_WORD})(?:[ -](?={_DIGIT_WORD}))?", re.I)
+_SIGN_OF = {"plus": "+", "dot": ".", **_DIGIT_OF}
 _DIGITS_AND_LETTERS = re.compile(r"\b[OolI]*+[0-9][0-9OolI]*+\b")
-_BRACKETED_SIGN = re.compile(r"[\[({<] ?(?:(at|@)|dot|punkt|punto|\.) ?[\])}>] ?", re.I)
-_SPACED_SIGN = re.compile(r" (?:(@|at(?= [\w-]++(?:\.[\w-]++)*+(?: dot | ?[\[({<] ?(?:dot|\.))))|dot) (?=\w)", re.I)
+_BRACKETED_AT, _BRACKETED_DOT = (rf"[\[({{<] ?(?:{sign}) ?[\])}}>]" for sign in ("at|@", r"dot|punkt|punto|\."))
+_BRACKETED_SIGN = re.compile(f"(?:({_BRACKETED_AT})|{_BRACKETED_DOT}) ?", re.I)
+# Without brackets, the words are a disguise only before a common top-level domain.
+_TOP_LEVEL = r"(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|nl|ch|ca|au|ru|example)\b"
+_DISGUISED_DOT = f"(?: dot | ?{_BRACKETED_DOT})"
+_ANY_AT = rf"(?: at(?= [\w-]++{_DISGUISED_DOT})| @|@|{_BRACKETED_AT})"
+_SPACED_DOMAIN = re.compile(rf"{_ANY_AT}(?: ?[\w-]++(?:{_DISGUISED_DOT}|\.)){{1,8}}{_TOP_LEVEL}", re.I)
+_SPACED_PART = re.compile(r" (at|@) | dot ", re.I)
 
 Edit = tuple[int, int, str]
 Transducer = Callable[[str], Iterator[Edit]]
@@ -98,11 +110,11 @@ def spelled_digits(text: str) -> Iterator[Edit]:
     for number in _SPELLED_NUMBER.finditer(text):
         if len(set(re.split("[ -]", number[0].lower()))) > 1:
             for part in _SPELLED_PART.finditer(text, *number.span()):
-                yield *part.span(), "+" if part[1] else _DIGIT_OF.get(part[2].lower(), part[0])
+                yield *part.span(), _SIGN_OF.get(part[part.lastindex].lower(), part[0])
 
 
 def letters_for_digits(text: str) -> Iterator[Edit]:
-    """``4O1l`` to ``4011``, in a word of digits and such letters that is no part of an e-mail address."""
+    """``4O1l`` to ``4011``, in a word that has nothing but digits and such letters."""
     for found in _DIGITS_AND_LETTERS.finditer(text) if _ANY_IDENTIFIER.search(text) else ():
         if not found[0].isdigit():
             yield *found.span(), found[0].translate(str.maketrans("OolI", "0011"))
@@ -110,7 +122,8 @@ def letters_for_digits(text: str) -> Iterator[Edit]:
 
 def spaced_signs(text: str) -> Iterator[Edit]:
     """``ann at example dot org`` to ``ann@example.org``. A bare "at" is prose unless a disguised dot follows."""
-    return ((*found.span(), "@" if found[1] else ".") for found in _SPACED_SIGN.finditer(text))
+    for domain in _SPACED_DOMAIN.finditer(text):
+        yield from ((*part.span(), "@" if part[1] else ".") for part in _SPACED_PART.finditer(text, *domain.span()))
 
 
 def bracketed_signs(text: str) -> Iterator[Edit]:
@@ -214,6 +227,7 @@ def find_personal_data(
     those named like the two results.
     """
     name = unused_name(docs, "findings")
-    found = docs.withColumn(name, _findings(readable(text), standard_transducers() if transducers is None else transducers))
+    transducers = standard_transducers() if transducers is None else transducers
+    found = docs.withColumn(name, _findings(readable(text), transducers))
     results = {"pii_spans": F.col(name).spans, "redacted_text": F.coalesce(F.col(name).redacted, F.col(text))}
     return found.withColumns(results).drop(name)
