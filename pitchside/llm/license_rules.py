@@ -86,7 +86,7 @@ bsd            <redistribution> and use in source and binary forms with or witho
 bsd-3-clause   may be used to <endorse> or promote products derived from this software without specific prior
 bsd-4-clause   all <advertising> materials mentioning features or use of this software must display
 bsl-1.0        permission is <hereby> granted free of charge to any person or organization obtaining a copy
-busl-1.1       the licensor <hereby> grants you the right to copy modify create derivative works redistribute and make non
+busl-1.1       the licensor <hereby> grants you the right to copy modify create derivative works redistribute
 cc0-1.0        has <waived> all copyright and related or neighbou?ring rights
 cc0-1.0        ha(s|ve) <dedicated> all copyright and related and neighbou?ring rights to this software
 cddl           subject to the terms of the common <development> and distribution license
@@ -327,7 +327,7 @@ copyright      <copyright> (c |© ?)?(19|20)[0-9][0-9]
 copyright      protected by <copyright>
 copyright      <urheberrechtlich> geschützt
 no-derivatives no <derivative|derivatives> (works )?(allowed|permitted)
-no-training    (not|never) be used (for|to) <train|training> (ai|artificial intelligence|machine learning|language models)
+no-training    (not|never) be used (for|to) <train|training> (ai|artificial intelligence|machine learning)
 no-training    text and data <mining> (rights )?(is |are )?(reserved|prohibited)
 non-commercial for (personal (and |or )?)?non <commercial> (use|purposes) only
 non-commercial for( personal( and| or)?)? <noncommercial> (use|purposes) only
@@ -355,7 +355,8 @@ def _listed(table: str, priority: Priority) -> list[Rule]:
 def _creative_commons() -> Iterator[Rule]:
     for short, conditions in _CREATIVE_COMMONS.items():
         label = f"cc-{short.replace(' ', '-')}"
-        for name in (f"<cc> {short}", f"creative <commons> attribution{conditions}", f"<creativecommons> org licenses {short}"):
+        address = f"<creativecommons> org licenses {short}"
+        for name in (f"<cc> {short}", f"creative <commons> attribution{conditions}", address):
             yield Rule(label, name, Priority.FAMILY)
             for version in _CREATIVE_COMMONS_VERSIONS:
                 number = version.replace(".", " ")

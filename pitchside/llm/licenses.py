@@ -21,7 +21,7 @@ from pitchside.llm.texts import ascii_lower
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Rules run on " 0:first 1:second ...", so that a match says by itself where it lies.
 _NUMBERED_SPACE = r"(?: \d+:)"
-_RULE_TYPE = "struct<rule: int, label: string, priority: int, confidence: double, keywords: array<string>, regex: string>"
+_RULE_TYPE = "struct<rule int, label string, priority int, confidence double, keywords array<string>, regex string>"
 
 
 def _rule_list(rules: Sequence[Rule]) -> Column:
@@ -94,8 +94,10 @@ def _mark_suppressed(detections: Column) -> Column:
 def _detections(words: Column, rules: Sequence[Rule]) -> Column:
     def run_rules(keywords: Column) -> Column:
         gated = F.filter(_rule_list(rules), lambda rule: F.arrays_overlap(rule.keywords, keywords))
-        numbered = F.array_join(F.transform(words, lambda word, place: F.concat(F.lit(" "), place, F.lit(":"), word)), "")
-        found = let(numbered, lambda text: F.flatten(F.transform(gated, lambda rule: _matches(text, rule))))
+        tags = F.transform(words, lambda word, place: F.concat(F.lit(" "), place, F.lit(":"), word))
+        found = let(
+            F.array_join(tags, ""), lambda text: F.flatten(F.transform(gated, lambda rule: _matches(text, rule)))
+        )
         return F.when(F.size(keywords) > 0, let(F.sort_array(found), _mark_suppressed)).otherwise(F.array())
 
     all_keywords = number_list(sorted({keyword for rule in rules for keyword in rule.keywords}), "string")

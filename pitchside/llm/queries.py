@@ -3,18 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import mixing, pii
+from pitchside.llm import mixing, pii, warc
+from pitchside.llm.decontamination import find_contamination
 from pitchside.llm.license_rules import COMMON_PHRASES, RULES
 from pitchside.llm.licenses import scan_licenses
 from pitchside.llm.line_dedup import remove_boilerplate
 from pitchside.llm.quality_classifier import score_quality
 from pitchside.llm.quality_rules import weigh_rules
 from pitchside.llm.simhash import near_duplicate_groups
+from pitchside.llm.substring_dedup import remove_repeated_substrings
 from pitchside.llm.tables import read_corpus_table, read_documents
+from pitchside.llm.texts import utf8_bytes
+from pitchside.workspace import output_folder
 
 BOILERPLATE_SITES = 10
 SHINGLE_WORDS, SIMHASH_RADIUS = 4, 4
 MIN_QUALITY_SCORE = 0.3
+REPEAT_BYTES = 200
+LEAK_EDIT_SHARE, LEAK_RECALL = 0.1, 0.97
 MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 MIX_WEIGHTS, MIX_SHARE, MAX_COPIES = (5, 2, 1), 1.5, 2
 
@@ -77,6 +83,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def page_archives(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages, make the archives seekable, and list what can be read back through their indexes.
+
+    The archives go to ``streams/`` in ``out_dir``, and their normalised form with its sidecars to ``seekable/``.
+    """
+    folder = output_folder(spark, out_dir, "page_archives")
+    written = warc.write_archives(read_corpus_table(spark, data_dir, "pages"), f"{folder}/streams")
+    normalised = warc.normalise_archives(written, f"{folder}/seekable")
+    if damaged := normalised.dropna(subset="damage").first():
+        raise OSError(f"{damaged.source} cannot be read back: {damaged.damage}")
+    return warc.archived_pages(warc.read_records(warc.read_index(normalised)))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to strings of 200 bytes that occur twice, and a digest of those it keeps."""
+    trimmed = remove_repeated_substrings(read_documents(spark, data_dir), REPEAT_BYTES)
+    removed = F.aggregate("removed_spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
+    return trimmed.select(
+        "doc_id",
+        F.length(utf8_bytes("text")).cast("bigint").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data of every document, as ``kind:start:end``.
 
@@ -103,6 +135,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken, "source", "copies")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item with at most a tenth of its words edited, and which items."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    found = find_contamination(read_documents(spark, data_dir), benchmark, LEAK_EDIT_SHARE, LEAK_RECALL)
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("bigint").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.array_min("leaks.edits").alias("fewest_edits"),
+    )
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the weighed quality rules keep each document.
 

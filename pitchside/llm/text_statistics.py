@@ -83,7 +83,8 @@ def text_statistics(text: ColumnOrName) -> Column:
     - ``word_chars``: code points in words. ``n_symbols``: those among ``SYMBOLS``. ``n_unusual``: other signs,
       control codes and everything beyond U+FFFF.
     - ``n_lines``: lines with a word. ``n_dup_lines``: those equal to an earlier line.
-    - ``n_letter_words``: words with more than ASCII digits and punctuation. ``n_echoes``: words equal to the one before.
+    - ``n_letter_words``: words with more than ASCII digits and punctuation.
+    - ``n_echoes``: words equal to the one before.
     - ``n_repeat_words``: words in a window of eight that occurs twice or more, its first occurrence included.
     """
     kind_of = np.array([_kind(chr(code)) for code in range(0x10000)], np.uint8)
