@@ -8,10 +8,10 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.workspace import materialize
+from pitchside.workspace import measure
 
 BROADCAST_BYTES_SETTING = "spark.pitchside.lookup.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -23,10 +23,11 @@ def join_large(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.join(right.hint("merge"), on if isinstance(on, str) else list(on), how)
 
 
-def _measured_bytes(table: DataFrame) -> int:
-    """The size of a table of flat columns as Spark holds it in memory."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, dtype in table.dtypes if dtype == "string"]
-    return table.agg(F.sum(reduce(operator.add, texts, F.lit(8 * len(table.columns) + 8)))).first()[0] or 0
+def _row_bytes(table: DataFrame) -> Column:
+    """The size of a row of flat columns as Spark holds it in memory."""
+    varying = [name for name, dtype in table.dtypes if dtype in ("string", "binary")]
+    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in varying]
+    return reduce(operator.add, lengths, F.lit(8 * len(table.columns) + 8))
 
 
 def _splits_skewed_joins(spark: SparkSession) -> bool:
@@ -61,8 +62,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     The table is computed and measured first. If it is small it is broadcast, and ``rows`` are not shuffled
     at all; otherwise this is a ``skew_join``.
     """
-    stored = materialize(table)
-    if _measured_bytes(stored) > int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES))):
+    stored, measured = measure(table, size=F.sum(_row_bytes(table)))
+    if (measured["size"] or 0) > int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES))):
         return skew_join(rows, stored, on, how)
     return _in_order_of(rows, rows.join(F.broadcast(stored), list(on), how))
 
@@ -83,16 +84,19 @@ def relabel(df: DataFrame, labels: DataFrame, key: str, label: str, fallback: st
     return lookup(df, chosen, [key]).withColumn(label, F.coalesce(label, fallback))
 
 
-def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], version: Sequence[str], even_if_older: bool = False
+) -> DataFrame:
     """One row per ``key`` of either table, with an ``action`` that says what became of it.
 
     The latest update replaces the stored row whole, unless that row's ``version`` is the same or newer. So
-    applying an update twice, or an old one late, changes nothing. Both tables are shuffled once, after each
-    task has reduced its own rows to one per key.
+    applying an update twice, or an old one late, changes nothing. With ``even_if_older`` it always replaces it.
+    Both tables are shuffled once, after each task has reduced its own rows to one per key.
     """
     values = [name for name in stored.columns if name not in key]
     both = stored.withColumn("_stored", F.lit(True)).unionByName(updates.withColumn("_stored", F.lit(False)))
-    survivor = F.max_by(F.struct("_stored", *values), F.struct(*version, "_stored")).alias("row")
+    precedence = F.struct(~F.col("_stored"), *version) if even_if_older else F.struct(*version, "_stored")
+    survivor = F.max_by(F.struct("_stored", *values), precedence).alias("row")
     merged = both.groupBy(*key).agg(survivor, F.bool_or("_stored").alias("_known"))
     action = F.when(F.col("row._stored"), "kept").when(F.col("_known"), "replaced").otherwise("inserted")
     return merged.select(*key, action.alias("action"), "row.*").drop("_stored")

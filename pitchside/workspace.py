@@ -9,8 +9,9 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from pitchside.functions.columns import aliased
 from pitchside.sources.storage import remove_at_exit
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -56,6 +57,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.toDF(*df.columns).checkpoint()
 
 
+def measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize(df)`` and some ``aggregates`` of its rows, taken on the way instead of in another pass."""
+    observation = Observation()
+    return materialize(df.observe(observation, *aliased(aggregates))), observation.get
+
+
 def store(df: DataFrame) -> DataFrame:
     """Like ``materialize`` for large or wide rows: a compressed table, of which a reader scans only what it uses.
 
