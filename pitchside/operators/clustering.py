@@ -3,6 +3,9 @@
 MLlib's estimator draws its start per partition, takes neither a given start nor k = 1, and scans the
 data separately for each k. Here the start depends only on the values, so a rerun on any cluster gives
 the same labels, and one scan advances every k of an elbow curve at once.
+
+Every step is a pass over all points: the draws of k-means|| (Bahmani et al., 2012), weighing the drawn
+candidates, and Lloyd's iterations until each k has converged.
 """
 
 import operator
@@ -10,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,57 +21,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.operators.features import Moments, standardize
-from pitchside.operators.sampling import SEED, random_fraction
-from pitchside.operators.seeding import add_center, squared_distances, starting_centers
+from pitchside.operators.sampling import SEED, random_key, redraw
 from pitchside.workspace import materialize
 
 MAX_PASSES = 300
 
-# A clustering counts as settled when one more pass would move at most this share of the rows.
-SETTLED_SHARE = 0.005
+# A clustering has converged when a pass shifts its centers by no more than this, as a sum of squared z-scores, and
+# has moved no more than this share of the rows.
+SHIFT_TOLERANCE, MOVED_TOLERANCE = 1e-4, 0.005
 
-_SEED_CANDIDATES = 2048
+_SEEDING_ROUNDS, _DRAWS_PER_ROUND = 4, 32
 _DIRECT_COLLECT_TASKS = 256
 
 
 @dataclass(frozen=True)
 class Division:
-    """The clusters that ``centers`` define. An empty cluster has NaN for a mean, and stays empty."""
+    """The clusters of the points nearest to each of the ``sites``. Their ``centers`` are the means of their members.
 
-    centers: np.ndarray
+    An empty cluster has NaN for a center, and stays empty.
+    """
+
+    sites: np.ndarray
     sizes: np.ndarray
-    means: np.ndarray
+    centers: np.ndarray
     inertia: float
     moved: float
 
+    def has_converged(self) -> bool:
+        shift = ((self.centers - self.sites) ** 2).sum()
+        return shift <= SHIFT_TOLERANCE and self.moved <= MOVED_TOLERANCE * self.sizes.sum()
+
+
+def _squared_distances(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
+    """From every site, a row, to every point, a column. A site of NaN is infinitely far away."""
+    reachable = np.where(np.isnan(sites), np.inf, sites)
+    squares = np.zeros((len(sites), points.shape[1]))
+    for coordinates, at in zip(points, reachable.T):
+        gap = coordinates - at[:, None]
+        squares += np.square(gap, out=gap)
+    return squares
 
-def _block_totals(block: np.ndarray, centers: np.ndarray, previous: np.ndarray | None) -> np.ndarray:
+
+def _unpack(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The points, weights and random keys of each block."""
+    for batch in batches:
+        for packed in batch.column(0):
+            block = np.frombuffer(packed.as_buffer()).reshape(dimensions + 2, -1)
+            yield block[:dimensions], block[dimensions], block[dimensions + 1]
+
+
+def _block_totals(points: np.ndarray, weights: np.ndarray, sites: np.ndarray, earlier: np.ndarray | None) -> np.ndarray:
     """Per cluster, over one block of points: weight, weight that changed cluster, squared distance and coordinates."""
-    points, weights = block[:-1], block[-1]
-    distances = squared_distances(points, centers)
+    distances = _squared_distances(points, sites)
     labels = distances.argmin(axis=0)
-    moved = 1.0 if previous is None else labels != squared_distances(points, previous).argmin(axis=0)
+    moved = 1.0 if earlier is None else labels != _squared_distances(points, earlier).argmin(axis=0)
     terms = [1.0, moved, distances.min(axis=0), *points]
-    return np.column_stack([np.bincount(labels, weights * term, len(centers)) for term in terms])
+    return np.column_stack([np.bincount(labels, weights * term, len(sites)) for term in terms])
 
 
-def _division(centers: np.ndarray, totals: np.ndarray) -> Division:
+def _division(sites: np.ndarray, totals: np.ndarray) -> Division:
     sizes, moved, squares = totals[:, :3].T
-    means = totals[:, 3:] / np.where(sizes > 0, sizes, np.nan)[:, None]
-    inertia = squares.sum() - np.nansum(sizes * ((means - centers) ** 2).sum(axis=1))
-    return Division(centers, sizes, means, max(float(inertia), 0.0), float(moved.sum()))
+    centers = totals[:, 3:] / np.where(sizes > 0, sizes, np.nan)[:, None]
+    inertia = squares.sum() - np.nansum(sizes * ((centers - sites) ** 2).sum(axis=1))
+    return Division(sites, sizes, centers, max(float(inertia), 0.0), float(moved.sum()))
 
 
 def _divide(blocks: DataFrame, moves: Sequence[tuple[np.ndarray, np.ndarray | None]]) -> list[Division]:
-    """One pass over all points: the division for each pair of centers and the centers before them."""
+    """One pass over all points: the division for each pair of sites and the sites before them."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dimensions, totals = moves[0][0].shape[1], None
-        for batch in batches:
-            for packed in batch.column(0):
-                block = np.frombuffer(packed.as_buffer()).reshape(dimensions + 1, -1)
-                found = np.concatenate([_block_totals(block, *move) for move in moves]).ravel()
-                totals = found if totals is None else totals + found
+        totals = None
+        for points, weights, _ in _unpack(batches, moves[0][0].shape[1]):
+            found = np.concatenate([_block_totals(points, weights, *move) for move in moves]).ravel()
+            totals = found if totals is None else totals + found
         if totals is not None:
             yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
 
@@ -75,9 +101,9 @@ def _divide(blocks: DataFrame, moves: Sequence[tuple[np.ndarray, np.ndarray | No
     if blocks.rdd.getNumPartitions() > _DIRECT_COLLECT_TASKS:
         partial = partial.groupBy("slot").agg(F.sum("total"))
     slots, amounts = zip(*partial.collect())
-    ends = np.cumsum([len(centers) for centers, _ in moves])
+    ends = np.cumsum([len(sites) for sites, _ in moves])
     totals = np.split(np.bincount(slots, amounts).reshape(ends[-1], -1), ends[:-1])
-    return [_division(centers, part) for (centers, _), part in zip(moves, totals)]
+    return [_division(sites, part) for (sites, _), part in zip(moves, totals)]
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +113,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @contextmanager
 def _cached_blocks(points: DataFrame) -> Iterator[DataFrame]:
-    """Coordinates and weights as dense blocks, which a pass reads without converting rows."""
+    """Coordinates, weights and random keys as dense blocks, which a pass reads without converting rows."""
     blocks = points.mapInArrow(_pack, "block binary").persist()
     try:
         yield blocks
@@ -95,63 +121,84 @@ def _cached_blocks(points: DataFrame) -> Iterator[DataFrame]:
         blocks.unpersist()
 
 
-def _settle(blocks: DataFrame, starts: Sequence[np.ndarray]) -> list[Division]:
-    """Improve each start until it has settled or the next pass would empty a cluster."""
-    divisions = _divide(blocks, [(centers, None) for centers in starts])
-    moving = [place for place, centers in enumerate(starts) if len(centers) > 1]
+def _converge(blocks: DataFrame, starts: Sequence[np.ndarray]) -> list[Division]:
+    """Lloyd's passes from each start, until it has converged or a further pass would empty a cluster."""
+    divisions = _divide(blocks, [(sites, None) for sites in starts])
+    moving = [place for place, sites in enumerate(starts) if len(sites) > 1]
     for _ in range(MAX_PASSES):
         if not moving:
             break
-        following = _divide(blocks, [(divisions[place].means, divisions[place].centers) for place in moving])
-        improved = {
-            place: division
-            for place, division in zip(moving, following)
-            if division.moved > SETTLED_SHARE * division.sizes.sum() and division.sizes.all()
-        }
-        divisions = [improved.get(place, division) for place, division in enumerate(divisions)]
-        moving = list(improved)
+        following = _divide(blocks, [(divisions[place].centers, divisions[place].sites) for place in moving])
+        advanced = {place: division for place, division in zip(moving, following) if division.sizes.all()}
+        divisions = [advanced.get(place, division) for place, division in enumerate(divisions)]
+        moving = [place for place, division in advanced.items() if not division.has_converged()]
     return divisions
 
 
-def _seed_candidates(points: DataFrame, moments: Moments, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A fixed number of weighted points that stand for all, with distant ones drawn more readily.
+def _draw_far_points(blocks: DataFrame, drawn: np.ndarray, count: int, stream: int) -> np.ndarray:
+    """Up to ``count`` further points, drawn by their weight times their squared distance from those ``drawn``.
 
-    This is a lightweight coreset (Bachem, Lucic and Krause, 2018) drawn by priority sampling
-    (Duffield, Lund and Thorup, 2007).
+    Each point waits an exponential time at that rate, fixed by its random key, and the first to arrive are taken.
     """
-    from_mean = reduce(operator.add, [F.col(name) * F.col(name) for name in moments.z_names])
-    importance = F.col("weight") * (len(moments.cols) + from_mean)
-    priority = importance / random_fraction(moments.cols, seed)
-    ranked = points.select(*moments.z_names, "weight", importance, priority.alias("priority"))
-
-    # Importance adds up to at most 2 per row and column, so about four times the wanted number reach the floor. Tasks
-    # then send next to nothing, however many they are. Only if there are few distinct points do too few reach it.
-    for floor in (2 * len(moments.cols) * moments.n / (4 * _SEED_CANDIDATES), 0.0):
-        likely = ranked.filter(F.col("priority") >= floor).orderBy(F.desc("priority"), *moments.z_names)
-        if len(rows := likely.take(_SEED_CANDIDATES + 1)) > _SEED_CANDIDATES:
-            break
-    drawn = np.array(rows).T
-    threshold = drawn[-1, -1] if drawn.shape[1] > _SEED_CANDIDATES else 0.0
-    *coordinates, weights, importances, _ = drawn[:, :_SEED_CANDIDATES]
-    return np.array(coordinates), weights * np.maximum(1.0, threshold / importances)
+
+    def first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for points, weights, keys in _unpack(batches, drawn.shape[1]):
+            rates = weights * (_squared_distances(points, drawn).min(axis=0) if len(drawn) else 1.0)
+            new = np.flatnonzero(rates)
+            waits = -np.log(((redraw(keys[new], np.array([stream])) >> 12) + 0.5) / 2**52) / rates[new]
+            first = np.argsort(waits)[:count]
+            yield pa.record_batch(
+                {"wait": waits[first], "point": pa.array(points.T[new[first]].tolist(), pa.list_(pa.float64()))}
+            )
+
+    arrivals = blocks.mapInArrow(
+        first_arrivals, "wait double, point array<double>"
+    ).orderBy("wait", "point").take(count)
+    return np.array([arrival.point for arrival in arrivals]).reshape(-1, drawn.shape[1])
+
+
+def _merged_cells(cells: Division) -> dict[int, np.ndarray]:
+    """A start for every k, from merging over and over the two cells whose union adds least inertia (Ward, 1963)."""
+    sizes, centers = cells.sizes, cells.centers
+    starts = {len(sizes): centers}
+    while len(sizes) > 1:
+        added = _squared_distances(centers.T, centers) * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
+        np.fill_diagonal(added, np.inf)
+        pair = np.argwhere(added <= added.min() * (1 + 1e-9))[0]
+        merged = np.average(centers[pair], axis=0, weights=sizes[pair])
+        centers = np.vstack([np.delete(centers, pair, axis=0), merged])
+        sizes = np.append(np.delete(sizes, pair), sizes[pair].sum())
+        starts[len(sizes)] = centers
+    return starts
+
+
+def _widened(centers: np.ndarray, cells: Division, k: int) -> np.ndarray:
+    """``centers`` and the candidates that they serve worst, ``k`` in all."""
+    while len(centers) < k:
+        worst = (cells.sizes * _squared_distances(cells.sites.T, centers).min(axis=0)).argmax()
+        centers = np.vstack([centers, cells.sites[worst]])
+    return centers
 
 
 def fit_kmeans(df: DataFrame, moments: Moments, ks: Sequence[int], seed: int = SEED) -> dict[int, Division]:
-    """A division of the z-scores of ``df`` for each k, capped at the distinct points. Inertia never rises with k."""
+    """A division of the z-scores of ``df`` for each k, up to the distinct points. Inertia never rises with k."""
     if moments.n == 0:
         return {}
     distinct = df.groupBy(*moments.cols).agg(F.count("*").cast("double").alias("weight"))
-    points = standardize(materialize(distinct), moments)
-    candidates, weights = _seed_candidates(points, moments, seed)
-    ks = sorted({min(k, len(weights)) for k in ks})
-    with _cached_blocks(points.select(*moments.z_names, "weight")) as blocks:
-        divisions = dict(zip(ks, _settle(blocks, [starting_centers(candidates, weights, k, seed) for k in ks])))
-        for smaller, k in zip(ks, ks[1:]):
-            if divisions[k].inertia > divisions[smaller].inertia:
-                centers, random = divisions[smaller].means, np.random.default_rng(seed)
-                while len(centers) < k:
-                    centers = add_center(candidates, weights, centers, random)
-                [divisions[k]] = _settle(blocks, [centers])
+    draw = random_key(moments.cols, seed).cast("double").alias("draw")
+    with _cached_blocks(standardize(materialize(distinct), moments).select(*moments.z_names, "weight", draw)) as blocks:
+        candidates = np.empty((0, len(moments.cols)))
+        for stream in range(_SEEDING_ROUNDS):
+            further = _draw_far_points(blocks, candidates, max(_DRAWS_PER_ROUND, *ks), stream)
+            candidates = np.unique(np.vstack([candidates, further]), axis=0)
+        [cells] = _divide(blocks, [(candidates, None)])
+        ks, starts = sorted({min(k, len(candidates)) for k in ks}), _merged_cells(cells)
+        divisions = dict(zip(ks, _converge(blocks, [starts[k] for k in ks])))
+        for smaller, k in pairwise([None, *ks]):
+            if not divisions[k].sizes.all():
+                [divisions[k]] = _converge(blocks, [_widened(candidates[:1], cells, k)])
+            if smaller and divisions[k].inertia > divisions[smaller].inertia:
+                [divisions[k]] = _converge(blocks, [_widened(divisions[smaller].centers, cells, k)])
     return divisions
 
 
@@ -172,8 +219,8 @@ def label_clusters(df: DataFrame, moments: Moments, division: Division | None, o
     """Add the ``cluster`` of each row, numbering the clusters from 0 by their mean of ``order_by``."""
     if division is None:
         return df.withColumn("cluster", F.lit(0))
-    numbers = division.means[:, moments.cols.index(order_by)].argsort(kind="stable").argsort().tolist()
-    assigned = assign_nearest(standardize(df, moments), moments.z_names, division.centers)
+    numbers = division.centers[:, moments.cols.index(order_by)].argsort(kind="stable").argsort().tolist()
+    assigned = assign_nearest(standardize(df, moments), moments.z_names, division.sites)
     return assigned.select(*df.columns, F.lit(numbers)[F.col("cluster")].alias("cluster"))
 
 
@@ -198,10 +245,10 @@ def refine_clusters(
     for label, *mean in scored.groupBy(start).avg(*cols).collect():
         centers[label] = mean
     if not np.isnan(centers).all():
-        with _cached_blocks(scored.select(*cols, F.lit(1.0).alias("weight"))) as blocks:
+        with _cached_blocks(scored.select(*cols, F.lit(1.0).alias("weight"), F.lit(0.0).alias("draw"))) as blocks:
             for _ in range(max_passes - 1):
                 [division] = _divide(blocks, [(centers, previous)])
                 if division.moved == 0:
                     break
-                centers, previous = division.means, centers
+                centers, previous = division.centers, centers
     return assign_nearest(scored, cols, centers)

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -22,9 +23,12 @@ def random_key(key: Sequence[str], seed: int = SEED) -> Column:
     return F.xxhash64(F.lit(seed), *key)
 
 
-def random_fraction(key: Sequence[str], seed: int = SEED) -> Column:
-    """The same, as a uniform number strictly between 0 and 1."""
-    return (F.shiftrightunsigned(random_key(key, seed), 12) + 0.5) / float(1 << 52)
+def redraw(keys: np.ndarray, streams: np.ndarray) -> np.ndarray:
+    """Inside a task: 64 further random bits for each ``random_key`` and stream number, by the SplitMix64 generator."""
+    bits = keys.view(np.uint64) + (streams.astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return bits ^ bits >> 31
 
 
 def _last_of_share(rows: DataFrame, order: Sequence[str], share: Fraction) -> Row | None:

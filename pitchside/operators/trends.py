@@ -1,19 +1,22 @@
 """Least-squares lines through pairs of columns, and bands around them."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.boundaries import grid_point
 from pitchside.operators.charts import Z_95
-from pitchside.operators.correlation import PAIR_NAMES, Pair, co_moments, name_pairs, pair_moments, pair_values, varies
-from pitchside.operators.sampling import SEED, random_key
+from pitchside.operators.correlation import PAIR_NAMES, Pair, pair_moments, varies
+from pitchside.operators.sampling import SEED, random_key, redraw
+from pitchside.workspace import materialize
 
-BOOTSTRAP_BLOCKS = 8192
-_BAND_SCHEMA = "pair int, point int, x double, fitted double, band_low double, band_high double"
+_SUMS = ("n", "sx", "sy", "sxx", "sxy")
+_WEIGHED_AT_ONCE = 256
 
 
 def _slope() -> Column:
@@ -28,45 +31,51 @@ def trend_lines(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     )
 
 
-def trend_bands(df: DataFrame, pairs: Sequence[Pair], points: int = 100) -> DataFrame:
-    """The fitted value and its 95% band by normal theory, at ``points`` places along each line."""
-    n = F.col("n")
-    lines = pair_moments(df, pairs).filter((n >= 3) & varies("x"))
+def _drawable_lines(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    return pair_moments(df, pairs).filter((F.col("n") >= 3) & varies("x"))
+
+
+def _along(lines: DataFrame, points: int) -> DataFrame:
+    """Each line at evenly spaced places: the ``point``, its ``x``, its ``offset`` from the mean, and ``fitted``."""
     x = grid_point(F.col("x_min"), F.col("x_max"), F.col("point"), points)
     offset = x - F.col("x_mean")
-    fitted = F.col("y_mean") + _slope() * offset
-    residual_variance = F.greatest(F.col("syy") - _slope() * F.col("sxy"), F.lit(0.0)) / (n - 2)
-    margin = Z_95 * F.sqrt(residual_variance * (1 / n + F.try_divide(offset * offset, "sxx")))
-    return lines.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).select(
-        *PAIR_NAMES,
-        "point",
-        x.alias("x"),
-        fitted.alias("fitted"),
-        (fitted - margin).alias("band_low"),
-        (fitted + margin).alias("band_high"),
-    )
-
+    places = lines.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    return places.withColumns({"x": x, "offset": offset, "fitted": F.col("y_mean") + _slope() * offset})
 
-def _resampled_band(blocks: pd.DataFrame, points: int, resamples: int, seed: int) -> pd.DataFrame:
-    """The band of one pair from the moments of its blocks."""
-    blocks = blocks.sort_values("block")
-    low, high = blocks.x_min.min(), blocks.x_max.max()
-    if blocks.n.sum() < 3 or low == high:
-        return pd.DataFrame()
-    x_centre, y_centre = (np.average(blocks[name], weights=blocks.n) for name in ("x_mean", "y_mean"))
-    size, dx, dy = blocks.n, blocks.x_mean - x_centre, blocks.y_mean - y_centre
-    sums = np.column_stack([size, size * dx, size * dy, blocks.sxx + size * dx * dx, blocks.sxy + size * dx * dy])
 
-    random, count = np.random.default_rng(seed), len(blocks)
-    draws = [np.bincount(random.integers(count, size=count), minlength=count) @ sums for _ in range(resamples)]
-    n, sx, sy, sxx, sxy = np.array([sums.sum(axis=0), *draws]).T
-    spread = sxx - sx * sx / n
-    slope = np.divide(sxy - sx * sy / n, spread, out=np.zeros_like(n), where=spread > 1e-12 * sxx)
-    x = np.linspace(low, high, points)
-    lines = y_centre + sy / n + slope * (x[:, None] - x_centre - sx / n)
-    band_low, band_high = np.percentile(lines[:, 1:], [2.5, 97.5], axis=1)
-    band = {"point": np.arange(points), "x": x, "fitted": lines[:, 0], "band_low": band_low, "band_high": band_high}
-    return pd.DataFrame({"pair": blocks.pair.iloc[0], **band})
+def trend_bands(df: DataFrame, pairs: Sequence[Pair], points: int = 100) -> DataFrame:
+    """The fitted value and its 95% band by normal theory, at ``points`` places along each line."""
+    n, offset, fitted = F.col("n"), F.col("offset"), F.col("fitted")
+    residual_variance = F.greatest(F.col("syy") - _slope() * F.col("sxy"), F.lit(0.0)) / (n - 2)
+    margin = Z_95 * F.sqrt(residual_variance * (1 / n + F.try_divide(offset * offset, "sxx")))
+    band = [(fitted - margin).alias("band_low"), (fitted + margin).alias("band_high")]
+    return _along(_drawable_lines(df, pairs), points).select(*PAIR_NAMES, "point", "x", "fitted", *band)
+
+
+def _poisson_counts() -> np.ndarray:
+    """A Poisson(1) count for each 16-bit number."""
+    reached = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+    return np.searchsorted(reached, (np.arange(2**16) + 0.5) / 2**16).astype(float)
+
+
+def _resampled_sums(
+    batches: Iterator[pa.RecordBatch], centres: dict[Pair, tuple[float, float]], resamples: int
+) -> Iterator[pa.RecordBatch]:
+    """One task's ``_SUMS`` for every pair and resample, about the pair's centre."""
+    counts, streams = _poisson_counts(), np.arange(-(-resamples // 4))
+    sums = np.zeros((len(centres) * len(_SUMS), resamples))
+    for batch in batches:
+        terms = []
+        for pair, centre in centres.items():
+            dx, dy = (batch[name].to_numpy(zero_copy_only=False) - at for name, at in zip(pair, centre))
+            terms.append(np.where(np.isnan(dx + dy), 0.0, [np.ones(len(dx)), dx, dy, dx * dx, dx * dy]))
+        terms, draws = np.vstack(terms), batch["_draw"].to_numpy()
+        for start in range(0, len(draws), _WEIGHED_AT_ONCE):
+            rows = slice(start, start + _WEIGHED_AT_ONCE)
+            sums += terms[:, rows] @ counts[redraw(draws[rows, None], streams).view(np.uint16)[:, :resamples]]
+    for (x, y), of_pair in zip(centres, np.split(sums, len(centres))):
+        names = {"x_metric": [x] * resamples, "y_metric": [y] * resamples, "resample": np.arange(resamples)}
+        yield pa.record_batch(names | dict(zip(_SUMS, of_pair)))
 
 
 def bootstrap_bands(
@@ -74,14 +83,28 @@ def bootstrap_bands(
 ) -> DataFrame:
     """Like ``trend_bands``, with the band taken from bootstrap resamples, so that it holds for skewed values.
 
-    Rows are dealt by a hash of their unique ``key`` into a fixed number of blocks, each of which Spark
-    reduces to its moments. Random blocks are independent draws just as rows are, so resampling them
-    estimates the same distribution. That takes one scan, however many resamples are wanted.
+    Every row enters every resample a Poisson(1) number of times, drawn from a hash of its unique ``key`` and the
+    resample. That is drawing with replacement as the executors can do it on their own. Each task adds up the
+    weighted moments of all resamples in one scan, so no row is ever copied.
     """
-
-    def band(blocks: pd.DataFrame) -> pd.DataFrame:
-        return _resampled_band(blocks, points, resamples, seed)
-
-    dealt = df.withColumn("block", F.pmod(random_key(key, seed), BOOTSTRAP_BLOCKS))
-    moments = co_moments(pair_values(dealt, pairs, ["block"]), ["pair", "block"])
-    return name_pairs(moments.repartition(len(pairs), "pair").groupBy("pair").applyInPandas(band, _BAND_SCHEMA), pairs)
+    cols = dict.fromkeys(name for pair in pairs for name in pair)
+    rows = materialize(df.select(random_key(key, seed).alias("_draw"), *[F.col(name).cast("double") for name in cols]))
+    lines = materialize(_drawable_lines(rows, pairs))
+    centres = {(line.x_metric, line.y_metric): (line.x_mean, line.y_mean) for line in lines.collect()}
+    if not centres:
+        return trend_bands(rows, pairs, points)
+
+    schema = ", ".join(["x_metric string, y_metric string, resample bigint", *[f"{name} double" for name in _SUMS]])
+    by_task = rows.mapInArrow(partial(_resampled_sums, centres=centres, resamples=resamples), schema)
+    sums = by_task.groupBy(*PAIR_NAMES, "resample").agg(*[F.sum(name).alias(name) for name in _SUMS])
+    n, sx, sy, sxx, sxy = map(F.col, _SUMS)
+    spread = sxx - sx * sx / n
+    slope = F.when(spread > 1e-12 * sxx, (sxy - sx * sy / n) / spread).otherwise(0.0)
+    resampled = sums.filter(n > 0).select(*PAIR_NAMES, slope.alias("slope"), ((sy - slope * sx) / n).alias("level"))
+
+    # There are ``points`` rows per pair on one side, and ``resamples`` on the other.
+    grid = _along(lines, points).select(*PAIR_NAMES, "point", "x", "fitted", "offset", "y_mean")
+    value = F.col("y_mean") + F.col("level") + F.col("slope") * F.col("offset")
+    places = resampled.join(F.broadcast(grid), list(PAIR_NAMES)).groupBy(*PAIR_NAMES, "point", "x", "fitted")
+    ends = places.agg(F.percentile(value, [0.025, 0.975]).alias("ends"))
+    return ends.withColumns({"band_low": F.col("ends")[0], "band_high": F.col("ends")[1]}).drop("ends")

@@ -159,12 +159,22 @@ def test_a_large_estimate_is_close_and_ignores_repeats(spark, tmp_path):
     assert estimates[0] == estimates[1] == pytest.approx({"A": 40_000, "B": 40_000, None: 60_000}, rel=0.03)
 
 
-@pytest.mark.parametrize("data", ["small_data", "medium_data"])
+@pytest.fixture
+def many_skewed_teams(tmp_path):
+    draw = np.random.default_rng(1)
+    sizes = draw.integers(15, 40, 12_000)
+    metrics = [
+        (size, "-", "-", value, "-") for size, value in zip(sizes, (sizes * draw.lognormal(8, 2, len(sizes))).round())
+    ]
+    return handmade.write_tables(tmp_path, team_docs=handmade.team_docs_of(metrics))
+
+
+@pytest.mark.parametrize("data", ["small_data", "medium_data", "many_skewed_teams"])
 def test_bootstrap_bands_agree_with_resampling_rows(spark, request, data):
     data_dir = request.getfixturevalue(data)
     teams, draw = typed_teams(data_dir), np.random.default_rng(0)
     bands = chart_data.bootstrap_trend_bands(spark, data_dir).toPandas().sort_values("point")
-    assert len(bands) == 600
+    assert len(bands) == (100 if data == "many_skewed_teams" else 600)
     for pair, band in bands.groupby(["x_metric", "y_metric"]):
         x, y = teams[list(pair)].dropna().to_numpy().T
         grid = np.linspace(x.min(), x.max(), 100)

@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pitchside.entities.entities_sql import COMPLETE_TEAMS, CURRENT_PLAYERS
 from pitchside.functions.notations_sql import number
-from pitchside.operators.clustering import elbow_of
+from pitchside.operators.clustering import elbow_of, fit_kmeans, label_clusters
+from pitchside.operators.features import fit_moments
 from pitchside.plans import segments, valuation
 from pitchside.schemas import TEAM_METRICS
 from tests import handmade
@@ -131,6 +133,18 @@ def test_elbow_curve(spark, data):
         assert 0.8 <= found / best_inertia(points, k) <= 1.1
 
 
+def test_every_center_is_the_mean_of_all_its_members(spark):
+    values = np.random.default_rng(2).lognormal(0, 0.6, (20_000, 3))
+    rows = spark.createDataFrame(pa.table(dict(zip("abc", values.T))))
+    moments = fit_moments(rows, list("abc"))
+    for k, division in fit_kmeans(rows, moments, [1, 2, 5]).items():
+        members = label_clusters(rows, moments, division, "a").toArrow().to_pandas()
+        points, labels = (members[list("abc")].to_numpy() - values.mean(axis=0)) / values.std(axis=0), members.cluster
+        means = [points[labels == label].mean(axis=0) for label in range(k)]
+        np.testing.assert_allclose(division.centers[division.centers[:, 0].argsort()], means, atol=1e-9)
+        assert (squares_to_means(points, labels).argmin(axis=1) == labels).mean() >= 0.995
+
+
 def test_planted_clusters_are_counted_and_found(spark, tmp_path):
     draw = np.random.default_rng(5)
     planted = np.repeat(np.arange(4), [150, 90, 40, 20])
