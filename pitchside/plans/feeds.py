@@ -10,43 +10,62 @@ from pitchside import schemas
 from pitchside.entities.details import players_of
 from pitchside.entities.records import read_metrics
 from pitchside.functions.arrays import list_length
-from pitchside.functions.text import strip_to_null
+from pitchside.functions.text import has_text, strip_to_null
+from pitchside.operators.joins import lookup
+from pitchside.operators.ordering import assign_ids
 from pitchside.operators.reshape import flatten, spread, union_all
 from pitchside.plans.warehouse import prepare_loads, refresh_warehouse
 from pitchside.schemas import HEADER_FIELDS, LEAGUE_FIELDS, LEAGUE_SEASON, PLAYER_FIELDS, TEAM_FIELDS
 from pitchside.sources import documents
 from pitchside.sources.documents import DETAIL_FEED, JSON_FEEDS, LEAGUE_FEED, TEAM_FEED, Feed
+from pitchside.sources.landing import land_files, landed_file_id, list_files, set_aside
+from pitchside.sources.splitting import split_files
 from pitchside.sources.tables import as_saved_records, read_table
-from pitchside.workspace import materialize, output_folder, run_together
+from pitchside.workspace import output_folder, run_together
 
+# Only as much of a line as its description needs. The items of a list are counted, so one field of theirs will do.
+_RECORD_LINE = """
+    file_id bigint, record_pos int, league_key string,
+    record struct<
+        country_name string, league_name string, season int,
+        leagues array<struct<league_name string>>, teams array<struct<players array<struct<player_name string>>>>
+    >,
+    feed string
+"""
 
-def _deliveries(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "feed_files").filter(F.col("feed") == feed))
 
+def _deliveries(spark: SparkSession, data_dir: str, *feeds: str, table: str = "feed_files") -> DataFrame:
+    return spread(read_table(spark, data_dir, table).filter(F.col("feed").isin(*feeds)))
 
-def _land_feed(spark: SparkSession, data_dir: str, out_dir: str, feed: str) -> str:
-    """Unpack the deliveries of one feed into files, and return their folder."""
-    folder = f"{out_dir}/landing/{feed}"
-    documents.land_files(_deliveries(spark, data_dir, feed), folder)
-    return folder
+
+def _sound_records(files: DataFrame, out_dir: str) -> DataFrame:
+    """Set the malformed JSON ``files`` aside, and return the records of the others as text."""
+    split = split_files(files.withColumn("keyed", F.col("feed") == DETAIL_FEED.name))
+    set_aside(split.malformed, f"{out_dir}/malformed")
+    return split.records
 
 
 def _landed_records(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed) -> DataFrame:
-    """Land a JSON feed, set its malformed files aside and return the records of the sound ones."""
     out_dir = output_folder(spark, out_dir, f"read_{feed.name}")
-    files = documents.scan_landed_texts(spark, _land_feed(spark, data_dir, out_dir, feed.name))
-    malformed = F.col("state") == "malformed"
-    checked = documents.check_documents(files, feed).withColumn("file_text", F.when(malformed, F.col("file_text")))
-    checked = materialize(checked)
-    documents.land_files(checked, f"{out_dir}/malformed/{feed.name}")
-    return documents.document_records(checked, feed)
+    files = land_files(_deliveries(spark, data_dir, feed.name), f"{out_dir}/landing", "json")
+    return documents.decode_records(_sound_records(files, out_dir), feed)
+
+
+def _landed_countries(deliveries: DataFrame, out_dir: str) -> DataFrame:
+    """The rows of these CSV deliveries. Files that an earlier run landed beside them are left out."""
+    spark, files = deliveries.sparkSession, land_files(deliveries, f"{out_dir}/landing", "csv")
+    if files.isEmpty():
+        return documents.no_rows(spark, schemas.TABLES["country_list"]).select(
+            F.lit(0).cast("bigint").alias("file_id"), "*"
+        )
+    rows = documents.scan_country_csv(spark, f"{out_dir}/landing/countries/*", landed_file_id().alias("file_id"))
+    return lookup(rows, deliveries.filter(has_text("file_text")).select("file_id"), ["file_id"], "left_semi")
 
 
 def read_country_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A row per record of every delivered country CSV file."""
-    folder = _land_feed(spark, data_dir, output_folder(spark, out_dir, "read_countries"), "countries")
-    rows = documents.scan_country_csv(spark, folder, landed=True)
-    return rows.select("file_id", "country_id", strip_to_null("country_name").alias("country_name"))
+    rows = _landed_countries(_deliveries(spark, data_dir, "countries"), output_folder(spark, out_dir, "read_countries"))
+    return rows.withColumn("country_name", strip_to_null("country_name"))
 
 
 def read_league_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,19 +87,72 @@ def read_detail_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return players.select(*place, *LEAGUE_SEASON, *HEADER_FIELDS, *PLAYER_FIELDS)
 
 
+def _land_handovers(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    deliveries = _deliveries(spark, data_dir, *[feed.name for feed in JSON_FEEDS], table="delivered_files")
+    return land_files(deliveries, f"{out_dir}/landing", "json")
+
+
+def write_record_lines(files: DataFrame, out_dir: str) -> str:
+    """Rewrite JSON files of any size with one record per line, and return the folder, which has a part per feed.
+
+    ``files`` has ``file_id``, ``feed``, ``path`` and ``size``. A line holds ``file_id``, ``record_pos``,
+    ``league_key`` and the ``record`` with all of its fields. Malformed files are set aside.
+    """
+    folder = f"{out_dir}/record_lines"
+    about = F.to_json(F.struct("file_id", "record_pos", "league_key"), {"ignoreNullFields": "false"})
+    line = F.concat(F.left(about, F.length(about) - 1), F.lit(',"record":'), "record_text", F.lit("}"))
+    lines = _sound_records(files, out_dir).select("feed", line.alias("line"))
+    lines.write.option("partitionOverwriteMode", "static").partitionBy("feed").mode("overwrite").text(folder)
+    return folder
+
+
+def split_handover_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, inbox: str | None = None
+) -> DataFrame:
+    """Break the JSON hand-over files into one record per line, and describe each record as read back.
+
+    The files are those of ``delivered_files``, or those in the folders ``leagues``, ``teams`` and ``details`` of an
+    ``inbox``, numbered by path. There they may be larger than any single value can be.
+    """
+    out_dir = output_folder(spark, out_dir, "split_handover_files")
+    if inbox:
+        listed = list_files(spark, f"{inbox}/{{{','.join(feed.name for feed in JSON_FEEDS)}}}")
+        files = assign_ids(listed.withColumn("feed", F.split_part("path", F.lit("/"), F.lit(-2))), ["path"], "file_id")
+    else:
+        files = _land_handovers(spark, data_dir, out_dir)
+    lines = spark.read.json(write_record_lines(files, out_dir), _RECORD_LINE)
+    entries = F.when(
+        F.col("feed") == LEAGUE_FEED.name, list_length("record.leagues")
+    ).otherwise(list_length("record.teams"))
+    players = F.aggregate(
+        "record.teams", F.lit(0).cast("bigint"), lambda total, team: total + list_length(team.players)
+    )
+    return lines.select(
+        "file_id",
+        "feed",
+        "record_pos",
+        "league_key",
+        *[f"record.{name}" for name in LEAGUE_SEASON],
+        entries.cast("bigint").alias("entries"),
+        F.coalesce(players, F.lit(0)).alias("players"),
+    )
+
+
 def load_delivered_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh the warehouse from the sound deliveries, taken in the order of their ids, and account for their rows."""
+    """Refresh the warehouse from the sound files of one crawl, in the order of delivery, and account for their rows."""
     out_dir = output_folder(spark, out_dir, "load_delivered_files")
-
-    def countries() -> DataFrame:
-        return documents.scan_country_csv(spark, _land_feed(spark, data_dir, out_dir, "countries"), landed=True)
+    countries, texts = run_together(
+        spark,
+        lambda: _landed_countries(_deliveries(spark, data_dir, "countries", table="delivered_files"), out_dir),
+        lambda: _sound_records(_land_handovers(spark, data_dir, out_dir), out_dir),
+    )
 
     def records(feed: Feed) -> DataFrame:
-        files = _deliveries(spark, data_dir, feed.name).withColumn("saved_at", F.lit(None).cast("timestamp"))
-        return as_saved_records(files, feed, "file_id")
+        own = texts.filter(F.col("feed") == feed.name).withColumnRenamed("delivered_at", "saved_at")
+        return as_saved_records(own, feed, ["saved_at", "file_id"])
 
-    readers = {"country_list": countries, **{feed.table: partial(records, feed) for feed in JSON_FEEDS}}
-    inputs = dict(zip(readers, run_together(spark, *readers.values())))
+    tables = run_together(spark, *[partial(records, feed) for feed in JSON_FEEDS])
+    inputs = {"country_list": countries, **{feed.table: table for feed, table in zip(JSON_FEEDS, tables)}}
     return refresh_warehouse(spark, out_dir, prepare_loads(inputs.get))
 
 

@@ -47,6 +47,7 @@ def refresh_from_pages(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    default_countries: bool = False,
     seasons: Sequence[int] = crawl.CRAWL_SEASONS,
     root: str = SITE_ROOT,
 ) -> DataFrame:
@@ -56,7 +57,8 @@ def refresh_from_pages(
     ``out_dir`` skips the marked stages; new pages need a new ``out_dir``.
     """
     out_dir = output_folder(spark, out_dir, "refresh_from_pages")
-    country_list, pages = read_countries_to_crawl(spark, data_dir), read_table(spark, data_dir, "site_pages")
+    country_list = read_countries_to_crawl(spark, data_dir, default_countries)
+    pages = read_table(spark, data_dir, "site_pages")
 
     def stage(name: str, work: Callable[[], object]) -> None:
         mark = f"{out_dir}/finished/{name}"

@@ -124,6 +124,7 @@ TABLES = {
         minute_texts=T.ArrayType(TEXT),
     ),
     "feed_files": record(file_id=LONG, feed=TEXT, file_text=TEXT),
+    "delivered_files": record(file_id=LONG, delivered_at=TIME, feed=TEXT, file_text=TEXT),
     "site_pages": record(fetch_id=LONG, fetched_at=TIME, url=TEXT, kind=TEXT, status=INT, redirect_to=TEXT, html=TEXT),
 }
 

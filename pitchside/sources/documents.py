@@ -1,4 +1,4 @@
-"""Whole-file JSON and CSV as crawlers deliver them. A file is the unit of work, so many files read in parallel."""
+"""JSON documents and CSV files as crawlers deliver them."""
 
 from dataclasses import dataclass
 
@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside import schemas
+from pitchside.functions.columns import let
 from pitchside.functions.numbers import to_whole_number
 from pitchside.functions.text import has_text
-from pitchside.operators.reshape import evaluate_once, explode_with_position
+from pitchside.operators.reshape import evaluate_once
 from pitchside.sources.storage import exists
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Every line ends at LF, and a CR before it goes as white space, so one file may mix both line ends.
 _CSV_OPTIONS = {
@@ -52,67 +53,49 @@ def scan_or_empty(spark: SparkSession, path: str, file_format: str, schema: T.St
     return spark.read.load(path, file_format, schema, **options) if exists(spark, path) else no_rows(spark, schema)
 
 
-def land_files(deliveries: DataFrame, folder: str) -> None:
-    """Unpack each ``file_text`` into a file of its own under ``folder/file_id=<id>``. A null text leaves no file."""
-    present = deliveries.select("file_id", "file_text").dropna()
-    present.write.partitionBy("file_id").mode("overwrite").text(folder)
-
-
-def _scan_landed(spark: SparkSession, folder: str, file_format: str, schema: T.StructType, **options: str) -> DataFrame:
-    with_id = T.StructType([*schema, T.StructField("file_id", schemas.LONG)])
-    if not exists(spark, f"{folder}/file_id=*"):
-        return no_rows(spark, with_id)
-    return spark.read.load(folder, file_format, with_id, **options)
-
-
-def scan_landed_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_text`` and ``file_id`` of each file that ``land_files`` left in ``folder``."""
-    files = _scan_landed(spark, folder, "text", schemas.record(file_text=schemas.TEXT), wholetext="true")
-    without_added_line_end = F.left("file_text", F.length("file_text") - 1)
-    return files.withColumn("file_text", without_added_line_end)
-
-
-def scan_country_csv(spark: SparkSession, path: str, landed: bool = False) -> DataFrame:
-    """Country rows from CSV files, with their ``file_id`` if the files were ``landed``.
+def scan_country_csv(spark: SparkSession, path: str, *of_file: Column) -> DataFrame:
+    """Country rows from CSV files, after the columns ``of_file``, which may use the scan's ``_metadata``.
 
     The id is read as text first, so that a bad one loses neither the row nor the file.
     """
-    rows = (_scan_landed if landed else scan_or_empty)(spark, path, "csv", schemas.COUNTRY_FILE, **_CSV_OPTIONS)
-    return rows.withColumn("country_id", to_whole_number("country_id", "bigint"))
+    rows = spark.read.load(path, "csv", schemas.COUNTRY_FILE, **_CSV_OPTIONS)
+    return rows.select(*of_file, to_whole_number("country_id", "bigint").alias("country_id"), "country_name")
 
 
 def _split_document(text: Column, feed: Feed) -> Column:
-    """The document as the only element of a list, its records still JSON text, and an ``end`` mark.
+    """The records of the document, still as JSON text; null unless it is exactly one valid document.
 
-    ``from_json`` ignores whatever follows the first value and takes a lone object for an array. Inside an
-    envelope neither passes unnoticed: the parser reaches the mark only after reading all of the text.
+    ``from_json`` ignores whatever follows the first value, and takes a lone object for an array. So the text is
+    parsed as the middle item of a list, between two marks. They are a hash of the text, which it cannot contain.
     """
     document = T.MapType(schemas.TEXT, schemas.TEXT) if feed.keyed else T.ArrayType(schemas.TEXT)
-    envelope = schemas.record(values=T.ArrayType(document), end=schemas.INT, _corrupt_record=schemas.TEXT)
-    return F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"end":1}')), envelope, _STRICT_JSON)
+    envelope = schemas.record(items=T.ArrayType(document), _corrupt_record=schemas.TEXT)
+
+    def between_marks(digest: Column) -> Column:
+        def middle(parsed: Column) -> Column:
+            ends = [F.try_element_at(F.get(parsed["items"], end), F.lit("mark" if feed.keyed else 1)) for end in (0, 2)]
+            whole = parsed["_corrupt_record"].isNull() & (ends[0] == digest) & (ends[1] == digest)
+            return F.when(whole, F.get(parsed["items"], 1))
+
+        mark = F.format_string('{"mark":"%s"}' if feed.keyed else '["%s"]', digest)
+        marked = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+        return let(F.from_json(marked, envelope, _STRICT_JSON), middle)
+
+    return let(F.md5(text), between_marks)
 
 
 def check_documents(files: DataFrame, feed: Feed) -> DataFrame:
     """Add the ``state`` of each ``file_text`` (missing, empty, malformed or ok) and, if ok, its ``record_texts``."""
-    text, envelope = F.col("file_text"), F.col("_envelope")
-    document = F.get(envelope["values"], 0)
-    whole = envelope["_corrupt_record"].isNull() & (envelope["end"] == 1) & (F.array_size(envelope["values"]) == 1)
+    text = F.col("file_text")
     state = (
-        F.when(whole & document.isNotNull(), "ok")
+        F.when(F.col("record_texts").isNotNull(), "ok")
         .when(text.isNull(), "missing")
         .when(has_text(text), "malformed")
         .otherwise("empty")
     )
-    split = evaluate_once(files, {"_envelope": _split_document(text, feed)})
-    return split.withColumns({"state": state, "record_texts": F.when(whole, document)}).drop("_envelope")
-
-
-def document_records(checked: DataFrame, feed: Feed) -> DataFrame:
-    """A row per record of each sound document: ``record_pos``, for a keyed feed ``league_key``, and its fields."""
-    files = checked.drop("file_text", "state")
-    if feed.keyed:
-        texts = explode_with_position(files, F.map_entries("record_texts"), "record_pos", "_entry")
-        texts = texts.withColumns({"league_key": F.col("_entry.key"), "_text": F.col("_entry.value")}).drop("_entry")
-    else:
-        texts = explode_with_position(files, "record_texts", "record_pos", "_text")
-    return texts.select("*", F.inline(F.array(F.from_json("_text", feed.record)))).drop("record_texts", "_text")
+    return evaluate_once(files, {"record_texts": _split_document(text, feed)}).withColumn("state", state)
+
+
+def decode_records(texts: DataFrame, feed: Feed) -> DataFrame:
+    """Replace each ``record_text`` by the fields of the feed's records."""
+    return texts.select("*", F.inline(F.array(F.from_json("record_text", feed.record)))).drop("record_text")

@@ -8,21 +8,20 @@ A data folder holds each table under its name, as a file or a folder of files:
 - ``country_list.csv``.
 """
 
-import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside import schemas
-from pitchside.operators.ordering import number_sliced_rows
+from pitchside.operators.ordering import assign_ids
 from pitchside.operators.reshape import constant_rows
 from pitchside.sources import documents
 from pitchside.sources.exports import read_json_export, with_table_spelling
+from pitchside.sources.landing import list_files
+from pitchside.sources.splitting import split_files
 from pitchside.sources.storage import exists, matching_paths
 
-log = logging.getLogger(__name__)
-
 # The site's numbers for the countries of the five big European leagues.
 DEFAULT_COUNTRIES = {189: "England", 50: "France", 40: "Germany", 75: "Italy", 157: "Spain"}
 
@@ -30,22 +29,17 @@ _FORMS = ("parquet", "jsonl", "json", "csv")
 _FEEDS = {feed.table: feed for feed in documents.JSON_FEEDS}
 
 
-def as_saved_records(files: DataFrame, feed: documents.Feed, file_order: str) -> DataFrame:
-    """The records of whole JSON documents as a table of records, numbered by ``file_order`` and their place."""
-    checked = documents.check_documents(files.repartitionByRange(file_order), feed)
-    numbered, _ = number_sliced_rows(documents.document_records(checked, feed), [file_order, "record_pos"], "doc_id")
-    records = numbered.select(*schemas.saved(feed.record).names)
+def as_saved_records(texts: DataFrame, feed: documents.Feed, file_order: Sequence[str]) -> DataFrame:
+    """The records of ``split_files`` as a table of records, numbered by ``file_order`` and their place."""
+    numbered = assign_ids(texts, [*file_order, "record_pos"], "doc_id")
+    records = documents.decode_records(numbered, feed).select(*schemas.saved(feed.record).names)
     return with_table_spelling(records) if feed.keyed else records
 
 
 def read_json_documents(spark: SparkSession, path: str, feed: documents.Feed) -> DataFrame:
-    """The records of the JSON files at ``path``, ordered by file name and dated by their file."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("saved_at"),
-        F.col("value").alias("file_text"),
-    )
-    return as_saved_records(files, feed, "file_path")
+    """The records of the JSON files at ``path``, whatever their size, ordered by file name and dated by their file."""
+    files = list_files(spark, path).withColumn("keyed", F.lit(feed.keyed))
+    return as_saved_records(split_files(files).records, feed, ["path"])
 
 
 def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -82,11 +76,10 @@ def read_table(
     return spark.read.schema(schema).parquet(location)
 
 
-def read_countries_to_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country list of ``data_dir`` or, if it has none, the five default countries."""
-    if exists(spark, _locate(spark, data_dir, "country_list")):
+def read_countries_to_crawl(spark: SparkSession, data_dir: str, default_countries: bool = False) -> DataFrame:
+    """The country list of ``data_dir``, which must exist, or on request the five ``DEFAULT_COUNTRIES`` instead."""
+    if not default_countries:
         return read_table(spark, data_dir, "country_list")
-    log.info("No country list in %s: taking %s", data_dir, ", ".join(DEFAULT_COUNTRIES.values()))
     rows = constant_rows(spark, country_id=DEFAULT_COUNTRIES.keys(), country_name=DEFAULT_COUNTRIES.values())
     return rows.to(schemas.TABLES["country_list"])
 

@@ -398,6 +398,7 @@ def _feed_files(leagues, teams, details) -> list[dict]:
             'country_id,country_name\n4,"Mixed"\r\n\r\n5,Ends\n#6,Hash\n7\n8,More,fields\n"",""\n9,"Cut, off',
             'country_id,country_name\r\n4,Mixed\n\n5,"Ends"\n6,In "side"\r\n',
             " \n\t\n\xa0\n",
+            "\xa0\n\xa0\n",
             *damaged[:2],
             "\n",
         ],
@@ -426,6 +427,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     ]
     labels = [(0, " Zed "), (0, "Top"), (0, "Top"), (1, " "), (2, None), (99, "Unknown")]
     labelled = [{"league_url": ROOT + league_path(n), "display_name": name} for n, name in labels]
+    files = _feed_files(leagues, teams, details)
     return {
         "country_list": [{"country_id": number, "country_name": name} for number, name in countries],
         "league_labels": [*labelled, {"display_name": "No URL"}],
@@ -434,6 +436,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "detail_docs": details,
         "squad_rows": squad_rows + squad_rows[::9],
         "stats_lists": stats + stats[::6],
-        "feed_files": _feed_files(leagues, teams, details),
+        "feed_files": files,
+        "delivered_files": [{**file, "delivered_at": at(-file["file_id"] // 2)} for file in files],
         "site_pages": world.pages(),
     }

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -35,18 +36,16 @@ def test_country_files(spark, any_data):
 
 def test_deliveries_load_like_the_tables_of_their_records(spark, odd_data, tmp_path):
     def records(feed):
-        statement = f"SELECT file_text FROM ({feeds_sql.FILE_STATES}) JOIN feed_files USING (file_id, feed)"
-        for (text,) in rows_of(
-            run_sql(f"{statement} WHERE feed = '{feed.name}' AND state = 'ok' ORDER BY file_id", odd_data)
-        ):
+        sound = f"({feeds_sql.FILE_STATES}) JOIN delivered_files USING (file_id, feed) WHERE state = 'ok'"
+        statement = f"SELECT file_text, epoch(delivered_at) FROM {sound} AND feed = '{feed.name}' ORDER BY 2, file_id"
+        for text, delivered_at in rows_of(run_sql(statement, odd_data)):
             document = json.loads(
                 text, object_hook=lambda fields: {name.lower(): value for name, value in fields.items()}
             )
-            yield from document.values() if feed.keyed else document
+            for record in document.values() if feed.keyed else document:
+                yield {"saved_at": datetime.fromtimestamp(delivered_at, UTC), **(record or {})}
 
-    tables = {
-        feed.table: [{"doc_id": n, **(record or {})} for n, record in enumerate(records(feed))] for feed in JSON_FEEDS
-    }
+    tables = {feed.table: [{"doc_id": n, **record} for n, record in enumerate(records(feed))] for feed in JSON_FEEDS}
     as_tables = handmade.write_tables(
         tmp_path, country_list=feeds.read_country_files(spark, odd_data).toArrow().to_pylist(), **tables
     )
@@ -59,10 +58,15 @@ def test_malformed_files_are_set_aside(spark, odd_data, out_dir):
     feeds.read_team_files(spark, odd_data, out_dir)
     statement = f"SELECT file_id, file_text FROM ({feeds_sql.FILE_STATES}) JOIN feed_files USING (file_id, feed)"
     malformed = rows_of(run_sql(f"{statement} WHERE feed = 'teams' AND state = 'malformed'", odd_data))
-    set_aside = {
-        path.parent.name: path.read_text("utf-8") for path in Path(out_dir, "malformed/teams").glob("*/part-*")
-    }
-    assert set_aside == {f"file_id={file_id}": f"{text}\n" for file_id, text in malformed}
+    set_aside = {path.name: path.read_text("utf-8") for path in Path(out_dir, "malformed/teams").iterdir()}
+    assert set_aside == {f"{file_id}.json": text for file_id, text in malformed}
+
+
+def test_files_that_an_earlier_run_landed_are_not_read_again(spark, odd_data, tmp_path, out_dir):
+    feeds.read_country_files(spark, odd_data, out_dir)
+    only = {"file_id": 999, "feed": "countries", "file_text": "country_id,country_name\n1,A"}
+    again = feeds.read_country_files(spark, handmade.write_tables(tmp_path, feed_files=[only]), out_dir)
+    assert rows_of(again) == [(999, 1, "A")]
 
 
 def test_exported_details_read_back_whole(spark, odd_data, out_dir):
