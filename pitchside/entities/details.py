@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside import schemas
 from pitchside.entities.records import strip_names
 from pitchside.functions.numbers import nan_to_null, parse_money, to_int
 from pitchside.operators.dedup import dedup_latest
@@ -16,16 +17,30 @@ SAVE_ORDER = ("saved_at", "doc_id", "pos")
 # Nested exports start a new record after this many teams, however large the league-season is.
 TEAMS_PER_RECORD = 64
 
+# A team in the store that runs merge into. Only a crawled one has a ``team_url``.
+STORED_TEAM = schemas.saved(
+    schemas.record(
+        pos=schemas.INT,
+        season=schemas.INT,
+        **schemas.texts([*schemas.LEAGUE_NAMES, *schemas.HEADER_FIELDS, "saved_name", "team_url"]),
+        players=schemas.records(**schemas.PLAYER_TYPES),
+    )
+)
+
 
 def _has_identity() -> Column:
     named = (F.col("country_name") != "") & (F.col("league_name") != "") & (F.col("team_name") != "")
     return F.coalesce(named & F.col("season").isNotNull(), F.lit(False))
 
 
+def identify_teams(teams: DataFrame) -> DataFrame:
+    """``teams`` with their names stripped, and a ``reason`` if they have no identity. ``saved_name`` is as saved."""
+    return screen(strip_names(teams.withColumn("saved_name", F.col("team_name"))), {"no_identity": ~_has_identity()})
+
+
 def detail_entries(docs: DataFrame) -> DataFrame:
-    """A row per saved team, names stripped, with a ``reason`` if it has no identity. ``saved_name`` is as saved."""
-    entries = flatten(docs, "teams").withColumn("saved_name", F.col("team_name"))
-    return screen(strip_names(entries), {"no_identity": ~_has_identity()})
+    """``identify_teams`` for every saved team of detail records."""
+    return identify_teams(flatten(docs, "teams"))
 
 
 def latest_saves(entries: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ def once_per_fetch(fetches: DataFrame) -> DataFrame:
 
 
 def current_pages(pages: DataFrame, only_if: Mapping[str, Column] | None = None, **layouts: Layout) -> DataFrame:
-    """``url``, ``fetched_at`` and what ``parse_pages`` finds on each URL's latest successful fetch."""
+    """``url``, ``fetched_at``, ``fetch_id`` and what ``parse_pages`` finds on each URL's latest successful fetch."""
     parsed = parse_pages(pages.filter(is_ok()).select("url", *FETCH_ORDER, "html"), only_if, **layouts)
-    return dedup_latest(parsed, ["url"], FETCH_ORDER).drop("fetch_id")
+    return dedup_latest(parsed, ["url"], FETCH_ORDER)
 
 
 def current_pages_of_kind(pages: DataFrame, kind: str, layout: Layout) -> DataFrame:

@@ -1,6 +1,7 @@
 """Squads and season figures, from raw cells to typed players."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pitchside.entities.records import strip_names
 from pitchside.functions import numbers
 from pitchside.functions.arrays import compact_strings, null_earlier_repeats, stride_slice
-from pitchside.functions.columns import aliased
+from pitchside.functions.columns import aliased, let
 from pitchside.functions.dates import birth_date_text, mark_unknown_date
 from pitchside.functions.text import UNKNOWN_TEXT, has_text, join_nationalities, strip_text, strip_to_null
 from pitchside.operators.dedup import dedup_first, dedup_last, latest_version_rows
@@ -24,6 +25,9 @@ NAMES_PER_PLAYER = 2
 CELLS_PER_PLAYER = 13
 FIGURE_CELLS = {"age": 1, **{name: 3 + place for place, name in enumerate(COUNTERS)}, "ppg": 12}
 
+# Gives a raw cell by its name: a column of the table, or a field of a nested row.
+Cells = Callable[[str], Column]
+
 
 def once_per_row(rows: DataFrame) -> DataFrame:
     """Squad rows of one visit and place are copies; keep one."""
@@ -40,32 +44,60 @@ def squad_members(rows: DataFrame, *fields: str) -> DataFrame:
     return once_per_row(latest_visit_rows(rows, *fields))
 
 
-def profile_columns() -> dict[str, Column]:
+def profile_columns(cell: Cells = F.col) -> dict[str, Column]:
     """The ten profile fields from the raw cells of a squad row. Dates stay text."""
     return {
-        "player_name": strip_to_null("player_name"),
-        "player_position": strip_to_null("player_position"),
-        "date_of_birth": birth_date_text("birth_text"),
-        "nationality": join_nationalities("flags"),
-        "current_club": F.coalesce("current_club", F.lit(UNKNOWN_TEXT)),
-        "height_cm": numbers.parse_height_cm("height_text"),
-        "foot": F.col("foot"),
-        "joined_date": mark_unknown_date("joined_text"),
-        "signed_from": F.coalesce("signed_from", F.lit(UNKNOWN_TEXT)),
-        "market_value": numbers.parse_player_value("value_text"),
+        "player_name": strip_to_null(cell("player_name")),
+        "player_position": strip_to_null(cell("player_position")),
+        "date_of_birth": birth_date_text(cell("birth_text")),
+        "nationality": join_nationalities(cell("flags")),
+        "current_club": F.coalesce(cell("current_club"), F.lit(UNKNOWN_TEXT)),
+        "height_cm": numbers.parse_height_cm(cell("height_text")),
+        "foot": cell("foot"),
+        "joined_date": mark_unknown_date(cell("joined_text")),
+        "signed_from": F.coalesce(cell("signed_from"), F.lit(UNKNOWN_TEXT)),
+        "market_value": numbers.parse_player_value(cell("value_text")),
     }
 
 
-def _figure_columns(minutes_text: Column) -> dict[str, Column]:
+def _figure_columns(minutes_text: Column, cell: Cells = F.col) -> dict[str, Column]:
     readers = {
         "age": numbers.to_whole_number,
         **dict.fromkeys(COUNTERS, numbers.int_or_zero),
         "ppg": numbers.float_or_zero,
     }
-    figures = {name: readers[name](F.get("cell_texts", cell)) for name, cell in FIGURE_CELLS.items()}
+    figures = {name: readers[name](F.get(cell("cell_texts"), place)) for name, place in FIGURE_CELLS.items()}
     return figures | {"minutes_played": numbers.parse_minutes(minutes_text)}
 
 
+def _last_of_each_name(page_rows: Column) -> Column:
+    """A map from each name on a page, in the order of its first row, to its last row."""
+
+    def by_name(names: Column) -> Column:
+        distinct = F.array_distinct(F.array_compact(names))
+        from_end = F.transform(distinct, lambda name: F.array_position(F.reverse(names), name).cast("int"))
+        return F.map_from_arrays(distinct, F.transform(from_end, lambda place: F.element_at(page_rows, -place)))
+
+    return let(F.transform(page_rows, lambda row: strip_to_null(row.player_name)), by_name)
+
+
+def page_players(squad: Column, stats: Column) -> Column:
+    """``attach_stats`` for the parsed lists of one squad page and one stats page, inside the row that holds both."""
+
+    def player(profile_row: Column, stats_row: Column) -> Column:
+        figures = _figure_columns(stats_row.minutes_text, stats_row.getField)
+        if_matched = {name: F.when(stats_row.isNotNull(), figure) for name, figure in figures.items()}
+        return F.struct(*aliased(profile_columns(profile_row.getField) | if_matched))
+
+    def players(stats_by_name: Column) -> Column:
+        return F.transform(
+            F.map_entries(_last_of_each_name(squad)),
+            lambda named: let(F.try_element_at(stats_by_name, named.key), partial(player, named.value)),
+        )
+
+    return F.coalesce(let(_last_of_each_name(stats), players), F.array())
+
+
 def page_profiles(pages: DataFrame, key: str) -> DataFrame:
     """``key``, ``row_pos`` and the profile of each named player in the parsed lists ``squad``."""
     rows = flatten(pages.select(key, "squad"), "squad", pos="row_pos").filter(has_text("player_name"))

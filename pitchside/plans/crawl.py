@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.entities.details import TEAMS_PER_RECORD
-from pitchside.entities.fetches import answered_requests, current_pages
+from pitchside.entities.fetches import FETCH_ORDER, answered_requests, current_pages
 from pitchside.entities.leagues import STATED_SEASON, distinct_leagues, league_entries, validate_leagues
 from pitchside.entities.records import strip_names, with_accepted_entries
-from pitchside.entities.squads import attach_stats, page_figures, page_profiles
+from pitchside.entities.squads import page_players
 from pitchside.entities.teams import clean_teams, distinct_teams, team_entries
 from pitchside.functions import urls
 from pitchside.functions.text import has_text
@@ -20,11 +20,11 @@ from pitchside.operators.joins import expand_seasons, join_large, skew_join
 from pitchside.operators.ordering import assign_ids
 from pitchside.operators.reshape import flatten, nest_children
 from pitchside.operators.screening import accepted, is_accepted, screen
-from pitchside.schemas import FILE_ORDER, HEADER_FIELDS, LEAGUE_FIELDS, LEAGUE_SEASON, PLAYER_FIELDS, TEAM_FIELDS
+from pitchside.schemas import FILE_ORDER, HEADER_FIELDS, LEAGUE_FIELDS, LEAGUE_SEASON, TEAM_FIELDS
 from pitchside.sources import layouts
-from pitchside.sources.exports import write_json_records, write_keyed_details, write_rejected, write_table
+from pitchside.sources.exports import write_json_records, write_keyed_details, write_rejected
 from pitchside.sources.tables import read_countries_to_crawl, read_table
-from pitchside.workspace import materialize, output_folder, run_together
+from pitchside.workspace import materialize, output_folder, run_together, store
 
 CRAWL_SEASONS = range(STATED_SEASON, STATED_SEASON + 1)
 
@@ -84,20 +84,32 @@ def _pages_in_every_role(pages: DataFrame) -> DataFrame:
         "stats": F.col("url").contains(urls.STATS_PATH),
     }
     roles = {"header": layouts.TEAM_HEADER, "squad": layouts.SQUAD_LIST, "stats": layouts.STATS_LIST}
-    parsed = current_pages(pages, possible, **roles)
-    return write_table(parsed, output_folder(pages.sparkSession, None, "parsed_pages"))
+    return store(current_pages(pages, possible, **roles))
 
 
 def _with_players(teams: DataFrame, parsed: DataFrame, root: str) -> DataFrame:
     """``teams`` with the list of their ``players``, from the linked squad page and the team's own stats page."""
 
-    def linked_pages(url: Column, role: str) -> DataFrame:
-        return skew_join(teams.select("team_url", url.alias("url")), parsed.select("url", role), ["url"], "inner")
+    def with_page(rows: DataFrame, role: str, url: Column) -> DataFrame:
+        pages = parsed.filter(F.col(role).isNotNull()).select("url", role)
+        return skew_join(rows.withColumn("url", url), pages, ["url"]).drop("url")
 
-    profiles = page_profiles(linked_pages(urls.absolute_url("squad_link", root), "squad"), "team_url")
-    figures = page_figures(linked_pages(urls.stats_url("team_url"), "stats"), "team_url")
-    squads = nest_children(attach_stats(profiles, figures), ["team_url"], "row_pos", "players", PLAYER_FIELDS)
-    return join_large(teams, squads, "team_url", "left").withColumn("players", F.coalesce("players", F.array()))
+    with_squads = with_page(teams, "squad", urls.absolute_url("squad_link", root))
+    with_stats = with_page(with_squads, "stats", urls.stats_url("team_url"))
+    return with_stats.withColumn("players", page_players(F.col("squad"), F.col("stats"))).drop("squad", "stats")
+
+
+def _with_headers(team_docs: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The distinct teams with their page's header and fetch, or with a ``reason`` if they have no page."""
+    headers = strip_names(parsed.select(F.col("url").alias("team_url"), *FETCH_ORDER, "header.*"))
+    wanted = join_large(distinct_teams(team_docs).drop("saved_at"), headers, "team_url", "left")
+    return screen(wanted, {"no_page": F.col("fetched_at").isNull()})
+
+
+def crawled_teams(team_docs: DataFrame, pages: DataFrame, root: str = urls.SITE_ROOT) -> DataFrame:
+    """A row per listed team that has a page: its listing, the fetch and the header of that page, and its players."""
+    parsed = _pages_in_every_role(pages)
+    return _with_players(accepted(_with_headers(team_docs, parsed)), parsed, root)
 
 
 def _as_records(teams: DataFrame) -> DataFrame:
@@ -112,9 +124,7 @@ def _as_records(teams: DataFrame) -> DataFrame:
 def export_details(team_docs: DataFrame, pages: DataFrame, out_dir: str, root: str = urls.SITE_ROOT) -> DataFrame:
     """Write the keyed document of every team that has a page. Returns its records."""
     parsed = _pages_in_every_role(pages)
-    headers = strip_names(parsed.select(F.col("url").alias("team_url"), "fetched_at", "header.*"))
-    wanted = join_large(distinct_teams(team_docs).drop("saved_at"), headers, "team_url", "left")
-    screened = assign_ids(screen(wanted, {"no_page": F.col("fetched_at").isNull()}), FILE_ORDER, "place", is_accepted())
+    screened = assign_ids(_with_headers(team_docs, parsed), FILE_ORDER, "place", is_accepted())
 
     def export() -> DataFrame:
         records = materialize(_as_records(_with_players(accepted(screened), parsed, root)))
@@ -126,10 +136,19 @@ def export_details(team_docs: DataFrame, pages: DataFrame, out_dir: str, root: s
 
 
 def crawl_leagues(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, root: str = urls.SITE_ROOT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    default_countries: bool = False,
+    root: str = urls.SITE_ROOT,
 ) -> DataFrame:
-    """Turn the stored pages of the listed countries into valid leagues, each URL once."""
-    countries, pages = read_countries_to_crawl(spark, data_dir), read_table(spark, data_dir, "site_pages")
+    """Turn the stored pages of the listed countries into valid leagues, each URL once.
+
+    With ``default_countries``, England, France, Germany, Italy and Spain take the place of the country list.
+    """
+    countries = read_countries_to_crawl(spark, data_dir, default_countries)
+    pages = read_table(spark, data_dir, "site_pages")
     return export_leagues(countries, pages, output_folder(spark, out_dir, "crawl_leagues"), root)
 
 

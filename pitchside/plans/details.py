@@ -7,22 +7,25 @@ from pyspark.sql import functions as F
 
 from pitchside.entities.details import (
     SAVE_ORDER,
+    STORED_TEAM,
     current_teams,
     detail_entries,
     header_facts,
-    latest_saves,
+    identify_teams,
     read_current_teams,
 )
 from pitchside.functions.arrays import count_present, list_length, sum_present
+from pitchside.functions.urls import SITE_ROOT
 from pitchside.operators.joins import upsert
 from pitchside.operators.reshape import flatten, nest_children
 from pitchside.operators.screening import accepted
+from pitchside.plans.crawl import crawled_teams
 from pitchside.schemas import HEADER_FIELDS, LEAGUE_SEASON, TEAM_IDENTITY
 from pitchside.sources.documents import DETAIL_FEED, scan_or_empty
 from pitchside.sources.exports import read_json_export, write_keyed_details, write_rejected, write_table
 from pitchside.sources.storage import committed_versions, version_folder
 from pitchside.sources.tables import read_table
-from pitchside.workspace import materialize, output_folder, run_together
+from pitchside.workspace import materialize, output_folder, run_together, store
 
 UPDATES_SINCE = datetime(2024, 3, 15, tzinfo=UTC)
 
@@ -64,35 +67,41 @@ def export_team_details(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def _next_version(spark: SparkSession, table: str) -> str:
-    return version_folder(table, max(committed_versions(spark, table), default=-1) + 1)
+def _store_of(out_dir: str) -> str:
+    return f"{out_dir}/team_details"
 
 
-def merge_team_details(updates: DataFrame, table: str) -> DataFrame:
-    """Merge the saved teams ``updates`` into the latest version of ``table`` and store that as its next version.
+def merge_team_details(updates: DataFrame, table: str, even_if_older: bool = False) -> DataFrame:
+    """Merge the teams ``updates`` into the latest version of ``table``, if any, and store that as its next version.
 
     The version that is read is never written to, so a stop at any point loses nothing.
     """
     spark = updates.sparkSession
-    latest = version_folder(table, max(committed_versions(spark, table), default=-1))
-    stored = scan_or_empty(spark, latest, "parquet", updates.schema)
-    return write_table(upsert(stored, updates, TEAM_IDENTITY, SAVE_ORDER), _next_version(spark, table))
+    latest = max(committed_versions(spark, table), default=-1)
+    stored = scan_or_empty(spark, version_folder(table, latest), "parquet", STORED_TEAM)
+    merged = upsert(stored, updates.to(STORED_TEAM), TEAM_IDENTITY, SAVE_ORDER, even_if_older)
+    return write_table(merged, version_folder(table, latest + 1))
 
 
 def upsert_team_details(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, since: datetime = UPDATES_SINCE
 ) -> DataFrame:
-    """Store the teams saved before ``since``, merge the later saves into them, and tell what became of each team."""
+    """Merge the saved teams into those stored in ``out_dir``, and tell what became of each team.
+
+    If nothing is stored yet, the teams saved before ``since`` are stored first. No run removes a stored team.
+    """
     out_dir = output_folder(spark, out_dir, "upsert_team_details")
-    table = f"{out_dir}/team_details"
     entries = detail_entries(read_table(spark, data_dir, "detail_docs"))
-    is_update = F.col("saved_at") >= since
-    run_together(
-        spark,
-        lambda: write_table(latest_saves(entries.filter(~is_update)), _next_version(spark, table)),
-        lambda: write_rejected(entries, out_dir, "team_details"),
-    )
-    return merge_team_details(accepted(entries).filter(is_update), table).select(
+
+    def merge() -> DataFrame:
+        table, updates, is_later = _store_of(out_dir), accepted(entries), F.col("saved_at") >= since
+        if not committed_versions(spark, table):
+            merge_team_details(updates.filter(~is_later), table)
+            updates = updates.filter(is_later)
+        return merge_team_details(updates, table)
+
+    merged, _ = run_together(spark, merge, lambda: write_rejected(entries, out_dir, "team_details"))
+    return merged.select(
         *TEAM_IDENTITY,
         "action",
         "doc_id",
@@ -101,3 +110,37 @@ def upsert_team_details(
         list_length("players.market_value").alias("players"),
         _squad_value().alias("market_value"),
     )
+
+
+def merge_crawl(team_docs: DataFrame, pages: DataFrame, out_dir: str, root: str = SITE_ROOT) -> DataFrame:
+    """Crawl the listed teams that have pages, and merge them into whatever ``out_dir`` holds. Returns all teams.
+
+    A crawled team replaces the stored one of its identity whole, whenever it was fetched. It is dated by the fetch.
+    """
+    fetch = {"saved_at": F.col("fetched_at"), "doc_id": F.col("fetch_id"), "pos": F.lit(0)}
+    crawled = store(identify_teams(crawled_teams(team_docs, pages, root).withColumns(fetch)))
+    write_rejected(crawled, out_dir, "crawled_without_identity")
+    return merge_team_details(accepted(crawled), _store_of(out_dir), even_if_older=True)
+
+
+def merge_new_crawl(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, root: str = SITE_ROOT
+) -> DataFrame:
+    """Carry the team details in ``out_dir`` forward: merge the fetched teams in, and keep all that were not reached.
+
+    An empty store is first filled with the current teams of ``detail_docs``, if the data folder has that table.
+    """
+    out_dir = output_folder(spark, out_dir, "merge_new_crawl")
+    if not committed_versions(spark, _store_of(out_dir)):
+        saved = detail_entries(read_table(spark, data_dir, "detail_docs", missing_ok=True))
+        merge_team_details(accepted(saved), _store_of(out_dir))
+    team_docs, pages = (read_table(spark, data_dir, name) for name in ("team_docs", "site_pages"))
+    return merge_crawl(team_docs, pages, out_dir, root).select(
+        *TEAM_IDENTITY,
+        "action",
+        F.when(F.col("action") != "kept", F.col("team_url")).alias("team_url"),
+        "table_position",
+        list_length("players.age").alias("players"),
+        count_present("players.age").alias("players_with_age"),
+        _squad_value().alias("market_value"),
+    )
