@@ -7,6 +7,7 @@ repeat the same few tags thousands of times, so each distinct tag is read only o
 import re
 from collections import defaultdict
 from html import unescape
+from html.entities import html5
 
 _ATTRIBUTE_TEXT = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+"""
 _MARKUP = re.compile(
@@ -20,6 +21,7 @@ _MARKUP = re.compile(
 )
 _TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_ATTRIBUTE_TEXT})>", re.IGNORECASE | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_REFERENCE = re.compile(r"&(?:#\w+;?|([A-Za-z0-9]+[;=]?))", re.ASCII)
 
 CELLS = frozenset({"td", "th"})
 _SECTIONS = frozenset({"thead", "tbody", "tfoot", "caption", "colgroup"})
@@ -63,11 +65,16 @@ class Element:
         ]
 
 
+def _attribute_value(text: str) -> str:
+    """Unlike in text, a name without ``;`` is no reference before ``=``, a letter or a digit: ``?a=1&copy=2``."""
+    return _REFERENCE.sub(lambda found: html5.get(found[1], found[0]) if found[1] else unescape(found[0]), text)
+
+
 def _read_tag(token: str) -> tuple[bool, str | None, dict[str, str], frozenset[str]]:
     """Whether it is an end tag, its name, attributes and classes. Comments and cut-off tags have no name."""
     if not (tag := _TAG.fullmatch(token)):
         return False, None, {}, frozenset()
-    attrs = {name.lower(): unescape("".join(values)) for name, *values in reversed(_ATTRIBUTE.findall(tag[3]))}
+    attrs = {name.lower(): _attribute_value("".join(values)) for name, *values in reversed(_ATTRIBUTE.findall(tag[3]))}
     return bool(tag[1]), tag[2].lower(), attrs, frozenset(attrs.get("class", "").split())
 
 

@@ -81,3 +81,15 @@ def test_no_page_raises(pieces):
     page = parse_page("".join(pieces))
     for layout in (layouts.LEAGUE_LIST, layouts.TEAM_LIST, layouts.TEAM_HEADER, layouts.SQUAD_LIST, layouts.STATS_LIST):
         layout.read(page)
+
+
+@pytest.mark.parametrize(
+    "written, meant",
+    [
+        ("/k?id=1&region=2&copy=3&notify", "/k?id=1&region=2&copy=3&notify"),
+        ("/k?a=1&amp;copy=2&#38;b=&#x33;", "/k?a=1&copy=2&b=3"),
+        ("&copy; &copy &eacute/&nosuch; &amp;amp;", "© © é/&nosuch; &amp;"),
+    ],
+)
+def test_references_in_attributes_need_their_end(written, meant):
+    assert parse_page(f'<a href="{written}">').find_all("a")[0].attrs["href"] == meant
