@@ -8,10 +8,11 @@ from pitchside.functions.urls import SITE_ROOT, absolute_url
 from pitchside.sources import layouts
 from pitchside.sources.pages import parse_pages
 from pitchside.sources.tables import stream_table
-from pitchside.streaming.deliveries import first_deliveries
 from pitchside.streaming.sinks import AppendedTable, MergedTable, catch_up
 from pitchside.workspace import output_folder
 
+_FETCH_KEY = ["fetch_id", "fetched_at"]
+
 
 def stream_team_counter(
     spark: SparkSession,
@@ -19,7 +20,6 @@ def stream_team_counter(
     out_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
-    lateness: str | None = None,
     root: str = SITE_ROOT,
 ) -> DataFrame:
     """Append the teams of each league page to a table, and count pages and teams per URL.
@@ -29,7 +29,7 @@ def stream_team_counter(
     pages = stream_table(spark, data_dir, "site_pages", files_per_batch).filter(is_ok() & (F.col("kind") == "league"))
     fetch = ["fetch_id", "fetched_at", "url"]
     parsed = parse_pages(pages.select(*fetch, "html"), teams=layouts.TEAM_LIST)
-    once = first_deliveries(parsed, ["fetch_id"], lateness)
+    once = parsed.dropDuplicates(_FETCH_KEY)
     listed = once.select(*fetch, F.posexplode_outer("teams").alias("row_pos", "team"))
     rows = listed.select(*fetch, "row_pos", "team.*").withColumn("team_url", absolute_url("team_url", root))
     table = AppendedTable(rows, f"{output_folder(spark, out_dir, 'stream_team_counter')}/team_rows")
@@ -47,16 +47,11 @@ def stream_team_counter(
 
 
 def stream_crawl_health(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    files_per_batch: int | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep counts of fetches, redirects and failures per UTC hour and kind of page."""
     pages = stream_table(spark, data_dir, "site_pages", files_per_batch)
-    fetches = first_deliveries(pages.select("fetch_id", "fetched_at", "kind", "status"), ["fetch_id"], lateness)
+    fetches = pages.select(*_FETCH_KEY, "kind", "status").dropDuplicates(_FETCH_KEY)
     ok, redirects = F.count_if(is_ok()), F.count_if(F.col("status").between(300, 399))
     hours = fetches.fillna({"kind": "other"}).groupBy(F.window("fetched_at", "1 hour"), "kind")
     counts = hours.agg(

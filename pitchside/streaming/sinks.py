@@ -41,13 +41,15 @@ class MergedTable:
 
     A batch writes its changes to a folder of its own, so it costs what it brings and can be replayed. ``merge``
     reduces rows of several batches to the current ones; it runs when the table is read, and for a full snapshot
-    every ``snapshot_every`` batches, after which the earlier folders are no longer read.
+    every ``snapshot_every`` batches, after which the earlier folders are no longer read. Where arriving rows can
+    lose against stored ones, ``winners`` picks from the stored rows and a batch those that are to be written.
     """
 
     changes: DataFrame
     folder: str
     merge: Callable[[DataFrame], DataFrame]
     snapshot_every: int = SNAPSHOT_EVERY
+    winners: Callable[[DataFrame, DataFrame], DataFrame] = lambda stored, batch: batch
 
     @classmethod
     def keyed(cls, changes: DataFrame, folder: str, key: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY) -> Self:
@@ -63,11 +65,10 @@ class MergedTable:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id).cast("bigint")
-        rows = batch.withColumn("batch_id", number)
-        if batch_id % self.snapshot_every == 0:
-            earlier = self._stored(batch.sparkSession, before=batch_id)
-            rows = self.merge(earlier.unionByName(rows)).withColumn("batch_id", number)
-        rows.write.parquet(version_folder(self.folder, batch_id), "overwrite")
+        earlier, arriving = self._stored(batch.sparkSession, before=batch_id), batch.withColumn("batch_id", number)
+        is_snapshot = batch_id % self.snapshot_every == 0
+        rows = self.merge(earlier.unionByName(arriving)) if is_snapshot else self.winners(earlier, arriving)
+        rows.withColumn("batch_id", number).write.parquet(version_folder(self.folder, batch_id), "overwrite")
 
     def writer(self) -> DataStreamWriter:
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self.write_batch)

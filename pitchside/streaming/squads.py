@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pitchside.entities.records import strip_names
 from pitchside.entities.squads import squad_members, unpack_stats
 from pitchside.functions.numbers import parse_player_value
+from pitchside.operators.joins import join_large, lookup
 from pitchside.sources.tables import stream_table
-from pitchside.streaming.deliveries import first_deliveries
 from pitchside.streaming.sinks import AppendedTable, MergedTable, catch_up
 from pitchside.workspace import output_folder
 
@@ -24,35 +24,41 @@ def _arriving_players(spark: SparkSession, data_dir: str, files_per_batch: int |
     return valued.select("team_url", "row_pos", "visit_id", "fetched_at", *_PLAYER_FIELDS)
 
 
+def _current_squads(rows: DataFrame) -> DataFrame:
+    return squad_members(rows, *_PLAYER_FIELDS)
+
+
+def _new_members(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The ``arriving`` rows, once each, that belong to their team's latest visit and are not stored yet."""
+    touched = lookup(stored, arriving.select("team_url").distinct(), ["team_url"], "left_semi")
+    return join_large(_current_squads(touched.unionByName(arriving)), touched, ["visit_id", "row_pos"], "left_anti")
+
+
 def stream_squad_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep a table of current squads, in which a newer visit replaces a team's whole squad.
 
-    The table itself is the only state, so the stream holds nothing between batches.
+    A batch is compared with the stored squads of the teams that it touches, so neither a late older visit nor a
+    repeated row is ever written. The table itself is the only state: the stream holds nothing between batches.
     """
     folder = f"{output_folder(spark, out_dir, 'stream_squad_upsert')}/squads"
     players = _arriving_players(spark, data_dir, files_per_batch)
-    table = MergedTable(players, folder, lambda rows: squad_members(rows, *_PLAYER_FIELDS))
+    table = MergedTable(players, folder, _current_squads, winners=_new_members)
     catch_up(spark, table)
     return table.read()
 
 
 def stream_squad_stats_join(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    files_per_batch: int | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append each squad row to a table once the stats page of its visit has named its player."""
     key = ["visit_id", "player_name"]
     arriving = _arriving_players(spark, data_dir, files_per_batch)
     named = arriving.drop("player_position").filter(F.col("player_name") != "")
-    players = first_deliveries(named, ["visit_id", "row_pos"], lateness)
+    players = named.dropDuplicates(["visit_id", "row_pos", "fetched_at"])
     lists = stream_table(spark, data_dir, "stats_lists", files_per_batch).drop("team_url")
-    pages = first_deliveries(lists, ["visit_id"], lateness)
+    pages = lists.dropDuplicates(["visit_id", "fetched_at"])
     last_of_each_name = unpack_stats(pages, last_only=True)
     figures = last_of_each_name.select(*key, F.col("fetched_at").alias("stats_at"), *PAIRED_FIGURES)
 

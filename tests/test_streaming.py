@@ -77,13 +77,18 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, odd_data,
     assert_same_rows(job(spark, data_dir, out_dir), expected(odd_data))
 
 
-@pytest.mark.parametrize(
-    "job", [fetches.stream_team_counter, fetches.stream_crawl_health, squads.stream_squad_stats_join]
-)
-def test_a_lateness_that_holds_changes_nothing(spark, odd_data, tmp_path, job):
-    tables, expected = STREAMS[job]
-    data_dir = deliver(odd_data, tmp_path / "in", tables, range(4))
-    assert_same_rows(job(spark, data_dir, files_per_batch=2, lateness="1 day"), expected(odd_data))
+def test_neither_a_late_older_visit_nor_a_repeated_row_is_stored(spark, tmp_path, out_dir):
+    def rows(team_url, visit, *places):
+        return [
+            {"team_url": team_url, "visit_id": visit, "fetched_at": handmade.at(visit), "row_pos": n} for n in places
+        ]
+
+    batches = [rows("a", 5, 0, 0), rows("a", 2, 0, 1, 1) + rows("a", 5, 0, 1, 1) + rows("b", 3, 0) + rows("b", 4, 0)]
+    for number, batch in enumerate(batches):
+        handmade.write_rows(tmp_path / "squad_rows.parquet" / f"{number}.parquet", "squad_rows", batch)
+        squads.stream_squad_upsert(spark, str(tmp_path), out_dir)
+    stored = spark.read.parquet(f"{out_dir}/squads/version-*").select("team_url", "visit_id", "row_pos")
+    assert_same_rows(stored, [("a", 5, 0), ("a", 5, 1), ("b", 4, 0)])
 
 
 def test_squads_merge_without_adaptive_execution(spark, odd_data, settings):
