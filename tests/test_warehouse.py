@@ -110,6 +110,22 @@ def test_an_append_leaves_stored_files_alone(spark, odd_data, loads, out_dir):
     assert rows_of(spark.table("football.teams").filter("season = 2024").select("team_id")) == [(stored_rows,)]
 
 
+def test_a_stopped_append_is_completed_with_the_same_ids(spark, small_data, out_dir, monkeypatch):
+    add = Warehouse._add
+
+    def add_some_and_stop(tables, spec, rows):
+        add(tables, spec, rows.filter("team_id % 2 = 1"))
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(Warehouse, "_add", add_some_and_stop)
+        warehouse.append_new_season(spark, small_data, out_dir)
+    assert not Warehouse(spark, f"{out_dir}/warehouse").read(TEAMS).filter("season = 2022").isEmpty()
+    assert_same_table(
+        warehouse.append_new_season(spark, small_data, out_dir), run_sql(warehouse_sql.APPENDED_TEAMS, small_data)
+    )
+
+
 def test_published_rows_and_keys(spark, loads, out_dir):
     database, tables = Database.embedded(spark, out_dir), {load.spec.name: load.rows for load in loads}
     tables["players"] = tables["players"].withColumn(
