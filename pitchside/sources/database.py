@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators.constraints import ColumnSpec, TableSpec
 from pitchside.sources.catalog import DEFAULT_SCHEMA
+from pitchside.sources.storage import local_path
 from pitchside.workspace import run_together
 
 SETTING_PREFIX = "spark.pitchside.jdbc."
@@ -45,7 +46,8 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
         """A Derby database in ``folder``. It opens no port, so only the session's own process can reach it."""
-        directory = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath()
+        if (directory := local_path(spark, folder)) is None:
+            raise ValueError(f"An embedded database needs a local folder, not {folder}")
         spark._jvm.java.io.File(directory).mkdirs()
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{directory}/derby.log")
         return cls(f"{_DERBY_PREFIX}{directory}/database;create=true", connections=2)

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def local_path(spark: SparkSession, location: str) -> str | None:
+    """The location as a path on this machine, or None if it lies in another file system."""
+    file_system, path = _open(spark, location)
+    return path.toUri().getPath() if file_system.getUri().getScheme() == "file" else None
+
+
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files in a folder."""
     file_system, path = _open(spark, location)
