@@ -1,9 +1,11 @@
 """How pairs of columns move together. Each pair uses the rows that have both of its values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.arrays import number_list
@@ -14,6 +16,12 @@ from pitchside.operators.reshape import constant_rows
 Pair = tuple[str, str]
 PAIR_NAMES = ("x_metric", "y_metric")
 
+# Up to so many pairs, making a row per pair in the JVM is cheaper than handing the columns to NumPy.
+_FEW_PAIRS = 20
+_MOMENTS = ("n", "x_mean", "y_mean", "x_min", "y_min", "x_max", "y_max", "sxx", "syy", "sxy")
+# Rounding can leave a perfect correlation this far from 1.
+_ROUNDING = 16 * 2.0**-52
+
 
 def pair_values(df: DataFrame, pairs: Sequence[Pair], ids: Sequence[str] = ()) -> DataFrame:
     """Long rows of ``ids``, ``pair`` (a place in ``pairs``), ``x`` and ``y``, where both are present."""
@@ -45,8 +53,53 @@ def co_moments(points: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_points(moments: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The ``_MOMENTS`` of a pair once it also has the columns of ``points`` (Chan, Golub and LeVeque, 1979)."""
+    if not (added := points.shape[1]):
+        return moments
+    (n,), mean, low, high, squares = np.split(moments, [1, 3, 5, 7])
+    centred, shift = points - (own_mean := points.mean(axis=1))[:, None], own_mean - mean
+    products = centred @ centred.T + np.outer(shift, shift) * (n * added / (n + added))
+    ends = np.minimum(low, points.min(axis=1)), np.maximum(high, points.max(axis=1))
+    return np.hstack([n + added, mean + shift * (added / (n + added)), *ends, squares + products[[0, 1, 0], [0, 1, 1]]])
+
+
+def _moments_from_batches(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """``co_moments`` by ``pair`` without a row per pair: tasks work on whole columns, and their moments are merged."""
+    cols = list(dict.fromkeys(name for pair in pairs for name in pair))
+    nothing = [0.0, 0.0, 0.0, np.inf, np.inf, -np.inf, -np.inf, 0.0, 0.0, 0.0]
+
+    def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moments = np.tile(nothing, (len(pairs), 1))
+        for batch in batches:
+            values = {name: batch[name].to_numpy(zero_copy_only=False) for name in cols}
+            present = {name: ~np.isnan(column) for name, column in values.items()}
+            for place, (x, y) in enumerate(pairs):
+                both = present[x] & present[y]
+                moments[place] = _with_points(moments[place], np.array([values[x][both], values[y][both]]))
+        yield pa.record_batch({"pair": np.arange(len(pairs), dtype=np.int32), **dict(zip(_MOMENTS, moments.T))})
+
+    numbers = df.select(*[F.col(name).cast("double") for name in cols])
+    by_task = numbers.mapInArrow(task_moments, ", ".join(["pair int", *[f"{name} double" for name in _MOMENTS]]))
+    parts = by_task.unionByName(constant_rows(df.sparkSession, pair=range(len(pairs))), allowMissingColumns=True)
+    n, of_pair = F.col("n"), Window.partitionBy("pair")
+    means = {
+        axis: F.try_divide(F.sum(n * F.col(f"{axis}_mean")).over(of_pair), F.sum(n).over(of_pair)) for axis in "xy"
+    }
+    gap = {axis: F.col(f"{axis}_mean") - F.col(axis) for axis in "xy"}
+    return parts.withColumns(means).groupBy("pair").agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("n"),
+        *[F.max(axis).alias(f"{axis}_mean") for axis in "xy"],
+        *[F.min(F.when(n > 0, F.col(f"{axis}_min"))).alias(f"{axis}_min") for axis in "xy"],
+        *[F.max(F.when(n > 0, F.col(f"{axis}_max"))).alias(f"{axis}_max") for axis in "xy"],
+        *[F.sum(F.col(f"s{a}{b}") + n * gap[a] * gap[b]).alias(f"s{a}{b}") for a, b in ("xx", "yy", "xy")],
+    )
+
+
 def pair_moments(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """The ``co_moments`` of every pair from one scan; a pair without rows has ``n`` 0."""
+    if len(pairs) > _FEW_PAIRS:
+        return name_pairs(_moments_from_batches(df, pairs), pairs)
     placeholders = constant_rows(df.sparkSession, pair=range(len(pairs)))
     points = pair_values(df, pairs).unionByName(placeholders, allowMissingColumns=True)
     return name_pairs(co_moments(points, ["pair"]), pairs)
@@ -57,22 +110,26 @@ def varies(axis: str) -> Column:
     return F.col(f"{axis}_min") < F.col(f"{axis}_max")
 
 
-def _pearson_r(least_rows: int) -> Column:
+def _pearson_r() -> Column:
     r = F.try_divide("sxy", F.sqrt(F.col("sxx") * F.col("syy")))
-    defined = (F.col("n") >= least_rows) & varies("x") & varies("y")
-    return F.when(defined, F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
+    return F.when(varies("x") & varies("y"), F.when(F.abs(r) > 1 - _ROUNDING, F.signum(r)).otherwise(r))
+
+
+def with_p_value(correlations: DataFrame) -> DataFrame:
+    """Add the two-sided ``p_value`` to rows of ``n`` and ``r``. Below three rows both ``r`` and it are null."""
+    testable = correlations.withColumn("r", F.when(F.col("n") >= 3, F.col("r")))
+    return testable.withColumn("p_value", correlation_p_value(F.col("r"), F.col("n")))
 
 
 def _tested(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    found = moments.select(*keys, "n", _pearson_r(least_rows=3).alias("r"))
-    return found.withColumn("p_value", correlation_p_value(F.col("r"), F.col("n")))
+    return with_p_value(moments.select(*keys, "n", _pearson_r().alias("r")))
 
 
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``n`` and Pearson's ``r`` for every ordered pair of ``cols``. One triangle is computed and then mirrored."""
     moments = pair_moments(df, list(combinations_with_replacement(cols, 2)))
     x, y = (F.col(name) for name in PAIR_NAMES)
-    r = _pearson_r(least_rows=2)
+    r = _pearson_r()
     cells = F.array(F.struct(x, y), F.struct(y.alias("x_metric"), x.alias("y_metric")))
     triangle = moments.select(cells.alias("_cells"), "n", F.when(x == y, F.signum(r)).otherwise(r).alias("r"))
     return triangle.select(F.inline(F.array_distinct("_cells")), "n", "r")

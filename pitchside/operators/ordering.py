@@ -93,9 +93,10 @@ def average_ranks(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) ->
     Only distinct values are sorted, so a value that most rows share costs no more than any other.
     """
     counts = melt(df, cols, by).groupBy(*by, "metric", "value").count()
-    ranks = running_total(counts, [*by, "metric"], ["value"], "count")
+    counted = running_total(counts, [*by, "metric"], ["value"], "count")
+    rank = F.col("before") + (F.col("count") + 1) / 2
+    ranks = materialize(counted.select(*by, "metric", "value", rank.alias("rank")))
     for name in cols:
-        rank = (F.col("before") + (F.col("count") + 1) / 2).alias(f"{name}_rank")
-        of_column = ranks.filter(F.col("metric") == name).select(*by, F.col("value").alias(name), rank)
+        of_column = ranks.filter(F.col("metric") == name).drop("metric").toDF(*by, name, f"{name}_rank")
         df = lookup(df, of_column, [*by, name])
     return df

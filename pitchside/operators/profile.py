@@ -5,12 +5,14 @@ one task. These operators count the distinct values instead, and read quantiles
 that is spread over the cluster. They take long rows, with the number in a column ``value``.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.functions.arrays import number_list
 from pitchside.functions.boundaries import interpolate, tukey_fences
 from pitchside.functions.columns import aliased
 from pitchside.operators.dedup import MERGE_SALTS
@@ -58,10 +60,26 @@ def quantiles(values: DataFrame, by: Sequence[str], shares: Mapping[str, float])
 
 
 def approx_quantiles(values: DataFrame, by: Sequence[str], shares: Mapping[str, float], error: float) -> DataFrame:
-    """Like ``quantiles`` in one pass of mergeable sketches: values whose rank is off by at most ``error * n``."""
-    sketched = F.percentile_approx("value", list(shares.values()), round(1 / error))
-    groups = values.groupBy(*by).agg(F.count("value").alias("n"), sketched.alias("_found"))
-    return groups.select(*by, "n", *[F.col("_found")[place].alias(name) for place, name in enumerate(shares)])
+    """Like ``quantiles`` in one pass of mergeable sketches: values whose rank is off by at most ``error * n``.
+
+    Sketches are merged in salted parts, so that no task receives one from every other. Each part is then summed up
+    by evenly spaced values that stand for equal shares of its rows.
+    """
+    steps = math.ceil(2 / error)
+    grid = F.percentile_approx(
+        "value", number_list([step / steps for step in range(1, steps + 1)], "double"), 2 * steps
+    )
+    salted = values.withColumn("_salt", F.spark_partition_id() % MERGE_SALTS).groupBy(*by, "_salt")
+    parts = salted.agg(F.count("value").alias("rows"), grid.alias("grid"))
+    spaced, group = parts.select(*by, "rows", F.explode_outer("grid").alias("value")), Window.partitionBy(*by)
+    weighed = spaced.withColumns(
+        {"reached": F.sum("rows").over(group.orderBy("value")), "total": F.sum("rows").over(group)}
+    )
+    found = {
+        name: F.min(F.when(F.col("reached") >= share * F.col("total"), F.col("value")))
+        for name, share in shares.items()
+    }
+    return weighed.groupBy(*by).agg(F.expr(f"max(total) div {steps}").alias("n"), *aliased(found))
 
 
 def approx_distinct(df: DataFrame, by: str, item: str) -> DataFrame:

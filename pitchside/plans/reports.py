@@ -10,7 +10,7 @@ from pitchside.entities.teams import typed_teams
 from pitchside.functions.columns import as_column
 from pitchside.functions.text import format_metric
 from pitchside.operators.anova import anova
-from pitchside.operators.correlation import corr_matrix, pearson_test, spearman_test
+from pitchside.operators.correlation import corr_matrix, spearman_test, with_p_value
 from pitchside.operators.features import fit_moments
 from pitchside.operators.profile import describe, iqr_outliers, null_counts
 from pitchside.operators.reshape import union_all
@@ -20,7 +20,7 @@ from pitchside.plans.valuation import TARGET, predict_held_out, score_held_out
 from pitchside.schemas import FILE_ORDER, LEAGUE_FIELDS, LEAGUE_METRICS, LEAGUE_SEASON, TEAM_FIELDS, TEAM_METRICS
 from pitchside.sources.exports import write_table
 from pitchside.sources.tables import read_table
-from pitchside.workspace import materialize, output_folder, run_together
+from pitchside.workspace import materialize, output_folder, run_together, store
 
 REPORT_COLUMNS = ("section", "item", "measure", "figure")
 
@@ -68,8 +68,8 @@ def _nulls(entries: DataFrame, cols: Sequence[str]) -> DataFrame:
     return section("nulls", null_counts(entries, cols), "field", {"count": "null_count"})
 
 
-def _correlation(entries: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    return corr_matrix(entries, metrics).select(*_row("correlation", "x_metric", "y_metric", "r"))
+def _correlation(matrix: DataFrame) -> DataFrame:
+    return matrix.select(*_row("correlation", "x_metric", "y_metric", "r"))
 
 
 def write_league_report(league_docs: DataFrame, out_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def write_league_report(league_docs: DataFrame, out_dir: str) -> DataFrame:
         section("describe", profile, "metric", _DESCRIBE),
         _nulls(leagues, whole),
         section("skewness", profile, "metric", _SKEWNESS),
-        _correlation(leagues, LEAGUE_METRICS),
+        _correlation(corr_matrix(leagues, LEAGUE_METRICS)),
         section("range", profile, "metric", _RANGE),
         section("summary", profile, "metric", _SUMMARY).withColumn("text", format_metric("figure")),
         iqr_outliers(leagues, LEAGUE_METRICS, profile).select(
@@ -97,16 +97,17 @@ def _profile_sections(teams: DataFrame) -> list[DataFrame]:
         section("describe", profile, "metric", _DESCRIBE),
         _nulls(teams, [*LEAGUE_SEASON, *TEAM_FIELDS]),
         section("skewness", profile.filter(F.col("metric") != "season"), "metric", _SKEWNESS),
-        _correlation(teams, TEAM_METRICS),
     ]
 
 
-def _test_sections(teams: DataFrame) -> list[DataFrame]:
-    tested = MARKET_VALUES[0]
+def _moment_sections(teams: DataFrame) -> list[DataFrame]:
+    """The Pearson test is a cell of the correlation matrix, so the two share a pass."""
+    (tested, other), matrix = MARKET_VALUES, materialize(corr_matrix(teams, TEAM_METRICS))
+    pearson = with_p_value(matrix.filter((F.col("x_metric") == tested) & (F.col("y_metric") == other)))
     return [
+        _correlation(matrix),
+        section("pearson", pearson, "x_metric", _TEST),
         section("anova", anova(teams, [tested], "league_name"), "metric", {"f": "f_statistic", "p": "p_value"}),
-        section("pearson", pearson_test(teams, [MARKET_VALUES]), F.lit(tested), _TEST),
-        section("spearman", spearman_test(teams, *MARKET_VALUES), F.lit(tested), _TEST),
     ]
 
 
@@ -131,14 +132,15 @@ def _regression_sections(complete: DataFrame) -> list[DataFrame]:
 
 
 def write_team_report(team_docs: DataFrame, out_dir: str) -> DataFrame:
-    """Write and return the team report. The text is parsed once, and the analyses run side by side."""
+    """Write and return the team report. The text is parsed once, and each analysis reads only its own columns."""
     typed = typed_teams(team_docs, ["team_name", "team_url"])
-    teams = materialize(typed.select(*FILE_ORDER, *LEAGUE_SEASON, *TEAM_FIELDS))
+    teams = store(typed.select(*FILE_ORDER, *LEAGUE_SEASON, *TEAM_FIELDS))
     complete = teams.dropna(subset=TEAM_METRICS)
     parts = run_together(
         teams.sparkSession,
         lambda: _profile_sections(teams),
-        lambda: _test_sections(teams),
+        lambda: _moment_sections(teams),
+        lambda: [section("spearman", spearman_test(teams, *MARKET_VALUES), F.lit(MARKET_VALUES[0]), _TEST)],
         lambda: _league_sections(teams),
         lambda: _cluster_sections(complete),
         lambda: _regression_sections(complete),
