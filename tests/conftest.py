@@ -19,14 +19,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def generated_data(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
