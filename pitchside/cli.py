@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,17 +47,17 @@ def _session(job: str) -> SparkSession:
     return SparkSession.getActiveSession() or local_session(os.cpu_count())
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="pitchside", description="Run one football data job on Spark.")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
+    parser = argparse.ArgumentParser(prog="pitchside", description="Run one data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     options = vars(parser.parse_args(arguments))
     name, save = options.pop("job"), options.pop("save")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("pitchside").setLevel(logging.INFO)
-    result = JOBS[name](_session(name), **options)
+    result = jobs[name](_session(name), **options)
     if save:
         result.write.parquet(save)
     else:

@@ -16,11 +16,16 @@ def _is_job(function: Callable) -> bool:
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that ``module`` defines."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    own = [(name, function) for name, function in functions if function.__module__ == module.__name__]
+    return {name: function for name, function in own if not name.startswith("_") and _is_job(function)}
+
+
 def _jobs_in(package: ModuleType) -> Iterator[tuple[str, Callable[..., DataFrame]]]:
     for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
-                yield name, function
+        yield from jobs_of(importlib.import_module(found.name)).items()
 
 
 JOBS = dict(sorted([*_jobs_in(plans), *_jobs_in(streaming)]))
