@@ -13,17 +13,19 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitchside.functions.arrays import list_length
 from pitchside.llm.cgk import UNKNOWN, Sequences, build_index
 from pitchside.llm.rows import attach, row_key
-from pitchside.llm.texts import readable, slices_by_size
+from pitchside.llm.texts import readable, slices_by_size, word_count
 from pitchside.operators.ordering import running_total
 from pitchside.operators.reshape import union_all
+from pitchside.sources.documents import no_rows
 from pitchside.workspace import materialize, store
 
 _SEARCHED_BYTES_AT_ONCE = 256 * 1024
-_LEAKS = "key binary, item_id bigint, edits bigint"
+_LEAKS = "key binary, item_id bigint, in_part boolean, edits bigint"
 _SPACE_FOR_SIGNS = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 # No-break space, Latin-1 signs, and general punctuation such as typographic quotes and dashes.
 _WIDE_SIGNS = r"[\x{A0}-\x{A9}\x{AB}\x{BB}\x{BF}\x{2000}-\x{206F}]"
@@ -45,25 +47,33 @@ def _sequences(words: pa.Array, bounds: np.ndarray, vocabulary: pa.Array) -> Seq
 
 
 def _search(batches: Iterator[pa.RecordBatch], block: Broadcast) -> Iterator[pa.RecordBatch]:
-    item_ids, vocabulary, index = cloudpickle.loads(block.value)
+    passages, vocabulary, index = cloudpickle.loads(block.value)
     # Looking up words starts by hashing the vocabulary, so a large one is given more text at a time.
     at_once = max(_SEARCHED_BYTES_AT_ONCE, vocabulary.nbytes)
     for batch in batches:
         for rows in slices_by_size(pc.binary_length(batch["text"]).to_numpy(), at_once):
             if found := index.search(_sequences(*_words(batch["text"][rows]), vocabulary)):
-                text, item = np.array(list(found)).T
-                keys = batch["key"][rows].take(text)
-                yield pa.record_batch({"key": keys, "item_id": item_ids.take(item), "edits": list(found.values())})
+                text, passage = np.array(list(found)).T
+                leaks = passages.take(passage).add_column(0, "key", batch["key"][rows].take(text))
+                yield from leaks.append_column("edits", pa.array(found.values())).to_batches()
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct texts with their smallest ``item_id``, in blocks that exceed ``block_bytes`` by one item at most."""
-    distinct = items.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    sized = distinct.withColumn("size", F.octet_length("text") + 16)
-    in_order = running_total(sized, [], ["text"], "size")
+def _passages(benchmark: DataFrame, min_line_words: int) -> DataFrame:
+    """Each distinct ``text`` to look for, a whole item or ``in_part`` one of its long lines, with its ``item_id``."""
+    whole = readable("text")
+    long_lines = F.filter(F.split(whole, "\n"), lambda line: word_count(line) >= min_line_words)
+    texts = benchmark.select(F.col("item_id").cast("bigint"), F.posexplode(F.array_prepend(long_lines, whole)))
+    origin = F.struct((F.col("pos") > 0).alias("in_part"), F.isnull("item_id"), "item_id")
+    distinct = texts.groupBy(F.col("col").alias("text")).agg(F.min(origin).alias("origin"))
+    return distinct.select("origin.item_id", "origin.in_part", "text")
+
+
+def _in_blocks(passages: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """The passages in blocks that exceed ``block_bytes`` by one of them at most."""
+    in_order = running_total(passages.withColumn("size", F.octet_length("text") + 16), [], ["text"], "size")
     dealt = materialize(in_order.withColumn("block", F.floor(F.col("before") / block_bytes)))
     for block in sorted(dealt.agg(F.collect_set("block")).first()[0]):
-        yield dealt.filter(F.col("block") == block).select("item_id", "text").toArrow().sort_by("text")
+        yield dealt.filter(F.col("block") == block).select(*passages.columns).toArrow().sort_by("text")
 
 
 def find_contamination(
@@ -72,18 +82,22 @@ def find_contamination(
     edit_share: float = 0.1,
     recall: float = 0.97,
     *,
+    min_line_words: int = 10,
     block_bytes: int = 8 * 1024 * 1024,
     seed: int = 0,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """``docs`` with their ``leaks``, each an ``item_id`` and a number of ``edits``, and with ``contaminated``.
+    """``docs`` with ``contaminated`` and their ``leaks``: ``item_id``, ``in_part`` and the number of ``edits``.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Words are compared without case and punctuation. An item
     has leaked if a stretch of the document is within ``edit_share`` of the item's words, rounded down, in insertions,
-    deletions and substitutions. No leak is reported falsely, and none without edits is missed. Of those with all
-    allowed edits at random places, about the share ``recall`` is found. ``block_bytes`` bounds what is collected and
-    broadcast at once; the corpus is read once per block.
+    deletions and substitutions. It has leaked in part if that holds only for one of its lines of ``min_line_words``
+    or more, such as the question without its answers.
+
+    No leak is reported falsely, and none without edits is missed. Of those with all allowed edits at random places,
+    about the share ``recall`` is found. ``block_bytes`` bounds what is collected and broadcast at once; the corpus is
+    read once per block.
 
     Texts and items of any length are compared whole. One that is null or has no words matches nothing. Items with the
     same text are reported under their smallest id. Every row is returned, whatever its id and also if repeated, and
@@ -93,19 +107,17 @@ def find_contamination(
         raise ValueError("Fewer than half of an item's words may be edited.")
     spark, key = docs.sparkSession, row_key(doc_id, text)
     texts = docs.select(key.alias("key"), readable(text).alias("text"))
-    items = benchmark.select(F.col("item_id").cast("bigint"), readable("text").alias("text"))
-
-    found = [texts.limit(0).select("key", *[F.lit(None).cast("bigint").alias(name) for name in ("item_id", "edits")])]
-    for block in _item_blocks(items, block_bytes):
+    found = [no_rows(spark, StructType.fromDDL(_LEAKS))]
+    for block in _in_blocks(_passages(benchmark, min_line_words), block_bytes):
         words, bounds = _words(block["text"].combine_chunks())
         vocabulary = words.unique()
         index = build_index(_sequences(words, bounds, vocabulary), edit_share, recall, seed)
         # Pickled as tasks are, so that the index takes its classes along to executors that lack this package.
-        sent = spark.sparkContext.broadcast(cloudpickle.dumps((block["item_id"].combine_chunks(), vocabulary, index)))
+        sent = spark.sparkContext.broadcast(cloudpickle.dumps((block.drop_columns("text"), vocabulary, index)))
         found.append(store(texts.mapInArrow(partial(_search, block=sent), _LEAKS)))
         sent.destroy()
-    listed = F.sort_array(F.collect_set(F.struct("item_id", "edits")))
-    leaks = union_all(found).groupBy("key").agg(listed.alias("leaks"))
+    best = union_all(found).groupBy("key", "item_id").agg(F.min(F.struct("in_part", "edits")).alias("best"))
+    leaks = best.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("item_id", "best.*"))).alias("leaks"))
 
     def verdict(finding: Column) -> dict[str, Column]:
         return {"leaks": F.coalesce(finding.leaks, F.array()), "contaminated": list_length(finding.leaks) > 0}

@@ -136,7 +136,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item with at most a tenth of its words edited, and which items."""
+    """Whether each document holds a benchmark item or a long line of one, with at most a tenth of the words edited."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     found = find_contamination(read_documents(spark, data_dir), benchmark, LEAK_EDIT_SHARE, LEAK_RECALL)
     return found.select(

@@ -66,18 +66,22 @@ def test_the_job_finds_the_items_in_generated_documents_and_no_others(spark, med
 
 
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
-    question, essay = prose(1, 30), prose(2, 3000)
+    question, essay = prose(1, 30, line_words=30), prose(2, 3000, line_words=3000)
     items = [
         (5, question), (4, question), (None, prose(3, 12)), (6, None), (7, ""), (8, "?!"), (9, "Zebra"), (10, essay)
     ]
+    items.append((11, f"{prose(5, 10)}\n{prose(6, 9)}"))
     words = question.split()
     leaks = {
-        f"Quiz: “{question.upper().replace(' ', ', ')}”": [(4, 0)],
-        " ".join([*words[:10], "oops", *words[10:]]): [(4, 1)],
+        f"Quiz: “{question.upper().replace(' ', ', ')}”": [(4, False, 0)],
+        " ".join([*words[:10], "oops", *words[10:]]): [(4, False, 1)],
         " ".join(words[:20]): [],
         " ".join(words[20:]): [],
-        f"{prose(3, 12)} a zebra.": [(None, 0), (9, 0)],
-        f"{prose(4, 40_000)} {' '.join(essay.split()[2:])}": [(10, 2)],
+        f"{prose(3, 12)} a zebra.": [(None, False, 0), (9, False, 0)],
+        f"{prose(4, 40_000)} {' '.join(essay.split()[2:])}": [(10, False, 2)],
+        f"{prose(5, 10)} {prose(6, 9)}": [(11, False, 0)],
+        prose(5, 10): [(11, True, 0)],
+        prose(6, 9): [],
     }
     rows = [*odd_documents(), *[(1, text, "a") for text in leaks] * 2]
     found = find_contamination(frame(spark, rows), frame(spark, items, "benchmark"), block_bytes=30)
