@@ -106,9 +106,10 @@ def look_alike_characters() -> Transducer:
 
 
 def spelled_digits(text: str) -> Iterator[Edit]:
-    """``plus four one 5`` to ``+41 5``. A number word on its own is prose, and so is one word said over and over."""
+    """``plus four one 5`` to ``+41 5``. One word said over and over is prose, and so is one beside a plain number."""
     for number in _SPELLED_NUMBER.finditer(text):
-        if len(set(re.split("[ -]", number[0].lower()))) > 1:
+        words = re.split("[ .-]", number[0].lower())
+        if len(set(words)) > 1 and (words[0] == "plus" or not all(map(str.isdigit, words[1:-1]))):
             for part in _SPELLED_PART.finditer(text, *number.span()):
                 yield *part.span(), _SIGN_OF.get(part[part.lastindex].lower(), part[0])
 

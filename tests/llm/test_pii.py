@@ -67,7 +67,7 @@ def test_a_disguised_identifier_is_traced_to_the_characters_as_written(kind, wri
         "read it at example.org",
         "meet @ noon.Then go",
         "one two three go",
-        "un " * 17,
+        "un " * 17, "un 4111111111111110",
         "1.2.3.456",
     ],
 )
