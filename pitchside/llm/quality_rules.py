@@ -39,7 +39,7 @@ SHARE_LIMITS = {
 # What is assumed before the corpus is seen, with the weight of this share of its documents: most text is good,
 # a rule seldom votes against good text, and any one rule notices only part of the poor text.
 _ASSUMED_GOOD, _ASSUMED_ACCURACY_ON_GOOD, _ASSUMED_ACCURACY_ON_POOR = 0.8, 0.98, 0.4
-_ASSUMED_SHARE = 0.02
+_ASSUMED_SHARE = 0.005
 _MAX_STEPS = 500
 
 
