@@ -34,13 +34,15 @@ def attach(
 ) -> DataFrame:
     """``docs`` with the columns that ``derive`` makes of each row's finding.
 
-    ``findings`` has at most one row per ``key``. ``derive`` gets its other columns as a struct, or null.
+    ``findings`` has at most one row per ``key``. ``derive`` gets its other columns as a struct, or null. As in
+    ``skew_join``, joining on a hash as well lets Spark split the task of a row that is repeated very often.
     """
-    key_name, finding = unused_name(docs, "key"), unused_name(docs, "finding")
+    key_name, hash_name, finding = (unused_name(docs, name) for name in ("key", "hash", "finding"))
     values = F.struct(*[name for name in findings.columns if name != "key"])
-    packed = findings.select(F.col("key").alias(key_name), values.alias(finding))
-    joined = join_large(docs.withColumn(key_name, key), packed, key_name, "left")
-    return joined.withColumns(dict(derive(F.col(finding)))).drop(key_name, finding)
+    sides = docs.withColumn(key_name, key), findings.select(F.col("key").alias(key_name), values.alias(finding))
+    left, right = (side.withColumn(hash_name, F.xxhash64(key_name)) for side in sides)
+    joined = join_large(left, right, [hash_name, key_name], "left")
+    return joined.withColumns(dict(derive(F.col(finding)))).drop(key_name, hash_name, finding)
 
 
 def repeat_rows(docs: DataFrame, key: Column, counts: DataFrame, number: str) -> DataFrame:

@@ -58,7 +58,7 @@ def test_the_job_matches_a_comparison_of_all_pairs(spark, tmp_path):
 
 def test_covering_crowded_buckets_again_loses_no_link(spark):
     draw = random.Random(3)
-    cloud = {-(2**62) ^ sum(1 << bit for bit in draw.sample(range(63), draw.randint(1, 4))) for _ in range(300)}
+    cloud = {-(2**62) ^ sum(1 << bit for bit in draw.sample(range(63), draw.randint(2, 4))) for _ in range(300)}
     expected = [(node, min(group)) for node, group in groups_of(cloud, radius=3).items() if node != min(group)]
     assert 100 < len(expected) < len(cloud) - 10
     fingerprints = spark.createDataFrame([(one,) for one in cloud], "fingerprint bigint")
