@@ -12,10 +12,10 @@ from pitchside.functions.text import format_metric
 from pitchside.operators.anova import anova
 from pitchside.operators.correlation import corr_matrix, spearman_test, with_p_value
 from pitchside.operators.features import fit_moments
-from pitchside.operators.profile import describe, iqr_outliers, null_counts
-from pitchside.operators.reshape import union_all
+from pitchside.operators.profile import describe, describe_groups, iqr_outliers, null_counts
+from pitchside.operators.reshape import constant_rows, melt, union_all
 from pitchside.plans.segments import MEMBER_NAMES, profile_clusters, with_clusters
-from pitchside.plans.team_statistics import MARKET_VALUES, compare_leagues
+from pitchside.plans.team_statistics import MARKET_VALUES, league_values
 from pitchside.plans.valuation import TARGET, predict_held_out, score_held_out
 from pitchside.schemas import FILE_ORDER, LEAGUE_FIELDS, LEAGUE_METRICS, LEAGUE_SEASON, TEAM_FIELDS, TEAM_METRICS
 from pitchside.sources.exports import write_table
@@ -38,6 +38,7 @@ _DESCRIBE = {
 _SKEWNESS = {"skew": "skewness"}
 _RANGE = {"min": "minimum", "max": "maximum", "range": "value_range"}
 _SUMMARY = {name: name for name in ("mean", "median", "mode", "std")}
+_LEAGUE_STATS = ["mean", "median", "std"]
 _TEST = {"r": "r", "p": "p_value"}
 
 _TEAM_OVERVIEW = ("describe", "nulls", "skewness", "correlation", "anova", "pearson", "spearman")
@@ -92,11 +93,19 @@ def write_league_report(league_docs: DataFrame, out_dir: str) -> DataFrame:
 
 
 def _profile_sections(teams: DataFrame) -> list[DataFrame]:
-    profile = materialize(describe(teams, ["season", *TEAM_METRICS]))
+    """All teams are profiled as one more league, the one without a name, so that one sort serves both."""
+    profiled = ["season", *TEAM_METRICS]
+    values = union_all(
+        [league_values(teams), melt(teams, profiled), constant_rows(teams.sparkSession, metric=profiled)]
+    )
+    groups = materialize(describe_groups(values, ["league_name", "metric"]))
+    profile = groups.filter(F.col("league_name").isNull())
+    leagues = groups.dropna(subset="league_name").unpivot(["league_name", "metric"], _LEAGUE_STATS, "measure", "figure")
     return [
         section("describe", profile, "metric", _DESCRIBE),
         _nulls(teams, [*LEAGUE_SEASON, *TEAM_FIELDS]),
         section("skewness", profile.filter(F.col("metric") != "season"), "metric", _SKEWNESS),
+        leagues.select(*_row("league_stats", "league_name", F.concat_ws(":", "metric", "measure"), "figure")),
     ]
 
 
@@ -111,11 +120,6 @@ def _moment_sections(teams: DataFrame) -> list[DataFrame]:
     ]
 
 
-def _league_sections(teams: DataFrame) -> list[DataFrame]:
-    long = compare_leagues(teams).unpivot(["league_name", "metric"], ["mean", "median", "std"], "measure", "figure")
-    return [long.select(*_row("league_stats", "league_name", F.concat_ws(":", "metric", "measure"), "figure"))]
-
-
 def _cluster_sections(complete: DataFrame) -> list[DataFrame]:
     clustered = with_clusters(complete, fit_moments(complete, TEAM_METRICS))
     profiles = materialize(profile_clusters(clustered))
@@ -141,7 +145,6 @@ def write_team_report(team_docs: DataFrame, out_dir: str) -> DataFrame:
         lambda: _profile_sections(teams),
         lambda: _moment_sections(teams),
         lambda: [section("spearman", spearman_test(teams, *MARKET_VALUES), F.lit(MARKET_VALUES[0]), _TEST)],
-        lambda: _league_sections(teams),
         lambda: _cluster_sections(complete),
         lambda: _regression_sections(complete),
     )

@@ -17,16 +17,17 @@ COMPARED_METRICS = ("avg_market", "foreigners_num", "squad_size", "avg_age")
 MARKET_VALUES = ("avg_market", "total_market")
 
 
-def compare_leagues(teams: DataFrame) -> DataFrame:
-    """Count, mean, median and spread of four metrics per league name, from typed team entries."""
-    by = ["league_name", "metric"]
-    values = melt(teams.dropna(subset=["league_name"]), COMPARED_METRICS, ["league_name"], keep_nulls=True)
-    return describe_groups(values, by).select(*by, "n", "mean", "median", "std")
+def league_values(teams: DataFrame) -> DataFrame:
+    """The four metrics by which leagues are compared, as long rows of the typed team entries that name a league."""
+    return melt(teams.dropna(subset=["league_name"]), COMPARED_METRICS, ["league_name"], keep_nulls=True)
 
 
 def league_squad_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How squads and market values differ by league."""
-    return compare_leagues(typed_teams(read_table(spark, data_dir, "team_docs"), metrics=COMPARED_METRICS))
+    """How squads and market values differ by league: count, mean, median and spread of four metrics."""
+    teams, by = typed_teams(
+        read_table(spark, data_dir, "team_docs"), metrics=COMPARED_METRICS
+    ), ["league_name", "metric"]
+    return describe_groups(league_values(teams), by).select(*by, "n", "mean", "median", "std")
 
 
 def team_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,14 @@ def test_an_append_leaves_stored_files_alone(spark, odd_data, loads, out_dir):
     assert rows_of(spark.table("football.teams").filter("season = 2024").select("team_id")) == [(stored_rows,)]
 
 
+def test_a_refresh_logs_the_first_rows_of_countries_and_leagues(spark, loads, out_dir, caplog):
+    with caplog.at_level("INFO", "pitchside"):
+        warehouse.refresh_warehouse(spark, out_dir, loads)
+    for load in loads[:2]:
+        shown = [record.args[1] for record in caplog.records if record.args[:1] == (load.spec.name,)]
+        assert shown == [row.asDict() for row in sorted(load.rows.collect())[:3]]
+
+
 def test_a_stopped_append_is_completed_with_the_same_ids(spark, small_data, out_dir, monkeypatch):
     add = Warehouse._add
 
