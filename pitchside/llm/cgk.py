@@ -21,15 +21,20 @@ _SAMPLED_COORDINATES = 4
 _TRIALS, _TRIAL_WORDS = 1000, 200_000
 _MAX_TABLES = 200
 _CELLS_AT_ONCE = 500_000
+# Above any distance that a walk covers before its first sampled coordinate, so both fit into one byte.
+_OPENS = 128
+_SPARSE = 16
 _ODD_CONSTANT = 0x2545F4914F6CDD1D
 
 
-@dataclass(frozen=True)
 class Sequences:
-    """Sequences of symbols laid end to end: number ``n`` is ``symbols[bounds[n]:bounds[n + 1]]``."""
+    """Sequences of symbols laid end to end: number ``n`` is ``symbols[bounds[n]:bounds[n + 1]]``.
 
-    symbols: np.ndarray
-    bounds: np.ndarray
+    A symbol's coin at a step is the sign of its odd 16-bit code times that step's random number.
+    """
+
+    def __init__(self, symbols: np.ndarray, bounds: np.ndarray) -> None:
+        self.symbols, self.bounds, self.codes = symbols, bounds, symbols.astype(np.int16) * 2 + 1
 
     @classmethod
     def of(cls, parts: list[np.ndarray]) -> "Sequences":
@@ -43,7 +48,11 @@ class Sequences:
 
 
 class WalkTable:
-    """One walk with one sample of its coordinates, and the windows of the items by their keys under it."""
+    """One walk with one sample of its coordinates, and the windows of the items by their keys under it.
+
+    A key is built one coordinate at a time, and a window is given up as soon as no item's key begins like its own.
+    ``openers`` marks the first symbols of the keys, and ``sieve`` the hashes of their longer beginnings.
+    """
 
     def __init__(self, items: Sequences, starts: np.ndarray, size: int, random: np.random.Generator) -> None:
         # A walk takes two steps per symbol on average. One coordinate is drawn from each equal part of it.
@@ -51,31 +60,42 @@ class WalkTable:
         self.size, self.sampled = size, random.integers(parts[:-1], parts[1:]).tolist()
         self.coins = random.integers(-(2**15), 2**15, 2 * size, np.int16) | 1
 
-        # The sieve marks the beginnings of all keys, so that a window is given up as soon as it can collide with none.
-        self.sieve = np.zeros(2 ** min(22, (256 * len(starts)).bit_length()), bool)
-        keys, pointers = self._walk(items.symbols, starts, marking=True)
+        pointers = self._moved(items.codes, starts, 0, self.sampled[0])
+        self.openers = np.zeros(items.symbols.max() + 2, np.uint8)
+        self.openers[items.symbols[pointers]] = _OPENS
+        self.sieve = np.zeros(2 ** min(22, (512 * len(starts)).bit_length()), bool)
+        keys, pointers = self._keys(items, starts, pointers, marking=True)
         by_key = np.argsort(keys)
         self.keys, self.pointers = keys[by_key], pointers[by_key]
 
-    def _advance(self, codes: np.ndarray, first_step: int, end_step: int) -> np.ndarray:
-        """How far these steps move a pointer, for every position at once. It is worked out from the last step back."""
-        moved = np.zeros(len(codes) + 1, np.uint8)
-        for coin in self.coins[first_step:end_step][::-1]:
-            moved[:-1] += (codes * coin < 0).view(np.uint8) * (moved[1:] - moved[:-1] + 1)
-        return moved
+    def _pull_back(self, codes: np.ndarray, values: np.ndarray, first_step: int, end_step: int) -> np.ndarray:
+        """For every position at once: how far these steps move a pointer, plus the one of ``values`` that it reaches.
 
-    def _walk(self, symbols: np.ndarray, starts: np.ndarray, marking: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of the windows at ``starts`` that pass the sieve, and the position at which each key was completed.
+        Worked out from the last step back, this takes whole-array operations on bytes and no lookups.
+        """
+        for coin in self.coins[first_step:end_step][::-1]:
+            values[:-1] += (codes[:-1] * coin < 0).view(np.uint8) * (values[1:] - values[:-1] + 1)
+        return values
+
+    def _moved(self, codes: np.ndarray, pointers: np.ndarray, first_step: int, end_step: int) -> np.ndarray:
+        """The pointers after these steps. A few are cheaper to move one step at a time."""
+        if len(pointers) * _SPARSE > len(codes):
+            return pointers + self._pull_back(codes, np.zeros(len(codes), np.uint8), first_step, end_step)[pointers]
+        for coin in self.coins[first_step:end_step] if len(pointers) else ():
+            pointers = pointers + (codes.take(pointers, mode="clip") * coin < 0)
+        return pointers
+
+    def _keys(
+        self, texts: Sequences, starts: np.ndarray, pointers: np.ndarray, marking: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Walk on from the first sampled coordinate. Gives the keys that pass the sieve, and where each was completed.
 
         A walk that reaches the end of its window stays on the last symbol.
         """
-        codes = symbols.astype(np.int16) * 2 + 1
-        pointers, ends, keys = starts, starts + self.size - 1, np.zeros(len(starts), np.int64)
-        for first_step, end_step in pairwise([0, *self.sampled]):
-            if not len(pointers):
-                break
-            pointers = np.minimum(pointers + self._advance(codes, first_step, end_step)[pointers], ends)
-            keys = (keys + symbols[pointers] + 1) * _ODD_CONSTANT
+        ends, keys = starts + self.size - 1, (texts.symbols[pointers] + 1) * _ODD_CONSTANT
+        for first_step, end_step in pairwise(self.sampled):
+            pointers = np.minimum(self._moved(texts.codes, pointers, first_step, end_step), ends)
+            keys = (keys + texts.symbols[pointers]) * _ODD_CONSTANT
             cells = keys >> 40 & len(self.sieve) - 1
             if marking:
                 self.sieve[cells] = True
@@ -83,9 +103,11 @@ class WalkTable:
             pointers, ends, keys = pointers[passing], ends[passing], keys[passing]
         return keys, pointers
 
-    def collisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``symbols``, and the positions among the items that a collision aligns them with."""
-        keys, pointers = self._walk(symbols, np.arange(len(symbols) - self.size + 1))
+    def collisions(self, texts: Sequences) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``texts``, and the positions among the items that a collision aligns them with."""
+        reached = self._pull_back(texts.codes, self.openers.take(texts.symbols, mode="clip"), 0, self.sampled[0])
+        starts = np.flatnonzero(reached[: max(0, len(reached) - self.size + 1)] >= _OPENS)
+        keys, pointers = self._keys(texts, starts, starts + (reached[starts] - _OPENS))
         first = np.searchsorted(self.keys, keys)
         counts = np.searchsorted(self.keys, keys, "right") - first
         entries = np.repeat(first + counts - np.cumsum(counts), counts) + np.arange(counts.sum())
@@ -129,7 +151,7 @@ class ItemIndex:
 
     def candidates(self, texts: Sequences, table: WalkTable) -> np.ndarray:
         """Three rows: an item, a text, and the position at which a collision would have the item start."""
-        in_text, in_item = table.collisions(texts.symbols)
+        in_text, in_item = table.collisions(texts)
         item = self.items.holding(in_item)
         return np.array([item, texts.holding(in_text), in_text - in_item + self.items.bounds[item]])
 
