@@ -30,7 +30,7 @@ MAX_PASSES = 300
 # has moved no more than this share of the rows.
 SHIFT_TOLERANCE, MOVED_TOLERANCE = 1e-4, 0.005
 
-_SEEDING_ROUNDS, _DRAWS_PER_ROUND = 4, 32
+_SEEDING_PASSES, _DRAWS_PER_PASS = 4, 32
 _DIRECT_COLLECT_TASKS = 256
 
 
@@ -147,14 +147,11 @@ def _draw_far_points(blocks: DataFrame, drawn: np.ndarray, count: int, stream: i
             new = np.flatnonzero(rates)
             waits = -np.log(((redraw(keys[new], np.array([stream])) >> 12) + 0.5) / 2**52) / rates[new]
             first = np.argsort(waits)[:count]
-            yield pa.record_batch(
-                {"wait": waits[first], "point": pa.array(points.T[new[first]].tolist(), pa.list_(pa.float64()))}
-            )
+            coordinates = pa.array(points.T[new[first]].tolist(), pa.list_(pa.float64()))
+            yield pa.record_batch({"wait": waits[first], "point": coordinates})
 
-    arrivals = blocks.mapInArrow(
-        first_arrivals, "wait double, point array<double>"
-    ).orderBy("wait", "point").take(count)
-    return np.array([arrival.point for arrival in arrivals]).reshape(-1, drawn.shape[1])
+    arrivals = blocks.mapInArrow(first_arrivals, "wait double, point array<double>").orderBy("wait", "point")
+    return np.array([arrival.point for arrival in arrivals.take(count)]).reshape(-1, drawn.shape[1])
 
 
 def _merged_cells(cells: Division) -> dict[int, np.ndarray]:
@@ -188,8 +185,8 @@ def fit_kmeans(df: DataFrame, moments: Moments, ks: Sequence[int], seed: int = S
     draw = random_key(moments.cols, seed).cast("double").alias("draw")
     with _cached_blocks(standardize(materialize(distinct), moments).select(*moments.z_names, "weight", draw)) as blocks:
         candidates = np.empty((0, len(moments.cols)))
-        for stream in range(_SEEDING_ROUNDS):
-            further = _draw_far_points(blocks, candidates, max(_DRAWS_PER_ROUND, *ks), stream)
+        for stream in range(_SEEDING_PASSES):
+            further = _draw_far_points(blocks, candidates, max(_DRAWS_PER_PASS, *ks), stream)
             candidates = np.unique(np.vstack([candidates, further]), axis=0)
         [cells] = _divide(blocks, [(candidates, None)])
         ks, starts = sorted({min(k, len(candidates)) for k in ks}), _merged_cells(cells)

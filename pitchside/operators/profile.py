@@ -66,19 +66,13 @@ def approx_quantiles(values: DataFrame, by: Sequence[str], shares: Mapping[str,
     by evenly spaced values that stand for equal shares of its rows.
     """
     steps = math.ceil(2 / error)
-    grid = F.percentile_approx(
-        "value", number_list([step / steps for step in range(1, steps + 1)], "double"), 2 * steps
-    )
+    grid = number_list([step / steps for step in range(1, steps + 1)], "double")
     salted = values.withColumn("_salt", F.spark_partition_id() % MERGE_SALTS).groupBy(*by, "_salt")
-    parts = salted.agg(F.count("value").alias("rows"), grid.alias("grid"))
-    spaced, group = parts.select(*by, "rows", F.explode_outer("grid").alias("value")), Window.partitionBy(*by)
-    weighed = spaced.withColumns(
-        {"reached": F.sum("rows").over(group.orderBy("value")), "total": F.sum("rows").over(group)}
-    )
-    found = {
-        name: F.min(F.when(F.col("reached") >= share * F.col("total"), F.col("value")))
-        for name, share in shares.items()
-    }
+    parts = salted.agg(F.count("value").alias("rows"), F.percentile_approx("value", grid, 2 * steps).alias("values"))
+    spaced, group = parts.select(*by, "rows", F.explode_outer("values").alias("value")), Window.partitionBy(*by)
+    reached, total = F.sum("rows").over(group.orderBy("value")), F.sum("rows").over(group)
+    weighed = spaced.withColumns({"share": F.try_divide(reached, total), "total": total})
+    found = {name: F.min(F.when(F.col("share") >= share, F.col("value"))) for name, share in shares.items()}
     return weighed.groupBy(*by).agg(F.expr(f"max(total) div {steps}").alias("n"), *aliased(found))
 
 

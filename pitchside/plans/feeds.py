@@ -55,9 +55,7 @@ def _landed_countries(deliveries: DataFrame, out_dir: str) -> DataFrame:
     """The rows of these CSV deliveries. Files that an earlier run landed beside them are left out."""
     spark, files = deliveries.sparkSession, land_files(deliveries, f"{out_dir}/landing", "csv")
     if files.isEmpty():
-        return documents.no_rows(spark, schemas.TABLES["country_list"]).select(
-            F.lit(0).cast("bigint").alias("file_id"), "*"
-        )
+        return documents.no_rows(spark, T.StructType.fromDDL("file_id bigint, country_id bigint, country_name string"))
     rows = documents.scan_country_csv(spark, f"{out_dir}/landing/countries/*", landed_file_id().alias("file_id"))
     return lookup(rows, deliveries.filter(has_text("file_text")).select("file_id"), ["file_id"], "left_semi")
 
@@ -121,12 +119,9 @@ def split_handover_files(
     else:
         files = _land_handovers(spark, data_dir, out_dir)
     lines = spark.read.json(write_record_lines(files, out_dir), _RECORD_LINE)
-    entries = F.when(
-        F.col("feed") == LEAGUE_FEED.name, list_length("record.leagues")
-    ).otherwise(list_length("record.teams"))
-    players = F.aggregate(
-        "record.teams", F.lit(0).cast("bigint"), lambda total, team: total + list_length(team.players)
-    )
+    leagues, teams = F.col("record.leagues"), F.col("record.teams")
+    entries = F.when(F.col("feed") == LEAGUE_FEED.name, list_length(leagues)).otherwise(list_length(teams))
+    players = F.aggregate(teams, F.lit(0).cast("bigint"), lambda total, team: total + list_length(team.players))
     return lines.select(
         "file_id",
         "feed",

@@ -69,6 +69,7 @@ def crawl_frontier(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    default_countries: bool = False,
     season: int = STATED_SEASON,
     root: str = urls.SITE_ROOT,
 ) -> DataFrame:
@@ -76,8 +77,9 @@ def crawl_frontier(
     pages = read_table(spark, data_dir, "site_pages")
     leagues = league_entries(read_table(spark, data_dir, "league_docs"), ["league_url"])
     teams = team_entries(read_table(spark, data_dir, "team_docs"), ["team_url"])
+    countries = read_countries_to_crawl(spark, data_dir, default_countries)
     wanted = [
-        _requests(read_countries_to_crawl(spark, data_dir), country=urls.country_url("country_id", root)),
+        _requests(countries, country=urls.country_url("country_id", root)),
         _requests(_on_site(leagues, "league_url", root), league=urls.season_url("league_url", F.lit(season))),
         _team_requests(_on_site(teams, "team_url", root), pages, root),
     ]

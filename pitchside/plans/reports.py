@@ -95,9 +95,8 @@ def write_league_report(league_docs: DataFrame, out_dir: str) -> DataFrame:
 def _profile_sections(teams: DataFrame) -> list[DataFrame]:
     """All teams are profiled as one more league, the one without a name, so that one sort serves both."""
     profiled = ["season", *TEAM_METRICS]
-    values = union_all(
-        [league_values(teams), melt(teams, profiled), constant_rows(teams.sparkSession, metric=profiled)]
-    )
+    placeholders = constant_rows(teams.sparkSession, metric=profiled)
+    values = union_all([league_values(teams), melt(teams, profiled), placeholders])
     groups = materialize(describe_groups(values, ["league_name", "metric"]))
     profile = groups.filter(F.col("league_name").isNull())
     leagues = groups.dropna(subset="league_name").unpivot(["league_name", "metric"], _LEAGUE_STATS, "measure", "figure")

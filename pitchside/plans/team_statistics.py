@@ -24,9 +24,8 @@ def league_values(teams: DataFrame) -> DataFrame:
 
 def league_squad_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How squads and market values differ by league: count, mean, median and spread of four metrics."""
-    teams, by = typed_teams(
-        read_table(spark, data_dir, "team_docs"), metrics=COMPARED_METRICS
-    ), ["league_name", "metric"]
+    teams = typed_teams(read_table(spark, data_dir, "team_docs"), metrics=COMPARED_METRICS)
+    by = ["league_name", "metric"]
     return describe_groups(league_values(teams), by).select(*by, "n", "mean", "median", "std")
 
 
