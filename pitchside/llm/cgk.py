@@ -23,7 +23,9 @@ _MAX_TABLES = 200
 _CELLS_AT_ONCE = 500_000
 # Above any distance that a walk covers before its first sampled coordinate, so both fit into one byte.
 _OPENS = 128
+# Pointers count as few if there are this many positions to each.
 _SPARSE = 16
+_MAX_SIEVE = 2**20
 _ODD_CONSTANT = 0x2545F4914F6CDD1D
 
 
@@ -63,7 +65,7 @@ class WalkTable:
         pointers = self._moved(items.codes, starts, 0, self.sampled[0])
         self.openers = np.zeros(items.symbols.max() + 2, np.uint8)
         self.openers[items.symbols[pointers]] = _OPENS
-        self.sieve = np.zeros(2 ** min(22, (512 * len(starts)).bit_length()), bool)
+        self.sieve = np.zeros(min(2 ** (512 * len(starts)).bit_length(), _MAX_SIEVE), bool)
         keys, pointers = self._keys(items, starts, pointers, marking=True)
         by_key = np.argsort(keys)
         self.keys, self.pointers = keys[by_key], pointers[by_key]

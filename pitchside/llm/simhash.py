@@ -26,7 +26,7 @@ from pitchside.workspace import materialize, store
 BITS = 64
 HASH_SEED = 42
 MAX_RADIUS = 6
-_FINGERPRINTS_AT_ONCE = 100_000
+_AT_ONCE = 100_000
 # Spark's integers are signed, so the highest bit counts as negative.
 _BIT_VALUES = (*[2**bit for bit in range(BITS - 1)], -(2 ** (BITS - 1)))
 
@@ -35,7 +35,10 @@ def _fingerprint(data: bytes, shingle_words: int) -> int:
     words = data.lower().split()
     shingles = zip(*[islice(words, shift, None) for shift in range(min(shingle_words, len(words)))])
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    ones = np.zeros(BITS, np.uint32)
+    for start in range(0, len(hashes), _AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _AT_ONCE].view(np.uint8))
+        ones += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
     return int.from_bytes(np.packbits(ones > len(hashes) // 2).tobytes(), "little", signed=True)
 
 
@@ -113,7 +116,7 @@ def _join_neighbours(fingerprints: np.ndarray, sizes: np.ndarray, radius: int) -
 def _spanning_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = batch["fingerprints"].value_lengths().to_numpy()
-        for rows in slices_by_size(sizes, _FINGERPRINTS_AT_ONCE):
+        for rows in slices_by_size(sizes, _AT_ONCE):
             members = batch["fingerprints"][rows].flatten().to_numpy()
             reached = _join_neighbours(members, sizes[rows], radius)
             yield pa.record_batch({"one": members[members != reached], "other": reached[members != reached]})

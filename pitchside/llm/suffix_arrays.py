@@ -1,7 +1,7 @@
 """What one task does with one shard of text: sort its suffixes, find common prefixes, merge sorted runs.
 
 Suffixes are compared on their first ``depth`` bytes, their *window*. That decides whether a string of ``depth``
-bytes occurs twice, and spares the rounds that would put whole copies of long documents in order.
+bytes occurs twice, and spares the passes that would put whole copies of long documents in order.
 """
 
 import numpy as np
@@ -61,7 +61,7 @@ class Text:
 def suffix_array(text: Text) -> np.ndarray:
     """All positions in the order of their windows, equal windows by position (Larsson and Sadakane, 2007).
 
-    Suffixes that agree so far form a group, ranked by its first slot. Each round sorts the groups by the rank of the
+    Suffixes that agree so far form a group, ranked by its first slot. Each pass sorts the groups by the rank of the
     suffix that starts further on, which doubles the sorted length. A suffix alone in its group is not touched again.
     """
     if text.size > MAX_BYTES:

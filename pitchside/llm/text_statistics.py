@@ -5,7 +5,7 @@ import string
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
-from itertools import islice
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -49,11 +49,15 @@ def _windows(words: list[bytes]) -> Iterator[tuple[bytes, ...]]:
 
 
 def _words_in_repeated_windows(words: list[bytes]) -> int:
-    if len(set(_windows(words))) > len(words) - REPEAT_WINDOW:
+    """Only windows whose hash repeats are kept and compared, so a long text costs eight bytes per word here."""
+    hashes = np.fromiter(map(hash, _windows(words)), np.int64)
+    in_order = np.sort(hashes)
+    if not len(twice := in_order[1:][in_order[1:] == in_order[:-1]]):
         return 0
-    seen = Counter(_windows(words))
-    starts = np.flatnonzero(np.fromiter(map(seen.get, _windows(words)), np.int64) > 1)
-    return int(np.minimum(np.diff(starts), REPEAT_WINDOW).sum()) + REPEAT_WINDOW
+    suspect = np.isin(hashes, twice)
+    seen = Counter(compress(_windows(words), suspect.tolist()))
+    starts = np.flatnonzero(suspect)[[seen[window] > 1 for window in compress(_windows(words), suspect.tolist())]]
+    return int(np.minimum(np.diff(starts, prepend=-REPEAT_WINDOW), REPEAT_WINDOW).sum())
 
 
 def _count(text: str, kind_of: np.ndarray) -> dict[str, int]:

@@ -47,9 +47,8 @@ def test_accuracies_are_recovered_and_a_poor_rule_is_outvoted(spark):
     random = np.random.default_rng(1)
     truth = np.where(random.random(20_000) < 0.65, 1, -1)
     accuracies = np.array([0.95, 0.9, 0.9, 0.85, 0.8, 0.55])
-    votes = truth[:, None] * np.where(
-        random.random((20_000, 6)) < accuracies, 1, -1
-    ) * (random.random((20_000, 6)) < 0.8)
+    is_right, is_cast = random.random((20_000, 6)) < accuracies, random.random((20_000, 6)) < 0.8
+    votes = truth[:, None] * np.where(is_right, 1, -1) * is_cast
     voted = spark.createDataFrame(pa.table({"truth": truth, "votes": votes.tolist()}))
     model = fit_label_model(voted, 6)
     assert model.good_share == pytest.approx(0.65, abs=0.03)
