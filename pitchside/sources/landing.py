@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.sources.storage import qualified
 from pitchside.sources.task_files import create_file, open_file
 from pitchside.workspace import materialize
 
@@ -24,6 +25,7 @@ def land_files(deliveries: DataFrame, folder: str, suffix: str) -> DataFrame:
 
     Returns the other columns of the files with their ``path`` and ``size``.
     """
+    folder = qualified(deliveries.sparkSession, folder)
     place = ["feed", F.pmod("file_id", F.lit(FOLDERS_PER_FEED)), F.concat("file_id", F.lit(f".{suffix}"))]
     described = {"path": F.concat_ws("/", F.lit(folder), *place), "size": F.octet_length("file_text").cast("bigint")}
     files = deliveries.dropna(subset="file_text").withColumns(described)
@@ -40,6 +42,7 @@ def land_files(deliveries: DataFrame, folder: str, suffix: str) -> DataFrame:
 
 def set_aside(files: DataFrame, folder: str) -> None:
     """Copy the file at each ``path`` to ``folder/<feed>``, under its own name."""
+    folder = qualified(files.sparkSession, folder)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

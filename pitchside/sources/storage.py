@@ -20,6 +20,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as Spark understands it, with its scheme. Without one a task would take it for its own disk."""
+    file_system, path = _open(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def local_path(spark: SparkSession, location: str) -> str | None:
     """The location as a path on this machine, or None if it lies in another file system."""
     file_system, path = _open(spark, location)

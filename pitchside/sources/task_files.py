@@ -14,7 +14,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Spark writes it, in which nothing is percent-encoded."""
+    """Arrow's file system and path for a ``qualified`` location, in which nothing is percent-encoded."""
     scheme, authority = urlsplit(location)[:2]
     path = location.removeprefix(f"{scheme}:").removeprefix(f"//{authority}") if scheme else location
     if scheme in ("", "file"):
