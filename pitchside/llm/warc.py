@@ -32,6 +32,7 @@ from pitchside.llm.texts import slices_by_size, utf8_bytes
 from pitchside.llm.warc_format import DamagedArchive, Record, read_stream
 from pitchside.operators.joins import join_large, skew_join
 from pitchside.sources.landing import list_files
+from pitchside.sources.storage import qualified
 from pitchside.sources.task_files import create_file, open_file
 from pitchside.workspace import releasing_shuffles, store
 
@@ -152,7 +153,7 @@ def write_archives(
     file, and other columns are not read.
     """
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_streams, folder=folder.rstrip("/"), date=date, limit=archive_bytes)
+    write = partial(_write_streams, folder=qualified(pages.sparkSession, folder), date=date, limit=archive_bytes)
     needed = pages.select(
         F.col("page_id").cast("bigint"), utf8_bytes("url").alias("url"), utf8_bytes("html").alias("payload")
     )
@@ -195,11 +196,11 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 4) -> Data
 
     An archive that is listed twice is rewritten once, nulls are skipped, and other columns are not read.
     """
+    folder = qualified(archives.sparkSession, folder)
 
     def normalise_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            made = _normalise(row["archive"], folder.rstrip("/"), level)
-            yield pa.RecordBatch.from_pylist([made], schema=_NORMALISED)
+            yield pa.RecordBatch.from_pylist([_normalise(row["archive"], folder, level)], schema=_NORMALISED)
 
     sources = archives.select("archive").dropna().distinct()
     one_each = sources.repartitionByRange(max(1, sources.count()), "archive")

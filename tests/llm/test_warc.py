@@ -103,7 +103,7 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
     for row in normalised.collect():
         content, n_records, damaged = files[name := row.source.rpartition("/")[2]]
         assert (row.n_records, row.damage is not None) == (n_records, damaged)
-        assert list(members_of(row.archive).values()) == records[:n_records]
+        assert list(members_of(row.archive.removeprefix("file:")).values()) == records[:n_records]
         assert (tmp_path / "in" / name).read_bytes() == content
 
     last = warc.read_records(warc.read_index(normalised).filter(F.col("url") == "urn:n:3"))
