@@ -23,7 +23,8 @@ from pitchside.operators.joins import lookup
 from pitchside.sources.task_files import open_file
 from pitchside.workspace import materialize, measure, store
 
-# Ranges are sized to occupy every core, within these bounds.
+# Ranges are dealt to tasks without regard to their file, so each core gets several, within these bounds of size.
+_RANGES_PER_CORE = 8
 MIN_RANGE_BYTES, MAX_RANGE_BYTES = 256 * 1024, 16 * 1024 * 1024
 _SCANNED_BYTES = 256 * 1024
 
@@ -168,7 +169,7 @@ def split_files(files: DataFrame, range_bytes: int | None = None) -> SplitFiles:
     """
     files, sizes = measure(files, total=F.sum("size"), largest=F.max("size"))
     total, cores = sizes["total"] or 0, files.sparkSession.sparkContext.defaultParallelism
-    range_bytes = range_bytes or min(max(total // cores, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
+    range_bytes = range_bytes or min(max(total // (cores * _RANGES_PER_CORE), MIN_RANGE_BYTES), MAX_RANGE_BYTES)
     tasks = max(min(cores, total // range_bytes + 1), total // MAX_RANGE_BYTES)
 
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))
