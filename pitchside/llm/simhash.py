@@ -20,7 +20,7 @@ from pitchside.functions.columns import ColumnOrName
 from pitchside.llm.components import connected_components
 from pitchside.llm.rows import repeat_rows, row_key, unused_name
 from pitchside.llm.texts import slices_by_size, utf8_bytes
-from pitchside.operators.joins import join_large, lookup
+from pitchside.operators.joins import join_large, lookup, skew_join
 from pitchside.workspace import materialize, store
 
 BITS = 64
@@ -141,8 +141,8 @@ def _keyed_groups(docs: DataFrame, shingle_words: int, radius: int, doc_id: str,
     firsts = materialize(rows.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
     roots = fingerprint_components(firsts, radius).withColumnRenamed("node", "fingerprint")
     rooted = join_large(firsts, roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    named = lookup(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
-    return lookup(rows, named.drop("first_id"), ["fingerprint"])
+    named = skew_join(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
+    return skew_join(rows, named.drop("first_id"), ["fingerprint"])
 
 
 def near_duplicate_groups(
