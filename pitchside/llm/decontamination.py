@@ -1,11 +1,11 @@
 """Finding the documents that contain a benchmark item, word for word or after a few edits.
 
 The benchmark is a stated set of queries. It is indexed in blocks of bounded size, each block is broadcast, and the
-corpus is searched where it lies: every window of every text, without a shuffle. ``cgk`` holds the method.
+corpus is searched where it lies: every window of every text. A benchmark of one block takes one pass and no shuffle.
+The findings of several blocks are stored one after another and joined back. ``cgk`` holds the method.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,19 +13,18 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
 
-from pitchside.functions.arrays import list_length
+from pitchside.functions.columns import let
 from pitchside.llm.cgk import UNKNOWN, Sequences, build_index
-from pitchside.llm.rows import attach, row_key
+from pitchside.llm.rows import attach, row_key, unused_name
 from pitchside.llm.texts import readable, slices_by_size, word_count
 from pitchside.operators.ordering import running_total
-from pitchside.operators.reshape import union_all
-from pitchside.sources.documents import no_rows
+from pitchside.operators.reshape import evaluate_once, union_all
 from pitchside.workspace import materialize, store
 
 _SEARCHED_BYTES_AT_ONCE = 256 * 1024
-_LEAKS = "key binary, item_id bigint, in_part boolean, edits bigint"
+_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "in_part": pa.bool_(), "edits": pa.int64()}))
 _SPACE_FOR_SIGNS = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 # No-break space, Latin-1 signs, and general punctuation such as typographic quotes and dashes.
 _WIDE_SIGNS = r"[\x{A0}-\x{A9}\x{AB}\x{BB}\x{BF}\x{2000}-\x{206F}]"
@@ -46,16 +45,22 @@ def _sequences(words: pa.Array, bounds: np.ndarray, vocabulary: pa.Array) -> Seq
     return Sequences(places.to_numpy().astype(np.int64) + 1, bounds)
 
 
-def _search(batches: Iterator[pa.RecordBatch], block: Broadcast) -> Iterator[pa.RecordBatch]:
-    passages, vocabulary, index = cloudpickle.loads(block.value)
-    # Looking up words starts by hashing the vocabulary, so a large one is given more text at a time.
-    at_once = max(_SEARCHED_BYTES_AT_ONCE, vocabulary.nbytes)
-    for batch in batches:
-        for rows in slices_by_size(pc.binary_length(batch["text"]).to_numpy(), at_once):
-            if found := index.search(_sequences(*_words(batch["text"][rows]), vocabulary)):
-                text, passage = np.array(list(found)).T
-                leaks = passages.take(passage).add_column(0, "key", batch["key"][rows].take(text))
-                yield from leaks.append_column("edits", pa.array(found.values())).to_batches()
+def _search(text: str, block: Broadcast) -> Column:
+    """The passages of an indexed ``block`` that the text holds, each as ``item_id``, ``in_part`` and ``edits``."""
+
+    @F.arrow_udf(from_arrow_type(_LEAKS))
+    def search_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        origins, vocabulary, index = cloudpickle.loads(block.value)
+        # Looking up words starts by hashing the vocabulary, so a large one is given more text at a time.
+        at_once = max(_SEARCHED_BYTES_AT_ONCE, vocabulary.nbytes)
+        for texts in batches:
+            leaks = [[] for _ in range(len(texts))]
+            for rows in slices_by_size(pc.binary_length(texts).to_numpy(), at_once):
+                for (row, passage), edits in index.search(_sequences(*_words(texts[rows]), vocabulary)).items():
+                    leaks[rows.start + row].append((*origins[passage], edits))
+            yield pa.array(leaks, _LEAKS)
+
+    return search_texts(readable(text))
 
 
 def _passages(benchmark: DataFrame, min_line_words: int) -> DataFrame:
@@ -68,12 +73,35 @@ def _passages(benchmark: DataFrame, min_line_words: int) -> DataFrame:
     return distinct.select("origin.item_id", "origin.in_part", "text")
 
 
-def _in_blocks(passages: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _in_blocks(passages: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The passages in blocks that exceed ``block_bytes`` by one of them at most."""
     in_order = running_total(passages.withColumn("size", F.octet_length("text") + 16), [], ["text"], "size")
     dealt = materialize(in_order.withColumn("block", F.floor(F.col("before") / block_bytes)))
-    for block in sorted(dealt.agg(F.collect_set("block")).first()[0]):
-        yield dealt.filter(F.col("block") == block).select(*passages.columns).toArrow().sort_by("text")
+    numbers = sorted(dealt.agg(F.collect_set("block")).first()[0])
+    return [dealt.filter(F.col("block") == number).select(*passages.columns) for number in numbers]
+
+
+def _broadcast_index(block: DataFrame, edit_share: float, recall: float, seed: int) -> Broadcast:
+    passages = block.toArrow().sort_by("text")
+    words, bounds = _words(passages["text"].combine_chunks())
+    vocabulary = words.unique()
+    index = build_index(_sequences(words, bounds, vocabulary), edit_share, recall, seed)
+    origins = list(zip(passages["item_id"].to_pylist(), passages["in_part"].to_pylist()))
+    # Pickled as tasks are, so that the index takes its classes along to executors that lack this package.
+    return block.sparkSession.sparkContext.broadcast(cloudpickle.dumps((origins, vocabulary, index)))
+
+
+def _verdict(found: Column) -> dict[str, Column]:
+    """The result columns, from the passages that were ``found`` in a text. An item counts by its closest passage."""
+
+    def first_of_each_item(leaks: Column) -> Column:
+        def is_first(leak: Column, place: Column) -> Column:
+            return (place == 0) | ~leak.item_id.eqNullSafe(F.get(leaks, place - 1).item_id)
+
+        return F.filter(leaks, is_first)
+
+    listed = F.coalesce(found.cast(from_arrow_type(_LEAKS)), F.array())
+    return {"leaks": let(F.sort_array(listed), first_of_each_item), "contaminated": F.size(listed) > 0}
 
 
 def find_contamination(
@@ -105,21 +133,18 @@ def find_contamination(
     """
     if not 0 <= edit_share < 0.5:
         raise ValueError("Fewer than half of an item's words may be edited.")
-    spark, key = docs.sparkSession, row_key(doc_id, text)
-    texts = docs.select(key.alias("key"), readable(text).alias("text"))
-    found = [no_rows(spark, StructType.fromDDL(_LEAKS))]
-    for block in _in_blocks(_passages(benchmark, min_line_words), block_bytes):
-        words, bounds = _words(block["text"].combine_chunks())
-        vocabulary = words.unique()
-        index = build_index(_sequences(words, bounds, vocabulary), edit_share, recall, seed)
-        # Pickled as tasks are, so that the index takes its classes along to executors that lack this package.
-        sent = spark.sparkContext.broadcast(cloudpickle.dumps((block.drop_columns("text"), vocabulary, index)))
-        found.append(store(texts.mapInArrow(partial(_search, block=sent), _LEAKS)))
+    blocks = _in_blocks(_passages(benchmark, min_line_words), block_bytes)
+    if len(blocks) <= 1:
+        name = unused_name(docs, "found")
+        found = _search(text, _broadcast_index(blocks[0], edit_share, recall, seed)) if blocks else F.lit(None)
+        return docs.withColumn(name, found).withColumns(_verdict(F.col(name))).drop(name)
+
+    key, findings = row_key(doc_id, text), []
+    texts = docs.select(key.alias("key"), F.col(text).alias("text"))
+    for block in blocks:
+        sent = _broadcast_index(block, edit_share, recall, seed)
+        searched = evaluate_once(texts, {"found": _search("text", sent)})
+        findings.append(store(searched.select("key", F.explode("found").alias("leak"))))
         sent.destroy()
-    best = union_all(found).groupBy("key", "item_id").agg(F.min(F.struct("in_part", "edits")).alias("best"))
-    leaks = best.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("item_id", "best.*"))).alias("leaks"))
-
-    def verdict(finding: Column) -> dict[str, Column]:
-        return {"leaks": F.coalesce(finding.leaks, F.array()), "contaminated": list_length(finding.leaks) > 0}
-
-    return attach(docs, key, leaks, verdict)
+    gathered = union_all(findings).groupBy("key").agg(F.collect_set("leak").alias("found"))
+    return attach(docs, key, gathered, lambda finding: _verdict(finding.found))

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from pitchside.llm import queries
 from pitchside.llm.cgk import Sequences, build_index
@@ -65,7 +66,8 @@ def test_the_job_finds_the_items_in_generated_documents_and_no_others(spark, med
     assert_same_rows(queries.benchmark_leaks(spark, medium_data), expected)
 
 
-def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
+@pytest.mark.parametrize("block_bytes", [30, 2**20], ids=["several blocks", "one block"])
+def test_odd_rows(spark, block_bytes):
     question, essay = prose(1, 30, line_words=30), prose(2, 3000, line_words=3000)
     items = [
         (5, question), (4, question), (None, prose(3, 12)), (6, None), (7, ""), (8, "?!"), (9, "Zebra"), (10, essay)
@@ -84,9 +86,23 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
         prose(6, 9): [],
     }
     rows = [*odd_documents(), *[(1, text, "a") for text in leaks] * 2]
-    found = find_contamination(frame(spark, rows), frame(spark, items, "benchmark"), block_bytes=30)
+    found = find_contamination(frame(spark, rows), frame(spark, items, "benchmark"), block_bytes=block_bytes)
     expected = [(doc_id, text, leaks.get(text, []), bool(leaks.get(text))) for doc_id, text, _ in rows]
     assert_same_rows(
         [(row.doc_id, row.text, [*map(tuple, row.leaks)], row.contaminated) for row in found.collect()], expected
     )
     assert_extras_survive(found)
+
+
+@pytest.mark.parametrize("items", [[], [(1, None), (2, "?!")]], ids=["no items", "no words"])
+def test_an_empty_benchmark_leaves_every_document_clean(spark, items):
+    found = find_contamination(frame(spark, odd_documents()), frame(spark, items, "benchmark"))
+    assert found.select("leaks", "contaminated").collect() == [([], False)] * len(odd_documents())
+
+
+def test_texts_are_searched_once_and_where_they_lie(spark, small_data, capsys):
+    docs, benchmark = (spark.read.parquet(f"{small_data}/{name}.parquet") for name in ("documents", "benchmark"))
+    find_contamination(docs, benchmark).filter("not contaminated").select(*docs.columns).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == 1
