@@ -3,17 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import mixing, pii, warc
+from pitchside.llm import mixing, neighbours, pii, warc
+from pitchside.llm.conversation_repair import Repairs, repair_conversations
 from pitchside.llm.decontamination import find_contamination
+from pitchside.llm.digests import joined_sha256
 from pitchside.llm.license_rules import COMMON_PHRASES, RULES
 from pitchside.llm.licenses import scan_licenses
 from pitchside.llm.line_dedup import remove_boilerplate
+from pitchside.llm.prefix_trie import PrefixTrie, prefix_trie
 from pitchside.llm.quality_classifier import score_quality
 from pitchside.llm.quality_rules import weigh_rules
 from pitchside.llm.simhash import near_duplicate_groups
 from pitchside.llm.substring_dedup import remove_repeated_substrings
 from pitchside.llm.tables import read_corpus_table, read_documents
 from pitchside.llm.texts import utf8_bytes
+from pitchside.operators.joins import join_large
 from pitchside.workspace import output_folder
 
 BOILERPLATE_SITES = 10
@@ -23,6 +27,7 @@ REPEAT_BYTES = 200
 LEAK_EDIT_SHARE, LEAK_RECALL = 0.1, 0.97
 MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 MIX_WEIGHTS, MIX_SHARE, MAX_COPIES = (5, 2, 1), 1.5, 2
+QUERY_STRIDE, NEIGHBOURS, PRUNING_FACTOR = 50, 5, 2.0
 
 
 def _is_held_out() -> Column:
@@ -163,3 +168,40 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "quality_probability",
         F.array_join("objecting_rules", ",").alias("objecting_rules"),
     )
+
+
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """The nodes, each with the SHA-256 of the comma-joined ids of the conversations that end in it."""
+    node = ["conv_id", "depth"]
+    listed = trie.endings.withColumn("text", F.array_join(F.col("conv_ids").cast("array<string>"), ","))
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    figures = ["parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return join_large(trie.nodes, joined_sha256(listed, node, ","), node, "left").select(*node, *figures, digest)
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of a conversation: how many share it, and the words that sharing saves from there on."""
+    return describe_trie(prefix_trie(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def describe_repairs(repairs: Repairs) -> DataFrame:
+    """The report, with the SHA-256 of each repaired conversation as lines of ``role:text``."""
+    lines = F.transform("turns", lambda turn: F.concat_ws(":", turn.role, turn.text))
+    text = F.when(F.size("turns") > 0, F.array_join(lines, "\n"))
+    parts = repairs.segments.withColumns({"text": text, "part": F.col("segment"), "n_parts": F.col("n_segments")})
+    digests = joined_sha256(parts, ["conv_id"], "\n").withColumnRenamed("sha256", "repaired_sha256")
+    return join_large(repairs.report, digests, "conv_id")
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of every conversation, and the cheapest edits after which user and assistant take turns."""
+    return describe_repairs(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, *, k: int = NEIGHBOURS, factor: float = PRUNING_FACTOR
+) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the nearest among all others by cosine. Factor 1 is exact."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    wanted = vectors.filter(F.col("vec_id") % QUERY_STRIDE == 0)
+    return neighbours.search(neighbours.build_index(vectors), wanted, k, factor)

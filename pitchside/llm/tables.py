@@ -10,6 +10,8 @@ COLUMNS = {
     "labels": {"doc_id": "bigint", "quality": "int"},
     "benchmark": {"item_id": "bigint", "text": "string"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
+    "embeddings": {"vec_id": "bigint"},
 }
 
 _SMALL_BYTES_PER_CORE = 8 * 1024 * 1024

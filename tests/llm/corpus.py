@@ -17,9 +17,14 @@ SCHEMAS = {
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
+    "conversations": pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())}),
 }
 # Names that the operators use for columns of their own.
-CLASHING = "key _key Finding findings id row site line place counts votes scan data start size pool copies".split()
+CLASHING = [
+    *"key _key Finding findings id row site line place counts votes scan data start size pool copies".split(),
+    *"segment digest path words shard mark plan vector before total".split(),
+]
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va wé xi yo zü".split()
 
