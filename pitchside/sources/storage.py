@@ -1,5 +1,10 @@
 """Paths on any file system that Spark can read."""
 
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -15,6 +20,23 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that names this path and no other."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def files_below(spark: SparkSession, location: str) -> Iterator[tuple[str, int, int]]:
+    """The path, size and modification time in milliseconds of each file at or below ``location``, one at a time."""
+    file_system, path = _open(spark, location)
+    entries = file_system.listStatusIterator(path)
+    while entries.hasNext():
+        status = entries.next()
+        if status.isDirectory():
+            yield from files_below(spark, status.getPath().toString())
+        else:
+            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     file_system, path = _open(spark, pattern)
     return bool(file_system.globStatus(path))
@@ -50,6 +72,23 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    file_system, path = _open(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file, which takes its name only once it is complete. An existing one is never replaced."""
+    file_system, path = _open(spark, location)
+    unfinished = path.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(unfinished)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(path) or not file_system.rename(unfinished, path):
+        raise FileExistsError(f"Another run has written {location} in the meantime.")
+
+
 def version_folder(table: str, version: int) -> str:
     return f"{table}/version-{version:010d}"
 

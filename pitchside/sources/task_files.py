@@ -1,4 +1,8 @@
-"""Files that a task streams by itself, in any shared storage that Arrow can reach: a mounted folder, HDFS, S3, GCS."""
+"""Files that a task lists and streams by itself, through Arrow: in a mounted folder, HDFS, S3 or GCS.
+
+That keeps every list of files off the driver, but Arrow knows nothing of Spark's mount tables and credentials. So
+jobs that have another way use this one only for mounted folders, and for the schemes that the session names.
+"""
 
 import uuid
 from collections.abc import Iterator
@@ -7,10 +11,23 @@ from typing import BinaryIO
 from urllib.parse import urlsplit
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+DIRECT_SCHEMES_SETTING = "spark.pitchside.files.directSchemes"
+ARROW_SCHEMES = ("file", "hdfs", "s3", "s3a", "s3n", "gs")
 
 _BUFFER_BYTES = 1024 * 1024
 # Hadoop's names for stores that Arrow knows under another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ARROW_NAMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def direct_schemes(spark: SparkSession) -> list[str]:
+    """The schemes of the stores that tasks are to open by themselves."""
+    return spark.conf.get(DIRECT_SCHEMES_SETTING, "file").replace(",", " ").split()
+
+
+def scheme_of(location: str) -> str:
+    return location.partition(":")[0]
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
@@ -19,10 +36,23 @@ def _locate(location: str) -> tuple[fs.FileSystem, str]:
     path = location.removeprefix(f"{scheme}:").removeprefix(f"//{authority}") if scheme else location
     if scheme in ("", "file"):
         return fs.LocalFileSystem(), path
-    file_system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    file_system, root = fs.FileSystem.from_uri(f"{_ARROW_NAMES.get(scheme, scheme)}://{authority}/")
     return file_system, root.rstrip("/") + path
 
 
+def list_entries(location: str) -> Iterator[tuple[str, int | None, int]]:
+    """The path, size and modification time in milliseconds of what a folder holds, or of a file itself.
+
+    A folder has no size, and a location that does not exist has no entries.
+    """
+    file_system, path = _locate(location)
+    found = {location: file_system.get_file_info(path)}
+    if not found[location].is_file:
+        inside = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        found = {f"{location}/{entry.base_name}": entry for entry in inside}
+    return ((name, entry.size, (entry.mtime_ns or 0) // 10**6) for name, entry in found.items())
+
+
 def open_file(location: str) -> BinaryIO:
     """The stored bytes of a file, for reading at any offset."""
     file_system, path = _locate(location)
