@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pitchside.llm.texts import slices_by_size, utf8_bytes
 from pitchside.llm.warc_format import DamagedArchive, Record, read_stream
 from pitchside.operators.joins import join_large, skew_join
-from pitchside.sources.landing import list_files
+from pitchside.sources.discovery import discover_files
 from pitchside.sources.storage import qualified
 from pitchside.sources.task_files import create_file, open_file
 from pitchside.workspace import releasing_shuffles, store
@@ -163,7 +163,7 @@ def write_archives(
 
 def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
     """Each file that a path or glob pattern names, as an ``archive``. No file is opened."""
-    return list_files(spark, pattern).select(F.col("path").alias("archive"))
+    return discover_files(spark, pattern).select(F.col("path").alias("archive"))
 
 
 def _normalise(source: str, folder: str, level: int) -> dict:
