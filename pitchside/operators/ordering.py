@@ -14,24 +14,24 @@ from pyspark.sql import functions as F
 from pitchside.functions.arrays import number_list
 from pitchside.operators.joins import join_large, lookup
 from pitchside.operators.reshape import melt
-from pitchside.workspace import materialize
-
-# monotonically_increasing_id keeps a row's place within its partition in this many low bits.
-_PLACE_BITS = 33
+from pitchside.workspace import materialize, store
 
 
 def number_sliced_rows(
     sliced: DataFrame, order: Sequence[Column | str], name: str, counted: Column | None = None
 ) -> tuple[DataFrame, int]:
-    """``number_rows`` without its shuffle, for rows that are already range-partitioned by the start of ``order``."""
-    counted = F.lit(True) if counted is None else counted
-    serial = sliced.sortWithinPartitions(~counted, *order).withColumn(name, F.monotonically_increasing_id())
-    stored = materialize(serial)
-    slice_number = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(stored.filter(counted).groupBy(slice_number).count().collect())
+    """``number_rows`` without its shuffle, for rows that are already range-partitioned by the start of ``order``.
+
+    Each slice becomes a sorted Parquet file, its counted rows first. A row's number is then its index in that file
+    plus the rows counted in earlier files. No number is stored, and a reader scans only the columns that it uses.
+    """
+    counted = F.lit(True) if counted is None else counted.eqNullSafe(True)
+    in_order = sliced.withColumn("_counted", counted).sortWithinPartitions(F.desc("_counted"), *order)
+    stored = store(in_order.withColumn("_slice", F.spark_partition_id()))
+    sizes = dict(stored.filter("_counted").groupBy("_slice").count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
-    start = F.get(number_list(starts, "bigint"), slice_number)
-    return stored.withColumn(name, F.when(counted, start + F.col(name) % (1 << _PLACE_BITS))), starts[-1]
+    number = F.get(number_list(starts, "bigint"), F.col("_slice")) + F.col("_metadata.row_index")
+    return stored.withColumn(name, F.when(F.col("_counted"), number)).drop("_counted", "_slice"), starts[-1]
 
 
 def number_rows(

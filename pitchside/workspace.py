@@ -17,7 +17,7 @@ from pitchside.sources.storage import remove_at_exit
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Small row groups keep a reader's batch small when the rows are whole documents.
-_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 * 1024 * 1024)}
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 * 1024 * 1024), "maxRecordsPerFile": "0"}
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -66,7 +66,7 @@ def measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, A
 def store(df: DataFrame) -> DataFrame:
     """Like ``materialize`` for large or wide rows: a compressed table, of which a reader scans only what it uses.
 
-    The table gets a new folder of its own, which is removed when the application ends.
+    The table gets a new folder of its own, which is removed when the application ends. A partition becomes one file.
     """
     spark = df.sparkSession
     folder = output_folder(spark, None, "table")
