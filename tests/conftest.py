@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.stage.maxConsecutiveAttempts": "1000",
+        "spark.hadoop.fs.viewfs.mounttable.store.link./mounted": tmp_path_factory.getbasetemp().as_uri(),
     }
     session = local_session(cores=4, memory="4g", settings=options)
     yield session
@@ -56,6 +57,18 @@ def out_dir(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def mounted(tmp_path, tmp_path_factory):
+    """The test's folder under a name that only Spark's own file systems can open."""
+    return f"viewfs://store/mounted/{tmp_path.relative_to(tmp_path_factory.getbasetemp())}"
+
+
+@pytest.fixture(params=["tmp_path", "mounted"])
+def any_store(request):
+    """The test's folder, once as tasks can open it by themselves and once as they cannot."""
+    return str(request.getfixturevalue(request.param))
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""

@@ -17,6 +17,7 @@ from pitchside.sources.database import Database, publish, read_published, transa
 from pitchside.sources.tables import read_table
 from tests import handmade
 from tests.compare import assert_same_rows, assert_same_table, rows_of, run_sql
+from tests.test_scale import plan_of
 
 STATEMENTS = {
     COUNTRIES: warehouse_sql.LOADED_COUNTRIES,
@@ -40,6 +41,33 @@ def test_a_rerun_replaces_tables_and_rejected_rows(spark, small_data, odd_data,
         assert rejects.count() == accounts[spec.name].rejected_rows > 0 and accounts[spec.name].loaded_rows > 0
 
 
+@pytest.mark.parametrize("step", ["_stage", "_register"])
+def test_after_a_stop_in_mid_refresh_every_table_reads_whole(spark, loads, mounted, monkeypatch, step):
+    tables, go_on = Warehouse(spark, f"{mounted}/warehouse"), getattr(Warehouse, step)
+    old, new = ({load.spec: load.rows.filter(F.col(load.spec.key) % 2 == half) for load in loads} for half in (0, 1))
+
+    def stop_at_teams(self, spec, *arguments):
+        if spec is TEAMS:
+            raise InterruptedError
+        go_on(self, spec, *arguments)
+
+    def assert_reads(by_folder, by_name):
+        for spec in WAREHOUSE_TABLES:
+            assert_same_rows(tables.read(spec), rows_of(by_folder[spec]))
+            assert_same_rows(spark.table(tables.table_name(spec)).select(*spec.names), rows_of(by_name[spec]))
+
+    tables.replace(old)
+    earlier_reader = tables.read(PLAYERS)
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(Warehouse, step, stop_at_teams)
+        tables.replace(new)
+    assert_reads(*((old, old) if step == "_stage" else (new, new | {TEAMS: old[TEAMS], PLAYERS: old[PLAYERS]})))
+    tables.replace(new)
+    assert_reads(new, new)
+    assert_same_rows(earlier_reader, rows_of(old[PLAYERS]))
+    assert "PartitionFilters: [isnotnull(season" in plan_of(spark.table("football.teams").filter("season = 2022"))
+
+
 def test_files_load_like_tables(spark, tmp_path, out_dir):
     tables = handmade.odd_tables(seed=2)
     for name in ("league_docs", "team_docs", "detail_docs"):
