@@ -1,6 +1,4 @@
-"""Delivered hand-over files: landing them in a folder, auditing them and reading them into rows."""
-
-from functools import partial
+"""Delivered hand-over files: auditing them, reading them into rows, and refreshing the warehouse from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +7,21 @@ from pyspark.sql import types as T
 from pitchside import schemas
 from pitchside.entities.details import players_of
 from pitchside.entities.records import read_metrics
+from pitchside.entities.relations import WAREHOUSE_TABLES
 from pitchside.functions.arrays import list_length
 from pitchside.functions.text import has_text, strip_to_null
-from pitchside.operators.joins import lookup
-from pitchside.operators.ordering import assign_ids
+from pitchside.operators.joins import join_large
 from pitchside.operators.reshape import flatten, spread, union_all
-from pitchside.plans.warehouse import prepare_loads, refresh_warehouse
+from pitchside.plans.warehouse import load_warehouse, prepare_loads, refresh_warehouse, stored_totals
 from pitchside.schemas import HEADER_FIELDS, LEAGUE_FIELDS, LEAGUE_SEASON, PLAYER_FIELDS, TEAM_FIELDS
 from pitchside.sources import documents
-from pitchside.sources.documents import DETAIL_FEED, JSON_FEEDS, LEAGUE_FEED, TEAM_FEED, Feed
-from pitchside.sources.landing import land_files, landed_file_id, list_files, set_aside
-from pitchside.sources.splitting import split_files
-from pitchside.sources.tables import as_saved_records, read_table
-from pitchside.workspace import output_folder, run_together
+from pitchside.sources.catalog import Warehouse
+from pitchside.sources.documents import COUNTRY_FEED, DETAIL_FEED, JSON_FEEDS, LEAGUE_FEED, TEAM_FEED, Feed
+from pitchside.sources.handovers import ALL_FEEDS, Handover, inbox_files, scan_countries
+from pitchside.sources.landing import land_files
+from pitchside.sources.tables import read_table
+from pitchside.sources.verdicts import DAMAGES, UNREADABLE, DamagedFilesError, refuse_damage
+from pitchside.workspace import output_folder
 
 # Only as much of a line as its description needs. The items of a list are counted, so one field of theirs will do.
 _RECORD_LINE = """
@@ -38,32 +38,17 @@ def _deliveries(spark: SparkSession, data_dir: str, *feeds: str, table: str = "f
     return spread(read_table(spark, data_dir, table).filter(F.col("feed").isin(*feeds)))
 
 
-def _sound_records(files: DataFrame, out_dir: str) -> DataFrame:
-    """Set the malformed JSON ``files`` aside, and return the records of the others as text."""
-    split = split_files(files.withColumn("keyed", F.col("feed") == DETAIL_FEED.name))
-    set_aside(split.malformed, f"{out_dir}/malformed")
-    return split.records
-
-
 def _landed_records(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed) -> DataFrame:
     out_dir = output_folder(spark, out_dir, f"read_{feed.name}")
-    files = land_files(_deliveries(spark, data_dir, feed.name), f"{out_dir}/landing", "json")
-    return documents.decode_records(_sound_records(files, out_dir), feed)
-
-
-def _landed_countries(deliveries: DataFrame, out_dir: str) -> DataFrame:
-    """The rows of these CSV deliveries. Files that an earlier run landed beside them are left out."""
-    spark, files = deliveries.sparkSession, land_files(deliveries, f"{out_dir}/landing", "csv")
-    if files.isEmpty():
-        return documents.no_rows(spark, T.StructType.fromDDL("file_id bigint, country_id bigint, country_name string"))
-    rows = documents.scan_country_csv(spark, f"{out_dir}/landing/countries/*", landed_file_id().alias("file_id"))
-    return lookup(rows, deliveries.filter(has_text("file_text")).select("file_id"), ["file_id"], "left_semi")
+    files = land_files(_deliveries(spark, data_dir, feed.name), f"{out_dir}/landing")
+    return documents.decode_records(Handover.receive(files, out_dir).records, feed)
 
 
 def read_country_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A row per record of every delivered country CSV file."""
-    rows = _landed_countries(_deliveries(spark, data_dir, "countries"), output_folder(spark, out_dir, "read_countries"))
-    return rows.withColumn("country_name", strip_to_null("country_name"))
+    deliveries = _deliveries(spark, data_dir, COUNTRY_FEED).withColumn("has_text", has_text("file_text"))
+    files = land_files(deliveries, f"{output_folder(spark, out_dir, 'read_countries')}/landing")
+    return scan_countries(files.filter("has_text")).withColumn("country_name", strip_to_null("country_name"))
 
 
 def read_league_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,21 +70,25 @@ def read_detail_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return players.select(*place, *LEAGUE_SEASON, *HEADER_FIELDS, *PLAYER_FIELDS)
 
 
-def _land_handovers(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    deliveries = _deliveries(spark, data_dir, *[feed.name for feed in JSON_FEEDS], table="delivered_files")
-    return land_files(deliveries, f"{out_dir}/landing", "json")
+def _offered_files(spark: SparkSession, data_dir: str, out_dir: str, inbox: str | None, *feeds: str) -> DataFrame:
+    """The files of an ``inbox``, or else those of ``delivered_files`` that belong to these ``feeds``."""
+    if inbox:
+        return inbox_files(spark, inbox)
+    return land_files(_deliveries(spark, data_dir, *feeds, table="delivered_files"), f"{out_dir}/landing")
 
 
 def write_record_lines(files: DataFrame, out_dir: str) -> str:
     """Rewrite JSON files of any size with one record per line, and return the folder, which has a part per feed.
 
     ``files`` has ``file_id``, ``feed``, ``path`` and ``size``. A line holds ``file_id``, ``record_pos``,
-    ``league_key`` and the ``record`` with all of its fields. Malformed files are set aside.
+    ``league_key`` and the ``record`` with all of its fields. Malformed files are set aside; one that cannot be read
+    raises ``DamagedFilesError``.
     """
-    folder = f"{out_dir}/record_lines"
+    folder, handover = f"{out_dir}/record_lines", Handover.receive(files, out_dir)
+    refuse_damage(handover.verdicts, [UNREADABLE])
     about = F.to_json(F.struct("file_id", "record_pos", "league_key"), {"ignoreNullFields": "false"})
     line = F.concat(F.left(about, F.length(about) - 1), F.lit(',"record":'), "record_text", F.lit("}"))
-    lines = _sound_records(files, out_dir).select("feed", line.alias("line"))
+    lines = handover.records.select("feed", line.alias("line"))
     lines.write.option("partitionOverwriteMode", "static").partitionBy("feed").mode("overwrite").text(folder)
     return folder
 
@@ -113,11 +102,7 @@ def split_handover_files(
     ``inbox``, numbered by path. There they may be larger than any single value can be.
     """
     out_dir = output_folder(spark, out_dir, "split_handover_files")
-    if inbox:
-        listed = list_files(spark, f"{inbox}/{{{','.join(feed.name for feed in JSON_FEEDS)}}}")
-        files = assign_ids(listed.withColumn("feed", F.split_part("path", F.lit("/"), F.lit(-2))), ["path"], "file_id")
-    else:
-        files = _land_handovers(spark, data_dir, out_dir)
+    files = _offered_files(spark, data_dir, out_dir, inbox, *[feed.name for feed in JSON_FEEDS])
     lines = spark.read.json(write_record_lines(files, out_dir), _RECORD_LINE)
     leagues, teams = F.col("record.leagues"), F.col("record.teams")
     entries = F.when(F.col("feed") == LEAGUE_FEED.name, list_length(leagues)).otherwise(list_length(teams))
@@ -133,33 +118,63 @@ def split_handover_files(
     )
 
 
-def load_delivered_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh the warehouse from the sound files of one crawl, in the order of delivery, and account for their rows."""
+def refresh_from_files(files: DataFrame, out_dir: str, strict: bool = True) -> DataFrame:
+    """Replace the four tables in ``out_dir`` by those that the ``files`` of a crawl give, and account for their rows.
+
+    ``files`` has ``file_id``, ``feed``, ``path``, ``size`` and ``delivered_at``. A verdict on each is written first.
+    If one is missing, blank or malformed, ``DamagedFilesError`` names it and no table changes. Without ``strict``
+    such files are passed over, and only one that cannot be read stops the run.
+    """
+    handover = Handover.receive(files, out_dir)
+    refuse_damage(handover.verdicts, DAMAGES if strict else [UNREADABLE])
+    return refresh_warehouse(files.sparkSession, out_dir, prepare_loads(handover.tables().get))
+
+
+def load_delivered_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, inbox: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Refresh the warehouse from the sound files of one crawl, in the order of delivery, and account for their rows.
+
+    The files are those of ``delivered_files``, or those in the folders ``countries``, ``leagues``, ``teams`` and
+    ``details`` of an ``inbox``. With ``strict``, a single damaged file stops the run before any table changes.
+    """
     out_dir = output_folder(spark, out_dir, "load_delivered_files")
-    countries, texts = run_together(
-        spark,
-        lambda: _landed_countries(_deliveries(spark, data_dir, "countries", table="delivered_files"), out_dir),
-        lambda: _sound_records(_land_handovers(spark, data_dir, out_dir), out_dir),
-    )
+    files = _offered_files(spark, data_dir, out_dir, inbox, *ALL_FEEDS)
+    if inbox and files.dropna(subset="feed").isEmpty():
+        raise FileNotFoundError(f"No files in the feed folders of {inbox}; a refresh would empty all tables.")
+    return refresh_from_files(files, out_dir, strict)
+
 
-    def records(feed: Feed) -> DataFrame:
-        own = texts.filter(F.col("feed") == feed.name).withColumnRenamed("delivered_at", "saved_at")
-        return as_saved_records(own, feed, ["saved_at", "file_id"])
+def guard_warehouse_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Offer the delivered files to the stored warehouse, withdraw those that stop the refresh, and offer them again.
 
-    tables = run_together(spark, *[partial(records, feed) for feed in JSON_FEEDS])
-    inputs = {"country_list": countries, **{feed.table: table for feed, table in zip(JSON_FEEDS, tables)}}
-    return refresh_warehouse(spark, out_dir, prepare_loads(inputs.get))
+    Each of the two runs reports the damaged files that it was offered, and every table as it reads afterwards. A store
+    without tables is first filled as by ``load_warehouse``.
+    """
+    out_dir = output_folder(spark, out_dir, "guard_warehouse_refresh")
+    warehouse, report = Warehouse(spark, f"{out_dir}/warehouse"), []
+    if not any(map(warehouse.has, WAREHOUSE_TABLES)):
+        load_warehouse(spark, data_dir, out_dir)
+    files = _offered_files(spark, data_dir, out_dir, None, *ALL_FEEDS)
+    for run in (1, 2):
+        try:
+            refresh_from_files(files, out_dir)
+            outcome = "replaced"
+        except DamagedFilesError as stop:
+            about_file = {"run": F.lit(run), "kind": F.lit("file"), "item": F.col("file_id").cast("string")}
+            report.append(stop.damaged.withColumns(about_file))
+            files, outcome = join_large(files, stop.damaged, "file_id", "left_anti"), "kept"
+        about_table = {"run": F.lit(run), "kind": F.lit("table"), "item": F.col("table_name"), "state": F.lit(outcome)}
+        report.append(stored_totals(warehouse).withColumns(about_table))
+    return union_all(report).select("run", "kind", "item", "state", "stored_rows", "value_sum")
 
 
 def audit_documents(files: DataFrame, feed: Feed) -> DataFrame:
     """The ``state`` of each file and, if it is sound, how many ``records`` and ``entries`` it holds."""
     texts = F.map_values("record_texts") if feed.keyed else F.col("record_texts")
     entry_list = schemas.record(**{feed.entries: T.ArrayType(schemas.TEXT)})
-    entries = F.aggregate(
-        texts, F.lit(0).cast("bigint"), lambda total, text: total + list_length(
-            F.from_json(text, entry_list)[feed.entries]
-        )
-    )
+    lengths = F.transform(texts, lambda text: list_length(F.from_json(text, entry_list)[feed.entries]))
+    entries = F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, length: total + length)
     counts = {"records": F.array_size(texts).cast("bigint"), "entries": entries}
     return documents.check_documents(files, feed).withColumns(counts).drop("file_text", "record_texts")
 

@@ -14,12 +14,13 @@ from pitchside.schemas import (
     TEAM_METRICS,
 )
 
+_STATE = f"""
+    CASE WHEN file_text IS NULL THEN 'missing' WHEN NOT {filled("file_text")} THEN 'empty'
+         WHEN feed = 'countries' THEN 'ok' WHEN NOT json_valid(file_text) THEN 'malformed'
+         WHEN json_type(file_text) = if(feed = 'details', 'OBJECT', 'ARRAY') THEN 'ok' ELSE 'malformed' END"""
+
 _FILES = f"""(
-    SELECT *, CASE WHEN file_text IS NULL THEN 'missing' WHEN NOT {filled("file_text")} THEN 'empty'
-                   WHEN NOT json_valid(file_text) THEN 'malformed'
-                   WHEN json_type(file_text) = if(feed = 'details', 'OBJECT', 'ARRAY') THEN 'ok'
-                   ELSE 'malformed' END AS state,
-           if(state = 'ok', file_text, NULL) AS document,
+    SELECT *, {_STATE} AS state, if(state = 'ok', file_text, NULL) AS document,
            if(feed = 'details', json_extract(document, '$.*'), json_extract(document, '$[*]')) AS record_texts
     FROM feed_files WHERE feed IN ('leagues', 'teams', 'details'))"""
 
@@ -49,6 +50,11 @@ SELECT file_id, feed, state, len(record_texts) AS records,
 FROM {_FILES}
 """
 
+DAMAGED_DELIVERIES = f"""
+SELECT file_id, {_STATE} AS state FROM delivered_files
+WHERE feed IN ('countries', 'leagues', 'teams', 'details') AND state <> 'ok'
+"""
+
 DELIVERED_LEAGUES = f"""
 SELECT file_id, record_pos, pos, country_name, {", ".join(LEAGUE_FIELDS)} FROM {entries(_LEAGUES, "leagues")}
 """

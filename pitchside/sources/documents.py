@@ -41,6 +41,7 @@ LEAGUE_FEED = Feed("leagues", "league_docs", schemas.LEAGUE_RECORD, "leagues")
 TEAM_FEED = Feed("teams", "team_docs", schemas.TEAM_RECORD, "teams")
 DETAIL_FEED = Feed("details", "detail_docs", schemas.DETAIL_RECORD, "teams", keyed=True)
 JSON_FEEDS = (LEAGUE_FEED, TEAM_FEED, DETAIL_FEED)
+COUNTRY_FEED = "countries"
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -53,7 +54,7 @@ def scan_or_empty(spark: SparkSession, path: str, file_format: str, schema: T.St
     return spark.read.load(path, file_format, schema, **options) if exists(spark, path) else no_rows(spark, schema)
 
 
-def scan_country_csv(spark: SparkSession, path: str, *of_file: Column) -> DataFrame:
+def scan_country_csv(spark: SparkSession, path: str | list[str], *of_file: Column) -> DataFrame:
     """Country rows from CSV files, after the columns ``of_file``, which may use the scan's ``_metadata``.
 
     The id is read as text first, so that a bad one loses neither the row nor the file.

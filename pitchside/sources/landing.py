@@ -1,47 +1,68 @@
-"""Delivered texts as files. Tasks write them and report what they wrote, so nothing is listed or committed per file."""
+"""Delivered texts as files, and copies of the files that are set aside."""
 
 import shutil
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.operators.joins import join_large
+from pitchside.sources.discovery import discover_files
+from pitchside.sources.documents import COUNTRY_FEED
+from pitchside.sources.ranges import byte_ranges
 from pitchside.sources.storage import qualified
-from pitchside.sources.task_files import create_file, open_file
+from pitchside.sources.task_files import create_file, direct_schemes, open_file, scheme_of
 from pitchside.workspace import materialize
 
 # The files of a feed are dealt into so many folders, since some stores limit the entries of one.
 FOLDERS_PER_FEED = 16
 
+_KEPT_RANGES = pa.schema({"feed": pa.string(), "path": pa.string(), "number": pa.int64(), "data": pa.binary()})
 
-def landed_file_id() -> Column:
-    """In a scan of landed files, the id of the file that a row comes from."""
-    return F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
 
+def _write_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, text in zip(batch["path"].to_pylist(), batch["file_text"]):
+            if text.is_valid:
+                with create_file(path) as file:
+                    file.write(text.as_buffer())
+        yield batch.drop_columns("file_text")
 
-def land_files(deliveries: DataFrame, folder: str, suffix: str) -> DataFrame:
-    """Write each ``file_text`` to ``folder/<feed>/<n>/<file_id>.<suffix>``. A null text leaves no file.
 
-    Returns the other columns of the files with their ``path`` and ``size``.
-    """
-    folder = qualified(deliveries.sparkSession, folder)
-    place = ["feed", F.pmod("file_id", F.lit(FOLDERS_PER_FEED)), F.concat("file_id", F.lit(f".{suffix}"))]
-    described = {"path": F.concat_ws("/", F.lit(folder), *place), "size": F.octet_length("file_text").cast("bigint")}
-    files = deliveries.dropna(subset="file_text").withColumns(described)
+def _land_through_spark(files: DataFrame, folder: str) -> DataFrame:
+    """Spark's writer chooses the names and ends each file with a line break, so what it wrote is looked up."""
+    folder, place = f"{folder}/{uuid.uuid4().hex}", ["feed", "part", "file_id"]
+    texts = files.dropna(subset="file_text").withColumn("part", F.pmod("file_id", F.lit(FOLDERS_PER_FEED)))
+    texts.select(*place, "file_text").write.partitionBy(*place).text(folder)
+    file_id = F.regexp_extract("path", r"/file_id=(-?\d+)/[^/]+\z", 1).cast("bigint")
+    written = discover_files(files.sparkSession, folder).select(file_id, "path", "size").toDF("file_id", "at", "size")
+    landed = join_large(files.drop("file_text", "size"), written, "file_id", "left")
+    return landed.withColumn("path", F.coalesce("at", "path")).drop("at")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, text in zip(batch["path"].to_pylist(), batch["file_text"]):
-                with create_file(path) as file:
-                    file.write(text.as_buffer())
-            yield batch.drop_columns("file_text")
 
-    return materialize(files.mapInArrow(write, files.drop("file_text").schema))
+def land_files(deliveries: DataFrame, folder: str) -> DataFrame:
+    """Write each ``file_text`` to a file in ``folder``, and return the other columns with its ``path`` and ``size``.
+
+    Where tasks can open the folder they write ``<feed>/<n>/<file_id>.json`` or ``.csv`` and report what they wrote, so
+    nothing is listed or committed per file. A null text leaves no file, and has no size.
+    """
+    folder = qualified(deliveries.sparkSession, folder)
+    name = F.concat("file_id", F.when(F.col("feed") == COUNTRY_FEED, ".csv").otherwise(".json"))
+    path = F.concat_ws("/", F.lit(folder), "feed", F.pmod("file_id", F.lit(FOLDERS_PER_FEED)), name)
+    files = deliveries.withColumns({"path": path, "size": F.octet_length("file_text").cast("bigint")})
+    if scheme_of(folder) not in direct_schemes(deliveries.sparkSession):
+        return materialize(_land_through_spark(files, folder))
+    return materialize(files.mapInArrow(_write_texts, files.drop("file_text").schema))
 
 
 def set_aside(files: DataFrame, folder: str) -> None:
-    """Copy the file at each ``path`` to ``folder/<feed>``, under its own name."""
+    """Copy the file at each ``path`` to ``folder/<feed>``, under its own name.
+
+    Spark's writers cannot make a file of given bytes. So where tasks cannot open both places, the bytes are added to
+    the Parquet table ``folder/ranges`` instead, as ``data`` by ``path`` and ``number``.
+    """
     folder = qualified(files.sparkSession, folder)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,10 +72,11 @@ def set_aside(files: DataFrame, folder: str) -> None:
                     shutil.copyfileobj(source, target)
             yield batch
 
-    files.select("feed", "path").mapInArrow(copy, "feed string, path string").write.save(format="noop", mode="append")
-
-
-def list_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``path`` and ``size`` of the files that a path or glob pattern names, and when each was ``saved_at``."""
-    listed = spark.read.format("binaryFile").load(pattern)
-    return listed.select("path", F.col("length").alias("size"), F.col("modificationTime").alias("saved_at"))
+    files = files.select("feed", "path", "size")
+    if not (schemes := files.agg(F.collect_set(F.substring_index("path", ":", 1))).first()[0]):
+        return
+    if {scheme_of(folder), *schemes} <= set(direct_schemes(files.sparkSession)):
+        files.mapInArrow(copy, files.schema).write.save(format="noop", mode="append")
+    else:
+        kept = byte_ranges(files).map(lambda file_range, data: [file_range | {"data": data}], _KEPT_RANGES)
+        kept.write.parquet(f"{folder}/ranges/run={uuid.uuid4().hex}")

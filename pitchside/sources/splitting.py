@@ -1,92 +1,71 @@
-"""Cutting JSON files of any size into their records, with many tasks sharing one file.
+"""Judging JSON files of any size and cutting them into their records, with many tasks sharing one file.
 
 A file is one array of records, or one object whose values are the records. What a comma means depends on all that
 came before it, so the work takes two passes over byte ranges. The first says of each range how it changes the two
 things that matter: being inside a string, and the depth of brackets. A running total of those changes gives the
-state in which each range starts. In the second pass every range cuts out the records that begin in it.
+state in which each range starts. The second pass finds the *marks*: the outermost brackets, and the commas directly
+inside them. It cuts out the records between the marks of a range. What lies before its first mark and after its last
+are fragments, which are shuffled together and read as one more record per range.
 """
 
 import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
-from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from pitchside.functions.text import WHITE_SPACE
 from pitchside.operators.joins import lookup
-from pitchside.sources.task_files import open_file
-from pitchside.workspace import materialize, measure, store
+from pitchside.operators.reshape import union_all
+from pitchside.sources.ranges import ByteRanges, byte_ranges
+from pitchside.sources.verdicts import EMPTY, MALFORMED, MISSING, OK, UNREADABLE
+from pitchside.workspace import materialize, store
 
-# Ranges are dealt to tasks without regard to their file, so each core gets several, within these bounds of size.
-_RANGES_PER_CORE = 8
-MIN_RANGE_BYTES, MAX_RANGE_BYTES = 256 * 1024, 16 * 1024 * 1024
-_SCANNED_BYTES = 256 * 1024
-
-_EDGE, _COMMA, _JSON_SPACE = b"", b",", b" \t\r\n"
+_JSON_SPACE = b" \t\r\n"
 _STRUCTURAL = bytes(byte in b'"[]{},' for byte in range(256))
-_NESTING = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)])
+_NESTING = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
 _KEY = re.compile(r'\s*"(?:[^"\\]|\\.)*+"\s*:')
 # A line break is never inside a valid string, and so neither is the indentation after it.
 _LINE_BREAK = re.compile(r"[\r\n][ \t\r\n]*")
 
-_RANGE = {"path": pa.string(), "start": pa.int64()}
-_CHANGES = {"flips": pa.int64(), "if_outside": pa.int64(), "if_inside": pa.int64()}
-# The records of a range by their ``place`` in it, and then one row with their number and the verdict on the range.
-_RECORD = {"place": pa.int64(), "league_key": pa.string(), "record_text": pa.string()}
-_VERDICT = {"sound": pa.bool_(), "has_text": pa.bool_()}
-
-
-def _read_unescaped(file: BinaryIO, start: int, end: int) -> bytes:
-    """The bytes of a range with escaped quotes and backslashes blanked, also if the escape began before it."""
-    backslashes = 0
-    while backslashes < start and file.read_at(1, start - backslashes - 1) == b"\\":
-        backslashes += 1
-    data = b"\\" * (backslashes % 2) + file.read_at(end - start, start)
-    return data.replace(b"\\\\", b"__").replace(b'\\"', b"__")[backslashes % 2 :]
+_RANGE = ["path", "number"]
+_CHANGES = ("flips", "if_outside", "if_inside")
+# A range yields these kinds of rows. Each but its one summary has a ``place``: the marks before it in the range.
+_RECORD, _INVALID, _FRAGMENT, _SUMMARY = range(4)
+_ITEM = {"kind": pa.int8(), "place": pa.int64(), "league_key": pa.string(), "record_text": pa.string()}
+_COUNTS = ("length", "has_text", "marks", "openings", "closings", "strays", "filled_items")
+_STITCHED = pa.schema({"path": pa.string(), "number": pa.int64()} | _ITEM)
 
 
 def _structure(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places of all quotes, brackets and commas, those bytes, and whether the quotes up to each are odd."""
+    """The places of unescaped quotes, brackets and commas, those bytes, and whether the quotes up to each are odd."""
+    data = data.replace(b"\\\\", b"__").replace(b'\\"', b"__")
     places = np.flatnonzero(np.frombuffer(data.translate(_STRUCTURAL), bool))
     signs = np.frombuffer(data, np.uint8)[places]
     return places, signs, np.logical_xor.accumulate(signs == ord('"'))
 
 
-def _changes(file_range: dict) -> dict[str, int]:
-    """How a range changes the state, for both ways in which it may start. Nothing follows a file's last range."""
-    if file_range["end"] == file_range["size"]:
-        return dict.fromkeys(_CHANGES, 0)
-    with open_file(file_range["path"]) as file:
-        _, signs, odd = _structure(_read_unescaped(file, file_range["start"], file_range["end"]))
+def _changes(file_range: dict, data: bytes) -> Iterator[dict]:
+    """How a range changes the state, for both ways in which it may start."""
+    _, signs, odd = _structure(data)
     nesting = _NESTING[signs]
-    return {"flips": odd[-1:].sum(), "if_outside": nesting[~odd].sum(), "if_inside": nesting[odd].sum()}
+    yield file_range | dict(zip(_CHANGES, (odd[-1:].sum(), nesting[~odd].sum(), nesting[odd].sum())))
 
 
-def _marks(file: BinaryIO, start: int, end: int, size: int, in_string: bool, depth: int) -> Iterator[tuple[int, bytes]]:
-    """From ``start`` on: the edges of the file, its outermost brackets, and the commas directly inside those.
-
-    A range that lies wholly inside one record has no marks, and is not read beyond its ``end``.
-    """
-    if has_marks := start == 0:
-        yield -1, _EDGE
-    for offset in range(start, size, _SCANNED_BYTES):
-        if offset >= end and not has_marks:
-            return
-        data = _read_unescaped(file, offset, min(offset + _SCANNED_BYTES, size))
-        places, signs, odd = _structure(data)
-        places, signs = places[odd == in_string], signs[odd == in_string]
-        nesting = _NESTING[signs]
-        after = depth + np.cumsum(nesting)
-        outermost = np.where(nesting == 0, (signs == ord(_COMMA)) & (after == 1), after - (nesting > 0) <= 0)
-        yield from ((offset + place, data[place : place + 1]) for place in places[outermost].tolist())
-        in_string, depth, has_marks = in_string ^ odd[-1:].any(), depth + nesting.sum(), has_marks or outermost.any()
-    yield size, _EDGE
+def _marks(data: bytes, in_string: bool, depth: int) -> tuple[list[int], list[int]]:
+    """The places of the marks in a range, and the depth after each."""
+    places, signs, odd = _structure(data)
+    places, signs = places[odd == in_string], signs[odd == in_string]
+    nesting = _NESTING[signs]
+    after = depth + np.cumsum(nesting)
+    outermost = np.where(nesting == 0, (signs == ord(",")) & (after == 1), after - (nesting > 0) <= 0)
+    return places[outermost].tolist(), after[outermost].tolist()
 
 
 def _refuse(constant: str) -> None:
@@ -95,110 +74,140 @@ def _refuse(constant: str) -> None:
 
 def _one_line(body: bytes, keyed: bool) -> dict:
     """The key and the text of a record. It is parsed only to prove it valid, so its numbers keep their spelling."""
-    text, key = body.decode(), None
-    value = json.loads(f"{{{text}}}" if keyed else text, parse_constant=_refuse, parse_int=len)
-    if keyed:
-        (key,) = value
-        text, key = text[_KEY.match(text).end() :], key.encode(errors="replace").decode()
-    return {"league_key": key, "record_text": _LINE_BREAK.sub("", text).strip()}
+    try:
+        text, key = body.decode(), None
+        value = json.loads(f"{{{text}}}" if keyed else text, parse_constant=_refuse, parse_int=len)
+        if keyed:
+            (key,) = value
+            text, key = text[_KEY.match(text).end() :], key.encode(errors="replace").decode()
+    except (ValueError, RecursionError):
+        return {"kind": _INVALID}
+    return {"kind": _RECORD, "league_key": key, "record_text": _LINE_BREAK.sub("", text).strip()}
+
+
+def _cut(file_range: dict, data: bytes) -> Iterator[dict]:
+    """The summary of a range, and then its items up to the first that is invalid."""
+    has_text = bool(data.decode(errors="replace").strip(WHITE_SPACE))
+    summary = file_range | {"kind": _SUMMARY, "length": len(data), "has_text": int(has_text)}
+    if (keyed := file_range["keyed"]) is None:
+        yield summary
+        return
+
+    places, depths = _marks(data, file_range["in_string"], file_range["depth"])
+    bodies = [data[left + 1 : right] for left, right in pairwise([-1, *places, len(data)])]
+    depths = np.array([file_range["depth"], *depths])
+    filled = np.array([bool(body.strip(_JSON_SPACE)) for body in bodies])
+    openings, closings, commas = map(bytes(data[place] for place in places).count, b"{}," if keyed else b"[],")
+    strays = len(places) - openings - closings - commas + np.count_nonzero((depths < 0) | filled & (depths == 0))
+    counts = {"marks": len(places), "openings": openings, "closings": closings, "strays": strays}
+    yield summary | counts | {"filled_items": np.count_nonzero(filled & (depths > 0))}
+
+    for place in np.flatnonzero(depths > 0).tolist():
+        is_whole = 0 < place < len(places)
+        item = _one_line(bodies[place], keyed) if is_whole else {"kind": _FRAGMENT, "fragment": bodies[place]}
+        yield {name: file_range[name] for name in _RANGE} | item | {"place": place}
+        if item["kind"] == _INVALID:
+            return
 
 
-def _is_space(file: BinaryIO, start: int, end: int) -> bool:
-    blocks = (file.read_at(min(_SCANNED_BYTES, end - at), at) for at in range(start, end, _SCANNED_BYTES))
-    return not any(block.strip(_JSON_SPACE) for block in blocks)
+def _read_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        records = [row | _one_line(b"".join(row["fragments"]), row["keyed"]) for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(records, _STITCHED)
 
 
-def _cut(file: BinaryIO, file_range: dict) -> Iterator[dict]:
-    """The records that follow the marks in a range. Raises ``ValueError`` at the first thing that is not JSON."""
-    opening, closing = (b"{", b"}") if file_range["keyed"] else (b"[", b"]")
-    marks = _marks(file, *[file_range[name] for name in ("start", "end", "size", "in_string", "depth")])
-    for (left_at, left), (right_at, right) in pairwise(marks):
-        if left_at >= file_range["end"]:
-            return
-        may_be_blank = (left, right) in ((_EDGE, opening), (opening, closing), (closing, _EDGE))
-        if may_be_blank and _is_space(file, left_at + 1, right_at):
-            continue
-        if left not in (opening, _COMMA) or right not in (_COMMA, closing):
-            raise ValueError("not a single list of records")
-        yield _one_line(file.read_at(right_at - left_at - 1, left_at + 1), file_range["keyed"])
-
-
-def _found_in(file_range: dict) -> list[dict]:
-    with open_file(file_range["path"]) as file:
-        try:
-            records, sound = list(_cut(file, file_range)), True
-        except (ValueError, RecursionError):
-            records, sound = [], False
-        length = file_range["end"] - file_range["start"]
-        has_text = bool(records or file.read_at(length, file_range["start"]).decode(errors="ignore").strip())
-    where = {name: file_range[name] for name in _RANGE}
-    numbered = [where | record | {"place": place} for place, record in enumerate(records)]
-    return [*numbered, file_range | {"place": len(records), "sound": sound, "has_text": has_text}]
-
-
-def _with_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        changes = pa.RecordBatch.from_pylist(list(map(_changes, batch.to_pylist())), pa.schema(_CHANGES))
-        yield pa.record_batch([*batch.columns, *changes.columns], [*batch.column_names, *_CHANGES])
+def _with_fields(rows: DataFrame, fields: dict[str, pa.DataType]) -> pa.Schema:
+    return pa.schema({field.name: field.type for field in to_arrow_schema(rows.schema)} | fields)
 
 
-def _with_start_state(ranges: DataFrame) -> DataFrame:
-    """Add whether each range starts ``in_string``, and at which ``depth``."""
-    schema = ranges.withColumns(dict.fromkeys(_CHANGES, F.lit(None).cast("bigint"))).schema
-    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.coalesce(F.sum("flips").over(earlier), F.lit(0))
-    quoted = ranges.mapInArrow(_with_changes, schema).withColumn("in_string", flips % 2 == 1)
+def _in_earlier_ranges(term: Column | str) -> Column:
+    earlier = Window.partitionBy("path").orderBy("number").rangeBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(term).over(earlier), F.lit(0))
+
+
+def _with_start_state(ranges: ByteRanges) -> ByteRanges:
+    """Add to the index whether each range starts ``in_string``, and at which ``depth``."""
+    if not ranges.divided:
+        return replace(ranges, index=ranges.index.withColumns({"in_string": F.lit(False), "depth": F.lit(0)}))
+    changed = ranges.map(_changes, _with_fields(ranges.index, dict.fromkeys(_CHANGES, pa.int64())))
+    quoted = changed.withColumn("in_string", _in_earlier_ranges("flips") % 2 == 1)
     change = F.when(F.col("in_string"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    return quoted.withColumn("depth", F.coalesce(F.sum(change).over(earlier), F.lit(0))).drop(*_CHANGES)
+    return replace(ranges, index=quoted.withColumn("depth", _in_earlier_ranges(change)).drop(*_CHANGES))
+
+
+def _with_outline(rows: DataFrame) -> DataFrame:
+    """Give ``rows`` the counts of their whole file, the marks of its ``earlier`` ranges, and any ``fault`` of shape."""
+    totals = {name: F.sum(name).over(Window.partitionBy("path")) for name in _COUNTS}
+    expected = F.when(F.col("keyed"), "not a single JSON object").otherwise("not a single JSON array")
+    fault = F.when((F.col("strays") > 0) | (F.col("openings") != 1), expected).when(F.col("closings") == 0, "cut off")
+    return rows.withColumns({"earlier": _in_earlier_ranges("marks"), **totals}).withColumn("fault", fault)
+
+
+def _stitched(found: DataFrame) -> DataFrame:
+    """The records that span ranges, placed as if the first range had found them.
+
+    After a stray quote a fragment can be the whole rest of a file, so only files of the right shape take part.
+    """
+    outlined = _with_outline(found.filter(F.col("kind") == _SUMMARY)).filter(F.col("fault").isNull())
+    fragments = found.filter(F.col("kind") == _FRAGMENT).select(*_RANGE, "place", "fragment")
+    placed = lookup(fragments, outlined.select(*_RANGE, "keyed", "earlier"), _RANGE, "inner")
+    records = placed.groupBy("path", "keyed", (F.col("earlier") + F.col("place")).alias("place"))
+    in_order = F.sort_array(F.collect_list(F.struct("number", "fragment")))["fragment"]
+    gathered = records.agg(in_order.alias("fragments"), F.lit(0).alias("number"))
+    return store(gathered.mapInArrow(_read_fragments, from_arrow_schema(_STITCHED)))
+
+
+def _record_pos() -> Column:
+    return F.col("earlier") + F.col("place") - 1
+
+
+def _judged(found: DataFrame) -> DataFrame:
+    """Every range with the verdict on its file."""
+    outlined = _with_outline(found.filter(F.col("kind").isin(_SUMMARY, _INVALID)))
+    holds_nothing = (F.col("marks") == 2) & (F.col("filled_items") == 0)
+    first_invalid = F.when(~holds_nothing, F.min(_record_pos()).over(Window.partitionBy("path")))
+    fault = F.coalesce("fault", F.concat(F.lit("record "), first_invalid, F.lit(" is not valid JSON")))
+    state = (
+        F.when(F.col("size").isNull(), MISSING)
+        .when(F.col("length") != F.col("size"), UNREADABLE)
+        .when(F.col("has_text") == 0, EMPTY)
+        .when(fault.isNotNull(), MALFORMED)
+        .otherwise(OK)
+    )
+    records = F.when(holds_nothing, 0).otherwise(F.col("marks") - 1)
+    verdict = {"state": state, "fault": F.when(state == MALFORMED, fault), "records": F.when(state == OK, records)}
+    return outlined.withColumns(verdict).filter(F.col("kind") == _SUMMARY)
 
 
 @dataclass(frozen=True)
 class SplitFiles:
-    """Both have the columns of the files. ``records`` adds ``record_pos``, ``league_key`` and ``record_text``."""
+    """Both tables have the columns of the files.
+
+    ``verdicts`` has every file once, with its ``state``, the ``fault`` of a malformed one and the number of ``records``
+    in a sound one. ``records`` has those, with ``record_pos``, ``league_key`` and ``record_text``.
+    """
 
+    verdicts: DataFrame
     records: DataFrame
-    malformed: DataFrame
 
 
 def split_files(files: DataFrame, range_bytes: int | None = None) -> SplitFiles:
-    """The records, each as one line of JSON, of the files at ``path`` that are exactly one valid JSON array.
+    """Judge the files at ``path``, and give the records, each as one line, of those that are one valid JSON array.
 
-    ``files`` also has their ``size``, and ``keyed`` for those that must be an object instead. A file with a fault
-    gives no records, however late the fault lies, and counts as malformed unless it is blank. A task holds one
-    range and the record that reaches beyond it.
+    ``files`` also has their ``size``, null for a missing file, and ``keyed``: true if it must be an object instead,
+    null if it is no JSON file and need only have text. A file with a fault gives no records, however late the fault
+    lies. A task holds one range or one record at a time.
     """
-    files, sizes = measure(files, total=F.sum("size"), largest=F.max("size"))
-    total, cores = sizes["total"] or 0, files.sparkSession.sparkContext.defaultParallelism
-    range_bytes = range_bytes or min(max(total // (cores * _RANGES_PER_CORE), MIN_RANGE_BYTES), MAX_RANGE_BYTES)
-    tasks = max(min(cores, total // range_bytes + 1), total // MAX_RANGE_BYTES)
-
-    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))
-    ranges = files.filter(F.col("size") > 0).withColumn("start", F.explode(starts))
-    ranges = ranges.withColumn("end", F.least(F.col("start") + range_bytes, "size"))
-    if (sizes["largest"] or 0) > range_bytes:
-        ranges = _with_start_state(ranges.repartition(tasks))
-    else:
-        ranges = ranges.withColumns({"in_string": F.lit(False), "depth": F.lit(0)})
-
-    described = {field.name: field.type for field in to_arrow_schema(files.schema)}
-    schema = pa.schema(described | _RANGE | _RECORD | _VERDICT)
-
-    def cut_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (pa.RecordBatch.from_pylist(_found_in(one), schema) for one in batch.to_pylist())
-
-    found = store(ranges.repartition(tasks).mapInArrow(cut_ranges, from_arrow_schema(schema)))
-    is_verdict, whole_file = F.col("sound").isNotNull(), Window.partitionBy("path")
-    verdict = {
-        "earlier": F.sum("place").over(whole_file.orderBy("start")) - F.col("place"),
-        "sound": F.bool_and("sound").over(whole_file),
-        "has_text": F.bool_or("has_text").over(whole_file),
-    }
-    judged = materialize(found.filter(is_verdict).withColumns(verdict).select(*described, "start", *verdict))
-    texts = found.filter(~is_verdict).select(*_RANGE, "place", "league_key", "record_text")
-    records = lookup(texts, judged.filter("sound"), list(_RANGE), "inner")
-    record_pos = (F.col("earlier") + F.col("place")).cast("int").alias("record_pos")
+    ranges = _with_start_state(byte_ranges(files, range_bytes))
+    fields = {"number": pa.int64(), **_ITEM, "fragment": pa.binary(), **dict.fromkeys(_COUNTS, pa.int64())}
+    found = store(ranges.map(_cut, _with_fields(files, fields)))
+    if ranges.divided:
+        found = union_all([found, _stitched(found)])
+
+    judged = materialize(_judged(found).select(*files.columns, "state", "fault", "records", "number", "earlier"))
+    texts = found.filter(F.col("kind") == _RECORD).select(*_RANGE, "place", "league_key", "record_text")
+    records = lookup(texts, judged.filter(F.col("state") == OK), _RANGE, "inner")
     return SplitFiles(
-        records.select(*described, record_pos, "league_key", "record_text"),
-        judged.filter((F.col("start") == 0) & ~F.col("sound") & F.col("has_text")).select(*described),
+        judged.filter(F.col("number") == 0).drop("number", "earlier"),
+        records.select(*files.columns, _record_pos().cast("int").alias("record_pos"), "league_key", "record_text"),
     )

@@ -17,10 +17,11 @@ from pitchside import schemas
 from pitchside.operators.ordering import assign_ids
 from pitchside.operators.reshape import constant_rows
 from pitchside.sources import documents
+from pitchside.sources.discovery import discover_files
 from pitchside.sources.exports import read_json_export, with_table_spelling
-from pitchside.sources.landing import list_files
 from pitchside.sources.splitting import split_files
 from pitchside.sources.storage import exists, matching_paths
+from pitchside.sources.verdicts import LOSSES, refuse_damage
 
 # The site's numbers for the countries of the five big European leagues.
 DEFAULT_COUNTRIES = {189: "England", 50: "France", 40: "Germany", 75: "Italy", 157: "Spain"}
@@ -37,9 +38,14 @@ def as_saved_records(texts: DataFrame, feed: documents.Feed, file_order: Sequenc
 
 
 def read_json_documents(spark: SparkSession, path: str, feed: documents.Feed) -> DataFrame:
-    """The records of the JSON files at ``path``, whatever their size, ordered by file name and dated by their file."""
-    files = list_files(spark, path).withColumn("keyed", F.lit(feed.keyed))
-    return as_saved_records(split_files(files).records, feed, ["path"])
+    """The records of the JSON files at ``path``, whatever their size, ordered by file name and dated by their file.
+
+    A blank file has none. A malformed one raises ``DamagedFilesError``, since going on without its records would
+    replace what earlier runs made of them.
+    """
+    split = split_files(discover_files(spark, path).withColumn("keyed", F.lit(feed.keyed)))
+    refuse_damage(split.verdicts, LOSSES)
+    return as_saved_records(split.records, feed, ["path"])
 
 
 def _locate(spark: SparkSession, data_dir: str, name: str) -> str:

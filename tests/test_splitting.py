@@ -2,13 +2,16 @@
 
 import json
 import random
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from pitchside.plans import feeds
+from pitchside.sources.discovery import discover_files
 from pitchside.sources.landing import FOLDERS_PER_FEED, land_files
+from pitchside.sources.ranges import byte_ranges
 from pitchside.sources.splitting import split_files
 from pitchside.sources.tables import read_table
 from tests import handmade
@@ -18,6 +21,7 @@ TRICKY = ["a", 'q"],[', "\\", "\\\\", '\\"', "}{,:", "é😀\n", "\N{LINE SEPARA
 FORGED = ['[]],"x":[', '[{}]],"end":1} junk', '[]],"items":[[]', "[NaN]", "[-Infinity]", '{"a":NaN}', '[{"a":[1e]}]']
 BROKEN = ["[1,]", "[,1]", "[1}", "{1:2}", '{"a"}', '{"a":1,}', '["a]', "[01]", '["\t"]', "]", ",", "[] ,", "x []", "1"]
 BLANK = ["", " \n" * 20, "\xa0" * 20, " " * 40 + "x", handmade.BOM + "[]", " [ \n ] ", "{ }"]
+BYTE_ORDER_MARKS = [handmade.BOM, handmade.BOM + "{}", "[{}" + handmade.BOM + "]"]
 
 
 def strict_records(file):
@@ -45,18 +49,38 @@ def tricky_files():
         for indent in (None, 2)
     ]
     damaged = [text[:cut] + text[cut + 1 :] for text in sound[::2] for cut in draw.sample(range(len(text)), 12)]
-    texts = [*sound, *damaged, *[text + " 1" for text in sound], *FORGED, *BROKEN, *BLANK, None]
+    texts = [*sound, *damaged, *[text + " 1" for text in sound], *FORGED, *BROKEN, "][", "}}", *BLANK]
+    texts += [*BYTE_ORDER_MARKS, None]
     files = [{"feed": feed, "file_text": text} for feed in ("teams", "details") for text in texts]
     return [{"file_id": number, **file} for number, file in enumerate(files)]
 
 
+def strict_state(file):
+    if file["file_text"] is None:
+        return "missing"
+    return "ok" if strict_records(file) is not None else "malformed" if file["file_text"].strip() else "empty"
+
+
+def assert_split_strictly(split, files):
+    found = rows_of(split.records.select("file_id", "record_pos", "league_key", "record_text"))
+    assert not any("\n" in text for *_, text in found)
+    expected = {file["file_id"]: strict_records(file) for file in files}
+    assert_same_rows(
+        [(*place, json.loads(text)) for *place, text in found],
+        [(number, at, *record) for number, records in expected.items() for at, record in enumerate(records or [])],
+    )
+    counts = {number: len(records) for number, records in expected.items() if records is not None}
+    assert_same_rows(
+        split.verdicts.select("file_id", "state", "records"),
+        [(file["file_id"], strict_state(file), counts.get(file["file_id"])) for file in files],
+    )
+
+
 def test_the_audit_agrees_with_a_strict_parser(spark, tmp_path):
     def verdict(file):
-        if (records := strict_records(file)) is not None:
-            return "ok", len(records), sum(len((record or {}).get("teams", [])) for _, record in records)
-        return "missing" if file[
-            "file_text"
-        ] is None else "malformed" if file["file_text"].strip() else "empty", None, None
+        if (records := strict_records(file)) is None:
+            return strict_state(file), None, None
+        return "ok", len(records), sum(len((record or {}).get("teams", [])) for _, record in records)
 
     audit = feeds.audit_feed_files(spark, handmade.write_tables(tmp_path, feed_files=tricky_files()))
     assert_same_rows(audit, [(file["file_id"], file["feed"], *verdict(file)) for file in tricky_files()])
@@ -65,22 +89,50 @@ def test_the_audit_agrees_with_a_strict_parser(spark, tmp_path):
 @pytest.mark.parametrize("range_bytes", [3, 50, None])
 def test_ranges_may_begin_anywhere(spark, tmp_path, range_bytes):
     deliveries = read_table(spark, handmade.write_tables(tmp_path, feed_files=tricky_files()), "feed_files")
-    files = land_files(deliveries, f"{tmp_path}/landing", "json").withColumn("keyed", F.col("feed") == "details")
+    files = land_files(deliveries, f"{tmp_path}/landing").withColumn("keyed", F.col("feed") == "details")
     assert len([path for path in tmp_path.glob("landing/*/**") if path.is_dir()]) == 2 * (FOLDERS_PER_FEED + 1)
-
-    split = split_files(files, range_bytes)
-    found = rows_of(split.records.select("file_id", "record_pos", "league_key", "record_text"))
-    assert not any("\n" in text for *_, text in found)
-    assert_same_rows(
-        [(*place, json.loads(text)) for *place, text in found],
-        [
-            (file["file_id"], place, *record)
-            for file in tricky_files()
-            for place, record in enumerate(strict_records(file) or [])
-        ],
-    )
-    malformed = [file for file in tricky_files() if (file["file_text"] or "").strip() and strict_records(file) is None]
-    assert_same_rows(split.malformed.select("file_id"), [(file["file_id"],) for file in malformed])
+    assert_split_strictly(split_files(files, range_bytes), tricky_files())
+
+
+@pytest.mark.parametrize(("split_bytes", "range_bytes"), [(90, 3), (2**20, None)])
+def test_ranges_that_spark_reads_have_the_same_bytes(spark, tmp_path, mounted, settings, split_bytes, range_bytes):
+    files = [file for file in tricky_files() if file["file_text"] is not None]
+    for file in files:
+        (tmp_path / f"{file['file_id']} {file['feed']} [a+b] 100%.json").write_bytes(file["file_text"].encode())
+    file_id = F.regexp_extract("path", r"/(\d+) ", 1).cast("bigint")
+    listed = discover_files(spark, mounted).withColumns({"file_id": file_id, "keyed": F.col("path").rlike(" details ")})
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 8})
+    ranges = byte_ranges(listed, range_bytes)
+    settings({"spark.sql.files.maxPartitionBytes": 2**20})
+
+    read = defaultdict(bytes)
+    for row in ranges.index.join(ranges.content, ["path", "number"]).orderBy("number").collect():
+        read[row.file_id] += row.data
+    assert read == {file["file_id"]: file["file_text"].encode() for file in files}
+    assert_split_strictly(split_files(listed, range_bytes), files)
+
+
+@pytest.mark.parametrize("range_bytes", [4, None])
+def test_a_verdict_says_what_is_wrong(spark, tmp_path, range_bytes):
+    faults = {
+        '[{"a": 1}, {"a": [': "cut off",
+        '[{"a": "b}]': "cut off",
+        '[{}, {}, {"a" 1}, {,}]': "record 2 is not valid JSON",
+        '{"a": {}}': "not a single JSON array",
+        "[{}] [{}]": "not a single JSON array",
+        "[{}]": None,
+    }
+    for number, text in enumerate(faults):
+        (tmp_path / str(number)).write_text(text)
+    verdicts = split_files(discover_files(spark, str(tmp_path)).withColumn("keyed", F.lit(False)), range_bytes).verdicts
+    assert [row.fault for row in verdicts.orderBy("path").collect()] == list(faults.values())
+
+
+def test_a_file_that_shrinks_after_it_was_listed_is_unreadable(spark, tmp_path):
+    (tmp_path / "teams.json").write_text("[{}]" + " " * 50)
+    listed = discover_files(spark, str(tmp_path)).withColumn("keyed", F.lit(False))
+    (tmp_path / "teams.json").write_text("[{}]")
+    assert rows_of(split_files(listed, 10).verdicts.select("state")) == [("unreadable",)]
 
 
 def test_hand_over_files_become_lines_with_all_their_fields(spark, any_data, out_dir):
