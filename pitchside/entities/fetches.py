@@ -43,15 +43,14 @@ def current_pages_of_kind(pages: DataFrame, kind: str, layout: Layout) -> DataFr
     return dedup_latest(fetches, ["url"], FETCH_ORDER).filter(F.col(kind).isNotNull()).select("url", kind)
 
 
-def answered_requests(requests: DataFrame, pages: DataFrame, **layouts: Layout) -> DataFrame:
-    """A record per successful fetch of a requested ``url``, with the request's columns and what ``layouts`` find.
+def answered_requests(requests: DataFrame, parsed: DataFrame) -> DataFrame:
+    """A record per ``parsed`` fetch of a requested ``url``, with the request's columns and what was found on the page.
 
     ``doc_id`` numbers the records in the order of fetching, and ``saved_at`` is the time of the fetch.
     """
-    parsed = parse_pages(pages.filter(is_ok()).select("url", *FETCH_ORDER, "html"), **layouts)
     answers = once_per_fetch(lookup(parsed, requests, ["url"], "inner"))
-    numbered = assign_ids(answers, FETCH_ORDER, "doc_id")
-    return numbered.select("doc_id", F.col("fetched_at").alias("saved_at"), *requests.drop("url").columns, *layouts)
+    content = [*requests.drop("url").columns, *parsed.drop("url", *FETCH_ORDER).columns]
+    return assign_ids(answers, FETCH_ORDER, "doc_id").select("doc_id", F.col("fetched_at").alias("saved_at"), *content)
 
 
 def fetch_history(pages: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pitchside.workspace import measure
 BROADCAST_BYTES_SETTING = "spark.pitchside.lookup.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 32
+HOT_KEY_ROWS = 100_000
 
 
 def join_large(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -68,6 +69,36 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return _in_order_of(rows, rows.join(F.broadcast(stored), list(on), how))
 
 
+def join_bucketed(rows: DataFrame, table: DataFrame, on: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """A left join to a ``table`` that has one row per key and is bucketed by it. Only ``rows`` are shuffled.
+
+    Spark cannot split a hot key of such a join. So the keys of ``rows`` are counted first, and those with over
+    ``hot_rows`` rows, be they null, meet their few rows of the table in a ``skew_join``.
+    """
+    digest = F.xxhash64(*on).alias("_digest")
+    hot, found = measure(rows.groupBy(digest).count().filter(F.col("count") > hot_rows), keys=F.count("*"))
+    if not found["keys"]:
+        return _in_order_of(rows, join_large(rows, table, on, "left"))
+
+    def by_heat(side: DataFrame, how: str) -> DataFrame:
+        return lookup(side.select("*", digest), hot, ["_digest"], how).drop("_digest")
+
+    spread = skew_join(by_heat(rows, "left_semi"), by_heat(table, "left_semi"), on)
+    return spread.unionByName(join_large(by_heat(rows, "left_anti"), table, on, "left"))
+
+
+def only_ids(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """The ``rows`` whose integer ``name`` is among those of ``wanted``.
+
+    Neighbouring ids are packed into the bits of one number, so a ``lookup`` can broadcast up to 64 times as many.
+    """
+    word = F.shiftright(name, 6).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(name, F.lit(64)).cast("int"))
+    packed = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    joined = lookup(rows.select("*", word), packed, ["_word"], "inner")
+    return joined.filter(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def resolve_parent(children: DataFrame, parents: DataFrame, on: Sequence[str], parent_id: str) -> DataFrame:
     """Give each child the smallest ``parent_id`` among the parents that match, or null. Never multiplies rows."""
     return lookup(children, parents.groupBy(*on).agg(F.min(parent_id).alias(parent_id)), on)
@@ -85,16 +116,23 @@ def relabel(df: DataFrame, labels: DataFrame, key: str, label: str, fallback: st
 
 
 def upsert(
-    stored: DataFrame, updates: DataFrame, key: Sequence[str], version: Sequence[str], even_if_older: bool = False
+    stored: DataFrame,
+    updates: DataFrame,
+    key: Sequence[str],
+    version: Sequence[str],
+    even_if_older: bool = False,
+    gather_by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per ``key`` of either table, with an ``action`` that says what became of it.
 
     The latest update replaces the stored row whole, unless that row's ``version`` is the same or newer. So
     applying an update twice, or an old one late, changes nothing. With ``even_if_older`` it always replaces it.
-    Both tables are shuffled once, after each task has reduced its own rows to one per key.
+    Both tables are shuffled once, after each task has reduced its own rows to one per key. Tables that have no
+    repeats to reduce may instead be shuffled on a part of the key, ``gather_by``, ready to be written by it.
     """
     values = [name for name in stored.columns if name not in key]
     both = stored.withColumn("_stored", F.lit(True)).unionByName(updates.withColumn("_stored", F.lit(False)))
+    both = both.repartition(*gather_by) if gather_by else both
     precedence = F.struct(~F.col("_stored"), *version) if even_if_older else F.struct(*version, "_stored")
     survivor = F.max_by(F.struct("_stored", *values), precedence).alias("row")
     merged = both.groupBy(*key).agg(survivor, F.bool_or("_stored").alias("_known"))

@@ -1,6 +1,7 @@
 """The three crawl stages, from stored pages to league, team and detail records.
 
-Each stage exports its records as JSON Lines under the name of the table that the next stage reads.
+Each stage exports its records as JSON Lines under the name of the table that the next stage reads. Given the folder
+of a ``page_store``, it parses only the fetches that are not in there yet, and works on all that are.
 """
 
 from collections.abc import Sequence
@@ -9,38 +10,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.entities.details import TEAMS_PER_RECORD
-from pitchside.entities.fetches import FETCH_ORDER, answered_requests, current_pages
+from pitchside.entities.fetches import FETCH_ORDER, answered_requests
 from pitchside.entities.leagues import STATED_SEASON, distinct_leagues, league_entries, validate_leagues
+from pitchside.entities.page_store import Pages, pages_for_crawl
 from pitchside.entities.records import strip_names, with_accepted_entries
 from pitchside.entities.squads import page_players
 from pitchside.entities.teams import clean_teams, distinct_teams, team_entries
 from pitchside.functions import urls
 from pitchside.functions.text import has_text
-from pitchside.operators.joins import expand_seasons, join_large, skew_join
+from pitchside.operators.joins import expand_seasons, join_large
 from pitchside.operators.ordering import assign_ids
 from pitchside.operators.reshape import flatten, nest_children
 from pitchside.operators.screening import accepted, is_accepted, screen
 from pitchside.schemas import FILE_ORDER, HEADER_FIELDS, LEAGUE_FIELDS, LEAGUE_SEASON, TEAM_FIELDS
-from pitchside.sources import layouts
 from pitchside.sources.exports import write_json_records, write_keyed_details, write_rejected
 from pitchside.sources.tables import read_countries_to_crawl, read_table
-from pitchside.workspace import materialize, output_folder, run_together, store
+from pitchside.workspace import materialize, output_folder, run_together
 
 CRAWL_SEASONS = range(STATED_SEASON, STATED_SEASON + 1)
 
 
-def export_leagues(countries: DataFrame, pages: DataFrame, out_dir: str, root: str = urls.SITE_ROOT) -> DataFrame:
+def export_leagues(countries: DataFrame, pages: Pages, out_dir: str, root: str = urls.SITE_ROOT) -> DataFrame:
     """Write a record per fetch of a listed country's page, with the leagues that it adds. Returns those leagues."""
     named = strip_names(countries).filter(F.col("country_id").isNotNull() & (F.col("country_name") != ""))
     wanted = named.withColumn("url", urls.country_url("country_id", root))
     requests = wanted.groupBy("url").agg(F.min("country_name").alias("country_name"))
-    candidates = pages.filter(F.col("url").startswith(root + urls.COUNTRY_PATH))
-    docs = answered_requests(requests, candidates, leagues=layouts.LEAGUE_LIST)
+    docs = answered_requests(requests, pages.in_role("leagues"))
     entries = league_entries(docs).withColumn("league_url", urls.absolute_url("league_url", root))
     screened = materialize(validate_leagues(entries))
     records = with_accepted_entries(docs, screened, "leagues", LEAGUE_FIELDS)
     run_together(
-        pages.sparkSession,
+        countries.sparkSession,
         lambda: write_json_records(records.orderBy("doc_id"), f"{out_dir}/league_docs.jsonl"),
         lambda: write_rejected(screened, out_dir, "crawled_leagues"),
     )
@@ -49,7 +49,7 @@ def export_leagues(countries: DataFrame, pages: DataFrame, out_dir: str, root: s
 
 def export_teams(
     league_docs: DataFrame,
-    pages: DataFrame,
+    pages: Pages,
     out_dir: str,
     seasons: Sequence[int] = CRAWL_SEASONS,
     root: str = urls.SITE_ROOT,
@@ -59,40 +59,24 @@ def export_teams(
     leagues = strip_names(distinct_leagues(listed.filter(has_text("country_name") & has_text("league_name"))))
     url = urls.season_url("league_url", "season")
     requests = expand_seasons(leagues, seasons).select(url.alias("url"), *LEAGUE_SEASON)
-    docs = answered_requests(requests, pages.filter(F.col("url").contains(urls.SEASON_QUERY)), teams=layouts.TEAM_LIST)
+    docs = answered_requests(requests, pages.in_role("teams"))
     entries = team_entries(docs).withColumn("team_url", urls.absolute_url("team_url", root))
     screened = materialize(clean_teams(entries, require_url=True))
     records = nest_children(accepted(screened), ["doc_id", "saved_at", *LEAGUE_SEASON], "pos", "teams", TEAM_FIELDS)
     run_together(
-        pages.sparkSession,
+        league_docs.sparkSession,
         lambda: write_json_records(records.orderBy("doc_id"), f"{out_dir}/team_docs.jsonl"),
         lambda: write_rejected(screened, out_dir, "crawled_teams"),
     )
     return accepted(screened).select(*LEAGUE_SEASON, *TEAM_FIELDS)
 
 
-def _pages_in_every_role(pages: DataFrame) -> DataFrame:
-    """Each current page as a team's header, as a squad and as a stats page, wherever it could be one.
-
-    A page's role follows from the link that leads to it, which is known only after a join. Parsing first lets the
-    joins move what was found instead of HTML, and Parquet lets each of them read only its own role.
-    """
-    html = F.col("html")
-    possible = {
-        "header": html.contains(layouts.HEADER_PREFIX) | html.contains(layouts.TAB_BAR),
-        "squad": html.contains(layouts.NAME_CELL),
-        "stats": F.col("url").contains(urls.STATS_PATH),
-    }
-    roles = {"header": layouts.TEAM_HEADER, "squad": layouts.SQUAD_LIST, "stats": layouts.STATS_LIST}
-    return store(current_pages(pages, possible, **roles))
-
-
-def _with_players(teams: DataFrame, parsed: DataFrame, root: str) -> DataFrame:
+def _with_players(teams: DataFrame, pages: Pages, current: DataFrame, root: str) -> DataFrame:
     """``teams`` with the list of their ``players``, from the linked squad page and the team's own stats page."""
 
     def with_page(rows: DataFrame, role: str, url: Column) -> DataFrame:
-        pages = parsed.filter(F.col(role).isNotNull()).select("url", role)
-        return skew_join(rows.withColumn("url", url), pages, ["url"]).drop("url")
+        in_role = current.filter(F.col(role).isNotNull()).select("url", role)
+        return pages.join(rows.withColumn("url", url), in_role, ["url"]).drop("url")
 
     with_squads = with_page(teams, "squad", urls.absolute_url("squad_link", root))
     with_stats = with_page(with_squads, "stats", urls.stats_url("team_url"))
@@ -106,10 +90,10 @@ def _with_headers(team_docs: DataFrame, parsed: DataFrame) -> DataFrame:
     return screen(wanted, {"no_page": F.col("fetched_at").isNull()})
 
 
-def crawled_teams(team_docs: DataFrame, pages: DataFrame, root: str = urls.SITE_ROOT) -> DataFrame:
+def crawled_teams(team_docs: DataFrame, pages: Pages, root: str = urls.SITE_ROOT) -> DataFrame:
     """A row per listed team that has a page: its listing, the fetch and the header of that page, and its players."""
-    parsed = _pages_in_every_role(pages)
-    return _with_players(accepted(_with_headers(team_docs, parsed)), parsed, root)
+    current = pages.current()
+    return _with_players(accepted(_with_headers(team_docs, current)), pages, current, root)
 
 
 def _as_records(teams: DataFrame) -> DataFrame:
@@ -121,18 +105,18 @@ def _as_records(teams: DataFrame) -> DataFrame:
     return nested.select("doc_id", "saved_at", *LEAGUE_SEASON, "teams")
 
 
-def export_details(team_docs: DataFrame, pages: DataFrame, out_dir: str, root: str = urls.SITE_ROOT) -> DataFrame:
+def export_details(team_docs: DataFrame, pages: Pages, out_dir: str, root: str = urls.SITE_ROOT) -> DataFrame:
     """Write the keyed document of every team that has a page. Returns its records."""
-    parsed = _pages_in_every_role(pages)
-    screened = assign_ids(_with_headers(team_docs, parsed), FILE_ORDER, "place", is_accepted())
+    current = pages.current()
+    screened = assign_ids(_with_headers(team_docs, current), FILE_ORDER, "place", is_accepted())
 
     def export() -> DataFrame:
-        records = materialize(_as_records(_with_players(accepted(screened), parsed, root)))
+        records = materialize(_as_records(_with_players(accepted(screened), pages, current, root)))
         write_keyed_details(records, f"{out_dir}/detail_docs.jsonl")
         return records
 
     unseen = screened.select("team_url", *LEAGUE_SEASON, "reason")
-    return run_together(pages.sparkSession, export, lambda: write_rejected(unseen, out_dir, "crawled_details"))[0]
+    return run_together(team_docs.sparkSession, export, lambda: write_rejected(unseen, out_dir, "crawled_details"))[0]
 
 
 def crawl_leagues(
@@ -141,6 +125,7 @@ def crawl_leagues(
     out_dir: str | None = None,
     *,
     default_countries: bool = False,
+    page_store: str | None = None,
     root: str = urls.SITE_ROOT,
 ) -> DataFrame:
     """Turn the stored pages of the listed countries into valid leagues, each URL once.
@@ -148,7 +133,7 @@ def crawl_leagues(
     With ``default_countries``, England, France, Germany, Italy and Spain take the place of the country list.
     """
     countries = read_countries_to_crawl(spark, data_dir, default_countries)
-    pages = read_table(spark, data_dir, "site_pages")
+    pages = pages_for_crawl(read_table(spark, data_dir, "site_pages"), page_store)
     return export_leagues(countries, pages, output_folder(spark, out_dir, "crawl_leagues"), root)
 
 
@@ -158,12 +143,13 @@ def crawl_teams(
     out_dir: str | None = None,
     *,
     leagues: str | None = None,
+    page_store: str | None = None,
     seasons: Sequence[int] = CRAWL_SEASONS,
     root: str = urls.SITE_ROOT,
 ) -> DataFrame:
     """Turn the stored pages of every known league and season into cleaned teams, each URL once."""
     league_docs = read_table(spark, data_dir, "league_docs", leagues, missing_ok=True)
-    pages = read_table(spark, data_dir, "site_pages")
+    pages = pages_for_crawl(read_table(spark, data_dir, "site_pages"), page_store)
     return export_teams(league_docs, pages, output_folder(spark, out_dir, "crawl_teams"), seasons, root)
 
 
@@ -173,10 +159,11 @@ def crawl_team_details(
     out_dir: str | None = None,
     *,
     teams: str | None = None,
+    page_store: str | None = None,
     root: str = urls.SITE_ROOT,
 ) -> DataFrame:
     """Combine each team's header, squad and stats pages: a row per player, or one for a team without any."""
     team_docs = read_table(spark, data_dir, "team_docs", teams, missing_ok=True)
-    pages = read_table(spark, data_dir, "site_pages")
+    pages = pages_for_crawl(read_table(spark, data_dir, "site_pages"), page_store)
     records = export_details(team_docs, pages, output_folder(spark, out_dir, "crawl_team_details"), root)
     return flatten(records, "teams").select("team_url", *LEAGUE_SEASON, *HEADER_FIELDS, F.inline_outer("players"))

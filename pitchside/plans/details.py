@@ -14,16 +14,16 @@ from pitchside.entities.details import (
     identify_teams,
     read_current_teams,
 )
+from pitchside.entities.page_store import Pages, pages_for_crawl
 from pitchside.functions.arrays import count_present, list_length, sum_present
 from pitchside.functions.urls import SITE_ROOT
-from pitchside.operators.joins import upsert
 from pitchside.operators.reshape import flatten, nest_children
 from pitchside.operators.screening import accepted
 from pitchside.plans.crawl import crawled_teams
 from pitchside.schemas import HEADER_FIELDS, LEAGUE_SEASON, TEAM_IDENTITY
-from pitchside.sources.documents import DETAIL_FEED, scan_or_empty
-from pitchside.sources.exports import read_json_export, write_keyed_details, write_rejected, write_table
-from pitchside.sources.storage import committed_versions, version_folder
+from pitchside.sources.documents import DETAIL_FEED
+from pitchside.sources.exports import read_json_export, write_keyed_details, write_rejected
+from pitchside.sources.merge_store import MergeStore
 from pitchside.sources.tables import read_table
 from pitchside.workspace import materialize, output_folder, run_together, store
 
@@ -67,20 +67,9 @@ def export_team_details(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def _store_of(out_dir: str) -> str:
-    return f"{out_dir}/team_details"
-
-
-def merge_team_details(updates: DataFrame, table: str, even_if_older: bool = False) -> DataFrame:
-    """Merge the teams ``updates`` into the latest version of ``table``, if any, and store that as its next version.
-
-    The version that is read is never written to, so a stop at any point loses nothing.
-    """
-    spark = updates.sparkSession
-    latest = max(committed_versions(spark, table), default=-1)
-    stored = scan_or_empty(spark, version_folder(table, latest), "parquet", STORED_TEAM)
-    merged = upsert(stored, updates.to(STORED_TEAM), TEAM_IDENTITY, SAVE_ORDER, even_if_older)
-    return write_table(merged, version_folder(table, latest + 1))
+def team_store(spark: SparkSession, out_dir: str) -> MergeStore:
+    """The teams that runs have merged into ``out_dir``, with their players. A merge leaves other seasons alone."""
+    return MergeStore(spark, f"{out_dir}/team_details", STORED_TEAM, TEAM_IDENTITY, SAVE_ORDER, "season")
 
 
 def upsert_team_details(
@@ -91,17 +80,17 @@ def upsert_team_details(
     If nothing is stored yet, the teams saved before ``since`` are stored first. No run removes a stored team.
     """
     out_dir = output_folder(spark, out_dir, "upsert_team_details")
-    entries = detail_entries(read_table(spark, data_dir, "detail_docs"))
+    teams, entries = team_store(spark, out_dir), detail_entries(read_table(spark, data_dir, "detail_docs"))
 
-    def merge() -> DataFrame:
-        table, updates, is_later = _store_of(out_dir), accepted(entries), F.col("saved_at") >= since
-        if not committed_versions(spark, table):
-            merge_team_details(updates.filter(~is_later), table)
+    def merge() -> None:
+        updates, is_later = accepted(entries), F.col("saved_at") >= since
+        if not teams.exists():
+            teams.merge(updates.filter(~is_later))
             updates = updates.filter(is_later)
-        return merge_team_details(updates, table)
+        teams.merge(updates)
 
-    merged, _ = run_together(spark, merge, lambda: write_rejected(entries, out_dir, "team_details"))
-    return merged.select(
+    run_together(spark, merge, lambda: write_rejected(entries, out_dir, "team_details"))
+    return teams.read().select(
         *TEAM_IDENTITY,
         "action",
         "doc_id",
@@ -112,7 +101,7 @@ def upsert_team_details(
     )
 
 
-def merge_crawl(team_docs: DataFrame, pages: DataFrame, out_dir: str, root: str = SITE_ROOT) -> DataFrame:
+def merge_crawl(team_docs: DataFrame, pages: Pages, out_dir: str, root: str = SITE_ROOT) -> DataFrame:
     """Crawl the listed teams that have pages, and merge them into whatever ``out_dir`` holds. Returns all teams.
 
     A crawled team replaces the stored one of its identity whole, whenever it was fetched. It is dated by the fetch.
@@ -120,22 +109,29 @@ def merge_crawl(team_docs: DataFrame, pages: DataFrame, out_dir: str, root: str
     fetch = {"saved_at": F.col("fetched_at"), "doc_id": F.col("fetch_id"), "pos": F.lit(0)}
     crawled = store(identify_teams(crawled_teams(team_docs, pages, root).withColumns(fetch)))
     write_rejected(crawled, out_dir, "crawled_without_identity")
-    return merge_team_details(accepted(crawled), _store_of(out_dir), even_if_older=True)
+    teams = team_store(team_docs.sparkSession, out_dir)
+    teams.merge(accepted(crawled), even_if_older=True)
+    return teams.read()
 
 
 def merge_new_crawl(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, root: str = SITE_ROOT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    page_store: str | None = None,
+    root: str = SITE_ROOT,
 ) -> DataFrame:
     """Carry the team details in ``out_dir`` forward: merge the fetched teams in, and keep all that were not reached.
 
     An empty store is first filled with the current teams of ``detail_docs``, if the data folder has that table.
     """
     out_dir = output_folder(spark, out_dir, "merge_new_crawl")
-    if not committed_versions(spark, _store_of(out_dir)):
+    if not (teams := team_store(spark, out_dir)).exists():
         saved = detail_entries(read_table(spark, data_dir, "detail_docs", missing_ok=True))
-        merge_team_details(accepted(saved), _store_of(out_dir))
+        teams.merge(accepted(saved))
     team_docs, pages = (read_table(spark, data_dir, name) for name in ("team_docs", "site_pages"))
-    return merge_crawl(team_docs, pages, out_dir, root).select(
+    return merge_crawl(team_docs, pages_for_crawl(pages, page_store), out_dir, root).select(
         *TEAM_IDENTITY,
         "action",
         F.when(F.col("action") != "kept", F.col("team_url")).alias("team_url"),

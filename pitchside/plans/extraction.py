@@ -1,17 +1,25 @@
-"""Typed rows from one kind of page at a time."""
+"""Typed rows from one kind of page at a time, and the store of all parsed pages."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.entities.details import header_facts
-from pitchside.entities.fetches import current_pages_of_kind, is_ok
+from pitchside.entities.fetches import FETCH_ORDER, current_pages_of_kind, is_ok
+from pitchside.entities.page_store import ROLE_OF_KIND, PageStore
 from pitchside.entities.squads import page_figures, page_profiles
+from pitchside.functions.arrays import compact_strings
 from pitchside.functions.text import strip_to_null
 from pitchside.functions.urls import SITE_ROOT, absolute_url
+from pitchside.operators.dedup import dedup_latest
+from pitchside.operators.joins import lookup
 from pitchside.sources import layouts
 from pitchside.sources.pages import parse_pages
 from pitchside.sources.tables import read_table
-from pitchside.workspace import materialize
+from pitchside.workspace import materialize, output_folder
+
+NEW_FETCHES_SINCE = datetime(2024, 3, 15, tzinfo=UTC)
 
 
 def _current(spark: SparkSession, data_dir: str, kind: str, layout: layouts.Layout) -> DataFrame:
@@ -47,3 +55,44 @@ def extraction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = materialize(found.distinct())
     one_row_per_kind = counts.groupBy(kind).agg(F.sum("list_rows").alias("kind_rows"))
     return counts.join(F.broadcast(one_row_per_kind), "kind").select(*counts.columns, "kind_rows")
+
+
+def describe_fetches(stored: DataFrame) -> DataFrame:
+    """The parsed fetches of the five kinds of page: which is the latest of its URL, and the rows and names on each."""
+    kind = F.col("kind")
+    names_on = {
+        "country": F.col("leagues.league_name"),
+        "league": F.col("teams.team_name"),
+        "team": F.array("header.team_name"),
+        "squad": F.col("squad.player_name"),
+        "stats": F.col("stats.player_name"),
+    }
+    names = F.coalesce(*[F.when(kind == known, listed) for known, listed in names_on.items()])
+    fetches = stored.filter(kind.isin(*ROLE_OF_KIND))
+    latest = dedup_latest(fetches, ["url"], FETCH_ORDER).select("fetch_id", F.lit(True).alias("is_latest"))
+    described = fetches.select(
+        "fetch_id",
+        "url",
+        kind,
+        "run",
+        F.when(kind == "team", 0).otherwise(F.size(names)).alias("list_rows"),
+        F.array_join(compact_strings(names), "|").alias("names"),
+    )
+    marked = lookup(described, latest, ["fetch_id"]).fillna({"is_latest": False})
+    return marked.select("fetch_id", "url", kind, "run", "is_latest", "list_rows", "names")
+
+
+def parse_new_fetches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, since: datetime = NEW_FETCHES_SINCE
+) -> DataFrame:
+    """Parse the fetches that the store ``parsed_pages`` in ``out_dir`` lacks, and describe all that it then holds.
+
+    An empty store is first filled, in a run of its own, with the fetches made before ``since``. The crawl stages can
+    take the store as their ``page_store``.
+    """
+    parsed = PageStore(spark, f"{output_folder(spark, out_dir, 'parse_new_fetches')}/parsed_pages")
+    pages = read_table(spark, data_dir, "site_pages")
+    if not parsed.runs():
+        parsed.add(pages.filter(F.col("fetched_at") < since))
+    parsed.add(pages)
+    return describe_fetches(parsed.fetches())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.entities import relations
+from pitchside.entities.page_store import pages_for_crawl
 from pitchside.entities.relations import LEAGUES, PLAYERS, TEAMS
 from pitchside.functions.columns import aliased
 from pitchside.functions.urls import SITE_ROOT
@@ -48,17 +49,19 @@ def refresh_from_pages(
     out_dir: str | None = None,
     *,
     default_countries: bool = False,
+    page_store: str | None = None,
     seasons: Sequence[int] = crawl.CRAWL_SEASONS,
     root: str = SITE_ROOT,
 ) -> DataFrame:
     """Go from stored pages to tables and reports, and return the totals of each loaded league.
 
     A stage leaves a mark in ``out_dir/finished`` once all of its output is written. A restart with the same
-    ``out_dir`` skips the marked stages; new pages need a new ``out_dir``.
+    ``out_dir`` skips the marked stages; new pages need a new ``out_dir``. Runs that share the folder of a
+    ``page_store`` parse each fetch once between them.
     """
     out_dir = output_folder(spark, out_dir, "refresh_from_pages")
     country_list = read_countries_to_crawl(spark, data_dir, default_countries)
-    pages = read_table(spark, data_dir, "site_pages")
+    pages = pages_for_crawl(read_table(spark, data_dir, "site_pages"), page_store)
 
     def stage(name: str, work: Callable[[], object]) -> None:
         mark = f"{out_dir}/finished/{name}"

@@ -102,10 +102,9 @@ def _header(page: Element) -> tuple:
     )
 
 
-def _squad_player(row: Element) -> tuple | None:
+def _squad_player(row: Element) -> tuple:
     title = _cells(row, NAME_CELL)
-    if not (name := _text(_inside(_inside(title, "td", MAIN_LINK), "a"))):
-        return None
+    name = _text(_inside(_inside(title, "td", MAIN_LINK), "a"))
     cells = _cells(row, CENTRED)
     flags = [flag.attrs.get("alt") or None for flag in _inside(cells[2:3], "img", FLAG)]
     club, origin = (_attribute(_inside(cells[place : place + 1], "img"), "alt") or None for place in (3, 7))
@@ -114,9 +113,8 @@ def _squad_player(row: Element) -> tuple | None:
     return name, _text(_inside(title, "tr"), 1), birth, flags, club, height, foot, joined, origin, value
 
 
-def _stats_player(row: Element) -> tuple | None:
-    if not (name := _text(_inside(_inside(row.find_all("table", INNER_TABLE), "td", MAIN_LINK), "a"))):
-        return None
+def _stats_player(row: Element) -> tuple:
+    name = _text(_inside(_inside(row.find_all("table", INNER_TABLE), "td", MAIN_LINK), "a"))
     return name, [cell.text for cell in _cells(row, CENTRED)], _text(_cells(row, RIGHT))
 
 

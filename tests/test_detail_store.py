@@ -1,16 +1,23 @@
 """The store of team details across runs."""
 
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchside.plans import details
 from pitchside.schemas import LEAGUE_SEASON
+from pitchside.sources.merge_store import MergeStore
+from pitchside.sources.versions import Version
 from tests import handmade, plain
 from tests.compare import assert_same_rows, read_rows, rows_of
 
 
-def saves(folder, *teams):
+def saves(folder, *teams, season=2022):
     """A data folder with one save per pair of a team's name and the minute; the cut-off falls on minute 240."""
-    context = {"country_name": "Aland", "league_name": "North", "season": 2022}
+    context = {"country_name": "Aland", "league_name": "North", "season": season}
     docs = [
         {"doc_id": minute, "saved_at": handmade.at(minute), **context, "teams": [{"team_name": name}]}
         for name, minute in teams
@@ -23,18 +30,77 @@ def test_a_later_run_keeps_the_teams_of_earlier_ones_even_after_a_stop(spark, tm
         merged = details.upsert_team_details(spark, saves(tmp_path / f"in{len(teams)}", *teams), out_dir)
         return sorted(rows_of(merged.select("team_name", "action", "doc_id")))
 
-    def write_half_and_stop(rows, folder):
-        rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    def write_half_and_stop(teams, rows, name):
+        write(teams, rows.limit(1), name)
         raise InterruptedError
 
-    first = [("A", 1), ("B", 2), ("B", 300)]
+    first, write = [("A", 1), ("B", 2), ("B", 300)], MergeStore._write
     assert run(*first) == [("A", "kept", 1), ("B", "replaced", 300)]
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
-        stopped.setattr(details, "write_table", write_half_and_stop)
+        stopped.setattr(MergeStore, "_write", write_half_and_stop)
         run(*first)
     assert run(("C", 400), ("B", 3)) == [("A", "kept", 1), ("B", "kept", 300), ("C", "inserted", 400)]
 
 
+def test_a_merge_neither_reads_nor_rewrites_another_season(spark, tmp_path, out_dir):
+    for season in (2021, 2022):
+        details.upsert_team_details(spark, saves(tmp_path / str(season), ("A", 1), ("B", 2), season=season), out_dir)
+    [other_season] = Path(out_dir).glob("team_details/*/season=2021/*/*.parquet")
+    content, before = other_season.read_bytes(), set(Path(out_dir, "team_details").rglob("*.parquet"))
+
+    other_season.write_bytes(b"Made-up bytes, on which any reader fails.")
+    details.upsert_team_details(spark, saves(tmp_path / "later", ("B", 300)), out_dir)
+    assert details.team_store(spark, out_dir).read().filter("season = 2022").count() == 2
+    other_season.write_bytes(content)
+
+    [written] = set(Path(out_dir, "team_details").rglob("*.parquet")) - before
+    assert written.parent.parent.name == "season=2022"
+    assert_same_rows(
+        details.team_store(spark, out_dir).read().select("season", "team_name", "action"),
+        [(2021, "A", "kept"), (2021, "B", "kept"), (2022, "A", "kept"), (2022, "B", "replaced")],
+    )
+
+
+@pytest.fixture
+def numbers(spark, mounted):
+    schema = T.StructType.fromDDL("id bigint, parity int, seen int")
+    return MergeStore(spark, f"{mounted}/numbers", schema, ["parity", "id"], ["seen"], "parity", bucket_rows=100)
+
+
+def seen(spark, ids, time):
+    return spark.range(ids.start, ids.stop, ids.step).withColumns({"parity": F.col("id") % 2, "seen": F.lit(time)})
+
+
+def test_buckets_multiply_as_the_store_grows_and_one_row_rewrites_one(spark, numbers):
+    expected, files = {}, []
+    for time, ids in enumerate([range(60), range(0, 1000, 2), range(30, 90), range(4, 5)]):
+        numbers.merge(seen(spark, ids, time))
+        expected |= dict.fromkeys(ids, time)
+        files.append(set(numbers.read().inputFiles()))
+    assert_same_rows(numbers.read().select("id", "seen"), expected.items())
+    assert list(map(len, files)) == [2, 9, 9, 9] and len(files[3] - files[2]) == 1
+
+    replace(numbers, bucket_rows=10_000).merge(seen(spark, range(2, 6, 2), 3))
+    assert_same_rows(numbers.read().filter("action != 'kept'").select("id", "action"), [(2, "replaced")])
+
+
+def test_updates_that_change_between_their_two_readings_lose_nothing(spark, numbers, monkeypatch):
+    numbers.merge(seen(spark, range(10), 0))
+    plan = MergeStore._plan
+    monkeypatch.setattr(MergeStore, "_plan", lambda store, stored, rows: plan(store, stored, rows.filter("id = 0")))
+    with pytest.raises(RuntimeError, match="updates changed"):
+        numbers.merge(seen(spark, range(2), 1))
+    assert_same_rows(numbers.read().select("id", "seen"), [(number, 0) for number in range(10)])
+
+
+def test_of_two_runs_from_the_same_version_only_the_first_commits(spark, any_store):
+    one, other = (Version.latest(spark, any_store) for _ in range(2))
+    one.commit({"by": "one"})
+    with pytest.raises(FileExistsError):
+        other.commit({"by": "other"})
+    assert Version.latest(spark, any_store).note == {"by": "one"}
+
+
 def merged_by_hand(data_dir):
     def identity(country, league, season, name):
         key = (plain.strip(country), plain.strip(league), season, plain.strip(name))

@@ -34,7 +34,8 @@ def test_country_files(spark, any_data):
     assert_same_rows(feeds.read_country_files(spark, any_data), expected)
 
 
-def test_deliveries_load_like_the_tables_of_their_records(spark, odd_data, tmp_path):
+@pytest.fixture(scope="module")
+def odd_deliveries_as_tables(spark, odd_data, tmp_path_factory):
     def records(feed):
         sound = f"({feeds_sql.FILE_STATES}) JOIN delivered_files USING (file_id, feed) WHERE state = 'ok'"
         statement = f"SELECT file_text, epoch(delivered_at) FROM {sound} AND feed = '{feed.name}' ORDER BY 2, file_id"
@@ -46,12 +47,31 @@ def test_deliveries_load_like_the_tables_of_their_records(spark, odd_data, tmp_p
                 yield {"saved_at": datetime.fromtimestamp(delivered_at, UTC), **(record or {})}
 
     tables = {feed.table: [{"doc_id": n, **record} for n, record in enumerate(records(feed))] for feed in JSON_FEEDS}
-    as_tables = handmade.write_tables(
-        tmp_path, country_list=feeds.read_country_files(spark, odd_data).toArrow().to_pylist(), **tables
-    )
-    assert_same_rows(
-        feeds.load_delivered_files(spark, odd_data), rows_of(run_sql(warehouse_sql.LOAD_ACCOUNTS, as_tables))
-    )
+    country_list = feeds.read_country_files(spark, odd_data).toArrow().to_pylist()
+    return handmade.write_tables(tmp_path_factory.mktemp("delivered"), country_list=country_list, **tables)
+
+
+def test_deliveries_load_like_the_tables_of_their_records(spark, odd_data, odd_deliveries_as_tables):
+    expected = run_sql(warehouse_sql.LOAD_ACCOUNTS, odd_deliveries_as_tables)
+    assert_same_rows(feeds.load_delivered_files(spark, odd_data), rows_of(expected))
+
+
+def tables_after(run, outcome, data_dir):
+    figures = f"SELECT {run}, 'table', table_name, '{outcome}', loaded_rows, value_sum"
+    return rows_of(run_sql(f"{figures} FROM ({warehouse_sql.LOAD_ACCOUNTS})", data_dir))
+
+
+def test_the_guard_keeps_the_tables_until_the_damaged_files_are_withdrawn(spark, odd_data, odd_deliveries_as_tables):
+    damaged = rows_of(run_sql(feeds_sql.DAMAGED_DELIVERIES, odd_data))
+    assert {state for _, state in damaged} == {"missing", "empty", "malformed"}
+    expected = [(1, "file", str(file_id), state, None, None) for file_id, state in damaged]
+    expected += tables_after(1, "kept", odd_data) + tables_after(2, "replaced", odd_deliveries_as_tables)
+    assert_same_rows(feeds.guard_warehouse_refresh(spark, odd_data), expected)
+
+
+def test_without_damage_both_runs_of_the_guard_go_through(spark, no_data):
+    expected = tables_after(1, "replaced", no_data) + tables_after(2, "replaced", no_data)
+    assert_same_rows(feeds.guard_warehouse_refresh(spark, no_data), expected)
 
 
 def test_malformed_files_are_set_aside(spark, odd_data, out_dir):
@@ -97,9 +117,9 @@ def test_no_teams_leave_no_document(spark, odd_data, no_data, out_dir):
 def test_merging_the_same_updates_again_changes_nothing(spark, odd_data, out_dir):
     details.upsert_team_details(spark, odd_data, out_dir)
     entries = detail_entries(read_table(spark, odd_data, "detail_docs"))
-    again = details.merge_team_details(
-        latest_saves(entries.filter(F.col("saved_at") >= details.UPDATES_SINCE)), f"{out_dir}/team_details"
-    )
+    teams = details.team_store(spark, out_dir)
+    teams.merge(latest_saves(entries.filter(F.col("saved_at") >= details.UPDATES_SINCE)))
+    again = teams.read()
     whole = F.to_json(F.struct(*latest_saves(entries).columns))
     assert_same_rows(again.select(whole, "action"), rows_of(latest_saves(entries).select(whole, F.lit("kept"))))
     set_aside = spark.read.parquet(f"{out_dir}/rejected/team_details")
