@@ -1,18 +1,19 @@
 """Sinks that take each batch exactly once, and running streams until they have caught up."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from pitchside.operators.dedup import dedup_latest
 from pitchside.sources.documents import no_rows, scan_or_empty
-from pitchside.sources.storage import committed_versions, version_folder
+from pitchside.sources.storage import committed_versions, matching_paths, version_folder
 
 SNAPSHOT_EVERY = 20
 
@@ -43,6 +44,9 @@ class MergedTable:
     reduces rows of several batches to the current ones; it runs when the table is read, and for a full snapshot
     every ``snapshot_every`` batches, after which the earlier folders are no longer read. Where arriving rows can
     lose against stored ones, ``winners`` picks from the stored rows and a batch those that are to be written.
+
+    ``shard`` divides the table by a small number that rows of one key share. A batch then reads only the shards that
+    it has rows for, and a snapshot leaves out those that have not changed.
     """
 
     changes: DataFrame
@@ -50,32 +54,48 @@ class MergedTable:
     merge: Callable[[DataFrame], DataFrame]
     snapshot_every: int = SNAPSHOT_EVERY
     winners: Callable[[DataFrame, DataFrame], DataFrame] = lambda stored, batch: batch
+    shard: Column | None = None
 
     @classmethod
     def keyed(cls, changes: DataFrame, folder: str, key: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY) -> Self:
         """The table of a streaming aggregation, in which the latest batch's row for each ``key`` is current."""
         return cls(changes, folder, lambda rows: dedup_latest(rows, key, ["batch_id"]), snapshot_every)
 
-    def _stored(self, spark: SparkSession, before: float = float("inf")) -> DataFrame:
+    def _folders(self, spark: SparkSession, before: float = float("inf")) -> dict[int, list[str]]:
+        """For each shard, the folders of the committed batches from its last snapshot on."""
+        committed, folders = set(committed_versions(spark, self.folder)), defaultdict(list)
+        for folder in sorted(matching_paths(spark, f"{self.folder}/version-*/shard=*")):
+            batch_id, shard = map(int, folder.rpartition("/version-")[2].split("/shard="))
+            if batch_id in committed and batch_id < before:
+                folders[shard] = [*folders[shard], folder] if batch_id % self.snapshot_every else [folder]
+        return folders
+
+    def _scan(self, spark: SparkSession, shards: Iterable[list[str]]) -> DataFrame:
         schema = T.StructType([*self.changes.schema, T.StructField("batch_id", T.LongType())])
-        batches = [batch for batch in committed_versions(spark, self.folder) if batch < before]
-        snapshot = max((batch for batch in batches if batch % self.snapshot_every == 0), default=0)
-        folders = [version_folder(self.folder, batch) for batch in batches if batch >= snapshot]
+        folders = [folder for of_shard in shards for folder in of_shard]
         return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        number = F.lit(batch_id).cast("bigint")
-        earlier, arriving = self._stored(batch.sparkSession, before=batch_id), batch.withColumn("batch_id", number)
-        is_snapshot = batch_id % self.snapshot_every == 0
+        spark, number, shard, touched = batch.sparkSession, F.lit(batch_id).cast("bigint"), F.lit(0), {0}
+        folders, is_snapshot = self._folders(spark, before=batch_id), batch_id % self.snapshot_every == 0
+        if self.shard is not None:
+            shard, touched = self.shard, set(folders and batch.agg(F.collect_set(self.shard)).first()[0])
+        if is_snapshot:
+            touched |= {changed for changed, of_shard in folders.items() if len(of_shard) > 1}
+        earlier, arriving = self._scan(spark, [folders[one] for one in touched]), batch.withColumn("batch_id", number)
         rows = self.merge(earlier.unionByName(arriving)) if is_snapshot else self.winners(earlier, arriving)
-        rows.withColumn("batch_id", number).write.parquet(version_folder(self.folder, batch_id), "overwrite")
+        placed = rows.withColumns({"batch_id": number, "shard": shard})
+        placed.write.option("partitionOverwriteMode", "static").parquet(
+            version_folder(self.folder, batch_id), "overwrite", "shard"
+        )
 
     def writer(self) -> DataStreamWriter:
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self.write_batch)
         return writer.option("checkpointLocation", f"{self.folder}/progress")
 
     def read(self) -> DataFrame:
-        return self.merge(self._stored(self.changes.sparkSession)).select(*self.changes.columns)
+        spark = self.changes.sparkSession
+        return self.merge(self._scan(spark, self._folders(spark).values())).select(*self.changes.columns)
 
 
 def catch_up(spark: SparkSession, *tables: AppendedTable | MergedTable) -> None:

@@ -1,11 +1,12 @@
 """Squad rows and stats pages as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.entities.records import strip_names
 from pitchside.entities.squads import squad_members, unpack_stats
 from pitchside.functions.numbers import parse_player_value
+from pitchside.functions.urls import url_tail
 from pitchside.operators.joins import join_large, lookup
 from pitchside.sources.tables import stream_table
 from pitchside.streaming.sinks import AppendedTable, MergedTable, catch_up
@@ -16,6 +17,7 @@ PAIRING_MINUTES = 60
 PAIRED_FIGURES = ("appearance", "goals", "assists", "minutes_played")
 
 _PLAYER_FIELDS = ("player_name", "player_position", "market_value")
+_SHARDS = 100
 
 
 def _arriving_players(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -28,6 +30,11 @@ def _current_squads(rows: DataFrame) -> DataFrame:
     return squad_members(rows, *_PLAYER_FIELDS)
 
 
+def _season_shard() -> Column:
+    """The last two digits of the season in a team's URL. URLs of any other form are spread over the shards."""
+    return F.pmod(F.coalesce(url_tail("team_url").try_cast("int"), F.hash("team_url")), F.lit(_SHARDS))
+
+
 def _new_members(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """The ``arriving`` rows, once each, that belong to their team's latest visit and are not stored yet."""
     touched = lookup(stored, arriving.select("team_url").distinct(), ["team_url"], "left_semi")
@@ -40,11 +47,12 @@ def stream_squad_upsert(
     """Keep a table of current squads, in which a newer visit replaces a team's whole squad.
 
     A batch is compared with the stored squads of the teams that it touches, so neither a late older visit nor a
-    repeated row is ever written. The table itself is the only state: the stream holds nothing between batches.
+    repeated row is ever written. Other seasons are not even read. The table itself is the only state: the stream
+    holds nothing between batches.
     """
     folder = f"{output_folder(spark, out_dir, 'stream_squad_upsert')}/squads"
     players = _arriving_players(spark, data_dir, files_per_batch)
-    table = MergedTable(players, folder, _current_squads, winners=_new_members)
+    table = MergedTable(players, folder, _current_squads, winners=_new_members, shard=_season_shard())
     catch_up(spark, table)
     return table.read()
 

@@ -1,6 +1,7 @@
 """Streams must end with the same tables for any batches, order of arrival and restarts."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -87,10 +88,29 @@ def test_neither_a_late_older_visit_nor_a_repeated_row_is_stored(spark, tmp_path
     for number, batch in enumerate(batches):
         handmade.write_rows(tmp_path / "squad_rows.parquet" / f"{number}.parquet", "squad_rows", batch)
         squads.stream_squad_upsert(spark, str(tmp_path), out_dir)
-    stored = spark.read.parquet(f"{out_dir}/squads/version-*").select("team_url", "visit_id", "row_pos")
+    stored = spark.read.parquet(f"{out_dir}/squads/version-*/shard=*").select("team_url", "visit_id", "row_pos")
     assert_same_rows(stored, [("a", 5, 0), ("a", 5, 1), ("b", 4, 0)])
 
 
+def test_a_batch_of_squads_reads_no_other_season(spark, tmp_path, out_dir, monkeypatch):
+    def arrive(visit, *seasons):
+        about = {"fetched_at": handmade.at(visit), "row_pos": 0}
+        rows = [about | {"team_url": handmade.team_path(1, season), "visit_id": visit + season} for season in seasons]
+        handmade.write_rows(tmp_path / "squad_rows.parquet" / f"{visit}.parquet", "squad_rows", rows)
+        return squads.stream_squad_upsert(spark, str(tmp_path), out_dir)
+
+    arrive(0, 2021, 2022)
+    [other_season] = Path(out_dir).glob("squads/*/shard=21/*.parquet")
+    content = other_season.read_bytes()
+    # Made-up bytes, on which any reader fails.
+    other_season.write_bytes(bytes(len(content)))
+    with monkeypatch.context() as without_result:
+        without_result.setattr(MergedTable, "read", lambda table: None)
+        arrive(100, 2022)
+    other_season.write_bytes(content)
+    assert_same_rows(arrive(200).select("visit_id"), [(2021,), (2122,)])
+
+
 def test_squads_merge_without_adaptive_execution(spark, odd_data, settings):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"})
     assert_same_rows(squads.stream_squad_upsert(spark, odd_data), stated(results_sql.CURRENT_SQUADS)(odd_data))
@@ -110,4 +130,15 @@ def test_a_snapshot_makes_earlier_batches_unnecessary(spark, out_dir):
     for batch_id in (0, 1, 2, 3, 3, 4):
         table.write_batch(changes(batch_id), batch_id)
     assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
-    assert {Path(file).parent.name[-1] for file in table.read().inputFiles()} == {"3", "4"}
+    assert {Path(file).parent.parent.name[-1] for file in table.read().inputFiles()} == {"3", "4"}
+
+
+def test_a_snapshot_leaves_out_the_shards_that_have_not_changed(spark, out_dir):
+    def changes(batch_id, ids):
+        return spark.range(3).filter(F.col("id").isin(ids)).withColumn("seen", F.lit(batch_id))
+
+    table = replace(MergedTable.keyed(changes(0, []), out_dir, ["id"], snapshot_every=2), shard=F.col("id"))
+    for batch_id, ids in enumerate([[0, 1, 2], [1], [2]]):
+        table.write_batch(changes(batch_id, ids), batch_id)
+    assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2)])
+    assert sorted(Path(file).parent.parent.name[-1] for file in table.read().inputFiles()) == ["0", "2", "2"]
