@@ -1,5 +1,6 @@
 """The site's notations as DuckDB expressions, for the SQL statements that the jobs are tested against."""
 
+import string
 from collections.abc import Callable, Iterable
 
 _SPACE = r"[\t-\r\x{85}\pZ]"
@@ -23,6 +24,17 @@ def bare(text: str) -> str:
     return f"nullif({strip(text)}, '')"
 
 
+def folded(text: str) -> str:
+    return f"regexp_replace(lower(strip_accents({text})), '{_SPACE}+', ' ', 'g')"
+
+
+def edits(one: str, other: str) -> str:
+    """The edit distance of two folded names. DuckDB counts bytes, so capitals stand in for characters beyond ASCII."""
+    wide = f"array_to_string(list_sort(list_distinct(regexp_extract_all({one} || {other}, '[^[:ascii:]]'))), '')"
+    one, other = (f"translate({text}, coalesce({wide}, ''), '{string.ascii_uppercase}')" for text in (one, other))
+    return f"levenshtein({one}, {other})"
+
+
 def number(text: str) -> str:
     return f"CASE WHEN regexp_full_match({strip(text)}, '{_NUMBER}') THEN try_cast({strip(text)} AS DOUBLE) END"
 

@@ -50,6 +50,17 @@ def has_text(text: ColumnOrName) -> Column:
     return text.isNotNull() & text.rlike(f"[^{WHITE_SPACE}]")
 
 
+def fold_name(text: ColumnOrName) -> Column:
+    """``text`` for a lenient comparison: decomposed, without accents, in lower case, each run of white space as one.
+
+    SQL has no function for Unicode's canonical decomposition, but Spark ships the ICU library. ASCII text skips it.
+    """
+    text = as_column(text)
+    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False))
+    bare = F.when(F.octet_length(text) > F.length(text), F.regexp_replace(decomposed, r"\p{Mn}", "")).otherwise(text)
+    return F.regexp_replace(F.lower(bare), f"[{WHITE_SPACE}]+", " ")
+
+
 def is_empty(text: ColumnOrName) -> Column:
     """True for null and for text of no characters. White space counts as text."""
     text = as_column(text)

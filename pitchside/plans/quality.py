@@ -12,21 +12,24 @@ from pitchside.entities.teams import stated_totals, team_entries, typed_teams
 from pitchside.functions.arrays import list_length
 from pitchside.functions.columns import aliased
 from pitchside.functions.numbers import parse_player_value, total_of
-from pitchside.functions.text import UNKNOWN_DATE, UNKNOWN_TEXT, strip_text
+from pitchside.functions.text import UNKNOWN_DATE, UNKNOWN_TEXT, fold_name, strip_text
 from pitchside.operators.constraints import column_violations, key_violations
 from pitchside.operators.joins import join_large, lookup, orphans
+from pitchside.operators.nearest import nearest_texts
 from pitchside.operators.profile import null_counts
 from pitchside.operators.reshape import flatten, union_all
 from pitchside.schemas import (
     FILE_ORDER,
     LEAGUE_METRICS,
     LEAGUE_NAMES,
+    LEAGUE_SEASON,
     PLAYER_FIELDS,
     PROFILE_TYPES,
     TEAM_IDENTITY,
     TEXT,
 )
 from pitchside.sources.tables import read_table
+from pitchside.workspace import materialize
 
 # Text that stands for an unknown value in a player's profile.
 PLACEHOLDERS = ("", "-", UNKNOWN_TEXT, UNKNOWN_DATE)
@@ -92,6 +95,25 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a listed team for each squad that the load loses because the team's own page spells its name otherwise.
+
+    The suggestion is the name in the same league and season with the fewest edits, however many, once accents, case
+    and spacing are set aside. ``nearest_count`` says how many names are that near; the smallest is suggested.
+    """
+    listed = strip_names(team_entries(read_table(spark, data_dir, "team_docs"), ["team_name"]))
+    squads = read_current_teams(spark, data_dir, "age").select(*TEAM_IDENTITY, list_length("players").alias("players"))
+    lost = materialize(orphans(squads, listed, TEAM_IDENTITY).withColumn("text", fold_name("team_name")))
+    named = listed.filter(~F.col("team_name").isin("", UNKNOWN_TEXT)).withColumnRenamed("team_name", "label")
+    nearest = nearest_texts(lost, named.withColumn("text", fold_name("label")), LEAGUE_SEASON)
+    return join_large(lost, nearest, [*LEAGUE_SEASON, "text"], "left").select(
+        *squads.columns,
+        F.col("label").alias("suggested_name"),
+        "distance",
+        F.coalesce("ties", F.lit(0)).cast("int").alias("nearest_count"),
+    )
+
+
 def name_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows a join of players to teams gives by bare name, and by full identity.
 

@@ -11,7 +11,7 @@ from pitchside.entities.entities_sql import (
     TYPED_LEAGUES,
     TYPED_TEAMS,
 )
-from pitchside.functions.notations_sql import date, strip, value
+from pitchside.functions.notations_sql import date, edits, folded, strip, value
 from pitchside.schemas import LEAGUE_METRICS, PLAYER_FIELDS, SEASON_FIGURES, TEAM_METRICS
 
 # The required columns of each table, with their greatest length if they are text.
@@ -56,6 +56,19 @@ UNION ALL
 SELECT 'details', doc_id, pos, team_name FROM {DETAIL_ENTRIES} ANTI JOIN {TYPED_TEAMS} USING ({IDENTITY})
 """
 
+SUGGESTED_TEAM_NAMES = f"""
+WITH listed AS (SELECT DISTINCT {IDENTITY} FROM {TYPED_TEAMS}),
+lost AS (SELECT {IDENTITY}, coalesce(len(players), 0) AS size FROM {CURRENT_TEAMS} ANTI JOIN listed USING ({IDENTITY})),
+candidates AS (SELECT * RENAME (team_name AS candidate) FROM listed WHERE team_name NOT IN ('', 'empty string')),
+nearest AS (
+    SELECT *, {edits(folded("team_name"), folded("candidate"))} AS edits
+    FROM lost LEFT JOIN candidates USING (country_name, league_name, season)
+    QUALIFY rank() OVER (PARTITION BY {IDENTITY} ORDER BY edits) = 1)
+SELECT {IDENTITY}, size AS players, min(candidate) AS suggested_name, edits AS distance,
+       count(candidate) AS nearest_count
+FROM nearest GROUP BY ALL
+"""
+
 JOIN_FANOUT = f"""
 WITH squads AS (SELECT {IDENTITY}, coalesce(len(players), 0) AS size FROM {CURRENT_TEAMS})
 SELECT team_name, count(DISTINCT (doc_id, pos)) AS team_entries,
