@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from pitchside.functions.arrays import number_list
 from pitchside.functions.boundaries import interpolate, tukey_fences
 from pitchside.functions.columns import aliased
+from pitchside.operators.brackets import count_cells, group_hash
 from pitchside.operators.dedup import MERGE_SALTS
 from pitchside.operators.joins import lookup
 from pitchside.operators.ordering import place_in_group, running_total
 from pitchside.operators.reshape import constant_rows, melt, union_all
-from pitchside.workspace import materialize
+from pitchside.workspace import materialize, measure, store
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# Up to so many values, sorting a group costs less than sketching it first.
+LARGE_GROUP = 10_000
+
 # A share is taken as a fraction of at most this many parts, so that positions are found in whole numbers.
 _SHARE_PARTS = 100_000
 
@@ -39,12 +43,16 @@ def distribution(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return running_total(counts, by, ["value"], "count", {"sum": F.col("value") * F.col("count")})
 
 
+def _as_ratio(share: float) -> tuple[int, int]:
+    return Fraction(share).limit_denominator(_SHARE_PARTS).as_integer_ratio()
+
+
 def _summarize(counted: DataFrame, by: Sequence[str], shares: Mapping[str, float], *others: Column) -> DataFrame:
     """Aggregate a ``distribution`` to ``n``, linearly interpolated quantiles, and ``others``."""
     reached = F.col("before") + F.col("count")
     neighbours, quantile = {}, {}
     for name, share in shares.items():
-        part, parts = Fraction(share).limit_denominator(_SHARE_PARTS).as_integer_ratio()
+        part, parts = _as_ratio(share)
         position = (F.col("total") - 1) * part
         neighbours[f"_{name}_low"] = F.min(F.when(reached * parts > position, F.col("value")))
         neighbours[f"_{name}_high"] = F.min(F.when((reached - 1) * parts >= position, F.col("value")))
@@ -54,9 +62,33 @@ def _summarize(counted: DataFrame, by: Sequence[str], shares: Mapping[str, float
     return counted.groupBy(*by).agg(F.sum("count").alias("n"), *found, *others).withColumns(quantile).drop(*neighbours)
 
 
-def quantiles(values: DataFrame, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Per group, ``n`` and one exact quantile for each named share."""
-    return _summarize(distribution(values, by), by, shares)
+def _holds_neighbour_of(share: float) -> Column:
+    """Whether a row of a distribution counts one of the two values between which this quantile lies."""
+    part, parts = _as_ratio(share)
+    position, before = (F.col("total") - 1) * part, F.col("before")
+    return ((before - 1) * parts < position) & (position < (before + F.col("count")) * parts)
+
+
+def quantiles(
+    values: DataFrame, by: Sequence[str], shares: Mapping[str, float], large_group: int = LARGE_GROUP
+) -> DataFrame:
+    """Per group, ``n`` and one exact quantile for each named share.
+
+    Of a group with over ``large_group`` values only those near a quantile are sorted (``brackets``). The counts show
+    whether a bracket has missed, and such a group is then sorted whole, so the sketch never decides a result.
+    """
+    values = store(values.select(*by, "value"))
+    cells = running_total(count_cells(values, by, shares.values(), large_group), by, ["value"], "count")
+    is_needed = F.array_contains(F.array(F.lit(False), *map(_holds_neighbour_of, shares.values())), True)
+    missed = F.count_if(is_needed & (F.col("value") != F.col("greatest"))) > 0
+    found, totals = measure(_summarize(cells, by, shares, missed.alias("_missed")), missed=F.count_if("_missed"))
+    if not totals["missed"]:
+        return found.drop("_missed")
+
+    unsettled = found.filter("_missed").select(group_hash(by)).distinct()
+    settled = lookup(found.select("*", group_hash(by)), unsettled, ["_group"], "left_anti").drop("_group", "_missed")
+    again = lookup(values.select("*", group_hash(by)), unsettled, ["_group"], "left_semi")
+    return settled.unionByName(_summarize(distribution(again, by), by, shares))
 
 
 def approx_quantiles(values: DataFrame, by: Sequence[str], shares: Mapping[str, float], error: float) -> DataFrame:

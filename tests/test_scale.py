@@ -6,10 +6,12 @@ import itertools
 import re
 import threading
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pitchside.operators import clustering, dedup, joins
+from pitchside.operators import brackets, clustering, dedup, joins, ordering, profile
 from pitchside.plans import (
     chart_data,
     extraction,
@@ -36,6 +38,7 @@ LARGE_CLUSTER = {
 SHUFFLING_JOBS = [
     warehouse.load_players,
     quality.check_references,
+    quality.match_team_names,
     quality.reconcile_league_totals,
     frontier.resolve_redirects,
     team_statistics.league_squad_stats,
@@ -145,6 +148,37 @@ def test_copies_are_dropped_before_the_shuffle(hot_rows):
         assert re.search(r"WindowGroupLimit .* 1, Partial", before_shuffle)
 
 
+def test_ids_come_from_row_indexes_however_the_files_are_split(spark, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.files.maxRecordsPerFile": "1000"})
+    filler = F.concat(*[F.sha2(F.concat("id", F.lit(salt)), 512) for salt in "abcd"])
+    wide = spark.range(50_000, numPartitions=1).withColumn("filler", filler)
+    counted = F.when(F.col("id") % 4 > 0, F.col("id") % 2 == 1)
+    numbered, total = ordering.number_sliced_rows(wide, [F.desc("id")], "place", counted)
+    narrow = numbered.select("id", "place")
+    assert total == 25_000 and narrow.groupBy(F.spark_partition_id()).count().count() > 1
+    assert sorted(rows_of(narrow.filter("id < 9000"))) == [(n, (49_999 - n) // 2 if n % 2 else None) for n in range(9000)]
+    assert "row_index" in plan_of(narrow) and "filler" not in plan_of(narrow)
+
+
+@pytest.mark.parametrize("margin", [brackets.MARGIN, 0.0], ids=["brackets hold", "brackets miss"])
+def test_quantiles_are_exact_whatever_the_sketch_says(spark, monkeypatch, margin):
+    monkeypatch.setattr(brackets, "MARGIN", margin)
+    random, shares = np.random.default_rng(1), {"least": 0.0, "q1": 0.25, "odd": 0.61803, "most": 1.0}
+    groups = {
+        None: random.lognormal(0, 3, 60_001),
+        "tied": np.append(np.zeros(20_000), random.normal(size=20_000).round(1)),
+        "small": random.normal(size=10),
+    }
+    names = [name for name, values in groups.items() for _ in values]
+    columns = {"group": [*names, None, "void"], "value": [*np.concatenate([*groups.values()]), None, None]}
+    rows = spark.createDataFrame(pa.table(columns)).repartition(7)
+    expected = [(name, len(values), *np.quantile(values, [*shares.values()]).tolist()) for name, values in groups.items()]
+    found = profile.quantiles(rows, ["group"], shares)
+    assert_same_rows(found, [*expected, ("void", 0, *[None] * len(shares))], tolerance=1e-12)
+    assert ("Union" in plan_of(found)) == (margin == 0)
+    assert brackets.count_cells(rows, ["group"], shares.values(), profile.LARGE_GROUP).count() < 1500
+
+
 def test_only_the_needed_nested_fields_are_read(spark, small_data):
     read = re.findall(r"(?:teams|leagues):array<struct<(.*)", plan_of(quality.name_join_fanout(spark, small_data)))
     names = {tuple(re.findall(r"(\w+):", fields)) for fields in read}
