@@ -48,6 +48,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def behind_mounts(spark: SparkSession, folder: str) -> str:
+    """The qualified location of a folder in the store that really holds it. It is created if it is absent."""
+    file_system, path = _open(spark, folder)
+    file_system.mkdirs(path)
+    return file_system.resolvePath(path).toString()
+
+
 def local_path(spark: SparkSession, location: str) -> str | None:
     """The location as a path on this machine, or None if it lies in another file system."""
     file_system, path = _open(spark, location)
@@ -66,6 +73,13 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     file_system.deleteOnExit(path)
 
 
+def remove_now(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder ahead of the end. Only one that was given to ``remove_at_exit`` can be."""
+    file_system, path = _open(spark, own_folder)
+    if file_system.cancelDeleteOnExit(path):
+        file_system.delete(path, True)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, unless there is one."""
     file_system, path = _open(spark, location)

@@ -13,6 +13,8 @@ from urllib.parse import urlsplit
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from pitchside.sources.storage import behind_mounts, qualified
+
 DIRECT_SCHEMES_SETTING = "spark.pitchside.files.directSchemes"
 ARROW_SCHEMES = ("file", "hdfs", "s3", "s3a", "s3n", "gs")
 
@@ -27,7 +29,20 @@ def direct_schemes(spark: SparkSession) -> list[str]:
 
 
 def scheme_of(location: str) -> str:
-    return location.partition(":")[0]
+    return urlsplit(location).scheme or "file"
+
+
+def require_reachable(location: str) -> None:
+    """Refuse, before any task fails on it, a location in a store that Arrow does not know."""
+    if scheme_of(location) not in ARROW_SCHEMES:
+        raise ValueError(f"Tasks cannot open {location}. Name it under one of the schemes {', '.join(ARROW_SCHEMES)}.")
+
+
+def folder_for_tasks(spark: SparkSession, folder: str) -> str:
+    """The name under which tasks can write to a folder, also if a mount table stands in front of it."""
+    if scheme_of(folder := qualified(spark, folder)) not in ARROW_SCHEMES:
+        require_reachable(folder := behind_mounts(spark, folder))
+    return folder
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:

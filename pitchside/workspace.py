@@ -5,14 +5,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pitchside.functions.columns import aliased
-from pitchside.sources.storage import remove_at_exit
+from pitchside.sources.storage import remove_at_exit, remove_now
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -63,27 +63,55 @@ def measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, A
     return materialize(df.observe(observation, *aliased(aggregates))), observation.get
 
 
+def write_compactly(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as a compressed table to a ``folder`` that does not exist yet, a file per partition, and read it."""
+    df.write.options(**_TABLE_OPTIONS).parquet(folder, mode="errorifexists")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+class ScratchTable:
+    """``rows`` in a new folder of their own, which is removed when the application ends or the table is discarded."""
+
+    def __init__(self, df: DataFrame) -> None:
+        self._folder = output_folder(df.sparkSession, None, "table")
+        self.rows = write_compactly(df, self._folder)
+        remove_at_exit(df.sparkSession, self._folder)
+
+    def discard(self) -> None:
+        remove_now(self.rows.sparkSession, self._folder)
+
+
 def store(df: DataFrame) -> DataFrame:
-    """Like ``materialize`` for large or wide rows: a compressed table, of which a reader scans only what it uses.
+    """Like ``materialize`` for large or wide rows: a ``ScratchTable``, of which a reader scans only what it uses."""
+    return ScratchTable(df).rows
 
-    The table gets a new folder of its own, which is removed when the application ends. A partition becomes one file.
-    """
-    spark = df.sparkSession
-    folder = output_folder(spark, None, "table")
-    df.write.options(**_TABLE_OPTIONS).parquet(folder, mode="errorifexists")
+
+def store_bucketed(df: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Like ``store``, in ``buckets`` by ``column``, so that a later join on it need not move the rows."""
+    spark, folder = df.sparkSession, output_folder(df.sparkSession, None, "table")
+    name = folder.rpartition("/")[2].replace("-", "_")
+    df.write.options(path=folder, **_TABLE_OPTIONS).bucketBy(buckets, column).saveAsTable(name, "parquet")
     remove_at_exit(spark, folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    rows = spark.table(name)
+    # The DataFrame has taken what it needs from the catalog, and dropping an external table leaves its files.
+    spark.sql(f"DROP TABLE {name}")
+    return rows
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each step as soon as it ends, for steps that store their result."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the steps inside."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(name, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each step as soon as it ends, for steps that store their result."""
+    return with_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
