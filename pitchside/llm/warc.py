@@ -5,7 +5,8 @@ stream once, compresses every record as a gzip member of its own, and lists the
 that any record, and any share of an archive, can be read on its own.
 
 Tasks write their files under new names and report them in a stored manifest. What a lost or repeated task leaves
-behind is in no manifest, so it is never read.
+behind is in no manifest, so it is never read. Spark has no source or sink for such files, so tasks open them through
+Arrow (``sources.task_files``).
 """
 
 import base64
@@ -32,8 +33,7 @@ from pitchside.llm.texts import slices_by_size, utf8_bytes
 from pitchside.llm.warc_format import DamagedArchive, Record, read_stream
 from pitchside.operators.joins import join_large, skew_join
 from pitchside.sources.discovery import discover_files
-from pitchside.sources.storage import qualified
-from pitchside.sources.task_files import create_file, open_file
+from pitchside.sources.task_files import create_file, folder_for_tasks, open_file, require_reachable
 from pitchside.workspace import releasing_shuffles, store
 
 PAGE_ID_FIELD = "WARC-Page-ID"
@@ -148,12 +148,12 @@ def write_archives(
     more, that with the smallest id is stored as a response, and the others as revisits that refer to it. Null ids
     come last, and of repeated rows one is the response. Records are dated ``fetched_at``, or else now.
 
-    A null page is an empty payload, and pages of any length are stored whole. A null or empty URL is written as
-    ``about:blank``, and white space and non-ASCII characters in one are percent-encoded. An empty table writes no
+    A null page is an empty payload, and pages and URLs of any length are stored whole. A null or empty URL is written
+    as ``about:blank``, and white space and non-ASCII characters in one are percent-encoded. An empty table writes no
     file, and other columns are not read.
     """
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_streams, folder=qualified(pages.sparkSession, folder), date=date, limit=archive_bytes)
+    write = partial(_write_streams, folder=folder_for_tasks(pages.sparkSession, folder), date=date, limit=archive_bytes)
     needed = pages.select(
         F.col("page_id").cast("bigint"), utf8_bytes("url").alias("url"), utf8_bytes("html").alias("payload")
     )
@@ -196,14 +196,17 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 4) -> Data
 
     An archive that is listed twice is rewritten once, nulls are skipped, and other columns are not read.
     """
-    folder = qualified(archives.sparkSession, folder)
+    folder = folder_for_tasks(archives.sparkSession, folder)
 
     def normalise_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             yield pa.RecordBatch.from_pylist([_normalise(row["archive"], folder, level)], schema=_NORMALISED)
 
     sources = archives.select("archive").dropna().distinct()
-    one_each = sources.repartitionByRange(max(1, sources.count()), "archive")
+    stores = sources.groupBy(F.substring_index("archive", "/", 1)).agg(F.min("archive"), F.count("*")).collect()
+    for _, example, _ in stores:
+        require_reachable(example)
+    one_each = sources.repartitionByRange(max(1, sum(count for *_, count in stores)), "archive")
     return store(one_each.mapInArrow(normalise_all, from_arrow_schema(_NORMALISED)))
 
 

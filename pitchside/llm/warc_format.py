@@ -4,7 +4,6 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 _LINE_END = b"\r\n"
-_MAX_HEAD_BYTES = 1024 * 1024
 _READ_BYTES = 1024 * 1024
 
 
@@ -35,16 +34,17 @@ class Record(NamedTuple):
 
 
 def _read_head(stream: BinaryIO) -> bytes:
-    while (line := stream.readline(_MAX_HEAD_BYTES)) in (_LINE_END, b"\n"):
+    """A header of any length. Each line is judged by its beginning, so junk is given up on before it fills memory."""
+    while (line := stream.readline(_READ_BYTES)) in (_LINE_END, b"\n"):
         pass
     if line and not line.startswith(b"WARC/"):
         raise DamagedArchive("no record starts here")
     head = bytearray(line)
-    while head and line not in (_LINE_END, b"\n"):
-        head += (line := stream.readline(_MAX_HEAD_BYTES))
-        if not line or len(head) > _MAX_HEAD_BYTES:
+    while head and (line := stream.readline(_READ_BYTES)) not in (_LINE_END, b"\n"):
+        if b":" not in line and not line.startswith((b" ", b"\t")):
             raise DamagedArchive("a header does not end")
-    return bytes(head)
+        head += line if line.endswith(b"\n") else line + stream.readline()
+    return bytes(head + line)
 
 
 def read_stream(stream: BinaryIO) -> Iterator[tuple[Record, dict[str, str]]]:

@@ -5,6 +5,7 @@ import json
 import zlib
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitchside.llm import queries, warc
@@ -22,6 +23,7 @@ ODD_PAGES = [
     *[(None, "https://e.example/", "no id")] * 2,
     (7004, "https://f.example/", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"),
     (7005, "https://g.example/", prose(1, 300_000)),
+    (7006, "https://h.example/" + "é" * 1_000_000, "a URL of two megabytes"),
 ]
 
 
@@ -79,10 +81,16 @@ def test_small_payloads_are_stored_again_and_archives_stay_small(spark, tmp_path
     assert sorted(stored) == sorted([html for _, _, html in pages[:21]] + ["", ""])
 
 
+def test_a_mount_table_is_looked_through_for_writing_and_refused_for_sources(spark, tmp_path, mounted):
+    assert queries.page_archives(spark, data_folder(tmp_path, pages=ODD_PAGES[:5]), out_dir=mounted).count() == 5
+    with pytest.raises(ValueError, match="Tasks cannot open viewfs:"):
+        warc.normalise_archives(warc.list_archives(spark, f"{mounted}/streams"), f"{tmp_path}/again")
+
+
 def test_foreign_and_damaged_archives(spark, tmp_path):
     records = [record(number, prose(number, 3000).encode()) for number in range(4)]
     whole = b"".join(records)
-    # The last three are corrupted on purpose.
+    # The last five are corrupted on purpose.
     files = {
         "one stream.warc.gz": (gzip.compress(whole), 4, False),
         "members.warc.gz": (gzip.compress(whole[:77]) + gzip.compress(whole[77:]), 4, False),
@@ -91,6 +99,8 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
         "cut-stream.warc.gz": (gzip.compress(whole)[:-500], 3, True),
         "cut-record.warc.gz": (gzip.compress(whole[:-500]), 3, True),
         "junk.warc.gz": (gzip.compress(records[0] + b"junk\r\n" + records[1]), 1, True),
+        "cut-header.warc": (records[0] + records[1][:25], 1, True),
+        "endless-header.warc": (records[0] + b"WARC/1.1\r\n" + bytes(3_000_000), 1, True),
     }
     (tmp_path / "in").mkdir()
     for name, (content, _, _) in files.items():
