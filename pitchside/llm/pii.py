@@ -79,12 +79,17 @@ _SIGN_OF = {"plus": "+", "dot": ".", **_DIGIT_OF}
 _DIGITS_AND_LETTERS = re.compile(r"\b[OolI]*+[0-9][0-9OolI]*+\b")
 _BRACKETED_AT, _BRACKETED_DOT = (rf"[\[({{<] ?(?:{sign}) ?[\])}}>]" for sign in ("at|@", r"dot|punkt|punto|\."))
 _BRACKETED_SIGN = re.compile(f"(?:({_BRACKETED_AT})|{_BRACKETED_DOT}) ?", re.I)
-# Without brackets, the words are a disguise only before a common top-level domain.
-_TOP_LEVEL = r"(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|nl|ch|ca|au|ru|example)\b"
-_DISGUISED_DOT = f"(?: dot | ?{_BRACKETED_DOT})"
-_ANY_AT = rf"(?: at(?= [\w-]++{_DISGUISED_DOT})| @|@|{_BRACKETED_AT})"
-_SPACED_DOMAIN = re.compile(rf"{_ANY_AT}(?: ?[\w-]++(?:{_DISGUISED_DOT}|\.)){{1,8}}{_TOP_LEVEL}", re.I)
+_DISGUISED_DOT = f"(?: dot | ?{_BRACKETED_DOT} ?)"
+_BARE_AT = rf" at (?=[\w-]++{_DISGUISED_DOT})"
+_SPACED_DOMAIN = re.compile(
+    rf"(?:{_BARE_AT}|(?: @|@|{_BRACKETED_AT}) ?)([\w-]++)(?:(?:{_DISGUISED_DOT}|\.)[\w-]++)++", re.I
+)
 _SPACED_PART = re.compile(r" (at|@) | dot ", re.I)
+_WIDELY_SPACED = re.compile(rf"(?<![ \t])([ \t]++)(?:at|dot|@|{_BRACKETED_AT}|{_BRACKETED_DOT})([ \t]++)", re.I)
+# Every country's top-level domain has two letters; these are the common ones that have more.
+_GENERIC_DOMAINS = "com org net edu gov mil int info biz name pro app dev xyz online site tech email example".split()
+# English words that follow "at" in a sentence, and begin no domain.
+_DETERMINERS = "the this that an another any each every one some which what my your his her its our their".split()
 
 Edit = tuple[int, int, str]
 Transducer = Callable[[str], Iterator[Edit]]
@@ -121,9 +126,28 @@ def letters_for_digits(text: str) -> Iterator[Edit]:
             yield *found.span(), found[0].translate(str.maketrans("OolI", "0011"))
 
 
+def single_spaces(text: str) -> Iterator[Edit]:
+    """``ann  at  example`` to ``ann at example``: one space on either side of a disguised sign."""
+    for found in _WIDELY_SPACED.finditer(text) if "  " in text or "\t" in text else ():
+        yield from ((*found.span(side), " ") for side in (1, 2) if found[side] != " ")
+
+
+def _reads_as_domain(found: re.Match) -> bool:
+    """Words and spaced signs also occur in prose, so they need a likely ending or a second disguised dot."""
+    written = found[0].lower()
+    if not written.startswith((" at ", " @ ")):
+        return True
+    first, *others = re.split(rf"{_DISGUISED_DOT}|\.", written[found.start(1) - found.start() :])
+    if any(label in _GENERIC_DOMAINS for label in others):
+        return True
+    disguised_dots = len(re.findall(_DISGUISED_DOT, written))
+    is_country = any(len(label) == 2 and label.isalpha() for label in others) and (disguised_dots or found[0].islower())
+    return first not in _DETERMINERS and (is_country or disguised_dots > 1)
+
+
 def spaced_signs(text: str) -> Iterator[Edit]:
-    """``ann at example dot org`` to ``ann@example.org``. A bare "at" is prose unless a disguised dot follows."""
-    for domain in _SPACED_DOMAIN.finditer(text):
+    """``ann at example dot it`` to ``ann@example.it``. A bare "at" is prose unless a disguised dot follows."""
+    for domain in filter(_reads_as_domain, _SPACED_DOMAIN.finditer(text)):
         yield from ((*part.span(), "@" if part[1] else ".") for part in _SPACED_PART.finditer(text, *domain.span()))
 
 
@@ -194,7 +218,7 @@ def _redact(text: str, spans: Sequence[Span]) -> str:
 
 
 def standard_transducers() -> list[Transducer]:
-    return [look_alike_characters(), spelled_digits, letters_for_digits, spaced_signs, bracketed_signs]
+    return [look_alike_characters(), spelled_digits, letters_for_digits, single_spaces, spaced_signs, bracketed_signs]
 
 
 def _findings(text: Column, transducers: Sequence[Transducer]) -> Column:

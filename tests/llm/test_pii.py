@@ -40,6 +40,12 @@ def plain_spans(text):
     [
         ("email", "ann.lee [at] mail [dot] example (DOT) org"),
         ("email", "ann at example dot org"),
+        ("email", "ann at example dot it"),
+        ("email", "ann at example dot co dot jp"),
+        ("email", "ann  at  example \t dot  com"),
+        ("email", "ANN AT MAIL DOT EXAMPLE DOT MUSEUM"),
+        ("email", f"ann at {'host dot ' * 12}org"),
+        ("email", "ann  [at]  example dot photography"),
         ("email", "ann(at)example dot org"),
         ("email", "ann at example[.]org"),
         ("email", "ann @ example.org"),
@@ -64,10 +70,14 @@ def test_a_disguised_identifier_is_traced_to_the_characters_as_written(kind, wri
     "text",
     [
         "look at this dot product",
+        "stare at the dot in the middle",
+        "good at computing dot products",
+        "meet @ noon.It is late",
         "read it at example.org",
         "meet @ noon.Then go",
         "one two three go",
-        "un " * 17, "un 4111111111111110",
+        "un " * 17,
+        "un 4111111111111110",
         "1.2.3.456",
     ],
 )
@@ -89,7 +99,7 @@ def test_plain_identifiers_are_exactly_those_of_the_patterns(parts):
     assert all(0 <= span.start < span.end <= len(text) for span in spans)
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "a.", "a@", "l", "+1(", " at a", " (", "two "])
+@pytest.mark.parametrize("unit", ["a", "7", "a.", "a@", "l", "+1(", " at a", " (", "two ", " ", "  at", " at a dot b"])
 def test_long_runs_take_linear_time(unit):
     assert find_spans(f"{unit * 100_000} @ .", TRANSDUCERS) == []
 
