@@ -4,14 +4,14 @@ Demanding that a text pass every rule loses good text to each rule's mistakes. H
 against it, or abstains. Expectation-maximisation estimates from their agreement alone how accurate each rule is on
 good and on poor text (Dawid and Skene, 1979), and the votes are weighed into one probability.
 
-Spark counts the documents per pattern of votes. Only these counts are collected: at most 3 to the power of the
-number of rules, whatever the size of the corpus.
+Spark counts the documents per pattern of votes, and every step of the estimate works on these counts alone. They are
+collected if they are few. If many rules make many patterns, each step is an aggregation over them instead.
 """
 
 import operator
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.rows import attach, row_key
 from pitchside.llm.text_statistics import mean_word_length, text_shares, text_statistics
-from pitchside.workspace import store
+from pitchside.operators.reshape import evaluate_once
+from pitchside.workspace import measure, store
 
 AGAINST, ABSTAIN, FOR = -1, 0, 1
-MAX_RULES = 12
+COLLECTED_PATTERNS = 100_000
 
 # For each share of ``text_shares``: the rule votes for a text up to the first value, and against it from the second.
 SHARE_LIMITS = {
@@ -40,11 +41,11 @@ SHARE_LIMITS = {
 # a rule seldom votes against good text, and any one rule notices only part of the poor text.
 _ASSUMED_GOOD, _ASSUMED_ACCURACY_ON_GOOD, _ASSUMED_ACCURACY_ON_POOR = 0.8, 0.98, 0.4
 _ASSUMED_SHARE = 0.005
-_MAX_STEPS = 500
+_MAX_STEPS, _TOLERANCE = 500, 1e-9
 
 
-def _vote(measure: Column, good_up_to: float, poor_from: float) -> Column:
-    return F.when(measure >= poor_from, AGAINST).when(measure <= good_up_to, FOR).otherwise(ABSTAIN)
+def _vote(value: Column, good_up_to: float, poor_from: float) -> Column:
+    return F.when(value >= poor_from, AGAINST).when(value <= good_up_to, FOR).otherwise(ABSTAIN)
 
 
 def standard_rules(counts: Column) -> dict[str, Column]:
@@ -89,36 +90,57 @@ class LabelModel:
         return 1 / (1 + F.exp(-reduce(operator.add, evidence, F.lit(prior))))
 
 
-def _maximise(patterns: np.ndarray, good: np.ndarray, poor: np.ndarray) -> LabelModel:
-    """The likeliest model, given how many documents of each pattern are ``good`` and ``poor``."""
-    total = good.sum() + poor.sum()
-    assumed = 10 + _ASSUMED_SHARE * total
-
-    def accuracy(documents: np.ndarray, right_vote: int, assumed_accuracy: float) -> np.ndarray:
-        right, cast = documents @ (patterns == right_vote), documents @ (patterns != ABSTAIN)
-        return (right + assumed * assumed_accuracy) / (cast + assumed)
+def _expect_here(patterns: np.ndarray, documents: np.ndarray, model: LabelModel | None) -> np.ndarray:
+    """For good and for poor text: the expected documents, each rule's votes for them, and its votes against them.
 
+    Without a model, a text counts as good if no rule objects to it.
+    """
+    belief = (patterns != AGAINST).all(axis=1) * 1.0 if model is None else model.expect(patterns)
+    events = np.hstack([np.ones((len(patterns), 1)), patterns == FOR, patterns == AGAINST])
+    return documents * np.array([belief, 1 - belief]) @ events
+
+
+def _expect_in_spark(tally: DataFrame, n_rules: int, model: LabelModel | None) -> np.ndarray:
+    """``_expect_here`` as one aggregation over all patterns."""
+    votes, belief = F.col("votes"), F.col("belief")
+    passes_all = (~F.array_contains(votes, AGAINST)).cast("double")
+    believed = evaluate_once(tally, {"belief": passes_all if model is None else model.probability(votes)})
+    events = [F.lit(True), *[votes[rule] == vote for vote in (FOR, AGAINST) for rule in range(n_rules)]]
+    sums = [F.sum(F.col("count") * share * event.cast("int")) for share in (belief, 1 - belief) for event in events]
+    return np.reshape(believed.agg(*sums).first(), (2, -1))
+
+
+def _maximise(expected: np.ndarray) -> LabelModel:
+    """The likeliest model, given the ``expected`` documents and votes."""
+    (good, poor), (in_favour, against) = expected[:, 0], np.hsplit(expected[:, 1:], 2)
+    assumed = 10 + _ASSUMED_SHARE * (good + poor)
+    cast = in_favour + against + assumed
     return LabelModel(
-        float((good.sum() + assumed * _ASSUMED_GOOD) / (total + assumed)),
-        accuracy(good, FOR, _ASSUMED_ACCURACY_ON_GOOD),
-        accuracy(poor, AGAINST, _ASSUMED_ACCURACY_ON_POOR),
+        float((good + assumed * _ASSUMED_GOOD) / (good + poor + assumed)),
+        (in_favour[0] + assumed * _ASSUMED_ACCURACY_ON_GOOD) / cast[0],
+        (against[1] + assumed * _ASSUMED_ACCURACY_ON_POOR) / cast[1],
     )
 
 
-def fit_label_model(voted: DataFrame, n_rules: int, votes: str = "votes") -> LabelModel:
-    """Estimate the accuracies from the lists of ``votes`` of all rows, starting from all-must-pass."""
-    if n_rules > MAX_RULES:
-        raise ValueError(f"At most {MAX_RULES} rules, so that their patterns of votes stay few; got {n_rules}.")
-    tally = sorted(voted.groupBy(votes).count().collect())
-    patterns = np.array([pattern for pattern, _ in tally]).reshape(len(tally), n_rules)
-    documents = np.array([count for _, count in tally], float)
-    belief = (patterns != AGAINST).all(axis=1).astype(float)
+def fit_label_model(
+    voted: DataFrame, n_rules: int, votes: str = "votes", collected_patterns: int = COLLECTED_PATTERNS
+) -> LabelModel:
+    """Estimate the accuracies from the lists of ``votes`` of all rows, starting from all-must-pass.
+
+    There may be any number of rules. ``collected_patterns`` bounds what the driver holds, and changes no result.
+    """
+    tally, found = measure(voted.groupBy(F.col(votes).alias("votes")).count(), patterns=F.count("*"))
+    if found["patterns"] > collected_patterns:
+        expect = partial(_expect_in_spark, tally, n_rules)
+    else:
+        rows = np.array(sorted([*pattern, count] for pattern, count in tally.collect())).reshape(-1, n_rules + 1)
+        expect = partial(_expect_here, rows[:, :-1], rows[:, -1])
+    expected = expect(None)
     for _ in range(_MAX_STEPS):
-        model = _maximise(patterns, documents * belief, documents * (1 - belief))
-        before, belief = belief, model.expect(patterns)
-        if np.allclose(before, belief, rtol=0, atol=1e-10):
+        before, expected = expected, expect(_maximise(expected))
+        if np.allclose(before, expected, rtol=_TOLERANCE):
             break
-    return model
+    return _maximise(expected)
 
 
 def weigh_rules(

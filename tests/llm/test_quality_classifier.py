@@ -6,26 +6,53 @@ from pyspark.sql import functions as F
 
 from pitchside.llm import queries
 from pitchside.llm.quality_classifier import fit_quality_model, score_quality
+from pitchside.llm.text_statistics import text_statistics
 from tests.compare import assert_same_rows, read_rows, rows_of
 from tests.llm.corpus import assert_extras_survive, data_folder, frame, generated_documents, odd_documents, prose
+from tests.llm.statistics import plain_counts, plain_shares, word_length
+
+
+def plain_posteriors(classes, points, pooling, shrinkage):
+    pooled = sum(len(part) * np.cov(part.T, bias=True) for part in classes) / sum(map(len, classes))
+    overall, log_joint = np.diag(np.vstack(classes).var(axis=0) + 1e-4), []
+    for part in classes:
+        covariance = (1 - pooling) * np.cov(part.T, bias=True) + pooling * pooled
+        covariance, centred = (1 - shrinkage) * covariance + shrinkage * overall, points - part.mean(axis=0)
+        distances = (centred * np.linalg.solve(covariance, centred.T).T).sum(axis=1)
+        log_joint.append(np.log(len(part) + 1) - distances / 2 - np.linalg.slogdet(covariance)[1] / 2)
+    return np.exp(log_joint[1] - np.logaddexp(*log_joint)).tolist()
+
+
+def test_every_count_of_a_text_matches_its_definition(spark, small_data):
+    texts = ["no no NO! 12 -- 3a € ©\nno no NO! 12 -- 3a € ©", "𝔘 \ue000 <a|b> \u00ad"]
+    rows = [*generated_documents(small_data), *odd_documents(), *[(1, text, "a") for text in texts]]
+    found = frame(spark, rows).select(text_statistics("text").alias("found")).select("found.*")
+    assert found.columns == list(vars(plain_counts("")))
+    assert_same_rows(found, [vars(plain_counts(text)).values() for _, text, _ in rows])
+
+
+def test_scores_match_a_plain_version_from_the_text_on(spark, medium_data):
+    def features(counts):
+        shares = np.arcsin(np.sqrt([*plain_shares(counts).values()]))
+        return [np.log1p(counts.n_words), np.log(word_length(counts)), *shares]
+
+    points = {doc_id: features(plain_counts(text)) for doc_id, text, _ in generated_documents(medium_data)}
+    taught = [row for row in read_rows(medium_data, "labels") if zlib.crc32(b"%d" % row["doc_id"]) % 5]
+    classes = [np.array([points[row["doc_id"]] for row in taught if row["quality"] == label]) for label in (0, 1)]
+    scores = plain_posteriors(classes, np.array([*points.values()]), pooling=0.2, shrinkage=0.05)
+    found = dict(rows_of(queries.quality_scores(spark, medium_data).select("doc_id", "score")))
+    assert found == pytest.approx(dict(zip(points, scores)), abs=1e-7)
 
 
 def test_scores_are_the_posteriors_of_shrunk_gaussians(spark):
     random = np.random.default_rng(1)
     classes = [random.normal(size=(60, 3)) @ random.normal(size=(3, 3)), random.normal(0.5, 0.4, size=(140, 3))]
     points = np.vstack(classes)
-    pooled = sum(len(part) * np.cov(part.T, bias=True) for part in classes) / len(points)
-    joint = []
-    for part in classes:
-        covariance = 0.9 * (0.7 * np.cov(part.T, bias=True) + 0.3 * pooled) + 0.1 * np.diag(points.var(axis=0) + 1e-4)
-        centred = points - part.mean(axis=0)
-        distances = (centred * np.linalg.solve(covariance, centred.T).T).sum(axis=1)
-        joint.append((len(part) + 1) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance)))
-
     rows = [(number, *point, int(number >= 60)) for number, point in enumerate(points.tolist())]
     labelled, features = spark.createDataFrame(rows, ["n", "a", "b", "c", "label"]), [*map(F.col, "abc")]
     model = fit_quality_model(labelled, features, "label", pooling=0.3, shrinkage=0.1)
-    assert_same_rows(labelled.select("n", model.score(features)), enumerate((joint[1] / sum(joint)).tolist()))
+    expected = plain_posteriors(classes, points, pooling=0.3, shrinkage=0.1)
+    assert_same_rows(labelled.select("n", model.score(features)), enumerate(expected))
 
 
 def test_held_out_labels_are_predicted_and_never_read(spark, medium_data, tmp_path):

@@ -1,32 +1,42 @@
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from pitchside.llm import queries
-from pitchside.llm.quality_rules import MAX_RULES, fit_label_model, weigh_rules
+from pitchside.llm.quality_rules import SHARE_LIMITS, fit_label_model, weigh_rules
 from tests.compare import assert_same_rows, read_rows, rows_of
-from tests.llm.corpus import (
-    assert_extras_survive,
-    data_folder,
-    frame,
-    generated_documents,
-    odd_documents,
-    prose,
-    words_of,
-)
+from tests.llm.corpus import assert_extras_survive, data_folder, frame, generated_documents, odd_documents, prose
+from tests.llm.statistics import plain_counts, plain_shares, word_length
 
 
 def counts_of(text):
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
-    seen = Counter(windows)
-    repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
-    symbols = sum(char in "#*$%&|<>" for char in text or "")
-    failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    counts = plain_counts(text)
+    failed = counts.n_words < 20 or 100 * counts.n_repeat_words > 30 * counts.n_words
+    return counts.n_words, counts.word_chars, counts.n_symbols, counts.n_dup_lines, counts.n_repeat_words, failed
+
+
+def plain_votes(text):
+    counts = plain_counts(text)
+    rules = [
+        *[(plain_shares(counts)[name], *limits) for name, limits in SHARE_LIMITS.items()],
+        (abs(word_length(counts) - 5.5), 1.5, 3),
+        (counts.n_symbols / (counts.n_words + 10), 0.1, 0.3),
+        (counts.n_words**0.75 / (counts.n_distinct_words + 1), 1, 1.5),
+    ]
+    return [bool(counts.n_words) * ((value <= good) - (value >= poor)) for value, good, poor in rules]
+
+
+def plain_posteriors(votes):
+    """Expectation-maximisation over the documents one by one, with the operator's weak prior."""
+    good, prior = (votes >= 0).all(axis=1) * 1.0, 10 + 0.005 * len(votes)
+    for _ in range(300):
+        joint = []
+        for belief, right, share, accuracy in ((good, 1, 0.8, 0.98), (1 - good, -1, 0.2, 0.4)):
+            accuracies = (belief @ (votes == right) + prior * accuracy) / (belief @ (votes != 0) + prior)
+            likelihood = np.select([votes == right, votes == -right], [accuracies, 1 - accuracies], 1).prod(axis=1)
+            joint.append((belief.sum() + prior * share) * likelihood)
+        good = joint[0] / sum(joint)
+    return good
 
 
 def test_the_job_counts_exactly_and_agrees_with_labels_that_it_never_sees(spark, medium_data, tmp_path):
@@ -62,8 +72,23 @@ def test_accuracies_are_recovered_and_a_poor_rule_is_outvoted(spark):
         ]
     )
     assert weighed > 0.95 > 0.7 > np.mean((votes >= 0).all(axis=1) == (truth == 1))
-    with pytest.raises(ValueError):
-        fit_label_model(voted, MAX_RULES + 1)
+
+
+@pytest.mark.parametrize("collected_patterns", [10, 10_000])
+def test_twenty_rules_are_weighed_alike_in_spark_and_on_the_driver(spark, collected_patterns):
+    random = np.random.default_rng(2)
+    truth = np.where(random.random((3000, 1)) < 0.7, 1, -1)
+    votes = truth * np.where(random.random((3000, 20)) < 0.85, 1, -1) * (random.random((3000, 20)) < 0.6)
+    model = fit_label_model(spark.createDataFrame(pa.table({"votes": votes.tolist()})), 20, "votes", collected_patterns)
+    assert model.expect(votes) == pytest.approx(plain_posteriors(votes), abs=1e-6)
+
+
+def test_verdicts_match_a_plain_version_from_the_text_on(spark, medium_data):
+    rows = generated_documents(medium_data)
+    chances = plain_posteriors(np.array([plain_votes(text) for _, text, _ in rows])).tolist()
+    expected = [(row[0], chance >= 0.5 and not counts_of(row[1])[-1], chance) for row, chance in zip(rows, chances)]
+    found = queries.rule_verdicts(spark, medium_data).select("doc_id", "kept", "quality_probability")
+    assert_same_rows(found, expected, tolerance=1e-5)
 
 
 def test_a_corpus_without_junk_keeps_everything(spark):
