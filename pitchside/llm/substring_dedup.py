@@ -7,6 +7,10 @@
 Merging every shard with every other would be quadratic. But equal windows have equal anchors, so a suffix array is
 dealt out by anchor in sorted runs, and only runs of the same anchor are merged. An anchor that one shard alone has
 needs no merge. Anchors decide where bytes are compared, never whether they are equal.
+
+A short passage in many surroundings gives one anchor many runs. These are halved: the windows that reach mostly to the
+left of the anchor, and those that reach mostly to the right. The windows of a half all share a longer stretch, which
+becomes their anchor. Halving goes on until that stretch outgrows the passage, so runs stay runs.
 """
 
 from collections.abc import Iterator
@@ -14,16 +18,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pitchside.functions.columns import aliased, let
+from pitchside.functions.columns import let
 from pitchside.llm.rows import attach, row_key
-from pitchside.llm.suffix_arrays import MAX_BYTES, Text, common_prefixes, merge_runs, suffix_array
+from pitchside.llm.suffix_arrays import MAX_BYTES, Text, anchor_length, common_prefixes, merge_runs, suffix_array
 from pitchside.llm.texts import slices_by_size, utf8_bytes
 from pitchside.operators.joins import join_large, lookup, skew_join
-from pitchside.workspace import releasing_shuffles, store
+from pitchside.operators.reshape import union_all
+from pitchside.workspace import measure, releasing_shuffles, store
 
 # A run's order takes one byte per window.
 _MAX_RUN = 256
@@ -39,6 +45,7 @@ _SHARDS = pa.schema(
     }
 )
 # Bytes ``start`` to ``end`` of the document ``key``: a repeat, or with an ``anchor`` a run that is yet to be merged.
+# The minimizer begins at the offset ``lead`` of the run's first window, and so one byte earlier in each next window.
 _FINDINGS = pa.schema(
     {
         "key": pa.binary(),
@@ -47,6 +54,7 @@ _FINDINGS = pa.schema(
         "anchor": pa.int64(),
         "data": pa.binary(),
         "order": pa.binary(),
+        "lead": pa.int64(),
     }
 )
 _RUN_REPEATS = pa.schema({"run": pa.binary(), "first": pa.int64(), "last": pa.int64()})
@@ -83,7 +91,7 @@ def _pack_shards(batches: Iterator[pa.RecordBatch], window: int, shard_bytes: in
     for batch in batches:
         for rows in slices_by_size(batch["size"].to_numpy(), shard_bytes):
             keys, starts, pieces = (batch[name][rows].to_pylist() for name in ("key", "start", "data"))
-            anchors = Text(b"".join(pieces), window).anchors()
+            anchors, _ = Text(b"".join(pieces), window).anchors()
             anchors = anchors[_inside_pieces(pieces, window)[: len(anchors)]]
             distinct = np.unique(anchors[np.append(True, anchors[1:] != anchors[:-1])])
             yield pa.record_batch([[keys], [starts], [pieces], [distinct]], schema=_SHARDS)
@@ -125,17 +133,18 @@ def _index_shard(
         return repeats
 
     # Only the first occurrence of a window takes part in the merge; the others are known to be repeats.
-    anchors, slot = text.anchors(), np.full(text.size, -1)
+    (anchors, anchored_at), slot = text.anchors(), np.full(text.size, -1)
     slot[order[is_first]] = np.flatnonzero(is_first)
-    changes = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+    changes = np.flatnonzero(np.append(True, anchored_at[1:] != anchored_at[:-1]))
     is_shared = np.repeat(np.isin(anchors[changes], shared), np.diff(changes, append=len(anchors)))
     offered = np.flatnonzero(is_shared & (slot[: len(anchors)] >= 0))
     since_change = offered - changes[np.searchsorted(changes, offered, "right") - 1]
-    firsts, lasts = _stretches(offered, anchors[offered], since_change // _MAX_RUN)
+    firsts, lasts = _stretches(offered, anchored_at[offered], since_change // _MAX_RUN)
     runs = located(firsts, lasts)
     for run, first, last in zip(runs, firsts.tolist(), lasts.tolist()):
         run_order = slot[first : last + 1].argsort().astype(np.uint8).tobytes()
-        run.update(anchor=anchors[first], data=data[first : last + window], order=run_order)
+        run.update(data=data[first : last + window], order=run_order)
+        run.update(anchor=anchors[first], lead=anchored_at[first] - first)
     return repeats + runs
 
 
@@ -146,19 +155,43 @@ def _index_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
             yield pa.RecordBatch.from_pylist(_index_shard(**shard, window=window), schema=_FINDINGS)
 
 
-def _split_crowded(runs: DataFrame, window: int, max_runs: int) -> DataFrame:
-    """Cut the runs of an anchor with over ``max_runs`` different ones into single windows, each its own anchor."""
-    variety = runs.select("anchor", F.xxhash64("data")).distinct().groupBy("anchor").count()
-    crowded = variety.filter(F.col("count") > max_runs).select("anchor", F.lit(True).alias("crowded"))
+def _halves(run: dict, window: int, n_parts: int) -> Iterator[dict]:
+    """A run, cut where the offset of the minimizer in its windows crosses into another of ``n_parts`` equal ranges."""
+    n_offsets, lead, n_windows = window - anchor_length(window) + 1, run["lead"], len(run["order"])
+    for part in {offset * n_parts // n_offsets for offset in (lead, lead - n_windows + 1)}:
+        least, beyond = (-(-edge * n_offsets // n_parts) for edge in (part, part + 1))
+        first, last = max(0, lead - beyond + 1), min(n_windows - 1, lead - least)
+        common = run["data"][lead - least : lead - beyond + 1 + window]
+        yield run | {
+            "start": run["start"] + first,
+            "anchor": xxhash.xxh64_intdigest(common, n_parts + part) - 2**63,
+            "data": run["data"][first : last + window],
+            "order": bytes(place - first for place in run["order"] if first <= place <= last),
+            "lead": lead - first,
+        }
+
+
+def _halve_runs(batches: Iterator[pa.RecordBatch], window: int, n_parts: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        halves = [half for run in batch.to_pylist() for half in _halves(run, window, n_parts)]
+        yield pa.RecordBatch.from_pylist(halves, _FINDINGS)
+
 
-    def single(offset: Column) -> Column:
-        data = F.substring("data", offset + 1, window)
-        fields = {"start": F.col("start") + offset, "anchor": F.xxhash64(data), "data": data, "order": F.lit(b"\0")}
-        return F.struct(*aliased(fields))
+def _split_crowded(runs: DataFrame, window: int, max_runs: int) -> DataFrame:
+    """Halve the runs of an anchor as long as it has over ``max_runs`` different ones.
 
-    singles = F.transform(F.sequence(F.lit(0), F.length("order") - 1), single)
-    parts = F.when(F.col("crowded"), singles).otherwise(F.array(F.struct("start", "anchor", "data", "order")))
-    return lookup(runs, crowded, ["anchor"]).select("key", F.inline_outer(parts))
+    That ends at the latest when a run is one window and its own anchor, since the runs of such an anchor are equal.
+    """
+    settled = []
+    for halvings in range(1, window.bit_length() + 1):
+        variety = runs.select("anchor", F.xxhash64("data")).distinct().groupBy("anchor").count()
+        crowded, found = measure(variety.filter(F.col("count") > max_runs).select("anchor"), anchors=F.count("*"))
+        if not found["anchors"]:
+            break
+        settled.append(lookup(runs, crowded, ["anchor"], "left_anti"))
+        halve = partial(_halve_runs, window=window, n_parts=2**halvings)
+        runs = store(lookup(runs, crowded, ["anchor"], "left_semi").mapInArrow(halve, from_arrow_schema(_FINDINGS)))
+    return union_all([*settled, runs])
 
 
 def _merge_groups(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -241,7 +274,7 @@ def remove_repeated_substrings(
     window: int = 200,
     *,
     shard_bytes: int = 128 * 1024,
-    max_runs: int = 4096,
+    max_runs: int = 256,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:

@@ -16,6 +16,10 @@ _LANE = 16
 _ODD_CONSTANT = np.uint64(0x9E3779B97F4A7C15)
 
 
+def anchor_length(depth: int) -> int:
+    return max(1, depth // 3)
+
+
 class Text:
     """Bytes that are followed by zeros, seen by byte, by eight bytes and by window from every position."""
 
@@ -45,17 +49,19 @@ class Text:
             hashes, covered = ((head ^ (head >> np.uint64(29))) + hashes[step:]) * _ODD_CONSTANT, covered + step
         return hashes.view(np.int64)
 
-    def anchors(self) -> np.ndarray:
-        """For every window, the least hash among its stretches of a third of its length (its minimizer).
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """For every window, the least hash among its stretches of ``anchor_length`` (its minimizer), and its position.
 
-        Equal windows have equal anchors, and neighbouring windows mostly do.
+        Equal windows have equal anchors at equal offsets, and neighbouring windows mostly have the same one.
         """
-        covered = max(1, self.depth // 3)
-        least = self.gram_hashes(covered)
+        length = covered = anchor_length(self.depth)
+        hashes = self.gram_hashes(length)
+        least = hashes & ~MAX_BYTES | np.arange(len(hashes))
         while covered < self.depth:
-            step = min(covered - max(1, self.depth // 3) + 1, self.depth - covered)
+            step = min(covered - length + 1, self.depth - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        return least
+        least &= MAX_BYTES
+        return hashes[least], least
 
 
 def suffix_array(text: Text) -> np.ndarray:

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from pitchside.llm import queries
+from pitchside.llm import queries, substring_dedup
 from pitchside.llm.substring_dedup import remove_repeated_substrings
 from pitchside.llm.suffix_arrays import Text, common_prefixes, merge_runs, suffix_array
 from tests.compare import assert_same_rows
@@ -44,7 +45,8 @@ def test_suffix_array_prefixes_and_anchors_match_their_definitions(data, depth):
     assert common_prefixes(text, np.array(order)).tolist() == [0, *shared]
     if len(data) >= depth:
         whole = windows[: len(data) - depth + 1]
-        assert len(set(zip(whole, text.anchors().tolist(), strict=True))) == len(set(whole))
+        anchors, places = text.anchors()
+        assert len(set(zip(whole, anchors, places - np.arange(len(whole)), strict=True))) == len(set(whole))
 
 
 @settings(max_examples=200, deadline=None)
@@ -103,3 +105,21 @@ def test_tiny_shards_and_crowded_anchors_change_nothing(spark, max_runs):
         expected,
     )
     assert_extras_survive(found)
+
+
+def test_a_passage_in_many_surroundings_is_merged_in_small_groups_of_long_runs(spark, monkeypatch):
+    split, runs = substring_dedup._split_crowded, []
+
+    def watched(offered, *limits):
+        runs.extend([offered, split(offered, *limits)])
+        return runs[-1]
+
+    monkeypatch.setattr(substring_dedup, "_split_crowded", watched)
+    passage = prose(0, 40)[:170]
+    rows = [(number, prose(number % 1900, 40) + passage + prose(5000 + number, 40), "a") for number in range(1, 2000)]
+    found = remove_repeated_substrings(frame(spark, rows), max_runs=100).select("doc_id", "kept_bytes")
+    assert_same_rows(found, [(doc_id, kept) for doc_id, _, _, kept in trimmed(rows, 200)])
+
+    crowds = [some.groupBy("anchor").agg(F.count_distinct("data").alias("n")).agg(F.max("n")) for some in runs]
+    sent = [some.agg(F.sum(F.length("data"))).first()[0] for some in runs]
+    assert crowds[0].first()[0] > 1000 and crowds[1].first()[0] <= 100 and sent[1] < 3 * sent[0]
