@@ -7,20 +7,25 @@ hash table keys each window by a few sampled coordinates, and independent tables
 items collide in one of them. Every collision is then verified by exact edit distance.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
 
+from pitchside.llm.texts import slices_by_size
+
 # The symbol of every word that is in no item.
 UNKNOWN = 0
 # An item is embedded as the fewest windows that cover it, of the largest of these sizes that fits into it.
 WINDOW_SIZES = (1, 2, 3, 4, 6, 9, 13, 19, 28, 42, 63)
 _SAMPLED_COORDINATES = 4
-# Recall is measured on so many edited copies per size of window, or on so many words if the items are long.
-_TRIALS, _TRIAL_WORDS = 1000, 200_000
+# Recall is measured on so many edited copies per size of window, however long the items are.
+_TRIALS, _TRIAL_WORDS_AT_ONCE = 1000, 200_000
+# Tables are added until only this much of the allowed misses is left, since fresh trials come out a little worse.
+_FITTED_MISSES = 0.7
 _MAX_TABLES = 200
-_CELLS_AT_ONCE = 500_000
+_CANDIDATES_AT_ONCE, _CELLS_AT_ONCE = 200_000, 500_000
 # Above any distance that a walk covers before its first sampled coordinate, so both fit into one byte.
 _OPENS = 128
 # Pointers count as few if there are this many positions to each.
@@ -37,6 +42,7 @@ class Sequences:
 
     def __init__(self, symbols: np.ndarray, bounds: np.ndarray) -> None:
         self.symbols, self.bounds, self.codes = symbols, bounds, symbols.astype(np.int16) * 2 + 1
+        self._surroundings: dict[int, np.ndarray] = {}
 
     @classmethod
     def of(cls, parts: list[np.ndarray]) -> "Sequences":
@@ -48,6 +54,18 @@ class Sequences:
     def holding(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, positions, "right") - 1
 
+    def first_of_its_kind(self, reach: int) -> np.ndarray:
+        """A mask without the positions whose symbols within ``reach`` are those of an earlier one in its sequence."""
+        doublings = int(reach).bit_length() + 1
+        if doublings not in self._surroundings:
+            numbers = np.repeat(np.arange(1, len(self.bounds)), np.diff(self.bounds))
+            hashes = np.pad(numbers << 32 | self.symbols, 2 ** (doublings - 1)) * _ODD_CONSTANT
+            for width in 2 ** np.arange(doublings):
+                hashes = (hashes[:-width] ^ hashes[:-width] >> 29) * _ODD_CONSTANT + hashes[width:]
+            self._surroundings[doublings] = np.zeros(len(self.symbols), bool)
+            self._surroundings[doublings][np.unique(hashes[:-1], return_index=True)[1]] = True
+        return self._surroundings[doublings]
+
 
 class WalkTable:
     """One walk with one sample of its coordinates, and the windows of the items by their keys under it.
@@ -67,8 +85,9 @@ class WalkTable:
         self.openers[items.symbols[pointers]] = _OPENS
         self.sieve = np.zeros(min(2 ** (512 * len(starts)).bit_length(), _MAX_SIEVE), bool)
         keys, pointers = self._keys(items, starts, pointers, marking=True)
-        by_key = np.argsort(keys)
-        self.keys, self.pointers = keys[by_key], pointers[by_key]
+        item_lengths = np.diff(items.bounds)[items.holding(pointers)]
+        by_key = np.lexsort((-item_lengths, keys))
+        self.keys, self.pointers, self.item_lengths = keys[by_key], pointers[by_key], item_lengths[by_key]
 
     def _pull_back(self, codes: np.ndarray, values: np.ndarray, first_step: int, end_step: int) -> np.ndarray:
         """For every position at once: how far these steps move a pointer, plus the one of ``values`` that it reaches.
@@ -105,15 +124,24 @@ class WalkTable:
             pointers, ends, keys = pointers[passing], ends[passing], keys[passing]
         return keys, pointers
 
-    def collisions(self, texts: Sequences) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``texts``, and the positions among the items that a collision aligns them with."""
+    def collisions(self, texts: Sequences) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions in ``texts`` and the positions among the items that a collision aligns them with, some at a time.
+
+        A repetitive text collides everywhere. Where all that a verification could read is the same as at an earlier
+        position, so is its outcome, and the collision is not given again.
+        """
         reached = self._pull_back(texts.codes, self.openers.take(texts.symbols, mode="clip"), 0, self.sampled[0])
         starts = np.flatnonzero(reached[: max(0, len(reached) - self.size + 1)] >= _OPENS)
         keys, pointers = self._keys(texts, starts, starts + (reached[starts] - _OPENS))
         first = np.searchsorted(self.keys, keys)
         counts = np.searchsorted(self.keys, keys, "right") - first
-        entries = np.repeat(first + counts - np.cumsum(counts), counts) + np.arange(counts.sum())
-        return np.repeat(pointers, counts), self.pointers[entries]
+        if counts.sum() > len(texts.symbols):
+            counts *= texts.first_of_its_kind(3 * self.item_lengths[first[counts > 0]].max())[pointers]
+        first, pointers, counts = first[counts > 0], pointers[counts > 0], counts[counts > 0]
+        for some in slices_by_size(counts, _CANDIDATES_AT_ONCE):
+            ends = np.cumsum(counts[some])
+            entries = np.repeat(first[some] + counts[some] - ends, counts[some]) + np.arange(ends[-1])
+            yield np.repeat(pointers[some], counts[some]), self.pointers[entries]
 
 
 def _edit_distances(
@@ -151,63 +179,98 @@ class ItemIndex:
     allowed: np.ndarray
     tables: list[WalkTable] = field(default_factory=list)
 
-    def candidates(self, texts: Sequences, table: WalkTable) -> np.ndarray:
-        """Three rows: an item, a text, and the position at which a collision would have the item start."""
-        in_text, in_item = table.collisions(texts)
-        item = self.items.holding(in_item)
-        return np.array([item, texts.holding(in_text), in_text - in_item + self.items.bounds[item]])
+    def candidates(self, texts: Sequences, tables: Iterable[WalkTable]) -> Iterator[np.ndarray]:
+        """Three rows at a time: an item, a text, and the position at which a collision would have the item start."""
+        gathered = np.empty((3, 0), np.int64)
+        for in_text, in_item in (some for table in tables for some in table.collisions(texts)):
+            item = self.items.holding(in_item)
+            more = [item, texts.holding(in_text), in_text - in_item + self.items.bounds[item]]
+            if (gathered := np.hstack([gathered, more])).shape[1] >= _CANDIDATES_AT_ONCE:
+                yield gathered
+                gathered = gathered[:, :0]
+        yield gathered
 
     def search(self, texts: Sequences) -> dict[tuple[int, int], int]:
         """The fewest edits, by the numbers of a text and of an item that it holds within its allowance."""
-        candidates = np.hstack([np.empty((3, 0), int), *[self.candidates(texts, table) for table in self.tables]])
+        found = {}
+        for candidates in self.candidates(texts, self.tables):
+            for item, text, _, edits in self._verified(candidates, texts):
+                found[text, item] = min(edits, found.get((text, item), edits))
+        return found
+
+    def _verified(self, candidates: np.ndarray, texts: Sequences) -> Iterator[list[int]]:
         # Starts that are no further apart than edits can explain are verified as one.
         candidates[2] -= candidates[2] % (self.allowed[candidates[0]] + 1)
-        candidates, found = np.unique(candidates, axis=1), {}
+        candidates = candidates[:, np.lexsort(candidates)]
+        candidates = candidates[:, np.diff(candidates, prepend=-1).any(axis=0)]
         for allowed in np.unique(self.allowed[candidates[0]]).tolist():
             alike = candidates[:, self.allowed[candidates[0]] == allowed]
             at_once = max(1, _CELLS_AT_ONCE // (3 * allowed + 1))
             for some in np.split(alike, range(at_once, alike.shape[1], at_once), axis=1):
                 edits = _edit_distances(self.items, texts, *some, allowed)
-                for item, text, _, count in np.vstack([some, edits])[:, edits <= allowed].T.tolist():
-                    found[text, item] = min(count, found.get((text, item), count))
-        return found
+                yield from np.vstack([some, edits])[:, edits <= allowed].T.tolist()
 
 
 def _edited(item: np.ndarray, edits: int, filler: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """The item after so many random insertions, deletions and substitutions, with as many words on either side."""
-    words = item.tolist()
-    for taken, put in np.array([(0, 1), (1, 0), (1, 1)])[random.integers(3, size=edits)].tolist():
-        place = random.integers(len(words))
-        words[place : place + taken] = filler[random.integers(len(filler), size=put)]
+    """The item after so many insertions, deletions and substitutions, with as many words on either side.
+
+    Every other copy has them at random places. The others have them evenly spaced, which leaves no long stretch whole.
+    """
+    evenly = (np.arange(edits) + random.random()) * len(item) // max(edits, 1)
+    places = evenly.astype(int) if random.integers(2) else random.choice(len(item), edits, replace=False)
+    copies = np.ones(len(item), int)
+    copies[places] = random.integers(3, size=edits)
+    words, rewritten = np.repeat(item, copies), (np.cumsum(copies) - copies)[places[copies[places] > 0]]
+    words[rewritten] = filler[random.integers(len(filler), size=len(rewritten))]
     context = filler[random.integers(len(filler), size=(2, edits))]
     return np.concatenate([context[0], words, context[1]])
 
 
+Trial = tuple[int, np.ndarray]
+
+
+def _missed(index: ItemIndex, trials: Sequence[Trial], tables: Iterable[WalkTable]) -> list[Trial]:
+    """The edited copies that collide with their item in none of the tables, at a place that verification accepts."""
+    if not trials:
+        return []
+    tried, copies = np.array([item for item, _ in trials]), Sequences.of([copy for _, copy in trials])
+    reached = np.zeros(len(trials), bool)
+    for item, trial, start in index.candidates(copies, tables):
+        drift = start - copies.bounds[trial] - index.allowed[item]
+        reached[trial[(item == tried[trial]) & (np.abs(drift) <= index.allowed[item])]] = True
+    return [trials[number] for number in np.flatnonzero(~reached)]
+
+
+def _tables_for(
+    index: ItemIndex, members: np.ndarray, size: int, recall: float, random: np.random.Generator
+) -> list[WalkTable]:
+    """Tables of windows of this ``size``, added until trials that had no say in them confirm the ``recall``."""
+    items, allowed_misses = index.items, (1 - recall) * _TRIALS
+    spans = zip(items.bounds[members].tolist(), (items.bounds[members + 1] - size).tolist())
+    starts = np.array([start for first, last in spans for start in (*range(first, last, size), last)])
+    tables = [WalkTable(items, starts, size, random)]
+    while True:
+        tried, missed = random.choice(members, _TRIALS), []
+        for some in slices_by_size(np.diff(items.bounds)[tried], _TRIAL_WORDS_AT_ONCE):
+            trials = [(item, _edited(items[item], index.allowed[item], items.symbols, random)) for item in tried[some]]
+            missed += _missed(index, trials, tables)
+        if len(missed) <= allowed_misses:
+            return tables
+        while len(missed) > _FITTED_MISSES * allowed_misses:
+            if len(tables) == _MAX_TABLES:
+                raise ValueError(f"{_MAX_TABLES} tables do not reach a recall of {recall} with so many edits.")
+            tables.append(WalkTable(items, starts, size, random))
+            missed = _missed(index, missed, tables[-1:])
+
+
 def build_index(items: Sequences, edit_share: float, recall: float, seed: int) -> ItemIndex:
     """An index that finds every exact copy of an item, and the share ``recall`` of copies with all allowed edits.
 
-    An item may have ``edit_share`` of its length in edits, rounded down. For each size of window, tables are added
-    until they reach that recall on trial copies with random edits.
+    An item may have ``edit_share`` of its length in edits, rounded down. The recall holds for each size of window.
     """
     random, lengths = np.random.default_rng(seed), np.diff(items.bounds)
     index = ItemIndex(items, np.floor(lengths * edit_share + 1e-9).astype(np.int64))
     for size, next_size in pairwise([*WINDOW_SIZES, np.inf]):
-        members = np.flatnonzero((size <= lengths) & (lengths < next_size))
-        if not len(members):
-            continue
-        spans = zip(items.bounds[members].tolist(), (items.bounds[members + 1] - size).tolist())
-        starts = np.array([start for first, last in spans for start in (*range(first, last, size), last)])
-        tried = random.choice(members, _TRIALS)
-        tried = tried[np.cumsum(lengths[tried]) - lengths[tried] < _TRIAL_WORDS]
-        trials = Sequences.of([_edited(items[item], index.allowed[item], items.symbols, random) for item in tried])
-        reached = np.zeros(len(tried), bool)
-        for _ in range(_MAX_TABLES):
-            index.tables.append(WalkTable(items, starts, size, random))
-            item, trial, start = index.candidates(trials, index.tables[-1])
-            drift = start - trials.bounds[trial] - index.allowed[item]
-            reached[trial[(item == tried[trial]) & (np.abs(drift) <= index.allowed[item])]] = True
-            if reached.mean() >= recall:
-                break
-        else:
-            raise ValueError(f"{_MAX_TABLES} tables do not reach a recall of {recall} at {edit_share} edits per word.")
+        if len(members := np.flatnonzero((size <= lengths) & (lengths < next_size))):
+            index.tables += _tables_for(index, members, size, recall, random)
     return index

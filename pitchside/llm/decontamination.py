@@ -5,6 +5,7 @@ corpus is searched where it lies: every window of every text. A benchmark of one
 The findings of several blocks are stored one after another and joined back. ``cgk`` holds the method.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,36 +58,38 @@ def _search(text: str, block: Broadcast) -> Column:
             leaks = [[] for _ in range(len(texts))]
             for rows in slices_by_size(pc.binary_length(texts).to_numpy(), at_once):
                 for (row, passage), edits in index.search(_sequences(*_words(texts[rows]), vocabulary)).items():
-                    leaks[rows.start + row].append((*origins[passage], edits))
+                    leaks[rows.start + row] += [(*origin, edits) for origin in origins[passage]]
             yield pa.array(leaks, _LEAKS)
 
     return search_texts(readable(text))
 
 
 def _passages(benchmark: DataFrame, min_line_words: int) -> DataFrame:
-    """Each distinct ``text`` to look for, a whole item or ``in_part`` one of its long lines, with its ``item_id``."""
+    """For each ``item_id``, every ``text`` to look for: the whole item, and ``in_part`` each of its long lines."""
     whole = readable("text")
     long_lines = F.filter(F.split(whole, "\n"), lambda line: word_count(line) >= min_line_words)
     texts = benchmark.select(F.col("item_id").cast("bigint"), F.posexplode(F.array_prepend(long_lines, whole)))
-    origin = F.struct((F.col("pos") > 0).alias("in_part"), F.isnull("item_id"), "item_id")
-    distinct = texts.groupBy(F.col("col").alias("text")).agg(F.min(origin).alias("origin"))
-    return distinct.select("origin.item_id", "origin.in_part", "text")
+    return texts.groupBy(F.col("col").alias("text"), "item_id").agg((F.min("pos") > 0).alias("in_part"))
 
 
 def _in_blocks(passages: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The passages in blocks that exceed ``block_bytes`` by one of them at most."""
-    in_order = running_total(passages.withColumn("size", F.octet_length("text") + 16), [], ["text"], "size")
+    sized = passages.withColumn("size", F.octet_length("text") + 16)
+    in_order = running_total(sized, [], ["text", "item_id"], "size")
     dealt = materialize(in_order.withColumn("block", F.floor(F.col("before") / block_bytes)))
     numbers = sorted(dealt.agg(F.collect_set("block")).first()[0])
     return [dealt.filter(F.col("block") == number).select(*passages.columns) for number in numbers]
 
 
 def _broadcast_index(block: DataFrame, edit_share: float, recall: float, seed: int) -> Broadcast:
-    passages = block.toArrow().sort_by("text")
-    words, bounds = _words(passages["text"].combine_chunks())
+    """A passage that several items share is indexed once, and stands for all of them."""
+    shared_by = defaultdict(list)
+    for passage in block.toArrow().sort_by("text").to_pylist():
+        shared_by[passage["text"]].append((passage["item_id"], passage["in_part"]))
+    words, bounds = _words(pa.array(list(shared_by), pa.string()))
     vocabulary = words.unique()
     index = build_index(_sequences(words, bounds, vocabulary), edit_share, recall, seed)
-    origins = list(zip(passages["item_id"].to_pylist(), passages["in_part"].to_pylist()))
+    origins = list(shared_by.values())
     # Pickled as tasks are, so that the index takes its classes along to executors that lack this package.
     return block.sparkSession.sparkContext.broadcast(cloudpickle.dumps((origins, vocabulary, index)))
 
@@ -123,13 +126,13 @@ def find_contamination(
     deletions and substitutions. It has leaked in part if that holds only for one of its lines of ``min_line_words``
     or more, such as the question without its answers.
 
-    No leak is reported falsely, and none without edits is missed. Of those with all allowed edits at random places,
-    about the share ``recall`` is found. ``block_bytes`` bounds what is collected and broadcast at once; the corpus is
-    read once per block.
+    No leak is reported falsely, and none without edits is missed. Of those with all allowed edits, at random or
+    evenly spaced places, about the share ``recall`` is found. ``block_bytes`` bounds what is collected and broadcast
+    at once; the corpus is read once per block.
 
-    Texts and items of any length are compared whole. One that is null or has no words matches nothing. Items with the
-    same text are reported under their smallest id. Every row is returned, whatever its id and also if repeated, and
-    an empty table stays empty. Other columns pass through, but for those named like the two results.
+    Texts and items of any length are compared whole. One that is null or has no words matches nothing. Items that
+    share their text or a leaked line are all reported. Every row is returned, whatever its id and also if repeated,
+    and an empty table stays empty. Other columns pass through, but for those named like the two results.
     """
     if not 0 <= edit_share < 0.5:
         raise ValueError("Fewer than half of an item's words may be edited.")

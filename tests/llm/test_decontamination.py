@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pitchside.llm import queries
 from pitchside.llm.cgk import Sequences, build_index
 from pitchside.llm.decontamination import find_contamination
 from tests.compare import assert_same_rows, read_rows
-from tests.llm.corpus import assert_extras_survive, frame, generated_documents, odd_documents, prose
+from tests.llm.corpus import assert_extras_survive, data_folder, frame, generated_documents, odd_documents, prose
 
 
 def fewest_edits(item, text):
@@ -53,6 +54,36 @@ def test_recall_is_reached_and_nothing_false_is_reported():
     assert np.mean([pair in found for pair, edits in truth.items() if edits == len(items[pair[1]]) // 10]) >= 0.95
 
 
+def test_a_page_of_zeros_is_searched_whole_in_little_memory():
+    items = [np.array([*[1] * 40, *range(2 + 10 * number, 12 + 10 * number)]) for number in range(200)]
+    page = np.ones(500_000, np.int64)
+    page[-9:], page[250_000:250_010] = items[7][40:49], items[199][40:]
+    index = build_index(Sequences.of(items), edit_share=0.1, recall=0.97, seed=0)
+    tracemalloc.start()
+    found, (_, peak) = index.search(Sequences.of([page, page[:-1]])), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == {(0, 7): 1, (0, 199): 0, (1, 7): 2, (1, 199): 0} and peak < 200 * 2**20
+
+
+def test_the_job_matches_all_edit_distances_on_edited_copies(spark, tmp_path):
+    draw = random.Random(3)
+    items = [re.findall(r"\w+", prose(number, draw.randint(12, 90)).lower()) for number in range(20)]
+    texts = [
+        ["before", *edited(item, draw.randrange(len(item) // 10 + 3), draw, "other"), "after"] for item in items * 8
+    ]
+    data_dir = data_folder(
+        tmp_path,
+        benchmark=enumerate(map(" ".join, items)),
+        documents=[(number, " ".join(text), "a") for number, text in enumerate(texts)],
+    )
+    distances = {(n, m): fewest_edits(item, text) for n, text in enumerate(texts) for m, item in enumerate(items)}
+    truth = {(n, str(m), edits) for (n, m), edits in distances.items() if edits <= len(items[m]) // 10}
+    leaks = queries.benchmark_leaks(spark, data_dir).filter("contaminated")
+    found = set(leaks.select("doc_id", "items", "fewest_edits").collect())
+    assert {leak for leak in truth if not leak[2]} <= found <= truth
+    assert 0.97 * len(truth) <= len(found) < len(texts)
+
+
 def test_the_job_finds_the_items_in_generated_documents_and_no_others(spark, medium_data):
     def plain(text):
         return " " + " ".join(re.findall(r"[^\W_]+", text.lower())) + " "
@@ -72,17 +103,17 @@ def test_odd_rows(spark, block_bytes):
     items = [
         (5, question), (4, question), (None, prose(3, 12)), (6, None), (7, ""), (8, "?!"), (9, "Zebra"), (10, essay)
     ]
-    items.append((11, f"{prose(5, 10)}\n{prose(6, 9)}"))
+    items += [(11, f"{prose(5, 10)}\n{prose(6, 9)}"), (12, f"{prose(7, 9)}\n{prose(5, 10)}")]
     words = question.split()
     leaks = {
-        f"Quiz: “{question.upper().replace(' ', ', ')}”": [(4, False, 0)],
-        " ".join([*words[:10], "oops", *words[10:]]): [(4, False, 1)],
+        f"Quiz: “{question.upper().replace(' ', ', ')}”": [(4, False, 0), (5, False, 0)],
+        " ".join([*words[:10], "oops", *words[10:]]): [(4, False, 1), (5, False, 1)],
         " ".join(words[:20]): [],
         " ".join(words[20:]): [],
         f"{prose(3, 12)} a zebra.": [(None, False, 0), (9, False, 0)],
         f"{prose(4, 40_000)} {' '.join(essay.split()[2:])}": [(10, False, 2)],
-        f"{prose(5, 10)} {prose(6, 9)}": [(11, False, 0)],
-        prose(5, 10): [(11, True, 0)],
+        f"{prose(5, 10)} {prose(6, 9)}": [(11, False, 0), (12, True, 0)],
+        prose(5, 10): [(11, True, 0), (12, True, 0)],
         prose(6, 9): [],
     }
     rows = [*odd_documents(), *[(1, text, "a") for text in leaks] * 2]
