@@ -15,21 +15,24 @@ from pitchside.functions.arrays import list_length
 from pitchside.functions.columns import let
 from pitchside.llm.rows import attach, row_key
 from pitchside.llm.texts import WHITE_SPACE
-from pitchside.operators.joins import lookup
+from pitchside.operators.joins import join_large, lookup, skew_join
 from pitchside.workspace import materialize, store
 
 # A line on every page gets a sketch from every task. So many tasks share the first merge of those.
 _SKETCH_SALTS = 64
 # An estimate within so many standard errors of the threshold is not trusted.
 _DOUBTFUL_ERRORS = 5
+# By the share of its bytes that lies in widespread lines, a document is its own text below the first value, and a
+# copy of a widespread one from the second.
+OWN_TEXT_BELOW, COPY_FROM = 0.5, 0.8
 
 
 def line_occurrences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source") -> DataFrame:
-    """A row per line that is not blank: its document's ``key`` and ``site``, its ``place`` and its hash, ``line``."""
+    """A row per line that is not blank: its document's ``key`` and ``site``, ``place``, ``size`` and hash, ``line``."""
     lines = docs.select(row_key(doc_id, text).alias("key"), F.col(site).alias("site"), F.col(text).alias("text"))
     lines = lines.select("key", "site", F.posexplode_outer(F.split("text", "\n")).alias("place", "line"))
     stripped = F.btrim("line", F.lit(WHITE_SPACE))
-    return lines.filter(stripped != "").withColumn("line", F.xxhash64(stripped))
+    return lines.filter(stripped != "").withColumns({"size": F.octet_length(stripped), "line": F.xxhash64(stripped)})
 
 
 def site_sketches(occurrences: DataFrame, precision: int) -> DataFrame:
@@ -53,6 +56,16 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, precision: int) ->
     return confirmed.unionByName(candidates.filter(is_certain).withColumn("exact", F.lit(False)))
 
 
+def _without_copied_texts(occurrences: DataFrame, found: DataFrame, min_sites: int, precision: int) -> DataFrame:
+    """The ``found`` occurrences of widespread lines, less those that are the content of a much copied document."""
+    sizes = occurrences.groupBy("key").agg(F.sum("size").alias("whole"))
+    shared = join_large(found.groupBy("key").agg(F.sum("size").alias("part")), sizes, "key")
+    judged = store(skew_join(found, shared.select("key", (F.col("part") / F.col("whole")).alias("share")), ["key"]))
+    marginal = widespread_lines(judged.filter(F.col("share") < OWN_TEXT_BELOW), min_sites, precision).select("line")
+    in_copy = F.col("share") >= COPY_FROM
+    return judged.filter(~in_copy).unionByName(lookup(judged.filter(in_copy), marginal, ["line"], "left_semi"))
+
+
 def _without_lines(text: Column, places: Column) -> Column:
     def others(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
@@ -66,6 +79,7 @@ def remove_boilerplate(
     min_sites: int = 10,
     precision: int = 10,
     *,
+    spare_copies: bool = False,
     doc_id: str = "doc_id",
     text: str = "text",
     site: str = "source",
@@ -75,13 +89,19 @@ def remove_boilerplate(
     Lines end at ``\\n`` and are compared by a 64-bit hash, without ASCII white space at either end. Every occurrence
     of a widespread line goes; the other lines keep their order and their bytes.
 
+    That also empties every copy of an article that many sites carry. With ``spare_copies``, a document of which four
+    fifths are widespread loses only the lines that so many sites also put beside texts of their own, such as a footer.
+    Which of the copies stays is then left to near-duplicate removal.
+
     Every row is returned, repeated rows too, and an empty table stays empty. A null text stays null, blank lines
     are never removed, and a text that loses all its lines becomes empty. All rows with a null site count as one
     site. Ids may be null or repeated. Other columns pass through, but for one named ``n_removed_lines``.
     """
     occurrences = store(line_occurrences(docs, doc_id, text, site))
     boilerplate = widespread_lines(occurrences, min_sites, precision).select("line")
-    found = lookup(occurrences.drop("site"), boilerplate, ["line"], "left_semi")
+    found = lookup(occurrences, boilerplate, ["line"], "left_semi")
+    if spare_copies:
+        found = _without_copied_texts(occurrences, found, min_sites, precision)
     removals = found.groupBy("key").agg(F.collect_set("place").alias("places"))
 
     def cleaned(removal: Column) -> dict[str, Column]:
