@@ -1,7 +1,7 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage works on all that the one before it kept, and its result is written as Parquet and read again. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever those are named.
 """
 
 from collections.abc import Callable
@@ -17,7 +17,7 @@ from pitchside.llm.quality_classifier import score_quality
 from pitchside.llm.simhash import drop_near_duplicates
 from pitchside.llm.tables import read_corpus_table, read_documents
 from pitchside.llm.texts import WORD
-from pitchside.workspace import store
+from pitchside.workspace import ScratchTable, output_folder, write_compactly
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -28,8 +28,9 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects.
 
-    It learns from the labels of these documents. A null text is judged as an empty one, repeated rows share their
-    verdict, and without any label all documents stay.
+    It learns from the labels of these documents, and without any label all documents stay. Texts of any length are
+    measured whole, a null text is judged as an empty one, and repeated rows share their verdict. An empty table stays
+    empty, and other columns pass through, also one named ``score``.
     """
     scored = score_quality(_wrapped(docs), queries.training_labels(spark, sf_dir))
     return scored.filter(F.col("score") >= queries.MIN_QUALITY_SCORE).select("row.*")
@@ -38,29 +39,44 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and bring ``n_chars`` up to date where lines went.
 
-    A document that loses its last word goes. All others stay, null and empty texts and repeated rows included.
+    An article that many sources carry is no boilerplate: its copies keep their text, and the next stage keeps one of
+    them. A document that loses its last word goes. All others stay, null and empty texts and repeated rows included.
+    Every line of a text of any length counts. An empty table stays empty, and other columns pass through.
     """
-    cleaned, changed = remove_boilerplate(_wrapped(docs), queries.BOILERPLATE_SITES), F.col("n_removed_lines") > 0
-    row = F.col("row").withField("text", F.col("text"))
+    cleaned = remove_boilerplate(_wrapped(docs), queries.BOILERPLATE_SITES, spare_copies=True)
+    row, changed = F.col("row").withField("text", F.col("text")), F.col("n_removed_lines") > 0
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(changed, F.length("text")).otherwise(F.col("row.n_chars")))
     return cleaned.filter(~changed | F.col("text").rlike(WORD)).select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group. Texts without words are one group, as are repeated rows."""
+    """Keep the smallest id of each SimHash group, null ids last.
+
+    Texts of any length are hashed whole. Null texts and those without words are one group, as are repeated rows. An
+    empty table stays empty, and other columns pass through.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.SIMHASH_RADIUS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts stay; repeated rows share a verdict."""
+    """Drop the documents that hold a benchmark item.
+
+    Texts of any length are searched whole. Null and empty texts stay, and repeated rows share a verdict. An empty table
+    stays empty, an empty benchmark drops nothing, and other columns pass through.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     found = find_contamination(_wrapped(docs), benchmark, queries.LEAK_EDIT_SHARE, queries.LEAK_RECALL)
     return found.filter(~F.col("contaminated")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, numbered in ``copy``. Texts without words are left out."""
+    """Each document as often as the mix takes it, numbered from 0 in ``copy``, which replaces a column of that name.
+
+    Texts of any length are counted whole; null ones and those without words are left out. Repeated rows are one
+    document of as many times the weight, and a null source is a source. An empty table gives an empty mix, and other
+    columns pass through.
+    """
     return apply_mix(docs, queries.standard_mix(docs))
 
 
@@ -73,9 +89,19 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of the data folder ``sf_dir``. No documents give an empty mix."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of the data folder ``sf_dir``. No documents give an empty mix.
+
+    The mix is kept in ``out_dir``, which must not exist yet, or else in a new folder inside the shared one. The table
+    of any other stage is freed as soon as the next has been written.
+    """
+    docs, before = read_documents(spark, sf_dir), None
+    *cleaning, (_, mixing) = STAGES
+    for _, stage in cleaning:
+        written = ScratchTable(stage(spark, docs, sf_dir))
+        if before:
+            before.discard()
+        docs, before = written.rows, written
+    mix = write_compactly(mixing(spark, docs, sf_dir), output_folder(spark, out_dir, "training_mix"))
+    before.discard()
+    return mix
