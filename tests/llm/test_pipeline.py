@@ -1,9 +1,12 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pitchside.llm import queries
-from pitchside.workspace import store
+from pitchside.workspace import shared_folder, store
 from tests.llm.corpus import assert_extras_survive, data_folder, frame, odd_documents, prose
 
 JOBS = [
@@ -44,13 +47,32 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         assert {row.doc_id for row in before.select("doc_id").subtract(docs.select("doc_id")).collect()} == gone, name
     assert docs.count() == docs.distinct().count()
 
-    mixed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
+    mixed = corpus_pipeline.STAGES[-1][1](spark, docs.withColumn("copy", F.lit("replaced")), data_dir)
     rows = mixed.collect()
     assert all(footer not in row.text and row.n_chars == len(row.text) and row.score == row.leaks == -1 for row in rows)
     assert {row.copy for row in rows} == {0, 1}
     assert_extras_survive(mixed)
 
 
+def test_an_article_on_any_number_of_sources_survives_once(spark):
+    footer, articles = "Share this page with your friends.", {sites: prose(sites, 150) for sites in (9, 10, 50)}
+    copies = [(100 * n + site, text, f"site{site}") for n, text in articles.items() for site in range(n)]
+    others = [(site, prose(100 + site, 60), f"site{site}") for site in range(12)]
+    docs = frame(spark, [(doc_id, f"{text}\n{footer}", source) for doc_id, text, source in copies + others])
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = store(stage(spark, docs, "unused"))
+    expected = [*others, *[row for row in copies if row[2] == "site0"]]
+    assert sorted(docs.select("doc_id", "text", "source").collect()) == expected
+
+
+def test_a_run_keeps_its_mix_and_no_other_copy_of_the_corpus(spark, tmp_path, out_dir):
+    data_dir = data_folder(tmp_path, documents=[(number, prose(number, 50), "a") for number in range(20)])
+    before = set(Path(shared_folder(spark)).glob("table-*/*.parquet"))
+    assert corpus_pipeline.run(spark, data_dir, out_dir).count() == spark.read.parquet(out_dir).count() == 30
+    left = set(Path(shared_folder(spark)).glob("table-*/*.parquet")) - before
+    assert not any("n_chars" in pq.read_schema(path).names for path in left)
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, data_folder(tmp_path)).collect() == []
