@@ -2,7 +2,7 @@
 
 Good text is alike and junk is junk in many ways, so the two classes differ in spread as much as in their means.
 Each gets a Gaussian of its own over transformed text statistics. Spark sums the moments of all labelled rows, and
-only those sums, a few dozen numbers per class, are collected.
+only those sums, a few dozen numbers per class, are collected. The model then scores the rows where they lie.
 """
 
 import operator
@@ -13,10 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.rows import attach, row_key
+from pitchside.llm.rows import row_key, unused_name
 from pitchside.llm.text_statistics import mean_word_length, text_shares, text_statistics
-from pitchside.operators.joins import join_large
-from pitchside.workspace import store
+from pitchside.operators.joins import lookup
 
 # A statistic that never varies among the labelled rows is given this much variance.
 _VARIANCE_FLOOR = 1e-4
@@ -94,6 +93,14 @@ def fit_quality_model(
     return QualityModel(prior_log_odds, tuple(map(ClassDensity.of, means, covariances)))
 
 
+def _with_features(docs: DataFrame, text: str, name: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with the features in a list ``name``, and its items. The generator has them computed only once."""
+    counted = docs.withColumn(name, text_statistics(text))
+    features = quality_features(F.col(name))
+    listed = counted.withColumn(name, F.explode(F.array(F.array(*features))))
+    return listed, [F.col(name)[place] for place in range(len(features))]
+
+
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -105,7 +112,7 @@ def score_quality(
 ) -> DataFrame:
     """``docs`` with ``output``, the probability of label 1 by a model that is fitted on all of ``labels``.
 
-    The score depends on the text alone, which is read whole and measured once. A null text scores as an empty one.
+    The score depends on the text alone, which is read whole. A null text scores as an empty one.
     Labels that are null, neither 0 nor 1, or without a document are ignored. A repeated label or row counts once,
     and a document with both labels counts for both classes. Unless both classes occur, every score is the share of
     label 1 with one row added to each class: 0.5 without any label.
@@ -113,13 +120,12 @@ def score_quality(
     Every row is returned, whatever its id, and an empty table stays empty. Other columns pass through, but for one
     named like ``output``.
     """
-    key = row_key(doc_id, text)
-    measured = docs.select(key.alias("key"), F.col(doc_id).alias("id"), text_statistics(text).alias("counts"))
-    transformed = {f"x{place}": feature for place, feature in enumerate(quality_features(F.col("counts")))}
-    rows = store(measured.distinct().withColumns(transformed).drop("counts"))
-    features = [F.col(name) for name in transformed]
-
-    known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).distinct()
-    model = fit_quality_model(join_large(rows, known, "id"), features, "label")
-    scores = rows.select("key", model.score(features).alias("score"))
-    return attach(docs, key, scores, lambda found: {output: found.score})
+    has_label = [F.bool_or(F.col(label).cast("int") == value).alias(f"is_{value}") for value in (0, 1)]
+    known = labels.groupBy(F.col(doc_id).alias("id")).agg(*has_label)
+    texts = docs.select(row_key(doc_id, text).alias("key"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    measured, features = _with_features(lookup(texts, known, ["id"], "inner"), "text", "features")
+    classes = F.explode(F.array(*[F.when(F.col(f"is_{value}"), value) for value in (0, 1)]))
+    model = fit_quality_model(measured.drop("text").distinct().withColumn("label", classes), features, "label")
+
+    measured, features = _with_features(docs, text, name := unused_name(docs, "features"))
+    return measured.withColumn(output, model.score(features)).drop(name)
