@@ -9,7 +9,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.operators.joins import join_large
+from pitchside.operators.joins import join_large, lookup
+from pitchside.workspace import measure
 
 
 def row_key(*columns: str) -> Column:
@@ -45,6 +46,20 @@ def attach(
     return joined.withColumns(dict(derive(F.col(finding)))).drop(key_name, hash_name, finding)
 
 
+def thin_rows(docs: DataFrame, key: Column, exceptions: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is among the ``exceptions``, but for one row of each key that ``stays``.
+
+    As long as a ``lookup`` can broadcast the exceptions, only the rows of those that stay are shuffled.
+    """
+    exceptions, found = measure(exceptions, staying=F.count_if("stays"))
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    kept = lookup(keyed, exceptions.select("key"), ["key"], "left_anti")
+    if found["staying"]:
+        repeated = lookup(keyed, exceptions.filter("stays").select("key"), ["key"], "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["key"]))
+    return kept.select("row.*")
+
+
 def repeat_rows(docs: DataFrame, key: Column, counts: DataFrame, number: str) -> DataFrame:
     """One row of each ``key`` in ``counts``, as often as its ``copies`` there says, counted from 0 in ``number``."""
     key_name, copies = unused_name(docs, "key"), unused_name(docs, "copies")

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pitchside.functions.arrays import number_list
 from pitchside.functions.columns import ColumnOrName
 from pitchside.llm.components import connected_components
-from pitchside.llm.rows import repeat_rows, row_key, unused_name
+from pitchside.llm.rows import row_key, thin_rows
 from pitchside.llm.texts import slices_by_size, utf8_bytes
 from pitchside.operators.joins import join_large, lookup, skew_join
+from pitchside.operators.reshape import union_all
 from pitchside.workspace import materialize, store
 
 BITS = 64
@@ -165,8 +166,10 @@ def drop_near_duplicates(
 
     Null ids come last, a hash of the text decides between equal ids, and a repeated row stays once.
     """
-    groups = _keyed_groups(docs, shingle_words, radius, doc_id, text)
-    firsts = groups.filter(F.col("id").eqNullSafe(F.col("component_id")))
-    kept = firsts.groupBy("root").agg(F.min("key").alias("key"), F.lit(1).alias("copies"))
-    number = unused_name(docs, "copy")
-    return repeat_rows(docs, row_key(doc_id, text), kept, number).drop(number)
+    groups = store(_keyed_groups(docs, shingle_words, radius, doc_id, text))
+    is_first = F.col("id").eqNullSafe(F.col("component_id"))
+    firsts = groups.filter(is_first).groupBy("root").agg(F.min("key").alias("winner"), F.count("*").alias("rivals"))
+    tied = skew_join(groups.filter(is_first), firsts.filter(F.col("rivals") > 1), ["root"], "inner")
+    exceptions = union_all([groups.filter(~is_first), tied])
+    verdicts = exceptions.select("key", F.col("key").eqNullSafe(F.col("winner")).alias("stays")).distinct()
+    return thin_rows(docs, row_key(doc_id, text), verdicts)
