@@ -27,14 +27,17 @@ from pitchside.functions.columns import let
 from pitchside.llm.rows import attach, row_key
 from pitchside.llm.suffix_arrays import MAX_BYTES, Text, anchor_length, common_prefixes, merge_runs, suffix_array
 from pitchside.llm.texts import slices_by_size, utf8_bytes
-from pitchside.operators.joins import join_large, lookup, skew_join
+from pitchside.operators.joins import lookup, skew_join
 from pitchside.operators.reshape import union_all
-from pitchside.workspace import measure, releasing_shuffles, store
+from pitchside.workspace import measure, releasing_shuffles, store, store_bucketed, with_setting
 
 # A run's order takes one byte per window.
 _MAX_RUN = 256
 _FAMILY_BYTES = 16
 _MERGED_BYTES_AT_ONCE = 1024 * 1024
+# With more buckets than tasks that write them, few buckets get the shards of several tasks.
+_BUCKETS_PER_TASK, _MAX_BUCKETS = 2, 100_000
+_WHOLE_KEY_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
 
 _SHARDS = pa.schema(
     {
@@ -103,6 +106,11 @@ def _inside_pieces(pieces: list[bytes], window: int) -> np.ndarray:
     return np.repeat([True, False] * len(pieces), lengths)
 
 
+def _packing_task() -> Column:
+    """A ``monotonically_increasing_id`` has the number of its task above its lowest 33 bits."""
+    return F.shiftright("shard", 33)
+
+
 def _anchors_to_merge(shards: DataFrame) -> DataFrame:
     """Per ``shard``, the ``shared`` anchors: those that another shard has too."""
     held = shards.select("shard", F.explode("anchors").alias("anchor"))
@@ -155,6 +163,18 @@ def _index_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
             yield pa.RecordBatch.from_pylist(_index_shard(**shard, window=window), schema=_FINDINGS)
 
 
+def _findings(packed: DataFrame, window: int) -> DataFrame:
+    """Index all shards. They are bucketed by the task that packed them, so only their lists of anchors move to them."""
+    spark = packed.sparkSession
+    buckets = min(_BUCKETS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
+    numbered = packed.withColumn("shard", F.monotonically_increasing_id()).withColumn("task", _packing_task())
+    shards = store_bucketed(numbered, "task", buckets)
+    shared = store(_anchors_to_merge(shards).withColumn("task", _packing_task()))
+    with with_setting(spark, _WHOLE_KEY_SETTING, "false"):
+        tasks = shards.join(shared.hint("shuffle_hash"), ["task", "shard"], "left").drop("task", "shard", "anchors")
+        return store(tasks.mapInArrow(partial(_index_shards, window=window), from_arrow_schema(_FINDINGS)))
+
+
 def _halves(run: dict, window: int, n_parts: int) -> Iterator[dict]:
     """A run, cut where the offset of the minimizer in its windows crosses into another of ``n_parts`` equal ranges."""
     n_offsets, lead, n_windows = window - anchor_length(window) + 1, run["lead"], len(run["order"])
@@ -249,11 +269,7 @@ def repeated_spans(
         in_order = pieces.repartitionByRange("family", "key").sortWithinPartitions("family", "key")
         sized = in_order.select("key", "start", "data", F.length("data").alias("size"))
         pack = partial(_pack_shards, window=window, shard_bytes=shard_bytes)
-        packed = sized.mapInArrow(pack, from_arrow_schema(_SHARDS))
-        shards = store(packed.withColumn("shard", F.monotonically_increasing_id()))
-
-        tasks = join_large(shards.drop("anchors"), store(_anchors_to_merge(shards)), "shard", "left").drop("shard")
-        findings = store(tasks.mapInArrow(partial(_index_shards, window=window), from_arrow_schema(_FINDINGS)))
+        findings = _findings(sized.mapInArrow(pack, from_arrow_schema(_SHARDS)), window)
 
         inside = findings.filter(F.col("anchor").isNull()).select("key", "start", "end")
         between = _repeats_between_shards(findings.filter(F.col("anchor").isNotNull()), window, max_runs)
