@@ -1,10 +1,11 @@
 """Narrowing the search for exact quantiles with a sketch.
 
-A KLL sketch (Karnin, Lang and Liberty, 2016) of a large group says between which two values each quantile all but
-certainly lies. Only the values inside those *brackets* have to be told apart and sorted. All others are merely counted,
-in one *cell* for each gap between the brackets, before anything is shuffled.
+A KLL sketch (Karnin, Lang and Liberty, 2016) of a group says between which two values each quantile all but certainly
+lies. Only the values inside those *brackets* have to be told apart and sorted. All others can be merged, before they
+are shuffled, into one *cell* for each gap between the brackets.
 """
 
+import math
 import operator
 from collections.abc import Collection, Sequence
 from functools import reduce
@@ -15,46 +16,56 @@ from pyspark.sql import functions as F
 from pitchside.functions.columns import aliased
 from pitchside.operators.dedup import MERGE_SALTS
 from pitchside.operators.joins import lookup
-from pitchside.workspace import measure
 
 # A sketch of this size errs by less than 0.14% of the ranks, 99 times in 100. A bracket reaches twice as far.
-_SKETCH_SIZE = 2048
-MARGIN = 0.003
+_SKETCH_SIZE, MARGIN = 2048, 0.003
+# A sketch takes no weights, so the counts of a group are scaled to at most so many items and rounded at random.
+_SKETCHED_ITEMS = 2_000_000
 
 
-def group_hash(by: Sequence[str]) -> Column:
-    """A number that stands for a row's group, on which it can be joined even if a key is null."""
-    return F.xxhash64(F.lit(0), *by).alias("_group")
+def _group_hash(by: Sequence[str]) -> Column:
+    """A number on which a group can be joined even if a key is null."""
+    return F.xxhash64(F.lit(0), *by, *map(F.isnull, by)).alias("_group")
 
 
-def _brackets(values: DataFrame, shares: Collection[float]) -> DataFrame:
-    """Per ``_group``, the ends of a bracket around each share. Sketches are merged in salted parts first."""
-    salted = values.withColumn("_salt", F.spark_partition_id() % MERGE_SALTS).groupBy("_group", "_salt")
-    parts = salted.agg(F.kll_sketch_agg_double(F.col("value").cast("double"), _SKETCH_SIZE).alias("sketch"))
-    sketches = parts.groupBy("_group").agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
-    ends = {
-        f"_{end}{place}": F.kll_sketch_get_quantile_double("sketch", F.lit(rank))
-        for place, share in enumerate(shares)
-        for end, rank in (("low", max(share - MARGIN, 0.0)), ("high", min(share + MARGIN, 1.0)))
-    }
-    return sketches.select("_group", *aliased(ends))
+def _sketches(counts: DataFrame) -> DataFrame:
+    """Per ``_group``, a ``sketch`` of its values. They are merged in salted parts first."""
+    copies = F.floor(F.col("count") * F.least(_SKETCHED_ITEMS / F.col("_total"), F.lit(1.0)) + F.rand(0)).cast("int")
+    item = F.explode(F.array_repeat("value", copies)).alias("item")
+    items = counts.filter(~F.isnan("value")).select("_group", item).dropna()
+    salted = items.withColumn("_salt", F.spark_partition_id() % MERGE_SALTS).groupBy("_group", "_salt")
+    parts = salted.agg(F.kll_sketch_agg_double("item", _SKETCH_SIZE).alias("sketch"))
+    return parts.groupBy("_group").agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+
+
+def _value_at(rank: float) -> Column:
+    """A sketch need not hold the extremes of its group, so a bracket that reaches one is open."""
+    if 0 < rank < 1:
+        return F.kll_sketch_get_quantile_double("sketch", F.lit(rank))
+    return F.lit(math.inf if rank > 0 else -math.inf)
 
 
-def count_cells(values: DataFrame, by: Sequence[str], shares: Collection[float], large_group: int) -> DataFrame:
-    """Per group and cell: the ``count`` of its values, the least ``value`` and the ``greatest``.
+def with_cells(
+    counts: DataFrame, by: Sequence[str], totals: DataFrame, shares: Collection[float], margin: float
+) -> DataFrame:
+    """Add to the ``count`` of each ``value`` the cell that it falls into, named by an ``anchor`` and a ``side`` of it.
 
-    In a group of up to ``large_group`` values, and inside a bracket, every distinct value is a cell. ``values`` is read
-    up to three times.
+    The groups that have a ``total`` in ``totals`` get a bracket of ``margin`` to either side of each share. A value
+    in a gap is anchored at the end of a bracket. Any other is its own anchor, on side 0.
     """
-    value, values = F.col("value"), values.select(*by, "value", group_hash(by))
-    numbers, cell = values.dropna(subset="value"), {"_inside": value}
-    large = numbers.groupBy("_group").count().filter(F.col("count") > large_group).drop("count")
-    large, found = measure(large, groups=F.count("*"))
-    if found["groups"] and shares:
-        values = lookup(values, _brackets(lookup(numbers, large, ["_group"], "left_semi"), shares), ["_group"])
-        ends = [(F.col(f"_low{place}"), F.col(f"_high{place}")) for place in range(len(shares))]
-        outside = reduce(operator.and_, [~value.between(low, high) for low, high in ends]).eqNullSafe(True)
-        gap = reduce(operator.add, [(value > high).cast("int") for _, high in ends])
-        cell = {"_inside": F.when(~outside, value), "_gap": F.when(outside, gap)}
-    figures = {"count": F.count(value), "value": F.min(value), "greatest": F.max(value)}
-    return values.groupBy(*by, *aliased(cell)).agg(*aliased(figures)).drop(*cell)
+    value, ends = F.col("value"), [(f"_low{place}", f"_high{place}") for place in range(len(shares))]
+    bounds = {
+        name: _value_at(rank)
+        for names, share in zip(ends, sorted(shares))
+        for name, rank in zip(names, (share - margin, share + margin))
+    }
+    hashed, totals = counts.select("*", _group_hash(by)), totals.select(_group_hash(by), F.col("total").alias("_total"))
+    brackets = _sketches(lookup(hashed, totals, ["_group"], "inner")).select("_group", *aliased(bounds))
+
+    in_gap = reduce(operator.and_, [~value.between(F.col(low), F.col(high)) for low, high in ends])
+    nearest_end = F.greatest(ends[0][0], *[F.when(value > F.col(high), F.col(high)) for _, high in ends])
+    cell = {
+        "anchor": F.when(in_gap, nearest_end).otherwise(value),
+        "side": F.when(in_gap, F.when(value > nearest_end, 1).otherwise(-1)).otherwise(0),
+    }
+    return lookup(hashed, brackets, ["_group"]).select(*counts.columns, *aliased(cell))

@@ -1,13 +1,16 @@
 """Descriptive statistics, exact unless their name says otherwise.
 
 Spark's ``percentile``, ``median`` and ``mode`` gather all distinct values of a group in the memory of
-one task. These operators count the distinct values instead, and read quantiles off a running total
-that is spread over the cluster. They take long rows, with the number in a column ``value``.
+one task. These operators count the distinct values instead, and read quantiles off a running total.
+Of a group with very many they sort only those near a quantile (``brackets``), spread over the cluster.
+They take long rows, with the number in a column ``value``.
 """
 
 import math
+import operator
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,17 +18,17 @@ from pyspark.sql import functions as F
 from pitchside.functions.arrays import number_list
 from pitchside.functions.boundaries import interpolate, tukey_fences
 from pitchside.functions.columns import aliased
-from pitchside.operators.brackets import count_cells, group_hash
+from pitchside.operators import brackets
 from pitchside.operators.dedup import MERGE_SALTS
 from pitchside.operators.joins import lookup
 from pitchside.operators.ordering import place_in_group, running_total
 from pitchside.operators.reshape import constant_rows, melt, union_all
-from pitchside.workspace import materialize, measure, store
+from pitchside.workspace import materialize, measure
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Up to so many values, sorting a group costs less than sketching it first.
-LARGE_GROUP = 10_000
+# Up to so many distinct values, one task sorts a group faster than a sketch could narrow it down.
+LARGE_GROUP = 100_000
 
 # A share is taken as a fraction of at most this many parts, so that positions are found in whole numbers.
 _SHARE_PARTS = 100_000
@@ -34,21 +37,12 @@ _SHARE_PARTS = 100_000
 _SKETCH_BITS = 14
 
 
-def distribution(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and distinct value: its ``count``, the count ``before`` it, and the group's ``total`` and ``sum``.
-
-    A null value counts for nothing, but keeps its group in the result.
-    """
-    counts = values.groupBy(*by, "value").agg(F.count("value").alias("count"))
-    return running_total(counts, by, ["value"], "count", {"sum": F.col("value") * F.col("count")})
-
-
 def _as_ratio(share: float) -> tuple[int, int]:
     return Fraction(share).limit_denominator(_SHARE_PARTS).as_integer_ratio()
 
 
 def _summarize(counted: DataFrame, by: Sequence[str], shares: Mapping[str, float], *others: Column) -> DataFrame:
-    """Aggregate a ``distribution`` to ``n``, linearly interpolated quantiles, and ``others``."""
+    """Aggregate cells that know the count ``before`` them to ``n``, linearly interpolated quantiles, and ``others``."""
     reached = F.col("before") + F.col("count")
     neighbours, quantile = {}, {}
     for name, share in shares.items():
@@ -63,32 +57,59 @@ def _summarize(counted: DataFrame, by: Sequence[str], shares: Mapping[str, float
 
 
 def _holds_neighbour_of(share: float) -> Column:
-    """Whether a row of a distribution counts one of the two values between which this quantile lies."""
+    """Whether a cell holds one of the two values between which this quantile lies."""
     part, parts = _as_ratio(share)
     position, before = (F.col("total") - 1) * part, F.col("before")
     return ((before - 1) * parts < position) & (position < (before + F.col("count")) * parts)
 
 
-def quantiles(
-    values: DataFrame, by: Sequence[str], shares: Mapping[str, float], large_group: int = LARGE_GROUP
-) -> DataFrame:
-    """Per group, ``n`` and one exact quantile for each named share.
+class Distribution:
+    """The ``counts`` of the distinct values of each group. A null value counts for nothing, but keeps its group."""
+
+    def __init__(self, values: DataFrame, by: Sequence[str]) -> None:
+        numbers = values.withColumn("value", F.col("value").cast("double"))
+        distinct = numbers.groupBy(*by, "value").agg(F.count("value").alias("count"))
+        self.counts, found = measure(distinct, rows=F.count("*"))
+        self._by, self._large_groups = by, None
+        if found["rows"] > LARGE_GROUP:
+            sizes = self.counts.groupBy(*by).agg(F.count("*").alias("rows"), F.sum("count").alias("total"))
+            large, found = measure(sizes.filter(F.col("rows") > LARGE_GROUP), groups=F.count("*"))
+            self._large_groups = large if found["groups"] else None
+
+    def summarize(self, shares: Mapping[str, float], *per_group: Column, per_cell: Sequence[Column] = ()) -> DataFrame:
+        """Per group ``n``, a quantile for each named share, and more aggregates of its cells.
+
+        A cell has a ``count``, its least ``value``, its ``greatest``, an ``anchor`` near them, the aggregates
+        ``per_cell``, and its group's ``total`` and ``sum``. The counts show whether a bracket has missed its quantile.
+        All are then drawn wider, so the sketch never decides a result.
+        """
+        by, value, count = self._by, F.col("value"), F.col("count")
+        figures = {"count": F.sum(count), "value": F.min(value), "greatest": F.max(value), "part": F.sum(value * count)}
+
+        def merged(placed: DataFrame) -> DataFrame:
+            return placed.groupBy(*by, "anchor", "side").agg(*aliased(figures), *per_cell)
+
+        if self._large_groups is None:
+            group = Window.partitionBy(*by)
+            before = F.sum(count).over(group.orderBy(value)) - count
+            sums = {"before": before, "total": F.sum(count).over(group), "sum": F.sum("part").over(group)}
+            cells = merged(self.counts.repartition(*by or [1]).withColumns({"anchor": value, "side": F.lit(0)}))
+            return _summarize(cells.withColumns(sums), by, shares, *per_group)
+
+        is_needed = reduce(operator.or_, map(_holds_neighbour_of, shares.values()))
+        misses, margin = F.count_if(is_needed & (value != F.col("greatest"))).alias("_misses"), brackets.MARGIN
+        while True:
+            cells = merged(brackets.with_cells(self.counts, by, self._large_groups, shares.values(), margin))
+            counted = running_total(cells, by, ["value"], "count", {"sum": F.col("part")})
+            groups, found = measure(_summarize(counted, by, shares, *per_group, misses), misses=F.sum("_misses"))
+            if not found["misses"]:
+                return groups.drop("_misses")
+            margin *= 10
 
-    Of a group with over ``large_group`` values only those near a quantile are sorted (``brackets``). The counts show
-    whether a bracket has missed, and such a group is then sorted whole, so the sketch never decides a result.
-    """
-    values = store(values.select(*by, "value"))
-    cells = running_total(count_cells(values, by, shares.values(), large_group), by, ["value"], "count")
-    is_needed = F.array_contains(F.array(F.lit(False), *map(_holds_neighbour_of, shares.values())), True)
-    missed = F.count_if(is_needed & (F.col("value") != F.col("greatest"))) > 0
-    found, totals = measure(_summarize(cells, by, shares, missed.alias("_missed")), missed=F.count_if("_missed"))
-    if not totals["missed"]:
-        return found.drop("_missed")
 
-    unsettled = found.filter("_missed").select(group_hash(by)).distinct()
-    settled = lookup(found.select("*", group_hash(by)), unsettled, ["_group"], "left_anti").drop("_group", "_missed")
-    again = lookup(values.select("*", group_hash(by)), unsettled, ["_group"], "left_semi")
-    return settled.unionByName(_summarize(distribution(again, by), by, shares))
+def quantiles(values: DataFrame, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """Per group, ``n`` and one exact quantile for each named share."""
+    return Distribution(values, by).summarize(shares)
 
 
 def approx_quantiles(values: DataFrame, by: Sequence[str], shares: Mapping[str, float], error: float) -> DataFrame:
@@ -131,17 +152,19 @@ def sample_std(value: Column | str) -> Column:
 def describe_groups(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: ``n``, centre, spread, quartiles, range, the smallest mode and the bias-adjusted skewness."""
     n, value, count = F.col("n"), F.col("value"), F.col("count")
-    deviation = value - F.try_divide("sum", "total")
-    groups = _summarize(
-        distribution(values, by),
-        by,
+    # A cell sums powers of distances from its anchor. The binomial theorem moves them to the group's mean.
+    powers = [F.sum(count * (value - F.col("anchor")) ** power).alias(f"_power{power}") for power in (1, 2, 3)]
+    first, second, third = (F.col(f"_power{power}") for power in (1, 2, 3))
+    shift = F.col("anchor") - F.try_divide("sum", "total")
+    groups = Distribution(values, by).summarize(
         QUARTILES,
         F.min(value).alias("minimum"),
-        F.max(value).alias("maximum"),
+        F.max("greatest").alias("maximum"),
         F.max("sum").alias("_sum"),
-        F.sum(count * deviation * deviation).alias("_squares"),
-        F.sum(count * deviation * deviation * deviation).alias("_cubes"),
-        F.min(F.struct(-count, value))["value"].alias("mode"),
+        F.sum(second + shift * (2 * first + shift * count)).alias("_squares"),
+        F.sum(third + shift * (3 * second + shift * (3 * first + shift * count))).alias("_cubes"),
+        F.min("_most_frequent")["value"].alias("mode"),
+        per_cell=[*powers, F.min(F.struct(-count, value)).alias("_most_frequent")],
     )
     constant = F.col("minimum") == F.col("maximum")
     std = F.sqrt(F.try_divide("_squares", n - 1))
@@ -197,12 +220,12 @@ def _with_fences(quartiles: DataFrame, reach: float) -> DataFrame:
 
 def box_stats(values: DataFrame, by: Sequence[str], reach: float = 1.5) -> DataFrame:
     """Box plot figures per group of non-null keys: mean, quartiles, whiskers, and how many values lie beyond them."""
-    counted = distribution(values.dropna(subset=["value"]), by)
-    boxes = _with_fences(_summarize(counted, by, QUARTILES), reach)
+    distribution = Distribution(values.dropna(subset=["value"]), by)
+    boxes = _with_fences(distribution.summarize(QUARTILES), reach)
     value, count = F.col("value"), F.col("count")
     inside = value.between(F.col("lower_fence"), F.col("upper_fence"))
     return (
-        lookup(counted.select(*by, value, count), boxes, by, "inner")
+        lookup(distribution.counts, boxes, by, "inner")
         .groupBy(*by, "n", *QUARTILES)
         .agg(
             (F.sum(value * count) / F.col("n")).alias("mean"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchside.entities.relations import WAREHOUSE_TABLES
-from pitchside.plans import feeds, feeds_sql, warehouse, warehouse_sql
+from pitchside.plans import feeds, feeds_sql, warehouse
 from pitchside.sources import discovery, ranges
 from pitchside.sources.catalog import Warehouse
 from pitchside.sources.discovery import discover_files
@@ -63,7 +63,8 @@ def test_an_empty_inbox_gives_no_rows(spark, tmp_path, inbox):
 def test_no_file_of_an_inbox_goes_unmentioned(spark, tmp_path, mounted, out_dir):
     texts = {"teams/_2024.json": '[{"season": 2024}]', "teams/may/b.json": "[", "details/c": "", "team/d.json": "[]"}
     deliver(tmp_path / "inbox", texts | {"leagues": "[]"})
-    states = {"teams/may/b.json": "malformed", "details/c": "empty", "team/d.json": "unassigned", "leagues": "unassigned"}
+    states = {"teams/may/b.json": "malformed", "details/c": "empty"}
+    states |= dict.fromkeys(["team/d.json", "leagues"], "unassigned")
 
     found = feeds.split_handover_files(spark, "unused", out_dir, inbox=f"{tmp_path}/inbox/")
     assert rows_of(found.select("feed", "season")) == [("teams", 2024)]

@@ -36,7 +36,8 @@ def described_by_hand(data_dir):
 
 
 def team_fetch(fetch_id, url, name, minute=None):
-    return handmade.fetch(fetch_id, url, f'<h1 class="data-header__headline-wrapper--oswald">{name}', "team", 200, minute)
+    html = f'<h1 class="data-header__headline-wrapper--oswald">{name}</h1>'
+    return handmade.fetch(fetch_id, url, html, "team", minute=minute)
 
 
 @pytest.fixture
@@ -127,4 +128,4 @@ def test_ids_are_told_apart_inside_their_packed_words(spark):
     ids = [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 2**40, 2**63 - 1]
     rows = spark.range(1).select(F.explode(F.array(*[F.lit(one).cast("bigint") for one in ids])).alias("id"))
     for wanted in (ids[::2], ids[1::2]):
-        assert sorted(row.id for row in joins.only_ids(rows, rows.filter(rows.id.isin(wanted)), "id").collect()) == wanted
+        assert_same_rows(joins.only_ids(rows, rows.filter(rows.id.isin(wanted)), "id"), zip(wanted))

@@ -7,6 +7,7 @@ import re
 import threading
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -156,27 +157,52 @@ def test_ids_come_from_row_indexes_however_the_files_are_split(spark, settings):
     numbered, total = ordering.number_sliced_rows(wide, [F.desc("id")], "place", counted)
     narrow = numbered.select("id", "place")
     assert total == 25_000 and narrow.groupBy(F.spark_partition_id()).count().count() > 1
-    assert sorted(rows_of(narrow.filter("id < 9000"))) == [(n, (49_999 - n) // 2 if n % 2 else None) for n in range(9000)]
+    assert_same_rows(narrow.filter("id < 9000"), [(n, (49_999 - n) // 2 if n % 2 else None) for n in range(9000)])
     assert "row_index" in plan_of(narrow) and "filler" not in plan_of(narrow)
 
 
-@pytest.mark.parametrize("margin", [brackets.MARGIN, 0.0], ids=["brackets hold", "brackets miss"])
-def test_quantiles_are_exact_whatever_the_sketch_says(spark, monkeypatch, margin):
-    monkeypatch.setattr(brackets, "MARGIN", margin)
-    random, shares = np.random.default_rng(1), {"least": 0.0, "q1": 0.25, "odd": 0.61803, "most": 1.0}
+@pytest.fixture
+def large_groups(spark, monkeypatch):
+    """Groups of values of which two count as large, their rows, and a list that gets the size of every sort."""
+    random, running_total, sorted_rows = np.random.default_rng(1), profile.running_total, []
     groups = {
-        None: random.lognormal(0, 3, 60_001),
-        "tied": np.append(np.zeros(20_000), random.normal(size=20_000).round(1)),
+        None: 1e9 + random.lognormal(0, 3, 60_001),
+        "tied": np.append(np.zeros(20_000), random.normal(size=40_000).round(4)),
         "small": random.normal(size=10),
     }
     names = [name for name, values in groups.items() for _ in values]
     columns = {"group": [*names, None, "void"], "value": [*np.concatenate([*groups.values()]), None, None]}
-    rows = spark.createDataFrame(pa.table(columns)).repartition(7)
-    expected = [(name, len(values), *np.quantile(values, [*shares.values()]).tolist()) for name, values in groups.items()]
-    found = profile.quantiles(rows, ["group"], shares)
-    assert_same_rows(found, [*expected, ("void", 0, *[None] * len(shares))], tolerance=1e-12)
-    assert ("Union" in plan_of(found)) == (margin == 0)
-    assert brackets.count_cells(rows, ["group"], shares.values(), profile.LARGE_GROUP).count() < 1500
+
+    def watched(cells, *arguments):
+        sorted_rows.append(cells.count())
+        return running_total(cells, *arguments)
+
+    monkeypatch.setattr(profile, "running_total", watched)
+    monkeypatch.setattr(profile, "LARGE_GROUP", 10_000)
+    return groups, spark.createDataFrame(pa.table(columns)).repartition(7), sorted_rows
+
+
+@pytest.mark.parametrize("margin", [brackets.MARGIN, 0.0005], ids=["brackets hold", "brackets miss"])
+def test_quantiles_are_exact_whatever_the_sketch_says(large_groups, monkeypatch, margin):
+    (groups, rows, sorted_rows), is_usual = large_groups, margin == brackets.MARGIN
+    monkeypatch.setattr(brackets, "MARGIN", margin)
+    if not is_usual:
+        monkeypatch.setattr(brackets, "_SKETCHED_ITEMS", 3000)
+    shares = {"most": 1.0, "least": 0.0, "q1": 0.25, "near": 0.251, "odd": 0.61803}
+    expected = [(name, len(some), *np.quantile(some, [*shares.values()]).tolist()) for name, some in groups.items()]
+    assert_same_rows(profile.quantiles(rows, ["group"], shares), [*expected, ("void", 0, *[None] * 5)], 1e-14)
+    assert (len(sorted_rows) == 1) == is_usual and sorted_rows[0] < 2000
+
+
+def test_values_outside_the_brackets_still_count_for_moments_and_mode(large_groups):
+    groups, rows, sorted_rows = large_groups
+    columns = ["mean", "std", "skewness", "minimum", "median", "maximum", "mode"]
+    expected = [
+        (name, *series.agg(["mean", "std", "skew", "min", "median", "max"]).tolist(), float(series.mode()[0]))
+        for name, series in zip(groups, map(pd.Series, groups.values()))
+    ]
+    assert_same_rows(profile.describe_groups(rows, ["group"]).filter("n > 0").select("group", *columns), expected, 1e-7)
+    assert len(sorted_rows) == 1 and sorted_rows[0] < 2000
 
 
 def test_only_the_needed_nested_fields_are_read(spark, small_data):
