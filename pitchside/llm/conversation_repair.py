@@ -25,7 +25,7 @@ from pitchside.workspace import store
 _PLANNED_TURNS_AT_ONCE = 8192
 _FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
 _TABLES = pa.struct(dict.fromkeys(["costs", "ranks"], pa.list_(pa.int64())))
-# A repaired turn comes from a ``place`` in its segment, unless it is inserted, and has a new ``role`` unless it is kept.
+# A repaired turn has a ``place`` in its segment unless it is inserted, and a new ``role`` unless it is kept.
 _SOURCES = pa.list_(pa.struct({"place": pa.int32(), "role": pa.string()}))
 _PLAN = pa.struct(dict.fromkeys([*_FAULTS, "cost"], pa.int64()) | {"audit": pa.string(), "sources": _SOURCES})
 _ROLES = {"u": "user", "a": "assistant"}
@@ -34,7 +34,7 @@ _ORDER = ("turn", "role", "text")
 
 @dataclass(frozen=True)
 class Repairs:
-    """``report`` has a row per conversation. ``segments`` has its repaired ``turns`` in ``n_segments`` lists."""
+    """``report`` has a row per conversation. ``segments`` has its repaired ``turns`` in up to ``n_segments`` lists."""
 
     report: DataFrame
     segments: DataFrame
@@ -46,9 +46,10 @@ class Repairs:
         return listed.select("conv_id", "segment", "place", "turn.*")
 
 
-def _marked(turns: DataFrame, segment_turns: int) -> DataFrame:
+def _marked(turns: DataFrame, segment_turns: int, segment_bytes: int) -> DataFrame:
     """The turns with their segment, and with the ``mark`` that is all that planning needs to know of them."""
-    rows = with_segments(turns, _ORDER, segment_turns).withColumn("digest", turn_digest())
+    room = F.floor(F.octet_length("text") * (segment_turns / segment_bytes)) + 1
+    rows = with_segments(turns, _ORDER, segment_turns, room).withColumn("digest", turn_digest())
     spread = F.min("segment").alias("first_segment"), F.max("segment").alias("last_segment")
     seen = rows.filter(F.col("n_segments") > 1).groupBy("conv_id", "digest").agg(*spread)
     rows = lookup(rows, seen.filter(F.col("first_segment") < F.col("last_segment")), ["conv_id", "digest"])
@@ -181,6 +182,7 @@ def repair_conversations(
     turns: DataFrame,
     *,
     segment_turns: int = 1024,
+    segment_bytes: int = 8 * 1024 * 1024,
     conv_id: str = "conv_id",
     turn: str = "turn",
     role: str = "role",
@@ -193,11 +195,13 @@ def repair_conversations(
     2, and inserting an empty turn 5. Blank and duplicate turns must go; a truncated one that stays adds 5. The report
     counts the faults, the ``illegal`` pairs of neighbouring roles and the ``gaps`` in the turn numbers (null if a long
     cannot hold them). Its ``audit`` has the initial of every edit, the least in ASCII order among those of that
-    ``cost``. ``segment_turns`` bounds the turns in one row and has no effect on the result.
+    ``cost``. One row holds ``segment_turns`` turns at most, and ``segment_bytes`` of text beside its last turn.
+    Neither has an effect on the result.
 
     Turns are ordered by their number, null first; ties go by role and then by text, so a repeated row is a duplicate.
     A null role or text is an empty one, and texts of any length are compared whole. Rows without a ``conv_id`` take no
     part, and no rows give no rows. Other columns are ignored.
     """
-    segments = store(_repaired_segments(_marked(plain_turns(turns, conv_id, turn, role, text), segment_turns)))
+    marked = _marked(plain_turns(turns, conv_id, turn, role, text), segment_turns, segment_bytes)
+    segments = store(_repaired_segments(marked))
     return Repairs(_report(segments), segments.select("conv_id", "segment", "n_segments", "turns"))

@@ -26,20 +26,22 @@ def turn_digest() -> Column:
     return F.unhex(F.left(F.sha2(both, 256), F.lit(32)))
 
 
-def with_segments(turns: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+def with_segments(turns: DataFrame, order: Sequence[str], size: int, room: Column | None = None) -> DataFrame:
     """Add the ``segment`` of each turn, which changes after ``size`` turns in ``order``, and ``n_segments``.
 
-    Only the turns of longer conversations are sorted for this, by as many tasks as their number calls for.
+    A turn may take the ``room`` of several, and some segments may then stay empty. Only the turns of longer
+    conversations are sorted for this, by as many tasks as their number calls for.
     """
     if size < 1:
         raise ValueError("A segment needs room for a turn.")
-    counts = turns.groupBy("conv_id").count().filter(F.col("count") > size)
+    room = F.lit(1) if room is None else room
+    counts = turns.groupBy("conv_id").agg(F.sum(room).alias("room")).filter(F.col("room") > size)
     long_ids, found = measure(counts.select("conv_id"), rows=F.count("*"))
     undivided = {"segment": F.lit(0).cast("bigint"), "n_segments": F.lit(1).cast("bigint")}
     if not found["rows"]:
         return turns.withColumns(undivided)
 
-    long = lookup(turns, long_ids, ["conv_id"], "left_semi").withColumn("one", F.lit(1))
+    long = lookup(turns, long_ids, ["conv_id"], "left_semi").withColumn("room", room)
     divided = {"segment": F.expr(f"before div {size}"), "n_segments": F.expr(f"(total - 1) div {size} + 1")}
-    placed = running_total(long, ["conv_id"], order, "one").withColumns(divided).select(*turns.columns, *divided)
+    placed = running_total(long, ["conv_id"], order, "room").withColumns(divided).select(*turns.columns, *divided)
     return lookup(turns, long_ids, ["conv_id"], "left_anti").withColumns(undivided).unionByName(placed)

@@ -1,5 +1,6 @@
 """The repair against a search over all legal role sequences. All turns here are made up."""
 
+import random
 from itertools import product
 
 import numpy as np
@@ -10,7 +11,7 @@ from pitchside.llm import edit_paths, queries
 from pitchside.llm.conversation_repair import repair_conversations
 from tests.compare import assert_same_rows, read_rows, rows_of
 from tests.llm.conversations import cheapest_edits, in_order, odd_turns, plain_repair, random_turns, sha256
-from tests.llm.corpus import data_folder, frame
+from tests.llm.corpus import data_folder, frame, prose
 from tests.test_scale import LARGE_CLUSTER
 
 
@@ -28,11 +29,11 @@ def test_every_short_conversation_gets_its_least_audit():
 
 
 def test_ranks_order_the_audits():
-    random = np.random.default_rng(0)
-    lengths = random.integers(1, 40, 200)
-    initials = random.choice(np.frombuffer(b"uua", np.uint8), lengths.sum())
+    draw = np.random.default_rng(0)
+    lengths = draw.integers(1, 40, 200)
+    initials = draw.choice(np.frombuffer(b"uua", np.uint8), lengths.sum())
     paths = edit_paths.EditPaths(initials, np.zeros(len(initials), int), lengths)
-    entries, exits = random.integers(0, 4, 200), random.integers(2, 4, 200)
+    entries, exits = draw.integers(0, 4, 200), draw.integers(2, 4, 200)
     audits, ranks = paths.least(entries, exits)[1], paths.ranks[np.arange(200), entries, exits]
     assert np.array_equal(np.unique(ranks, return_inverse=True)[1], np.unique(audits, return_inverse=True)[1])
 
@@ -74,6 +75,16 @@ def test_a_very_long_conversation_is_repaired_in_bounded_rows(spark):
     assert rows_of(queries.describe_repairs(repairs)) == [expected]
 
 
+def test_long_texts_make_short_segments(spark):
+    draw = random.Random(5)
+    texts = [prose(number, draw.choice([3, 40, 900])) + draw.choice([".", ""]) for number in range(12)]
+    rows = random_turns(5, 40, 12, ["user", "assistant"], texts)
+    repairs = repair_conversations(frame(spark, rows, "conversations"), segment_bytes=1000)
+    sizes = [[len(turn.text.encode()) for turn in row.turns if turn.text] for row in repairs.segments.collect()]
+    assert max(sum(of_segment[:-1]) for of_segment in sizes) < 1000
+    assert_same_rows(queries.describe_repairs(repairs), [plain_repair(*item) for item in in_order(rows).items()])
+
+
 def test_more_gaps_than_a_long_can_hold(spark):
     rows = [(1, -(2**63), "user", "First."), (1, 2**63 - 1, "assistant", "Last.")]
     report = repair_conversations(frame(spark, rows, "conversations")).report
@@ -82,5 +93,6 @@ def test_more_gaps_than_a_long_can_hold(spark):
 
 def test_the_job_on_generated_and_on_no_conversations(spark, medium_data, tmp_path):
     conversations = in_order(tuple(row.values()) for row in read_rows(medium_data, "conversations"))
-    assert_same_rows(queries.conversation_repairs(spark, medium_data), [plain_repair(*c) for c in conversations.items()])
+    expected = [plain_repair(conv_id, turns) for conv_id, turns in conversations.items()]
+    assert_same_rows(queries.conversation_repairs(spark, medium_data), expected)
     assert queries.conversation_repairs(spark, data_folder(tmp_path)).isEmpty()
