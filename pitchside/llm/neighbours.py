@@ -7,6 +7,7 @@ neighbours. Within a task the neighbours from one tree already prune the next.
 
 import io
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from pitchside.operators.ordering import running_total
 from pitchside.operators.reshape import union_all
 from pitchside.workspace import measure, store
 
+# The results of the blocks are merged in a tree, so that no plan grows with their number.
+_BLOCKS_PER_MERGE = 64
+
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _INDEX = pa.schema({"dimensions": pa.int32(), "n_vectors": pa.int64(), "tree": pa.binary()})
 
@@ -136,7 +140,9 @@ def search(
         raise ValueError("Need at least one neighbour, and a finite factor of at least 1.")
     blocks = _blocks(_rows(queries, vec_id, vector), k, block_bytes)
     found = [_search_block(index, block, k, factor) for block in blocks]
-    return found[0] if len(found) == 1 else _ranked(union_all(found), k)
+    while len(found) > 1:
+        found = [store(_ranked(union_all(some), k)) for some in batched(found, _BLOCKS_PER_MERGE)]
+    return found[0]
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
