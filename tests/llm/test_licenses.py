@@ -58,6 +58,28 @@ def test_notices_get_the_label_of_their_most_exact_rule(spark):
     assert_extras_survive(scanned)
 
 
+def example_of(regex, draw):
+    """A made-up text that a rule's pattern describes: each choice in it is drawn, from the innermost group outwards."""
+
+    def choose(options, optional):
+        return draw.choice([*options, *[""] * bool(optional)])
+
+    text = regex.replace(r"\S+", "word").replace("0-9", "0123456789")
+    text = re.sub(r"\[([^]]+)](\?)?\+?", lambda found: choose(found[1].replace("-", ""), found[2]), text)
+    text = re.sub(r"([^)])\?", lambda found: choose(found[1], True), text)
+    while "(" in text:
+        text = re.sub(r"\(([^()]*)\)(\?)?", lambda found: choose(found[1].split("|"), found[2]), text)
+    return text
+
+
+def test_every_rule_fires_in_spark_on_texts_that_it_describes(spark):
+    draw = random.Random(2)
+    examples = {(place, example_of(rule.regex, draw)) for place, rule in enumerate(RULES) for _ in range(4)}
+    assert [text for place, text in examples if not re.fullmatch(RULES[place].regex, text)] == []
+    scanned = scan_licenses(frame(spark, [(place, f"Note: {text}, thanks.", None) for place, text in examples]))
+    assert scanned.filter("NOT exists(detections, one -> one.rule = doc_id)").select("text").collect() == []
+
+
 def test_keywords_and_stretches_lose_no_detection_and_no_rival(spark):
     draw = random.Random(1)
     texts = [" ".join(draw.choices([*NOTICES, "lesser", "version 2", "x y z"], k=12)) for _ in range(12)]
