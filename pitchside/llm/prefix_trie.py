@@ -43,7 +43,7 @@ class PrefixTrie:
 
 def _segment_rows(turns: DataFrame, conv_ids: DataFrame | None, width: int) -> DataFrame:
     """The ``path`` and ``words`` of each ``segment``. A conversation's last is never full, even if it is empty."""
-    narrow = store(turns.select("conv_id", "turn", "role", turn_digest().alias("digest"), word_count("text").alias("n")))
+    narrow = store(turns.withColumns({"digest": turn_digest(), "n": word_count("text")}).drop("text"))
     order = ["turn", "role", "digest"]
     placed = with_segments(narrow, order, width).withColumn("one_turn", F.struct(*order, "n"))
     if conv_ids is not None:
@@ -52,8 +52,8 @@ def _segment_rows(turns: DataFrame, conv_ids: DataFrame | None, width: int) -> D
     segments = placed.groupBy("conv_id", "segment").agg(*gathered)
 
     ends_full = (F.size("turns") == width) & (F.col("segment") == F.col("n_segments") - 1)
-    closed = segments.select("*", F.posexplode(F.when(ends_full, F.array("turns", F.array())).otherwise(F.array("turns"))))
-    return closed.select(
+    closed = F.when(ends_full, F.array("turns", F.array())).otherwise(F.array("turns"))
+    return segments.select("*", F.posexplode(closed)).select(
         "conv_id",
         (F.col("segment") + F.col("pos")).alias("segment"),
         F.aggregate("col.digest", F.lit(b""), lambda path, digest: F.concat(path, digest)).alias("path"),
@@ -119,22 +119,37 @@ def _build(rows: DataFrame, n_rows: int, width: int, shard_rows: int) -> PrefixT
     )
 
 
+def _summed_along(rows: DataFrame, terms: dict[str, Column], position: Column, task_rows: int) -> DataFrame:
+    """Add the sum of each term over the rows of the conversation up to this ``position``, which is dense.
+
+    A conversation is summed in stretches of ``task_rows``, so only one row for each of those meets in a task.
+    """
+    stretch = ["conv_id", "stretch"]
+    rows = rows.withColumns(terms | {"stretch": F.floor(position / task_rows)})
+    earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*stretch).agg(*[F.sum(name).alias(name) for name in terms])
+    offsets = totals.select(*stretch, *[F.sum(name).over(earlier).alias(f"earlier_{name}") for name in terms])
+    so_far = Window.partitionBy(*stretch).orderBy(position)
+    sums = {name: F.sum(name).over(so_far) + F.coalesce(f"earlier_{name}", F.lit(0)) for name in terms}
+    return join_large(rows, offsets, stretch).withColumns(sums).select(*rows.drop("stretch").columns)
+
+
 def _long_rows(rows: DataFrame, n_later: int, width: int, shard_rows: int) -> DataFrame:
     """The rows of long conversations with their stems, and with what lies below them.
 
     The later rows form small tries of their own. The totals of each are carried up by its smallest member alone.
     """
-    conversation = Window.partitionBy("conv_id")
-    earlier = conversation.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    history = [F.bit_xor(F.xxhash64(F.lit(half), "segment", "path")).over(earlier) for half in range(2)]
-    stemmed = store(_led_by_stem(rows, *history))
+    own = {f"history{half}": F.xxhash64(F.lit(half), "segment", "path").cast("decimal(28)") for half in range(2)}
+    summed = _summed_along(rows, own, F.col("segment"), shard_rows)
+    history = [F.when(F.col("segment") > 0, F.col(name) - term) for name, term in own.items()]
+    stemmed = store(_led_by_stem(summed, *history).drop(*own))
 
     stems = _build(stemmed.filter(F.col("segment") > 0), n_later, width, shard_rows).nodes.filter("is_stem")
     above = stems.withColumn("segment", F.expr(f"depth div {width} - 1"))
-    from_here = conversation.orderBy(F.desc("segment"))
-    totals = F.col("n_children"), F.sum(F.col("n_leaves") - 1).over(from_here), F.sum("saved_tokens").over(from_here)
-    carried = join_large(stemmed, above, ["conv_id", "segment"], "left").withColumns(dict(zip(_BELOW, totals)))
-    return store(carried.fillna(0, _BELOW).select(*stemmed.columns))
+    carrying = store(join_large(stemmed, above, ["conv_id", "segment"], "left").fillna({"n_leaves": 1}).fillna(0))
+    below = {"leaves_below": F.col("n_leaves") - 1, "saved_below": F.col("saved_tokens")}
+    carried = _summed_along(carrying, below, -F.col("segment"), shard_rows)
+    return store(carried.withColumn("children_below", F.col("n_children")).select(*stemmed.columns))
 
 
 def prefix_trie(

@@ -49,7 +49,7 @@ def test_two_very_long_conversations_that_part_late(spark):
     turn = F.expr("id div 2")
     text = F.when(turn == 19_000, F.col("id").cast("string")).otherwise("Go on.")
     turns = spark.range(40_000).select((F.col("id") % 2).alias("chat"), turn.alias("turn"), text.alias("text"))
-    nodes = prefix_trie(turns.withColumn("role", F.lit("user")), conv_id="chat").nodes
+    nodes = prefix_trie(turns.withColumn("role", F.lit("user")), conv_id="chat", shard_rows=100).nodes
     shared = [(0, depth, 0, 2, 1 + (depth == 19_000), 2, 2 * (19_001 - depth)) for depth in range(1, 19_001)]
     assert_same_rows(nodes.filter("depth BETWEEN 1 AND 19000").drop("n_words"), shared)
     assert nodes.count() == 1 + 19_000 + 2 * 1000
