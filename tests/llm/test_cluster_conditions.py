@@ -2,14 +2,25 @@
 
 import pytest
 
+import corpus_pipeline
 from pitchside.llm import queries
 from tests.compare import assert_same_rows, rows_of
 from tests.test_scale import LARGE_CLUSTER, losing_the_executor
 
+JOBS = [
+    queries.simhash_groups,
+    queries.page_archives,
+    queries.repeated_passages,
+    queries.source_mix,
+    queries.benchmark_leaks,
+    queries.shared_prefixes,
+    queries.conversation_repairs,
+    queries.nearest_embeddings,
+    corpus_pipeline.run,
+]
 
-@pytest.mark.parametrize(
-    "job", [queries.page_archives, queries.repeated_passages, queries.source_mix], ids=lambda job: job.__name__
-)
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_results_survive_lost_executors(spark, small_data, settings, job):
     expected = rows_of(job(spark, small_data))
     settings(LARGE_CLUSTER)
