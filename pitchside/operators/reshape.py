@@ -91,6 +91,17 @@ def constant_rows(spark: SparkSession, **columns: Sequence) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*lists)))
 
 
+def gather(df: DataFrame, key: str, within: str) -> DataFrame:
+    """Bring the rows of a ``key`` together, sorted ``within`` it, but share a key with very many among several tasks.
+
+    Adaptive execution splits such a key after the shuffle. Without it ranges do, at the price of reading ``df`` twice.
+    """
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled")
+    is_adaptive = all(df.sparkSession.conf.get(name).lower() == "true" for name in switches)
+    dealt = df.hint("rebalance", key) if is_adaptive else df.repartitionByRange(key, within)
+    return dealt.sortWithinPartitions(key, within)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on a scan of few splits. Large scans stay as they are."""
     cores = df.sparkSession.sparkContext.defaultParallelism
