@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside import schemas
+from pitchside.functions.columns import aliased
 from pitchside.operators.joins import lookup
 from pitchside.operators.ordering import assign_ids
+from pitchside.operators.reshape import union_all
 from pitchside.sources.discovery import discover_files
 from pitchside.sources.documents import COUNTRY_FEED, JSON_FEEDS, Feed, scan_country_csv
 from pitchside.sources.landing import set_aside
@@ -18,6 +20,7 @@ from pitchside.sources.ranges import scan_files, scanned_path
 from pitchside.sources.splitting import split_files
 from pitchside.sources.storage import literal_pattern, qualified
 from pitchside.sources.tables import as_saved_records
+from pitchside.sources.task_files import is_direct
 from pitchside.sources.verdicts import DAMAGES, MALFORMED, OK, UNASSIGNED
 from pitchside.sources.versions import Version
 from pitchside.workspace import run_together
@@ -54,16 +57,21 @@ def latest_verdicts(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{recorded.folder}/version={recorded.note['latest']}")
 
 
-def _record(verdicts: DataFrame, out_dir: str) -> dict[str, int]:
-    """Add the verdicts to those of earlier runs, and count the files that are not sound by their state."""
-    earlier, counted = Version.latest(verdicts.sparkSession, f"{out_dir}/file_verdicts"), Observation()
-    counts = [F.count_if(F.col("state") == state).alias(state) for state in (*DAMAGES, UNASSIGNED)]
-    name = earlier.new_name()
-    verdicts.observe(counted, *counts).write.parquet(f"{earlier.folder}/version={name}")
-    earlier.commit({"latest": name})
-    if unsound := {state: files for state, files in counted.get.items() if files}:
-        log.warning("Files that give no rows: %s; see %s/version=%s", unsound, earlier.folder, name)
-    return unsound
+def _record(verdicts: DataFrame, out_dir: str) -> None:
+    """Add the verdicts to those of earlier runs, warn of the files that are not sound, and set malformed ones aside."""
+    spark, state, counted = verdicts.sparkSession, F.col("state"), Observation()
+    counts = {name: F.count_if(state == name) for name in (*DAMAGES, UNASSIGNED)}
+    observed = verdicts.observe(counted, *aliased(counts), F.bool_and(is_direct(spark)).alias("all_direct"))
+    earlier = Version.latest(spark, f"{out_dir}/file_verdicts")
+    version = earlier.new_name()
+    observed.write.parquet(f"{earlier.folder}/version={version}")
+    earlier.commit({"latest": version})
+
+    found = counted.get
+    if unsound := {name: found[name] for name in counts if found[name]}:
+        log.warning("Files that give no rows: %s; see %s/version=%s", unsound, earlier.folder, version)
+    if found[MALFORMED]:
+        set_aside(verdicts.filter(state == MALFORMED), f"{out_dir}/malformed", found["all_direct"])
 
 
 @dataclass(frozen=True)
@@ -80,10 +88,8 @@ class Handover:
         keyed = F.coalesce(*[F.when(feed == known.name, known.keyed) for known in JSON_FEEDS])
         split = split_files(files.filter(feed.isin(*ALL_FEEDS)).withColumn("keyed", keyed))
         others = files.filter(feed.isNull() | ~feed.isin(*ALL_FEEDS)).withColumn("state", F.lit(UNASSIGNED))
-        unsound = _record(split.verdicts.drop("keyed").unionByName(others, allowMissingColumns=True), out_dir)
-        verdicts = latest_verdicts(files.sparkSession, out_dir)
-        if MALFORMED in unsound:
-            set_aside(verdicts.filter(F.col("state") == MALFORMED), f"{out_dir}/malformed")
+        verdicts = union_all([split.verdicts.drop("keyed"), others])
+        _record(verdicts, out_dir)
         return cls(verdicts, split.records)
 
     def tables(self) -> dict[str, DataFrame]:

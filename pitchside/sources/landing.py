@@ -57,11 +57,11 @@ def land_files(deliveries: DataFrame, folder: str) -> DataFrame:
     return materialize(files.mapInArrow(_write_texts, files.drop("file_text").schema))
 
 
-def set_aside(files: DataFrame, folder: str) -> None:
+def set_aside(files: DataFrame, folder: str, all_direct: bool) -> None:
     """Copy the file at each ``path`` to ``folder/<feed>``, under its own name.
 
-    Spark's writers cannot make a file of given bytes. So where tasks cannot open both places, the bytes are added to
-    the Parquet table ``folder/ranges`` instead, as ``data`` by ``path`` and ``number``.
+    Spark's writers cannot make a file of given bytes. So unless tasks can open the folder and, as ``all_direct`` says,
+    every file, the bytes are added to the Parquet table ``folder/ranges``, as ``data`` by ``path`` and ``number``.
     """
     folder = qualified(files.sparkSession, folder)
 
@@ -73,9 +73,7 @@ def set_aside(files: DataFrame, folder: str) -> None:
             yield batch
 
     files = files.select("feed", "path", "size")
-    if not (schemes := files.agg(F.collect_set(F.substring_index("path", ":", 1))).first()[0]):
-        return
-    if {scheme_of(folder), *schemes} <= set(direct_schemes(files.sparkSession)):
+    if all_direct and scheme_of(folder) in direct_schemes(files.sparkSession):
         files.mapInArrow(copy, files.schema).write.save(format="noop", mode="append")
     else:
         kept = byte_ranges(files).map(lambda file_range, data: [file_range | {"data": data}], _KEPT_RANGES)

@@ -23,7 +23,7 @@ from pitchside.operators.joins import join_large, lookup
 from pitchside.operators.reshape import spread, union_all
 from pitchside.sources.documents import no_rows
 from pitchside.sources.storage import literal_pattern
-from pitchside.sources.task_files import direct_schemes, open_file
+from pitchside.sources.task_files import is_direct, open_file
 from pitchside.workspace import materialize, measure, store
 
 # Ranges are dealt to tasks without regard to their file, so each core gets several, within these bounds of size.
@@ -141,9 +141,9 @@ class ByteRanges:
 
 
 def byte_ranges(files: DataFrame, range_bytes: int | None = None) -> ByteRanges:
-    """Cut the files at ``path``, which are of this ``size``, into ranges. A file whose size is null is not opened."""
-    spark, scheme = files.sparkSession, F.substring_index("path", ":", 1)
-    beyond_tasks = F.count_if(~scheme.isin(direct_schemes(spark)))
+    """Cut files into ranges. They have a ``qualified`` ``path`` and a ``size``; one without a size is not opened."""
+    spark = files.sparkSession
+    beyond_tasks = F.count_if(~is_direct(spark))
     files, found = measure(files, total=F.sum("size"), largest=F.max("size"), beyond_tasks=beyond_tasks)
     total, cores = found["total"] or 0, spark.sparkContext.defaultParallelism
     range_bytes = range_bytes or min(max(total // (cores * _RANGES_PER_CORE), MIN_RANGE_BYTES), MAX_RANGE_BYTES)

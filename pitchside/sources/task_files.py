@@ -11,7 +11,8 @@ from typing import BinaryIO
 from urllib.parse import urlsplit
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from pitchside.sources.storage import behind_mounts, qualified
 
@@ -28,6 +29,11 @@ def direct_schemes(spark: SparkSession) -> list[str]:
     return spark.conf.get(DIRECT_SCHEMES_SETTING, "file").replace(",", " ").split()
 
 
+def is_direct(spark: SparkSession) -> Column:
+    """Whether a file's ``path`` lies in one of those stores."""
+    return F.substring_index("path", ":", 1).isin(direct_schemes(spark))
+
+
 def scheme_of(location: str) -> str:
     return urlsplit(location).scheme or "file"
 
