@@ -5,11 +5,12 @@ an estimate.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchside.workspace import measure
 
@@ -18,17 +19,30 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 32
 HOT_KEY_ROWS = 100_000
 
+_VARYING = (T.StringType, T.BinaryType, T.StructType, T.ArrayType)
+
 
 def join_large(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """A sort-merge join of two tables that both grow with the data, on a key that few rows share."""
     return left.join(right.hint("merge"), on if isinstance(on, str) else list(on), how)
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    """The size of a row of flat columns as Spark holds it in memory."""
-    varying = [name for name, dtype in table.dtypes if dtype in ("string", "binary")]
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in varying]
-    return reduce(operator.add, lengths, F.lit(8 * len(table.columns) + 8))
+def _row_bytes(fields: T.StructType, field: Callable[[str], Column] = F.col) -> Column:
+    """The size of a row as Spark holds it in memory: eight bytes per field, and whatever does not fit into those."""
+    beyond = [_bytes_beyond(field(one.name), one.dataType) for one in fields if isinstance(one.dataType, _VARYING)]
+    return reduce(operator.add, beyond, F.lit(8 * len(fields) + 8))
+
+
+def _bytes_beyond(value: Column, dtype: T.DataType) -> Column:
+    match dtype:
+        case T.StructType():
+            return _row_bytes(dtype, value.getField)
+        case T.ArrayType(elementType=item_type):
+            sizes = F.transform(value, lambda item: 8 + _bytes_beyond(item, item_type))
+            return F.coalesce(F.aggregate(sizes, F.lit(16).cast("bigint"), lambda total, size: total + size), F.lit(0))
+        case T.StringType() | T.BinaryType():
+            return F.coalesce(F.octet_length(value), F.lit(0))
+    return F.lit(0)
 
 
 def _splits_skewed_joins(spark: SparkSession) -> bool:
@@ -58,12 +72,12 @@ def _in_order_of(rows: DataFrame, joined: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` of flat columns that has one row per key. Null keys match nothing.
+    """Join ``rows`` to a ``table`` without map columns that has one row per key. Null keys match nothing.
 
     The table is computed and measured first. If it is small it is broadcast, and ``rows`` are not shuffled
     at all; otherwise this is a ``skew_join``.
     """
-    stored, measured = measure(table, size=F.sum(_row_bytes(table)))
+    stored, measured = measure(table, size=F.sum(_row_bytes(table.schema)))
     if (measured["size"] or 0) > int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES))):
         return skew_join(rows, stored, on, how)
     return _in_order_of(rows, rows.join(F.broadcast(stored), list(on), how))

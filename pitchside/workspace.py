@@ -101,12 +101,15 @@ def store_bucketed(df: DataFrame, column: str, buckets: int) -> DataFrame:
 @contextmanager
 def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting of the session for the steps inside."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -114,6 +117,12 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return with_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
 
 
+def splitting_only_skew(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark split a rebalanced partition only if it is as large as a skewed one, so that most keys stay whole."""
+    skewed = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    return with_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", skewed)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, and return their results in order.
 

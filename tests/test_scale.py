@@ -120,6 +120,13 @@ def test_only_a_table_of_measured_size_is_broadcast(spark, hot_rows, settings):
     assert "Broadcast" not in plan_of(joins.lookup(hot_rows, doubled_keys(spark), ["key"]))
 
 
+def test_nested_values_count_towards_the_size_of_a_broadcast(spark, hot_rows, settings):
+    settings({joins.BROADCAST_BYTES_SETTING: "100000"})
+    for items, is_broadcast in ((1, True), (10, False)):
+        nested = doubled_keys(spark).withColumn("lists", F.struct(F.array_repeat(F.lit("x" * 50), items).alias("of")))
+        assert ("Broadcast" in plan_of(joins.lookup(hot_rows, nested, ["key"]))) == is_broadcast
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, hot_rows, settings):
     settings(
         {
