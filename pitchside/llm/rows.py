@@ -31,18 +31,23 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 
 def attach(
-    docs: DataFrame, key: Column, findings: DataFrame, derive: Callable[[Column], Mapping[str, Column]]
+    docs: DataFrame,
+    key: Column,
+    findings: DataFrame,
+    derive: Callable[[Column], Mapping[str, Column]],
+    sparse: bool = False,
 ) -> DataFrame:
     """``docs`` with the columns that ``derive`` makes of each row's finding.
 
     ``findings`` has at most one row per ``key``. ``derive`` gets its other columns as a struct, or null. As in
     ``skew_join``, joining on a hash as well lets Spark split the task of a row that is repeated very often.
+    ``sparse`` findings, which most rows lack, go through a ``lookup``: as long as they are few, no text is shuffled.
     """
     key_name, hash_name, finding = (unused_name(docs, name) for name in ("key", "hash", "finding"))
     values = F.struct(*[name for name in findings.columns if name != "key"])
     sides = docs.withColumn(key_name, key), findings.select(F.col("key").alias(key_name), values.alias(finding))
     left, right = (side.withColumn(hash_name, F.xxhash64(key_name)) for side in sides)
-    joined = join_large(left, right, [hash_name, key_name], "left")
+    joined = lookup(*sides, [key_name]) if sparse else join_large(left, right, [hash_name, key_name], "left")
     return joined.withColumns(dict(derive(F.col(finding)))).drop(key_name, hash_name, finding)
 
 

@@ -28,8 +28,8 @@ from pitchside.llm.rows import attach, row_key
 from pitchside.llm.suffix_arrays import MAX_BYTES, Text, anchor_length, common_prefixes, merge_runs, suffix_array
 from pitchside.llm.texts import slices_by_size, utf8_bytes
 from pitchside.operators.joins import lookup, skew_join
-from pitchside.operators.reshape import union_all
-from pitchside.workspace import measure, releasing_shuffles, store, store_bucketed, with_setting
+from pitchside.operators.reshape import gather, union_all
+from pitchside.workspace import measure, releasing_shuffles, splitting_only_skew, store, store_bucketed, with_setting
 
 # A run's order takes one byte per window.
 _MAX_RUN = 256
@@ -168,7 +168,8 @@ def _findings(packed: DataFrame, window: int) -> DataFrame:
     spark = packed.sparkSession
     buckets = min(_BUCKETS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
     numbered = packed.withColumn("shard", F.monotonically_increasing_id()).withColumn("task", _packing_task())
-    shards = store_bucketed(numbered, "task", buckets)
+    with splitting_only_skew(spark):
+        shards = store_bucketed(numbered, "task", buckets)
     shared = store(_anchors_to_merge(shards).withColumn("task", _packing_task()))
     with with_setting(spark, _WHOLE_KEY_SETTING, "false"):
         tasks = shards.join(shared.hint("shuffle_hash"), ["task", "shard"], "left").drop("task", "shard", "anchors")
@@ -266,8 +267,7 @@ def repeated_spans(
         raise ValueError(f"Need 2 <= window <= shard_bytes <= {MAX_BYTES // 2}.")
     with releasing_shuffles(docs.sparkSession):
         pieces = _pieces(docs, window, shard_bytes, doc_id, text).withColumn("family", _family(F.col("data"), window))
-        in_order = pieces.repartitionByRange("family", "key").sortWithinPartitions("family", "key")
-        sized = in_order.select("key", "start", "data", F.length("data").alias("size"))
+        sized = gather(pieces, "family", "key").select("key", "start", "data", F.length("data").alias("size"))
         pack = partial(_pack_shards, window=window, shard_bytes=shard_bytes)
         findings = _findings(sized.mapInArrow(pack, from_arrow_schema(_SHARDS)), window)
 
@@ -313,4 +313,4 @@ def remove_repeated_substrings(
         return {"removed_spans": spans, "kept_bytes": kept.cast("binary"), "kept_text": F.make_valid_utf8(kept)}
 
     spans = repeated_spans(docs, window, shard_bytes, max_runs, doc_id, text)
-    return attach(docs, row_key(doc_id, text), spans, trimmed)
+    return attach(docs, row_key(doc_id, text), spans, trimmed, sparse=True)
