@@ -35,6 +35,7 @@ from pitchside.workspace import measure, releasing_shuffles, splitting_only_skew
 _MAX_RUN = 256
 _FAMILY_BYTES = 16
 _MERGED_BYTES_AT_ONCE = 1024 * 1024
+_ANCHORS_PER_TASK = 1_000_000
 # With more buckets than tasks that write them, few buckets get the shards of several tasks.
 _BUCKETS_PER_TASK, _MAX_BUCKETS = 2, 100_000
 _WHOLE_KEY_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
@@ -209,6 +210,7 @@ def _split_crowded(runs: DataFrame, window: int, max_runs: int) -> DataFrame:
         crowded, found = measure(variety.filter(F.col("count") > max_runs).select("anchor"), anchors=F.count("*"))
         if not found["anchors"]:
             break
+        crowded = crowded.coalesce(found["anchors"] // _ANCHORS_PER_TASK + 1)
         settled.append(lookup(runs, crowded, ["anchor"], "left_anti"))
         halve = partial(_halve_runs, window=window, n_parts=2**halvings)
         runs = store(lookup(runs, crowded, ["anchor"], "left_semi").mapInArrow(halve, from_arrow_schema(_FINDINGS)))
