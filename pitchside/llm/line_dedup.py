@@ -107,4 +107,4 @@ def remove_boilerplate(
     def cleaned(removal: Column) -> dict[str, Column]:
         return {text: _without_lines(F.col(text), removal.places), "n_removed_lines": list_length(removal.places)}
 
-    return attach(docs, row_key(doc_id, text), removals, cleaned)
+    return attach(docs, row_key(doc_id, text), removals, cleaned, sparse=True)
