@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -17,6 +17,14 @@ def aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many leading underscores as it takes to differ from every column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Used inside a lambda, it would be computed anew for every item."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

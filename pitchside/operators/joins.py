@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchside.functions.columns import unused_name
 from pitchside.workspace import measure
 
 BROADCAST_BYTES_SETTING = "spark.pitchside.lookup.broadcastBytes"
@@ -60,11 +61,12 @@ def skew_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "
     left_salt, right_salt = F.lit(0), F.lit(0)
     if not _splits_skewed_joins(rows.sparkSession):
         left_salt, right_salt = F.spark_partition_id() % SALTS, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    name = unused_name(rows, "_hash")
     left, right = (
-        side.withColumn("_salt", salt).withColumn("_hash", F.xxhash64(*on).bitwiseXOR(F.col("_salt"))).drop("_salt")
+        side.withColumn(name, salt).withColumn(name, F.xxhash64(*on).bitwiseXOR(F.col(name)))
         for side, salt in ((rows, left_salt), (table, right_salt))
     )
-    return _in_order_of(rows, join_large(left, right, ["_hash", *on], how).drop("_hash"))
+    return _in_order_of(rows, join_large(left, right, [name, *on], how).drop(name))
 
 
 def _in_order_of(rows: DataFrame, joined: DataFrame) -> DataFrame:

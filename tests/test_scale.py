@@ -69,7 +69,7 @@ def whole_scan_descriptions(settings):
 def hot_rows(spark):
     """A third of the rows have key 0, and a few have none."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 100 != 1, F.col("id") % 500)
-    return spark.range(60_000, numPartitions=12).withColumn("key", key)
+    return spark.range(60_000, numPartitions=12).withColumns({"key": key, "_hash": F.lit("a clashing name")})
 
 
 def doubled_keys(spark):
@@ -148,6 +148,7 @@ def test_a_hot_key_is_salted_without_adaptive_execution(spark, hot_rows, setting
         rows_of(hot_rows.join(doubled_keys(spark), "key", how).select(*joined.columns))
     )
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60_000 / 8
+    assert joined.columns[:3] == hot_rows.columns
 
 
 def test_copies_are_dropped_before_the_shuffle(hot_rows):
