@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from pitchside.functions.columns import let
+from pitchside.functions.columns import let, unused_name
 from pitchside.llm.cgk import UNKNOWN, Sequences, build_index
-from pitchside.llm.rows import attach, row_key, unused_name
+from pitchside.llm.rows import attach, row_key
 from pitchside.llm.texts import readable, slices_by_size, word_count
 from pitchside.operators.ordering import running_total
 from pitchside.operators.reshape import evaluate_once, union_all

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.arrays import number_list
-from pitchside.functions.columns import let
+from pitchside.functions.columns import let, unused_name
 from pitchside.llm.license_rules import CONFIDENCE, RULES, Rule
-from pitchside.llm.rows import unused_name
 from pitchside.llm.texts import ascii_lower
 
 # Digits, a to z, and everything beyond ASCII.

@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.rows import row_key, unused_name
+from pitchside.functions.columns import unused_name
+from pitchside.llm.rows import row_key
 from pitchside.llm.text_statistics import mean_word_length, text_shares, text_statistics
 from pitchside.operators.joins import lookup
 
