@@ -25,16 +25,18 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitchside.llm.texts import slices_by_size, utf8_bytes
 from pitchside.llm.warc_format import DamagedArchive, Record, read_stream
-from pitchside.operators.joins import join_large, skew_join
+from pitchside.operators.dedup import dedup_first
+from pitchside.operators.joins import skew_join
+from pitchside.operators.reshape import union_all
 from pitchside.sources.discovery import discover_files
 from pitchside.sources.task_files import create_file, folder_for_tasks, open_file, require_reachable
-from pitchside.workspace import releasing_shuffles, store
+from pitchside.workspace import measure, releasing_shuffles, store
 
 PAGE_ID_FIELD = "WARC-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -43,6 +45,9 @@ _GZIP = 16 + zlib.MAX_WBITS
 _ROWS_AT_ONCE = 256
 _READ_BYTES_AT_ONCE = 2 * 1024 * 1024
 _READ_BYTES_PER_TASK = 32 * 1024 * 1024
+# The records of copies are shared among tasks by their size, of which the headers are about so many bytes.
+_COPIED_BYTES_PER_TASK, _HEAD_BYTES = 64 * 1024 * 1024, 512
+_REPEATS_PER_RUN = 4096
 
 _WRITTEN = pa.schema({"archive": pa.string()})
 _NORMALISED = pa.schema(
@@ -80,50 +85,63 @@ def _new_archive(folder: str, stem: str) -> str:
     return f"{folder}/{stem}-{uuid.uuid4().hex}.warc.gz"
 
 
-def _digest(payload: bytes) -> str:
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+def _base32(digest: bytes) -> str:
+    return base64.b32encode(digest).decode()
 
 
-def _record_id(content: bytes, page_id: int | None, repeat: int) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{content.hex()} {page_id} {repeat}').urn}>"
+def _first_of_each_payload(pages: DataFrame) -> DataFrame:
+    return dedup_first(pages, ["content"], [F.asc_nulls_last("page_id"), "url"])
 
 
-def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Say of each page whether it is a ``revisit``, and of the page ``original_id``.
+def _later_copies(pages: DataFrame) -> DataFrame:
+    """All pages but the first of each payload. Those that are alike in every column are numbered by ``repeat``, from 1.
 
-    The smallest id of each payload is found on hashes alone. The pages themselves are shuffled once, by payload and
-    id together, so the copies of one payload are spread like any other pages.
+    Such pages are counted before the shuffle, and their numbers are dealt out in runs, so they never meet in one task.
     """
-    hashed = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    hashed = hashed.withColumn("key", F.concat("content", utf8_bytes(F.col("page_id").cast("string"))))
-    narrow = store(hashed.select("key", "content", "page_id"))
-    shared = narrow.groupBy("content").agg(F.min("page_id").alias("original_id"), F.count("*").alias("copies"))
-    copies = skew_join(narrow, shared.filter(F.col("copies") > 1), ["content"], "inner")
-    known = join_large(hashed, copies.select("key", "original_id", "copies").distinct(), "key", "left")
-    numbered = known.withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("url")))
-    is_original = F.col("page_id").eqNullSafe(F.col("original_id")) & (F.col("repeat") == 1)
-    revisit = F.col("copies").isNotNull() & ~is_original & (F.length("payload") >= min_revisit_bytes)
-    return numbered.select(*pages.columns, "content", "repeat", "original_id", revisit.alias("revisit"))
-
-
-def _page_record(page: dict, date: str) -> Record:
-    revisit, payload = page["revisit"], page["payload"]
+    tally = F.col("tally")
+    tallies = [pages.withColumn("tally", F.lit(1)), _first_of_each_payload(pages).withColumn("tally", F.lit(-1))]
+    counted = union_all(tallies).groupBy(*pages.columns).agg(F.sum(tally).alias("tally"))
+    counted, found = measure(counted.filter(tally > 0), size=F.sum(tally * (_HEAD_BYTES + F.length("payload"))))
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), tally, F.lit(_REPEATS_PER_RUN))))
+    dealt = runs.repartition((found["size"] or 0) // _COPIED_BYTES_PER_TASK + 1)
+    repeats = F.sequence("first", F.least(F.col("first") + _REPEATS_PER_RUN - 1, tally))
+    return dealt.select(*pages.columns, F.explode(repeats).alias("repeat"))
+
+
+def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Each page with the ``size`` and ``sha1`` of its payload, and whether it is a ``revisit``, which has none left.
+
+    The first page of a payload has ``repeat`` 0. A task sends on one page per payload, however many copies it holds.
+    """
+    hashes = {"content": F.unhex(F.sha2("payload", 256)), "sha1": F.unhex(F.sha1("payload"))}
+    hashed, is_large = pages.withColumns(hashes | {"size": F.length("payload")}), F.col("size") >= min_revisit_bytes
+    as_copies = hashed.withColumns({"revisit": is_large, "payload": F.when(is_large, b"").otherwise(F.col("payload"))})
+    firsts = _first_of_each_payload(hashed).withColumns({"revisit": F.lit(False), "repeat": F.lit(0)})
+    return firsts.unionByName(_later_copies(store(as_copies)))
+
+
+def _page_record(page: dict, date: str, run: uuid.UUID) -> Record:
+    """Record ids are unique to the ``run``. That of a payload's first page follows from the payload alone."""
+    revisit, first = page["revisit"], uuid.uuid5(run, page["content"])
+    own = uuid.uuid5(first, f"{page['page_id']} {page['repeat']} ".encode() + page["url"]) if page["repeat"] else first
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": _record_id(page["content"], page["page_id"], page["repeat"]),
+        "WARC-Record-ID": f"<{own.urn}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(page["url"], safe=string.punctuation) or "about:blank",
-        "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
+        "WARC-Payload-Digest": f"sha1:{_base32(page['sha1'])}",
         "WARC-Profile": _REVISIT_PROFILE if revisit else None,
-        "WARC-Refers-To": _record_id(page["content"], page["original_id"], 1) if revisit else None,
+        "WARC-Refers-To": f"<{first.urn}>" if revisit else None,
         PAGE_ID_FIELD: page["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    return Record.of(fields, _HTTP_HEAD % len(payload) + (b"" if revisit else payload))
+    return Record.of(fields, _HTTP_HEAD % page["size"] + page["payload"])
 
 
-def _write_streams(batches: Iterator[pa.RecordBatch], folder: str, date: str, limit: int) -> Iterator[pa.RecordBatch]:
-    records = (bytes(_page_record(page, date)) for page in _rows(batches))
+def _write_streams(
+    batches: Iterator[pa.RecordBatch], folder: str, date: str, run: uuid.UUID, limit: int
+) -> Iterator[pa.RecordBatch]:
+    records = (bytes(_page_record(page, date, run)) for page in _rows(batches))
     for first in records:
         archive = _new_archive(folder, "pages")
         with create_file(archive) as file, gzip.GzipFile("", "wb", zlib.Z_BEST_SPEED, file, mtime=0) as stream:
@@ -153,12 +171,13 @@ def write_archives(
     file, and other columns are not read.
     """
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_streams, folder=folder_for_tasks(pages.sparkSession, folder), date=date, limit=archive_bytes)
+    folder = folder_for_tasks(pages.sparkSession, folder)
+    write = partial(_write_streams, folder=folder, date=date, run=uuid.uuid4(), limit=archive_bytes)
     needed = pages.select(
         F.col("page_id").cast("bigint"), utf8_bytes("url").alias("url"), utf8_bytes("html").alias("payload")
     )
     with releasing_shuffles(pages.sparkSession):
-        return store(_with_originals(needed, min_revisit_bytes).mapInArrow(write, from_arrow_schema(_WRITTEN)))
+        return store(_planned_records(needed, min_revisit_bytes).mapInArrow(write, from_arrow_schema(_WRITTEN)))
 
 
 def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
@@ -227,7 +246,8 @@ def _unpack(member: bytes) -> dict:
     ((record, fields),) = read_stream(io.BytesIO(zlib.decompress(member, _GZIP)))
     is_http = fields.get("content-type", "").startswith("application/http")
     payload = record.block.partition(b"\r\n\r\n")[2] if is_http else record.block
-    return {"fields": list(fields.items()), "payload": payload, "payload_digest": _digest(payload)}
+    digest = _base32(hashlib.sha1(payload).digest())
+    return {"fields": list(fields.items()), "payload": payload, "payload_digest": digest}
 
 
 def _read_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -81,6 +81,24 @@ def test_small_payloads_are_stored_again_and_archives_stay_small(spark, tmp_path
     assert sorted(stored) == sorted([html for _, _, html in pages[:21]] + ["", ""])
 
 
+@pytest.mark.parametrize("page_id", [None, 1])
+def test_a_much_repeated_page_is_shared_among_tasks(spark, tmp_path, monkeypatch, page_id):
+    monkeypatch.setattr(warc, "_REPEATS_PER_RUN", 50)
+    monkeypatch.setattr(warc, "_COPIED_BYTES_PER_TASK", 200_000)
+    pages = [(page_id, "u", "<p>same</p>")] * 3000 + [(page_id, f"u{number}", "<p>same</p>") for number in range(30)]
+    written = warc.write_archives(frame(spark, pages, "pages"), f"{tmp_path}/a")
+    normalised = warc.normalise_archives(written, f"{tmp_path}/b")
+    assert normalised.agg(F.max("n_records")).first()[0] < len(pages) / 4
+
+    records = [row.fields for row in warc.read_records(warc.read_index(normalised)).collect()]
+    (response,) = [fields for fields in records if fields["warc-type"] == "response"]
+    assert len(records) == len({fields["warc-record-id"] for fields in records}) == len(pages)
+    assert {fields.get("warc-refers-to") for fields in records} == {None, response["warc-record-id"]}
+    assert {fields["warc-payload-digest"] for fields in records} == {
+        f"sha1:{base64.b32encode(hashlib.sha1(b'<p>same</p>').digest()).decode()}"
+    }
+
+
 def test_a_mount_table_is_looked_through_for_writing_and_refused_for_sources(spark, tmp_path, mounted):
     assert queries.page_archives(spark, data_folder(tmp_path, pages=ODD_PAGES[:5]), out_dir=mounted).count() == 5
     with pytest.raises(ValueError, match="Tasks cannot open viewfs:"):
