@@ -10,6 +10,7 @@ items collide in one of them. Every collision is then verified by exact edit dis
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,7 +21,7 @@ UNKNOWN = 0
 # An item is embedded as the fewest windows that cover it, of the largest of these sizes that fits into it.
 WINDOW_SIZES = (1, 2, 3, 4, 6, 9, 13, 19, 28, 42, 63)
 _SAMPLED_COORDINATES = 4
-# Recall is measured on so many edited copies per size of window, however long the items are.
+# Recall is measured on so many edited copies per size of window and pattern of edits, however long the items are.
 _TRIALS, _TRIAL_WORDS_AT_ONCE = 1000, 200_000
 # Tables are added until only this much of the allowed misses is left, since fresh trials come out a little worse.
 _FITTED_MISSES = 0.7
@@ -32,6 +33,24 @@ _OPENS = 128
 _SPARSE = 16
 _MAX_SIEVE = 2**20
 _ODD_CONSTANT = 0x2545F4914F6CDD1D
+# The kinds of edit, by the number of words that each leaves in the place of one.
+_DELETION, _SUBSTITUTION, _INSERTION = _ANY_KIND = range(3)
+
+
+class EditPattern(NamedTuple):
+    """Edits of these ``kinds``, at random places or ``evenly`` spaced, which leaves no long stretch whole."""
+
+    kinds: Sequence[int]
+    evenly: bool
+
+
+# The hardest first: edits that all shift the rest of an item in the same direction.
+EDIT_PATTERNS = (
+    EditPattern([_DELETION], evenly=True),
+    EditPattern([_INSERTION], evenly=True),
+    EditPattern([_SUBSTITUTION], evenly=True),
+    EditPattern(_ANY_KIND, evenly=False),
+)
 
 
 class Sequences:
@@ -211,22 +230,35 @@ class ItemIndex:
                 yield from np.vstack([some, edits])[:, edits <= allowed].T.tolist()
 
 
-def _edited(item: np.ndarray, edits: int, filler: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """The item after so many insertions, deletions and substitutions, with as many words on either side.
+Trial = tuple[int, np.ndarray]
 
-    Every other copy has them at random places. The others have them evenly spaced, which leaves no long stretch whole.
-    """
-    evenly = (np.arange(edits) + random.random()) * len(item) // max(edits, 1)
-    places = evenly.astype(int) if random.integers(2) else random.choice(len(item), edits, replace=False)
-    copies = np.ones(len(item), int)
-    copies[places] = random.integers(3, size=edits)
-    words, rewritten = np.repeat(item, copies), (np.cumsum(copies) - copies)[places[copies[places] > 0]]
-    words[rewritten] = filler[random.integers(len(filler), size=len(rewritten))]
-    context = filler[random.integers(len(filler), size=(2, edits))]
-    return np.concatenate([context[0], words, context[1]])
 
+def _counting(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of these sizes laid end to end: the group of each member, and its place in that group."""
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    return group, np.arange(len(group)) - (np.cumsum(sizes) - sizes)[group]
 
-Trial = tuple[int, np.ndarray]
+
+def _edited(index: ItemIndex, tried: np.ndarray, pattern: EditPattern, random: np.random.Generator) -> list[Trial]:
+    """Each ``tried`` item with a copy that has all its allowed edits, and as many other words on either side."""
+    items, edits = index.items, index.allowed[tried]
+    lengths = np.diff(items.bounds)[tried]
+    trial, place = _counting(lengths + 2 * edits)
+    place -= edits[trial]
+    own = np.flatnonzero((place >= 0) & (place < lengths[trial]))
+    words = random.choice(items.symbols, len(trial))
+    words[own] = items.symbols[items.bounds[tried][trial[own]] + place[own]]
+
+    if not pattern.evenly:
+        own = own[np.lexsort((random.random(len(own)), trial[own]))]
+    of, number = _counting(edits)
+    spaced = (number * lengths[of] + random.integers(lengths)[of]) // edits[of]
+    edited, copies = own[(np.cumsum(lengths) - lengths)[of] + spaced], np.ones(len(words), int)
+    copies[edited] = random.choice(pattern.kinds, len(edited))
+    words, rewritten = np.repeat(words, copies), (np.cumsum(copies) - copies)[edited[copies[edited] > 0]]
+    words[rewritten] = random.choice(items.symbols, len(rewritten))
+    bounds = np.searchsorted(np.repeat(trial, copies), np.arange(len(tried) + 1)).tolist()
+    return [(item, words[start:end]) for item, (start, end) in zip(tried.tolist(), pairwise(bounds))]
 
 
 def _missed(index: ItemIndex, trials: Sequence[Trial], tables: Iterable[WalkTable]) -> list[Trial]:
@@ -244,29 +276,35 @@ def _missed(index: ItemIndex, trials: Sequence[Trial], tables: Iterable[WalkTabl
 def _tables_for(
     index: ItemIndex, members: np.ndarray, size: int, recall: float, random: np.random.Generator
 ) -> list[WalkTable]:
-    """Tables of windows of this ``size``, added until trials that had no say in them confirm the ``recall``."""
+    """Tables of windows of this ``size``, added until trials that had no say in them confirm the ``recall``.
+
+    One pattern of edits is confirmed after another. A further table only adds collisions, so none need be tried again.
+    """
     items, allowed_misses = index.items, (1 - recall) * _TRIALS
     spans = zip(items.bounds[members].tolist(), (items.bounds[members + 1] - size).tolist())
     starts = np.array([start for first, last in spans for start in (*range(first, last, size), last)])
     tables = [WalkTable(items, starts, size, random)]
-    while True:
-        tried, missed = random.choice(members, _TRIALS), []
-        for some in slices_by_size(np.diff(items.bounds)[tried], _TRIAL_WORDS_AT_ONCE):
-            trials = [(item, _edited(items[item], index.allowed[item], items.symbols, random)) for item in tried[some]]
-            missed += _missed(index, trials, tables)
-        if len(missed) <= allowed_misses:
-            return tables
-        while len(missed) > _FITTED_MISSES * allowed_misses:
-            if len(tables) == _MAX_TABLES:
-                raise ValueError(f"{_MAX_TABLES} tables do not reach a recall of {recall} with so many edits.")
-            tables.append(WalkTable(items, starts, size, random))
-            missed = _missed(index, missed, tables[-1:])
+
+    def fresh_misses(pattern: EditPattern) -> list[Trial]:
+        tried = random.choice(members, _TRIALS)
+        parts = slices_by_size(np.diff(items.bounds)[tried], _TRIAL_WORDS_AT_ONCE)
+        return [miss for some in parts for miss in _missed(index, _edited(index, tried[some], pattern, random), tables)]
+
+    for pattern in EDIT_PATTERNS:
+        while len(missed := fresh_misses(pattern)) > allowed_misses:
+            while len(missed) > _FITTED_MISSES * allowed_misses:
+                if len(tables) == _MAX_TABLES:
+                    raise ValueError(f"{_MAX_TABLES} tables do not reach a recall of {recall} with so many edits.")
+                tables.append(WalkTable(items, starts, size, random))
+                missed = _missed(index, missed, tables[-1:])
+    return tables
 
 
 def build_index(items: Sequences, edit_share: float, recall: float, seed: int) -> ItemIndex:
     """An index that finds every exact copy of an item, and the share ``recall`` of copies with all allowed edits.
 
-    An item may have ``edit_share`` of its length in edits, rounded down. The recall holds for each size of window.
+    An item may have ``edit_share`` of its length in edits, rounded down. The recall holds for each size of window
+    and each of the ``EDIT_PATTERNS`` on its own.
     """
     random, lengths = np.random.default_rng(seed), np.diff(items.bounds)
     index = ItemIndex(items, np.floor(lengths * edit_share + 1e-9).astype(np.int64))

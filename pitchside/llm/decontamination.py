@@ -126,8 +126,8 @@ def find_contamination(
     deletions and substitutions. It has leaked in part if that holds only for one of its lines of ``min_line_words``
     or more, such as the question without its answers.
 
-    No leak is reported falsely, and none without edits is missed. Of those with all allowed edits, of mixed kinds,
-    about the share ``recall`` is found; fewer if all are evenly spaced deletions. ``block_bytes`` bounds what is
+    No leak is reported falsely, and none without edits is missed. Of those with all allowed edits about the share
+    ``recall`` is found, also if the edits are all of one kind and evenly spaced. ``block_bytes`` bounds what is
     collected and broadcast at once; the corpus is read once per block.
 
     Texts and items of any length are compared whole. One that is null or has no words matches nothing. Items that

@@ -54,6 +54,20 @@ def test_recall_is_reached_and_nothing_false_is_reported():
     assert np.mean([pair in found for pair, edits in truth.items() if edits == len(items[pair[1]]) // 10]) >= 0.95
 
 
+@pytest.mark.parametrize(("taken", "put"), [(1, 0), (0, 1), (1, 1)], ids=["deletions", "insertions", "substitutions"])
+@pytest.mark.parametrize("n_words", [10, 30, 60, 400])
+def test_recall_holds_when_every_tenth_word_is_edited_alike(n_words, taken, put):
+    items, copies = np.random.default_rng(n_words).integers(1, 3000, (100, n_words)), {}
+    for number, item in enumerate(items):
+        for first in range(10):
+            copies[number, first] = words = item.tolist()
+            for place in reversed(range(first, n_words, 10)):
+                words[place : place + taken] = [0] * put
+    index = build_index(Sequences.of(list(items)), edit_share=0.1, recall=0.97, seed=0)
+    found = index.search(Sequences.of([np.pad(words, 5) for words in copies.values()]))
+    assert np.mean([(text, number) in found for text, (number, _) in enumerate(copies)]) >= 0.96
+
+
 def test_a_page_of_zeros_is_searched_whole_in_little_memory():
     items = [np.array([*[1] * 40, *range(2 + 10 * number, 12 + 10 * number)]) for number in range(200)]
     page = np.ones(500_000, np.int64)
