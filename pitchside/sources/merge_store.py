@@ -65,6 +65,11 @@ class MergeStore:
         action = F.when(F.col("version") == latest.note.get("version"), F.col("action")).otherwise("kept")
         return self._scan(map(self._path, _buckets_of(latest))).select(*self.schema.names, action.alias("action"))
 
+    def unused_folders(self) -> list[str]:
+        """The folders of rewritten buckets and of stopped merges, which only a reader from before can still need."""
+        latest = Version.latest(self.spark, self.folder)
+        return latest.unused("version=*/*/bucket=*", map(self._path, _buckets_of(latest)))
+
     def merge(self, updates: DataFrame, even_if_older: bool = False) -> None:
         """``upsert`` the ``updates``, which are read twice: once to find their buckets, and once to merge them."""
         latest, updates = Version.latest(self.spark, self.folder), updates.to(self.schema)

@@ -7,12 +7,13 @@ on reading the version that it was made from. Folders that the latest note does
 
 import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import SparkSession
 
-from pitchside.sources.storage import literal_pattern, matching_paths, read_note, write_note
+from pitchside.sources.storage import literal_pattern, matching_paths, qualified, read_note, write_note
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,13 @@ class Version:
         """A name for the folders of the next version, which no stopped run can have used."""
         return f"{self.number + 1:06d}-{uuid.uuid4().hex[:12]}"
 
+    def unused(self, pattern: str, used: Iterable[str]) -> list[str]:
+        """The folders of this ``pattern`` that are not ``used``. A run that may still commit keeps its own."""
+        found = set(matching_paths(self.spark, f"{literal_pattern(self.folder)}/{pattern}"))
+        root = qualified(self.spark, self.folder)
+        others = found - {f"{root}/{path.removeprefix(self.folder).lstrip('/')}" for path in used}
+        return sorted(path for path in others if int(path.rpartition("/version=")[2].partition("-")[0]) <= self.number)
+
     def commit(self, note: dict) -> Self:
         """Make ``note`` the next version. Raises ``FileExistsError`` if another run has committed since this one."""
         write_note(self.spark, f"{self.folder}/_commits/{self.number + 1:010d}.json", json.dumps(note))

@@ -84,6 +84,18 @@ def test_buckets_multiply_as_the_store_grows_and_one_row_rewrites_one(spark, num
     assert_same_rows(numbers.read().filter("action != 'kept'").select("id", "action"), [(2, "replaced")])
 
 
+def test_the_unused_folders_are_all_that_no_reader_opens(spark, numbers):
+    def folders_read():
+        return {path.rpartition("/")[0] for path in numbers.read().inputFiles()}
+
+    ever_read = set()
+    assert numbers.unused_folders() == []
+    for time, ids in enumerate([range(500), range(4, 5), range(7, 9)]):
+        numbers.merge(seen(spark, ids, time))
+        ever_read |= folders_read()
+    assert numbers.unused_folders() == sorted(ever_read - folders_read()) and len(numbers.unused_folders()) == 3
+
+
 def test_updates_that_change_between_their_two_readings_lose_nothing(spark, numbers, monkeypatch):
     numbers.merge(seen(spark, range(10), 0))
     plan = MergeStore._plan

@@ -9,6 +9,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from pitchside import workspace
+from pitchside.entities import relations
 from pitchside.entities.relations import COUNTRIES, LEAGUES, PLAYERS, TEAMS, WAREHOUSE_TABLES
 from pitchside.operators.constraints import ConstraintError
 from pitchside.plans import warehouse, warehouse_sql
@@ -62,12 +64,31 @@ def test_after_a_stop_in_mid_refresh_every_table_reads_whole(spark, loads, mount
         stopped.setattr(Warehouse, step, stop_at_teams)
         tables.replace(new)
     assert_reads(*((old, old) if step == "_stage" else (new, new | {TEAMS: old[TEAMS], PLAYERS: old[PLAYERS]})))
+    tables.register(WAREHOUSE_TABLES)
+    assert_reads(*[old if step == "_stage" else new] * 2)
     tables.replace(new)
     assert_reads(new, new)
+    unused = tables.unused_folders()
+    assert len(unused) == (7 if step == "_stage" else 8) and not set(unused) & set(map(tables.path, WAREHOUSE_TABLES))
     assert_same_rows(earlier_reader, rows_of(old[PLAYERS]))
     assert "PartitionFilters: [isnotnull(season" in plan_of(spark.table("football.teams").filter("season = 2022"))
 
 
+def test_teams_are_stored_once_and_never_joined_as_entries(spark, odd_data, loads, monkeypatch):
+    write, plans = workspace.write_compactly, []
+
+    def watched(rows, folder):
+        plans.append(plan_of(rows))
+        return write(rows, folder)
+
+    monkeypatch.setattr(workspace, "write_compactly", watched)
+    teams = relations.prepare_teams(read_table(spark, odd_data, "team_docs"), loads[1])
+    (plan,) = plans
+    assert plan.count("Exchange rangepartitioning") == 1 and "SortMergeJoin" not in plan
+    assert_same_table(teams.rows, run_sql(STATEMENTS[TEAMS], odd_data))
+    assert teams.rejects.filter(F.col("record").contains("_firsts")).isEmpty()
+
+
 def test_files_load_like_tables(spark, tmp_path, out_dir):
     tables = handmade.odd_tables(seed=2)
     for name in ("league_docs", "team_docs", "detail_docs"):
