@@ -28,6 +28,7 @@ LAYOUTS = {
 }
 ROLE_OF_KIND = {"country": "leagues", "league": "teams", "team": "header", "squad": "squad", "stats": "stats"}
 TEAM_ROLES = ("header", "squad", "stats")
+MAX_LAYERS = 8
 
 STORED_FETCH = schemas.record(
     fetch_id=schemas.LONG,
@@ -74,6 +75,11 @@ class RawPages:
         return store(current_pages(self.pages, possible, **{role: LAYOUTS[role] for role in TEAM_ROLES}))
 
 
+def _layers_of(note: dict) -> list[str]:
+    """The versions that make up the bucketed table. A note that names no layers has merged none."""
+    return note.get("layers", note.get("versions", []))
+
+
 @dataclass(frozen=True)
 class PageStore:
     """Every successful fetch that was ever added to ``folder``, parsed once, in all roles that it may serve in.
@@ -81,11 +87,15 @@ class PageStore:
     Each run's latest fetch of a URL lies in a table that is bucketed by URL, so that finding the current pages and
     joining to them moves none of them. Its earlier fetches lie beside that table, where a much fetched URL cannot
     swell a bucket. The first run fixes the number of ``buckets``, by default at one per core.
+
+    A run adds a *layer* of files to the buckets. The run that would exceed ``max_layers`` merges them all into its own,
+    and moves out the pages that were fetched again. So reading the current pages does not slow down with every run.
     """
 
     spark: SparkSession
     folder: str
     buckets: int | None = None
+    max_layers: int = MAX_LAYERS
 
     join = staticmethod(join_bucketed)
 
@@ -102,6 +112,8 @@ class PageStore:
         wanted = {role: F.col("kind").eqNullSafe(kind) | _may_serve_as(role) for kind, role in ROLE_OF_KIND.items()}
         found = parse_pages(self._lacking(fetches) if stored.number else fetches, wanted, **LAYOUTS)
         parsed = store(found.withColumn("run", F.lit(stored.number + 1)).select(*STORED_FETCH.names))
+        if len(layers := _layers_of(stored.note)) >= self.max_layers:
+            parsed, layers = parsed.unionByName(self._parts()[0]), []
 
         latest, table = dedup_latest(parsed, ["url"], FETCH_ORDER), self._table(buckets)
         earlier = once_per_fetch(lookup(parsed, latest.select("fetch_id"), ["fetch_id"], "left_anti"))
@@ -110,7 +122,15 @@ class PageStore:
             lambda: latest.repartition(buckets, "url").withColumn("version", F.lit(name)).write.insertInto(table),
             lambda: earlier.write.parquet(f"{self.folder}/earlier/version={name}"),
         )
-        stored.commit({"buckets": buckets, "versions": [*stored.note.get("versions", []), name]})
+        versions = [*stored.note.get("versions", []), name]
+        stored.commit({"buckets": buckets, "versions": versions, "layers": [*layers, name]})
+
+    def unused_folders(self) -> list[str]:
+        """The folders of merged layers and of stopped runs, which only a reader from before can still need."""
+        stored = Version.latest(self.spark, self.folder)
+        parts = {"latest": _layers_of(stored.note), "earlier": stored.note.get("versions", [])}
+        used = [f"{self.folder}/{part}/version={name}" for part, names in parts.items() for name in names]
+        return stored.unused("*/version=*", used)
 
     def fetches(self) -> DataFrame:
         """All stored fetches, each once, with the ``run`` that parsed it."""
@@ -145,11 +165,11 @@ class PageStore:
         """The bucketed and the earlier fetches of the committed runs."""
         if not (note := Version.latest(self.spark, self.folder).note):
             return no_rows(self.spark, STORED_FETCH), no_rows(self.spark, STORED_FETCH)
-        table, names = self._table(note["buckets"]), note["versions"]
-        partitions = " ".join(f"PARTITION (version = '{name}')" for name in names)
+        table, names, layers = self._table(note["buckets"]), note["versions"], _layers_of(note)
+        partitions = " ".join(f"PARTITION (version = '{name}')" for name in layers)
         self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
         return (
-            self.spark.table(table).filter(F.col("version").isin(names)).drop("version"),
+            self.spark.table(table).filter(F.col("version").isin(layers)).drop("version"),
             self.spark.read.schema(STORED_FETCH).parquet(*[f"{self.folder}/earlier/version={name}" for name in names]),
         )
 

@@ -86,6 +86,30 @@ def test_only_new_fetches_are_parsed_also_late_ones_and_after_a_stop(spark, page
     assert_same_rows(reopened.current().select("url", "header.team_name"), [("a", "New"), ("b", "Newer")])
 
 
+def test_layers_are_merged_without_losing_a_fetch_also_after_a_stop(spark, pages_of, mounted, monkeypatch):
+    def stop(version, note):
+        raise InterruptedError
+
+    def crawl_of(run):
+        return pages_of(team_fetch(10 * run, "always", f"Run {run}"), team_fetch(10 * run + 1, f"once {run}", "Once"))
+
+    parsed, layers = PageStore(spark, f"{mounted}/parsed", buckets=2, max_layers=2), []
+    for run in range(1, 5):
+        if run == 3:
+            with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+                stopped.setattr(Version, "commit", stop)
+                parsed.add(crawl_of(run))
+            assert parsed.fetches().count() == 4 and not parsed.unused_folders()
+        parsed.add(crawl_of(run))
+        layers.append({path.rpartition("/")[0] for path in parsed.current().inputFiles()})
+
+    assert list(map(len, layers)) == [1, 2, 1, 2]
+    assert len(unused := set(parsed.unused_folders())) == 4 and layers[1] < unused and not layers[3] & unused
+    fetched = [(10 * run + more, run) for run in range(1, 5) for more in range(2)]
+    assert_same_rows(parsed.fetches().select("fetch_id", "run"), fetched)
+    assert_same_rows(parsed.current().select("fetch_id"), zip([11, 21, 31, 40, 41]))
+
+
 def test_a_much_fetched_url_swells_no_bucket_and_nameless_rows_keep_their_fields(spark, pages_of, out_dir):
     html = handmade.list_page([handmade.stats_row(None, ["7", "24"], "90'")])
     parsed = PageStore(spark, out_dir)
