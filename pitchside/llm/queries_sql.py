@@ -21,3 +21,20 @@ WITH lines AS (
 SELECT doc_id, coalesce(n_removed_lines, 0)::INTEGER AS n_removed_lines, cleaned.text
 FROM documents LEFT JOIN cleaned USING (doc_id)
 """
+
+# What a search with factor 1 returns. A larger factor may miss some of these neighbours.
+EXACT_NEAREST_EMBEDDINGS = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), scored AS (
+    SELECT wanted.vec_id AS query_id, other.vec_id, list_cosine_similarity(wanted.vector, other.vector) AS score
+    FROM usable AS wanted JOIN usable AS other ON len(wanted.vector) = len(other.vector)
+    WHERE wanted.vec_id % 50 = 0 AND wanted.vec_id <> other.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""

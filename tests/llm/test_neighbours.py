@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from pitchside.llm import neighbours, queries
+from pitchside.llm import neighbours, queries, queries_sql
 from pitchside.llm.vantage_trees import Nearest, VantageTree
-from tests.compare import assert_same_rows, read_rows, rows_of
+from tests.compare import assert_same_rows, assert_same_table, read_rows, rows_of, run_sql
 from tests.llm.corpus import data_folder, frame
 
 
@@ -100,3 +100,8 @@ def test_the_job_reaches_its_recall(spark, medium_data, tmp_path):
     hits = [pair for pair in expected if found.get(pair) == pytest.approx(expected[pair], abs=1e-14)]
     assert len(found) == len(expected) and len(hits) >= 0.9 * len(expected)
     assert queries.nearest_embeddings(spark, data_folder(tmp_path)).isEmpty()
+
+
+def test_the_job_with_factor_one_matches_its_statement(spark, medium_data):
+    expected = run_sql(queries_sql.EXACT_NEAREST_EMBEDDINGS, medium_data)
+    assert_same_table(queries.nearest_embeddings(spark, medium_data, factor=1), expected)
