@@ -12,13 +12,48 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from pitchside.functions.columns import let
 from pitchside.operators.reshape import spread
 from pitchside.sources.layouts import Layout
 from pitchside.sources.markup import parse_page
 
+# Spark hands Python 10,000 rows at a time, so a batch has about 5 MB of HTML however large the pages are.
+PIECE_BYTES = 512
 
-def _read_page(html: str | None, layouts: Iterable[Layout], wanted: Iterable[bool]) -> list:
-    page = parse_page(html or "")
+
+def _in_pieces(pages: DataFrame) -> DataFrame:
+    """A row per ``_piece`` of each page's ``html``, in order, up to the one that ``_ends_page``. Null is an empty page.
+
+    A worker needs several times the size of its batch. Spark's own limit on that size is a setting of the whole
+    session, which would have to stay changed until the caller uses the result.
+    """
+
+    def cut(content: Column) -> Column:
+        def piece(start: Column) -> Column:
+            ends_page = start + PIECE_BYTES > F.length(content)
+            return F.struct(F.substring(content, start, PIECE_BYTES).alias("_piece"), ends_page.alias("_ends_page"))
+
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(content), F.lit(1)), F.lit(PIECE_BYTES)), piece)
+
+    return pages.select("*", F.inline_outer(let(F.coalesce("html", F.lit("")).cast("binary"), cut))).drop("html")
+
+
+def _whole_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """For each batch of pieces, a row and the HTML of every page that ends in it."""
+    begun = []
+    for batch in batches:
+        ends, contents = batch.column("_ends_page"), []
+        for piece, ends_page in zip(batch.column("_piece").to_pylist(), ends.to_pylist()):
+            begun.append(piece)
+            if ends_page:
+                contents.append(b"".join(begun))
+                begun.clear()
+        if contents:
+            yield batch.filter(ends), contents
+
+
+def _read_page(html: str, layouts: Iterable[Layout], wanted: Iterable[bool]) -> list:
+    page = parse_page(html)
     found = [layout.read(page) if applies else None for layout, applies in zip(layouts, wanted)]
     page.release()
     return found
@@ -29,15 +64,16 @@ def parse_pages(pages: DataFrame, only_if: Mapping[str, Column] | None = None, *
 
     A layout that has a condition in ``only_if`` gives null where that fails, and a page that no layout
     wants never leaves the JVM. Filter and select first: Spark pushes neither through a Python step.
+    A worker holds a few megabytes of pages at a time, or one larger page, however many its task has.
     """
     kept = pages.drop("html").schema
     schema = T.StructType([*kept, *[T.StructField(name, layout.dtype) for name, layout in layouts.items()]])
     arrow_types = [to_arrow_type(layout.dtype) for layout in layouts.values()]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, wishes = batch.column("html"), batch.column("_wanted").to_pylist()
-            found = [_read_page(html.as_py(), layouts.values(), wanted) for html, wanted in zip(texts, wishes)]
+        for batch, contents in _whole_pages(batches):
+            wishes = batch.column("_wanted").to_pylist()
+            found = [_read_page(html.decode(), layouts.values(), wanted) for html, wanted in zip(contents, wishes)]
             batch = batch.select(kept.names)
             for place, name in enumerate(layouts):
                 batch = batch.append_column(name, pa.array([page[place] for page in found], arrow_types[place]))
@@ -45,4 +81,4 @@ def parse_pages(pages: DataFrame, only_if: Mapping[str, Column] | None = None, *
 
     wanted = F.array(*[(only_if or {}).get(name, F.lit(True)) for name in layouts])
     marked = pages.withColumns({"_wanted": wanted, "html": F.when(F.array_contains(wanted, True), F.col("html"))})
-    return spread(marked).mapInArrow(parse, schema)
+    return _in_pieces(spread(marked)).mapInArrow(parse, schema)
