@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.operators.joins import lookup
+from pitchside.workspace import measure
 
 # How many tasks share the first merge of a group to which every input task contributes.
 MERGE_SALTS = 256
+HOT_ROWS = 100
 
 
 def _sort_friendly(df: DataFrame, key: Sequence[str]) -> list[Column | str]:
@@ -32,6 +34,22 @@ def dedup_latest(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> D
     return dedup_first(df, key, [F.desc(name) for name in version])
 
 
+def dedup_hot_keys(df: DataFrame, key: Sequence[str], version: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame:
+    """``dedup_latest`` for the keys with over ``hot_rows`` rows, ahead of a step that chooses among the rest itself.
+
+    That spares sorting all rows of every input task, which are many times their stored size if they are nested.
+    """
+    digest = F.xxhash64(*key).alias("_digest")
+    hot, found = measure(df.groupBy(digest).count().filter(F.col("count") > hot_rows), keys=F.count("*"))
+    if not found["keys"]:
+        return df
+
+    def by_heat(how: str) -> DataFrame:
+        return lookup(df.select("*", digest), hot, ["_digest"], how).drop("_digest")
+
+    return dedup_latest(by_heat("left_semi"), key, version).unionByName(by_heat("left_anti"))
+
+
 def dedup_last(df: DataFrame, key: Sequence[str], pos: str) -> DataFrame:
     """One row per ``key``, with the values of its last row and the ``pos`` of its first."""
     values = [name for name in df.columns if name not in (*key, pos)]

@@ -4,11 +4,15 @@ The rows are partitioned by one of their key columns, and a partition is divided
 key, so that no large group of rows makes a large bucket. A merge reads and rewrites only the buckets that its updates
 fall into. Its commit (``versions``) names the latest folder of every bucket. A partition that outgrows its buckets is
 dealt into more, which rewrites it once each time that it doubles.
+
+A merge shares each bucket among as many tasks as its rows need, so a larger one has more tasks and not larger ones.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +21,13 @@ from pyspark.sql import types as T
 
 from pitchside import schemas
 from pitchside.functions.arrays import number_list
-from pitchside.operators.dedup import dedup_latest
+from pitchside.operators.dedup import dedup_hot_keys
 from pitchside.operators.joins import upsert
 from pitchside.sources.documents import no_rows
 from pitchside.sources.versions import Version
 
 BUCKET_ROWS = 100_000
+TASK_ROWS = 10_000
 
 
 class Bucket(NamedTuple):
@@ -44,7 +49,8 @@ class MergeStore:
     """Rows of ``schema`` in ``folder``, one per ``key``: the one with the greatest ``recency``.
 
     ``partition`` is an integer column of the key that has few values and no nulls. A bucket holds up to about
-    ``bucket_rows`` rows; that may differ from run to run, and has no effect on what is stored.
+    ``bucket_rows`` rows, and a task merges up to about ``task_rows``; both may differ from run to run, and have no
+    effect on what is stored.
     """
 
     spark: SparkSession
@@ -54,6 +60,7 @@ class MergeStore:
     recency: Sequence[str]
     partition: str
     bucket_rows: int = BUCKET_ROWS
+    task_rows: int = TASK_ROWS
 
     def exists(self) -> bool:
         """Whether any merge has committed, be it one of no rows."""
@@ -71,18 +78,21 @@ class MergeStore:
         return latest.unused("version=*/*/bucket=*", map(self._path, _buckets_of(latest)))
 
     def merge(self, updates: DataFrame, even_if_older: bool = False) -> None:
-        """``upsert`` the ``updates``, which are read twice: once to find their buckets, and once to merge them."""
+        """``upsert`` the ``updates``, whose keys are read first, to find the much repeated ones and their buckets."""
         latest, updates = Version.latest(self.spark, self.folder), updates.to(self.schema)
         stored, name = _buckets_of(latest), latest.new_name()
-        counts, touched = self._plan(stored, updates)
+        new = dedup_hot_keys(updates, self.key, self.recency)
+        counts, touched = self._plan(stored, new)
         buckets = [bucket for bucket in stored if (bucket.partition, bucket.number) not in touched]
         if touched:
             old = self._scan(map(self._path, set(stored) - set(buckets))).select(*self.schema.names)
-            new = dedup_latest(updates, self.key, self.recency)
-            sides = [side.withColumn("bucket", self._bucket_number(counts)) for side in (old, new)]
-            merged = upsert(*sides, [*self.key, "bucket"], self.recency, even_if_older, [self.partition, "bucket"])
-            written = self._write(merged, name)
-            if not written.keys() <= touched:
+            number, task = self._bucket_number(counts), self._task_number(touched)
+            sides = [side.withColumn("bucket", number).withColumn("_task", task) for side in (old, new)]
+            # With the folders' columns first, the sort for the merge also serves the writer.
+            key = list(dict.fromkeys([self.partition, "bucket", "_task", *self.key]))
+            merged = upsert(*sides, key, self.recency, even_if_older, "_task", sum(touched.values()))
+            written = self._write(merged.drop("_task"), name)
+            if not written.keys() <= touched.keys():
                 raise RuntimeError("The updates changed while they were being merged. The store is as it was.")
             buckets += [Bucket(*place, counts[place[0]], name, rows) for place, rows in written.items()]
         latest.commit({"version": name, "buckets": sorted(buckets)})
@@ -93,22 +103,33 @@ class MergeStore:
         among = F.try_element_at(by_partition, F.col(self.partition).cast("bigint"))
         return F.pmod(F.xxhash64(*self.key), F.coalesce(among, F.lit(1)))
 
-    def _plan(self, stored: Sequence[Bucket], updates: DataFrame) -> tuple[dict[int, int], set[tuple[int, int]]]:
-        """How many buckets each partition is to have, and the partition and number of those to be written."""
-        counts, rows = {bucket.partition: bucket.among for bucket in stored}, defaultdict(int)
+    def _task_number(self, shares: dict[tuple[int, int], int]) -> Column:
+        """The task of a row that has its ``bucket``, if each bucket gets its number in ``shares`` of the tasks."""
+        places = number_list([f"{partition}/{number}" for partition, number in shares], "string")
+        place = F.array_position(places, F.concat_ws("/", self.partition, "bucket")).cast("int") - 1
+        first = F.get(number_list(accumulate(shares.values(), initial=0), "int"), place)
+        return first + F.pmod(F.hash(*self.key), F.get(number_list(shares.values(), "int"), place))
+
+    def _plan(self, stored: Sequence[Bucket], updates: DataFrame) -> tuple[dict[int, int], dict[tuple[int, int], int]]:
+        """How many buckets each partition is to have, and how many tasks each partition and bucket to be written."""
+        counts = {bucket.partition: bucket.among for bucket in stored}
+        keys, rows = defaultdict(int), defaultdict(int)
         by_bucket = updates.groupBy(self.partition, self._bucket_number(counts))
-        arriving = by_bucket.agg(F.approx_count_distinct(F.xxhash64(*self.key))).collect()
-        touched = {(partition, number) for partition, number, _ in arriving}
-        for partition, *_, more_rows in (*stored, *arriving):
+        arriving = by_bucket.agg(F.approx_count_distinct(F.xxhash64(*self.key)), F.count("*")).collect()
+        touched = {(partition, number) for partition, number, *_ in arriving}
+        held = [(bucket.partition, bucket.number, bucket.rows, bucket.rows) for bucket in stored]
+        for partition, _, more_keys, more_rows in (*held, *arriving):
+            keys[partition] += more_keys
             rows[partition] += more_rows
         if None in rows:
             raise ValueError(f"An update has no {self.partition}.")
         for partition in {partition for partition, _ in touched}:
-            needed = 2 ** (rows[partition] // self.bucket_rows).bit_length()
+            needed = 2 ** (keys[partition] // self.bucket_rows).bit_length()
             if needed > counts.get(partition, 0):
                 counts[partition] = needed
                 touched |= {(partition, number) for number in range(needed)}
-        return counts, touched
+        shares = {place: math.ceil(rows[place[0]] / counts[place[0]] / self.task_rows) for place in sorted(touched)}
+        return counts, shares
 
     def _write(self, merged: DataFrame, name: str) -> dict[tuple[int, int], int]:
         """Write a version's buckets, and count the rows of each."""

@@ -1,8 +1,10 @@
 """The store of team details across runs."""
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -151,3 +153,27 @@ def test_the_same_crawl_again_or_an_empty_one_changes_no_team(spark, odd_data, n
     assert "replaced" in {row.action for row in first.collect()}
     for merged in later:
         assert_same_rows(merged.drop("action", "team_url"), rows_of(first.drop("action", "team_url")))
+
+
+def most_rows_of_a_task(folder):
+    """The files that one task wrote for a version share the number in their names."""
+    rows = Counter()
+    for path in Path(folder).glob("version=*/*/*/*.parquet"):
+        rows[path.parents[2], path.name.split("-")[1]] += pq.read_metadata(path).num_rows
+    return max(rows.values())
+
+
+def test_no_task_merges_all_teams_of_a_large_season(spark, tmp_path, out_dir):
+    folder = saves(tmp_path / "in", *[(f"T{number}", -number) for number in range(25_000)], ("T7", 300), ("New", 301))
+    merged = details.upsert_team_details(spark, folder, out_dir)
+    assert_same_rows(merged.groupBy("action").count(), [("kept", 24_999), ("replaced", 1), ("inserted", 1)])
+    assert most_rows_of_a_task(f"{out_dir}/team_details") <= 10_000
+
+
+def test_a_much_repeated_key_needs_no_more_tasks_than_any_other(spark, numbers):
+    shared = replace(numbers, task_rows=20)
+    shared.merge(seen(spark, range(0, 60, 2), 0))
+    repeated = seen(spark, range(4, 5), 0).withColumn("seen", F.explode(F.sequence(F.lit(1), F.lit(5000))))
+    shared.merge(repeated.union(repeated).union(seen(spark, range(6, 7), 1)).union(seen(spark, range(6, 7), 2)))
+    assert_same_rows(shared.read().select("id", "seen"), (dict.fromkeys(range(0, 60, 2), 0) | {4: 5000, 6: 2}).items())
+    assert len(shared.read().inputFiles()) == 2
