@@ -69,3 +69,9 @@ def test_long_squad_pages_are_read_in_small_batches(spark, long_pages, odd_data,
     found = rows_of(extraction.extract_squads(spark, long_pages))
     assert 0 < largest_batch.value < MOST_BATCH_BYTES
     assert_same_rows(extraction.extract_squads(spark, odd_data), found)
+
+
+def test_long_stats_pages_are_read_in_small_batches(spark, long_pages, odd_data, largest_batch):
+    found = rows_of(extraction.extract_player_stats(spark, long_pages))
+    assert 0 < largest_batch.value < MOST_BATCH_BYTES
+    assert_same_rows(extraction.extract_player_stats(spark, odd_data), found)
