@@ -3,7 +3,7 @@
 import pytest
 from pyspark import AccumulatorParam
 
-from pitchside.plans import extraction
+from pitchside.plans import extraction, refresh
 from pitchside.schemas import TEXT
 from pitchside.sources.layouts import Layout
 from pitchside.sources.pages import parse_pages
@@ -71,6 +71,12 @@ def test_long_squad_pages_are_read_in_small_batches(spark, long_pages, odd_data,
     assert_same_rows(extraction.extract_squads(spark, odd_data), found)
 
 
+def test_a_refresh_reads_long_pages_in_small_batches(spark, long_pages, odd_data, largest_batch):
+    found = rows_of(refresh.refresh_from_pages(spark, long_pages))
+    assert 0 < largest_batch.value < MOST_BATCH_BYTES
+    assert_same_rows(refresh.refresh_from_pages(spark, odd_data), found)
+
+
 def test_long_stats_pages_are_read_in_small_batches(spark, long_pages, odd_data, largest_batch):
     found = rows_of(extraction.extract_player_stats(spark, long_pages))
     assert 0 < largest_batch.value < MOST_BATCH_BYTES
