@@ -177,3 +177,12 @@ def test_a_much_repeated_key_needs_no_more_tasks_than_any_other(spark, numbers):
     shared.merge(repeated.union(repeated).union(seen(spark, range(6, 7), 1)).union(seen(spark, range(6, 7), 2)))
     assert_same_rows(shared.read().select("id", "seen"), (dict.fromkeys(range(0, 60, 2), 0) | {4: 5000, 6: 2}).items())
     assert len(shared.read().inputFiles()) == 2
+
+
+def test_no_task_merges_a_crawl_into_all_teams_of_a_large_season(spark, odd_data, tmp_path, out_dir):
+    folder = saves(tmp_path / "in", *[(f"T{number}", number) for number in range(25_000)])
+    handmade.write_tables(Path(folder), **{name: read_rows(odd_data, name) for name in ("team_docs", "site_pages")})
+    merged = details.merge_new_crawl(spark, folder, out_dir)
+    assert_same_rows(merged, merged_by_hand(folder))
+    assert not merged.filter("season = 2022 AND action = 'inserted'").isEmpty()
+    assert most_rows_of_a_task(f"{out_dir}/team_details") <= 10_000
